@@ -1,0 +1,77 @@
+"""The older store's daily histories: one small Parquet file per symbol, with drifting columns.
+
+The files are values of a column, which Spark's reader cannot open, so tasks decode them with Arrow.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from marketlake.session import ship_with_tasks
+from marketlake.sources.store_files import HISTORY_FILES, files_matching, path_part
+
+ship_with_tasks(__name__)
+
+TIME_COLUMN = "Date"
+
+# Each value column, with its name in the files and its type.
+VALUE_COLUMNS = {
+    "open": ("Open", "double"),
+    "high": ("High", "double"),
+    "low": ("Low", "double"),
+    "close": ("Close", "double"),
+    "adj_close": ("Adj Close", "double"),
+    "volume": ("Volume", "bigint"),
+    "dividends": ("Dividends", "double"),
+    "capital_gains": ("Capital Gains", "double"),
+}
+
+_ARROW_TYPES = {"double": pa.float64(), "bigint": pa.int64()}
+_INSTANT = pa.timestamp("us", "UTC")
+
+
+def _numbers(table: pa.Table, name: str, data_type: str) -> pa.Array | pa.ChunkedArray:
+    target = _ARROW_TYPES[data_type]
+    if name not in table.column_names:
+        return pa.nulls(len(table), target)
+    if table[name].type == target:
+        return table[name]
+    numbers = pd.to_numeric(table[name].to_pandas(), errors="coerce")
+    return pa.array(numbers, from_pandas=True).cast(target, safe=False)
+
+
+def _as_rows(path: str, table: pa.Table, damaged: bool) -> pa.Table:
+    return pa.table(
+        {
+            "path": pa.repeat(path, len(table)),
+            "damaged": pa.repeat(damaged, len(table)),
+            "position": pa.array(range(len(table)), pa.int64()),
+            "moment": table[TIME_COLUMN].cast(_INSTANT, safe=False),
+            **{name: _numbers(table, *source) for name, source in VALUE_COLUMNS.items()},
+        }
+    )
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            try:
+                table = pq.ParquetFile(content.as_buffer()).read(use_threads=False)
+                rows = _as_rows(path, table, damaged=False)
+            except (pa.ArrowException, OSError, KeyError, TypeError, ValueError):
+                rows = _as_rows(path, pa.table({TIME_COLUMN: pa.nulls(1)}), damaged=True)
+            yield from rows.to_batches()
+
+
+def scan_tolerant(files: DataFrame) -> DataFrame:
+    """The bars of all history files, with their instant (`moment`) and `position` in the file.
+
+    A file that cannot be read gives one empty row marked `damaged` and does not stop the rest.
+    """
+    values = ", ".join(f"{name} {data_type}" for name, (_, data_type) in VALUE_COLUMNS.items())
+    schema = f"path string, damaged boolean, position bigint, moment timestamp, {values}"
+    histories = files_matching(files, HISTORY_FILES).select("path", "content")
+    return histories.mapInArrow(_decode, schema).withColumn("symbol", path_part(HISTORY_FILES))
