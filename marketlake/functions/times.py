@@ -1,8 +1,9 @@
 """Reading vendor time formats, and moving between instants and exchange-local time."""
 
 from datetime import UTC, datetime
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import CADENCES
@@ -64,12 +65,16 @@ def parse_mixed_time(text: ColumnOrName) -> Column:
     return cast_if_shaped(text, f"{_DATE}([ T]{_CLOCK}{_FRACTION}(Z|{_OFFSET})?)?", "timestamp")
 
 
+@cache
+def _zone_names() -> str:
+    """The zones that Spark's JVM knows, separated by commas."""
+    java = SparkSession.active()._jvm.java
+    return java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+
+
 def valid_zone(zone: ColumnOrName) -> Column:
-    """The name of a known time zone; null for unknown names and bare offsets."""
-    zone = as_column(zone)
-    any_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    is_known = F.try_make_timestamp(*any_time, zone).isNotNull()
-    return F.when(is_known & ~zone.rlike("^(UTC?|GMT)?[+-]"), zone)
+    """The name of a known time zone; null for unknown names, on which Spark's functions raise."""
+    return F.when(F.find_in_set(zone, F.lit(_zone_names())) > 0, as_column(zone))
 
 
 def local_time(moment: ColumnOrName, zone: ColumnOrName = "zone") -> Column:

@@ -63,15 +63,15 @@ def to_daily_bars(dated: DataFrame) -> DataFrame:
 
 def clean_daily_feed(feed: DataFrame) -> Screened:
     """The finished, readable bars of a daily feed, ready to merge."""
-    dated, rejected = screen_by_date(drop_last_bar(feed))
-    return Screened(to_daily_bars(dated), rejected)
+    finished = screen_by_date(drop_last_bar(feed)).accepted
+    return Screened(to_daily_bars(finished), screen_by_date(feed).rejected)
 
 
 def clean_minute_feed(feed: DataFrame) -> Screened:
     """The finished, readable bars of a minute feed, ready to merge."""
-    timed, rejected = screen_by_instant(drop_open_minute(feed))
-    bars = _with_numbers(timed).select(*MINUTE_KEY, *BAR_VALUES, "source_columns", *ARRIVAL)
-    return Screened(bars, rejected)
+    finished = screen_by_instant(drop_open_minute(feed)).accepted
+    bars = _with_numbers(finished).select(*MINUTE_KEY, *BAR_VALUES, "source_columns", *ARRIVAL)
+    return Screened(bars, screen_by_instant(feed).rejected)
 
 
 def upsert_bars(stored: DataFrame, incoming: DataFrame, time_key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true
+from marketlake.operators.merge import ARRIVAL
 
 FETCH = ("symbol", "batch_id")
 
@@ -23,6 +24,11 @@ def screen(parsed: DataFrame, raw: DataFrame, is_readable: Column, reason: str)
     return Screened(parsed.where(is_readable), rejected.withColumn("reason", F.lit(reason)))
 
 
+def row_identity(feed: DataFrame) -> list[str]:
+    """The columns in which only copies of a row agree. A feed of single documents has no `seq`."""
+    return [name for name in ARRIVAL if name in feed.columns]
+
+
 def fetch_times(feed: DataFrame, *keys: str | Column) -> DataFrame:
     """One row per key in the feed, with the time it was last fetched as `last_update`."""
     return feed.groupBy(*keys).agg(F.max("fetched_at").alias("last_update"))

@@ -28,9 +28,9 @@ STALE_AFTER_DAYS = 5
 
 def clean_fx_feed(feed: DataFrame) -> Screened:
     """The first finished, readable bar of each currency and date in a feed."""
-    dated, rejected = screen_by_date(drop_last_bar(feed))
-    bars = dated.select(currency_code("symbol").alias("currency"), "bar_date", *OHLC, *ARRIVAL)
-    return Screened(keep_first(without_nans(bars), FX_KEY), rejected)
+    finished = screen_by_date(drop_last_bar(feed)).accepted
+    bars = finished.select(currency_code("symbol").alias("currency"), "bar_date", *OHLC, *ARRIVAL)
+    return Screened(keep_first(without_nans(bars), FX_KEY), screen_by_date(feed).rejected)
 
 
 def append_fx(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StandardScaler, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, WindowSpec
@@ -106,25 +106,27 @@ def predict_moves(daily_bars: DataFrame, cutoff: date) -> DataFrame:
 
 
 def propose_sectors(companies: DataFrame) -> DataFrame:
-    """Predict each company's sector from the words of its `description`, with naive Bayes.
+    """Predict each company's sector from the words of its `description`.
 
-    A quarter of the labelled symbols, picked by hash, is held out as `test` to judge the model by.
+    The model is complement naive Bayes (Rennie et al., 2003), which does not favour large sectors.
+    A quarter of the labelled symbols, picked by hash, is held out as `test` to judge it by.
     """
     split = (
         F.when(F.coalesce("sector", F.lit("")) == "", "unlabeled")
         .when(F.md5("symbol") < "4", "test")
         .otherwise("train")
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"(?U)\w+"), 0))
+    words = F.split(F.lower("description"), r"(?U)\W+")
     texts = checkpoint(companies.select("symbol", split.alias("split"), "sector", words.alias("words")))
-    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=2**17).transform(texts)
-    training = counted.where(F.col("split") == "train")
+    training = texts.where(F.col("split") == "train")
     if training.isEmpty():
-        predicted, sector = counted, F.lit(None).cast("string")
+        predicted, sector = texts, F.lit(None).cast("string")
     else:
-        indexer = StringIndexer(inputCol="sector", outputCol="label").fit(training)
-        predicted = NaiveBayes(smoothing=0.1).fit(indexer.transform(training)).transform(counted)
-        sector = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
+        sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
+        counter = CountVectorizer(inputCol="words", outputCol="features").fit(training)
+        model = NaiveBayes(modelType="complement").fit(counter.transform(sectors.transform(training)))
+        predicted = model.transform(counter.transform(texts))
+        sector = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return predicted.select("symbol", "split", "sector", sector.alias("predicted_sector"))
 
 
@@ -146,9 +148,9 @@ def trading_profiles(daily_bars: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add a `cluster` number by k-means on all columns but `symbol`, scaled to unit variance."""
-    traits = F.array(*profiles.drop("symbol").columns)
-    points = checkpoint(profiles).withColumn("traits", array_to_vector(traits))
-    if points.isEmpty():
+    traits = profiles.drop("symbol").columns
+    points = checkpoint(profiles).withColumn("traits", array_to_vector(F.array(*traits)))
+    if len(points.select(*traits).distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     scaled = StandardScaler(inputCol="traits", outputCol="features").fit(points).transform(points)
     model = KMeans(k=clusters, maxIter=50, tol=1e-2, seed=0, predictionCol="cluster").fit(scaled)

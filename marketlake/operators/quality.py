@@ -1,5 +1,7 @@
 """Quality checks on stored minute series and on landed fetches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def audit_checks() -> dict[str, Column]:
 
 
 def audit_status(
-    expected: DataFrame, minute_bars: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS
+    expected: DataFrame, minute_bars: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
     """The `status` of each expected symbol's minute series, with its size and first missing times."""
     lacks_any = F.array_contains(F.array(F.lit(False), *map(_lacks, required)), True)
@@ -53,7 +55,7 @@ def audit_status(
     )
 
 
-def count_defects(feed: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+def count_defects(feed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per landed fetch, how many of its distinct rows show each kind of defect."""
     fetch = ("batch_id", "symbol", "dataset")
     defects = {

@@ -79,6 +79,12 @@ def clamp_lookback(zoned_points: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def scan_feed(requests: DataFrame, timed_bars: DataFrame) -> DataFrame:
+    """The landed bars that answer the requests, of which there is one per symbol and dataset."""
+    is_outside = (F.col("ts") < F.col("range_start")) | (F.col("ts") >= F.col("range_end"))
+    return timed_bars.join(requests, list(STATE_KEY)).where(~is_true(is_outside)).select(*timed_bars.columns)
+
+
 def _latest_attempts(fetch_log: DataFrame, *details: str) -> DataFrame:
     attempts = fetch_log.select(*STATE_KEY, "batch_id", "attempt", *details)
     return keep_latest(attempts, STATE_KEY, ["batch_id", "attempt"])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.datasets import CADENCES, MINUTE_HISTORY, NEWS
@@ -17,11 +17,14 @@ from marketlake.functions.times import (
     instant,
     micros_between,
 )
-from marketlake.operators.merge import MATCHED, update_from, update_where
+from marketlake.operators.merge import MATCHED, union_evolving, update_from, update_where
 from marketlake.operators.ordered import rank_within, with_middle_value
 
 STATE_KEY = ("symbol", "dataset")
 
+# The most symbols of one dataset that a single run takes on.
+RUN_LIMIT = 999_999
+
 # A symbol with more stored minute bars than this trades heavily enough to be fetched every night.
 ACTIVE_MINUTE_ROWS = 10_000
 PROMOTABLE = (NEWS, MINUTE_HISTORY)
@@ -143,20 +146,19 @@ def freshness(state: DataFrame, symbols: DataFrame, as_of: datetime) -> DataFram
             F.explode(F.lit(["exchange", "dataset", "all"])).alias("level"),
         )
     )
-
-    def shown_at(name: str, *levels: str) -> Column:
-        return F.when(F.col("level").isin(*levels), F.col(name))
-
-    group = ["level", "dataset", "exchange"]
-    subtotals = {"dataset": shown_at("dataset", "exchange", "dataset"), "exchange": shown_at("exchange", "exchange")}
-    return (
-        with_middle_value(rows.withColumns(subtotals), group, "age", ["symbol"])
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("state_rows"),
-            F.count_if("record").alias("recorded"),
-            F.count_if(F.col("age").isNull()).alias("never_fetched"),
-            F.count_if("due").alias("due"),
-            F.avg("middle_value").alias("median_age_days"),
-        )
+    level, group = F.col("level"), ["level", "dataset", "exchange"]
+    subtotals = {
+        "dataset": F.when(level != "all", F.col("dataset")),
+        "exchange": F.when(level == "exchange", F.col("exchange")),
+    }
+    ranked = with_middle_value(rows.withColumns(subtotals), group, "age", ["symbol"])
+    figures = (
+        F.count("*").alias("state_rows"),
+        F.count_if("record").alias("recorded"),
+        F.count_if(F.col("age").isNull()).alias("never_fetched"),
+        F.count_if("due").alias("due"),
+        F.avg("middle_value").alias("median_age_days"),
     )
+    # Ungrouped, the total has its row even when there is nothing to count.
+    total = ranked.where(level == "all").agg(F.lit("all").alias("level"), *figures)
+    return union_evolving(ranked.where(level != "all").groupBy(*group).agg(*figures), total)

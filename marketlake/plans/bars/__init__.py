@@ -11,6 +11,7 @@ from marketlake.plans.bars.repair import (
     repair_zero_close,
 )
 from marketlake.plans.bars.requests import (
+    answer_minute_requests,
     match_requests_to_bars,
     plan_daily_fetches,
     plan_minute_fetches,
@@ -18,6 +19,7 @@ from marketlake.plans.bars.requests import (
 from marketlake.plans.bars.resample import resample_daily_bars, resample_minute_bars
 
 __all__ = [
+    "answer_minute_requests",
     "backfill_watched_symbols",
     "dedupe_bars_by_value",
     "match_requests_to_bars",

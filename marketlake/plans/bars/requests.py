@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import BAR_DATASETS, DEFAULT_AS_OF, HISTORY, MINUTE_HISTORY
+from marketlake.functions.numbers import without_nans
+from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import from_local, instant
-from marketlake.operators.bars import screen_by_instant
-from marketlake.operators.merge import keep_latest
+from marketlake.operators.bars import MINUTE_KEY, screen_by_instant
+from marketlake.operators.merge import ARRIVAL, keep_latest
 from marketlake.operators.requests import (
     as_requests,
     clamp_lookback,
@@ -16,6 +18,7 @@ from marketlake.operators.requests import (
     daily_resume_point,
     from_resume_point,
     minute_resume_point,
+    scan_feed,
 )
 from marketlake.operators.symbols import with_zone
 from marketlake.plans.steps import bar_feed
@@ -41,18 +44,39 @@ def plan_daily_fetches(spark: SparkSession, data_dir: str, lake_dir: str | None
     )
 
 
+def _minute_plan(lake: Lake, as_of: datetime) -> DataFrame:
+    symbols = lake.read(tables.SYMBOLS)
+    points = minute_resume_point(symbols.select("symbol"), lake.read(tables.MINUTE_BARS))
+    return clamp_lookback(with_zone(points, symbols), as_of)
+
+
+def _minute_requests(plan: DataFrame, as_of: datetime) -> DataFrame:
+    return as_requests(plan, MINUTE_HISTORY, F.col("start_ts"), instant(as_of))
+
+
 def plan_minute_fetches(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write a minute-bar request for every symbol, reaching back no further than the vendor does."""
     lake = Lake(spark, data_dir, lake_dir)
-    symbols = lake.read(tables.SYMBOLS)
-    points = minute_resume_point(symbols.select("symbol"), lake.read(tables.MINUTE_BARS))
-    plan = checkpoint(clamp_lookback(with_zone(points, symbols), as_of))
-    lake.replace(tables.MINUTE_REQUESTS, as_requests(plan, MINUTE_HISTORY, F.col("start_ts"), instant(as_of)))
+    plan = checkpoint(_minute_plan(lake, as_of))
+    lake.replace(tables.MINUTE_REQUESTS, _minute_requests(plan, as_of))
     return plan
 
 
+def answer_minute_requests(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Answer each symbol's next minute-bar request from what has landed, as the vendor would.
+
+    Returns the newest version of every bar in the requested range. Nothing is merged.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    landed = screen_by_instant(bar_feed(lake, MINUTE_HISTORY)).accepted
+    answers = scan_feed(_minute_requests(_minute_plan(lake, as_of), as_of), landed)
+    return keep_latest(without_nans(answers.select(*MINUTE_KEY, *OHLCV, *ARRIVAL)), MINUTE_KEY).drop("seq")
+
+
 def match_requests_to_bars(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """For each logged bar request, count the landed bars of any fetch that lie in its time range."""
     lake = Lake(spark, data_dir, lake_dir)

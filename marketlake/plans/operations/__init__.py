@@ -1,12 +1,15 @@
 """The nightly run, the run ledger and backups."""
 
-from marketlake.plans.operations.backup import backup_changed_files, snapshot_tables
+from marketlake.plans.operations.backup import backup_changed_files, full_backup, snapshot_tables
 from marketlake.plans.operations.ledger import run_health, run_ledger
 from marketlake.plans.operations.nightly import nightly_run
+from marketlake.plans.operations.refreshes import refresh_selected_symbols
 
 __all__ = [
     "backup_changed_files",
+    "full_backup",
     "nightly_run",
+    "refresh_selected_symbols",
     "run_health",
     "run_ledger",
     "snapshot_tables",

@@ -84,6 +84,35 @@ def backup_changed_files(
     )
 
 
+def full_backup(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    backup_dir: str | None = None,
+) -> DataFrame:
+    """Back up every file whatever the mark says, as a new backup folder needs, and try a restore.
+
+    Returns per dataset how many files there are, and how many of them restore to the same bytes.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    backups, files = open_backups(lake, backup_dir), changed_files(lake.read(tables.STORE_FILES), None)
+    run_logged(lake, as_of, {FILE_BACKUP_TASK: partial(backups.incremental_backup, files, as_of)})
+    digest = F.sha2("content", 256)
+    restored = backups.restore_files(as_of).select("path", digest.alias("restored"))
+    return (
+        files.select("path", "dataset", F.length("content").alias("size"), digest.alias("original"))
+        .join(restored, "path", "left")
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("size_bytes"),
+            F.count_if(F.col("restored") == F.col("original")).alias("restorable_files"),
+        )
+    )
+
+
 def snapshot_tables(
     spark: SparkSession,
     data_dir: str,

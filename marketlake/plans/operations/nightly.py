@@ -1,26 +1,18 @@
 """The nightly run, which strings the refreshes, the rescheduling and the backups together."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake import datasets
-from marketlake.datasets import DEFAULT_AS_OF
+from marketlake.datasets import CADENCES, DEFAULT_AS_OF
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX
-from marketlake.operators.merge import ARRIVAL, restrict_to_worklist
 from marketlake.operators.scheduling import STATE_KEY, plan_night
-from marketlake.plans.bars.refresh import daily_state, merge_daily_feed, merge_minute_feed, minute_state
-from marketlake.plans.companies.documents import info_state, merge_info_feed
-from marketlake.plans.fundamentals.ratings import merge_rating_feed, rating_state
-from marketlake.plans.fundamentals.statements import merge_statement_feed, statement_feed, statement_state
-from marketlake.plans.news.articles import merge_news_feed, news_state
 from marketlake.plans.operations import backup
-from marketlake.plans.steps import bar_feed, record_state, run_logged
+from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset, rows_landed
+from marketlake.plans.steps import record_state, run_logged
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups
 from marketlake.sources.lake import Lake
@@ -28,43 +20,15 @@ from marketlake.sources.lake import Lake
 NIGHTLY_SNAPSHOTS = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_ARTICLES, tables.TASK_EVENTS)
 
 
-class Refresh(NamedTuple):
-    """One dataset's landed rows, how to merge them, and how to describe the result in the state."""
-
-    feed: DataFrame
-    merge: Callable[[Lake, DataFrame], None]
-    describe: Callable[[Lake, DataFrame], DataFrame]
-
-
-def _refreshes(lake: Lake) -> dict[str, Refresh]:
-    return {
-        datasets.MINUTE_HISTORY: Refresh(bar_feed(lake, datasets.MINUTE_HISTORY), merge_minute_feed, minute_state),
-        datasets.HISTORY: Refresh(bar_feed(lake, datasets.HISTORY), merge_daily_feed, daily_state),
-        **{
-            kind: Refresh(statement_feed(lake, kind), merge_statement_feed, statement_state)
-            for kind in datasets.STATEMENT_KINDS
-        },
-        datasets.INFO: Refresh(lake.read(tables.INFO_FEED), merge_info_feed, info_state),
-        datasets.RECOMMENDATIONS: Refresh(lake.read(tables.RATING_FEED), merge_rating_feed, rating_state),
-        datasets.NEWS: Refresh(lake.read(tables.NEWS_FEED), merge_news_feed, news_state),
-    }
-
-
-def _rows_landed(dataset: str, feed: DataFrame) -> DataFrame:
-    identity = [name for name in ARRIVAL if name in feed.columns]
-    counts = feed.groupBy("symbol").agg(F.count_distinct(*identity).alias("rows_landed"))
-    return counts.withColumns({"dataset": F.lit(dataset), "refreshed": F.lit(True)})
-
-
-def _plan(lake: Lake, refreshes: dict[str, Refresh], as_of: datetime) -> DataFrame:
+def _plan(lake: Lake, as_of: datetime) -> DataFrame:
     """The night's plan. It is stored first, because a restart must not plan from changed state."""
     stored = lake.read(tables.NIGHTLY_PLAN).where(F.col("as_of") == instant(as_of))
     if not stored.isEmpty():
         return stored
-    landed = reduce(DataFrame.union, (_rows_landed(name, step.feed) for name, step in refreshes.items()))
+    landed = reduce(DataFrame.union, (rows_landed(lake, dataset) for dataset in CADENCES))
     plan = (
         plan_night(lake.read(tables.SYNC_STATE), as_of)
-        .join(landed, [*STATE_KEY, "refreshed"], "left")
+        .join(landed.withColumn("refreshed", F.lit(True)), [*STATE_KEY, "refreshed"], "left")
         .fillna({"rows_landed": 0})
         .withColumn("as_of", instant(as_of))
     )
@@ -95,26 +59,20 @@ def nightly_run(
     Returns each state row's new times, with the feed rows that were landed for it.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refreshes = _refreshes(lake)
-    plan = _plan(lake, refreshes, as_of)
-
-    def due(dataset: str) -> DataFrame:
-        return plan.where(F.col("refreshed") & (F.col("dataset") == dataset)).select(*STATE_KEY)
-
-    def merge(dataset: str) -> None:
-        step = refreshes[dataset]
-        step.merge(lake, restrict_to_worklist(step.feed, due(dataset)))
+    plan = _plan(lake, as_of)
+    due = plan.where("refreshed").select(*STATE_KEY)
+    refreshes = {REFRESH_TASK_PREFIX + name: partial(merge_dataset, lake, name, due) for name in CADENCES}
 
     def reschedule() -> None:
-        coverage = [step.describe(lake, due(dataset)) for dataset, step in refreshes.items()]
-        record_state(lake, *coverage, plan.select(*STATE_KEY, "last_update", "next_update"))
+        times = plan.select(*STATE_KEY, "last_update", "next_update")
+        record_state(lake, *describe_datasets(lake, CADENCES, due), times)
 
     backups = backup.open_backups(lake, backup_dir)
     copies = {
         backup.FILE_BACKUP_TASK: partial(backup.copy_changed_files, lake, backups, as_of),
         backup.TABLE_BACKUP_TASK: partial(_snapshot, lake, backups, as_of),
     }
-    run_logged(lake, as_of, {REFRESH_TASK_PREFIX + name: partial(merge, name) for name in refreshes})
+    run_logged(lake, as_of, refreshes)
     run_logged(lake, as_of, {"processor_reschedule": reschedule})
     run_logged(lake, as_of, copies)
     return plan.drop("as_of")

@@ -15,7 +15,7 @@ from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status
 from marketlake.operators.resample import compare_with_daily
 from marketlake.operators.sketches import volume_quantiles
 from marketlake.operators.symbols import with_zone
-from marketlake.plans.steps import run_logged, stage_state, state_of
+from marketlake.plans.steps import run_logged, stage_state, state_by_rule
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
@@ -27,17 +27,19 @@ def audit_minute_bars(
     lake_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    rule: str = "*",
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """Give each minute series the status of its first failing check, and store it in the state.
 
-    The `minute_audit` table also gets each series' first missing times. The run is logged.
+    A `rule` such as `ready for check` narrows the audit. The `minute_audit` table also gets each
+    series' first missing times, and the run is logged.
     """
     lake = Lake(spark, data_dir, lake_dir)
 
     def audit() -> None:
-        expected, stored = state_of(lake, MINUTE_HISTORY), lake.read(tables.MINUTE_BARS)
-        report = checkpoint(audit_status(expected, stored, tuple(required_columns)))
+        expected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
+        report = checkpoint(audit_status(expected, lake.read(tables.MINUTE_BARS), required_columns))
         checked = report.select(
             "symbol",
             F.lit(MINUTE_HISTORY).alias("dataset"),

@@ -4,21 +4,19 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import DEFAULT_AS_OF
 from marketlake.functions.rules import is_due
 from marketlake.operators.ledger import unfinished_work
 from marketlake.operators.requests import find_retries
-from marketlake.operators.scheduling import limit_worklist
-from marketlake.operators.selection import filter_by_rule, select_where
+from marketlake.operators.scheduling import RUN_LIMIT, limit_worklist
+from marketlake.operators.selection import select_where
+from marketlake.plans.steps import state_by_rule
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 
-# The most symbols of one dataset that a single run takes on.
-RUN_LIMIT = 999_999
-
 DEFAULT_RULES = (
     "malaysia AND exist AND NOT delisted",
     "ready for check AND NOT today",
@@ -26,14 +24,6 @@ DEFAULT_RULES = (
 )
 
 
-def state_by_rule(
-    lake: Lake, rule: str | Column, as_of: datetime, params: Mapping[str, object] | None = None
-) -> DataFrame:
-    """The state rows that a rule selects, with their symbol's profile."""
-    state, symbols = lake.read(tables.SYNC_STATE), lake.read(tables.SYMBOLS)
-    return filter_by_rule(state.join(symbols.drop("delisted"), "symbol", "left"), rule, as_of, params)
-
-
 def due_symbols(
     spark: SparkSession,
     data_dir: str,

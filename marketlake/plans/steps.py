@@ -7,13 +7,15 @@ from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import in_utc
+from marketlake.operators.feeds import row_identity
 from marketlake.operators.ledger import FAILED, RUNNING, SUCCESS
-from marketlake.operators.merge import ARRIVAL, unseen
+from marketlake.operators.merge import unseen
 from marketlake.operators.scheduling import update_state
+from marketlake.operators.selection import filter_by_rule
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake, Staged
@@ -32,10 +34,17 @@ def state_of(lake: Lake, *datasets: str) -> DataFrame:
     return lake.read(tables.SYNC_STATE).where(F.col("dataset").isin(*datasets))
 
 
+def state_by_rule(
+    lake: Lake, rule: str | Column, as_of: datetime, params: Mapping[str, object] | None = None
+) -> DataFrame:
+    """The state rows that a rule selects, with their symbol's profile."""
+    state, symbols = lake.read(tables.SYNC_STATE), lake.read(tables.SYMBOLS)
+    return filter_by_rule(state.join(symbols.drop("delisted"), "symbol", "left"), rule, as_of, params)
+
+
 def stage_quarantine(lake: Lake, table: Table, rejected: DataFrame) -> Staged:
     """Add rejected feed rows to a quarantine table, each once however often it is seen."""
-    key = [name for name in ARRIVAL if name in rejected.columns]
-    return lake.stage_append(table, unseen(rejected.distinct(), lake.read(table), key))
+    return lake.stage_append(table, unseen(rejected.distinct(), lake.read(table), row_identity(rejected)))
 
 
 def stage_rejected_lines(lake: Lake, table: Table, lines: DataFrame) -> Staged:

@@ -17,8 +17,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlake.session import concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
@@ -87,7 +85,7 @@ class Lake:
         if self.is_published(table):
             return self._load(table, self._folders(table))
         if table.landed and not self._start_empty:
-            landed = self.spark.read.schema(table.schema).parquet(self._landed_path(table))
+            landed = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
             return landed.withColumns(table.partition_values())
         return self._load(table, [])
 
@@ -157,8 +155,17 @@ class Lake:
         self.publish(self.stage(table, rows))
         return self.read(table)
 
-    def _landed_path(self, table: Table) -> str:
-        return f"{self.data_dir}/{table.name}.parquet"
+    def unused_folders(self) -> list[str]:
+        """The written folders that no current table uses: replaced data, and that of stopped jobs.
+
+        They can be expired once no job or reader that started earlier is still running.
+        """
+        used = {
+            f"tables/{name}/{folder.partition('/')[0]}"
+            for name, entry in self._tables.items()
+            for folder in entry["folders"]
+        }
+        return [self.folder.path(name) for name in self.folder.glob("tables/*/write=*") if name not in used]
 
     def _schema(self, table: Table) -> str:
         return self._tables.get(table.name, {}).get("schema", table.schema)
@@ -205,6 +212,4 @@ class Lake:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS empty) LIMIT 0")

@@ -11,7 +11,7 @@ from marketlake.functions.text import shard_folder
 Partitioning = Mapping[str, Callable[[], Column]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, columns and layout.
 

@@ -25,14 +25,20 @@ def _of_dataset(rows: DataFrame, *datasets: str) -> DataFrame:
 
 
 def stream_upsert_bars(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    max_files: int | None = None,
+    start_empty: bool = True,
 ) -> DataFrame:
     """Keep the daily and minute bar tables current from a stream of whole fetches.
 
     A correction of any age replaces the stored bar, and a late older fetch never overwrites a
-    newer one. A new lake starts without bars. Returns both tables as one.
+    newer one. Turn `start_empty` off to have a new lake begin with the bars in the data folder, as
+    the batch refreshes do. Returns both tables as one.
     """
-    lake = Lake(spark, data_dir, lake_dir, start_empty=True)
+    lake = Lake(spark, data_dir, lake_dir, start_empty=start_empty)
 
     def merge(feed: DataFrame) -> None:
         concurrently(
