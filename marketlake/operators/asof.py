@@ -1,34 +1,35 @@
 """Joining rows to the nearest dated value, without pairing every row with every value."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.merge import union_evolving
 
 
-def attach_nearest(
-    days: DataFrame,
-    values: DataFrame,
-    key: str,
-    date: str,
-    value: str,
-    *,
-    forward: bool = False,
-    same_day: bool = True,
-) -> DataFrame:
-    """Add to `days` the `value` of the nearest earlier date in `values`, or later with `forward`.
-
-    Both frames have at most one row per `key` and `date`, so the calendar bounds each key's
-    timeline. `same_day` says whether a value of the very same date counts.
-    """
-    timeline = union_evolving(
-        days.withColumn("_asks", F.lit(True)),
-        values.select(key, date, value, F.lit(False).alias("_asks")),
-    )
-    order = (F.desc(date) if forward else F.asc(date), F.asc("_asks") if same_day else F.desc("_asks"))
-    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = F.last(value, ignorenulls=True).over(so_far)
-    return timeline.withColumn(value, nearest).where("_asks").drop("_asks")
+def _timeline(days: DataFrame, values: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Both frames in one. Each has at most one row per key and date, so the calendar bounds a key."""
+    asking = days.withColumn("_asks", F.lit(True))
+    return union_evolving(asking, values.select(key, date, value, F.lit(False).alias("_asks")))
+
+
+def _last_seen(value: str, key: str, *order: Column) -> Column:
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(value, ignorenulls=True).over(so_far)
+
+
+def attach_latest(days: DataFrame, values: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Add to distinct days the `value` of the latest date on or before each."""
+    latest = _last_seen(value, key, F.asc(date), F.asc("_asks"))
+    return _timeline(days, values, key, date, value).withColumn(value, latest).where("_asks").drop("_asks")
+
+
+def attach_surrounding(days: DataFrame, values: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Add to distinct days the `value` of the nearest dates strictly `before` and `after` each."""
+    sides = {
+        "before": _last_seen(value, key, F.asc(date), F.desc("_asks")),
+        "after": _last_seen(value, key, F.desc(date), F.desc("_asks")),
+    }
+    return _timeline(days, values, key, date, value).withColumns(sides).where("_asks").drop("_asks", value)
 
 
 def asof_join(rows: DataFrame, values: DataFrame, key: str, date: str, value: str) -> DataFrame:
@@ -37,5 +38,5 @@ def asof_join(rows: DataFrame, values: DataFrame, key: str, date: str, value: st
     Each distinct key and date is answered once and joined back, which spreads a key that holds
     most of the rows over all its dates.
     """
-    answers = attach_nearest(rows.select(key, date).distinct(), values, key, date, value)
+    answers = attach_latest(rows.select(key, date).distinct(), values, key, date, value)
     return rows.join(answers, [key, date], "left")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import with_computed
 from marketlake.functions.documents import string_at, with_document
 from marketlake.functions.times import local_date, parse_utc_instant
-from marketlake.operators.asof import attach_nearest
+from marketlake.operators.asof import attach_surrounding
 from marketlake.operators.feeds import Screened, screen
 from marketlake.operators.flatten import flatten_news, typed_paths
 from marketlake.operators.merge import ARRIVAL, keep_first, unseen
 from marketlake.operators.symbols import with_zone
+from marketlake.session import checkpoint
 
 LINK_KEY = ("symbol", "id")
 
@@ -70,15 +71,13 @@ def price_reactions(articles: DataFrame, prices: DataFrame, symbols: DataFrame)
     An article's time is that of its first version. Prices are looked up once per symbol and day,
     however many articles that day has.
     """
-    first_versions = keep_first(articles.select("id", "published_at", *ARRIVAL), ["id"])
-    published = first_versions.dropna(subset="published_at").select("id", "published_at")
-    links = with_zone(articles.select(*LINK_KEY).distinct().join(published, "id"), symbols)
-    links = links.withColumn("bar_date", local_date("published_at"))
-
-    days = links.select("symbol", "bar_date").distinct()
-    for side, forward in (("before", False), ("after", True)):
-        bars = prices.withColumn(side, F.struct("bar_date", "price"))
-        days = attach_nearest(days, bars, "symbol", "bar_date", side, forward=forward, same_day=False)
+    first_version = F.min(F.struct(*ARRIVAL, "published_at")).alias("version")
+    links = checkpoint(articles.groupBy(*LINK_KEY).agg(first_version))
+    published = links.groupBy("id").agg(F.min("version")["published_at"].alias("published_at")).dropna()
+    links = with_zone(links.join(published, "id"), symbols).withColumn("bar_date", local_date("published_at"))
+
+    quotes = prices.withColumn("quote", F.struct("bar_date", "price"))
+    days = attach_surrounding(links.select("symbol", "bar_date").distinct(), quotes, "symbol", "bar_date", "quote")
     return links.join(days, ["symbol", "bar_date"]).select(
         *LINK_KEY,
         "published_at",

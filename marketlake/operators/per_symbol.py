@@ -1,11 +1,19 @@
 """Running a user's own calculation on each symbol's daily series."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice, pairwise, starmap
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from marketlake.functions.prices import BAR_VALUES
+from marketlake.operators.bars import DAILY_KEY
 from marketlake.operators.merge import restrict_to_worklist
 from marketlake.session import ship_with_tasks
 
@@ -13,41 +21,65 @@ ship_with_tasks(__name__)
 
 Calculation = Callable[[pd.DataFrame], object]
 
+_RESULTS_PER_BATCH = 1_000
+
 
 def smoothed_close(bars: pd.DataFrame) -> float | None:
     """An example calculation: the exponentially smoothed close, which refuses negative prices."""
-    closes = bars["close"].dropna()
-    if closes.empty:
+    closes = bars["close"].dropna().tolist()
+    if not closes:
         return None
-    if (closes < 0).any():
-        raise ValueError(f"negative close {closes.min()}")
-    level, *later = closes.tolist()
+    if min(closes) < 0:
+        raise ValueError(f"negative close {min(closes)}")
+    level, *later = closes
     for close in later:
         level = 0.9 * level + 0.1 * close
     return level
 
 
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """Regroup batches that are sorted by symbol into one table per symbol."""
+
+    def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["symbol"])
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            for symbol, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+                yield symbol, batch[start:end]
+
+    for symbol, own in groupby(pieces(), key=itemgetter(0)):
+        yield symbol, pa.Table.from_batches(piece for _, piece in own)
+
+
 def calculate_per_symbol(
     selected: DataFrame, daily_bars: DataFrame, calculation: Calculation, name: str, data_type: str
 ) -> DataFrame:
     """Call `calculation` with each selected symbol's bars, oldest first, as a pandas frame.
 
-    It returns one value of `data_type`, shown as `name`. `status` is `ok`, `failed` if it raised,
-    or `empty` if it returned None or there are no bars. A series has one bar per date, so a
-    century of it is a few megabytes.
+    It returns one value of `data_type`, shown as `name`. `status` is `ok`, `failed` if it raised or
+    returned another type, or `empty` if it returned None or there are no bars. A series has one
+    bar per date, so a century of it is a few megabytes. Series travel to Python in shared batches,
+    as `applyInPandas` would spend more on each short one than the calculation does.
     """
+    schema = StructType.fromDDL(f"symbol string, bars bigint, status string, value {data_type}, error string")
+    arrow_schema = to_arrow_schema(schema)
+    value_type = arrow_schema.field("value").type
 
-    def run(bars: pd.DataFrame) -> pd.DataFrame:
-        symbol, size = bars["symbol"].iloc[0], len(bars)
+    def outcome(symbol: str, bars: pa.Table) -> dict[str, object]:
         try:
-            value = calculation(bars.sort_values("bar_date", ignore_index=True))
-            outcome = ("empty" if value is None else "ok", value, None)
+            value = pa.scalar(calculation(bars.to_pandas(use_threads=False)), value_type).as_py()
+            result = {"status": "empty" if value is None else "ok", "value": value}
         except Exception as error:
-            outcome = ("failed", None, f"{type(error).__name__}: {error}")
-        return pd.DataFrame([(symbol, size, *outcome)])
+            result = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
+        return {"symbol": symbol, "bars": len(bars), **result}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcomes = starmap(outcome, _whole_series(batches))
+        while some := list(islice(outcomes, _RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    schema = f"symbol string, bars bigint, status string, value {data_type}, error string"
-    results = restrict_to_worklist(daily_bars, selected).groupBy("symbol").applyInPandas(run, schema)
+    series = restrict_to_worklist(daily_bars, selected).select(*DAILY_KEY, *BAR_VALUES)
+    results = series.repartition("symbol").sortWithinPartitions(*DAILY_KEY).mapInArrow(run, schema)
     return (
         selected.select("symbol")
         .join(results, "symbol", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import nan_to_null, without_nans
 from marketlake.functions.prices import OHLCV
-from marketlake.functions.times import MICROS_PER_MINUTE, local_date, local_time
+from marketlake.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, local_date, local_time
 from marketlake.operators.returns import by_date, up_to_each_day
 
 # Intraday intervals and their minutes. Each divides a day, so every day has the same bucket edges.
@@ -60,10 +60,17 @@ def resample_minutes(minutes: DataFrame, intervals: Sequence[str], session_open:
         name: bucket_start(wall_time, MINUTE_INTERVALS[name], session_open).cast("timestamp_ntz")
         for name in intervals
     }
+    # No bucket crosses the session open, so bars are shuffled once, before they are multiplied.
+    sessions = (
+        minutes.withColumn("wall_time", local_time("ts"))
+        .withColumn("session", bucket_start(wall_time, MINUTES_PER_DAY, session_open))
+        .repartition("symbol", "session")
+    )
     return (
-        _one_row_per_interval(minutes.withColumn("wall_time", local_time("ts")), starts, "bucket_start")
-        .groupBy("symbol", "bar_interval", "bucket_start")
+        _one_row_per_interval(sessions, starts, "bucket_start")
+        .groupBy("symbol", "session", "bar_interval", "bucket_start")
         .agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
+        .drop("session")
     )
 
 

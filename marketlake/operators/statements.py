@@ -9,7 +9,7 @@ from marketlake.datasets import STATEMENT_KINDS
 from marketlake.functions.columns import distinct_names, with_computed
 from marketlake.functions.numbers import nan_to_null
 from marketlake.functions.times import parse_date
-from marketlake.operators.asof import attach_nearest
+from marketlake.operators.asof import attach_latest
 from marketlake.operators.feeds import FETCH, Screened, screen
 from marketlake.operators.merge import ARRIVAL, keep_latest, keep_latest_fetch
 from marketlake.operators.ordered import slice_in_order, with_neighbours
@@ -107,7 +107,10 @@ def repair_orientation(cells: DataFrame) -> Screened:
 
 def restatements(cells: DataFrame) -> DataFrame:
     """Each version of a line whose value differs from that of the version fetched before it."""
-    per_fetch = keep_latest(cells.select(*LINE, *ARRIVAL, "fetched_at", "value"), [*LINE, "batch_id"])
+    # Few lines ever change, and finding them needs no sorting.
+    changing = cells.groupBy(*LINE).agg((F.min("value") != F.max("value")).alias("varies")).where("varies")
+    candidates = cells.select(*LINE, *ARRIVAL, "fetched_at", "value").join(changing, list(LINE), "left_semi")
+    per_fetch = keep_latest(candidates, [*LINE, "batch_id"])
     versions = slice_in_order(per_fetch.dropna(subset="value").drop("seq"), LINE, ["batch_id"])
     paired = with_neighbours(versions, previous={"old": F.struct("batch_id", "value")})
     return paired.where(F.col("value") != F.col("old.value")).select(
@@ -130,4 +133,4 @@ def known_before_each_day(days: DataFrame, reports: DataFrame) -> DataFrame:
     usable_from = F.date_add(F.to_date("fetched_at"), 1).alias("bar_date")
     daily = reports.dropna(subset="value").groupBy("symbol", usable_from).agg(F.max(report).alias("report"))
     best_so_far = daily.withColumn("report", F.max("report").over(up_to_each_day()))
-    return attach_nearest(days, best_so_far, "symbol", "bar_date", "report")
+    return attach_latest(days, best_so_far, "symbol", "bar_date", "report")

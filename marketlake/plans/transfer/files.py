@@ -19,7 +19,7 @@ from marketlake.sources.currency_files import scan_currency_lines
 from marketlake.sources.history_files import VALUE_COLUMNS, scan_tolerant
 from marketlake.sources.lake import Lake
 from marketlake.sources.store_files import CURRENCY_FILES, files_matching, path_part
-from marketlake.sources.symbol_exports import exported_columns, scan_state_lines, scan_symbol_lines
+from marketlake.sources.symbol_exports import exported_columns, long_state, scan_state_lines, scan_symbol_lines
 
 # The columns that an imported symbol table has even if the exports lack them.
 CORE_SYMBOL_COLUMNS = (
@@ -64,16 +64,17 @@ def import_fx_files(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """
     lake = Lake(spark, data_dir, lake_dir)
     files = lake.read(tables.STORE_FILES)
-    lines = scan_currency_lines(files)
     place = ("path", "line_number")
-    bars = keep_first(_accepted(lines), FX_KEY, place).drop(*place)
-    damaged = unseen(files_matching(files, CURRENCY_FILES), _accepted(lines).select("path").distinct(), ["path"])
-    tickers = damaged.select(currency_ticker(path_part(CURRENCY_FILES)).alias("symbol")).distinct()
-    lake.publish_together(
-        lambda: lake.stage(tables.IMPORTED_FX, bars),
-        lambda: lake.stage(tables.FX_RELOAD_REQUESTS, as_requests(tickers, CURRENCY)),
-        lambda: stage_rejected_lines(lake, tables.REJECTED_FX_LINES, lines),
-    )
+    with cached(scan_currency_lines(files)) as lines:
+        bars = keep_first(_accepted(lines), FX_KEY, place).drop(*place)
+        readable = _accepted(lines).select("path").distinct()
+        damaged = unseen(files_matching(files, CURRENCY_FILES), readable, ["path"])
+        tickers = damaged.select(currency_ticker(path_part(CURRENCY_FILES)).alias("symbol")).distinct()
+        lake.publish_together(
+            lambda: lake.stage(tables.IMPORTED_FX, bars),
+            lambda: lake.stage(tables.FX_RELOAD_REQUESTS, as_requests(tickers, CURRENCY)),
+            lambda: stage_rejected_lines(lake, tables.REJECTED_FX_LINES, lines),
+        )
     return lake.read(tables.IMPORTED_FX)
 
 
@@ -100,8 +101,8 @@ def migrate_wide_state(
     `host_zone` is the zone of the clock that wrote the exports' update times.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    lines = scan_state_lines(lake.read(tables.STORE_FILES), host_zone)
-    state = _accepted(lines).select("symbol", F.inline("states"))
+    lines = scan_state_lines(lake.read(tables.STORE_FILES))
+    state = long_state(_accepted(lines), host_zone)
     lake.publish_together(
         lambda: lake.stage(tables.SYNC_STATE, state),
         lambda: stage_rejected_lines(lake, tables.REJECTED_STATE_LINES, lines),

@@ -53,17 +53,10 @@ def scan_csv(files: DataFrame, pattern: str, separator: str = ",") -> DataFrame:
     """
     split = with_computed(files_matching(files, pattern), "lines", _lines())
     headed = split.select("path", F.split(F.col("lines")[0], separator).alias("header"), "lines")
-    return (
-        headed.select("path", "header", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .select(
-            "path",
-            (F.col("index") + 1).alias("line_number"),
-            "line",
-            "header",
-            F.split("line", separator).alias("fields"),
-        )
-    )
+    numbered = headed.select("path", "header", F.posexplode("lines").alias("index", "line"))
+    data = numbered.where((F.col("index") > 0) & (F.col("line") != ""))
+    lines = data.select("path", (F.col("index") + 1).alias("line_number"), "line", "header")
+    return with_computed(lines, "fields", F.split("line", separator))
 
 
 def scan_headers(files: DataFrame, pattern: str, separator: str = ",") -> DataFrame:

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.casts import cast_by_name
-from marketlake.functions.columns import distinct_names
+from marketlake.functions.columns import distinct_names, with_computed
 from marketlake.functions.numbers import parse_integer
 from marketlake.functions.times import from_local
+from marketlake.session import checkpoint
 from marketlake.sources.store_files import SYMBOL_EXPORTS, field, fits_header, scan_csv, scan_headers
 
 # Only this text means null, so that the ticker `NA` survives.
 NULL_MARKER = r"\N"
 
+# A dataset's state is in the columns `<dataset>_<field>`. Despite its name, `frequency` counts rows.
+STATE_FIELDS = ("record", "last_update", "first_day", "last_day", "frequency")
+
 # Header names become a schema, which has to stay small enough to plan with.
 MAX_COLUMNS = 2_000
 
@@ -20,16 +24,15 @@ def _value(name: str | Column) -> Column:
     return F.nullif(field(name), F.lit(NULL_MARKER))
 
 
-def _screen_lines(files: DataFrame, *faults: Column) -> DataFrame:
-    """The exports' lines with a `reason` on those that are malformed, faulty or ambiguous."""
-    malformed = F.when(~fits_header(), "wrong field count").when(
-        F.coalesce("symbol", F.lit("")) == "", "no symbol"
-    )
-    lines = (
-        scan_csv(files, SYMBOL_EXPORTS, "\t")
-        .withColumn("symbol", _value("symbol"))
-        .withColumn("reason", F.coalesce(malformed, *faults))
+def _screen_lines(lines: DataFrame, fault: Column | None = None) -> DataFrame:
+    """Add each line's `symbol`, and a `reason` if it is malformed, has the fault, or is ambiguous."""
+    symbol = _value("symbol")
+    reason = (
+        F.when(~fits_header(), "wrong field count")
+        .when(F.coalesce(symbol, F.lit("")) == "", "no symbol")
+        .otherwise(fault)
     )
+    lines = checkpoint(lines.withColumns({"symbol": symbol, "reason": reason}).drop("header", "fields"))
     copies = lines.where(F.col("reason").isNull()).groupBy("symbol").count()
     repeated = F.when(F.col("count").isNotNull(), "repeated symbol")
     flagged = lines.join(copies.where(F.col("count") > 1), "symbol", "left")
@@ -54,36 +57,40 @@ def exported_columns(files: DataFrame) -> list[str]:
 
 def scan_symbol_lines(files: DataFrame, names: list[str]) -> DataFrame:
     """Every exported line with the named columns typed in `typed`; a `reason` marks rejects."""
-    values = {name: cast_by_name(name, _value(name)) for name in names}
+    texts = {name: F.col("texts")[position] for position, name in enumerate(names)}
+    columns = dict(zip(names, distinct_names(names), strict=True))
+    typed = F.struct(*(cast_by_name(name, text).alias(columns[name]) for name, text in texts.items()))
     faults = [
-        F.when(_value(name).isNotNull() & value.isNull(), f"unreadable {name}")
-        for name, value in values.items()
+        F.when(text.isNotNull() & F.col("typed")[columns[name]].isNull(), f"unreadable {name}")
+        for name, text in texts.items()
     ]
-    typed = F.struct(*map(Column.alias, values.values(), distinct_names(names)))
-    return _screen_lines(files, *faults).withColumn("typed", typed)
+    lines = with_computed(scan_csv(files, SYMBOL_EXPORTS, "\t"), "texts", F.transform(F.lit(names), _value))
+    return _screen_lines(with_computed(lines, "typed", typed), F.coalesce(*faults)).drop("texts")
 
 
-def scan_state_lines(files: DataFrame, host_zone: str) -> DataFrame:
-    """Every exported line with a list of `states`, one for each `<dataset>_record` in its header.
+def scan_state_lines(files: DataFrame) -> DataFrame:
+    """Every exported line with the texts of its `states`, one for each `<dataset>_record` column.
 
-    Update times were written without an offset, on a clock in `host_zone`. Unreadable values
-    become null; a `reason` marks the lines that cannot be used at all.
+    A `reason` marks the lines that cannot be used.
     """
 
-    def state(record_header: Column) -> Column:
-        dataset = F.regexp_replace(record_header, r"_record\z", "")
+    def texts_of(record_header: Column) -> Column:
+        dataset = F.left(record_header, F.length(record_header) - len("_record"))
+        texts = [_value(F.concat(dataset, F.lit(f"_{name}"))).alias(name) for name in STATE_FIELDS]
+        return F.struct(dataset.alias("dataset"), *texts)
+
+    record_headers = F.filter(F.array_distinct("header"), lambda name: name.endswith("_record"))
+    lines = scan_csv(files, SYMBOL_EXPORTS, "\t")
+    return _screen_lines(lines.withColumn("states", F.transform(record_headers, texts_of)))
 
-        def typed(name: str) -> Column:
-            return cast_by_name(name, _value(F.concat(dataset, F.lit(f"_{name}"))))
 
-        return F.struct(
-            dataset.alias("dataset"),
-            typed("record").alias("record"),
-            from_local(typed("last_update"), F.lit(host_zone)).alias("last_update"),
-            typed("first_day").alias("first_day"),
-            typed("last_day").alias("last_day"),
-            parse_integer(typed("frequency")).alias("minute_rows"),
-        )
+def long_state(lines: DataFrame, host_zone: str) -> DataFrame:
+    """One typed row per line of `scan_state_lines` and dataset. Unreadable values become null.
 
-    record_headers = F.filter(F.array_distinct("header"), lambda name: name.endswith("_record"))
-    return _screen_lines(files).withColumn("states", F.transform(record_headers, state))
+    Update times were written without an offset, on a clock in `host_zone`.
+    """
+    typed = {name: cast_by_name(name, F.col(name)) for name in STATE_FIELDS}
+    typed["last_update"] = from_local(typed["last_update"], F.lit(host_zone))
+    typed["frequency"] = parse_integer("frequency")
+    rows = lines.select("symbol", F.inline("states"))
+    return rows.withColumns(typed).withColumnRenamed("frequency", "minute_rows")

@@ -69,16 +69,15 @@ def stream_five_minute_bars(
     lake = Lake(spark, data_dir, lake_dir)
     window_start = bucket_start(F.col("ts"), 5).alias("window_start")
 
-    def merge(feed: DataFrame) -> None:
-        minutes = without_nans(screen_by_instant(feed).accepted).select(*MINUTE_KEY, *OHLCV, *ARRIVAL)
+    def merge(minutes: DataFrame) -> None:
         merged = lake.stage_merge(tables.LIVE_MINUTES, minutes, partial(upsert_bars, time_key="ts"))
         months = lake.read_staged(merged)
         rolled_up = months.groupBy("symbol", window_start).agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
         touched = months.select(window_start)
         lake.publish(merged, lake.stage_partitions(tables.FIVE_MINUTE_BARS, touched, lambda _: rolled_up))
 
-    stream = _of_dataset(lake.stream(tables.BAR_FEED, max_files), MINUTE_HISTORY)
-    consume(lake, "five_minute_bars", stream, merge)
+    timed = screen_by_instant(_of_dataset(lake.stream(tables.BAR_FEED, max_files), MINUTE_HISTORY)).accepted
+    consume(lake, "five_minute_bars", without_nans(timed.select(*MINUTE_KEY, *OHLCV, *ARRIVAL)), merge)
     return lake.read(tables.FIVE_MINUTE_BARS)
 
 
