@@ -8,6 +8,7 @@ from marketlake.functions.numbers import clean_dividends, coerce_numeric, withou
 from marketlake.functions.prices import BAR_VALUES, encode_adj_close
 from marketlake.functions.times import parse_date, parse_instant, written_date
 from marketlake.operators.feeds import FETCH, Screened, screen
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.merge import ARRIVAL, MATCHED, keep_latest, update_from, upsert
 
 DAILY_KEY = ("symbol", "bar_date")
@@ -106,7 +107,7 @@ def replace_zero_closes(daily_bars: DataFrame, feed: DataFrame) -> DataFrame:
     A refetch asks for one past day, so here a fetch's last row is a finished bar.
     """
     broken = without_nans(zero_closes(daily_bars))
-    refetches = screen_by_date(feed).accepted.join(broken, list(DAILY_KEY), "left_semi")
+    refetches = restrict_to_worklist(screen_by_date(feed).accepted, broken, DAILY_KEY)
     newest = keep_latest(to_daily_bars(refetches), DAILY_KEY)
     return update_from(broken, newest, DAILY_KEY).withColumnRenamed(MATCHED, "replaced")
 

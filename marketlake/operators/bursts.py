@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import is_true
+from marketlake.operators.joins import join_lookup
 from marketlake.operators.ordered import number_runs, slice_in_order
 
 # A burst goes on while the next attempt comes no later than this.
@@ -40,8 +42,8 @@ def update_bursts(bursts: DataFrame, known: DataFrame, new: DataFrame) -> DataFr
     moment, since, until = F.col("requested_at"), F.col("since"), F.col("until")
     arrivals = new.select("dataset", moment.alias("burst_start"), moment.alias("burst_end"))
     is_reached = (F.col("burst_end") >= since - BURST_GAP) & (F.col("burst_start") <= until + BURST_GAP)
-    marked = bursts.join(span(arrivals), "dataset", "left").withColumn("reached", is_reached.eqNullSafe(True))
+    marked = join_lookup(bursts, span(arrivals), ["dataset"], "left").withColumn("reached", is_true(is_reached))
     reopened = span(marked.where("reached"))
-    revisited = known.join(reopened, "dataset").where(moment.between(since, until)).drop("since", "until")
+    revisited = join_lookup(known, reopened, ["dataset"]).where(moment.between(since, until)).drop("since", "until")
     untouched = marked.where(~F.col("reached")).select(*bursts.columns)
     return untouched.unionByName(find_bursts(revisited.unionByName(new)))

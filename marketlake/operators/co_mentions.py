@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import bit_in_word, word_number
 from marketlake.operators.components import connected_components
-from marketlake.session import checkpoint
+from marketlake.operators.joins import join_lookup
+from marketlake.session import checkpoint, concurrently
 
 DAMPING = 0.85
 
@@ -23,9 +24,9 @@ def _counts(links: DataFrame, key: str, name: str) -> DataFrame:
     return links.groupBy(key).agg(F.count("*").alias(name))
 
 
-def _shared_links(links: DataFrame) -> DataFrame:
-    """The links of articles that name more than one symbol, with that number as `width`."""
-    return links.join(_counts(links, "id", "width").where(F.col("width") > 1), "id")
+def _shared_articles(links: DataFrame) -> DataFrame:
+    """The articles that name more than one symbol, with that number as `width`."""
+    return _counts(links, "id", "width").where(F.col("width") > 1)
 
 
 def _ties(links: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def _ties(links: DataFrame) -> DataFrame:
     two links from its busiest corner (Chiba and Nishizeki, 1985). No walk passes *through* a node
     busier than its start, so the widest article and the most covered symbol cost only their links.
     """
-    shared = _shared_links(links)
-    shared = shared.join(_counts(shared, "symbol", "reach").where(F.col("reach") > 1), "symbol")
+    shared = join_lookup(links, _shared_articles(links), ["id"])
+    shared = join_lookup(shared, _counts(shared, "symbol", "reach").where(F.col("reach") > 1), ["symbol"])
 
     def node(degree: str, name: str) -> Column:
         is_symbol = F.lit(name == "symbol").alias("is_symbol")
@@ -55,7 +56,7 @@ def _ties(links: DataFrame) -> DataFrame:
     # Between two symbols, the ends are tied. Between two articles, all the middles are.
     is_symbol = F.col("start.is_symbol")
     direct = cycles.where(is_symbol).select(F.col("start.name").alias("one"), F.col("far.name").alias("other"))
-    through = walks.where(~is_symbol).join(cycles, ["start", "far"]).select("middle.name", "anchor")
+    through = join_lookup(walks.where(~is_symbol), cycles, ["start", "far"]).select("middle.name", "anchor")
     return direct.union(through)
 
 
@@ -70,7 +71,7 @@ def tied_groups(links: DataFrame) -> DataFrame:
         .select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
     )
     sizes = _counts(members, "group_symbol", "group_size")
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
+    return join_lookup(members, sizes, ["group_symbol"]).select("symbol", "group_symbol", "group_size")
 
 
 def count_partners(shared: DataFrame, broad_articles: int = BROAD_ARTICLES) -> DataFrame:
@@ -85,7 +86,7 @@ def count_partners(shared: DataFrame, broad_articles: int = BROAD_ARTICLES) -> D
     )
 
     def reach(links: DataFrame, owner: str, name: str) -> DataFrame:
-        return links.join(words, "id").groupBy(owner, "word").agg(F.bit_or("members").alias(name))
+        return join_lookup(links, words, ["id"]).groupBy(owner, "word").agg(F.bit_or("members").alias(name))
 
     widest = _counts(shared, "id", "width").orderBy(F.desc("width"), "id").limit(broad_articles)
     numbered = widest.agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -93,7 +94,7 @@ def count_partners(shared: DataFrame, broad_articles: int = BROAD_ARTICLES) -> D
     placed = shared.join(broad, "id", "left")
     masks = placed.groupBy("node").agg(F.coalesce(F.bit_or(bit_in_word("place")), F.lit(0)).alias("mask"))
 
-    combinations = placed.dropna(subset="place").join(masks, "node").select("mask", "id").distinct()
+    combinations = join_lookup(placed.dropna(subset="place"), masks, ["node"]).select("mask", "id").distinct()
     broadly = reach(combinations, "mask", "broadly")
     narrowly = reach(placed.where(F.col("place").isNull()), "node", "narrowly")
     only_narrowly = F.col("narrowly").bitwiseAND(F.bitwise_not(F.coalesce("broadly", F.lit(0))))
@@ -104,7 +105,7 @@ def count_partners(shared: DataFrame, broad_articles: int = BROAD_ARTICLES) -> D
         .groupBy("node")
         .agg(F.sum(F.bit_count(only_narrowly)).alias("own"))
     )
-    reached = masks.join(common, "mask", "left").join(own, "node", "left").fillna(0)
+    reached = join_lookup(masks, common, ["mask"], "left").join(own, "node", "left").fillna(0)
     return reached.select("node", (F.col("common") + F.col("own") - 1).alias("neighbours"))
 
 
@@ -117,7 +118,7 @@ def _page_rank(shared: DataFrame, total: int, steps: int) -> tuple[DataFrame, fl
     nodes = shared.groupBy("node").agg(
         F.count("*").alias("articles"), (1 / F.sum(F.col("width") - 1)).alias("gives")
     )
-    public = shared.join(nodes, "node").select("node", "id", "gives", F.lit(1).alias("takes"))
+    public = join_lookup(shared, nodes, ["node"]).select("node", "id", "gives", F.lit(1).alias("takes"))
     private = nodes.select("node", (-1 - F.col("node")).alias("id"), "gives", -F.col("articles"))
     flows = checkpoint(public.union(private))
 
@@ -127,9 +128,9 @@ def _page_rank(shared: DataFrame, total: int, steps: int) -> tuple[DataFrame, fl
     for step in range(1, steps + 1):
         lone_score = (1 - DAMPING + DAMPING * alone * lone_score) / max(total, 1)
         given = F.sum(F.col("score") * F.col("gives"))
-        pooled = flows.join(scores, "node").groupBy("id").agg(given.alias("pool"))
+        pooled = join_lookup(flows, scores, ["node"]).groupBy("id").agg(given.alias("pool"))
         score = lone_score + DAMPING * F.sum(F.col("pool") * F.col("takes"))
-        scores = flows.join(pooled, "id").groupBy("node").agg(score.alias("score"))
+        scores = join_lookup(flows, pooled, ["id"]).groupBy("node").agg(score.alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores, lone_score
@@ -140,13 +141,17 @@ def centrality(links: DataFrame, steps: int, broad_articles: int = BROAD_ARTICLE
     links = checkpoint(links)
     number = F.monotonically_increasing_id()
     symbols = checkpoint(links.select("symbol").distinct().withColumn("node", number))
-    articles = _counts(links, "id", "width").where(F.col("width") > 1).withColumn("number", number)
-    shared = links.join(checkpoint(articles), "id").join(symbols, "symbol")
+    articles = checkpoint(_shared_articles(links).withColumn("number", number))
+    shared = join_lookup(join_lookup(links, articles, ["id"]), symbols, ["symbol"])
     shared = checkpoint(shared.select("node", F.col("number").alias("id"), "width"))
 
-    scores, lone_score = _page_rank(shared, symbols.count(), steps)
+    partners, (scores, lone_score) = concurrently(
+        links.sparkSession,
+        lambda: checkpoint(count_partners(shared, broad_articles)),
+        lambda: _page_rank(shared, symbols.count(), steps),
+    )
     return (
-        symbols.join(count_partners(shared, broad_articles), "node", "left")
+        symbols.join(partners, "node", "left")
         .join(scores, "node", "left")
         .fillna({"neighbours": 0, "score": lone_score})
         .select("symbol", "neighbours", "score")

@@ -7,20 +7,21 @@ adds edges, and a chain of n nodes needs about log n passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_lookup
 from marketlake.session import checkpoint
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour, or to itself if it has none lower."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join_lookup(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     mover = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(lowest, "high").select(mover.alias("high"), F.col("lowest").alias("low"))
+    moved = join_lookup(edges, lowest, ["high"]).select(mover.alias("high"), F.col("lowest").alias("low"))
     return moved.distinct()
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_lookup
 from marketlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,7 +93,7 @@ def most_correlated_peers(
         return _best_in_tile(tile, count, min_days)
 
     sizes = members.groupBy("industry").agg(F.ceil(F.count("*") / block_symbols).alias("blocks"))
-    placed = members.join(sizes, "industry").withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+    placed = join_lookup(members, sizes, ["industry"]).withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
     point = F.struct(F.unix_date("bar_date").alias("day"), "daily_return")
     series = (
         returns.dropna(subset="daily_return")

@@ -14,7 +14,8 @@ from marketlake.operators.asof import asof_join
 from marketlake.operators.bars import drop_last_bar, screen_by_date
 from marketlake.operators.coverage import extent
 from marketlake.operators.feeds import Screened, fetch_times
-from marketlake.operators.merge import ARRIVAL, keep_first, restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.merge import ARRIVAL, keep_first
 
 FX_KEY = ("currency", "bar_date")
 BASE_CURRENCY = "USD"
@@ -59,7 +60,7 @@ def profile_currencies(currencies: DataFrame, bars: DataFrame) -> DataFrame:
 def min_length_gate(bars: DataFrame) -> DataFrame:
     """The bars of the currencies whose series is long enough to keep."""
     long_series = bars.groupBy("currency").count().where(F.col("count") > SHORT_SERIES_BARS)
-    return restrict_to_worklist(bars, long_series, "currency")
+    return restrict_to_worklist(bars, long_series, ["currency"])
 
 
 def overall_extremes(bars: DataFrame) -> DataFrame:

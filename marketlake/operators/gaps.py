@@ -7,13 +7,8 @@ series is spread over as many groups as it has days.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import (
-    MICROS_PER_MINUTE,
-    MINUTES_PER_DAY,
-    floor_div,
-    local_date,
-    micros_between,
-)
+from marketlake.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, floor_div, local_date, micros_between
+from marketlake.operators.joins import join_lookup
 
 
 def _gaps_in(slots: Column) -> Column:
@@ -40,7 +35,7 @@ def _grid_days(minute_bars: DataFrame) -> DataFrame:
     spans = times.groupBy("symbol").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     elapsed = micros_between("first_ts", "ts")
     days = (
-        times.join(spans, "symbol")
+        join_lookup(times, spans, ["symbol"])
         .where(elapsed % MICROS_PER_MINUTE == 0)
         .withColumn("slot", floor_div(elapsed, MICROS_PER_MINUTE))
         .groupBy(*spans.columns, floor_div(F.col("slot"), MINUTES_PER_DAY).alias("day"))

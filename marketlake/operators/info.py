@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import any_present, with_computed
-from marketlake.functions.documents import (
-    has_key,
-    is_filled_object,
-    is_object,
-    string_at,
-    with_document,
-)
+from marketlake.functions.documents import has_key, is_filled_object, is_object, string_at, with_document
 from marketlake.operators.feeds import Screened, screen
 from marketlake.operators.merge import keep_latest, upsert
 from marketlake.operators.ordered import number_runs, slice_in_order, with_neighbours

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import is_true
 from marketlake.functions.rules import is_due
 from marketlake.functions.times import MICROS_PER_SECOND, micros_between
+from marketlake.operators.joins import join_lookup, restrict_to_worklist
 from marketlake.operators.merge import keep_first, keep_latest
 from marketlake.operators.ordered import with_middle_value
 
@@ -59,7 +60,7 @@ def unfinished_work(
     )
     key = ["dataset", "symbol", "task_id"]
     progress = (
-        fetch_log.join(interrupted, ["dataset", "task_id"], "left_semi")
+        restrict_to_worklist(fetch_log, interrupted, ["dataset", "task_id"])
         .groupBy(*key)
         .agg(
             F.count_distinct("batch_id", "attempt").alias("attempts"),
@@ -67,8 +68,7 @@ def unfinished_work(
         )
     )
     return (
-        state.where(is_due(as_of))
-        .join(interrupted, "dataset")
+        join_lookup(state.where(is_due(as_of)), interrupted, ["dataset"])
         .join(progress, key, "left")
         .where(~is_true("done"))
         .select(*key, "run_status", F.coalesce("attempts", F.lit(0)).alias("attempts"))
@@ -89,10 +89,9 @@ def monthly_health(runs: DataFrame, fetch_log: DataFrame) -> DataFrame:
         F.avg("middle_value").alias("median_seconds"),
     )
     outcome = F.col("outcome")
+    attempts = fetch_log.select("batch_id", "attempt", "task_id", "symbol", "outcome").distinct()
     load = (
-        fetch_log.select("batch_id", "attempt", "task_id", "symbol", "outcome")
-        .distinct()
-        .join(timed.select("task_id", "period"), "task_id")
+        join_lookup(attempts, timed.select("task_id", "period"), ["task_id"])
         .groupBy("period")
         .agg(
             F.count("*").alias("attempts"),

@@ -66,11 +66,6 @@ def replace_rows(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]
     return unseen(stored, replacements, keys).unionByName(replacements)
 
 
-def restrict_to_worklist(rows: DataFrame, worklist: DataFrame, key: str = "symbol") -> DataFrame:
-    """The rows of the listed symbols. A list can be as long as the market, so Spark sizes the join."""
-    return rows.join(worklist.select(key), key, "left_semi").select(*rows.columns)
-
-
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Set columns in the rows where `condition` is true, judged before any of them changes."""
     return rows.withColumns(

@@ -9,6 +9,7 @@ from marketlake.functions.times import local_date, parse_utc_instant
 from marketlake.operators.asof import attach_surrounding
 from marketlake.operators.feeds import Screened, screen
 from marketlake.operators.flatten import flatten_news, typed_paths
+from marketlake.operators.joins import join_lookup
 from marketlake.operators.merge import ARRIVAL, keep_first, unseen
 from marketlake.operators.symbols import with_zone
 from marketlake.session import checkpoint
@@ -74,11 +75,11 @@ def price_reactions(articles: DataFrame, prices: DataFrame, symbols: DataFrame)
     first_version = F.min(F.struct(*ARRIVAL, "published_at")).alias("version")
     links = checkpoint(articles.groupBy(*LINK_KEY).agg(first_version))
     published = links.groupBy("id").agg(F.min("version")["published_at"].alias("published_at")).dropna()
-    links = with_zone(links.join(published, "id"), symbols).withColumn("bar_date", local_date("published_at"))
+    links = with_zone(join_lookup(links, published, ["id"]), symbols).withColumn("bar_date", local_date("published_at"))
 
     quotes = prices.withColumn("quote", F.struct("bar_date", "price"))
     days = attach_surrounding(links.select("symbol", "bar_date").distinct(), quotes, "symbol", "bar_date", "quote")
-    return links.join(days, ["symbol", "bar_date"]).select(
+    return join_lookup(links, days, ["symbol", "bar_date"]).select(
         *LINK_KEY,
         "published_at",
         F.col("before.bar_date").alias("before_date"),

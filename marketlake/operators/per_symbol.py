@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.operators.bars import DAILY_KEY
-from marketlake.operators.merge import restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -12,6 +12,7 @@ from marketlake.functions.columns import is_true
 from marketlake.functions.numbers import nan_to_null
 from marketlake.functions.times import from_local, instant, local_date
 from marketlake.operators.bars import zero_closes
+from marketlake.operators.joins import join_lookup
 from marketlake.operators.merge import MATCHED, keep_latest, union_evolving, unseen, update_from
 from marketlake.operators.ordered import slice_in_order, with_neighbours
 from marketlake.operators.scheduling import STATE_KEY
@@ -57,7 +58,7 @@ def daily_resume_point(wanted: DataFrame, daily_bars: DataFrame) -> DataFrame:
 
 def from_resume_point(bars: DataFrame, resume_points: DataFrame) -> DataFrame:
     """The daily bars that a fetch from each symbol's `resume_date` covers."""
-    joined = bars.join(resume_points.select("symbol", "resume_date"), "symbol")
+    joined = join_lookup(bars, resume_points.select("symbol", "resume_date"), ["symbol"])
     return joined.where(~is_true(F.col("bar_date") < F.col("resume_date"))).drop("resume_date")
 
 
@@ -82,7 +83,7 @@ def clamp_lookback(zoned_points: DataFrame, as_of: datetime) -> DataFrame:
 def scan_feed(requests: DataFrame, timed_bars: DataFrame) -> DataFrame:
     """The landed bars that answer the requests, of which there is one per symbol and dataset."""
     is_outside = (F.col("ts") < F.col("range_start")) | (F.col("ts") >= F.col("range_end"))
-    return timed_bars.join(requests, list(STATE_KEY)).where(~is_true(is_outside)).select(*timed_bars.columns)
+    return join_lookup(timed_bars, requests, STATE_KEY).where(~is_true(is_outside)).select(*timed_bars.columns)
 
 
 def _latest_attempts(fetch_log: DataFrame, *details: str) -> DataFrame:

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.datasets import CADENCES, MINUTE_HISTORY, NEWS
 from marketlake.functions.columns import is_true
 from marketlake.functions.rules import UPDATE, Activity, is_due, needs_due_date
-from marketlake.functions.times import (
-    MICROS_PER_DAY,
-    add_cadence,
-    days_until,
-    floor_div,
-    instant,
-    micros_between,
-)
+from marketlake.functions.times import MICROS_PER_DAY, add_cadence, days_until, floor_div, instant, micros_between
 from marketlake.operators.merge import MATCHED, union_evolving, update_from, update_where
 from marketlake.operators.ordered import rank_within, with_middle_value
 

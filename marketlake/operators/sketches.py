@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_lookup
+
 # HyperLogLog with 2**15 registers is typically off by 0.6 percent.
 SKETCH_BITS = 15
 
@@ -41,7 +43,7 @@ def heavy_symbols(feed: DataFrame, share: float) -> DataFrame:
     counts = feed.groupBy("dataset", "symbol").agg(F.count("*").alias("estimated_rows"))
     totals = counts.groupBy("dataset").agg(F.sum("estimated_rows").alias("dataset_rows"))
     return (
-        counts.join(totals, "dataset")
+        join_lookup(counts, totals, ["dataset"])
         .where(F.col("estimated_rows") / F.col("dataset_rows") >= share)
         .select("dataset", "symbol", "dataset_rows", "estimated_rows")
     )

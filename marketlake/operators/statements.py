@@ -11,6 +11,7 @@ from marketlake.functions.numbers import nan_to_null
 from marketlake.functions.times import parse_date
 from marketlake.operators.asof import attach_latest
 from marketlake.operators.feeds import FETCH, Screened, screen
+from marketlake.operators.joins import join_lookup, restrict_to_worklist
 from marketlake.operators.merge import ARRIVAL, keep_latest, keep_latest_fetch
 from marketlake.operators.ordered import slice_in_order, with_neighbours
 from marketlake.operators.returns import up_to_each_day
@@ -93,7 +94,7 @@ def repair_orientation(cells: DataFrame) -> Screened:
     transposed = F.col("transposed")
     period = F.when(transposed, F.col("col_label")).otherwise(F.col("row_label"))
     item = F.when(transposed, F.col("row_label")).otherwise(F.col("col_label"))
-    repaired = cells.join(sheets.where(transposed.isNotNull()), list(FETCH)).select(
+    repaired = join_lookup(cells, sheets.where(transposed.isNotNull()), FETCH).select(
         "symbol",
         *ARRIVAL,
         period.try_cast("date").alias("period_end"),
@@ -109,7 +110,7 @@ def restatements(cells: DataFrame) -> DataFrame:
     """Each version of a line whose value differs from that of the version fetched before it."""
     # Few lines ever change, and finding them needs no sorting.
     changing = cells.groupBy(*LINE).agg((F.min("value") != F.max("value")).alias("varies")).where("varies")
-    candidates = cells.select(*LINE, *ARRIVAL, "fetched_at", "value").join(changing, list(LINE), "left_semi")
+    candidates = restrict_to_worklist(cells.select(*LINE, *ARRIVAL, "fetched_at", "value"), changing, LINE)
     per_fetch = keep_latest(candidates, [*LINE, "batch_id"])
     versions = slice_in_order(per_fetch.dropna(subset="value").drop("seq"), LINE, ["batch_id"])
     paired = with_neighbours(versions, previous={"old": F.struct("batch_id", "value")})

@@ -10,6 +10,7 @@ from marketlake.datasets import HISTORY
 from marketlake.functions.columns import is_true
 from marketlake.functions.text import initial
 from marketlake.functions.times import instant, valid_zone
+from marketlake.operators.joins import join_lookup
 from marketlake.operators.merge import MATCHED, update_from, update_where
 
 PROFILE = ("name", "sector", "industry", "country", "exchange", "asset_type", "delisted")
@@ -21,7 +22,7 @@ DELISTING_SILENCE = timedelta(days=30)
 def with_zone(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Add `zone`: the time zone of the symbol's exchange, or UTC if it is missing or invalid."""
     zones = symbols.select("symbol", valid_zone("exchange_tz").alias("zone"))
-    return rows.join(zones, "symbol", "left").fillna({"zone": "UTC"})
+    return join_lookup(rows, zones, ["symbol"], "left").fillna({"zone": "UTC"})
 
 
 def classified_by(symbols: DataFrame, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from marketlake.datasets import DEFAULT_AS_OF, HISTORY
 from marketlake.operators import returns
 from marketlake.operators.correlation import most_correlated_peers
 from marketlake.operators.extremes import drawdowns
-from marketlake.operators.merge import restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.per_symbol import Calculation, calculate_per_symbol, smoothed_close
 from marketlake.operators.symbols import classified_by
 from marketlake.plans.steps import run_logged, state_by_rule

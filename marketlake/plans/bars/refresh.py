@@ -12,7 +12,7 @@ from marketlake.functions.times import instant
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed, upsert_bars
 from marketlake.operators.coverage import daily_coverage, minute_coverage
 from marketlake.operators.feeds import Screened, fetch_times
-from marketlake.operators.merge import restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.requests import daily_resume_point, from_resume_point
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.plans.steps import bar_feed, record_state, stage_quarantine

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.datasets import BALANCE_SHEET, INCOME_STATEMENT, STATEMENT_KINDS
 from marketlake.operators.coverage import coverage
 from marketlake.operators.feeds import fetch_times
-from marketlake.operators.merge import restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.operators.statements import (
     QUARTER,

@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import DEFAULT_AS_OF
-from marketlake.functions.times import in_utc
+from marketlake.functions.times import instant
 from marketlake.operators.ledger import FAILED, SUCCESS, successful_starts
 from marketlake.plans.steps import run_logged
 from marketlake.session import concurrently
@@ -47,12 +47,12 @@ def copy_changed_files(lake: Lake, backups: Backups, as_of: datetime) -> DataFra
     return backups.incremental_backup(changed, as_of)
 
 
-def copy_tables(lake: Lake, backups: Backups, chosen: Sequence[Table], as_of: datetime) -> dict[str, int | None]:
-    """Snapshot each table, and give the rows in each copy; None marks a table that failed."""
+def copy_tables(lake: Lake, backups: Backups, chosen: Sequence[Table], as_of: datetime) -> dict[str, DataFrame | None]:
+    """Snapshot each table, and give its copy as read back; None marks a table that failed."""
 
-    def copy(table: Table) -> tuple[str, int | None]:
+    def copy(table: Table) -> tuple[str, DataFrame | None]:
         try:
-            return table.name, backups.snapshot(table.name, lake.read(table), as_of).count()
+            return table.name, backups.snapshot(table.name, lake.read(table), as_of)
         except (PySparkException, Py4JJavaError, OSError):
             logger.exception("could not snapshot %s", table.name)
             return table.name, None
@@ -126,11 +126,15 @@ def snapshot_tables(
     A table that fails is reported as such and does not stop the others.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    counts = copy_tables(lake, open_backups(lake, backup_dir), SNAPSHOT_TABLES, as_of)
-    report = {
-        "table_name": list(counts),
-        "snapshot_date": [in_utc(as_of).date()] * len(counts),
-        "row_count": pa.array(counts.values(), pa.int64()),
-        "status": [FAILED if rows is None else SUCCESS for rows in counts.values()],
-    }
-    return spark.createDataFrame(pa.table(report))
+    copies = copy_tables(lake, open_backups(lake, backup_dir), SNAPSHOT_TABLES, as_of)
+
+    def report(name: str, copy: DataFrame | None) -> DataFrame:
+        failed = copy is None
+        return (spark.range(0) if failed else copy).agg(
+            F.lit(name).alias("table_name"),
+            F.to_date(instant(as_of)).alias("snapshot_date"),
+            F.when(F.lit(not failed), F.count("*")).alias("row_count"),
+            F.lit(FAILED if failed else SUCCESS).alias("status"),
+        )
+
+    return reduce(DataFrame.union, starmap(report, copies.items()))

@@ -20,28 +20,27 @@ from marketlake.sources.lake import Lake
 NIGHTLY_SNAPSHOTS = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_ARTICLES, tables.TASK_EVENTS)
 
 
-def _plan(lake: Lake, as_of: datetime) -> DataFrame:
-    """The night's plan. It is stored first, because a restart must not plan from changed state."""
-    stored = lake.read(tables.NIGHTLY_PLAN).where(F.col("as_of") == instant(as_of))
-    if not stored.isEmpty():
-        return stored
-    landed = reduce(DataFrame.union, (rows_landed(lake, dataset) for dataset in CADENCES))
-    plan = (
-        plan_night(lake.read(tables.SYNC_STATE), as_of)
-        .join(landed.withColumn("refreshed", F.lit(True)), [*STATE_KEY, "refreshed"], "left")
-        .fillna({"rows_landed": 0})
-        .withColumn("as_of", instant(as_of))
-    )
-    return lake.replace(tables.NIGHTLY_PLAN, plan)
+def _plan(lake: Lake, as_of: datetime) -> None:
+    """Store the night's plan, unless it is there: a restart must not plan from changed state."""
+    if lake.read(tables.NIGHTLY_PLAN).where(F.col("as_of") == instant(as_of)).isEmpty():
+        plan = plan_night(lake.read(tables.SYNC_STATE), as_of)
+        lake.replace(tables.NIGHTLY_PLAN, plan.withColumn("as_of", instant(as_of)))
 
 
 def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
-    counts = backup.copy_tables(lake, backups, NIGHTLY_SNAPSHOTS, as_of)
-    failed = [name for name, rows in counts.items() if rows is None]
+    copies = backup.copy_tables(lake, backups, NIGHTLY_SNAPSHOTS, as_of)
+    failed = [name for name, copy in copies.items() if copy is None]
     if failed:
         raise OSError(f"could not snapshot {', '.join(failed)}")
 
 
+def _with_rows_landed(lake: Lake, plan: DataFrame) -> DataFrame:
+    landed = reduce(DataFrame.union, (rows_landed(lake, dataset) for dataset in CADENCES))
+    counted = F.coalesce(F.when(F.col("refreshed"), F.col("rows_landed")), F.lit(0))
+    joined = plan.join(landed, list(STATE_KEY), "left")
+    return joined.select(*STATE_KEY, "refreshed", counted.alias("rows_landed"), "last_update", "next_update")
+
+
 def nightly_run(
     spark: SparkSession,
     data_dir: str,
@@ -53,13 +52,14 @@ def nightly_run(
     """Refresh eight datasets for the symbols that are due, reschedule them, and back up.
 
     Every task is logged in the run ledger. Unreadable rows are quarantined, and a dataset that
-    fails does not stop the other refreshes, but the state is written only once all have succeeded.
+    fails does not stop the other refreshes, but the state and backups wait until all succeed.
     Running again with the same `as_of` finishes the night and gives the same tables.
 
     Returns each state row's new times, with the feed rows that were landed for it.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    plan = _plan(lake, as_of)
+    run_logged(lake, as_of, {"processor_plan": partial(_plan, lake, as_of)})
+    plan = lake.read(tables.NIGHTLY_PLAN)
     due = plan.where("refreshed").select(*STATE_KEY)
     refreshes = {REFRESH_TASK_PREFIX + name: partial(merge_dataset, lake, name, due) for name in CADENCES}
 
@@ -75,4 +75,4 @@ def nightly_run(
     run_logged(lake, as_of, refreshes)
     run_logged(lake, as_of, {"processor_reschedule": reschedule})
     run_logged(lake, as_of, copies)
-    return plan.drop("as_of")
+    return _with_rows_landed(lake, plan)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marketlake.datasets import DEFAULT_AS_OF, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.times import instant
 from marketlake.operators.feeds import row_identity
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX
-from marketlake.operators.merge import restrict_to_worklist
 from marketlake.operators.scheduling import STATE_KEY, limit_worklist
 from marketlake.plans.bars.refresh import daily_state, merge_daily_feed, merge_minute_feed, minute_state
 from marketlake.plans.companies.documents import info_state, merge_info_feed

@@ -20,8 +20,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON document that repeats a key is still a document; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join key even where the next step would have reused the join's partitioning.
+    # Split a hot join key, even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
@@ -32,6 +35,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "marketlake",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return prepare(SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate())

@@ -7,14 +7,7 @@ from marketlake.functions.columns import with_computed
 from marketlake.functions.numbers import coerce_numeric, parse_integer
 from marketlake.functions.text import parse_boolean
 from marketlake.functions.times import parse_mixed_time, written_date
-from marketlake.sources.store_files import (
-    CURRENCY_FILES,
-    CURRENCY_REGISTRIES,
-    field,
-    fits_header,
-    path_part,
-    scan_csv,
-)
+from marketlake.sources.store_files import CURRENCY_FILES, CURRENCY_REGISTRIES, field, fits_header, path_part, scan_csv
 
 # Each price column and its header in the files.
 PRICE_HEADERS = {

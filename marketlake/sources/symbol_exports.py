@@ -7,6 +7,7 @@ from marketlake.functions.casts import cast_by_name
 from marketlake.functions.columns import distinct_names, with_computed
 from marketlake.functions.numbers import parse_integer
 from marketlake.functions.times import from_local
+from marketlake.operators.joins import join_lookup
 from marketlake.session import checkpoint
 from marketlake.sources.store_files import SYMBOL_EXPORTS, field, fits_header, scan_csv, scan_headers
 
@@ -35,7 +36,7 @@ def _screen_lines(lines: DataFrame, fault: Column | None = None) -> DataFrame:
     lines = checkpoint(lines.withColumns({"symbol": symbol, "reason": reason}).drop("header", "fields"))
     copies = lines.where(F.col("reason").isNull()).groupBy("symbol").count()
     repeated = F.when(F.col("count").isNotNull(), "repeated symbol")
-    flagged = lines.join(copies.where(F.col("count") > 1), "symbol", "left")
+    flagged = join_lookup(lines, copies.where(F.col("count") > 1), ["symbol"], "left")
     return flagged.withColumn("reason", F.coalesce("reason", repeated)).drop("count")
 
 

@@ -208,8 +208,7 @@ TASK_RUNS = Table(
 )
 NIGHTLY_PLAN = Table(
     "nightly_plan",
-    "symbol string, dataset string, refreshed boolean, rows_landed bigint, "
-    "last_update timestamp, next_update timestamp, as_of timestamp",
+    "symbol string, dataset string, refreshed boolean, last_update timestamp, next_update timestamp, as_of timestamp",
 )
 
 # Tables kept current by streams.

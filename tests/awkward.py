@@ -235,8 +235,8 @@ class AwkwardMarket:
         instants = [f"{day} 00:00:00+08:00" for day in DAYS[-9:-3]] * 2 + ["NaT"]
         wall_times = ["2024-03-10 23:59:59.25", "2024-03-11 00:00:00", r"\N"] * 4 + ["2024-02-30 00:00:00"]
         mixed_times = [*wall_times[:4], "2024-03-10", "2024-03-11T07:00:00+08:00", "2024-03-10T23:00:00Z", "10/03/2024"]
-        currency = {"Date": instants, "Volume": ["0", "12", "1.5", ""]}
-        currency |= dict.fromkeys(["Open", "High", "Low", "Close", "historical_max_ohlc", "historical_min_ohlc"], numbers)
+        price_headers = ["Open", "High", "Low", "Close", "historical_max_ohlc", "historical_min_ohlc"]
+        currency = {"Date": instants, "Volume": ["0", "12", "1.5", ""], **dict.fromkeys(price_headers, numbers)}
         export = {
             "symbol": [*SYMBOLS, *(f"S{number}" for number in range(40)), r"\N"],
             "name": ['Alpha "A", Inc.', " padded ", "", r"\N"],
@@ -252,8 +252,9 @@ class AwkwardMarket:
         contents = {
             **{f"currency/{name}.csv": self._delimited(",", currency, 8) for name in ("M/MYR", "m/MYR", "G/GBP")},
             **{f"registry/symbol_{number}.tsv": self._delimited("\t", export, 15) for number in range(2)},
-            **{f"registry/currencies_{number}.csv": self._delimited(",", registry, 15) for number in range(2)},
-            **{f"{kind}/list_{n}.txt": "\n".join(self._some(typed, 0.5)) for kind in ("watch", "register") for n in "12"},
+            **{f"registry/currencies_{number}.csv": self._delimited(",", registry, 15) for number in range(6)},
+            **{f"watch/list_{number}.txt": "\n".join(self._some(typed, 0.5)) for number in range(2)},
+            **{f"register/list_{number}.txt": "\n".join(self._some(typed, 0.5)) for number in range(2)},
             **{f"news/{symbol[0]}/{symbol}.csv": ",id\n0,a1\n1,a1\n2,\n3,a2,x\n\n4,old" for symbol in SYMBOLS[:6]},
             **{
                 f"info/{month}/{self._mostly(symbol[0], ['X'])}/{symbol}.json": self._profile() or b'{"a": "\xff"}'

@@ -1,7 +1,7 @@
 """The Spark session and data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -51,11 +52,21 @@ def landing(spark, tmp_path) -> Landing:
 
 
 @pytest.fixture
-def many_tasks(spark) -> Iterator[None]:
-    """Plan as for large input: no automatic broadcasts, and small partitions stay apart."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the end of the test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
+    """Plan as for large input: no automatic broadcasts, and small partitions stay apart."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -76,7 +76,8 @@ def test_a_stop_between_data_and_state_is_made_good_by_a_restart(market, monkeyp
 
 def test_a_minute_refresh_drops_only_the_open_minute(landing):
     def minutes(day: int) -> list[dict]:
-        return [{"bar_time": f"2024-03-{day} 09:3{n}:00-04:00", "close": 1.0, "source_columns": ["Close"]} for n in "012"]
+        bar = {"close": 1.0, "source_columns": ["Close"]}
+        return [bar | {"bar_time": f"2024-03-{day} 09:{minute}:00-04:00"} for minute in (30, 31, 32)]
 
     landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "minute_history"} for symbol in "AB"])
     landing.add(
@@ -153,7 +154,8 @@ def test_an_audit_stores_the_first_failing_check(landing):
     ]
     statuses = sorted({"DAMAGED", *(bar["symbol"] for bar in stored)})
     landing.add(tables.MINUTE_BARS, stored)
-    landing.add(tables.SYNC_STATE, [{"symbol": name, "dataset": "minute_history", "minute_rows": 7} for name in statuses])
+    state = {"dataset": "minute_history", "minute_rows": 7}
+    landing.add(tables.SYNC_STATE, [state | {"symbol": name} for name in statuses])
     landing.run(quality.audit_minute_bars, as_of=AS_OF)
     assert landing.stored(tables.SYNC_STATE, "symbol", "check_status", "last_check", "minute_rows") == [
         (name, name, AS_OF, 7) for name in statuses

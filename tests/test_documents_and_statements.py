@@ -42,7 +42,8 @@ def test_an_annual_fetch_overwrites_only_its_own_symbol(landing):
     landing.add(tables.STATEMENT_FEED, *(sheet(number, old, symbol, "annual") for number, symbol in enumerate(records)))
     landing.run(fundamentals.refresh_annual_balance_sheets)
     landing.add(tables.STATEMENT_FEED, sheet(9, [("a", Q4, 2.0)], "A", "annual"))
-    assert values(landing.run(fundamentals.refresh_annual_balance_sheets), "symbol", "value") == [("A", 2.0), ("AB", 1.0)]
+    sheets = landing.run(fundamentals.refresh_annual_balance_sheets)
+    assert values(sheets, "symbol", "value") == [("A", 2.0), ("AB", 1.0)]
     assert landing.stored(tables.SYNC_STATE, "last_update") == [(FETCHED_AT,), (FETCHED_AT,), (None,)]
     assert {path.suffix for path in landing.files(tables.ANNUAL_BALANCE_SHEETS)} == {".csv"}
 

@@ -141,7 +141,8 @@ def test_clusters_are_tight(spark, data_dir):
 @pytest.mark.parametrize("first_month", [(2023, 12), (2024, 1)], ids=["learned", "nothing to learn from"])
 def test_models_cope_with_one_symbol_that_never_moves(landing, first_month):
     days = [date(*month, day) for month in (first_month, (2024, 2)) for day in range(1, 26)]
-    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": day, "high": 5.0, "low": 5.0, "close": 5.0} for day in days])
+    bar = {"symbol": "A", "high": 5.0, "low": 5.0, "close": 5.0}
+    landing.add(tables.DAILY_BARS, [bar | {"bar_date": day} for day in days])
     assert values(landing.run(analytics.cluster_symbols), "cluster") == [(0,)]
     assert max(values(landing.run(analytics.forecast_daily_range), "predicted_range")) < (1e-6,)
     chances = values(landing.run(analytics.predict_next_move), "probability_up")

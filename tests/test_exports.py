@@ -79,9 +79,8 @@ def test_a_wide_statement_has_a_column_for_every_item(landing, tmp_path):
     cells = [{"row_label": item, "col_label": "2023-12-31", "value": value} for item, value in items.items()]
     landing.add(tables.STATEMENT_FEED, fetch(1, "A", cells, statement="cash_flow", frequency="quarterly"))
     target = tmp_path / "export"
-    shown = landing.run(
-        transfer.export_financials_wide, kind="Cash_Flow", headlines={"small": "cash"}, file_format="json", target=str(target)
-    )
+    request = {"kind": "Cash_Flow", "headlines": {"small": "cash"}, "file_format": "json"}
+    shown = landing.run(transfer.export_financials_wide, **request, target=str(target))
     assert values(shown, "small") == [(2.0,)]
     assert "".join(path.read_text() for path in target.glob("*.json")) == (
         '{"symbol":"A","period_end":"2023-12-31","Cash":1.0,"Net P.P.E.":null,"cash_2":2.0,"item_count":2}\n'

@@ -31,7 +31,11 @@ CASES = {
     ),
     "written_date": (
         times.written_date,
-        {"2024-03-14 00:00:00+11:00": date(2024, 3, 14), "2024-03-14 00:00:00": None, "2024-03-14 24:00:00+00:00": None},
+        {
+            "2024-03-14 00:00:00+11:00": date(2024, 3, 14),
+            "2024-03-14 00:00:00": None,
+            "2024-03-14 24:00:00+00:00": None,
+        },
     ),
     "parse_mixed_time": (
         times.parse_mixed_time,
@@ -67,7 +71,8 @@ def test_text_function(spark, function, expected):
 def test_a_column_name_decides_its_type(spark):
     names = ["delisted", "was_delisted", "update_record", "news_first_day", "news_last_update", "name"]
     typed = spark.range(1).select(*(cast_by_name(name, F.lit("")) for name in names))
-    assert [kind for _, kind in typed.dtypes] == ["boolean", "string", "boolean", "timestamp", "timestamp_ntz", "string"]
+    kinds = [kind for _, kind in typed.dtypes]
+    assert kinds == ["boolean", "string", "boolean", "timestamp", "timestamp_ntz", "string"]
 
 
 def test_names_that_differ_only_in_case_are_told_apart():

@@ -12,6 +12,7 @@ from marketlake.sources.backups import Backups, changed_files
 from tests.landing import article, daily_fetch, fetch, stored_file, utc, values
 
 AS_OF = utc("2024-03-16")
+STATE_COLUMNS = ("symbol", "dataset", "record", "last_day", "last_update", "next_update")
 
 
 def outcomes(landing) -> list[tuple]:
@@ -35,7 +36,8 @@ def night(landing):
         "NEW": {"delisted": False},
     }
     for number, symbol in enumerate(times):
-        landing.add(tables.SYNC_STATE, [times[symbol] | {"symbol": symbol, "dataset": name} for name in ("history", "news")])
+        row = times[symbol] | {"symbol": symbol}
+        landing.add(tables.SYNC_STATE, [row | {"dataset": "history"}, row | {"dataset": "news"}])
         landing.add(tables.BAR_FEED, daily_fetch(number, symbol, {"2024-03-14": 1.0, "never": 2.0}))
         landing.add(tables.NEWS_FEED, fetch(10 + number, symbol, [article(f"about {symbol}")]))
     landing.add(tables.STORE_FILES, [stored_file("news/D/DUE.csv", ",id\n")])
@@ -58,7 +60,7 @@ def test_a_night_that_fails_halfway_is_finished_by_restarts(night, monkeypatch):
         assert night.stored(tables.DAILY_BARS, "symbol") == [("DUE",)]
         assert night.stored(tables.REJECTED_DAILY_BARS, "symbol") == [("DUE",)]
         assert night.stored(tables.NEWS_ARTICLES, "id") == [("about DUE",)]
-        assert night.stored(tables.SYNC_STATE, "symbol", "dataset", "record", "last_day", "last_update", "next_update") == [
+        assert night.stored(tables.SYNC_STATE, *STATE_COLUMNS) == [
             ("DUE", "history", True, utc("2024-03-14"), AS_OF, AS_OF),
             ("DUE", "news", True, None, AS_OF, AS_OF),
             ("LATER", "history", None, None, utc("2024-03-01"), utc("2024-04-01")),
@@ -80,12 +82,11 @@ def test_a_manual_run_refreshes_what_its_rule_selects(night):
 
 def test_a_second_backup_on_one_day_adds_only_what_changed_after_the_mark(landing):
     morning, evening = utc("2024-03-16 06:00"), utc("2024-03-16 18:00")
-    landing.add(tables.STORE_FILES, [stored_file("history/A/A.parquet", b"\0\xff"), stored_file("watch/list_1.txt", "A")])
+    landing.add(tables.STORE_FILES, [stored_file("history/A/A.parquet", b"\0\xff")])
+    landing.add(tables.STORE_FILES, [stored_file("watch/list_1.txt", "A")])
     landing.run(operations.backup_changed_files, as_of=morning)
-    landing.add(
-        tables.STORE_FILES,
-        [stored_file("info/at_the_mark", "x", "2024-03-16 06:00"), stored_file("news/empty", "", "2024-03-16 06:00:01")],
-    )
+    landing.add(tables.STORE_FILES, [stored_file("info/at_the_mark", "x", "2024-03-16 06:00")])
+    landing.add(tables.STORE_FILES, [stored_file("news/empty", "", "2024-03-16 06:00:01")])
     assert values(landing.run(operations.backup_changed_files, as_of=evening), "path") == [("news/empty",)]
     assert landing.run(operations.backup_changed_files, as_of=evening).isEmpty()
     assert backup_folders(landing, "files/2024/03/16/*/dataset=*") == ["dataset=history", "dataset=news"]

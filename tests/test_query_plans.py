@@ -57,7 +57,9 @@ def test_feeds_are_reduced_before_the_shuffle_without_windows_or_python(spark, s
     assert not re.search("Window|Python|Arrow|Cartesian|Broadcast", plan)
 
 
-@pytest.mark.parametrize("job", ["all_time_extremes", "rebuild_adjusted_close", "resample_daily_bars", "rolling_return_stats"])
+@pytest.mark.parametrize(
+    "job", ["all_time_extremes", "rebuild_adjusted_close", "resample_daily_bars", "rolling_return_stats"]
+)
 def test_work_along_daily_series_shuffles_once(spark, small_dir, plan_of, job):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[job](spark, small_dir)))) == 1
 

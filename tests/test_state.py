@@ -86,7 +86,8 @@ def test_rules_take_parameters_columns_and_a_limit(landing):
     landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "news", "next_update": AS_OF} for symbol in names])
 
     def select(rule: str, **options: object) -> str:
-        return "".join(symbol for (symbol,) in values(landing.run(state.select_by_rule, rules=rule, **options), "symbol"))
+        selected = landing.run(state.select_by_rule, rules=rule, **options)
+        return "".join(symbol for (symbol,) in values(selected, "symbol"))
 
     assert select("*") == "ABC"
     assert select("*", limit=2) == "AB"
@@ -121,8 +122,8 @@ def test_delisting_flags_both_tables_once(landing):
     last_days = {"A": limit - timedelta(seconds=1), "B": limit, "C": None}
     listed = [{"symbol": symbol, "delisted": False} for symbol in last_days]
     landing.add(tables.SYMBOLS, listed)
-    landing.add(tables.SYNC_STATE, [row | {"dataset": "history", "last_day": last_days[row["symbol"]]} for row in listed])
-    landing.add(tables.SYNC_STATE, [row | {"dataset": "news"} for row in listed])
+    histories = [row | {"dataset": "history", "last_day": last_days[row["symbol"]]} for row in listed]
+    landing.add(tables.SYNC_STATE, histories, [row | {"dataset": "news"} for row in listed])
     landing.run(companies.mark_delisted, as_of=AS_OF)
     flags = [("A", True), ("B", False), ("C", False)]
     assert landing.stored(tables.SYMBOLS, "symbol", "delisted") == flags
