@@ -16,12 +16,20 @@ def _parse_option(text: str) -> object:
     return json.loads(text) if is_json else text
 
 
+def _parse_names(text: str) -> list[str]:
+    parsed = _parse_option(text)
+    return parsed if isinstance(parsed, list) else text.split(",")
+
+
+# How an option is read, by the type that its job declares.
+_READERS = {datetime: datetime.fromisoformat, int: int, int | None: int, float: float, Sequence[str]: _parse_names}
+
+
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    readers = {datetime: datetime.fromisoformat, int: int, int | None: int, float: float}
     default = datetime.now(UTC) if option.name == "as_of" else option.default
     parser.add_argument(
         f"--{option.name.replace('_', '-')}",
-        type=readers.get(option.annotation, _parse_option),
+        type=_READERS.get(option.annotation, _parse_option),
         default=default,
         help="default: %(default)s",
     )
@@ -45,9 +53,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     job, output = JOBS[arguments.pop("job")], arguments.pop("output")
-    result = job(build_session(), **arguments)
+    try:
+        result = job(build_session(), **arguments)
+    except (ValueError, LookupError, FileExistsError) as refusal:
+        parser.exit(2, f"{parser.prog}: {type(refusal).__name__}: {refusal}\n")
     if output:
         result.write.parquet(output, compression="zstd")
     else:

@@ -62,13 +62,20 @@ def _best(symbols: np.ndarray, peers: np.ndarray, days: np.ndarray, scores: np.n
     )
 
 
+def _as_matrix(series: pa.ListArray) -> np.ndarray:
+    """A row per series and a column per date that at least two of them have; NaN marks a gap."""
+    points = series.flatten()
+    _, dates, sharers = np.unique(points.field("day").to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = sharers > 1
+    kept, columns = is_shared[dates], np.cumsum(is_shared)[dates] - 1
+    matrix = np.full((len(series), is_shared.sum()), np.nan)
+    matrix[series.value_parent_indices().filter(kept), columns[kept]] = points.field("daily_return").filter(kept)
+    return matrix
+
+
 def _best_in_tile(tile: pa.Table, count: int, min_days: int) -> pa.Table:
     tile = tile.sort_by("symbol")
-    series = tile["series"].combine_chunks()
-    dates, columns = np.unique(series.flatten().field("day").to_numpy(), return_inverse=True)
-    returns = np.full((len(tile), len(dates)), np.nan)
-    returns[series.value_parent_indices(), columns] = series.flatten().field("daily_return")
-
+    returns = _as_matrix(tile["series"].combine_chunks())
     symbols, blocks = tile["symbol"].to_numpy(), tile["block"].to_numpy()
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     left, right = blocks == low, blocks == high

@@ -61,7 +61,7 @@ def from_newest_profile(feed: DataFrame, *values: Column) -> DataFrame:
     return keep_latest(read, ["symbol"], ["batch_id"]).drop("batch_id")
 
 
-def company_description(symbols: DataFrame, feed: DataFrame) -> DataFrame:
+def describe_companies(symbols: DataFrame, feed: DataFrame) -> DataFrame:
     """Each symbol's business summary from its newest profile, or a message saying what is missing."""
     newest = from_newest_profile(
         feed,

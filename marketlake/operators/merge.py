@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import restrict_to_worklist
+
 # Identifies a feed row, and orders the versions of a value from oldest to newest.
 ARRIVAL = ("batch_id", "seq")
 
@@ -40,9 +42,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRI
 
 
 def keep_latest_fetch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of the newest fetch that covers each key."""
-    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*keys, "batch_id"], "left_semi").select(*rows.columns)
+    """All rows of the newest fetch that covers each key. Rows without a batch id are the oldest."""
+    # As a struct, a null batch id still joins to itself.
+    versioned = rows.withColumn("_fetch", F.struct("batch_id"))
+    newest = rows.groupBy(*keys).agg(F.struct(F.max("batch_id").alias("batch_id")).alias("_fetch"))
+    return restrict_to_worklist(versioned, newest, [*keys, "_fetch"]).drop("_fetch")
 
 
 def upsert(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import with_computed
+from marketlake.functions.columns import is_true, with_computed
 from marketlake.functions.documents import string_at, with_document
 from marketlake.functions.times import local_date, parse_utc_instant
 from marketlake.operators.asof import attach_surrounding
@@ -44,9 +44,11 @@ def article_links(articles: DataFrame) -> DataFrame:
     return articles.groupBy(*LINK_KEY).agg(F.min("fetched_at").alias("first_fetched_at"))
 
 
-def merge_links(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The distinct union of two results of `article_links`."""
-    return article_links(stored.unionByName(incoming).withColumnRenamed("first_fetched_at", "fetched_at"))
+def changed_links(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming `article_links` that are new, or that were fetched earlier than is stored."""
+    known = stored.select(*LINK_KEY, F.col("first_fetched_at").alias("known_since"))
+    is_known = is_true(F.col("known_since") <= F.col("first_fetched_at"))
+    return incoming.join(known, list(LINK_KEY), "left").where(~is_known).drop("known_since")
 
 
 def merge_id_lists(stored: DataFrame, incoming: DataFrame) -> DataFrame:

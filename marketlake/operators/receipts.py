@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import bit_in_word, word_number
 
-FETCH_KEY = ["batch_id", "symbol"]
+FETCH_KEY = ("batch_id", "symbol")
 
 
 def to_receipts(fetch_log: DataFrame, feed: DataFrame) -> DataFrame:

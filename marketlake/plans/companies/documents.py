@@ -78,7 +78,7 @@ def load_info_month(
 def company_descriptions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Give each symbol's business description from its newest profile, or say what is missing."""
     lake = Lake(spark, data_dir, lake_dir)
-    return info.company_description(lake.read(tables.SYMBOLS), lake.read(tables.INFO_FEED))
+    return info.describe_companies(lake.read(tables.SYMBOLS), lake.read(tables.INFO_FEED))
 
 
 def info_change_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from marketlake.datasets import NEWS
 from marketlake.operators import news
 from marketlake.operators.feeds import latest_fetch_status
 from marketlake.operators.returns import usable_prices
-from marketlake.plans.steps import record_state, stage_quarantine
+from marketlake.plans.steps import record_state, stage_quarantine, stage_replacements
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
@@ -22,10 +22,11 @@ def landed_articles(lake: Lake) -> DataFrame:
 def merge_news_feed(lake: Lake, feed: DataFrame) -> None:
     """Append unseen articles, merge the links of all versions, and quarantine rows without an id."""
     articles, rejected = news.clean_news_feed(feed)
-    stored = lake.read(tables.NEWS_ARTICLES)
+    new_articles = news.insert_news(lake.read(tables.NEWS_ARTICLES), articles)
+    links = news.changed_links(lake.read(tables.NEWS_LINKS), news.article_links(articles))
     lake.publish_together(
-        lambda: lake.stage_append(tables.NEWS_ARTICLES, news.insert_news(stored, articles)),
-        lambda: lake.stage_merge(tables.NEWS_LINKS, news.article_links(articles), news.merge_links),
+        lambda: lake.stage_append(tables.NEWS_ARTICLES, new_articles),
+        lambda: stage_replacements(lake, tables.NEWS_LINKS, links, news.LINK_KEY),
         lambda: stage_quarantine(lake, tables.REJECTED_NEWS, rejected),
     )
 
@@ -54,7 +55,7 @@ def refresh_news(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 def merge_news_links(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge each symbol's stored list of article ids with the landed ones, and write it as CSV."""
     lake = Lake(spark, data_dir, lake_dir)
-    stored = scan_news_lists(lake.read(tables.STORE_FILES)).union(lake.read(tables.NEWS_LISTS))
+    stored = scan_news_lists(lake.read(tables.STORE_FILES)).select(*news.LINK_KEY).union(lake.read(tables.NEWS_LISTS))
     merged = checkpoint(news.merge_id_lists(stored, landed_articles(lake)))
     lake.replace(tables.NEWS_LISTS, merged.drop("is_new"))
     return merged

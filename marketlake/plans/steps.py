@@ -1,7 +1,7 @@
 """Steps that many jobs share: picking a feed, quarantining, recording state and logging a run."""
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import TypeVar
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import in_utc
 from marketlake.operators.feeds import row_identity
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.ledger import FAILED, RUNNING, SUCCESS
-from marketlake.operators.merge import unseen
+from marketlake.operators.merge import replace_rows, unseen
 from marketlake.operators.scheduling import update_state
 from marketlake.operators.selection import filter_by_rule
-from marketlake.session import concurrently
+from marketlake.session import cached, concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake, Staged
 from marketlake.sources.tables import Table
@@ -42,6 +43,13 @@ def state_by_rule(
     return filter_by_rule(state.join(symbols.drop("delisted"), "symbol", "left"), rule, as_of, params)
 
 
+def stage_replacements(lake: Lake, table: Table, rows: DataFrame, keys: Sequence[str]) -> Staged:
+    """Put `rows` in place of the stored rows with the same key, even those in another partition."""
+    with cached(rows):
+        touching = rows.unionByName(restrict_to_worklist(lake.read(table), rows, keys))
+        return lake.stage_partitions(table, touching, lambda stored: replace_rows(stored, rows, keys))
+
+
 def stage_quarantine(lake: Lake, table: Table, rejected: DataFrame) -> Staged:
     """Add rejected feed rows to a quarantine table, each once however often it is seen."""
     return lake.stage_append(table, unseen(rejected.distinct(), lake.read(table), row_identity(rejected)))

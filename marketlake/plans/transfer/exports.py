@@ -11,6 +11,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.datasets import HISTORY, INCOME_STATEMENT, MINUTE_HISTORY
 from marketlake.functions.columns import named
 from marketlake.operators.statements import (
     QUARTER,
@@ -21,7 +22,7 @@ from marketlake.operators.statements import (
     widen,
 )
 from marketlake.plans.fundamentals.statements import statement_feed
-from marketlake.reader import Bound, Columns, Symbols, scan_daily, scan_minute
+from marketlake.reader import Bound, Columns, Symbols, only_symbols, scan_daily, scan_minute
 from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.exports import export
@@ -44,42 +45,50 @@ def _serve(lake: Lake, rows: DataFrame, target: str | None, file_format: str) ->
     return export(rows, target or lake.folder.path(f"exports/{uuid.uuid4().hex}"), file_format)
 
 
-def export_daily_json(
+def export_bars(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
     *,
+    dataset: str = HISTORY,
     symbols: Symbols = None,
-    start: Bound = "2023-01-03",
-    end: Bound = "2024-01-02",
-    columns: Columns = "close,volume,adj_close",
+    start: Bound = None,
+    end: Bound = None,
+    columns: Columns = None,
     file_format: str = "json",
     target: str | None = None,
 ) -> DataFrame:
-    """Export a date range and chosen columns of daily bars. None lifts a bound or the choice."""
+    """Export daily or minute bars: all of them, or chosen symbols, times and columns.
+
+    Both bounds are included, and one without an offset is each exchange's local time. An unreadable
+    bound, an unknown column or a symbol without bars is refused.
+    """
     lake = Lake(spark, data_dir, lake_dir)
-    bars = scan_daily(lake, symbols, start, end, columns)
-    records = bars.withColumn("bar_date", F.date_format("bar_date", TIME_FORMAT))
-    return _serve(lake, records.withColumnRenamed("bar_date", "bar_time"), target, file_format)
+    if dataset == HISTORY:
+        bars = scan_daily(lake, symbols, start, end, columns).withColumnRenamed("bar_date", "bar_time")
+        records = bars.withColumn("bar_time", F.date_format("bar_time", TIME_FORMAT))
+    elif dataset == MINUTE_HISTORY:
+        bars = scan_minute(lake, symbols, start, end, columns)
+        records = bars.withColumn("local_time", F.date_format("local_time", TIME_FORMAT))
+    else:
+        raise ValueError(f"cannot export {dataset!r}; choose from {HISTORY}, {MINUTE_HISTORY}")
+    return _serve(lake, records, target, file_format)
+
+
+def export_daily_json(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, target: str | None = None
+) -> DataFrame:
+    """A preset of `export_bars`: closes and volumes from 2023-01-03 to 2024-01-02, as JSON."""
+    request = {"start": "2023-01-03", "end": "2024-01-02", "columns": "close,volume,adj_close"}
+    return export_bars(spark, data_dir, lake_dir, **request, target=target)
 
 
 def export_minute_parquet(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    *,
-    symbols: Symbols = None,
-    start: Bound = "2024-03-07 09:45:00",
-    end: Bound = "2024-03-12",
-    columns: Columns = "close,volume",
-    file_format: str = "parquet",
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, target: str | None = None
 ) -> DataFrame:
-    """Export a time range and chosen columns of minute bars. Bounds without an offset are local."""
-    lake = Lake(spark, data_dir, lake_dir)
-    bars = scan_minute(lake, symbols, start, end, columns)
-    records = bars.withColumn("local_time", F.date_format("local_time", TIME_FORMAT))
-    return _serve(lake, records, target, file_format)
+    """A preset of `export_bars`: minute closes and volumes from 2024-03-07 09:45 to 2024-03-12, as Parquet."""
+    request = {"dataset": MINUTE_HISTORY, "start": "2024-03-07 09:45", "end": "2024-03-12", "columns": "close,volume"}
+    return export_bars(spark, data_dir, lake_dir, **request, file_format="parquet", target=target)
 
 
 def export_financials_wide(
@@ -87,7 +96,8 @@ def export_financials_wide(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    kind: str = "income_stmt",
+    kind: str = INCOME_STATEMENT,
+    symbols: Symbols = None,
     headlines: Mapping[str, str] = INCOME_HEADLINES,
     file_format: str = "parquet",
     target: str | None = None,
@@ -101,7 +111,7 @@ def export_financials_wide(
     lake = Lake(spark, data_dir, lake_dir)
     stored = lake.scan(tables.STATEMENTS).where(F.col("kind") == kind).drop(*tables.STATEMENTS.partitions)
     landed = reshape_statement(statement_feed(lake, kind)).accepted
-    with cached(upsert_statements(stored, landed, QUARTER)) as cells:
+    with cached(only_symbols(upsert_statements(stored, landed, QUARTER), symbols, kind)) as cells:
         columns = line_item_columns(cells)
         written = _serve(lake, widen(cells, columns), target, file_format)
     values = {item: named(name) for name, item in columns.items()}

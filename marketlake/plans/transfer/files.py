@@ -1,10 +1,12 @@
 """Moving the older one-file-per-symbol store into tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import CURRENCY, HISTORY
-from marketlake.functions.numbers import without_nans
+from marketlake.functions.prices import BAR_VALUES
 from marketlake.functions.text import currency_ticker
 from marketlake.functions.times import local_date
 from marketlake.operators.bars import DAILY_KEY
@@ -16,8 +18,8 @@ from marketlake.plans.steps import stage_rejected_lines
 from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.currency_files import scan_currency_lines
-from marketlake.sources.history_files import VALUE_COLUMNS, scan_tolerant
 from marketlake.sources.lake import Lake
+from marketlake.sources.parquet_files import scan_series_files
 from marketlake.sources.store_files import CURRENCY_FILES, files_matching, path_part
 from marketlake.sources.symbol_exports import exported_columns, long_state, scan_state_lines, scan_symbol_lines
 
@@ -36,18 +38,33 @@ def _accepted(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def last_in_files(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per complete key among rows of Parquet files: the last one in the greatest path."""
+    place = ("path", "position")
+    keyed = rows.dropna(subset=list(keys)).select(*keys, *values, *place)
+    return keep_latest(keyed, keys, place).drop(*place)
+
+
+def history_file_bars(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows of history files as one bar per symbol and local date."""
+    dated = with_zone(rows, symbols).withColumn("bar_date", local_date("moment"))
+    return last_in_files(dated, DAILY_KEY, [*BAR_VALUES, "capital_gains"])
+
+
+def currency_file_bars(lines: DataFrame) -> DataFrame:
+    """The usable lines of currency files as one bar per currency and date: the first one."""
+    place = ("path", "line_number")
+    return keep_first(_accepted(lines), FX_KEY, place).drop(*place)
+
+
 def import_history_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the per-symbol daily history files into one table, matching their columns by name.
 
     Of a repeated date the last row wins. A damaged file gives a full-reload request instead.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    place = ("path", "position")
-    with cached(scan_tolerant(lake.read(tables.STORE_FILES))) as rows:
-        dated = with_zone(rows.dropna(subset="moment"), lake.read(tables.SYMBOLS)).select(
-            "symbol", local_date("moment").alias("bar_date"), *VALUE_COLUMNS, *place
-        )
-        bars = keep_latest(without_nans(dated), DAILY_KEY, place).drop(*place)
+    with cached(scan_series_files(lake.read(tables.STORE_FILES), HISTORY).drop("source_columns")) as rows:
+        bars = history_file_bars(rows, lake.read(tables.SYMBOLS))
         reloads = as_requests(rows.where("damaged"), HISTORY).distinct()
         lake.publish_together(
             lambda: lake.stage(tables.IMPORTED_HISTORY, bars),
@@ -64,14 +81,12 @@ def import_fx_files(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """
     lake = Lake(spark, data_dir, lake_dir)
     files = lake.read(tables.STORE_FILES)
-    place = ("path", "line_number")
     with cached(scan_currency_lines(files)) as lines:
-        bars = keep_first(_accepted(lines), FX_KEY, place).drop(*place)
         readable = _accepted(lines).select("path").distinct()
         damaged = unseen(files_matching(files, CURRENCY_FILES), readable, ["path"])
         tickers = damaged.select(currency_ticker(path_part(CURRENCY_FILES)).alias("symbol")).distinct()
         lake.publish_together(
-            lambda: lake.stage(tables.IMPORTED_FX, bars),
+            lambda: lake.stage(tables.IMPORTED_FX, currency_file_bars(lines)),
             lambda: lake.stage(tables.FX_RELOAD_REQUESTS, as_requests(tickers, CURRENCY)),
             lambda: stage_rejected_lines(lake, tables.REJECTED_FX_LINES, lines),
         )

@@ -1,7 +1,7 @@
 -- The distinct landed bars with parsed times and numbers. `is_last` marks the end of each fetch.
 SELECT batch_id, seq, symbol, dataset, fetched_at, bar_time, source_columns, copies, ts,
        CASE WHEN ts IS NOT NULL THEN try_cast(left(bar_time, 10) AS DATE) END AS bar_date,
-       seq = max(seq) OVER (PARTITION BY symbol, batch_id) AS is_last,
+       seq = max(seq) OVER (PARTITION BY dataset, symbol, batch_id) AS is_last,
        coalesce(try_cast(regexp_extract(bar_time, '^\d{4}-\d\d-\d\d') AS DATE) >= fetched_at::DATE,
                 false) AS is_today,
        if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,

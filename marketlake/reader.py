@@ -15,7 +15,7 @@ from marketlake.functions.prices import BAR_VALUES
 from marketlake.functions.text import shard_folder
 from marketlake.functions.times import in_utc, local_time
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY
-from marketlake.operators.info import select_info_month
+from marketlake.operators.info import describe_companies, select_info_month
 from marketlake.operators.merge import ARRIVAL
 from marketlake.operators.selection import WIDEST_OFFSET, filter_time_range, parse_bound, project_columns
 from marketlake.operators.statements import line_item_columns, statement_kind, widen
@@ -32,7 +32,8 @@ def _normalized(symbols: str | Sequence[str]) -> list[str]:
     return sorted({name.strip().upper() for name in ([symbols] if isinstance(symbols, str) else symbols)})
 
 
-def _of_symbols(rows: DataFrame, symbols: Symbols, what: str) -> DataFrame:
+def only_symbols(rows: DataFrame, symbols: Symbols, what: str) -> DataFrame:
+    """The rows of the requested symbols. `what` names the data in the error for a symbol without any."""
     if symbols is None:
         return rows
     wanted = _normalized(symbols)
@@ -51,7 +52,7 @@ def scan_daily(
 ) -> DataFrame:
     """Daily bars from `start` to `end`, both included. A null `adj_close` means "equals close"."""
     start, end = parse_bound(start), parse_bound(end)
-    bars = _of_symbols(lake.scan(tables.DAILY_BARS), symbols, "daily bars")
+    bars = only_symbols(lake.scan(tables.DAILY_BARS), symbols, "daily bars")
     ranged = filter_time_range(bars, "bar_date", start, end).select(*DAILY_KEY, *BAR_VALUES)
     return project_columns(without_nans(ranged), columns, DAILY_KEY)
 
@@ -64,7 +65,7 @@ def scan_minute(
     A bound with an offset is one instant for all symbols. One without is each exchange's own time.
     """
     start, end = parse_bound(start), parse_bound(end)
-    bars = _of_symbols(lake.scan(tables.MINUTE_BARS), symbols, "minute bars")
+    bars = only_symbols(lake.scan(tables.MINUTE_BARS), symbols, "minute bars")
     if start:
         bars = bars.where(F.col("year_month") >= f"{in_utc(start) - WIDEST_OFFSET:%Y-%m}")
     if end:
@@ -79,13 +80,13 @@ def scan_minute(
 def scan_statements(lake: Lake, kind: str, symbols: Symbols = None) -> DataFrame:
     """One kind of quarterly statement: a row per symbol and quarter, a column per line item."""
     cells = lake.scan(tables.STATEMENTS).where(F.col("kind") == statement_kind(kind))
-    cells = _of_symbols(cells, symbols, kind)
+    cells = only_symbols(cells, symbols, kind)
     return widen(cells, line_item_columns(cells))
 
 
 def scan_recommendations(lake: Lake, symbols: Symbols = None) -> DataFrame:
     """The monthly analyst counts."""
-    return _of_symbols(lake.read(tables.RECOMMENDATIONS), symbols, "recommendations").drop(*ARRIVAL)
+    return only_symbols(lake.read(tables.RECOMMENDATIONS), symbols, "recommendations").drop(*ARRIVAL)
 
 
 def scan_info_month(
@@ -95,17 +96,26 @@ def scan_info_month(
     archive = lake.scan(tables.COMPANY_INFO)
     if year is not None and month is not None:
         archive = archive.where((F.col("yyyy") == f"{int(year):04d}") & (F.col("mm") == f"{int(month):02d}"))
-    documents = _of_symbols(archive, symbols, "company document")
+    documents = only_symbols(archive, symbols, "company document")
     return select_info_month(documents.select("symbol", "year", "month", "payload"), year, month)
 
 
 def scan_news(lake: Lake, symbols: Symbols = None) -> DataFrame:
     """The articles linked to each symbol, with their flattened `fields`."""
-    links = _of_symbols(lake.scan(tables.NEWS_LINKS), symbols, "news")
+    links = only_symbols(lake.scan(tables.NEWS_LINKS), symbols, "news")
     articles = lake.read(tables.NEWS_ARTICLES)
     return links.join(articles, "id").select("symbol", "id", "first_fetched_at", "title", "fields")
 
 
+def company_description(lake: Lake, symbol: str) -> str | None:
+    """One symbol's business summary from its newest archived profile, or a message saying what is missing."""
+    (name,) = _normalized(symbol)
+    archived = lake.read(tables.COMPANY_INFO).where(F.col("symbol") == name)
+    profiles = archived.withColumn("fetched_at", F.make_date("year", "month", F.lit(1)))
+    asked = lake.spark.range(1).select(F.lit(name).alias("symbol"))
+    return describe_companies(asked, profiles).first().description
+
+
 def lookup_symbol(lake: Lake, symbol: str) -> dict[str, object] | None:
     """One symbol's profile, or None if it is unknown."""
     found = lake.read(tables.SYMBOLS).where(F.col("symbol").isin(_normalized(symbol))).select(*PROFILE).first()

@@ -1,6 +1,8 @@
 """The older store with one file per symbol, seen as rows of `path`, `modified_at` and `content`."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from marketlake.functions.text import normalize_symbol
 from marketlake.sources.folders import Folder
 
 # The relative paths of each kind of file. Groups capture what only the path tells.
-HISTORY_FILES = r"history/[^/]+/([^/]+)\.parquet"
 CURRENCY_FILES = r"currency/[^/]+/([^/]+)\.csv"
 NEWS_LISTS = r"news/[^/]+/([^/]+)\.csv"
 INFO_FILES = r"info/(\d{4})/(\d\d)/([^/])/(\3[^/]*)\.json"
@@ -20,6 +21,11 @@ WATCH_LISTS = r"watch/.*"
 REGISTRATION_LISTS = r"register/.*"
 
 
+def parquet_files_of(*datasets: str) -> str:
+    """The pattern of these datasets' Parquet files. It captures the dataset and the symbol."""
+    return rf"({'|'.join(datasets)})/[^/]+/([^/]+)\.parquet"
+
+
 def scan_store_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under a real folder, in the same form. Spark's listing leaves out empty files."""
     folder = Folder(spark, root)
@@ -33,8 +39,9 @@ def scan_store_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def files_matching(files: DataFrame, pattern: str) -> DataFrame:
     """The files whose whole path matches. The first folder is also filtered in the scan."""
-    folder = pattern.partition("/")[0]
-    return files.where(F.col("path").startswith(f"{folder}/") & F.col("path").rlike(rf"^{pattern}\z"))
+    folders = re.findall(r"\w+", pattern.partition("/")[0])
+    in_folder = reduce(or_, (F.col("path").startswith(f"{folder}/") for folder in folders))
+    return files.where(in_folder & F.col("path").rlike(rf"^{pattern}\z"))
 
 
 def path_part(pattern: str, group: int = 1) -> Column:
@@ -52,10 +59,10 @@ def scan_csv(files: DataFrame, pattern: str, separator: str = ",") -> DataFrame:
     Spark's CSV reader would take one header for all files and could not tell which line came first.
     """
     split = with_computed(files_matching(files, pattern), "lines", _lines())
-    headed = split.select("path", F.split(F.col("lines")[0], separator).alias("header"), "lines")
-    numbered = headed.select("path", "header", F.posexplode("lines").alias("index", "line"))
+    headed = split.withColumn("header", F.split(F.col("lines")[0], separator))
+    numbered = headed.select("path", "modified_at", "header", F.posexplode("lines").alias("index", "line"))
     data = numbered.where((F.col("index") > 0) & (F.col("line") != ""))
-    lines = data.select("path", (F.col("index") + 1).alias("line_number"), "line", "header")
+    lines = data.withColumn("line_number", F.col("index") + 1).drop("index")
     return with_computed(lines, "fields", F.split("line", separator))
 
 
@@ -82,10 +89,10 @@ def scan_symbol_list(files: DataFrame, pattern: str) -> DataFrame:
 
 
 def scan_news_lists(files: DataFrame) -> DataFrame:
-    """The stored pairs of symbol and article id, repeats included."""
+    """The stored pairs of symbol and article id, repeats included, with their file's time."""
     article = F.get("fields", 1)
     lines = scan_csv(files, NEWS_LISTS).where((F.size("fields") == 2) & (article != ""))
-    return lines.select(path_part(NEWS_LISTS).alias("symbol"), article.alias("id"))
+    return lines.select(path_part(NEWS_LISTS).alias("symbol"), article.alias("id"), "modified_at")
 
 
 def scan_info_files(files: DataFrame) -> DataFrame:

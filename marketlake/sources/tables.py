@@ -41,6 +41,14 @@ def _by_month(*moments: str) -> Partitioning:
     return {"year_month": lambda: F.date_format(F.coalesce(*moments), "yyyy-MM")}
 
 
+def _by_week(moment: str) -> Partitioning:
+    return {"week": lambda: F.date_format(F.trunc(moment, "week"), "yyyy-MM-dd")}
+
+
+def _by_year(moment: str) -> Partitioning:
+    return {"yyyy": lambda: F.date_format(moment, "yyyy")}
+
+
 def _quarantine_of(feed: Table, name: str) -> Table:
     return Table(name, f"{feed.schema}, reason string", _by_month("fetched_at"))
 
@@ -127,7 +135,7 @@ MINUTE_BARS = Table(
 STATEMENTS = Table(
     "statements",
     f"symbol string, statement string, period_end date, item string, value double, {_ORIGIN}",
-    {"kind": lambda: F.col("statement"), "yyyy": lambda: F.date_format("period_end", "yyyy")},
+    {"kind": lambda: F.col("statement"), **_by_year("period_end")},
     ("symbol", "period_end", "item"),
 )
 ANNUAL_BALANCE_SHEETS = Table(
@@ -146,7 +154,7 @@ REPAIRED_SHEETS = Table(
 RECOMMENDATIONS = Table(
     "recommendations",
     f"symbol string, month date, {_RATINGS}, {_ORIGIN}",
-    {"yyyy": lambda: F.date_format("month", "yyyy")},
+    _by_year("month"),
     ("symbol", "month"),
 )
 COMPANY_INFO = Table(
@@ -166,14 +174,14 @@ NEWS_ARTICLES = Table(
 NEWS_LINKS = Table(
     "news_links",
     "symbol string, id string, first_fetched_at timestamp",
-    _by_shard(),
+    _by_month("first_fetched_at"),
     ("symbol", "id"),
 )
 NEWS_LISTS = Table("news_lists", "symbol string, id string", _by_shard(), ("symbol", "id"), "csv")
 FX_BARS = Table(
     "fx_bars",
     f"currency string, bar_date date, {_OHLC}, {_ORIGIN}",
-    {"yyyy": lambda: F.date_format("bar_date", "yyyy")},
+    _by_year("bar_date"),
     ("currency", "bar_date"),
 )
 FX_SERIES = Table(
@@ -216,13 +224,13 @@ NIGHTLY_PLAN = Table(
 LIVE_MINUTES = Table(
     "live_minutes",
     f"symbol string, ts timestamp, {_OHLC}, volume bigint, {_ORIGIN}",
-    _by_month("ts"),
+    _by_week("ts"),
     ("symbol", "ts"),
 )
 FIVE_MINUTE_BARS = Table(
     "five_minute_bars",
     f"symbol string, window_start timestamp, {_OHLC}, volume bigint, bar_count bigint",
-    _by_month("window_start"),
+    _by_week("window_start"),
     ("symbol", "window_start"),
 )
 FETCH_RECEIPTS = Table(

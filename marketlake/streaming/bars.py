@@ -9,11 +9,13 @@ from marketlake.datasets import CURRENCY, HISTORY, MINUTE_HISTORY
 from marketlake.functions.numbers import without_nans
 from marketlake.functions.prices import OHLCV
 from marketlake.operators.bars import MINUTE_KEY, screen_by_instant, upsert_bars
-from marketlake.operators.fx import overall_extremes
+from marketlake.operators.fx import distinct_currencies, overall_extremes
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.merge import ARRIVAL
 from marketlake.operators.resample import bucket_start, ohlcv
 from marketlake.plans.bars.refresh import merge_daily_feed, merge_minute_feed
 from marketlake.plans.currencies.series import merge_fx_feed
+from marketlake.plans.steps import stage_replacements
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
@@ -64,16 +66,16 @@ def stream_five_minute_bars(
     """Keep five-minute bars current from overlapping minute fetches, the open minute included.
 
     A corrected minute cannot be subtracted from a high or low, so the newest version of each minute
-    is stored too, and the months that an increment touches are rolled up again.
+    is stored too, and the weeks that an increment touches are rolled up again.
     """
     lake = Lake(spark, data_dir, lake_dir)
     window_start = bucket_start(F.col("ts"), 5).alias("window_start")
 
     def merge(minutes: DataFrame) -> None:
         merged = lake.stage_merge(tables.LIVE_MINUTES, minutes, partial(upsert_bars, time_key="ts"))
-        months = lake.read_staged(merged)
-        rolled_up = months.groupBy("symbol", window_start).agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
-        touched = months.select(window_start)
+        weeks = lake.read_staged(merged)
+        rolled_up = weeks.groupBy("symbol", window_start).agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
+        touched = weeks.select(window_start)
         lake.publish(merged, lake.stage_partitions(tables.FIVE_MINUTE_BARS, touched, lambda _: rolled_up))
 
     timed = screen_by_instant(_of_dataset(lake.stream(tables.BAR_FEED, max_files), MINUTE_HISTORY)).accepted
@@ -92,7 +94,8 @@ def stream_fx_extremes(
 
     def merge(feed: DataFrame) -> None:
         merge_fx_feed(lake, feed)
-        lake.replace(tables.FX_EXTREMES, overall_extremes(lake.read(tables.FX_BARS)))
+        fetched = restrict_to_worklist(lake.read(tables.FX_BARS), distinct_currencies(feed), ["currency"])
+        lake.publish(stage_replacements(lake, tables.FX_EXTREMES, overall_extremes(fetched), ["currency"]))
 
     consume(lake, "fx_extremes", _of_dataset(lake.stream(tables.BAR_FEED, max_files), CURRENCY), merge)
     return lake.read(tables.FX_EXTREMES)

@@ -1,14 +1,14 @@
 """Streams of vendor requests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import BAR_DATASETS
 from marketlake.operators.bursts import update_bursts
-from marketlake.operators.merge import replace_rows, unseen
+from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.merge import unseen
 from marketlake.operators.receipts import FETCH_KEY, fetch_outcomes, merge_receipts, to_receipts
+from marketlake.plans.steps import stage_replacements
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 from marketlake.streaming.increments import consume
@@ -26,11 +26,8 @@ def stream_fetch_outcomes(
     def merge(receipts: DataFrame) -> None:
         lake.publish(lake.stage_merge(tables.FETCH_RECEIPTS, receipts, merge_receipts))
         fetches = receipts.select(*FETCH_KEY).distinct()
-        outcomes = fetch_outcomes(lake.read(tables.FETCH_RECEIPTS).join(fetches, FETCH_KEY, "left_semi"))
-        # An outcome may move to another month, so the month that it leaves is rewritten too.
-        outdated = lake.read(tables.FETCH_OUTCOMES).join(fetches, FETCH_KEY, "left_semi")
-        swap_in = partial(replace_rows, replacements=outcomes, keys=FETCH_KEY)
-        lake.publish(lake.stage_partitions(tables.FETCH_OUTCOMES, outcomes.unionByName(outdated), swap_in))
+        outcomes = fetch_outcomes(restrict_to_worklist(lake.read(tables.FETCH_RECEIPTS), fetches, FETCH_KEY))
+        lake.publish(stage_replacements(lake, tables.FETCH_OUTCOMES, outcomes, FETCH_KEY))
 
     is_for_bars = F.col("dataset").isin(*BAR_DATASETS)
     requests = lake.stream(tables.FETCH_LOG, max_files).where(is_for_bars)

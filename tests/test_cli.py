@@ -27,6 +27,12 @@ def test_a_trial_run_prints_its_result(landing, capsys):
     assert "LISTED" in printed and "GONE" not in printed
 
 
+def test_a_refused_request_is_one_line(landing, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["resample_daily_bars", landing.data_dir, "--intervals", "1wk,2wk"])
+    assert capsys.readouterr().err.startswith("marketlake: ValueError: cannot resample to ['1wk', '2wk']")
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -86,6 +86,8 @@ def test_an_empty_fetch_keeps_the_archived_profile_but_clears_the_record(landing
     lake = landing.lake()
     assert values(reader.scan_info_month(lake, "a", 2023, 12), "payload") == [('{"n": 1}',)]
     assert values(reader.scan_info_month(lake, "a", year=2023), "payload") == [('{ "n": NaN }',)]
+    assert reader.company_description(lake, "a") == "暂无公司详情介绍。"
+    assert reader.company_description(lake, "b") == "未找到该股票 B 的公司描述。"
     assert {path.parts[-3:-1] for path in landing.files(tables.COMPANY_INFO)} == {
         ("yyyy=2023", "mm=12"),
         ("yyyy=2024", "mm=01"),

@@ -26,7 +26,7 @@ def market(landing):
 def test_any_format_but_parquet_gives_json_with_explicit_nulls(market, tmp_path):
     target = tmp_path / "export"
     request = {"symbols": "brk.b", "start": "2024-01-02", "end": "2024-01-02", "columns": " volume,, close "}
-    market.run(transfer.export_daily_json, **request, file_format="xml", target=str(target))
+    market.run(transfer.export_bars, **request, file_format="xml", target=str(target))
     written = "".join(path.read_text() for path in target.glob("*.json"))
     assert written == '{"symbol":"BRK.B","bar_time":"2024-01-02 00:00:00","volume":2,"close":null}\n'
     with pytest.raises(FileExistsError):
@@ -35,13 +35,14 @@ def test_any_format_but_parquet_gives_json_with_explicit_nulls(market, tmp_path)
 
 def test_parquet_is_compressed_and_keeps_the_time_key(market, tmp_path):
     target = tmp_path / "export"
-    market.run(transfer.export_minute_parquet, start=None, end=None, file_format="Parquet", target=str(target))
+    request = {"dataset": "minute_history", "columns": "close,volume"}
+    market.run(transfer.export_bars, **request, file_format="Parquet", target=str(target))
     written = max((pq.read_metadata(path) for path in target.glob("*.parquet")), key=lambda file: file.num_rows)
     assert written.schema.names == ["symbol", "ts", "local_time", "close", "volume"]
     assert written.row_group(0).column(0).compression == "ZSTD"
 
 
-@pytest.mark.parametrize("job", [transfer.export_daily_json, transfer.export_minute_parquet])
+@pytest.mark.parametrize("dataset", ["history", "minute_history"])
 @pytest.mark.parametrize(
     ("options", "error"),
     [
@@ -51,9 +52,9 @@ def test_parquet_is_compressed_and_keeps_the_time_key(market, tmp_path):
         ({"symbols": ["na", "ghost"]}, LookupError),
     ],
 )
-def test_a_bad_request_is_refused(market, job, options, error):
+def test_a_bad_request_is_refused(market, dataset, options, error):
     with pytest.raises(error):
-        market.run(job, **options)
+        market.run(transfer.export_bars, dataset=dataset, **options)
 
 
 @pytest.mark.parametrize(
@@ -87,3 +88,5 @@ def test_a_wide_statement_has_a_column_for_every_item(landing, tmp_path):
     )
     with pytest.raises(ValueError, match="unknown statement"):
         landing.run(transfer.export_financials_wide, kind="earnings")
+    with pytest.raises(LookupError, match="GHOST"):
+        landing.run(transfer.export_financials_wide, kind="cash_flow", symbols=["a", "ghost"])
