@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_true
-from marketlake.functions.numbers import coerce_numeric, nan_to_null
+from marketlake.functions.columns import is_true, with_computed
+from marketlake.functions.numbers import bit_in_word, coerce_numeric, nan_to_null, word_number
 from marketlake.functions.times import parse_instant
 from marketlake.operators.gaps import first_gaps
 
 # The vendor columns that every bar should have arrived with.
 REQUIRED_COLUMNS = ("Open", "High", "Low", "Close", "Adj Close", "Volume")
 
+_FETCH = ("batch_id", "symbol", "dataset")
+
 
 def _lacks(column: str) -> Column:
     return ~is_true(F.array_contains("source_columns", column))
@@ -55,28 +57,49 @@ def audit_status(
     )
 
 
-def count_defects(feed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Per landed fetch, how many of its distinct rows show each kind of defect."""
-    fetch = ("batch_id", "symbol", "dataset")
-    defects = {
+def _time_defects(feed: DataFrame) -> DataFrame:
+    """Per fetch, its distinct instants and its distinct rows without one."""
+    timed = with_computed(feed, "ts", parse_instant("bar_time"))
+    marks = timed.select(*_FETCH, "ts", F.when(F.col("ts").isNull(), F.col("seq")).alias("bad_row")).distinct()
+    return marks.groupBy(*_FETCH).agg(F.count("ts").alias("instants"), F.count("bad_row").alias("bad_times"))
+
+
+def _value_defects(feed: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per fetch, its distinct rows, those with each kind of bad value, and the columns it lacks.
+
+    Each row sets the bit of its `seq`, so copies count once and 64 rows are shuffled as one.
+    """
+    counted = {
+        "row_count": F.lit(True),
         "negative_prices": coerce_numeric("adj_close") < 0,
         "negative_volumes": F.col("volume") < 0,
         "empty_closes": nan_to_null("close").isNull(),
     }
     flags = {f"lacks_{number}": name for number, name in enumerate(sorted(required))}
-    distinct_rows = feed.groupBy(
-        *fetch,
-        "seq",
-        parse_instant("bar_time").alias("ts"),
-        *(found.alias(name) for name, found in defects.items()),
-        *(_lacks(name).alias(flag) for flag, name in flags.items()),
-    ).agg(F.count("*").alias("copies"))
+    words = feed.groupBy(*_FETCH, word_number("seq")).agg(
+        F.count("*").alias("landed"),
+        *(F.bit_or(F.when(found, bit_in_word("seq")).otherwise(0)).alias(name) for name, found in counted.items()),
+        *(F.bool_or(_lacks(name)).alias(flag) for flag, name in flags.items()),
+    )
     missing = F.array(*(F.when(F.bool_or(flag), name) for flag, name in flags.items()))
-    return distinct_rows.groupBy(*fetch).agg(
-        F.count("*").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("redelivered_rows"),
-        F.count_if(F.col("ts").isNull()).alias("bad_times"),
-        (F.count("ts") - F.count_distinct("ts")).alias("duplicate_times"),
-        *(F.count_if(name).alias(name) for name in defects),
+    return words.groupBy(*_FETCH).agg(
+        F.sum("landed").alias("landed"),
+        *(F.sum(F.bit_count(name)).alias(name) for name in counted),
         F.array_compact(missing).alias("missing_columns"),
     )
+
+
+def count_defects(feed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Per landed fetch, how many of its distinct rows show each kind of defect."""
+    defects = _value_defects(feed, required).join(_time_defects(feed), list(_FETCH))
+    return defects.select(
+        *_FETCH,
+        "row_count",
+        (F.col("landed") - F.col("row_count")).alias("redelivered_rows"),
+        "bad_times",
+        (F.col("row_count") - F.col("bad_times") - F.col("instants")).alias("duplicate_times"),
+        "negative_prices",
+        "negative_volumes",
+        "empty_closes",
+        "missing_columns",
+    )

@@ -23,7 +23,10 @@ def _require_known(intervals: Sequence[str], known: Collection[str]) -> None:
 
 
 def ohlcv(time_key: str) -> list[Column]:
-    """The aggregates that turn several bars into one. Null values are skipped."""
+    """The aggregates that turn several bars into one. Null values are skipped.
+
+    Volumes so wrong that their sum overflows give null, rather than stopping a stream for good.
+    """
 
     def time_of(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col(time_key))
@@ -33,7 +36,7 @@ def ohlcv(time_key: str) -> list[Column]:
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", time_of("close")).alias("close"),
-        F.sum("volume").alias("volume"),
+        F.try_sum("volume").alias("volume"),
     ]
 
 

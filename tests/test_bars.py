@@ -136,6 +136,11 @@ def test_an_unknown_interval_is_refused(landing, job):
         landing.run(job, intervals=["7m"])
 
 
+def test_an_overflowing_volume_gives_null(landing):
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": march(day), "volume": -(2**63)} for day in (4, 5)])
+    assert values(landing.run(bars.resample_daily_bars, intervals=["1wk"]), "volume", "bar_count") == [(None, 2)]
+
+
 def test_an_audit_stores_the_first_failing_check(landing):
     def series(symbol: str, minutes: list[int | None], **faults: object) -> list[dict]:
         moments = [None if minute is None else AS_OF + timedelta(minutes=minute) for minute in minutes]
