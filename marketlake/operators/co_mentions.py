@@ -1,6 +1,6 @@
 """The network of symbols that share news articles.
 
-A market round-up may name a third of all symbols, so the symbols of an article are never paired
+A market summary may name a third of all symbols, so the symbols of an article are never paired
 up. Everything works on the distinct links (`symbol`, `id`) between symbols and articles.
 """
 

@@ -4,6 +4,8 @@ Minutes are gathered a day at a time, so a list never holds more than one day's
 series is spread over as many groups as it has days.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,3 +106,24 @@ def gaps_within_sessions(zoned_bars: DataFrame) -> DataFrame:
             (last - first + 1).alias("missing_minutes"),
         )
     )
+
+
+def first_session_gaps(zoned_bars: DataFrame, shown: int = 5) -> DataFrame:
+    """Like `first_gaps`, but counting only the minutes that are missing inside trading days."""
+    gaps = gaps_within_sessions(zoned_bars)
+    totals = gaps.groupBy("symbol").agg(F.sum("missing_minutes").alias("missing_count"))
+    # Spark applies the rank limit before the shuffle too, so a symbol's group stays short.
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("gap_start"))
+    minutes = F.sequence("gap_start", "gap_end", F.lit(timedelta(minutes=1)))
+    earliest = (
+        gaps.withColumn("place", place)
+        .where(F.col("place") <= shown)
+        .groupBy("symbol")
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list(minutes))), 1, shown).alias("first_missing"))
+    )
+    timed_symbols = zoned_bars.where(F.col("ts").isNotNull()).select("symbol").distinct()
+    return timed_symbols.join(totals.join(earliest, "symbol"), "symbol", "left").select(
+        "symbol",
+        F.coalesce("missing_count", F.lit(0)).alias("missing_count"),
+        F.coalesce("first_missing", F.array()).alias("first_missing"),
+    )

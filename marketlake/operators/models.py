@@ -109,7 +109,7 @@ def propose_sectors(companies: DataFrame) -> DataFrame:
     """Predict each company's sector from the words of its `description`.
 
     The model is complement naive Bayes (Rennie et al., 2003), which does not favour large sectors.
-    A quarter of the labelled symbols, picked by hash, is held out as `test` to judge it by.
+    A quarter of the labelled symbols, picked by hash, is held out as `test` to measure it on.
     """
     split = (
         F.when(F.coalesce("sector", F.lit("")) == "", "unlabeled")

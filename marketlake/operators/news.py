@@ -27,9 +27,10 @@ def parse_articles(feed: DataFrame) -> DataFrame:
     return with_computed(with_document(feed), "id", content_id).withColumns(details).drop("document")
 
 
-def clean_news_feed(feed: DataFrame) -> Screened:
-    """The feed rows that hold an article."""
-    return screen(parse_articles(feed), feed, F.col("id").isNotNull(), "no readable article id")
+def screen_articles(parsed: DataFrame) -> Screened:
+    """Split the rows of `parse_articles` on whether they hold an article."""
+    raw = parsed.drop("id", "title", "published_at")
+    return screen(parsed, raw, F.col("id").isNotNull(), "no readable article id")
 
 
 def insert_news(stored: DataFrame, articles: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import is_true, with_computed
 from marketlake.functions.numbers import bit_in_word, coerce_numeric, nan_to_null, word_number
 from marketlake.functions.times import parse_instant
-from marketlake.operators.gaps import first_gaps
 
 # The vendor columns that every bar should have arrived with.
 REQUIRED_COLUMNS = ("Open", "High", "Low", "Close", "Adj Close", "Volume")
@@ -35,9 +34,12 @@ def audit_checks() -> dict[str, Column]:
 
 
 def audit_status(
-    expected: DataFrame, minute_bars: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
+    expected: DataFrame, minute_bars: DataFrame, gaps: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
-    """The `status` of each expected symbol's minute series, with its size and first missing times."""
+    """The `status` of each expected symbol's minute series, with its size and first missing times.
+
+    `gaps` gives each symbol's `missing_count` and `first_missing`.
+    """
     lacks_any = F.array_contains(F.array(F.lit(False), *map(_lacks, required)), True)
     findings = minute_bars.groupBy("symbol").agg(
         F.count("*").alias("row_count"),
@@ -51,7 +53,7 @@ def audit_status(
     return (
         expected.select("symbol")
         .join(findings, "symbol", "left")
-        .join(first_gaps(minute_bars), "symbol", "left")
+        .join(gaps, "symbol", "left")
         .fillna({"row_count": 0})
         .select("symbol", status.alias("status"), "row_count", "missing_count", "first_missing")
     )

@@ -43,13 +43,13 @@ def zero_close_requests(daily_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     return as_requests(broken, HISTORY, from_local("bar_date"), from_local(F.date_add("bar_date", 1)))
 
 
-def daily_resume_point(wanted: DataFrame, daily_bars: DataFrame) -> DataFrame:
+def daily_resume_point(wanted: DataFrame, daily_bars: DataFrame, full_reload: bool = False) -> DataFrame:
     """Each wanted symbol's `stored_bars` and `resume_date`, which is null for a full reload.
 
     A fetch resumes at the earliest bar without an adjusted close: no dividend has touched that
-    bar yet, and the next one will.
+    bar yet, and the next one will. Only a `full_reload` mends the adjustments of older bars.
     """
-    unadjusted_date = F.when(nan_to_null("adj_close").isNull(), F.col("bar_date"))
+    unadjusted_date = F.when(nan_to_null("adj_close").isNull() & F.lit(not full_reload), F.col("bar_date"))
     points = daily_bars.groupBy("symbol").agg(
         F.min(unadjusted_date).alias("resume_date"), F.count("*").alias("stored_bars")
     )

@@ -31,7 +31,7 @@ def statement_kind(kind: str) -> str:
 
 
 def reshape_statement(feed: DataFrame) -> Screened:
-    """Give each cell its `period_end` and `item`, whichever way round its sheet was sent.
+    """Give each cell its `period_end` and `item`, in whichever orientation its sheet was sent.
 
     A cell is valid if exactly one label is a date and the other is not null.
     """

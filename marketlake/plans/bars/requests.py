@@ -27,11 +27,13 @@ from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 
 
-def plan_daily_fetches(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def plan_daily_fetches(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, full_reload: bool = False
+) -> DataFrame:
     """Write a daily-bar request for every symbol, and show how many stored bars it covers again."""
     lake = Lake(spark, data_dir, lake_dir)
     symbols, stored = lake.read(tables.SYMBOLS), lake.read(tables.DAILY_BARS)
-    points = checkpoint(daily_resume_point(symbols, stored))
+    points = checkpoint(daily_resume_point(symbols, stored, full_reload))
     requests = as_requests(with_zone(points, symbols), HISTORY, from_local("resume_date"))
     lake.replace(tables.DAILY_REQUESTS, requests)
     refetched = from_resume_point(stored, points).groupBy("symbol").count()

@@ -8,7 +8,7 @@ from marketlake.operators import news
 from marketlake.operators.feeds import latest_fetch_status
 from marketlake.operators.returns import usable_prices
 from marketlake.plans.steps import record_state, stage_quarantine, stage_replacements
-from marketlake.session import checkpoint
+from marketlake.session import cached, checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 from marketlake.sources.store_files import scan_news_lists
@@ -16,19 +16,20 @@ from marketlake.sources.store_files import scan_news_lists
 
 def landed_articles(lake: Lake) -> DataFrame:
     """The landed rows that hold an article, in every version."""
-    return news.clean_news_feed(lake.read(tables.NEWS_FEED)).accepted
+    return news.screen_articles(news.parse_articles(lake.read(tables.NEWS_FEED))).accepted
 
 
 def merge_news_feed(lake: Lake, feed: DataFrame) -> None:
     """Append unseen articles, merge the links of all versions, and quarantine rows without an id."""
-    articles, rejected = news.clean_news_feed(feed)
-    new_articles = news.insert_news(lake.read(tables.NEWS_ARTICLES), articles)
-    links = news.changed_links(lake.read(tables.NEWS_LINKS), news.article_links(articles))
-    lake.publish_together(
-        lambda: lake.stage_append(tables.NEWS_ARTICLES, new_articles),
-        lambda: stage_replacements(lake, tables.NEWS_LINKS, links, news.LINK_KEY),
-        lambda: stage_quarantine(lake, tables.REJECTED_NEWS, rejected),
-    )
+    with cached(news.parse_articles(feed).drop("published_at")) as parsed:
+        articles, rejected = news.screen_articles(parsed)
+        new_articles = news.insert_news(lake.read(tables.NEWS_ARTICLES), articles)
+        links = news.changed_links(lake.read(tables.NEWS_LINKS), news.article_links(articles))
+        lake.publish_together(
+            lambda: lake.stage_append(tables.NEWS_ARTICLES, new_articles),
+            lambda: stage_replacements(lake, tables.NEWS_LINKS, links, news.LINK_KEY),
+            lambda: stage_quarantine(lake, tables.REJECTED_NEWS, rejected),
+        )
 
 
 def _news_status(lake: Lake) -> DataFrame:

@@ -1,5 +1,6 @@
 """The nightly run, which strings the refreshes, the rescheduling and the backups together."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import CADENCES, DEFAULT_AS_OF
 from marketlake.functions.times import instant
-from marketlake.operators.ledger import REFRESH_TASK_PREFIX
+from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
 from marketlake.operators.scheduling import STATE_KEY, plan_night
 from marketlake.plans.operations import backup
 from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset, rows_landed
@@ -17,14 +18,25 @@ from marketlake.sources import tables
 from marketlake.sources.backups import Backups
 from marketlake.sources.lake import Lake
 
+PLAN_TASK = "processor_plan"
+STATE_TASK = "processor_reschedule"
+
 NIGHTLY_SNAPSHOTS = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_ARTICLES, tables.TASK_EVENTS)
 
 
-def _plan(lake: Lake, as_of: datetime) -> None:
-    """Store the night's plan, unless it is there: a restart must not plan from changed state."""
+def _store_plan(lake: Lake, as_of: datetime) -> None:
+    """Fix what the night will do, because a restart must not plan again from changed state."""
+    plan = plan_night(lake.read(tables.SYNC_STATE), as_of)
+    lake.replace(tables.NIGHTLY_PLAN, plan.withColumn("as_of", instant(as_of)))
+
+
+def _finished_tasks(lake: Lake, as_of: datetime) -> set[str]:
+    """The tasks that earlier attempts at this night completed."""
     if lake.read(tables.NIGHTLY_PLAN).where(F.col("as_of") == instant(as_of)).isEmpty():
-        plan = plan_night(lake.read(tables.SYNC_STATE), as_of)
-        lake.replace(tables.NIGHTLY_PLAN, plan.withColumn("as_of", instant(as_of)))
+        return set()
+    runs = pair_events(lake.read(tables.TASK_EVENTS))
+    finished = runs.where((F.col("started_at") == instant(as_of)) & (F.col("status") == SUCCESS))
+    return {PLAN_TASK, *(run.task_name for run in finished.select("task_name").distinct().collect())}
 
 
 def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
@@ -53,26 +65,27 @@ def nightly_run(
 
     Every task is logged in the run ledger. Unreadable rows are quarantined, and a dataset that
     fails does not stop the other refreshes, but the state and backups wait until all succeed.
-    Running again with the same `as_of` finishes the night and gives the same tables.
+    Running again with the same `as_of` does the unfinished tasks and gives the same tables.
 
     Returns each state row's new times, with the feed rows that were landed for it.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    run_logged(lake, as_of, {"processor_plan": partial(_plan, lake, as_of)})
+    finished = _finished_tasks(lake, as_of)
+
+    def run(tasks: dict[str, Callable[[], object]]) -> None:
+        remaining = {name: task for name, task in tasks.items() if name not in finished}
+        if remaining:
+            run_logged(lake, as_of, remaining)
+
+    run({PLAN_TASK: partial(_store_plan, lake, as_of)})
     plan = lake.read(tables.NIGHTLY_PLAN)
     due = plan.where("refreshed").select(*STATE_KEY)
-    refreshes = {REFRESH_TASK_PREFIX + name: partial(merge_dataset, lake, name, due) for name in CADENCES}
+    run({REFRESH_TASK_PREFIX + dataset: partial(merge_dataset, lake, dataset, due) for dataset in CADENCES})
 
-    def reschedule() -> None:
-        times = plan.select(*STATE_KEY, "last_update", "next_update")
-        record_state(lake, *describe_datasets(lake, CADENCES, due), times)
+    times = plan.select(*STATE_KEY, "last_update", "next_update")
+    run({STATE_TASK: lambda: record_state(lake, *describe_datasets(lake, CADENCES, due), times)})
 
     backups = backup.open_backups(lake, backup_dir)
-    copies = {
-        backup.FILE_BACKUP_TASK: partial(backup.copy_changed_files, lake, backups, as_of),
-        backup.TABLE_BACKUP_TASK: partial(_snapshot, lake, backups, as_of),
-    }
-    run_logged(lake, as_of, refreshes)
-    run_logged(lake, as_of, {"processor_reschedule": reschedule})
-    run_logged(lake, as_of, copies)
+    copy_files = partial(backup.copy_changed_files, lake, backups, as_of)
+    run({backup.FILE_BACKUP_TASK: copy_files, backup.TABLE_BACKUP_TASK: partial(_snapshot, lake, backups, as_of)})
     return _with_rows_landed(lake, plan)

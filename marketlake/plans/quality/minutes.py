@@ -10,7 +10,7 @@ from marketlake.datasets import DEFAULT_AS_OF, MINUTE_HISTORY
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import instant
 from marketlake.operators.bars import current_minutes
-from marketlake.operators.gaps import first_gaps, gaps_within_sessions, missing_timestamps
+from marketlake.operators.gaps import first_gaps, first_session_gaps, gaps_within_sessions, missing_timestamps
 from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status
 from marketlake.operators.resample import compare_with_daily
 from marketlake.operators.sketches import volume_quantiles
@@ -28,18 +28,25 @@ def audit_minute_bars(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     rule: str = "*",
+    sessions_only: bool = False,
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """Give each minute series the status of its first failing check, and store it in the state.
 
-    A `rule` such as `ready for check` narrows the audit. The `minute_audit` table also gets each
-    series' first missing times, and the run is logged.
+    A `rule` such as `ready for check` narrows the audit. Nights and weekends count as missing unless
+    `sessions_only` is set. The `minute_audit` table also gets each series' first missing times, and
+    the run is logged.
     """
     lake = Lake(spark, data_dir, lake_dir)
 
     def audit() -> None:
         expected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
-        report = checkpoint(audit_status(expected, lake.read(tables.MINUTE_BARS), required_columns))
+        stored = lake.read(tables.MINUTE_BARS)
+        if sessions_only:
+            gaps = first_session_gaps(with_zone(stored, lake.read(tables.SYMBOLS)))
+        else:
+            gaps = first_gaps(stored)
+        report = checkpoint(audit_status(expected, stored, gaps, required_columns))
         checked = report.select(
             "symbol",
             F.lit(MINUTE_HISTORY).alias("dataset"),
@@ -55,7 +62,7 @@ def audit_minute_bars(
 
 
 def missing_minutes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Count the times missing from each symbol's round-the-clock minute grid; show the first five."""
+    """Count the times missing from each symbol's 24-hour minute grid; show the first five."""
     return first_gaps(Lake(spark, data_dir, lake_dir).read(tables.MINUTE_BARS))
 
 

@@ -1,7 +1,7 @@
 """Reading stored market data for chosen symbols, as analysts do from a notebook.
 
 Symbols may be given in any case, alone or in a list; None means all. Asking for a symbol that has
-no such data raises `LookupError`. A read for some symbols opens only their shards.
+no such data raises `LookupError`. Reading some symbols' bars opens only their shards.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import without_nans
-from marketlake.functions.prices import BAR_VALUES
+from marketlake.functions.prices import BAR_VALUES, decode_adj_close
 from marketlake.functions.text import shard_folder
 from marketlake.functions.times import in_utc, local_time
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY
@@ -48,11 +48,22 @@ def only_symbols(rows: DataFrame, symbols: Symbols, what: str) -> DataFrame:
 
 
 def scan_daily(
-    lake: Lake, symbols: Symbols = None, start: Bound = None, end: Bound = None, columns: Columns = None
+    lake: Lake,
+    symbols: Symbols = None,
+    start: Bound = None,
+    end: Bound = None,
+    columns: Columns = None,
+    *,
+    fill_adj_close: bool = False,
 ) -> DataFrame:
-    """Daily bars from `start` to `end`, both included. A null `adj_close` means "equals close"."""
+    """Daily bars from `start` to `end`, both included.
+
+    An `adj_close` that equals the close is stored as null; `fill_adj_close` puts it back.
+    """
     start, end = parse_bound(start), parse_bound(end)
     bars = only_symbols(lake.scan(tables.DAILY_BARS), symbols, "daily bars")
+    if fill_adj_close:
+        bars = bars.withColumn("adj_close", decode_adj_close())
     ranged = filter_time_range(bars, "bar_date", start, end).select(*DAILY_KEY, *BAR_VALUES)
     return project_columns(without_nans(ranged), columns, DAILY_KEY)
 

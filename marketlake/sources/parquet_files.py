@@ -107,7 +107,7 @@ def _cells(sheet: pa.Table) -> pa.Table:
 
 
 def scan_statement_files(files: DataFrame) -> DataFrame:
-    """The labelled cells of the statement files, which are pandas frames saved either way round."""
+    """The labelled cells of the statement files, which are pandas frames saved in either orientation."""
     types = {"row_label": pa.string(), "col_label": pa.string(), "value": pa.float64()}
     cells = scan_tolerant(files, parquet_files_of(*STATEMENT_KINDS), types, _cells)
     return cells.withColumnRenamed("dataset", "statement")

@@ -128,6 +128,8 @@ def test_planning_writes_requests(market):
         ("A", "minute_history", utc("2024-03-12 15:00"), AS_OF),
         ("B", "minute_history", utc("2024-03-08"), AS_OF),
     ]
+    market.run(bars.plan_daily_fetches, full_reload=True)
+    assert market.stored(tables.DAILY_REQUESTS, "range_start") == [(None,), (None,)]
 
 
 @pytest.mark.parametrize("job", [bars.resample_daily_bars, bars.resample_minute_bars])
@@ -170,6 +172,19 @@ def test_an_audit_stores_the_first_failing_check(landing):
     assert landing.stored(tables.TASK_EVENTS, "event_type", "status") == [("end", "success"), ("start", "running")]
 
 
+def test_an_audit_of_sessions_ignores_nights_and_unselected_symbols(landing):
+    minutes = {"WHOLE": [0, 1, 1440, 1441], "HOLED": [0, 3, 1440, 1450], "SKIPPED": [0, 9]}
+    for symbol, offsets in minutes.items():
+        landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "minute_history"}])
+        moments = {offset: AS_OF + timedelta(minutes=offset) for offset in offsets}
+        landing.add(tables.MINUTE_BARS, [{"symbol": symbol, "seq": seq, "ts": ts} for seq, ts in moments.items()])
+    landing.run(quality.audit_minute_bars, sessions_only=True, rule="symbol <> 'SKIPPED'")
+    assert landing.stored(tables.MINUTE_AUDIT) == [
+        ("HOLED", "MISSING", 4, 11, [AS_OF + timedelta(minutes=offset) for offset in (1, 2, 1441, 1442, 1443)]),
+        ("WHOLE", "GOOD", 4, 0, []),
+    ]
+
+
 def test_a_currency_is_kept_once_a_fetch_reaching_back_makes_it_long_enough(landing):
     hundred = {str(date(2023, 6, 1) + timedelta(days=number)): 4.0 for number in range(100)}
     landing.add(tables.BAR_FEED, daily_fetch(1, "MYR=X", hundred, "currency"))

@@ -70,6 +70,12 @@ def test_a_bound_is_local_unless_it_has_an_offset(market, start, end, expected):
     assert [(symbol, moment.hour) for symbol, moment in found] == expected
 
 
+def test_an_omitted_adjusted_close_is_filled_on_request(landing):
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": date(2024, 1, 2), "close": 5.0}])
+    assert values(reader.scan_daily(landing.lake()), "adj_close") == [(None,)]
+    assert values(reader.scan_daily(landing.lake(), fill_adj_close=True), "adj_close") == [(5.0,)]
+
+
 def test_a_profile_is_looked_up_in_any_case(market):
     assert reader.lookup_symbol(market.lake(), "na")["name"] == "NA"
     assert reader.lookup_symbol(market.lake(), "ghost") is None

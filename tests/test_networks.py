@@ -16,7 +16,7 @@ from tests.landing import frame, values
 
 @pytest.fixture(scope="module")
 def links() -> list[tuple[str, str]]:
-    """Narrow articles, three round-ups, one symbol that is often in the news and two that are alone."""
+    """Narrow articles, three broad ones, one symbol that is often in the news and two that are alone."""
     draw = random.Random(3)
     symbols = [f"S{number:03d}" for number in range(150)]
     widths = [50, 40, 30] + [draw.choice([1, 2, 3, 5]) for _ in range(150)]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.plans import operations
-from marketlake.plans.operations import backup, refreshes
+from marketlake.plans.operations import backup, nightly, refreshes
+from marketlake.plans.steps import record_state
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups, changed_files
 from tests.landing import article, daily_fetch, fetch, stored_file, utc, values
@@ -55,6 +56,15 @@ def test_a_night_that_fails_halfway_is_finished_by_restarts(night, monkeypatch):
     assert {("spider_history", "success"), ("spider_news", "failed")} <= set(outcomes(night))
     assert night.stored(tables.SYNC_STATE) == state_before
 
+    def fail_after_writing(*arguments):
+        record_state(*arguments)
+        fail()
+
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup, match="processor_reschedule"):
+        patch.setattr(nightly, "record_state", fail_after_writing)
+        night.run(operations.nightly_run, as_of=AS_OF)
+    assert night.stored(tables.SYNC_STATE) != state_before
+
     for _ in range(2):
         night.run(operations.nightly_run, as_of=AS_OF)
         assert night.stored(tables.DAILY_BARS, "symbol") == [("DUE",)]
@@ -70,7 +80,9 @@ def test_a_night_that_fails_halfway_is_finished_by_restarts(night, monkeypatch):
         ]
         assert backup_folders(night, "files/2024/03/16/*/dataset=*") == ["dataset=news"]
         assert backup_folders(night, "tables/2024/03/16/*") == ["news_articles", "symbols", "sync_state", "task_events"]
-    assert [outcome for outcome in outcomes(night) if outcome[1] != "success"] == [("spider_news", "failed")]
+    logged = outcomes(night)
+    assert [task for task, status in logged if status != "success"] == ["processor_reschedule", "spider_news"]
+    assert len(logged) == len(set(logged)) == 14
 
 
 def test_a_manual_run_refreshes_what_its_rule_selects(night):
