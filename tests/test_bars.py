@@ -176,8 +176,8 @@ def test_an_audit_of_sessions_ignores_nights_and_unselected_symbols(landing):
     minutes = {"WHOLE": [0, 1, 1440, 1441], "HOLED": [0, 3, 1440, 1450], "SKIPPED": [0, 9]}
     for symbol, offsets in minutes.items():
         landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "minute_history"}])
-        moments = {offset: AS_OF + timedelta(minutes=offset) for offset in offsets}
-        landing.add(tables.MINUTE_BARS, [{"symbol": symbol, "seq": seq, "ts": ts} for seq, ts in moments.items()])
+        bar = {"symbol": symbol, "source_columns": ALL_COLUMNS}
+        landing.add(tables.MINUTE_BARS, [bar | {"seq": n, "ts": AS_OF + timedelta(minutes=n)} for n in offsets])
     landing.run(quality.audit_minute_bars, sessions_only=True, rule="symbol <> 'SKIPPED'")
     assert landing.stored(tables.MINUTE_AUDIT) == [
         ("HOLED", "MISSING", 4, 11, [AS_OF + timedelta(minutes=offset) for offset in (1, 2, 1441, 1442, 1443)]),
