@@ -1,11 +1,12 @@
 """All-time highs and lows along daily series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true
 from marketlake.functions.numbers import is_positive
 from marketlake.functions.prices import OHLC
+from marketlake.functions.windows import by_date, up_to_each_day
 
 
 def running_extremes(bars: DataFrame, key: str) -> DataFrame:
@@ -13,7 +14,7 @@ def running_extremes(bars: DataFrame, key: str) -> DataFrame:
 
     The bars hold no NaN and have one row per `key` and `bar_date`.
     """
-    so_far = Window.partitionBy(key).orderBy("bar_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = up_to_each_day(key)
     return bars.withColumns(
         {
             "running_high": F.max(F.greatest(*OHLC)).over(so_far),
@@ -39,12 +40,11 @@ def drawdowns(daily_bars: DataFrame) -> DataFrame:
     Only finite, positive prices count, so a zero close does not become the all-time low.
     """
     sound = {name: F.when(is_positive(name), F.col(name)) for name in OHLC}
-    by_date = Window.partitionBy("symbol").orderBy("bar_date")
     return running_extremes(daily_bars.withColumns(sound), "symbol").select(
         "symbol",
         "bar_date",
         "running_high",
         "running_low",
-        is_true(F.col("running_high") > F.lag("running_high").over(by_date)).alias("new_high"),
+        is_true(F.col("running_high") > F.lag("running_high").over(by_date())).alias("new_high"),
         (F.col("close") / F.col("running_high") - 1).alias("drawdown"),
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_positive
-from marketlake.operators.returns import by_date, daily_returns
+from marketlake.functions.windows import by_date
+from marketlake.operators.returns import daily_returns
 from marketlake.session import checkpoint
 
 # Bars of history that a symbol needs before it is forecast or profiled.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import nan_to_null, without_nans
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, local_date, local_time
-from marketlake.operators.returns import by_date, up_to_each_day
+from marketlake.functions.windows import by_date, up_to_each_day
 
 # Intraday intervals and their minutes. Each divides a day, so every day has the same bucket edges.
 MINUTE_INTERVALS = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90}

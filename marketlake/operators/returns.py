@@ -1,26 +1,17 @@
 """Prices and returns along daily series."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import is_positive
 from marketlake.functions.prices import decode_adj_close
+from marketlake.functions.windows import by_date
 from marketlake.operators.ordered import is_middle, rank_within
 
 # A stored adjusted close is stale once it is off by more than this share of the rebuilt one.
 STALE_TOLERANCE = 0.001
 
 
-def by_date() -> WindowSpec:
-    """A symbol's daily rows from oldest to newest: one per date, so the calendar bounds them."""
-    return Window.partitionBy("symbol").orderBy("bar_date")
-
-
-def up_to_each_day() -> WindowSpec:
-    """A symbol's daily rows up to and including the current one."""
-    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def usable_prices(daily_bars: DataFrame) -> DataFrame:
     """The bars whose close and adjusted close are finite and positive, with the latter as `price`."""
     priced = daily_bars.withColumn("price", decode_adj_close())

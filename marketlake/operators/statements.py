@@ -9,12 +9,12 @@ from marketlake.datasets import STATEMENT_KINDS
 from marketlake.functions.columns import distinct_names, with_computed
 from marketlake.functions.numbers import nan_to_null
 from marketlake.functions.times import parse_date
+from marketlake.functions.windows import up_to_each_day
 from marketlake.operators.asof import attach_latest
 from marketlake.operators.feeds import FETCH, Screened, screen
 from marketlake.operators.joins import join_lookup, restrict_to_worklist
 from marketlake.operators.merge import ARRIVAL, keep_latest, keep_latest_fetch
 from marketlake.operators.ordered import slice_in_order, with_neighbours
-from marketlake.operators.returns import up_to_each_day
 
 QUARTER = ("symbol", "statement", "period_end")
 LINE = ("symbol", "statement", "frequency", "period_end", "item")

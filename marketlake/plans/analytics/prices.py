@@ -12,7 +12,8 @@ from marketlake.operators.extremes import drawdowns
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.per_symbol import Calculation, calculate_per_symbol, smoothed_close
 from marketlake.operators.symbols import classified_by
-from marketlake.plans.steps import run_logged, state_by_rule
+from marketlake.plans.run_log import run_logged
+from marketlake.plans.steps import state_by_rule
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.datasets import DEFAULT_AS_OF
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import FAILED, SUCCESS, successful_starts
-from marketlake.plans.steps import run_logged
+from marketlake.plans.run_log import run_logged
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups, changed_files

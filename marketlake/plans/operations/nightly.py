@@ -13,7 +13,8 @@ from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_event
 from marketlake.operators.scheduling import STATE_KEY, plan_night
 from marketlake.plans.operations import backup
 from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset, rows_landed
-from marketlake.plans.steps import record_state, run_logged
+from marketlake.plans.run_log import run_logged
+from marketlake.plans.steps import record_state
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups
 from marketlake.sources.lake import Lake

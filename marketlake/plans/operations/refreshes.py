@@ -18,7 +18,8 @@ from marketlake.plans.companies.documents import info_state, merge_info_feed
 from marketlake.plans.fundamentals.ratings import merge_rating_feed, rating_state
 from marketlake.plans.fundamentals.statements import merge_statement_feed, statement_feed, statement_state
 from marketlake.plans.news.articles import merge_news_feed, news_state
-from marketlake.plans.steps import bar_feed, record_state, run_logged, state_by_rule
+from marketlake.plans.run_log import run_logged
+from marketlake.plans.steps import bar_feed, record_state, state_by_rule
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 

@@ -15,7 +15,8 @@ from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status
 from marketlake.operators.resample import compare_with_daily
 from marketlake.operators.sketches import volume_quantiles
 from marketlake.operators.symbols import with_zone
-from marketlake.plans.steps import run_logged, stage_state, state_by_rule
+from marketlake.plans.run_log import run_logged
+from marketlake.plans.steps import stage_state, state_by_rule
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake

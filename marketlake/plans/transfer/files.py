@@ -1,6 +1,7 @@
 """Moving the older one-file-per-symbol store into tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from marketlake.sources.lake import Lake
 from marketlake.sources.parquet_files import scan_series_files
 from marketlake.sources.store_files import CURRENCY_FILES, files_matching, path_part
 from marketlake.sources.symbol_exports import exported_columns, long_state, scan_state_lines, scan_symbol_lines
+from marketlake.sources.tables import Table
 
 # The columns that an imported symbol table has even if the exports lack them.
 CORE_SYMBOL_COLUMNS = (
@@ -93,19 +95,28 @@ def import_fx_files(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return lake.read(tables.IMPORTED_FX)
 
 
+def _replace_from_lines(lake: Lake, table: Table, rows: DataFrame, quarantine: Table, lines: DataFrame) -> DataFrame:
+    """Replace a table with imported rows and return them. An import of nothing leaves the table alone."""
+    stage_rejects = partial(stage_rejected_lines, lake, quarantine, lines)
+    if rows.isEmpty():
+        lake.publish(stage_rejects())
+        return rows
+    lake.publish_together(partial(lake.stage, table, rows), stage_rejects)
+    return lake.read(table)
+
+
 def import_symbols_tsv(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the symbol table from tab-separated exports, typing each column by its name.
 
-    Malformed lines, and all lines of a symbol that occurs twice, are quarantined.
+    Malformed lines, and all lines of a symbol that occurs twice, are quarantined. Columns that the
+    exports lack, such as `exchange_tz`, are null afterwards.
     """
     lake = Lake(spark, data_dir, lake_dir)
     files = lake.read(tables.STORE_FILES)
     lines = scan_symbol_lines(files, list(dict.fromkeys([*CORE_SYMBOL_COLUMNS, *exported_columns(files)])))
-    lake.publish_together(
-        lambda: lake.stage(tables.SYMBOLS, _accepted(lines).select("typed.*")),
-        lambda: stage_rejected_lines(lake, tables.REJECTED_SYMBOL_LINES, lines),
-    )
-    return lake.read(tables.SYMBOLS).select(*CORE_SYMBOL_COLUMNS)
+    symbols = _accepted(lines).select("typed.*")
+    imported = _replace_from_lines(lake, tables.SYMBOLS, symbols, tables.REJECTED_SYMBOL_LINES, lines)
+    return imported.select(*CORE_SYMBOL_COLUMNS)
 
 
 def migrate_wide_state(
@@ -118,8 +129,5 @@ def migrate_wide_state(
     lake = Lake(spark, data_dir, lake_dir)
     lines = scan_state_lines(lake.read(tables.STORE_FILES))
     state = long_state(_accepted(lines), host_zone)
-    lake.publish_together(
-        lambda: lake.stage(tables.SYNC_STATE, state),
-        lambda: stage_rejected_lines(lake, tables.REJECTED_STATE_LINES, lines),
-    )
-    return lake.read(tables.SYNC_STATE).select(*state.columns)
+    migrated = _replace_from_lines(lake, tables.SYNC_STATE, state, tables.REJECTED_STATE_LINES, lines)
+    return migrated.select(*state.columns).drop("delisted")

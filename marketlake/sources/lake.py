@@ -66,7 +66,8 @@ class Lake:
         self.data_dir = data_dir
         self.folder = Folder(spark, lake_dir or fresh_folder(spark, "lake"))
         self._start_empty = start_empty
-        self._publishing = threading.Lock()
+        self._lock = threading.Lock()
+        self._scans: dict[Table, DataFrame] = {}
         newest = max(self.folder.glob("current/*.json"), default=None)
         pointer = json.loads(self.folder.read_text(newest)) if newest else {}
         self._version = pointer.get("version", 0)
@@ -81,13 +82,14 @@ class Lake:
         return self.scan(table).drop(*table.partitions)
 
     def scan(self, table: Table) -> DataFrame:
-        """The current rows with their partition columns; filters on those skip whole folders."""
-        if self.is_published(table):
-            return self._load(table, self._folders(table))
-        if table.landed and not self._start_empty:
-            landed = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-            return landed.withColumns(table.partition_values())
-        return self._load(table, [])
+        """The current rows with their partition columns; filters on those skip whole folders.
+
+        A table's files are listed once, so every step of a job sees the same landed rows.
+        """
+        with self._lock:
+            if table not in self._scans:
+                self._scans[table] = self._open(table)
+            return self._scans[table]
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """A landed table as a stream of its files, at most `max_files` in one increment."""
@@ -135,11 +137,12 @@ class Lake:
 
     def publish(self, *changes: Staged) -> None:
         """Make all the staged changes visible at once."""
-        with self._publishing:
+        with self._lock:
             tables = dict(self._tables)
             for table, schema, added, replaced in changes:
                 kept = set(tables.get(table.name, {}).get("folders", [])) - set(replaced)
                 tables[table.name] = {"schema": schema, "folders": sorted([*kept, *added])}
+                self._scans.pop(table, None)
             if tables != self._tables:
                 version = self._version + 1
                 pointer = json.dumps({"version": version, "tables": tables})
@@ -185,6 +188,12 @@ class Lake:
             for partition in rows.select(*values).distinct().collect()
         }
 
+    def _open(self, table: Table) -> DataFrame:
+        if self.is_published(table) or self._start_empty or not table.landed:
+            return self._load(table, self._folders(table))
+        landed = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
+        return landed.withColumns(table.partition_values())
+
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         schema = ", ".join([self._schema(table), *(f"{name} string" for name in table.partitions)])
         if not folders:

@@ -82,7 +82,8 @@ def scan_state_lines(files: DataFrame) -> DataFrame:
 
     record_headers = F.filter(F.array_distinct("header"), lambda name: name.endswith("_record"))
     lines = scan_csv(files, SYMBOL_EXPORTS, "\t")
-    return _screen_lines(lines.withColumn("states", F.transform(record_headers, texts_of)))
+    delisted = cast_by_name("delisted", _value("delisted"))
+    return _screen_lines(lines.withColumns({"delisted": delisted, "states": F.transform(record_headers, texts_of)}))
 
 
 def long_state(lines: DataFrame, host_zone: str) -> DataFrame:
@@ -93,5 +94,5 @@ def long_state(lines: DataFrame, host_zone: str) -> DataFrame:
     typed = {name: cast_by_name(name, F.col(name)) for name in STATE_FIELDS}
     typed["last_update"] = from_local(typed["last_update"], F.lit(host_zone))
     typed["frequency"] = parse_integer("frequency")
-    rows = lines.select("symbol", F.inline("states"))
+    rows = lines.select("symbol", "delisted", F.inline("states"))
     return rows.withColumns(typed).withColumnRenamed("frequency", "minute_rows")

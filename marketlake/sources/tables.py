@@ -126,7 +126,7 @@ MINUTE_BARS = Table(
     "minute_bars",
     f"symbol string, ts timestamp, {_BAR_VALUES}, source_columns array<string>, {_ORIGIN}",
     {**_by_shard(), **_by_month("ts")},
-    ("symbol", "ts"),
+    ("symbol", "ts", "seq"),
     landed=True,
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.session import shared_folder
 from marketlake.sources import tables
 from marketlake.sources.folders import Folder
-from tests.landing import INFINITY, frame, values
+from tests.landing import INFINITY, article, fetch, frame, values
 
 LISTS = tables.NEWS_LISTS
 
@@ -56,6 +56,14 @@ def test_a_reader_keeps_its_version_and_replaced_folders_are_only_listed(spark,
     assert [Path(folder).name for folder in lake.unused_folders()] == [Path(earlier.inputFiles()[0]).parts[-3]]
 
 
+def test_files_that_land_during_a_job_wait_for_the_next_one(landing):
+    lake = landing.lake()
+    assert lake.read(tables.NEWS_FEED).isEmpty()
+    landing.add(tables.NEWS_FEED, fetch(1, "A", [article("n1")]))
+    assert lake.read(tables.NEWS_FEED).isEmpty()
+    assert landing.stored(tables.NEWS_FEED, "symbol") == [("A",)]
+
+
 def test_a_second_writer_is_refused(spark, landing):
     first, second = landing.lake(), landing.lake()
     first.replace(LISTS, links(spark, "A"))
