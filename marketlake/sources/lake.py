@@ -22,6 +22,9 @@ from marketlake.session import concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
 from marketlake.sources.tables import Table
 
+# Matches one level of partition folders.
+_PARTITION = "/*=*"
+
 # CSV that reads back exactly: padding and line breaks stay, and "" is empty text, not null.
 _CSV = {
     "header": "true",
@@ -163,12 +166,15 @@ class Lake:
 
         They can be expired once no job or reader that started earlier is still running.
         """
-        used = {
-            f"tables/{name}/{folder.partition('/')[0]}"
-            for name, entry in self._tables.items()
-            for folder in entry["folders"]
-        }
-        return [self.folder.path(name) for name in self.folder.glob("tables/*/write=*") if name not in used]
+        live = {f"tables/{name}/{folder}" for name, entry in self._tables.items() for folder in entry["folders"]}
+        # A write that is still partly in use is listed partition by partition.
+        depths = {"/".join(folder.split("/")[:3]): folder.count("/") - 2 for folder in live}
+        written = (
+            folder
+            for write in self.folder.glob("tables/*/write=*")
+            for folder in self.folder.glob(write + _PARTITION * depths.get(write, 0))
+        )
+        return [self.folder.path(folder) for folder in written if folder not in live]
 
     def _schema(self, table: Table) -> str:
         return self._tables.get(table.name, {}).get("schema", table.schema)
@@ -215,7 +221,7 @@ class Lake:
         target = f"{home}write={uuid.uuid4().hex}"
         writer = rows.write.options(**_WRITE_OPTIONS[table.file_format])
         writer.partitionBy(*table.partitions).save(self.folder.path(target), table.file_format)
-        written = self.folder.glob(target + "/*=*" * len(table.partitions))
+        written = self.folder.glob(target + _PARTITION * len(table.partitions))
         return Staged(table, schema, [folder.removeprefix(home) for folder in written], replaced)
 
 

@@ -46,6 +46,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, landing):
     lake.publish(lake.stage_merge(LISTS, links(spark, "b2", "D1"), DataFrame.union))
     assert {path.parent.name for path in before & set(landing.files(LISTS))} == {"shard=A", "shard=_"}
     assert landing.stored(LISTS, "symbol") == [("A1",), ("B1",), ("D1",), ("^C",), ("b2",)]
+    assert [Path(folder).name for folder in lake.unused_folders()] == ["shard=B"]
 
 
 def test_a_reader_keeps_its_version_and_replaced_folders_are_only_listed(spark, landing):
