@@ -25,7 +25,7 @@ from marketlake.plans.fundamentals.statements import statement_feed
 from marketlake.reader import Bound, Columns, Symbols, only_symbols, scan_daily, scan_minute
 from marketlake.session import cached
 from marketlake.sources import tables
-from marketlake.sources.exports import export
+from marketlake.sources.exports import export, is_parquet
 from marketlake.sources.lake import Lake
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,6 +41,10 @@ INCOME_HEADLINES = MappingProxyType(
 )
 
 
+def _with_time_as_text(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.date_format(name, TIME_FORMAT))
+
+
 def _serve(lake: Lake, rows: DataFrame, target: str | None, file_format: str) -> DataFrame:
     return export(rows, target or lake.folder.path(f"exports/{uuid.uuid4().hex}"), file_format)
 
@@ -65,11 +69,11 @@ def export_bars(
     """
     lake = Lake(spark, data_dir, lake_dir)
     if dataset == HISTORY:
-        bars = scan_daily(lake, symbols, start, end, columns).withColumnRenamed("bar_date", "bar_time")
-        records = bars.withColumn("bar_time", F.date_format("bar_time", TIME_FORMAT))
+        records = scan_daily(lake, symbols, start, end, columns)
+        if not is_parquet(file_format):
+            records = _with_time_as_text(records.withColumnRenamed("bar_date", "bar_time"), "bar_time")
     elif dataset == MINUTE_HISTORY:
-        bars = scan_minute(lake, symbols, start, end, columns)
-        records = bars.withColumn("local_time", F.date_format("local_time", TIME_FORMAT))
+        records = _with_time_as_text(scan_minute(lake, symbols, start, end, columns), "local_time")
     else:
         raise ValueError(f"cannot export {dataset!r}; choose from {HISTORY}, {MINUTE_HISTORY}")
     return _serve(lake, records, target, file_format)

@@ -33,12 +33,13 @@ def test_any_format_but_parquet_gives_json_with_explicit_nulls(market, tmp_path)
         market.run(transfer.export_daily_json, target=str(target))
 
 
-def test_parquet_is_compressed_and_keeps_the_time_key(market, tmp_path):
+@pytest.mark.parametrize(("dataset", "times"), [("history", ["bar_date"]), ("minute_history", ["ts", "local_time"])])
+def test_parquet_is_compressed_and_keeps_the_time_key(market, tmp_path, dataset, times):
     target = tmp_path / "export"
-    request = {"dataset": "minute_history", "columns": "close,volume"}
+    request = {"dataset": dataset, "columns": "close,volume"}
     market.run(transfer.export_bars, **request, file_format="Parquet", target=str(target))
     written = max((pq.read_metadata(path) for path in target.glob("*.parquet")), key=lambda file: file.num_rows)
-    assert written.schema.names == ["symbol", "ts", "local_time", "close", "volume"]
+    assert written.schema.names == ["symbol", *times, "close", "volume"]
     assert written.row_group(0).column(0).compression == "ZSTD"
 
 
