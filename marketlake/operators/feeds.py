@@ -1,11 +1,13 @@
 """What all vendor feeds have in common. A *fetch* is the rows sharing `symbol` and `batch_id`."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true
+from marketlake.functions.numbers import bit_in_word, word_number
 from marketlake.operators.merge import ARRIVAL
 
 FETCH = ("symbol", "batch_id")
@@ -39,3 +41,10 @@ def latest_fetch_status(feed: DataFrame, has_content: Column) -> DataFrame:
     row = F.struct("batch_id", has_content.alias("record"), F.col("fetched_at").alias("last_update"))
     newest = feed.groupBy("symbol").agg(F.max(row).alias("newest"))
     return newest.select("symbol", "newest.record", "newest.last_update")
+
+
+def count_distinct_rows(feed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per key, the feed's rows without their copies. Rows set one bit each, so 64 are shuffled as one."""
+    position = F.coalesce("seq", F.lit(0))
+    words = feed.groupBy(*keys, "batch_id", word_number(position)).agg(F.bit_or(bit_in_word(position)).alias("bits"))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("bits")).alias(name))

@@ -28,7 +28,7 @@ def _slot_time(slot: Column) -> Column:
 
 
 def _grid_days(minute_bars: DataFrame) -> DataFrame:
-    """Per symbol and day of its grid, the `gaps` that start in that day, as slot numbers.
+    """Per symbol and day of its grid, the filled `slots` of that day and the next filled one.
 
     A symbol's grid runs in whole minutes from its `first_ts` to its `last_ts`. Times off the grid
     fill no slot.
@@ -46,8 +46,7 @@ def _grid_days(minute_bars: DataFrame) -> DataFrame:
     next_filled = F.lead(F.col("slots")[0]).over(Window.partitionBy("symbol").orderBy("day"))
     past_the_end = floor_div(micros_between("first_ts", "last_ts"), MICROS_PER_MINUTE) + 1
     closed = days.withColumn("next_slot", F.coalesce(next_filled, past_the_end))
-    gaps = _gaps_in(F.concat("slots", F.array("next_slot")))
-    return closed.select(*spans.columns, "day", gaps.alias("gaps"))
+    return closed.select(*spans.columns, "day", F.concat("slots", F.array("next_slot")).alias("slots"))
 
 
 def missing_timestamps(minute_bars: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def missing_timestamps(minute_bars: DataFrame) -> DataFrame:
     first, last = F.col("gap_first"), F.col("gap_last")
     return (
         _grid_days(minute_bars)
-        .select("symbol", "first_ts", F.inline("gaps"))
+        .select("symbol", "first_ts", F.inline(_gaps_in(F.col("slots"))))
         .select(
             "symbol",
             _slot_time(first).alias("gap_start"),
@@ -68,24 +67,21 @@ def missing_timestamps(minute_bars: DataFrame) -> DataFrame:
 def first_gaps(minute_bars: DataFrame, shown: int = 5) -> DataFrame:
     """Per symbol: its span, how many grid times it lacks, and the earliest `shown` of them."""
 
-    def add_length(total: Column, gap: Column) -> Column:
-        return total + gap["gap_last"] - gap["gap_first"] + 1
-
     def earliest_slots(gap: Column) -> Column:
         return F.sequence(gap["gap_first"], F.least(gap["gap_last"], gap["gap_first"] + shown - 1))
 
-    earlier_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    is_early = F.count_if(F.size("gaps") > 0).over(earlier_days) < shown
-    candidates = F.when(is_early, F.flatten(F.transform(F.slice("gaps", 1, shown), earliest_slots)))
-    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("candidates"))), 1, shown)
+    # Every day is counted by subtraction. Only the first few days with a gap are searched.
+    slots = F.col("slots")
+    missing = F.element_at(slots, -1) - slots[0] + 1 - F.size(slots)
+    days_with_gaps = F.count_if(missing > 0).over(Window.partitionBy("symbol").orderBy("day"))
+    is_early = (missing > 0) & (F.col("days_with_gaps") <= shown)
+    candidates = F.when(is_early, F.flatten(F.transform(F.slice(_gaps_in(slots), 1, shown), earliest_slots)))
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list(candidates))), 1, shown)
     return (
         _grid_days(minute_bars)
-        .withColumn("candidates", candidates)
+        .withColumn("days_with_gaps", days_with_gaps)
         .groupBy("symbol", "first_ts", "last_ts")
-        .agg(
-            F.sum(F.aggregate("gaps", F.lit(0).cast("bigint"), add_length)).alias("missing_count"),
-            F.transform(earliest, _slot_time).alias("first_missing"),
-        )
+        .agg(F.sum(missing).alias("missing_count"), F.transform(earliest, _slot_time).alias("first_missing"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,8 @@ def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
 
 
 def _with_rows_landed(lake: Lake, plan: DataFrame) -> DataFrame:
-    landed = reduce(DataFrame.union, (rows_landed(lake, dataset) for dataset in CADENCES))
     counted = F.coalesce(F.when(F.col("refreshed"), F.col("rows_landed")), F.lit(0))
-    joined = plan.join(landed, list(STATE_KEY), "left")
+    joined = plan.join(rows_landed(lake), list(STATE_KEY), "left")
     return joined.select(*STATE_KEY, "refreshed", counted.alias("rows_landed"), "last_update", "next_update")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import DEFAULT_AS_OF, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.times import instant
-from marketlake.operators.feeds import row_identity
+from marketlake.operators.feeds import count_distinct_rows, row_identity
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX
+from marketlake.operators.merge import union_evolving
 from marketlake.operators.scheduling import STATE_KEY, limit_worklist
 from marketlake.plans.bars.refresh import daily_state, merge_daily_feed, merge_minute_feed, minute_state
 from marketlake.plans.companies.documents import info_state, merge_info_feed
@@ -42,11 +43,11 @@ REFRESHES = {
 }
 
 
-def rows_landed(lake: Lake, dataset: str) -> DataFrame:
-    """Each symbol's number of distinct feed rows for a dataset."""
-    feed = REFRESHES[dataset].feed(lake, dataset)
-    rows = F.count_distinct(*row_identity(feed))
-    return feed.groupBy("symbol").agg(F.lit(dataset).alias("dataset"), rows.alias("rows_landed"))
+def rows_landed(lake: Lake) -> DataFrame:
+    """The number of distinct feed rows for each symbol and dataset."""
+    feeds = (refresh.feed(lake, name).withColumn("dataset", F.lit(name)) for name, refresh in REFRESHES.items())
+    rows = union_evolving(*(feed.select(*STATE_KEY, *row_identity(feed)) for feed in feeds))
+    return count_distinct_rows(rows, STATE_KEY, "rows_landed")
 
 
 def merge_dataset(lake: Lake, dataset: str, worklist: DataFrame) -> None:

@@ -76,9 +76,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block that reads them several times."""
+    """Cache `rows` for the length of a block that reads them several times.
+
+    The cache is filled first, as readers that run side by side would each start filling it.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
