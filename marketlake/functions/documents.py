@@ -8,26 +8,55 @@ from marketlake.functions.columns import ColumnOrName, as_column, with_computed
 # From the previous match on: whole strings and other tokens (group 1), then a bare NaN or Infinity.
 _UP_TO_NON_FINITE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!I))*+)(?:NaN|-?Infinity)'
 
+# One bracket, or everything up to the next one outside a string.
+_BRACKET_OR_REST = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++'
+
+# The variant parser refuses JSON that is nested a little deeper than this.
+_PARSER_DEPTH = 990
+READABLE_LEVELS = 2
+
+
+def _with_checksum(opening: str, text: Column, middle: str, closing: str) -> Column:
+    return F.concat(F.lit(opening), text, F.lit(middle), F.xxhash64("payload").cast("string"), F.lit(closing))
+
+
+def _within_parser_depth(text: Column) -> Column:
+    """JSON text that the variant parser can take: as it is, or else only its top levels if it is valid.
+
+    That parser is recursive. `from_json` is not where it skips a value, so it can check any depth.
+    """
+    brackets = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(bracket))) for bracket in "[{")
+    strict = {"maxNestingDepth": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    skipped = F.from_json(_with_checksum('{"value":', text, ',"checksum":', "}"), "checksum bigint", strict)
+
+    def keep_if_shallow(seen: Column, piece: Column) -> Column:
+        level = seen["level"] - piece.isin("]", "}").cast("int")
+        kept = F.when(level <= READABLE_LEVELS, F.concat(seen["kept"], piece)).otherwise(seen["kept"])
+        return F.struct((level + piece.isin("[", "{").cast("int")).alias("level"), kept.alias("kept"))
+
+    nothing = F.struct(F.lit(0).alias("level"), F.lit("").alias("kept"))
+    top = F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), nothing, keep_if_shallow)["kept"]
+    return F.when(brackets < _PARSER_DEPTH, text).when(skipped["checksum"] == F.xxhash64("payload"), top)
+
 
 def with_document(rows: DataFrame, *, allow_non_finite: bool = False) -> DataFrame:
     """Add `document`: the parsed `payload`, or null unless the whole payload is one JSON value.
 
     Spark's parser stops after the first value and ignores the rest. So the payload is parsed
     inside a list that ends with its own checksum, which is reached only if nothing lies between.
-    With `allow_non_finite`, bare `NaN` and `Infinity` are read as null.
+    With `allow_non_finite`, bare `NaN` and `Infinity` are read as null. A payload may be nested to
+    any depth; `document` serves paths of up to READABLE_LEVELS keys.
     """
     payload = F.col("payload")
-    checksum = F.xxhash64(payload)
 
     def parse_enclosed(text: Column) -> Column:
-        parts = (F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-        return F.try_parse_json(F.concat(*parts))
+        return F.try_parse_json(_with_checksum("[", _within_parser_depth(text), ",", "]"))
 
     enclosed = parse_enclosed(payload)
     if allow_non_finite:
         finite_only = F.regexp_replace(payload, _UP_TO_NON_FINITE, "$1 null ")
         enclosed = F.coalesce(enclosed, parse_enclosed(finite_only))
-    is_whole = F.try_variant_get("_enclosed", "$[1]", "bigint") == checksum
+    is_whole = F.try_variant_get("_enclosed", "$[1]", "bigint") == F.xxhash64(payload)
     document = F.when(is_whole, F.try_variant_get("_enclosed", "$[0]", "variant"))
     parsed = with_computed(rows, "_enclosed", enclosed)
     return with_computed(parsed, "document", document).drop("_enclosed")

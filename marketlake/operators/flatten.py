@@ -5,6 +5,7 @@ Spark's variant type does not keep the order of keys.
 """
 
 import json
+import re
 from collections.abc import Collection, Iterator
 from decimal import Decimal
 
@@ -33,13 +34,31 @@ PRUNED_PATHS = frozenset(
 
 _TYPE_NAMES = {str: "string", bool: "boolean", int: "number", float: "number"}
 
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:"\[\]{}]+')
+
 Leaf = str | bool | int | float
 
 
+def _load(payload: str) -> object:
+    """Valid JSON of any depth. Objects are tuples of pairs, which keeps their order and any repeated keys."""
+    try:
+        return json.loads(payload, object_pairs_hook=tuple)
+    except RecursionError:
+        unclosed = [[]]
+    for token in _TOKEN.findall(payload):
+        if token in ("[", "{"):
+            unclosed.append([])
+        elif token in ("]", "}"):
+            members = unclosed.pop()
+            unclosed[-1].append(members if token == "]" else tuple(zip(members[::2], members[1::2], strict=True)))
+        else:
+            unclosed[-1].append(json.loads(token))
+    return unclosed[0][0]
+
+
 def _leaves(payload: str, pruned: Collection[str] = ()) -> Iterator[tuple[str, Leaf]]:
     """The paths and values of the payload's `content`, last in the text first."""
-    # Objects are read as tuples of pairs, which keeps their order and any repeated keys.
-    pending = list(dict(json.loads(payload, object_pairs_hook=tuple))["content"])
+    pending = list(dict(_load(payload))["content"])
     while pending:
         path, value = pending.pop()
         if value is None or value == "" or path in pruned:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler, StringIndexer
+from pyspark.ml.feature import HashingTF, StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, WindowSpec
@@ -24,6 +24,10 @@ _RANGE_FLOOR = 0.002
 # No predicted probability is nearer to 0 or 1 than this.
 _MIN_DOUBT = 1e-6
 
+# Words are hashed into this many counts. Most stay empty, so each gets only a little smoothing.
+_WORD_BUCKETS = 1 << 16
+_SMOOTHING = 0.05
+
 
 def _last(bars: int) -> WindowSpec:
     """The symbol's bars just before the current one, so no feature sees the day it predicts."""
@@ -124,8 +128,8 @@ def propose_sectors(companies: DataFrame) -> DataFrame:
         predicted, sector = texts, F.lit(None).cast("string")
     else:
         sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
-        counter = CountVectorizer(inputCol="words", outputCol="features").fit(training)
-        model = NaiveBayes(modelType="complement").fit(counter.transform(sectors.transform(training)))
+        counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
+        model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(counter.transform(sectors.transform(training)))
         predicted = model.transform(counter.transform(texts))
         sector = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return predicted.select("symbol", "split", "sector", sector.alias("predicted_sector"))

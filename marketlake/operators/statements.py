@@ -19,9 +19,6 @@ from marketlake.operators.ordered import slice_in_order, with_neighbours
 QUARTER = ("symbol", "statement", "period_end")
 LINE = ("symbol", "statement", "frequency", "period_end", "item")
 
-# Line items become column names, and a schema has to stay small enough to plan with.
-MAX_LINE_ITEMS = 10_000
-
 
 def statement_kind(kind: str) -> str:
     """The stored name of a kind of statement given in any case."""
@@ -57,10 +54,7 @@ def upsert_statements(stored: DataFrame, incoming: DataFrame, unit: Sequence[str
 
 def line_item_columns(cells: DataFrame) -> dict[str, str]:
     """A column name for every line item in the cells, mapped to that item."""
-    found = cells.select("item").distinct().limit(MAX_LINE_ITEMS + 1).collect()
-    if len(found) > MAX_LINE_ITEMS:
-        raise ValueError(f"over {MAX_LINE_ITEMS} line items; read the statement as cells instead")
-    items = sorted(row.item for row in found)
+    items = sorted(row.item for row in cells.select("item").distinct().collect())
     names = distinct_names(items, taken=("symbol", "period_end", "item_count"))
     return dict(zip(names, items, strict=True))
 

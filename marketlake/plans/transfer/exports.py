@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import HISTORY, INCOME_STATEMENT, MINUTE_HISTORY
-from marketlake.functions.columns import named
 from marketlake.operators.statements import (
     QUARTER,
     line_item_columns,
@@ -23,7 +22,7 @@ from marketlake.operators.statements import (
 )
 from marketlake.plans.fundamentals.statements import statement_feed
 from marketlake.reader import Bound, Columns, Symbols, only_symbols, scan_daily, scan_minute
-from marketlake.session import cached
+from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.exports import export, is_parquet
 from marketlake.sources.lake import Lake
@@ -115,9 +114,6 @@ def export_financials_wide(
     lake = Lake(spark, data_dir, lake_dir)
     stored = lake.scan(tables.STATEMENTS).where(F.col("kind") == kind).drop(*tables.STATEMENTS.partitions)
     landed = reshape_statement(statement_feed(lake, kind)).accepted
-    with cached(only_symbols(upsert_statements(stored, landed, QUARTER), symbols, kind)) as cells:
-        columns = line_item_columns(cells)
-        written = _serve(lake, widen(cells, columns), target, file_format)
-    values = {item: named(name) for name, item in columns.items()}
-    shown = [values.get(item, F.lit(None).cast("double")).alias(name) for name, item in headlines.items()]
-    return written.select("symbol", "period_end", *shown, "item_count")
+    cells = checkpoint(only_symbols(upsert_statements(stored, landed, QUARTER), symbols, kind))
+    _serve(lake, widen(cells, line_item_columns(cells)), target, file_format)
+    return widen(cells, headlines)

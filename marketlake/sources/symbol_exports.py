@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.casts import cast_by_name
 from marketlake.functions.columns import distinct_names, with_computed
 from marketlake.functions.numbers import parse_integer
-from marketlake.functions.times import from_local
+from marketlake.functions.times import from_local, parse_wall_time
 from marketlake.operators.joins import join_lookup
 from marketlake.session import checkpoint
 from marketlake.sources.store_files import SYMBOL_EXPORTS, field, fits_header, scan_csv, scan_headers
@@ -15,10 +15,10 @@ from marketlake.sources.store_files import SYMBOL_EXPORTS, field, fits_header, s
 NULL_MARKER = r"\N"
 
 # A dataset's state is in the columns `<dataset>_<field>`. Despite its name, `frequency` counts rows.
-STATE_FIELDS = ("record", "last_update", "first_day", "last_day", "frequency")
+STATE_FIELDS = ("record", "last_update", "first_day", "last_day", "frequency", "next_update", "last_check", "next_check")
 
-# Header names become a schema, which has to stay small enough to plan with.
-MAX_COLUMNS = 2_000
+# The fields that were written as wall times of the exporting host.
+_HOST_TIMES = ("last_update", "next_update", "last_check", "next_check")
 
 
 def _value(name: str | Column) -> Column:
@@ -49,10 +49,8 @@ def exported_columns(files: DataFrame) -> list[str]:
         .groupBy("name")
         .agg(F.min("position").alias("position"))
         .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the exports name over {MAX_COLUMNS} columns")
     return [row.name for row in found]
 
 
@@ -89,10 +87,10 @@ def scan_state_lines(files: DataFrame) -> DataFrame:
 def long_state(lines: DataFrame, host_zone: str) -> DataFrame:
     """One typed row per line of `scan_state_lines` and dataset. Unreadable values become null.
 
-    Update times were written without an offset, on a clock in `host_zone`.
+    Update and check times were written without an offset, on a clock in `host_zone`.
     """
     typed = {name: cast_by_name(name, F.col(name)) for name in STATE_FIELDS}
-    typed["last_update"] = from_local(typed["last_update"], F.lit(host_zone))
+    typed |= {name: from_local(parse_wall_time(name), F.lit(host_zone)) for name in _HOST_TIMES}
     typed["frequency"] = parse_integer("frequency")
     rows = lines.select("symbol", "delisted", F.inline("states"))
     return rows.withColumns(typed).withColumnRenamed("frequency", "minute_rows")
