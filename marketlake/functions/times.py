@@ -19,6 +19,16 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(\.\d{1,6})?"
 _OFFSET = r"[+-]\d\d:\d\d"
 
+# The IANA zones that Java leaves out of its list, each with an equal one that it has.
+_UNLISTED_ZONES = {
+    "EST": "Etc/GMT+5",
+    "MST": "Etc/GMT+7",
+    "HST": "Etc/GMT+10",
+    "GMT+0": "UTC",
+    "GMT-0": "UTC",
+    "ROC": "Asia/Taipei",
+}
+
 
 def in_utc(moment: datetime) -> datetime:
     """The same moment in UTC; one without a zone is taken to be in UTC already."""
@@ -74,7 +84,8 @@ def _zone_names() -> str:
 
 def valid_zone(zone: ColumnOrName) -> Column:
     """The name of a known time zone; null for unknown names, on which Spark's functions raise."""
-    return F.when(F.find_in_set(zone, F.lit(_zone_names())) > 0, as_column(zone))
+    renamed = (F.when(as_column(zone) == name, known) for name, known in _UNLISTED_ZONES.items())
+    return F.coalesce(F.when(F.find_in_set(zone, F.lit(_zone_names())) > 0, as_column(zone)), *renamed)
 
 
 def local_time(moment: ColumnOrName, zone: ColumnOrName = "zone") -> Column:
