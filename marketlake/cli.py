@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from marketlake.jobs import JOBS
 from marketlake.session import build_session
@@ -22,16 +22,24 @@ def _parse_names(text: str) -> list[str]:
 
 
 # How an option is read, by the type that its job declares.
-_READERS = {datetime: datetime.fromisoformat, int: int, int | None: int, float: float, Sequence[str]: _parse_names}
+_READERS = {
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    int: int,
+    int | None: int,
+    float: float,
+    Sequence[str]: _parse_names,
+}
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    default = datetime.now(UTC) if option.name == "as_of" else option.default
+    required = option.default is option.empty
     parser.add_argument(
         f"--{option.name.replace('_', '-')}",
         type=_READERS.get(option.annotation, _parse_option),
-        default=default,
-        help="default: %(default)s",
+        default=option.default,
+        required=required,
+        help=None if required else "default: now" if option.name == "as_of" else "default: %(default)s",
     )
 
 

@@ -1,6 +1,5 @@
 """The kinds of market data that are kept, and how often each is refreshed."""
 
-from datetime import UTC, datetime
 from typing import NamedTuple
 
 HISTORY = "history"
@@ -36,7 +35,3 @@ CADENCES = {
     CASH_FLOW: Cadence(months=2),
     INCOME_STATEMENT: Cadence(months=2),
 }
-
-# Jobs take "now" as their `as_of` argument, so that a run can be repeated. Calls that leave it
-# out get this fixed time; the command line passes the current time instead.
-DEFAULT_AS_OF = datetime(2024, 3, 16, tzinfo=UTC)

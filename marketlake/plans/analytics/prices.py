@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF, HISTORY
+from marketlake.clock import now
+from marketlake.datasets import HISTORY
 from marketlake.operators import returns
 from marketlake.operators.correlation import most_correlated_peers
 from marketlake.operators.extremes import drawdowns
@@ -62,7 +63,7 @@ def apply_per_symbol(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     calculation: Calculation = smoothed_close,
     result_name: str = "smoothed_close",
     result_type: str = "double",
@@ -73,6 +74,7 @@ def apply_per_symbol(
     The calculation takes one symbol's bars as a pandas frame and returns a value of `result_type`.
     A symbol for which it raises is marked `failed`; the run is still logged as a success.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     selected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == HISTORY)
     results = calculate_per_symbol(selected, lake.read(tables.DAILY_BARS), calculation, result_name, result_type)

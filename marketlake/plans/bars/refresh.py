@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF, HISTORY, MINUTE_HISTORY
+from marketlake.clock import now
+from marketlake.datasets import HISTORY, MINUTE_HISTORY
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.functions.times import instant
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed, upsert_bars
@@ -82,13 +83,14 @@ def refresh_minute_bars(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def backfill_watched_symbols(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Bring the daily history of the symbols on the watch lists up to date, due or not.
 
     Only bars from each symbol's resume point on are merged. Returns how many bars each symbol had
     replaced and added.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     stored = lake.read(tables.DAILY_BARS)
     watched = scan_symbol_list(lake.read(tables.STORE_FILES), WATCH_LISTS)

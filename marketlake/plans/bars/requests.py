@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import BAR_DATASETS, DEFAULT_AS_OF, HISTORY, MINUTE_HISTORY
+from marketlake.clock import now
+from marketlake.datasets import BAR_DATASETS, HISTORY, MINUTE_HISTORY
 from marketlake.functions.numbers import without_nans
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import from_local, instant
@@ -57,9 +58,10 @@ def _minute_requests(plan: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def plan_minute_fetches(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Write a minute-bar request for every symbol, reaching back no further than the vendor does."""
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     plan = checkpoint(_minute_plan(lake, as_of))
     lake.replace(tables.MINUTE_REQUESTS, _minute_requests(plan, as_of))
@@ -67,12 +69,13 @@ def plan_minute_fetches(
 
 
 def answer_minute_requests(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Answer each symbol's next minute-bar request from what has landed, as the vendor would.
 
     Returns the newest version of every bar in the requested range. Nothing is merged.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     landed = screen_by_instant(bar_feed(lake, MINUTE_HISTORY)).accepted
     answers = scan_feed(_minute_requests(_minute_plan(lake, as_of), as_of), landed)

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF, HISTORY
+from marketlake.clock import now
+from marketlake.datasets import HISTORY
 from marketlake.functions.documents import string_at
 from marketlake.operators.info import from_newest_profile
 from marketlake.operators.merge import MATCHED, bulk_update
@@ -80,12 +81,13 @@ def register_symbols(
 
 
 def mark_delisted(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Flag listed symbols without a daily bar for over 30 days, in the symbol and state tables.
 
     No flag is ever removed.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     symbols, state = lake.read(tables.SYMBOLS), lake.read(tables.SYNC_STATE)
     verdicts = find_delisted(state, as_of)

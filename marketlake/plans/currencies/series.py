@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import CURRENCY, DEFAULT_AS_OF
+from marketlake.clock import now
+from marketlake.datasets import CURRENCY
 from marketlake.functions.text import CURRENCY_SUFFIX
 from marketlake.operators import fx
 from marketlake.operators.extremes import extend_extremes, running_extremes
@@ -72,9 +73,10 @@ def extend_fx_extremes(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def stale_currencies(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """List the currencies in the registry files that have gone over five days without an update."""
+    as_of = as_of or now()
     files = Lake(spark, data_dir, lake_dir).read(tables.STORE_FILES)
     return fx.stale_fx(scan_currency_registry(files), as_of)
 

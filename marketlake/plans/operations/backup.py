@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF
+from marketlake.clock import now
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import FAILED, SUCCESS, successful_starts
 from marketlake.plans.run_log import run_logged
@@ -65,13 +65,14 @@ def backup_changed_files(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
     """Back up the store's files that changed since the last successful backup.
 
     Returns the size and digest of each file as read back from the backup.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     task = partial(copy_changed_files, lake, open_backups(lake, backup_dir), as_of)
     return run_logged(lake, as_of, {FILE_BACKUP_TASK: task})[FILE_BACKUP_TASK].select(
@@ -89,13 +90,14 @@ def full_backup(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
     """Back up every file whatever the mark says, as a new backup folder needs, and try a restore.
 
     Returns per dataset how many files there are, and how many of them restore to the same bytes.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     backups, files = open_backups(lake, backup_dir), changed_files(lake.read(tables.STORE_FILES), None)
     run_logged(lake, as_of, {FILE_BACKUP_TASK: partial(backups.incremental_backup, files, as_of)})
@@ -118,13 +120,14 @@ def snapshot_tables(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
     """Write the day's full copy of the symbol, state, news and ledger tables, and count their rows.
 
     A table that fails is reported as such and does not stop the others.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     copies = copy_tables(lake, open_backups(lake, backup_dir), SNAPSHOT_TABLES, as_of)
 

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import CADENCES, DEFAULT_AS_OF
+from marketlake.clock import now
+from marketlake.datasets import CADENCES
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
 from marketlake.operators.scheduling import STATE_KEY, plan_night
@@ -58,7 +59,7 @@ def nightly_run(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
     """Refresh eight datasets for the symbols that are due, reschedule them, and back up.
@@ -69,6 +70,7 @@ def nightly_run(
 
     Returns each state row's new times, with the feed rows that were landed for it.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     finished = _finished_tasks(lake, as_of)
 

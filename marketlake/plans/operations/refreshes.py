@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.clock import now
+from marketlake.datasets import HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.times import instant
 from marketlake.operators.feeds import count_distinct_rows, row_identity
 from marketlake.operators.joins import restrict_to_worklist
@@ -69,7 +70,7 @@ def refresh_selected_symbols(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     dataset: str = HISTORY,
     rule: str = "NOT delisted",
     limit: int | None = None,
@@ -78,6 +79,7 @@ def refresh_selected_symbols(
 
     Due dates are left to the next rescheduling. Returns the selected symbols' coverage afterwards.
     """
+    as_of = as_of or now()
     if dataset not in REFRESHES:
         raise ValueError(f"cannot refresh {dataset!r}; choose from {', '.join(REFRESHES)}")
     lake = Lake(spark, data_dir, lake_dir)

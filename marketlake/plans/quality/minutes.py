@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF, MINUTE_HISTORY
+from marketlake.clock import now
+from marketlake.datasets import MINUTE_HISTORY
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import instant
 from marketlake.operators.bars import current_minutes
@@ -27,7 +28,7 @@ def audit_minute_bars(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rule: str = "*",
     sessions_only: bool = False,
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
@@ -38,6 +39,7 @@ def audit_minute_bars(
     `sessions_only` is set. The `minute_audit` table also gets each series' first missing times, and
     the run is logged.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
 
     def audit() -> None:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF
+from marketlake.clock import now
 from marketlake.functions.rules import CHECK, UPDATE, Activity
 from marketlake.functions.times import days_until
 from marketlake.operators import scheduling
@@ -32,13 +32,14 @@ def reschedule_updates(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     scope: str = "all",
 ) -> DataFrame:
     """Give fetched and new symbols their next due date, spread evenly over each dataset's cadence.
 
     `scope` is a dataset, `all` or `all_but_news`. A summary goes to `update_schedule_report`.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     return _reschedule(lake, scope, as_of, UPDATE, tables.UPDATE_SCHEDULE_REPORT)
 
@@ -48,13 +49,14 @@ def reschedule_checks(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     scope: str = "all",
 ) -> DataFrame:
     """Give checked and new symbols their next quality check, spread over each dataset's cadence.
 
     `scope` is a dataset, `all` or `all_but_news`. A summary goes to `check_schedule_report`.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     return _reschedule(lake, scope, as_of, CHECK, tables.CHECK_SCHEDULE_REPORT)
 
@@ -64,10 +66,11 @@ def promote_active_symbols(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     datasets: Sequence[str] = PROMOTABLE,
 ) -> DataFrame:
     """Make news, minute bars or both due now for heavily traded symbols and those without a date."""
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     rows = scheduling.promote_active(lake.read(tables.SYNC_STATE), datasets, as_of)
     record_state(lake, rows.where("promoted").select(*STATE_KEY, "next_update"))
@@ -75,9 +78,10 @@ def promote_active_symbols(
 
 
 def due_date_summary(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Show the coming fetch load: listed symbols per day of delay, with each dataset's summary."""
+    as_of = as_of or now()
     state = Lake(spark, data_dir, lake_dir).read(tables.SYNC_STATE)
     dated = state.where(~F.col("delisted") & F.col("next_update").isNotNull())
     planned = dated.withColumn("delay_days", days_until("next_update", as_of))
@@ -85,8 +89,9 @@ def due_date_summary(
 
 
 def freshness_report(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Report coverage, backlog and data age by dataset and exchange, with subtotals."""
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     return scheduling.freshness(lake.read(tables.SYNC_STATE), lake.read(tables.SYMBOLS), as_of)

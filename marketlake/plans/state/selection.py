@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import DEFAULT_AS_OF
+from marketlake.clock import now
 from marketlake.functions.rules import is_due
 from marketlake.operators.ledger import unfinished_work
 from marketlake.operators.requests import find_retries
@@ -29,10 +29,11 @@ def due_symbols(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     limit: int = RUN_LIMIT,
 ) -> DataFrame:
     """List the symbols that are due for each dataset, numbered in the order to fetch them."""
+    as_of = as_of or now()
     state = Lake(spark, data_dir, lake_dir).read(tables.SYNC_STATE)
     due = state.where(is_due(as_of)).select(
         "dataset", "symbol", F.col("last_update").isNull().alias("never_fetched"), "next_update"
@@ -45,7 +46,7 @@ def select_by_rule(
     data_dir: str,
     lake_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: str | Sequence[str] = DEFAULT_RULES,
     params: Mapping[str, object] | None = None,
     columns: str | Sequence[str] = ("dataset", "name"),
@@ -56,6 +57,7 @@ def select_by_rule(
     A rule is `*` or a SQL condition on the state and profile columns, `:name` parameters, and the
     named conditions `exist`, `malaysia`, `today`, `ready for update` and `ready for check`.
     """
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
 
     def selected(rule: str) -> DataFrame:
@@ -73,9 +75,10 @@ def retry_candidates(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def resume_interrupted_runs(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Write the work list for a restart: due symbols that a stopped or failed run did not fetch."""
+    as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     events, fetch_log = lake.read(tables.TASK_EVENTS), lake.read(tables.FETCH_LOG)
     remaining = unfinished_work(events, fetch_log, lake.read(tables.SYNC_STATE), as_of)

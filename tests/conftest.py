@@ -6,9 +6,22 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from marketlake import clock
 from marketlake.session import build_session
 from tests.awkward import AwkwardMarket
-from tests.landing import Landing
+from tests.landing import Landing, utc
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_time() -> None:
+    """Jobs run at the moment at which the sample data was taken."""
+    clock.pin(utc("2024-03-16"))
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +39,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
