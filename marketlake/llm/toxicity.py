@@ -86,19 +86,24 @@ def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, width: int) ->
 
 
 class ToxicityModel(NamedTuple):
-    """Cue terms with their weights, and the thresholds between the ascending `grades`."""
+    """Cue terms with their weights, and the thresholds between the ascending `grades`.
+
+    A text gets the highest grade that it reaches with the probability `confidence`. That is below a half,
+    because a toxic text left in a corpus costs more than a clean one lost.
+    """
 
     cues: Vocabulary
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    confidence: float = 0.3
 
     def __call__(self, column: pa.Array) -> pa.Array:
         scores = term_features(column, self.cues).dot(self.weights)
         exceeds = sigmoid(scores[:, None] - self.thresholds)
-        median = self.grades[(exceeds >= 0.5).sum(axis=1)]
+        grade = self.grades[(exceeds >= self.confidence).sum(axis=1)]
         severity = self.grades[0] + (exceeds * np.diff(self.grades)).sum(axis=1)
-        return record(expected_severity=severity, grade=median, toxic=median > 0)
+        return record(expected_severity=severity, grade=grade, toxic=grade > 0)
 
 
 def _features_of(texts: pa.Array, cues: Vocabulary) -> SparseRows:
@@ -138,11 +143,11 @@ def _rating(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def rate_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `doc_id`, `expected_severity`, median `grade`, and `toxic`: whether that grade is above 0.
+    """Each row's `doc_id`, `expected_severity`, `grade`, and `toxic`: whether that grade is above 0.
 
-    A null or empty text is rated like any text without cues, and a long one is read whole. A score
-    exactly at a threshold takes the higher grade. Repeated rows and rows with a null id are each rated;
-    no rows give no rows.
+    A null or empty text is rated like any text without cues, and a long one is read whole. A text on the
+    border of two grades takes the higher. Repeated rows and rows with a null id are each rated; no rows
+    give no rows.
     """
     return per_document(docs, _rating(docs, model))
 
