@@ -9,6 +9,8 @@ import json
 import os
 import re
 import string
+from array import array
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import islice
 from pathlib import Path
@@ -53,6 +55,12 @@ _KINDS = byte_kinds(
 )
 _FIRST_COMBINING_BYTE = 0xCC
 
+# In UTF-8, U+00C0 to U+00FF start with this byte, and all are letters but the two that end in these.
+_LATIN_LEAD, _TIMES, _DIVIDED_BY = 0xC3, 0x97, 0xB7
+
+# A run of these letters is one pre-token, and normalising leaves it as it is.
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+
 
 def _always_cut(left: int, right: int) -> bool:
     """Whether a word-level tokenizer parts bytes of these kinds, whatever stands around them."""
@@ -104,12 +112,21 @@ class CachingTokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def _byte_spelling(self) -> dict[int, str]:
+        """How the tokenizer's model spells each of the small letters."""
+        spell = self._library.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): spell(letter)[0][0] for letter in _SMALL_LETTERS}
+
     def pre_tokens(self, column: pa.Array) -> Words:
-        """Cut the texts where the tokenizer is sure to. Cuts beside non-ASCII characters are left to it."""
+        """Cut the texts where the tokenizer is sure to. Cuts beside characters beyond Latin-1 are left to it."""
         texts = Texts(column)
         if not self._word_level:
             return Words(texts.raw, texts.offsets, texts.offsets[:-1], texts.offsets[1:] - 1)
         data, kinds = np.frombuffer(texts.raw, np.uint8), texts.classify(_KINDS)
+        latin = np.flatnonzero(data == _LATIN_LEAD)
+        latin = latin[(data[latin + 1] != _TIMES) & (data[latin + 1] != _DIVIDED_BY)]
+        kinds[latin] = kinds[latin + 1] = _LETTER
         cuts = np.frombuffer(bytearray(np.roll(kinds, 1) * 16 + kinds).translate(_CUTS), bool)
         folded = np.frombuffer(bytearray(texts.raw.lower()), np.uint8)
         # A capital and a small letter may compose differently with the accent that follows.
@@ -123,12 +140,14 @@ class CachingTokenizer:
         filled = np.flatnonzero(kinds[edges] != _SPACE)
         return Words(folded.tobytes(), texts.offsets, edges[filled], edges[filled + 1])
 
-    def _ask_library(self, pieces: list[bytes]) -> list[bytes]:
-        spelled = [piece.decode() for piece in pieces]
-        encoding = self._library.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<i4").tobytes()
-        edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
-        return [packed[start:end] for start, end in zip(edges, edges[1:], strict=False)]
+    def _ask_library(self, pieces: list[bytes]) -> Iterator[list[int]]:
+        """The ids of each piece. Plain words skip the library's normalising and cutting, which cost the most."""
+        library, model = self._library, self._library.model
+        for piece in map(bytes.decode, pieces):
+            if self._word_level and not piece.strip(_SMALL_LETTERS):
+                yield [token.id for token in model.tokenize(piece.translate(self._byte_spelling))]
+            else:
+                yield library.encode(piece, add_special_tokens=False).ids
 
     def look_up(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pre-tokens end to end, and how many each has.
@@ -139,13 +158,11 @@ class CachingTokenizer:
             self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
         packed = list(map(self._cache.get, pieces))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), 512):
-            places = missing[first : first + 512]
-            for place, ids in zip(places, self._ask_library([pieces[place] for place in places]), strict=True):
-                packed[place] = ids
-                if len(pieces[place]) <= CACHED_BYTES:
-                    self._cache[pieces[place]] = ids
-        return np.frombuffer(b"".join(packed), "<i4"), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        for place, ids in zip(missing, self._ask_library([pieces[place] for place in missing]), strict=True):
+            packed[place] = array("i", ids).tobytes()
+            if len(pieces[place]) <= CACHED_BYTES:
+                self._cache[pieces[place]] = packed[place]
+        return np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
