@@ -108,6 +108,11 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """A count of calendar months, so that their distance is a difference."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds from one instant to another."""
     return F.unix_micros(end) - F.unix_micros(start)

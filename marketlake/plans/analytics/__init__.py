@@ -10,6 +10,7 @@ from marketlake.plans.analytics.prices import (
     aligned_price_panel,
     all_time_extremes,
     apply_per_symbol,
+    backtest_momentum,
     rolling_return_stats,
     sector_leaders,
     symbol_correlations,
@@ -19,6 +20,7 @@ __all__ = [
     "aligned_price_panel",
     "all_time_extremes",
     "apply_per_symbol",
+    "backtest_momentum",
     "classify_sectors",
     "cluster_symbols",
     "forecast_daily_range",

@@ -11,6 +11,7 @@ from marketlake.operators import returns
 from marketlake.operators.correlation import most_correlated_peers
 from marketlake.operators.extremes import drawdowns
 from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.momentum import momentum_members, portfolio_performance
 from marketlake.operators.per_symbol import Calculation, calculate_per_symbol, smoothed_close
 from marketlake.operators.symbols import classified_by
 from marketlake.plans.run_log import run_logged
@@ -38,6 +39,14 @@ def aligned_price_panel(spark: SparkSession, data_dir: str, lake_dir: str | None
     return returns.align_to_trading_days(lake.read(tables.DAILY_BARS), lake.read(tables.SYMBOLS))
 
 
+def backtest_momentum(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, lookback_months: int = 3, portfolios: int = 5
+) -> DataFrame:
+    """Backtest monthly rebalanced momentum portfolios over all histories, delisted symbols included."""
+    history = Lake(spark, data_dir, lake_dir).read(tables.DAILY_BARS)
+    return portfolio_performance(momentum_members(history, lookback_months, portfolios))
+
+
 def sector_leaders(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, leaders: int = 10
 ) -> DataFrame:
