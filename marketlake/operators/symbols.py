@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.datasets import HISTORY
+from marketlake.datasets import CADENCES, HISTORY, NEWS
 from marketlake.functions.columns import is_true
 from marketlake.functions.text import initial
 from marketlake.functions.times import instant, valid_zone
@@ -90,6 +90,18 @@ def register_history(state: DataFrame, listed: DataFrame, due: datetime) -> Data
     return set_delisted(planned, listed, False)
 
 
+def missing_state(state: DataFrame, symbols: DataFrame, as_of: datetime) -> DataFrame:
+    """The state rows that known symbols lack. Those of listed symbols, and all for news, are due at once.
+
+    A symbol is delisted if any of its state rows says so; the symbol table only decides where none says.
+    """
+    claims = state.groupBy("symbol").agg(F.bool_or("delisted").alias("claimed"), F.collect_set("dataset").alias("has"))
+    known = claims.join(symbols.select("symbol", "delisted"), "symbol", "full")
+    lacking = F.array_except(F.lit(list(CADENCES)), F.coalesce("has", F.array()))
+    rows = known.select("symbol", F.explode(lacking).alias("dataset"), F.coalesce("claimed", "delisted").alias("delisted"))
+    return rows.withColumn("next_update", F.when(~F.col("delisted") | (F.col("dataset") == NEWS), instant(as_of)))
+
+
 def find_delisted(state: DataFrame, as_of: datetime) -> DataFrame:
     """Each symbol's daily-history state, with whether its silence makes it `newly_delisted`."""
     is_silent = F.col("last_day") < instant(as_of - DELISTING_SILENCE)

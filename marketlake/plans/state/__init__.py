@@ -7,7 +7,7 @@ from marketlake.plans.state.due_dates import (
     reschedule_checks,
     reschedule_updates,
 )
-from marketlake.plans.state.recording import record_bar_coverage, record_fetch_status
+from marketlake.plans.state.recording import complete_symbol_state, record_bar_coverage, record_fetch_status
 from marketlake.plans.state.selection import (
     due_symbols,
     resume_interrupted_runs,
@@ -16,6 +16,7 @@ from marketlake.plans.state.selection import (
 )
 
 __all__ = [
+    "complete_symbol_state",
     "due_date_summary",
     "due_symbols",
     "freshness_report",

@@ -1,13 +1,18 @@
 """Bringing the state table in line with what is stored and what was fetched."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.clock import now
 from marketlake.datasets import HISTORY, INFO, MINUTE_HISTORY, NEWS
 from marketlake.operators.coverage import daily_coverage, minute_coverage
 from marketlake.operators.info import filled_profiles
+from marketlake.operators.merge import union_evolving
 from marketlake.operators.requests import fetch_status
 from marketlake.operators.scheduling import STATE_KEY
+from marketlake.operators.symbols import missing_state
 from marketlake.plans.steps import record_state, state_of
 from marketlake.session import checkpoint
 from marketlake.sources import tables
@@ -38,3 +43,19 @@ def record_fetch_status(spark: SparkSession, data_dir: str, lake_dir: str | None
     status = checkpoint(fetch_status(state_of(lake, INFO, NEWS), attempts, profiles.union(articles)))
     record_state(lake, status.where("fetched").drop("fetched"))
     return status
+
+
+def complete_symbol_state(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Give every symbol its missing state rows, so that a new one becomes due for all eight datasets.
+
+    Run it after a registration. Existing rows are not changed. Returns all rows, marking the `added` ones.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    state = lake.read(tables.SYNC_STATE)
+    missing = checkpoint(missing_state(state, lake.read(tables.SYMBOLS), as_of or now()))
+    if not missing.isEmpty():
+        lake.publish(lake.stage_append(tables.SYNC_STATE, missing))
+    marked = union_evolving(state.withColumn("added", F.lit(False)), missing.withColumn("added", F.lit(True)))
+    return marked.select(*STATE_KEY, "added", "delisted", "record", "last_update", "next_update")
