@@ -1,7 +1,7 @@
 """Plain-SQL definitions of what the jobs return, for checking them with DuckDB.
 
 A job's definition is the `.sql` file of its name beside its code. Definitions read the landed
-tables by name, and may use the shared views in `plans/views`.
+tables by name, and may use the shared views in `plans/views` and the definitions of the refreshes.
 """
 
 import re
@@ -10,6 +10,7 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 _VIEWS = {path.stem: path for path in sorted(_PACKAGE.glob("plans/views/*.sql"))}
 _DEFINITIONS = {path.stem: path for path in sorted(_PACKAGE.rglob("*.sql")) if path.stem not in _VIEWS}
+_VIEWS |= {name: path for name, path in _DEFINITIONS.items() if name.startswith("refresh_")}
 
 
 def defined_jobs() -> list[str]:

@@ -16,6 +16,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite_or_null(value: ColumnOrName) -> Column:
+    """Treat NaN and the infinities as missing."""
+    return F.when(F.abs(value) < INFINITY, as_column(value))
+
+
 def without_nans(rows: DataFrame) -> DataFrame:
     """Apply `nan_to_null` to every double column."""
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
@@ -29,8 +34,7 @@ def is_positive(value: ColumnOrName) -> Column:
 
 def coerce_numeric(text: ColumnOrName) -> Column:
     """Text, padded or not, as a finite decimal number; null for anything else."""
-    number = cast_if_shaped(text, _DECIMAL, "double")
-    return F.when(F.abs(number) < INFINITY, number)
+    return finite_or_null(cast_if_shaped(text, _DECIMAL, "double"))
 
 
 def parse_integer(text: ColumnOrName) -> Column:

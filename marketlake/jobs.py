@@ -23,3 +23,6 @@ SUBJECTS = (operations, bars, currencies, fundamentals, companies, news, state,
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+
+# These have nothing to work on in a data folder alone: they need a lake, a backup or a folder of files.
+MAINTENANCE_JOBS = frozenset({"backup_lake", "restore_lake", "recover_live_tables", "import_store_folder"})

@@ -9,7 +9,7 @@ from marketlake.functions.prices import BAR_VALUES, encode_adj_close
 from marketlake.functions.times import parse_date, parse_instant, written_date
 from marketlake.operators.feeds import FETCH, Screened, screen
 from marketlake.operators.joins import restrict_to_worklist
-from marketlake.operators.merge import ARRIVAL, MATCHED, keep_latest, update_from, upsert
+from marketlake.operators.merge import ARRIVAL, MATCHED, keep_latest, update_from
 
 DAILY_KEY = ("symbol", "bar_date")
 MINUTE_KEY = ("symbol", "ts")
@@ -75,10 +75,9 @@ def clean_minute_feed(feed: DataFrame) -> Screened:
     return Screened(bars, screen_by_instant(feed).rejected)
 
 
-def upsert_bars(stored: DataFrame, incoming: DataFrame, time_key: str) -> DataFrame:
-    """One bar per symbol and time: the newest version, whole. Bars without a time are left out."""
-    timed = without_nans(stored).where(F.col(time_key).isNotNull())
-    return upsert(timed, incoming, ("symbol", time_key))
+def timed_bars(stored: DataFrame, time_key: str) -> DataFrame:
+    """Stored bars as a merge keeps them: with NaN as null, and only those that have a time."""
+    return without_nans(stored).where(F.col(time_key).isNotNull())
 
 
 def current_minutes(minute_bars: DataFrame, values: tuple[str, ...]) -> DataFrame:

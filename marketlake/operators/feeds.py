@@ -36,15 +36,18 @@ def fetch_times(feed: DataFrame, *keys: str | Column) -> DataFrame:
     return feed.groupBy(*keys).agg(F.max("fetched_at").alias("last_update"))
 
 
-def latest_fetch_status(feed: DataFrame, has_content: Column) -> DataFrame:
-    """Per symbol: whether its newest fetch had content (`record`), and when (`last_update`)."""
-    row = F.struct("batch_id", has_content.alias("record"), F.col("fetched_at").alias("last_update"))
-    newest = feed.groupBy("symbol").agg(F.max(row).alias("newest"))
-    return newest.select("symbol", "newest.record", "newest.last_update")
-
-
-def count_distinct_rows(feed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per key, the feed's rows without their copies. Rows set one bit each, so 64 are shuffled as one."""
-    position = F.coalesce("seq", F.lit(0))
-    words = feed.groupBy(*keys, "batch_id", word_number(position)).agg(F.bit_or(bit_in_word(position)).alias("bits"))
-    return words.groupBy(*keys).agg(F.sum(F.bit_count("bits")).alias(name))
+def list_fetches(feed: DataFrame) -> DataFrame:
+    """Each `dataset`'s fetches, with their `row_count` without copies, their `last_seq` and their time."""
+    position = F.coalesce("seq", F.lit(0)) if "seq" in feed.columns else F.lit(0).cast("bigint")
+    fetched_at = F.max("fetched_at").alias("fetched_at")
+    words = feed.groupBy("dataset", *FETCH, word_number(position)).agg(
+        F.bit_or(bit_in_word(position)).alias("bits"), F.max(position).alias("last_seq"), fetched_at
+    )
+    return words.groupBy("dataset", *FETCH).agg(
+        F.sum(F.bit_count("bits")).alias("row_count"), F.max("last_seq").alias("last_seq"), fetched_at
+    )
+
+
+def latest_fetch() -> Column:
+    """An aggregate over `list_fetches`: the `batch_id` and `row_count` of the newest one, as `latest`."""
+    return F.max(F.struct("batch_id", "row_count")).alias("latest")

@@ -27,21 +27,33 @@ def _slot_time(slot: Column) -> Column:
     return F.timestamp_micros(F.unix_micros("first_ts") + slot * MICROS_PER_MINUTE)
 
 
-def _grid_days(minute_bars: DataFrame) -> DataFrame:
+def minute_days(minute_bars: DataFrame, *figures: Column) -> DataFrame:
+    """The distinct `minutes` since 1970, and any further figures, per symbol, day and `phase`.
+
+    A time's phase is how far it lies past a whole minute. Rows without a time form a group of their own.
+    """
+    micros = F.unix_micros("ts")
+    minute, phase = floor_div(micros, MICROS_PER_MINUTE), F.pmod(micros, F.lit(MICROS_PER_MINUTE))
+    days = minute_bars.groupBy("symbol", floor_div(minute, MINUTES_PER_DAY).alias("day"), phase.alias("phase"))
+    return days.agg(F.sort_array(F.collect_set(minute)).alias("minutes"), *figures)
+
+
+def _grid_days(days: DataFrame) -> DataFrame:
     """Per symbol and day of its grid, the filled `slots` of that day and the next filled one.
 
     A symbol's grid runs in whole minutes from its `first_ts` to its `last_ts`. Times off the grid
     fill no slot.
     """
-    times = minute_bars.select("symbol", "ts").dropna()
-    spans = times.groupBy("symbol").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    elapsed = micros_between("first_ts", "ts")
+
+    def time_at(place: int) -> Column:
+        return F.timestamp_micros(F.element_at("minutes", place) * MICROS_PER_MINUTE + F.col("phase"))
+
+    days, start = days.where(F.col("day").isNotNull()), F.unix_micros("first_ts")
+    spans = days.groupBy("symbol").agg(F.min(time_at(1)).alias("first_ts"), F.max(time_at(-1)).alias("last_ts"))
     days = (
-        join_lookup(times, spans, ["symbol"])
-        .where(elapsed % MICROS_PER_MINUTE == 0)
-        .withColumn("slot", floor_div(elapsed, MICROS_PER_MINUTE))
-        .groupBy(*spans.columns, floor_div(F.col("slot"), MINUTES_PER_DAY).alias("day"))
-        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+        join_lookup(days, spans.withColumn("first_minute", floor_div(start, MICROS_PER_MINUTE)), ["symbol"])
+        .where((start - F.col("phase")) % MICROS_PER_MINUTE == 0)
+        .withColumn("slots", F.transform("minutes", lambda minute: minute - F.col("first_minute")))
     )
     next_filled = F.lead(F.col("slots")[0]).over(Window.partitionBy("symbol").orderBy("day"))
     past_the_end = floor_div(micros_between("first_ts", "last_ts"), MICROS_PER_MINUTE) + 1
@@ -49,11 +61,11 @@ def _grid_days(minute_bars: DataFrame) -> DataFrame:
     return closed.select(*spans.columns, "day", F.concat("slots", F.array("next_slot")).alias("slots"))
 
 
-def missing_timestamps(minute_bars: DataFrame) -> DataFrame:
-    """Every stretch of grid times that a symbol lacks, nights and weekends included."""
+def missing_timestamps(days: DataFrame) -> DataFrame:
+    """Every stretch of grid times that a symbol's `minute_days` lack, nights and weekends included."""
     first, last = F.col("gap_first"), F.col("gap_last")
     return (
-        _grid_days(minute_bars)
+        _grid_days(days)
         .select("symbol", "first_ts", F.inline(_gaps_in(F.col("slots"))))
         .select(
             "symbol",
@@ -64,8 +76,8 @@ def missing_timestamps(minute_bars: DataFrame) -> DataFrame:
     )
 
 
-def first_gaps(minute_bars: DataFrame, shown: int = 5) -> DataFrame:
-    """Per symbol: its span, how many grid times it lacks, and the earliest `shown` of them."""
+def first_gaps(days: DataFrame, shown: int = 5) -> DataFrame:
+    """Per symbol of `minute_days`: its span, how many grid times it lacks, and the earliest `shown` of them."""
 
     def earliest_slots(gap: Column) -> Column:
         return F.sequence(gap["gap_first"], F.least(gap["gap_last"], gap["gap_first"] + shown - 1))
@@ -78,7 +90,7 @@ def first_gaps(minute_bars: DataFrame, shown: int = 5) -> DataFrame:
     candidates = F.when(is_early, F.flatten(F.transform(F.slice(_gaps_in(slots), 1, shown), earliest_slots)))
     earliest = F.slice(F.sort_array(F.flatten(F.collect_list(candidates))), 1, shown)
     return (
-        _grid_days(minute_bars)
+        _grid_days(days)
         .withColumn("days_with_gaps", days_with_gaps)
         .groupBy("symbol", "first_ts", "last_ts")
         .agg(F.sum(missing).alias("missing_count"), F.transform(earliest, _slot_time).alias("first_missing"))

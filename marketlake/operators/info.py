@@ -30,11 +30,17 @@ def filled_profiles(feed: DataFrame) -> DataFrame:
     return parse_profiles(feed).where(is_filled_object())
 
 
-def clean_info_feed(feed: DataFrame) -> Screened:
+def inspect_profiles(feed: DataFrame) -> DataFrame:
+    """Add whether each payload is a JSON object (`is_object`), and one with keys (`is_filled`)."""
+    return parse_profiles(feed).withColumns({"is_object": is_object(), "is_filled": is_filled_object()}).drop("document")
+
+
+def screen_profiles(inspected: DataFrame) -> Screened:
     """The profiles to archive, by month of the fetch. An empty object is no error, just no news."""
-    objects, rejected = screen(parse_profiles(feed), feed, is_object(), "not a JSON object")
+    raw = inspected.drop("is_object", "is_filled")
+    objects, rejected = screen(inspected, raw, F.col("is_object"), "not a JSON object")
     dated = objects.withColumns({"year": F.year("fetched_at"), "month": F.month("fetched_at")})
-    profiles = dated.where(is_filled_object()).select(*ARCHIVE_KEY, "batch_id", "payload")
+    profiles = dated.where("is_filled").select(*ARCHIVE_KEY, "batch_id", "payload")
     return Screened(profiles, rejected)
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A list of short keys with at most this many rows takes some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that a hot key of `rows` is split over many tasks. Key types must agree.
@@ -22,3 +25,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def restrict_to_worklist(rows: DataFrame, worklist: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The rows whose key is listed. A list can be as long as the market, so Spark sizes the join."""
     return join_lookup(rows, worklist.select(*keys), keys, "left_semi").select(*rows.columns)
+
+
+def within_span_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows from the least to the greatest `column` of `other`, as a filter that a scan can use."""
+    least, greatest = other.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))

@@ -70,6 +70,13 @@ def replace_rows(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]
     return unseen(stored, replacements, keys).unionByName(replacements)
 
 
+def overlay(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the incoming rows that are new, and copy the non-null values of the others into the stored ones."""
+    names = [name for name in incoming.columns if name not in keys]
+    joined = stored.join(incoming.select(*keys, F.struct(*names).alias("_new")), list(keys), "full")
+    return joined.withColumns({name: F.coalesce(F.col("_new")[name], name) for name in names}).drop("_new")
+
+
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
     """Set columns in the rows where `condition` is true, judged before any of them changes."""
     return rows.withColumns(

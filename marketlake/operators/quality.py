@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import is_true, with_computed
 from marketlake.functions.numbers import bit_in_word, coerce_numeric, nan_to_null, word_number
 from marketlake.functions.times import parse_instant
+from marketlake.operators.gaps import minute_days
 
 # The vendor columns that every bar should have arrived with.
 REQUIRED_COLUMNS = ("Open", "High", "Low", "Close", "Adj Close", "Volume")
@@ -22,7 +23,7 @@ def _lacks(column: str) -> Column:
 def audit_checks() -> dict[str, Column]:
     """Each status with the condition on a series' findings that earns it. The first one wins."""
     return {
-        "DAMAGED": F.col("row_count") == 0,
+        "DAMAGED": F.col("in_damaged_file") | (F.col("row_count") == 0),
         "WRONG FORMAT": F.col("timed_rows") < F.col("row_count"),
         "MISSING": F.col("missing_count") > 0,
         "DUPLICATE": F.col("distinct_times") < F.col("timed_rows"),
@@ -33,25 +34,34 @@ def audit_checks() -> dict[str, Column]:
     }
 
 
-def audit_status(
-    expected: DataFrame, minute_bars: DataFrame, gaps: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
-) -> DataFrame:
-    """The `status` of each expected symbol's minute series, with its size and first missing times.
-
-    `gaps` gives each symbol's `missing_count` and `first_missing`.
-    """
+def daily_findings(minute_bars: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """`minute_days` with all else that an audit needs, so that the bars are read once."""
     lacks_any = F.array_contains(F.array(F.lit(False), *map(_lacks, required)), True)
-    findings = minute_bars.groupBy("symbol").agg(
+    return minute_days(
+        minute_bars,
         F.count("*").alias("row_count"),
-        F.count("ts").alias("timed_rows"),
-        F.count_distinct("ts").alias("distinct_times"),
         F.bool_or(lacks_any).alias("lacks_column"),
         F.min("adj_close").alias("lowest_adj_close"),
         F.min("volume").alias("lowest_volume"),
     )
+
+
+def audit_status(expected: DataFrame, days: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The `status` of each expected symbol's minute series, with its size and first missing times.
+
+    `expected` says whether a symbol is `in_damaged_file`, `days` are the `daily_findings`, and `gaps`
+    gives each symbol's `missing_count` and `first_missing`.
+    """
+    findings = days.groupBy("symbol").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.when(F.col("day").isNull(), 0).otherwise(F.col("row_count"))).alias("timed_rows"),
+        F.sum(F.size("minutes")).alias("distinct_times"),
+        F.bool_or("lacks_column").alias("lacks_column"),
+        *(F.min(name).alias(name) for name in ("lowest_adj_close", "lowest_volume")),
+    )
     status = F.coalesce(*(F.when(applies, name) for name, applies in audit_checks().items()))
     return (
-        expected.select("symbol")
+        expected.select("symbol", "in_damaged_file")
         .join(findings, "symbol", "left")
         .join(gaps, "symbol", "left")
         .fillna({"row_count": 0})

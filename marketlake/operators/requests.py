@@ -27,7 +27,9 @@ MAX_ATTEMPTS = 3
 _FOREVER = 2**63 - 1
 
 
-def as_requests(rows: DataFrame, dataset: str, start: Column | None = None, end: Column | None = None) -> DataFrame:
+def as_requests(
+    rows: DataFrame, dataset: str | Column, start: Column | None = None, end: Column | None = None
+) -> DataFrame:
     """One request per row, from `start` up to but excluding `end`. No bounds mean a full reload."""
     return rows.select(
         "symbol",
@@ -37,6 +39,11 @@ def as_requests(rows: DataFrame, dataset: str, start: Column | None = None, end:
     )
 
 
+def full_reload_requests(keys: DataFrame) -> DataFrame:
+    """A request without bounds for each symbol and dataset."""
+    return as_requests(keys, F.col("dataset"))
+
+
 def zero_close_requests(daily_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """A one-day refetch for each bar that closed at zero."""
     broken = with_zone(zero_closes(daily_bars), symbols)

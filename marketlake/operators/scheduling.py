@@ -94,17 +94,15 @@ def promote_active(state: DataFrame, datasets: Sequence[str], as_of: datetime) -
 
 
 def plan_night(state: DataFrame, as_of: datetime) -> DataFrame:
-    """Every state row's times after a night: due rows are `refreshed`, then all are rescheduled.
+    """Every state row's times after a night: due rows are `refreshed`, then spread over their cadence.
 
-    News is promoted by trading activity; the other datasets are spread over their cadence.
+    News is left to `promote_active`, which needs the trading activity that the night is yet to merge.
     """
     refreshed = is_true(F.col("dataset").isin(*CADENCES) & is_due(as_of))
     marked = state.withColumn("refreshed", refreshed)
     fetched = update_where(marked, F.col("refreshed"), {"last_update": instant(as_of)})
-    promoted = promote_active(fetched, [NEWS], as_of).select(*STATE_KEY, "next_update")
-    spread = spread_due_dates(fetched, SCOPES["all_but_news"], as_of).select(*promoted.columns)
-    planned = update_state(fetched, promoted.union(spread))
-    return planned.select(*STATE_KEY, "refreshed", "last_update", "next_update")
+    spread = spread_due_dates(fetched, SCOPES["all_but_news"], as_of).select(*STATE_KEY, "next_update")
+    return update_state(fetched, spread).select(*STATE_KEY, "refreshed", "last_update", "next_update")
 
 
 def delay_histogram(planned: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Merging landed daily and minute bars into the stored series."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -10,22 +11,36 @@ from marketlake.clock import now
 from marketlake.datasets import HISTORY, MINUTE_HISTORY
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.functions.times import instant
-from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed, upsert_bars
+from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed, timed_bars
 from marketlake.operators.coverage import daily_coverage, minute_coverage
-from marketlake.operators.feeds import Screened, fetch_times
+from marketlake.operators.feeds import Screened
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.requests import daily_resume_point, from_resume_point
-from marketlake.operators.scheduling import STATE_KEY
-from marketlake.plans.steps import bar_feed, record_state, stage_quarantine
+from marketlake.plans.fetches import Refresh, refresh_incrementally
+from marketlake.plans.steps import bar_feed, narrow_to, record_state, stage_quarantine
 from marketlake.session import checkpoint
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Staged
 from marketlake.sources.store_files import WATCH_LISTS, scan_symbol_list
 
 
+def stage_daily_bars(lake: Lake, bars: DataFrame) -> Staged:
+    """Upsert daily bars: the newest version of each wins whole."""
+    return lake.stage_upsert(tables.DAILY_BARS, bars, partial(timed_bars, time_key="bar_date"))
+
+
+def minute_stagers(lake: Lake, bars: DataFrame) -> list[Callable[[], Staged]]:
+    """The steps that upsert minute bars. The first merge also quarantines the stored bars without a time."""
+    stagers = [partial(lake.stage_upsert, tables.MINUTE_BARS, bars, partial(timed_bars, time_key="ts"))]
+    if not lake.is_published(tables.MINUTE_BARS):
+        timeless = lake.read(tables.MINUTE_BARS).where(F.col("ts").isNull()).withColumn("reason", F.lit("no time"))
+        stagers.append(partial(lake.stage, tables.REJECTED_STORED_MINUTES, timeless))
+    return stagers
+
+
 def _store_daily_bars(lake: Lake, bars: Screened) -> None:
     lake.publish_together(
-        lambda: lake.stage_merge(tables.DAILY_BARS, bars.accepted, partial(upsert_bars, time_key="bar_date")),
+        lambda: stage_daily_bars(lake, bars.accepted),
         lambda: stage_quarantine(lake, tables.REJECTED_DAILY_BARS, bars.rejected),
     )
 
@@ -38,24 +53,26 @@ def merge_daily_feed(lake: Lake, feed: DataFrame) -> None:
 def merge_minute_feed(lake: Lake, feed: DataFrame) -> None:
     """Clean whole fetches of minute bars, upsert them, and quarantine the unreadable rows."""
     bars, rejected = clean_minute_feed(feed)
-    lake.publish_together(
-        lambda: lake.stage_merge(tables.MINUTE_BARS, bars, partial(upsert_bars, time_key="ts")),
-        lambda: stage_quarantine(lake, tables.REJECTED_MINUTE_BARS, rejected),
-    )
+    quarantine = partial(stage_quarantine, lake, tables.REJECTED_MINUTE_BARS, rejected)
+    lake.publish_together(*minute_stagers(lake, bars), quarantine)
 
 
 def daily_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys what the stored daily bars cover."""
-    covered = daily_coverage(fetched, lake.read(tables.DAILY_BARS), lake.read(tables.SYMBOLS))
-    return covered.drop("row_count")
+    bars = narrow_to(lake.scan(tables.DAILY_BARS), fetched)
+    return daily_coverage(fetched, bars, lake.read(tables.SYMBOLS)).drop("row_count")
 
 
 def minute_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys what the stored minute bars cover."""
-    covered = minute_coverage(fetched, lake.read(tables.MINUTE_BARS))
+    covered = minute_coverage(fetched, narrow_to(lake.scan(tables.MINUTE_BARS), fetched))
     return covered.withColumnRenamed("row_count", "minute_rows")
 
 
+DAILY_REFRESH = Refresh(tables.DAILY_BARS, merge_daily_feed, daily_state)
+MINUTE_REFRESH = Refresh(tables.MINUTE_BARS, merge_minute_feed, minute_state)
+
+
 def refresh_daily_bars(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge landed daily bars into the stored history, and record each symbol's coverage.
 
@@ -63,9 +80,7 @@ def refresh_daily_bars(spark: SparkSession, data_dir: str, lake_dir: str | None
     stored bar whole. Returns the merged table.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    feed = bar_feed(lake, HISTORY)
-    merge_daily_feed(lake, feed)
-    record_state(lake, daily_state(lake, fetch_times(feed, *STATE_KEY)))
+    refresh_incrementally(lake, bar_feed(lake, HISTORY), HISTORY, DAILY_REFRESH)
     return lake.read(tables.DAILY_BARS).select(*DAILY_KEY, *BAR_VALUES)
 
 
@@ -76,9 +91,7 @@ def refresh_minute_bars(spark: SparkSession, data_dir: str, lake_dir: str | None
     replaces the stored bar whole. Returns the merged table.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    feed = bar_feed(lake, MINUTE_HISTORY)
-    merge_minute_feed(lake, feed)
-    record_state(lake, minute_state(lake, fetch_times(feed, *STATE_KEY)))
+    refresh_incrementally(lake, bar_feed(lake, MINUTE_HISTORY), MINUTE_HISTORY, MINUTE_REFRESH)
     return lake.read(tables.MINUTE_BARS).select(*MINUTE_KEY, *BAR_VALUES)
 
 

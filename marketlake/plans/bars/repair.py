@@ -1,10 +1,9 @@
 """Finding and mending faults in the stored daily history."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.datasets import HISTORY
+from marketlake.functions.numbers import without_nans
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.operators.bars import DAILY_KEY, dedupe_by_value, replace_zero_closes
 from marketlake.operators.merge import replace_rows
@@ -26,8 +25,12 @@ def repair_zero_close(spark: SparkSession, data_dir: str, lake_dir: str | None =
     repaired = checkpoint(replace_zero_closes(stored, bar_feed(lake, HISTORY)))
     replacements = repaired.where("replaced").drop("replaced")
     requests = zero_close_requests(stored, lake.read(tables.SYMBOLS))
+
+    def swap(bars: DataFrame) -> DataFrame:
+        return replace_rows(without_nans(bars), replacements, DAILY_KEY)
+
     lake.publish_together(
-        lambda: lake.stage_merge(tables.DAILY_BARS, replacements, partial(replace_rows, keys=DAILY_KEY)),
+        lambda: lake.stage_partitions(tables.DAILY_BARS, replacements, swap),
         lambda: lake.stage(tables.ZERO_CLOSE_REQUESTS, requests),
     )
     return repaired.select(*DAILY_KEY, "replaced", *BAR_VALUES)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.datasets import INFO
-from marketlake.functions.documents import is_filled_object, is_object, string_at
+from marketlake.functions.columns import is_true
+from marketlake.functions.documents import is_object, string_at
 from marketlake.operators import info
-from marketlake.operators.feeds import latest_fetch_status
-from marketlake.plans.steps import record_state, stage_quarantine
+from marketlake.plans.fetches import Refresh, refresh_incrementally
+from marketlake.plans.steps import stage_quarantine
+from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 from marketlake.sources.store_files import scan_info_files
@@ -21,21 +23,22 @@ DEFAULT_REQUESTS = MappingProxyType({"exact": (2023, 6), "latest": (2022, None)}
 
 def merge_info_feed(lake: Lake, feed: DataFrame) -> None:
     """Archive profiles under the month of their fetch, and quarantine payloads that are not objects."""
-    profiles, rejected = info.clean_info_feed(feed)
-    lake.publish_together(
-        lambda: lake.stage_merge(tables.COMPANY_INFO, profiles, info.upsert_info),
-        lambda: stage_quarantine(lake, tables.REJECTED_INFO, rejected),
-    )
+    with cached(info.inspect_profiles(feed)) as inspected:
+        profiles, rejected = info.screen_profiles(inspected)
+        lake.publish_together(
+            lambda: lake.stage_merge(tables.COMPANY_INFO, profiles, info.upsert_info),
+            lambda: stage_quarantine(lake, tables.REJECTED_INFO, rejected),
+        )
 
 
-def _info_status(lake: Lake) -> DataFrame:
-    return latest_fetch_status(info.parse_profiles(lake.read(tables.INFO_FEED)), is_filled_object())
+def info_state(lake: Lake, fetched: DataFrame) -> DataFrame:
+    """Add to the fetched symbols' state keys whether their latest fetch held a profile, and so was archived."""
+    archived = lake.read(tables.COMPANY_INFO).groupBy("symbol").agg(F.max("batch_id").alias("archived"))
+    held = is_true(F.col("archived") >= F.col("latest.batch_id"))
+    return fetched.join(archived, "symbol", "left").withColumn("record", held).drop("archived")
 
 
-def info_state(lake: Lake, fetched: DataFrame) -> DataFrame:
-    """Add to the fetched symbols' state keys whether their latest fetch held a profile."""
-    held = _info_status(lake).select("symbol", "record")
-    return fetched.join(held, "symbol", "left").fillna({"record": False})
+INFO_REFRESH = Refresh(tables.COMPANY_INFO, merge_info_feed, info_state)
 
 
 def refresh_company_info(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -44,8 +47,7 @@ def refresh_company_info(spark: SparkSession, data_dir: str, lake_dir: str | Non
     A later fetch replaces that month's profile unless it came back empty. Returns the archive.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    merge_info_feed(lake, lake.read(tables.INFO_FEED))
-    record_state(lake, _info_status(lake).withColumn("dataset", F.lit(INFO)))
+    refresh_incrementally(lake, lake.read(tables.INFO_FEED), INFO, INFO_REFRESH)
     return lake.read(tables.COMPANY_INFO)
 
 

@@ -1,6 +1,7 @@
 """Keeping currency series, and using their rates."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from marketlake.datasets import CURRENCY
 from marketlake.functions.text import CURRENCY_SUFFIX
 from marketlake.operators import fx
 from marketlake.operators.extremes import extend_extremes, running_extremes
-from marketlake.operators.merge import keep_latest, upsert
+from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.merge import keep_latest, replace_rows, upsert
+from marketlake.plans.fetches import landed_fetches, merge_new_fetches, stage_as_merged
 from marketlake.plans.steps import bar_feed, stage_quarantine
 from marketlake.sources import tables
 from marketlake.sources.currency_files import scan_currency_lines, scan_currency_registry
@@ -35,20 +38,24 @@ def _quoted_bars(lake: Lake) -> DataFrame:
 def refresh_fx(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append landed currency bars, and publish the long series with their all-time highs and lows.
 
-    Short series are stored too, so that they can grow long. The extremes are recomputed, since a
-    fetch may reach back before the stored dates. Returns the published series.
+    Short series are stored too, so that they can grow long. The extremes of fetched currencies are
+    recomputed, since a fetch may reach back before the stored dates. Returns the published series.
     """
     lake = Lake(spark, data_dir, lake_dir)
     feed = bar_feed(lake, CURRENCY)
-    merge_fx_feed(lake, feed)
-
-    bars = lake.read(tables.FX_BARS).drop("batch_id", "seq")
-    known = lake.read(tables.FX_REGISTRY).select("currency", "last_update")
-    currencies = upsert(known, fx.distinct_currencies(feed), ["currency"], ["last_update"])
-    lake.publish_together(
-        lambda: lake.stage(tables.FX_SERIES, running_extremes(fx.min_length_gate(bars), "currency")),
-        lambda: lake.stage(tables.FX_REGISTRY, fx.profile_currencies(currencies, bars)),
-    )
+    fetches = landed_fetches(lake, feed)
+    if merge_new_fetches(lake, feed, fetches, tables.FX_SERIES, merge_fx_feed):
+        bars = lake.read(tables.FX_BARS).drop("batch_id", "seq")
+        fetched = fx.distinct_currencies(fetches.where("is_new"))
+        series = running_extremes(fx.min_length_gate(restrict_to_worklist(bars, fetched, ["currency"])), "currency")
+        known = lake.read(tables.FX_REGISTRY).select("currency", "last_update")
+        currencies = upsert(known, fetched, ["currency"], ["last_update"])
+        renew = partial(replace_rows, replacements=series, keys=["currency"])
+        lake.publish_together(
+            lambda: lake.stage_partitions(tables.FX_SERIES, fetched, renew),
+            lambda: lake.stage(tables.FX_REGISTRY, fx.profile_currencies(currencies, bars)),
+            lambda: stage_as_merged(lake, fetches),
+        )
     return lake.read(tables.FX_SERIES)
 
 

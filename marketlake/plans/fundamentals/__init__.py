@@ -7,6 +7,7 @@ from marketlake.plans.fundamentals.statements import (
     refresh_statements,
     repair_statement_orientation,
     statement_restatements,
+    trailing_financial_ratios,
 )
 
 __all__ = [
@@ -17,4 +18,5 @@ __all__ = [
     "refresh_statements",
     "repair_statement_orientation",
     "statement_restatements",
+    "trailing_financial_ratios",
 ]

@@ -1,14 +1,13 @@
 """Keeping and scoring analyst recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.datasets import RECOMMENDATIONS
 from marketlake.operators.coverage import coverage
-from marketlake.operators.feeds import fetch_times
 from marketlake.operators.merge import keep_latest
 from marketlake.operators.ratings import RATING_KEY, RATINGS, clean_rating_feed, consensus, upsert_recommendations
-from marketlake.plans.steps import record_state, stage_quarantine
+from marketlake.plans.fetches import Refresh, refresh_incrementally
+from marketlake.plans.steps import narrow_to, stage_quarantine
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 
@@ -24,7 +23,11 @@ def merge_rating_feed(lake: Lake, feed: DataFrame) -> None:
 
 def rating_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys which months are stored for them."""
-    return coverage(fetched, lake.read(tables.RECOMMENDATIONS), "month", RATINGS).drop("row_count")
+    months = narrow_to(lake.scan(tables.RECOMMENDATIONS), fetched)
+    return coverage(fetched, months, "month", RATINGS).drop("row_count")
+
+
+RATING_REFRESH = Refresh(tables.RECOMMENDATIONS, merge_rating_feed, rating_state)
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -33,10 +36,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, lake_dir: str |
     The vendor only reports the last few months, so older ones survive only here.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    feed = lake.read(tables.RATING_FEED)
-    merge_rating_feed(lake, feed)
-    fetched = fetch_times(feed, "symbol").withColumn("dataset", F.lit(RECOMMENDATIONS))
-    record_state(lake, rating_state(lake, fetched))
+    refresh_incrementally(lake, lake.read(tables.RATING_FEED), RECOMMENDATIONS, RATING_REFRESH)
     return lake.read(tables.RECOMMENDATIONS).drop("seq")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import BALANCE_SHEET, INCOME_STATEMENT, STATEMENT_KINDS
 from marketlake.operators.coverage import coverage
-from marketlake.operators.feeds import fetch_times
 from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.ratios import trailing_ratios
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.operators.statements import (
     QUARTER,
@@ -18,7 +18,8 @@ from marketlake.operators.statements import (
     restatements,
     upsert_statements,
 )
-from marketlake.plans.steps import record_state, stage_quarantine, state_of
+from marketlake.plans.fetches import Refresh, refresh_incrementally
+from marketlake.plans.steps import narrow_to, stage_quarantine, state_of
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 
@@ -40,12 +41,24 @@ def merge_statement_feed(lake: Lake, feed: DataFrame) -> None:
 
 def statement_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys which quarters are stored for them."""
-    cells = lake.read(tables.STATEMENTS).withColumnRenamed("statement", "dataset")
+    cells = narrow_to(lake.scan(tables.STATEMENTS), fetched).withColumnRenamed("statement", "dataset")
     return coverage(fetched, cells, "period_end", ("value",), STATE_KEY).drop("row_count")
 
 
-def _fetched(feed: DataFrame) -> DataFrame:
-    return fetch_times(feed, "symbol", F.col("statement").alias("dataset"))
+def _merge_annual_feed(lake: Lake, feed: DataFrame) -> None:
+    cells, rejected = reshape_statement(feed)
+    lake.publish_together(
+        lambda: lake.stage_merge(tables.ANNUAL_BALANCE_SHEETS, cells, partial(upsert_statements, unit=["symbol"])),
+        lambda: stage_quarantine(lake, tables.REJECTED_CELLS, rejected),
+    )
+
+
+def _annual_state(_: Lake, fetched: DataFrame) -> DataFrame:
+    return fetched.withColumns({"dataset": F.lit(BALANCE_SHEET), "record": F.lit(True)})
+
+
+STATEMENT_REFRESH = Refresh(tables.STATEMENTS, merge_statement_feed, statement_state)
+_ANNUAL_REFRESH = Refresh(tables.ANNUAL_BALANCE_SHEETS, _merge_annual_feed, _annual_state)
 
 
 def refresh_statements(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -55,9 +68,7 @@ def refresh_statements(spark: SparkSession, data_dir: str, lake_dir: str | None
     stay. Each kind has a folder of its own. Returns the merged cells.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    feed = statement_feed(lake, *STATEMENT_KINDS)
-    merge_statement_feed(lake, feed)
-    record_state(lake, statement_state(lake, _fetched(feed)))
+    refresh_incrementally(lake, statement_feed(lake, *STATEMENT_KINDS), F.col("statement"), STATEMENT_REFRESH)
     return lake.read(tables.STATEMENTS).drop("seq")
 
 
@@ -69,13 +80,7 @@ def refresh_annual_balance_sheets(spark: SparkSession, data_dir: str, lake_dir:
     lake = Lake(spark, data_dir, lake_dir)
     recorded = state_of(lake, BALANCE_SHEET).where("record")
     feed = restrict_to_worklist(statement_feed(lake, BALANCE_SHEET, frequency="annual"), recorded)
-    cells, rejected = reshape_statement(feed)
-    overwrite = partial(upsert_statements, unit=["symbol"])
-    lake.publish_together(
-        lambda: lake.stage_merge(tables.ANNUAL_BALANCE_SHEETS, cells, overwrite),
-        lambda: stage_quarantine(lake, tables.REJECTED_CELLS, rejected),
-    )
-    record_state(lake, _fetched(feed).withColumn("record", F.lit(True)))
+    refresh_incrementally(lake, feed, tables.ANNUAL_BALANCE_SHEETS.name, _ANNUAL_REFRESH)
     return lake.read(tables.ANNUAL_BALANCE_SHEETS).drop("seq")
 
 
@@ -116,3 +121,12 @@ def point_in_time_fundamentals(spark: SparkSession, data_dir: str, lake_dir: str
         F.col("report.value").alias("net_income"),
         F.col("report.fetched_at").alias("known_at"),
     )
+
+
+def trailing_financial_ratios(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Combine the three statements into trailing twelve-month figures, margin, return on equity and leverage.
+
+    A trailing figure needs exactly four reported quarters, and a ratio a positive divisor.
+    """
+    feed = statement_feed(Lake(spark, data_dir, lake_dir), *STATEMENT_KINDS)
+    return trailing_ratios(reshape_statement(feed).accepted)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import NEWS
 from marketlake.operators import news
-from marketlake.operators.feeds import latest_fetch_status
+from marketlake.operators.feeds import FETCH, latest_fetch
 from marketlake.operators.returns import usable_prices
-from marketlake.plans.steps import record_state, stage_quarantine, stage_replacements
+from marketlake.plans.fetches import Refresh, refresh_incrementally
+from marketlake.plans.steps import stage_quarantine, stage_replacements
 from marketlake.session import cached, checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
@@ -32,14 +33,15 @@ def merge_news_feed(lake: Lake, feed: DataFrame) -> None:
         )
 
 
-def _news_status(lake: Lake) -> DataFrame:
-    return latest_fetch_status(news.parse_articles(lake.read(tables.NEWS_FEED)), F.col("id").isNotNull())
+def news_state(lake: Lake, fetched: DataFrame) -> DataFrame:
+    """Add to the fetched symbols' state keys whether their latest fetch held a row that was not quarantined."""
+    counts = lake.read(tables.REJECTED_NEWS).groupBy(*FETCH).agg(F.count("*").alias("row_count"))
+    refused = counts.groupBy("symbol").agg(latest_fetch().alias("refused"))
+    held = F.col("latest").isNotNull() & ~F.col("latest").eqNullSafe(F.col("refused"))
+    return fetched.join(refused, "symbol", "left").withColumn("record", held).drop("refused")
 
 
-def news_state(lake: Lake, fetched: DataFrame) -> DataFrame:
-    """Add to the fetched symbols' state keys whether their latest fetch held an article."""
-    held = _news_status(lake).select("symbol", "record")
-    return fetched.join(held, "symbol", "left").fillna({"record": False})
+NEWS_REFRESH = Refresh(tables.NEWS_LINKS, merge_news_feed, news_state)
 
 
 def refresh_news(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -48,8 +50,7 @@ def refresh_news(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     Returns one row per stored article and field.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    merge_news_feed(lake, lake.read(tables.NEWS_FEED))
-    record_state(lake, _news_status(lake).withColumn("dataset", F.lit(NEWS)))
+    refresh_incrementally(lake, lake.read(tables.NEWS_FEED), NEWS, NEWS_REFRESH)
     return lake.read(tables.NEWS_ARTICLES).select("id", F.explode("fields").alias("field", "value"))
 
 

@@ -24,6 +24,7 @@ from marketlake.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 FILE_BACKUP_TASK = "backup_stock"
+FULL_BACKUP_TASK = "backup_full"
 TABLE_BACKUP_TASK = "backup_database"
 
 SNAPSHOT_TABLES = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_FEED, tables.TASK_EVENTS)
@@ -95,12 +96,13 @@ def full_backup(
 ) -> DataFrame:
     """Back up every file whatever the mark says, as a new backup folder needs, and try a restore.
 
+    The mark stays where it is, so a drill into another folder leaves no hole in the regular backups.
     Returns per dataset how many files there are, and how many of them restore to the same bytes.
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
     backups, files = open_backups(lake, backup_dir), changed_files(lake.read(tables.STORE_FILES), None)
-    run_logged(lake, as_of, {FILE_BACKUP_TASK: partial(backups.incremental_backup, files, as_of)})
+    run_logged(lake, as_of, {FULL_BACKUP_TASK: partial(backups.incremental_backup, files, as_of)})
     digest = F.sha2("content", 256)
     restored = backups.restore_files(as_of).select("path", digest.alias("restored"))
     return (
@@ -123,7 +125,7 @@ def snapshot_tables(
     as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
-    """Write the day's full copy of the symbol, state, news and ledger tables, and count their rows.
+    """Write a dated full copy of the symbol, state, news and ledger tables, and count their rows.
 
     A table that fails is reported as such and does not stop the others.
     """

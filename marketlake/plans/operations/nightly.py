@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.clock import now
-from marketlake.datasets import CADENCES
+from marketlake.datasets import CADENCES, NEWS
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
-from marketlake.operators.scheduling import STATE_KEY, plan_night
-from marketlake.plans.operations import backup
-from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset, rows_landed
+from marketlake.operators.scheduling import STATE_KEY, plan_night, promote_active, update_state
+from marketlake.plans.operations import backup, lake_backup
+from marketlake.plans.operations.refreshes import describe_datasets, fetches_for, merge_dataset
 from marketlake.plans.run_log import run_logged
 from marketlake.plans.steps import record_state
+from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups
 from marketlake.sources.lake import Lake
@@ -23,6 +24,12 @@ from marketlake.sources.lake import Lake
 PLAN_TASK = "processor_plan"
 STATE_TASK = "processor_reschedule"
 
+# Starts the `log_id` of the night's own tasks, which manual runs share their names with.
+NIGHTLY_TAG = "nightly-"
+
+# A partition that appends have spread over more folders than this is rewritten as one.
+MOST_FOLDERS = 24
+
 NIGHTLY_SNAPSHOTS = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_ARTICLES, tables.TASK_EVENTS)
 
 
@@ -37,7 +44,8 @@ def _finished_tasks(lake: Lake, as_of: datetime) -> set[str]:
     if lake.read(tables.NIGHTLY_PLAN).where(F.col("as_of") == instant(as_of)).isEmpty():
         return set()
     runs = pair_events(lake.read(tables.TASK_EVENTS))
-    finished = runs.where((F.col("started_at") == instant(as_of)) & (F.col("status") == SUCCESS))
+    is_own = (F.col("started_at") == instant(as_of)) & F.col("log_id").startswith(NIGHTLY_TAG)
+    finished = runs.where(is_own & (F.col("status") == SUCCESS))
     return {PLAN_TASK, *(run.task_name for run in finished.select("task_name").distinct().collect())}
 
 
@@ -48,10 +56,22 @@ def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
         raise OSError(f"could not snapshot {', '.join(failed)}")
 
 
-def _with_rows_landed(lake: Lake, plan: DataFrame) -> DataFrame:
-    counted = F.coalesce(F.when(F.col("refreshed"), F.col("rows_landed")), F.lit(0))
-    joined = plan.join(rows_landed(lake), list(STATE_KEY), "left")
-    return joined.select(*STATE_KEY, "refreshed", counted.alias("rows_landed"), "last_update", "next_update")
+def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime) -> None:
+    """Record coverage and the planned times, and promote news by the minute bars as they now stand."""
+    times = plan.select(*STATE_KEY, "last_update", "next_update")
+    state = checkpoint(update_state(lake.read(tables.SYNC_STATE), *describe_datasets(lake, CADENCES, due), times))
+    record_state(lake, state, promote_active(state, [NEWS], as_of).select(*STATE_KEY, "next_update"))
+
+
+def _compact(lake: Lake) -> None:
+    lake.publish(*filter(None, (lake.stage_compaction(table, MOST_FOLDERS) for table in tables.BY_NAME.values())))
+
+
+def _report(lake: Lake, plan: DataFrame, fetches: DataFrame) -> DataFrame:
+    landed = fetches.groupBy(*STATE_KEY).agg(F.sum("row_count").alias("rows_landed"))
+    counted = plan.select(*STATE_KEY, "refreshed").join(landed, list(STATE_KEY), "left").fillna(0)
+    times = lake.read(tables.SYNC_STATE).select(*STATE_KEY, "last_update", "next_update")
+    return counted.join(times, list(STATE_KEY))
 
 
 def nightly_run(
@@ -66,7 +86,8 @@ def nightly_run(
 
     Every task is logged in the run ledger. Unreadable rows are quarantined, and a dataset that
     fails does not stop the other refreshes, but the state and backups wait until all succeed.
-    Running again with the same `as_of` does the unfinished tasks and gives the same tables.
+    Running again with the same `as_of` does the unfinished tasks and gives the same tables. With a
+    `backup_dir`, what the night changed in the lake's tables is backed up too.
 
     Returns each state row's new times, with the feed rows that were landed for it.
     """
@@ -77,17 +98,19 @@ def nightly_run(
     def run(tasks: dict[str, Callable[[], object]]) -> None:
         remaining = {name: task for name, task in tasks.items() if name not in finished}
         if remaining:
-            run_logged(lake, as_of, remaining)
+            run_logged(lake, as_of, remaining, NIGHTLY_TAG)
 
     run({PLAN_TASK: partial(_store_plan, lake, as_of)})
     plan = lake.read(tables.NIGHTLY_PLAN)
     due = plan.where("refreshed").select(*STATE_KEY)
-    run({REFRESH_TASK_PREFIX + dataset: partial(merge_dataset, lake, dataset, due) for dataset in CADENCES})
-
-    times = plan.select(*STATE_KEY, "last_update", "next_update")
-    run({STATE_TASK: lambda: record_state(lake, *describe_datasets(lake, CADENCES, due), times)})
+    fetches = fetches_for(lake, CADENCES, due)
+    run({REFRESH_TASK_PREFIX + dataset: partial(merge_dataset, lake, dataset, fetches) for dataset in CADENCES})
+    run({STATE_TASK: partial(_record_night, lake, plan, due, as_of)})
+    _compact(lake)
 
     backups = backup.open_backups(lake, backup_dir)
     copy_files = partial(backup.copy_changed_files, lake, backups, as_of)
     run({backup.FILE_BACKUP_TASK: copy_files, backup.TABLE_BACKUP_TASK: partial(_snapshot, lake, backups, as_of)})
-    return _with_rows_landed(lake, plan)
+    if backup_dir:
+        run({lake_backup.LAKE_BACKUP_TASK: partial(lake_backup.copy_changes, lake, backup_dir, as_of)})
+    return _report(lake, plan, fetches)

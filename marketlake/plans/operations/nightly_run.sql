@@ -8,10 +8,19 @@ WITH landed AS (
         UNION SELECT symbol, 'news', batch_id, seq FROM news_feed
     )
     GROUP BY ALL
+), merged AS (
+    SELECT symbol, count(*) AS merged_rows
+    FROM (
+        SELECT symbol, ts FROM stored_minutes
+        UNION SELECT symbol, ts FROM landed_bars
+        WHERE dataset = 'minute_history' AND NOT (is_last AND is_today) AND ts IS NOT NULL
+    )
+    GROUP BY ALL
 ), fetched AS (
     SELECT *, is_due AND cadence IS NOT NULL AS refreshed, if(refreshed, as_of, last_update) AS updated,
-           max(minute_rows) FILTER (dataset = 'minute_history') OVER (PARTITION BY symbol) AS traded
-    FROM timed_state
+           max(if(refreshed, coalesce(merged_rows, 0), minute_rows))
+               FILTER (dataset = 'minute_history') OVER (PARTITION BY symbol) AS traded
+    FROM timed_state LEFT JOIN merged USING (symbol)
 ), marked AS (
     SELECT *, dataset = 'news' AND (next_update IS NULL OR (NOT delisted AND traded > 10000)) AS promoted,
            dataset <> 'news' AND cadence IS NOT NULL AND NOT delisted

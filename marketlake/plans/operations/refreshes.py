@@ -1,8 +1,8 @@
 """Refreshing any of the scheduled datasets for a work list of state keys."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,59 +10,70 @@ from pyspark.sql import functions as F
 from marketlake.clock import now
 from marketlake.datasets import HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.times import instant
-from marketlake.operators.feeds import count_distinct_rows, row_identity
+from marketlake.operators.feeds import latest_fetch, row_identity
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX
 from marketlake.operators.merge import union_evolving
 from marketlake.operators.scheduling import STATE_KEY, limit_worklist
-from marketlake.plans.bars.refresh import daily_state, merge_daily_feed, merge_minute_feed, minute_state
-from marketlake.plans.companies.documents import info_state, merge_info_feed
-from marketlake.plans.fundamentals.ratings import merge_rating_feed, rating_state
-from marketlake.plans.fundamentals.statements import merge_statement_feed, statement_feed, statement_state
-from marketlake.plans.news.articles import merge_news_feed, news_state
+from marketlake.plans.bars.refresh import DAILY_REFRESH, MINUTE_REFRESH
+from marketlake.plans.companies.documents import INFO_REFRESH
+from marketlake.plans.fetches import landed_fetches, merge_new_fetches, stage_as_merged
+from marketlake.plans.fundamentals.ratings import RATING_REFRESH
+from marketlake.plans.fundamentals.statements import STATEMENT_REFRESH, statement_feed
+from marketlake.plans.news.articles import NEWS_REFRESH
 from marketlake.plans.run_log import run_logged
 from marketlake.plans.steps import bar_feed, record_state, state_by_rule
+from marketlake.session import checkpoint, concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 
-
-class Refresh(NamedTuple):
-    """How to find a dataset's landed rows, merge them, and describe the result for the state."""
-
-    feed: Callable[[Lake, str], DataFrame]
-    merge: Callable[[Lake, DataFrame], None]
-    describe: Callable[[Lake, DataFrame], DataFrame]
-
-
 REFRESHES = {
-    HISTORY: Refresh(bar_feed, merge_daily_feed, daily_state),
-    MINUTE_HISTORY: Refresh(bar_feed, merge_minute_feed, minute_state),
-    **dict.fromkeys(STATEMENT_KINDS, Refresh(statement_feed, merge_statement_feed, statement_state)),
-    RECOMMENDATIONS: Refresh(lambda lake, _: lake.read(tables.RATING_FEED), merge_rating_feed, rating_state),
-    INFO: Refresh(lambda lake, _: lake.read(tables.INFO_FEED), merge_info_feed, info_state),
-    NEWS: Refresh(lambda lake, _: lake.read(tables.NEWS_FEED), merge_news_feed, news_state),
+    HISTORY: DAILY_REFRESH,
+    MINUTE_HISTORY: MINUTE_REFRESH,
+    **dict.fromkeys(STATEMENT_KINDS, STATEMENT_REFRESH),
+    RECOMMENDATIONS: RATING_REFRESH,
+    INFO: INFO_REFRESH,
+    NEWS: NEWS_REFRESH,
 }
+_OWN_FEEDS = {RECOMMENDATIONS: tables.RATING_FEED, INFO: tables.INFO_FEED, NEWS: tables.NEWS_FEED}
+
 
+def feed_of(lake: Lake, dataset: str) -> DataFrame:
+    """The landed rows of a dataset."""
+    if dataset in _OWN_FEEDS:
+        return lake.read(_OWN_FEEDS[dataset])
+    return statement_feed(lake, dataset) if dataset in STATEMENT_KINDS else bar_feed(lake, dataset)
 
-def rows_landed(lake: Lake) -> DataFrame:
-    """The number of distinct feed rows for each symbol and dataset."""
-    feeds = (refresh.feed(lake, name).withColumn("dataset", F.lit(name)) for name, refresh in REFRESHES.items())
-    rows = union_evolving(*(feed.select(*STATE_KEY, *row_identity(feed)) for feed in feeds))
-    return count_distinct_rows(rows, STATE_KEY, "rows_landed")
 
+def fetches_for(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> DataFrame:
+    """The `landed_fetches` of these datasets for the state keys in a work list."""
+    feeds = (feed_of(lake, name).withColumn("dataset", F.lit(name)) for name in datasets)
+    rows = union_evolving(*(feed.select(*STATE_KEY, "fetched_at", *row_identity(feed)) for feed in feeds))
+    return landed_fetches(lake, restrict_to_worklist(rows, worklist, STATE_KEY))
 
-def merge_dataset(lake: Lake, dataset: str, worklist: DataFrame) -> None:
-    """Merge a dataset's landed rows for the symbols that the work list names for it."""
-    refresh, listed = REFRESHES[dataset], worklist.where(F.col("dataset") == dataset)
-    refresh.merge(lake, restrict_to_worklist(refresh.feed(lake, dataset), listed))
+
+def merge_dataset(lake: Lake, dataset: str, fetches: DataFrame) -> None:
+    """Merge the new ones among a dataset's fetches, and record them as merged."""
+    refresh, own = REFRESHES[dataset], fetches.where(F.col("dataset") == dataset)
+    if merge_new_fetches(lake, feed_of(lake, dataset), own, refresh.table, refresh.merge):
+        lake.publish(stage_as_merged(lake, own))
 
 
 def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> list[DataFrame]:
     """The state changes for a merged work list. Datasets that share a table share one pass over it."""
-    sharing = {}
+    latest = lake.read(tables.MERGED_FETCHES).groupBy(*STATE_KEY).agg(latest_fetch())
+    fetched, sharing = worklist.join(latest, list(STATE_KEY), "left"), {}
     for dataset in datasets:
         sharing.setdefault(REFRESHES[dataset].describe, []).append(dataset)
-    return [describe(lake, worklist.where(F.col("dataset").isin(names))) for describe, names in sharing.items()]
+    steps = (partial(describe, lake, fetched.where(F.col("dataset").isin(names))) for describe, names in sharing.items())
+    return [change.drop("latest") for change in concurrently(lake.spark, *steps)]
+
+
+def refresh_worklist(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> None:
+    """Merge what is new for a work list, then record its coverage and any further state columns that it has."""
+    fetches = fetches_for(lake, datasets, worklist)
+    concurrently(lake.spark, *(partial(merge_dataset, lake, dataset, fetches) for dataset in datasets))
+    record_state(lake, *describe_datasets(lake, datasets, worklist))
 
 
 def refresh_selected_symbols(
@@ -86,11 +97,7 @@ def refresh_selected_symbols(
     selected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == dataset).select(*STATE_KEY)
     if limit is not None:
         selected = limit_worklist(selected, limit).drop("position")
-
-    def refresh() -> None:
-        merge_dataset(lake, dataset, selected)
-        record_state(lake, *describe_datasets(lake, [dataset], selected.withColumn("last_update", instant(as_of))))
-
-    run_logged(lake, as_of, {REFRESH_TASK_PREFIX + dataset: refresh})
+    worklist = checkpoint(selected).withColumn("last_update", instant(as_of))
+    run_logged(lake, as_of, {REFRESH_TASK_PREFIX + dataset: partial(refresh_worklist, lake, [dataset], worklist)})
     refreshed = lake.read(tables.SYNC_STATE).join(selected, list(STATE_KEY), "left_semi")
     return refreshed.select(*STATE_KEY, "record", "first_day", "last_day", "last_update")

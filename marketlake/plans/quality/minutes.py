@@ -11,15 +11,23 @@ from marketlake.datasets import MINUTE_HISTORY
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import instant
 from marketlake.operators.bars import current_minutes
-from marketlake.operators.gaps import first_gaps, first_session_gaps, gaps_within_sessions, missing_timestamps
-from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status
+from marketlake.operators.gaps import (
+    first_gaps,
+    first_session_gaps,
+    gaps_within_sessions,
+    minute_days,
+    missing_timestamps,
+)
+from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status, daily_findings
 from marketlake.operators.resample import compare_with_daily
+from marketlake.operators.scheduling import STATE_KEY
 from marketlake.operators.sketches import volume_quantiles
 from marketlake.operators.symbols import with_zone
 from marketlake.plans.run_log import run_logged
-from marketlake.plans.steps import stage_state, state_by_rule
+from marketlake.plans.steps import narrow_to, stage_findings, stage_state, state_by_rule
 from marketlake.session import checkpoint
 from marketlake.sources import tables
+from marketlake.sources.damage import DamagedFile, damage_report, despite_damage, may_be_in
 from marketlake.sources.lake import Lake
 
 
@@ -37,19 +45,27 @@ def audit_minute_bars(
 
     A `rule` such as `ready for check` narrows the audit. Nights and weekends count as missing unless
     `sessions_only` is set. The `minute_audit` table also gets each series' first missing times, and
-    the run is logged.
+    the run is logged. An unreadable file is listed in `damaged_files`, and the symbols that it may have
+    held are `DAMAGED`; `recover_live_tables` mends them.
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
 
     def audit() -> None:
-        expected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
-        stored = lake.read(tables.MINUTE_BARS)
-        if sessions_only:
-            gaps = first_session_gaps(with_zone(stored, lake.read(tables.SYMBOLS)))
-        else:
-            gaps = first_gaps(stored)
-        report = checkpoint(audit_status(expected, stored, gaps, required_columns))
+        expected = checkpoint(state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY).select(*STATE_KEY))
+
+        def examine(sound_bars: DataFrame, damage: list[DamagedFile]) -> DataFrame:
+            stored = narrow_to(sound_bars, expected)
+            days = checkpoint(daily_findings(stored, required_columns))
+            if sessions_only:
+                gaps = first_session_gaps(with_zone(stored, lake.read(tables.SYMBOLS)))
+            else:
+                gaps = first_gaps(days)
+            if damage:
+                lake.publish(stage_findings(lake, tables.DAMAGED_FILES, damage_report(spark, damage, MINUTE_HISTORY)))
+            return checkpoint(audit_status(expected.withColumn("in_damaged_file", may_be_in(damage)), days, gaps))
+
+        report = despite_damage(lake, tables.MINUTE_BARS, examine)
         checked = report.select(
             "symbol",
             F.lit(MINUTE_HISTORY).alias("dataset"),
@@ -66,12 +82,12 @@ def audit_minute_bars(
 
 def missing_minutes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count the times missing from each symbol's 24-hour minute grid; show the first five."""
-    return first_gaps(Lake(spark, data_dir, lake_dir).read(tables.MINUTE_BARS))
+    return first_gaps(minute_days(Lake(spark, data_dir, lake_dir).read(tables.MINUTE_BARS)))
 
 
 def minute_grid_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """List every stretch missing from each symbol's minute grid, as suits markets that never close."""
-    return missing_timestamps(Lake(spark, data_dir, lake_dir).read(tables.MINUTE_BARS))
+    return missing_timestamps(minute_days(Lake(spark, data_dir, lake_dir).read(tables.MINUTE_BARS)))
 
 
 def session_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

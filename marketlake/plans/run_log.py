@@ -23,11 +23,12 @@ def _log(lake: Lake, events: list[dict[str, object]]) -> None:
     lake.publish(lake.stage_append(tables.TASK_EVENTS, rows))
 
 
-def run_logged(lake: Lake, as_of: datetime, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_logged(lake: Lake, as_of: datetime, tasks: Mapping[str, Callable[[], T]], tag: str = "") -> dict[str, T]:
     """Run named tasks side by side, with a start and an end event for each in the run ledger.
 
     A failed task does not stop the others; the failures are raised together once all are logged.
-    Event times count from `as_of`, so a run for a past night is filed under that night.
+    Event times count from `as_of`, so a run for a past night is filed under that night. The
+    `log_id` is `tag` followed by the id of the Spark application.
     """
     started_at, clock = in_utc(as_of), time.monotonic()
     last_id = lake.read(tables.TASK_EVENTS).agg(F.max("task_id")).first()[0] or 0
@@ -40,7 +41,7 @@ def run_logged(lake: Lake, as_of: datetime, tasks: Mapping[str, Callable[[], T]]
             "event_type": "start",
             "event_time": started_at,
             "task_name": name,
-            "log_id": lake.spark.sparkContext.applicationId,
+            "log_id": tag + lake.spark.sparkContext.applicationId,
             "status": RUNNING,
         }
 

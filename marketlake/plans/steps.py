@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.text import shard_folder
 from marketlake.operators.feeds import row_identity
-from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.joins import BROADCAST_KEYS, restrict_to_worklist
 from marketlake.operators.merge import replace_rows, unseen
 from marketlake.operators.scheduling import update_state
 from marketlake.operators.selection import filter_by_rule
@@ -22,6 +23,11 @@ def bar_feed(lake: Lake, *datasets: str) -> DataFrame:
     return lake.read(tables.BAR_FEED).where(F.col("dataset").isin(*datasets))
 
 
+def older_store(lake: Lake) -> DataFrame:
+    """All files of the one-file-per-symbol store."""
+    return lake.read(tables.STORE_FILES).unionByName(lake.read(tables.SERIES_FILES))
+
+
 def state_of(lake: Lake, *datasets: str) -> DataFrame:
     """The state rows of some datasets."""
     return lake.read(tables.SYNC_STATE).where(F.col("dataset").isin(*datasets))
@@ -35,10 +41,28 @@ def state_by_rule(
     return filter_by_rule(state.join(symbols.drop("delisted"), "symbol", "left"), rule, as_of, params)
 
 
-def stage_replacements(lake: Lake, table: Table, rows: DataFrame, keys: Sequence[str]) -> Staged:
-    """Put `rows` in place of the stored rows with the same key, even those in another partition."""
+def narrow_to(scanned: DataFrame, worklist: DataFrame) -> DataFrame:
+    """Leave out of a `Lake.scan` what a work list's symbols do not need, as far as that takes no shuffle.
+
+    Only their shards are opened. If the list is short enough to broadcast, only their rows remain.
+    """
+    size, shards = worklist.agg(F.count("*"), F.collect_set(shard_folder("symbol"))).first()
+    if "shard" in scanned.columns:
+        scanned = scanned.where(F.col("shard").isin(shards))
+    if size > BROADCAST_KEYS:
+        return scanned
+    return scanned.join(F.broadcast(worklist.select("symbol")), "symbol", "left_semi")
+
+
+def stage_replacements(
+    lake: Lake, table: Table, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+) -> Staged:
+    """Put `rows` in place of the stored rows with the same key, even those in another partition.
+
+    `among` is the part of the table in which such rows can lie, if that is known.
+    """
     with cached(rows):
-        touching = rows.unionByName(restrict_to_worklist(lake.read(table), rows, keys))
+        touching = rows.unionByName(restrict_to_worklist(lake.read(table) if among is None else among, rows, keys))
         return lake.stage_partitions(table, touching, lambda stored: replace_rows(stored, rows, keys))
 
 
@@ -47,6 +71,12 @@ def stage_quarantine(lake: Lake, table: Table, rejected: DataFrame) -> Staged:
     return lake.stage_append(table, unseen(rejected.distinct(), lake.read(table), row_identity(rejected)))
 
 
+def stage_findings(lake: Lake, table: Table, rows: DataFrame) -> Staged:
+    """Add to a report the rows that it does not hold yet."""
+    known = lake.read(table)
+    return lake.stage_append(table, rows.select(*known.columns).subtract(known))
+
+
 def stage_rejected_lines(lake: Lake, table: Table, lines: DataFrame) -> Staged:
     """Keep the lines of an import that have a `reason`, in place of those of the last import."""
     rejected = lines.where(F.col("reason").isNotNull())

@@ -9,6 +9,7 @@ from marketlake.plans.transfer.exports import (
 from marketlake.plans.transfer.files import (
     import_fx_files,
     import_history_files,
+    import_store_folder,
     import_symbols_tsv,
     migrate_wide_state,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "export_minute_parquet",
     "import_fx_files",
     "import_history_files",
+    "import_store_folder",
     "import_symbols_tsv",
     "migrate_file_store",
     "migrate_wide_state",

@@ -12,18 +12,18 @@ from marketlake.functions.text import currency_ticker
 from marketlake.functions.times import local_date
 from marketlake.operators.bars import DAILY_KEY
 from marketlake.operators.fx import FX_KEY
-from marketlake.operators.merge import keep_first, keep_latest, unseen
+from marketlake.operators.merge import keep_first, keep_latest, overlay, unseen
 from marketlake.operators.requests import as_requests
+from marketlake.operators.scheduling import STATE_KEY
 from marketlake.operators.symbols import PROFILE, with_zone
 from marketlake.plans.steps import stage_rejected_lines
 from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.currency_files import scan_currency_lines
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, empty_frame
 from marketlake.sources.parquet_files import scan_series_files
-from marketlake.sources.store_files import CURRENCY_FILES, files_matching, path_part
+from marketlake.sources.store_files import CURRENCY_FILES, files_matching, path_part, scan_store_folder
 from marketlake.sources.symbol_exports import exported_columns, long_state, scan_state_lines, scan_symbol_lines
-from marketlake.sources.tables import Table
 
 # The columns that an imported symbol table has even if the exports lack them.
 CORE_SYMBOL_COLUMNS = (
@@ -59,6 +59,12 @@ def currency_file_bars(lines: DataFrame) -> DataFrame:
     return keep_first(_accepted(lines), FX_KEY, place).drop(*place)
 
 
+def damaged_currency_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `path` and `symbol` of the currency files without any usable line."""
+    damaged = unseen(files_matching(files, CURRENCY_FILES), _accepted(lines).select("path").distinct(), ["path"])
+    return damaged.select("path", currency_ticker(path_part(CURRENCY_FILES)).alias("symbol"))
+
+
 def import_history_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the per-symbol daily history files into one table, matching their columns by name.
 
@@ -67,7 +73,7 @@ def import_history_files(spark: SparkSession, data_dir: str, lake_dir: str | Non
     lake = Lake(spark, data_dir, lake_dir)
     with cached(scan_series_files(lake.read(tables.STORE_FILES), HISTORY).drop("source_columns")) as rows:
         bars = history_file_bars(rows, lake.read(tables.SYMBOLS))
-        reloads = as_requests(rows.where("damaged"), HISTORY).distinct()
+        reloads = as_requests(rows.where(F.col("damage").isNotNull()), HISTORY).distinct()
         lake.publish_together(
             lambda: lake.stage(tables.IMPORTED_HISTORY, bars),
             lambda: lake.stage(tables.HISTORY_RELOAD_REQUESTS, reloads),
@@ -84,9 +90,7 @@ def import_fx_files(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     lake = Lake(spark, data_dir, lake_dir)
     files = lake.read(tables.STORE_FILES)
     with cached(scan_currency_lines(files)) as lines:
-        readable = _accepted(lines).select("path").distinct()
-        damaged = unseen(files_matching(files, CURRENCY_FILES), readable, ["path"])
-        tickers = damaged.select(currency_ticker(path_part(CURRENCY_FILES)).alias("symbol")).distinct()
+        tickers = damaged_currency_files(files, lines).select("symbol").distinct()
         lake.publish_together(
             lambda: lake.stage(tables.IMPORTED_FX, currency_file_bars(lines)),
             lambda: lake.stage(tables.FX_RELOAD_REQUESTS, as_requests(tickers, CURRENCY)),
@@ -95,39 +99,51 @@ def import_fx_files(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     return lake.read(tables.IMPORTED_FX)
 
 
-def _replace_from_lines(lake: Lake, table: Table, rows: DataFrame, quarantine: Table, lines: DataFrame) -> DataFrame:
-    """Replace a table with imported rows and return them. An import of nothing leaves the table alone."""
-    stage_rejects = partial(stage_rejected_lines, lake, quarantine, lines)
-    if rows.isEmpty():
-        lake.publish(stage_rejects())
-        return rows
-    lake.publish_together(partial(lake.stage, table, rows), stage_rejects)
-    return lake.read(table)
-
-
 def import_symbols_tsv(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the symbol table from tab-separated exports, typing each column by its name.
 
     Malformed lines, and all lines of a symbol that occurs twice, are quarantined. Columns that the
-    exports lack, such as `exchange_tz`, are null afterwards.
+    exports lack, such as `exchange_tz`, are null afterwards. An import of nothing leaves the table alone.
     """
     lake = Lake(spark, data_dir, lake_dir)
     files = lake.read(tables.STORE_FILES)
     lines = scan_symbol_lines(files, list(dict.fromkeys([*CORE_SYMBOL_COLUMNS, *exported_columns(files)])))
     symbols = _accepted(lines).select("typed.*")
-    imported = _replace_from_lines(lake, tables.SYMBOLS, symbols, tables.REJECTED_SYMBOL_LINES, lines)
-    return imported.select(*CORE_SYMBOL_COLUMNS)
+    stage_rejects = partial(stage_rejected_lines, lake, tables.REJECTED_SYMBOL_LINES, lines)
+    if symbols.isEmpty():
+        lake.publish(stage_rejects())
+        return symbols.select(*CORE_SYMBOL_COLUMNS)
+    lake.publish_together(partial(lake.stage, tables.SYMBOLS, symbols), stage_rejects)
+    return lake.read(tables.SYMBOLS).select(*CORE_SYMBOL_COLUMNS)
 
 
 def migrate_wide_state(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, host_zone: str = "Asia/Kuala_Lumpur"
 ) -> DataFrame:
-    """Replace the state table from exports that have a column for each dataset and field.
+    """Merge into the state table the exports that have a column for each dataset and field.
 
-    `host_zone` is the zone of the clock that wrote the exports' update times.
+    An exported value replaces the stored one. Rows that the exports lack stay, and so do the values that
+    they leave empty. `host_zone` is the zone of the clock that wrote their times. Returns the exported rows.
     """
     lake = Lake(spark, data_dir, lake_dir)
     lines = scan_state_lines(lake.read(tables.STORE_FILES))
     state = long_state(_accepted(lines), host_zone)
-    migrated = _replace_from_lines(lake, tables.SYNC_STATE, state, tables.REJECTED_STATE_LINES, lines)
-    return migrated.select(*state.columns).drop("delisted")
+    lake.publish_together(
+        lambda: lake.stage(tables.SYNC_STATE, overlay(lake.read(tables.SYNC_STATE), state, STATE_KEY)),
+        lambda: stage_rejected_lines(lake, tables.REJECTED_STATE_LINES, lines),
+    )
+    return state.select(*STATE_KEY, "record", "last_update", "first_day", "last_day", "minute_rows")
+
+
+def import_store_folder(spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, folder: str) -> DataFrame:
+    """Load a real folder of per-symbol files as the store that the imports, recovery and file backups read.
+
+    Returns the number and size of the files in each top-level folder.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    lake.publish_together(
+        lambda: lake.stage(tables.STORE_FILES, scan_store_folder(spark, folder)),
+        lambda: lake.stage(tables.SERIES_FILES, empty_frame(spark, tables.SERIES_FILES.schema)),
+    )
+    files = lake.read(tables.STORE_FILES).groupBy(F.substring_index("path", "/", 1).alias("folder"))
+    return files.agg(F.count("*").alias("files"), F.sum(F.length("content")).alias("size_bytes"))

@@ -4,66 +4,122 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import HISTORY, MINUTE_HISTORY, RECOMMENDATIONS
+from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS
+from marketlake.functions.documents import is_filled_object, is_object
 from marketlake.functions.prices import BAR_VALUES, OHLC, encode_adj_close
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY
 from marketlake.operators.fx import FX_KEY
-from marketlake.operators.info import ARCHIVE_KEY, filled_profiles
-from marketlake.operators.merge import unseen
+from marketlake.operators.info import ARCHIVE_KEY, parse_profiles
+from marketlake.operators.merge import union_evolving, unseen
 from marketlake.operators.news import LINK_KEY, article_links
 from marketlake.operators.ratings import RATING_KEY, RATINGS
+from marketlake.operators.requests import full_reload_requests
 from marketlake.operators.statements import QUARTER, reshape_statement
-from marketlake.plans.transfer.files import currency_file_bars, history_file_bars, last_in_files
-from marketlake.sources import tables
+from marketlake.plans.bars.refresh import minute_stagers, stage_daily_bars
+from marketlake.plans.steps import older_store, stage_findings
+from marketlake.plans.transfer.files import currency_file_bars, damaged_currency_files, history_file_bars, last_in_files
+from marketlake.session import checkpoint, concurrently
+from marketlake.sources import store_files, tables
 from marketlake.sources.currency_files import scan_currency_lines
-from marketlake.sources.lake import Lake, Staged
+from marketlake.sources.lake import Lake, Staged, empty_frame
 from marketlake.sources.parquet_files import scan_series_files, scan_statement_files
-from marketlake.sources.store_files import scan_info_files, scan_news_lists
+from marketlake.sources.store_files import NEWS_LISTS
 from marketlake.sources.tables import Table
 
 
-def _daily_bars(lake: Lake) -> DataFrame:
-    rows = scan_series_files(lake.read(tables.STORE_FILES), HISTORY)
-    bars = history_file_bars(rows, lake.read(tables.SYMBOLS)).drop("capital_gains")
-    return bars.withColumn("adj_close", encode_adj_close("adj_close"))
+class Extract(NamedTuple):
+    """What one table's files hold: usable `rows`, `damaged` files, and the `rejected` rows of readable ones."""
 
+    rows: DataFrame
+    damaged: DataFrame
+    rejected: DataFrame
 
-def _minute_bars(lake: Lake) -> DataFrame:
-    rows = scan_series_files(lake.read(tables.STORE_FILES), MINUTE_HISTORY)
-    return last_in_files(rows.withColumnRenamed("moment", "ts"), MINUTE_KEY, [*BAR_VALUES, "source_columns"])
 
+def _damaged(files: DataFrame, dataset: str | Column, reason: str | Column) -> DataFrame:
+    report = files.select("path", F.lit(dataset).alias("dataset"), "symbol", F.lit(reason).alias("reason"))
+    return report.where(F.col("reason").isNotNull())
 
-def _currency_bars(lake: Lake) -> DataFrame:
-    return currency_file_bars(scan_currency_lines(lake.read(tables.STORE_FILES))).select(*FX_KEY, *OHLC)
 
+def _rejected(rows: DataFrame, position: str, content: Column, reason: str | Column) -> DataFrame:
+    report = rows.select("path", position, content, F.lit(reason)).toDF("path", "position", "content", "reason")
+    return report.dropna(subset=["position", "reason"])
 
-def _statements(lake: Lake) -> DataFrame:
-    cells = reshape_statement(scan_statement_files(lake.read(tables.STORE_FILES))).accepted
-    return last_in_files(cells, [*QUARTER, "item"], ["value"])
 
+def _series(lake: Lake, dataset: str, to_rows: Callable[[DataFrame], DataFrame]) -> Extract:
+    rows = checkpoint(scan_series_files(older_store(lake), dataset))
+    timeless = _rejected(rows.where(F.col("moment").isNull()), "position", F.to_json(F.struct("*")), "no time")
+    return Extract(to_rows(rows), _damaged(rows, dataset, F.col("damage")), timeless)
 
-def _ratings(lake: Lake) -> DataFrame:
-    rows = scan_series_files(lake.read(tables.STORE_FILES), RECOMMENDATIONS)
-    return last_in_files(rows.withColumn("month", F.trunc("moment", "month")), RATING_KEY, RATINGS)
 
+def _daily_bars(lake: Lake) -> Extract:
+    def bars(rows: DataFrame) -> DataFrame:
+        return history_file_bars(rows, lake.read(tables.SYMBOLS)).withColumn("adj_close", encode_adj_close("adj_close"))
 
-def _profiles(lake: Lake) -> DataFrame:
-    return filled_profiles(scan_info_files(lake.read(tables.STORE_FILES))).select(*ARCHIVE_KEY, "payload")
+    return _series(lake, HISTORY, bars)
 
 
-def _links(lake: Lake) -> DataFrame:
-    listed = scan_news_lists(lake.read(tables.STORE_FILES))
-    return article_links(listed.withColumnRenamed("modified_at", "fetched_at"))
+def _minute_bars(lake: Lake) -> Extract:
+    def bars(rows: DataFrame) -> DataFrame:
+        return last_in_files(rows.withColumnRenamed("moment", "ts"), MINUTE_KEY, [*BAR_VALUES, "source_columns"])
+
+    return _series(lake, MINUTE_HISTORY, bars)
+
+
+def _ratings(lake: Lake) -> Extract:
+    def months(rows: DataFrame) -> DataFrame:
+        return last_in_files(rows.withColumn("month", F.trunc("moment", "month")), RATING_KEY, RATINGS)
+
+    return _series(lake, RECOMMENDATIONS, months)
+
+
+def _currency_bars(lake: Lake) -> Extract:
+    files = older_store(lake)
+    lines = checkpoint(scan_currency_lines(files))
+    return Extract(
+        currency_file_bars(lines).select(*FX_KEY, *OHLC),
+        _damaged(damaged_currency_files(files, lines), CURRENCY, "no usable line"),
+        _rejected(lines, "line_number", F.col("line"), F.col("reason")),
+    )
+
+
+def _statements(lake: Lake) -> Extract:
+    labelled = checkpoint(scan_statement_files(older_store(lake)))
+    cells, invalid = reshape_statement(labelled)
+    return Extract(
+        last_in_files(cells, [*QUARTER, "item"], ["value"]),
+        _damaged(labelled, F.col("statement"), F.col("damage")),
+        _rejected(invalid, "position", F.to_json(F.struct("row_label", "col_label", "value")), F.col("reason")),
+    )
+
+
+def _profiles(lake: Lake) -> Extract:
+    documents = parse_profiles(store_files.scan_info_files(older_store(lake)))
+    return Extract(
+        documents.where(is_filled_object()).select(*ARCHIVE_KEY, "payload"),
+        _damaged(documents.where(~is_object()), INFO, "not a JSON object"),
+        empty_frame(lake.spark, tables.REJECTED_FILE_ROWS.schema),
+    )
+
+
+def _links(lake: Lake) -> Extract:
+    files = older_store(lake)
+    foreign = store_files.scan_headers(files, NEWS_LISTS).where(~F.array_contains("header", "id"))
+    malformed = store_files.scan_csv(files, NEWS_LISTS).where(~store_files.names_article())
+    return Extract(
+        article_links(store_files.scan_news_lists(files).withColumnRenamed("modified_at", "fetched_at")),
+        _damaged(foreign.withColumn("symbol", store_files.path_part(NEWS_LISTS)), NEWS, "no id column"),
+        _rejected(malformed, "line_number", F.col("line"), "no article id"),
+    )
 
 
 class Migration(NamedTuple):
-    """A live table, its rows in the files, and the key by which a row counts as present already."""
+    """A live table, how its files are read, and the key by which a row counts as present already."""
 
     table: Table
-    rows: Callable[[Lake], DataFrame]
+    extract: Callable[[Lake], Extract]
     key: Sequence[str]
 
 
@@ -78,25 +134,43 @@ MIGRATIONS = (
 )
 
 
+def _stagers(lake: Lake, migration: Migration, rows: DataFrame) -> list[Callable[[], Staged]]:
+    """Bars go through their merge, which cleans the stored ones when their table is first published."""
+    new = unseen(rows, lake.read(migration.table), migration.key)
+    if migration.table is tables.MINUTE_BARS:
+        return minute_stagers(lake, new)
+    if migration.table is tables.DAILY_BARS:
+        return [partial(stage_daily_bars, lake, new)]
+    return [partial(lake.stage_append, migration.table, new)]
+
+
 def migrate_file_store(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Add what the per-symbol files of all nine datasets hold to the live tables, in one change.
 
-    Rows that a table has already stay as they are, and damaged files are skipped. Returns each
-    table's size before and after.
+    Rows that a table has already stay as they are. A damaged file is listed in `damaged_files` and gets
+    a full-reload request; unusable rows of other files go to `rejected_file_rows`. Returns each table's
+    size before and after, and how many files and rows could not be taken over.
     """
     lake = Lake(spark, data_dir, lake_dir)
-
-    def stage(migration: Migration) -> Staged:
-        table, rows, key = migration
-        return lake.stage_append(table, unseen(rows(lake), lake.read(table), key))
-
-    def sizes(name: str) -> DataFrame:
-        counts = (
-            lake.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(name))
-            for table, *_ in MIGRATIONS
-        )
-        return reduce(DataFrame.union, counts)
-
-    before = sizes("rows_before")
-    lake.publish_together(*(partial(stage, migration) for migration in MIGRATIONS))
-    return before.join(sizes("rows_after"), "table_name")
+    extracts = concurrently(spark, *(partial(migration.extract, lake) for migration in MIGRATIONS))
+    found = list(zip(MIGRATIONS, extracts, strict=True))
+    before = {migration.table: lake.read(migration.table) for migration in MIGRATIONS}
+    damaged = checkpoint(union_evolving(*(extract.damaged for extract in extracts)))
+    lake.publish_together(
+        *(stager for migration, extract in found for stager in _stagers(lake, migration, extract.rows)),
+        lambda: stage_findings(lake, tables.DAMAGED_FILES, damaged),
+        lambda: stage_findings(lake, tables.RELOAD_REQUESTS, full_reload_requests(damaged)),
+        lambda: lake.stage(tables.REJECTED_FILE_ROWS, union_evolving(*(extract.rejected for extract in extracts))),
+    )
+
+    def report(migration: Migration, extract: Extract) -> DataFrame:
+        counted = {
+            "rows_before": before[migration.table],
+            "rows_after": lake.read(migration.table),
+            "damaged_files": extract.damaged,
+            "rejected_rows": extract.rejected,
+        }
+        marks = union_evolving(*(rows.select(F.lit(True).alias(name)) for name, rows in counted.items()))
+        return marks.agg(F.lit(migration.table.name).alias("table_name"), *(F.count(name).alias(name) for name in counted))
+
+    return reduce(DataFrame.union, (report(*pair) for pair in found))

@@ -55,14 +55,21 @@ class Backups:
             copies = copies.where(F.col("backed_up_at") <= instant(as_of))
         return keep_latest(copies, ["path"], ["backed_up_at", "modified_at"]).drop("backed_up_at")
 
+    def _copies(self, name: str, as_of: datetime) -> list[str]:
+        day = f"tables/{date_parts(as_of)}"
+        return self._folder.glob(f"{day}/{name}") + self._folder.glob(f"{day}/{name}.*")
+
     def snapshot(self, name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
-        """Copy a table unless that day has its copy already, and return the day's copy."""
-        target = f"tables/{date_parts(as_of)}/{name}"
-        if not self._folder.exists(target):
-            with self._folder.write_staged(target) as staging:
-                rows.write.parquet(staging, compression="zstd")
+        """Copy a table and return the copy. Further copies on one day get a number after the name."""
+        earlier = len(self._copies(name, as_of))
+        target = f"tables/{date_parts(as_of)}/{name}" + (f".{earlier + 1:04d}" if earlier else "")
+        with self._folder.write_staged(target) as staging:
+            rows.write.parquet(staging, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(self._folder.path(target))
 
     def restore_table(self, name: str, as_of: datetime) -> DataFrame:
-        """A table's copy from the day of `as_of`."""
-        return self._spark.read.parquet(self._folder.path(f"tables/{date_parts(as_of)}/{name}"))
+        """A table's last copy from the day of `as_of`."""
+        copies = self._copies(name, as_of)
+        if not copies:
+            raise LookupError(f"no copy of {name} from {date_parts(as_of)}")
+        return self._spark.read.parquet(self._folder.path(copies[-1]))

@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,10 @@ class Folder:
         matches = self._system.globStatus(self._entry(pattern)) or []
         return sorted(match.getPath().toString().removeprefix(self.path("")) for match in matches)
 
+    def modified_at(self, name: str) -> datetime:
+        """When an entry last changed."""
+        return datetime.fromtimestamp(self._system.getFileStatus(self._entry(name)).getModificationTime() / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._entry(name))

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions. A job therefore *stages* rows in a new folder, then *publishes*
 by adding one small pointer file that lists each table's current folders:
 
-    <lake>/tables/daily_bars/write=<id>/shard=A/part-*.parquet
+    <lake>/tables/daily_bars/write=<id>/shard=A/yyyy=2024/part-*.parquet
     <lake>/current/00000007.json
 
 Several tables change together under one pointer, a stopped job leaves the previous pointer in
@@ -13,15 +13,21 @@ force, and no published file is ever overwritten or removed. A lake has one writ
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
 from marketlake.session import concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
 from marketlake.sources.tables import Table
 
+# A stream takes about this much of its backlog in one increment.
+INCREMENT_BYTES = 4 << 30
+
 # Matches one level of partition folders.
 _PARTITION = "/*=*"
 
@@ -69,7 +75,7 @@ class Lake:
         self.data_dir = data_dir
         self.folder = Folder(spark, lake_dir or fresh_folder(spark, "lake"))
         self._start_empty = start_empty
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
         self._scans: dict[Table, DataFrame] = {}
         newest = max(self.folder.glob("current/*.json"), default=None)
         pointer = json.loads(self.folder.read_text(newest)) if newest else {}
@@ -95,16 +101,15 @@ class Lake:
             return self._scans[table]
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """A landed table as a stream of its files, at most `max_files` in one increment."""
-        reader = self.spark.readStream.schema(table.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        """A landed table as a stream of its files: `max_files` in one increment, or else INCREMENT_BYTES."""
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": INCREMENT_BYTES}
+        reader = self.spark.readStream.schema(table.schema).options(**limit)
         # A file stream refuses a path to a single file but accepts a pattern that matches it.
         return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write `rows` as the table's whole new content."""
-        return self._write(table, rows, self._folders(table))
+        return self._write(table, rows, self.folders(table))
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
         """Write `rows` as an addition to the table."""
@@ -119,15 +124,29 @@ class Lake:
 
         `rebuild` gets the stored rows of those partitions and returns their new content.
         """
-        if not (table.partitions and self.is_published(table)):
-            return self.stage(table, rebuild(self.read(table)))
-        partitions = self._partitions_of(table, touching)
-        if not partitions:
-            return Staged(table, self._schema(table), [], [])
-        folders = self._folders(table, partitions)
-        stored = self._load(table, folders).drop(*table.partitions)
+        stored, folders = self._touched_by(table, touching)
         return self._write(table, rebuild(stored), folders)
 
+    def stage_upsert(self, table: Table, incoming: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Keep the newest arrival for each value of `table.order`, among `incoming` and `clean(stored)`.
+
+        Only the touched partitions are rewritten. Versions meet in the shuffle that lays out the
+        files, so stored rows are shuffled and sorted once.
+        """
+        stored, folders = self._touched_by(table, incoming)
+        newest = keep_latest(union_evolving(empty_frame(self.spark, table.schema), incoming), table.order)
+        return self._write(table, union_evolving(clean(stored), newest), folders, newest_only=True)
+
+    def stage_compaction(self, table: Table, most: int) -> Staged | None:
+        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any."""
+        counts = Counter(folder.partition("/")[2] for folder in self.folders(table))
+        folders = self.folders(table, {partition for partition, count in counts.items() if count > most})
+        return self.stage_instead_of(table, folders, folders) if folders else None
+
+    def stage_instead_of(self, table: Table, folders: list[str], kept: list[str]) -> Staged:
+        """Replace some of a table's folders by the rows of the folders or files in `kept`."""
+        return self._write(table, self._load(table, kept).drop(*table.partitions), folders)
+
     def stage_merge(
         self, table: Table, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Staged:
@@ -143,8 +162,10 @@ class Lake:
         with self._lock:
             tables = dict(self._tables)
             for table, schema, added, replaced in changes:
-                kept = set(tables.get(table.name, {}).get("folders", [])) - set(replaced)
-                tables[table.name] = {"schema": schema, "folders": sorted([*kept, *added])}
+                current = set(tables.get(table.name, {}).get("folders", []))
+                if not current.issuperset(replaced):
+                    raise RuntimeError(f"{table.name} changed after a rewrite of it was staged")
+                tables[table.name] = {"schema": schema, "folders": sorted([*current.difference(replaced), *added])}
                 self._scans.pop(table, None)
             if tables != self._tables:
                 version = self._version + 1
@@ -176,15 +197,34 @@ class Lake:
         )
         return [self.folder.path(folder) for folder in written if folder not in live]
 
-    def _schema(self, table: Table) -> str:
+    def schema(self, table: Table) -> str:
+        """The table's current columns, which may be more than were declared."""
         return self._tables.get(table.name, {}).get("schema", table.schema)
 
-    def _folders(self, table: Table, partitions: set[str] | None = None) -> list[str]:
+    def folders(self, table: Table, partitions: set[str] | None = None) -> list[str]:
+        """The current folders of a table or of some partitions, such as `write=<id>/shard=A`."""
         folders = self._tables.get(table.name, {}).get("folders", [])
         if partitions is None:
             return folders
         return [folder for folder in folders if folder.partition("/")[2] in partitions]
 
+    def scan_entries(self, table: Table, entries: list[str], **options: str) -> DataFrame:
+        """The rows of some of a table's folders or files, with their partition columns and `write` id."""
+        schema = ", ".join([self.schema(table), *(f"{name} string" for name in (*table.partitions, "write"))])
+        if not entries:
+            return empty_frame(self.spark, schema)
+        home = self.folder.path(f"tables/{table.name}")
+        reader = self.spark.read.options(basePath=home, **_READ_OPTIONS[table.file_format], **options)
+        return reader.load([f"{home}/{entry}" for entry in entries], table.file_format, schema)
+
+    def _touched_by(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The stored rows that a merge of `rows` must rewrite, and exactly the folders that they come from."""
+        with self._lock:
+            if not (table.partitions and self.is_published(table)):
+                return self.read(table), self.folders(table)
+        folders = self.folders(table, self._partitions_of(table, rows))
+        return self._load(table, folders).drop(*table.partitions), folders
+
     @staticmethod
     def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
         """The partition folders of `rows`: a short list, bounded by shards times months."""
@@ -196,27 +236,25 @@ class Lake:
 
     def _open(self, table: Table) -> DataFrame:
         if self.is_published(table) or self._start_empty or not table.landed:
-            return self._load(table, self._folders(table))
+            return self._load(table, self.folders(table))
         landed = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
         return landed.withColumns(table.partition_values())
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = ", ".join([self._schema(table), *(f"{name} string" for name in table.partitions)])
-        if not folders:
-            return empty_frame(self.spark, schema)
-        home = self.folder.path(f"tables/{table.name}")
-        reader = self.spark.read.options(basePath=home, **_READ_OPTIONS[table.file_format])
-        paths = [f"{home}/{folder}" for folder in folders]
-        return reader.load(paths, table.file_format, f"{schema}, write string").drop("write")
+        return self.scan_entries(table, folders).drop("write")
 
-    def _write(self, table: Table, rows: DataFrame, replaced: list[str]) -> Staged:
+    def _write(self, table: Table, rows: DataFrame, replaced: list[str], *, newest_only: bool = False) -> Staged:
         rows = empty_frame(self.spark, table.schema).unionByName(rows, allowMissingColumns=True)
         schema = rows.schema.toNullable().toDDL()
         rows = rows.withColumns(table.partition_values())
         if table.order:
             # Ranges give even files however large one shard or symbol is.
             layout = [*table.partitions, *table.order]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = rows.repartitionByRange(*layout)
+            if newest_only:
+                age = F.row_number().over(Window.partitionBy(*layout).orderBy(*map(F.desc, ARRIVAL)))
+                rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = rows.sortWithinPartitions(*layout)
         home = f"tables/{table.name}/"
         target = f"{home}write={uuid.uuid4().hex}"
         writer = rows.write.options(**_WRITE_OPTIONS[table.file_format])

@@ -43,9 +43,11 @@ SERIES_LAYOUTS = {
     MINUTE_HISTORY: ("Datetime", _BAR_COLUMNS),
     RECOMMENDATIONS: ("date", _RATING_COLUMNS),
 }
+# The column that labels a statement's rows.
+_SHEET_INDEX = "index"
 
 _INSTANT = pa.timestamp("us", "UTC")
-_PLACE = {"path": pa.string(), "damaged": pa.bool_(), "position": pa.int64()}
+_PLACE = {"path": pa.string(), "damage": pa.string(), "position": pa.int64()}
 
 
 def _numbers(table: pa.Table, name: str, data_type: pa.DataType) -> pa.Array | pa.ChunkedArray:
@@ -62,16 +64,17 @@ def scan_tolerant(
 ) -> DataFrame:
     """The rows that `read` takes from each file, with their `dataset`, `symbol` and `position`.
 
-    A file that cannot be read gives one empty row marked `damaged` and does not stop the rest.
+    A file that cannot be read gives one empty row that names its `damage`, and does not stop the rest.
     """
     schema = pa.schema(_PLACE | types)
 
     def rows_of(path: str, content: pa.Buffer) -> pa.Table:
         try:
             rows = read(pq.ParquetFile(content).read(use_threads=False))
-        except (pa.ArrowException, OSError, KeyError, TypeError, ValueError):
-            return pa.Table.from_pylist([{"path": path, "damaged": True}], schema)
-        place = [pa.repeat(path, len(rows)), pa.repeat(False, len(rows)), pa.array(range(len(rows)), pa.int64())]
+        except (pa.ArrowException, OSError, KeyError, TypeError, ValueError) as error:
+            damage = "no time column" if isinstance(error, KeyError) else "not readable Parquet"
+            return pa.Table.from_pylist([{"path": path, "damage": damage if content.size else "empty"}], schema)
+        place = [pa.repeat(path, len(rows)), pa.nulls(len(rows), pa.string()), pa.array(range(len(rows)), pa.int64())]
         return pa.Table.from_arrays([*place, *rows.columns], schema=schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,13 +100,27 @@ def scan_series_files(files: DataFrame, dataset: str) -> DataFrame:
     return scan_tolerant(files, parquet_files_of(dataset), types, read)
 
 
+def _sheet_index(sheet: pa.Table) -> str:
+    """The column of row labels, which pandas names itself if the frame's index had no name."""
+    saved = [name for name in (sheet.schema.pandas_metadata or {}).get("index_columns", []) if isinstance(name, str)]
+    return saved[0] if saved else _SHEET_INDEX
+
+
 def _cells(sheet: pa.Table) -> pa.Table:
     def label(value: object) -> str:
         return str(value).removesuffix(" 00:00:00")
 
-    cells = sheet.to_pandas(use_threads=False).rename(index=label, columns=label).stack(future_stack=True)
-    labels = {"row_label": cells.index.get_level_values(0), "col_label": cells.index.get_level_values(1)}
-    return pa.table({**labels, "value": pd.to_numeric(cells, errors="coerce").astype(float)})
+    index = _sheet_index(sheet)
+    rows = [None if value is None else label(value) for value in sheet[index].to_pylist()]
+    names = [name for name in sheet.column_names if name != index]
+    values = [_numbers(sheet, name, pa.float64()).to_pylist() for name in names]
+    return pa.table(
+        {
+            "row_label": pa.array(rows * len(names), pa.string()),
+            "col_label": pa.array([label(name) for name in names for _ in rows], pa.string()),
+            "value": pa.array([value for column in values for value in column], pa.float64()),
+        }
+    )
 
 
 def scan_statement_files(files: DataFrame) -> DataFrame:
@@ -111,3 +128,13 @@ def scan_statement_files(files: DataFrame) -> DataFrame:
     types = {"row_label": pa.string(), "col_label": pa.string(), "value": pa.float64()}
     cells = scan_tolerant(files, parquet_files_of(*STATEMENT_KINDS), types, _cells)
     return cells.withColumnRenamed("dataset", "statement")
+
+
+def inspect_series_files(files: DataFrame, dataset: str) -> DataFrame:
+    """One row for each Parquet file of a dataset, with its `row_count` or else its `damage`."""
+
+    def count_rows(table: pa.Table) -> pa.Table:
+        time_column = SERIES_LAYOUTS[dataset][0] if dataset in SERIES_LAYOUTS else _sheet_index(table)
+        return pa.table({"row_count": [len(table[time_column])]})
+
+    return scan_tolerant(files, parquet_files_of(dataset), {"row_count": pa.int64()}, count_rows).drop("position")

@@ -3,7 +3,9 @@
 import re
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,20 @@ def parquet_files_of(*datasets: str) -> str:
 
 
 def scan_store_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under a real folder, in the same form. Spark's listing leaves out empty files."""
+    """The files under a real folder, in the same form."""
     folder = Folder(spark, root)
     files = spark.read.load(folder.location, "binaryFile", recursiveFileLookup=True)
-    return files.select(
+    filled = files.select(
         F.regexp_replace("path", "^" + re.escape(folder.path("")), "").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+    # Spark lists empty files but gives no row for them.
+    prefix = urlsplit(folder.path("")).path
+    listed = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in files.inputFiles()], pa.string())
+    unread = spark.createDataFrame(pa.table({"path": listed})).join(filled, "path", "left_anti").collect()
+    empty = [{"path": file.path, "modified_at": folder.modified_at(file.path), "content": b""} for file in unread]
+    return filled.union(spark.createDataFrame(pa.Table.from_pylist(empty))) if empty else filled
 
 
 def files_matching(files: DataFrame, pattern: str) -> DataFrame:
@@ -88,16 +96,21 @@ def scan_symbol_list(files: DataFrame, pattern: str) -> DataFrame:
     return lines.select(normalize_symbol("line").alias("symbol")).where(F.col("symbol") != "").distinct()
 
 
+def names_article() -> Column:
+    """Whether a line of a news list is a position and an article id."""
+    return (F.size("fields") == 2) & (F.get("fields", 1) != "")
+
+
 def scan_news_lists(files: DataFrame) -> DataFrame:
     """The stored pairs of symbol and article id, repeats included, with their file's time."""
-    article = F.get("fields", 1)
-    lines = scan_csv(files, NEWS_LISTS).where((F.size("fields") == 2) & (article != ""))
-    return lines.select(path_part(NEWS_LISTS).alias("symbol"), article.alias("id"), "modified_at")
+    lines = scan_csv(files, NEWS_LISTS).where(names_article())
+    return lines.select(path_part(NEWS_LISTS).alias("symbol"), F.get("fields", 1).alias("id"), "modified_at")
 
 
 def scan_info_files(files: DataFrame) -> DataFrame:
     """The archived company documents by symbol and month; `payload` is null unless it is UTF-8."""
     return files_matching(files, INFO_FILES).select(
+        "path",
         path_part(INFO_FILES, 4).alias("symbol"),
         path_part(INFO_FILES, 1).try_cast("int").alias("year"),
         path_part(INFO_FILES, 2).try_cast("int").alias("month"),

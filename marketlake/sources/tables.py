@@ -41,8 +41,8 @@ def _by_month(*moments: str) -> Partitioning:
     return {"year_month": lambda: F.date_format(F.coalesce(*moments), "yyyy-MM")}
 
 
-def _by_week(moment: str) -> Partitioning:
-    return {"week": lambda: F.date_format(F.trunc(moment, "week"), "yyyy-MM-dd")}
+def _by_day(moment: str) -> Partitioning:
+    return {"day": lambda: F.date_format(moment, "yyyy-MM-dd")}
 
 
 def _by_year(moment: str) -> Partitioning:
@@ -93,6 +93,7 @@ FETCH_LOG = Table(
 STORE_FILES = Table(
     "store_files", "path string, modified_at timestamp, content binary", landed=True
 )
+SERIES_FILES = Table("series_files", STORE_FILES.schema, landed=True)
 
 # Tables that start from a landed copy and are then maintained by the jobs.
 
@@ -118,7 +119,7 @@ TASK_EVENTS = Table(
 DAILY_BARS = Table(
     "daily_bars",
     f"symbol string, bar_date date, {_BAR_VALUES}, {_ORIGIN}",
-    _by_shard(),
+    {**_by_shard(), **_by_year("bar_date")},
     ("symbol", "bar_date"),
     landed=True,
 )
@@ -126,7 +127,7 @@ MINUTE_BARS = Table(
     "minute_bars",
     f"symbol string, ts timestamp, {_BAR_VALUES}, source_columns array<string>, {_ORIGIN}",
     {**_by_shard(), **_by_month("ts")},
-    ("symbol", "ts", "seq"),
+    ("symbol", "ts"),
     landed=True,
 )
 
@@ -218,19 +219,25 @@ NIGHTLY_PLAN = Table(
     "nightly_plan",
     "symbol string, dataset string, refreshed boolean, last_update timestamp, next_update timestamp, as_of timestamp",
 )
+MERGED_FETCHES = Table(
+    "merged_fetches",
+    "dataset string, symbol string, batch_id bigint, row_count bigint, last_seq bigint, fetched_at timestamp",
+    {"kind": lambda: F.col("dataset")},
+)
 
 # Tables kept current by streams.
 
+FETCH_ENDS = Table("fetch_ends", BAR_FEED.schema, _by_month("fetched_at"))
 LIVE_MINUTES = Table(
     "live_minutes",
     f"symbol string, ts timestamp, {_OHLC}, volume bigint, {_ORIGIN}",
-    _by_week("ts"),
+    _by_day("ts"),
     ("symbol", "ts"),
 )
 FIVE_MINUTE_BARS = Table(
     "five_minute_bars",
     f"symbol string, window_start timestamp, {_OHLC}, volume bigint, bar_count bigint",
-    _by_week("window_start"),
+    _by_day("window_start"),
     ("symbol", "window_start"),
 )
 FETCH_RECEIPTS = Table(
@@ -238,12 +245,14 @@ FETCH_RECEIPTS = Table(
     "batch_id bigint, symbol string, is_request boolean, seen_at timestamp, block bigint, "
     "bits bigint",
     _by_month("seen_at"),
+    ("batch_id", "block"),
 )
 FETCH_OUTCOMES = Table(
     "fetch_outcomes",
     "batch_id bigint, symbol string, attempts bigint, rows_landed bigint, "
     "first_requested_at timestamp, landed_at timestamp, status string",
     _by_month("first_requested_at", "landed_at"),
+    ("batch_id",),
 )
 RATE_LIMITED_ATTEMPTS = Table(
     "rate_limited_attempts",
@@ -264,6 +273,7 @@ MINUTE_REQUESTS = Table("minute_requests", _REQUEST)
 ZERO_CLOSE_REQUESTS = Table("zero_close_requests", _REQUEST)
 HISTORY_RELOAD_REQUESTS = Table("history_reload_requests", _REQUEST)
 FX_RELOAD_REQUESTS = Table("fx_reload_requests", _REQUEST)
+RELOAD_REQUESTS = Table("reload_requests", _REQUEST)
 RESTART_WORKLIST = Table(
     "restart_worklist",
     "dataset string, symbol string, task_id bigint, run_status string, attempts bigint",
@@ -276,6 +286,7 @@ MINUTE_AUDIT = Table(
     "symbol string, status string, row_count bigint, missing_count bigint, "
     "first_missing array<timestamp>",
 )
+DAMAGED_FILES = Table("damaged_files", "path string, dataset string, symbol string, reason string")
 UNREPAIRABLE_SHEETS = Table("unrepairable_sheets", "symbol string, batch_id bigint, reason string")
 SYMBOL_RESULTS = Table("symbol_results", "symbol string, status string, bars bigint")
 _DUE_DATE_REPORT = (
@@ -293,8 +304,12 @@ REJECTED_CELLS = _quarantine_of(STATEMENT_FEED, "rejected_cells")
 REJECTED_RATINGS = _quarantine_of(RATING_FEED, "rejected_ratings")
 REJECTED_INFO = _quarantine_of(INFO_FEED, "rejected_info")
 REJECTED_NEWS = _quarantine_of(NEWS_FEED, "rejected_news")
+REJECTED_STORED_MINUTES = Table("rejected_stored_minutes", f"{MINUTE_BARS.schema}, reason string")
+REJECTED_FILE_ROWS = Table("rejected_file_rows", "path string, position bigint, content string, reason string")
 
 _REJECTED_LINE = "path string, line_number int, line string, reason string"
 REJECTED_SYMBOL_LINES = Table("rejected_symbol_lines", _REJECTED_LINE)
 REJECTED_STATE_LINES = Table("rejected_state_lines", _REJECTED_LINE)
 REJECTED_FX_LINES = Table("rejected_fx_lines", _REJECTED_LINE)
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -1,5 +1,6 @@
 """Streams of landed bars."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from marketlake.datasets import CURRENCY, HISTORY, MINUTE_HISTORY
 from marketlake.functions.numbers import without_nans
 from marketlake.functions.prices import OHLCV
-from marketlake.operators.bars import MINUTE_KEY, screen_by_instant, upsert_bars
+from marketlake.operators.bars import MINUTE_KEY, screen_by_instant
+from marketlake.operators.feeds import FETCH
 from marketlake.operators.fx import distinct_currencies, overall_extremes
-from marketlake.operators.joins import restrict_to_worklist
-from marketlake.operators.merge import ARRIVAL
+from marketlake.operators.joins import restrict_to_worklist, within_span_of
+from marketlake.operators.merge import ARRIVAL, keep_latest, replace_rows, upsert
 from marketlake.operators.resample import bucket_start, ohlcv
 from marketlake.plans.bars.refresh import merge_daily_feed, merge_minute_feed
 from marketlake.plans.currencies.series import merge_fx_feed
@@ -26,31 +28,40 @@ def _of_dataset(rows: DataFrame, *datasets: str) -> DataFrame:
     return rows.where(F.col("dataset").isin(*datasets))
 
 
+def _merge_fetch_parts(lake: Lake, merges: Mapping[str, Callable[[Lake, DataFrame], None]], part: DataFrame) -> None:
+    """Merge each dataset of an increment that may hold only part of a fetch.
+
+    A merge drops a fetch's last row as unfinished. Those rows are kept aside and rejoin any later
+    part of their fetch, so that only the true last row stays out.
+    """
+    fetch = ["dataset", *FETCH]
+    earlier = restrict_to_worklist(within_span_of(lake.read(tables.FETCH_ENDS), part, "batch_id"), part, fetch)
+    feed, ends = part.unionByName(earlier), keep_latest(part, fetch)
+    concurrently(
+        lake.spark,
+        *(partial(merge, lake, _of_dataset(feed, dataset)) for dataset, merge in merges.items()),
+        lambda: lake.publish(lake.stage_merge(tables.FETCH_ENDS, ends, partial(upsert, keys=[*fetch, "seq"]))),
+    )
+
+
 def stream_upsert_bars(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
     *,
     max_files: int | None = None,
-    start_empty: bool = True,
+    start_empty: bool = False,
 ) -> DataFrame:
-    """Keep the daily and minute bar tables current from a stream of whole fetches.
+    """Keep the daily and minute bar tables current from a stream of fetches.
 
     A correction of any age replaces the stored bar, and a late older fetch never overwrites a
-    newer one. Turn `start_empty` off to have a new lake begin with the bars in the data folder, as
-    the batch refreshes do. Returns both tables as one.
+    newer one. A new lake begins with the bars in the data folder, as in the batch refreshes, unless
+    `start_empty` leaves them out of that lake for good. Returns both tables as one.
     """
     lake = Lake(spark, data_dir, lake_dir, start_empty=start_empty)
-
-    def merge(feed: DataFrame) -> None:
-        concurrently(
-            spark,
-            lambda: merge_daily_feed(lake, _of_dataset(feed, HISTORY)),
-            lambda: merge_minute_feed(lake, _of_dataset(feed, MINUTE_HISTORY)),
-        )
-
-    stream = _of_dataset(lake.stream(tables.BAR_FEED, max_files), HISTORY, MINUTE_HISTORY)
-    consume(lake, "upsert_bars", stream, merge)
+    merges = {HISTORY: merge_daily_feed, MINUTE_HISTORY: merge_minute_feed}
+    stream = _of_dataset(lake.stream(tables.BAR_FEED, max_files), *merges)
+    consume(lake, "upsert_bars", stream, partial(_merge_fetch_parts, lake, merges))
 
     def listed(table: tables.Table, dataset: str, time_key: str) -> DataFrame:
         moment = F.col(time_key).cast("timestamp").alias("ts")
@@ -66,17 +77,18 @@ def stream_five_minute_bars(
     """Keep five-minute bars current from overlapping minute fetches, the open minute included.
 
     A corrected minute cannot be subtracted from a high or low, so the newest version of each minute
-    is stored too, and the weeks that an increment touches are rolled up again.
+    is stored too, and the windows that an increment touches are rolled up again.
     """
     lake = Lake(spark, data_dir, lake_dir)
     window_start = bucket_start(F.col("ts"), 5).alias("window_start")
 
     def merge(minutes: DataFrame) -> None:
-        merged = lake.stage_merge(tables.LIVE_MINUTES, minutes, partial(upsert_bars, time_key="ts"))
-        weeks = lake.read_staged(merged)
-        rolled_up = weeks.groupBy("symbol", window_start).agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
-        touched = weeks.select(window_start)
-        lake.publish(merged, lake.stage_partitions(tables.FIVE_MINUTE_BARS, touched, lambda _: rolled_up))
+        merged = lake.stage_upsert(tables.LIVE_MINUTES, minutes, without_nans)
+        touched = minutes.select("symbol", window_start).distinct()
+        members = restrict_to_worklist(lake.read_staged(merged).select("*", window_start), touched, touched.columns)
+        rolled_up = members.groupBy(*touched.columns).agg(*ohlcv("ts"), F.count("*").alias("bar_count"))
+        renew = partial(replace_rows, replacements=rolled_up, keys=touched.columns)
+        lake.publish(merged, lake.stage_partitions(tables.FIVE_MINUTE_BARS, touched, renew))
 
     timed = screen_by_instant(_of_dataset(lake.stream(tables.BAR_FEED, max_files), MINUTE_HISTORY)).accepted
     consume(lake, "five_minute_bars", without_nans(timed.select(*MINUTE_KEY, *OHLCV, *ARRIVAL)), merge)
@@ -86,14 +98,14 @@ def stream_five_minute_bars(
 def stream_fx_extremes(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, max_files: int | None = None
 ) -> DataFrame:
-    """Keep each currency's all-time high and low current from a stream of whole fetches.
+    """Keep each currency's all-time high and low current from a stream of fetches.
 
     They are taken from the stored bars, since a late older fetch can displace the bar that set one.
     """
     lake = Lake(spark, data_dir, lake_dir)
 
     def merge(feed: DataFrame) -> None:
-        merge_fx_feed(lake, feed)
+        _merge_fetch_parts(lake, {CURRENCY: merge_fx_feed}, feed)
         fetched = restrict_to_worklist(lake.read(tables.FX_BARS), distinct_currencies(feed), ["currency"])
         lake.publish(stage_replacements(lake, tables.FX_EXTREMES, overall_extremes(fetched), ["currency"]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import BAR_DATASETS
 from marketlake.operators.bursts import update_bursts
-from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist, within_span_of
 from marketlake.operators.merge import unseen
 from marketlake.operators.receipts import FETCH_KEY, fetch_outcomes, merge_receipts, to_receipts
 from marketlake.plans.steps import stage_replacements
@@ -26,8 +26,11 @@ def stream_fetch_outcomes(
     def merge(receipts: DataFrame) -> None:
         lake.publish(lake.stage_merge(tables.FETCH_RECEIPTS, receipts, merge_receipts))
         fetches = receipts.select(*FETCH_KEY).distinct()
-        outcomes = fetch_outcomes(restrict_to_worklist(lake.read(tables.FETCH_RECEIPTS), fetches, FETCH_KEY))
-        lake.publish(stage_replacements(lake, tables.FETCH_OUTCOMES, outcomes, FETCH_KEY))
+        # Both tables are sorted by batch id, so the scans skip the row groups of other fetches.
+        seen = within_span_of(lake.read(tables.FETCH_RECEIPTS), receipts, "batch_id")
+        known = within_span_of(lake.read(tables.FETCH_OUTCOMES), receipts, "batch_id")
+        outcomes = fetch_outcomes(restrict_to_worklist(seen, fetches, FETCH_KEY))
+        lake.publish(stage_replacements(lake, tables.FETCH_OUTCOMES, outcomes, FETCH_KEY, known))
 
     is_for_bars = F.col("dataset").isin(*BAR_DATASETS)
     requests = lake.stream(tables.FETCH_LOG, max_files).where(is_for_bars)
