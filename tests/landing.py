@@ -1,5 +1,6 @@
 """Building small data folders. All rows and payloads in the tests are made up."""
 
+import io
 import json
 from datetime import UTC, datetime
 from itertools import count
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlake.datasets import STATEMENT_KINDS
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Table
@@ -73,6 +75,13 @@ def stored_file(path: str, content: str | bytes, modified_at: str = "2024-03-01"
     return {"path": path, "modified_at": utc(modified_at), "content": data}
 
 
+def parquet_bytes(**columns: object) -> bytes:
+    """The content of a Parquet file with these columns."""
+    buffer = io.BytesIO()
+    pq.write_table(pa.table(columns), buffer)
+    return buffer.getvalue()
+
+
 class Landing:
     """A data folder in which every table starts empty, and a lake beside it."""
 
@@ -106,3 +115,25 @@ class Landing:
     def files(self, table: Table) -> list[Path]:
         """The files that make up a table."""
         return sorted(Path(uri.removeprefix("file://")) for uri in self.lake().read(table).inputFiles())
+
+
+def land_every_dataset(landing: Landing, month: int) -> None:
+    """Land one row of each dataset for symbol A, dated in a month of 2024 and with that month as its value."""
+    day, value, batch_ids = f"2024-{month:02d}-10", float(month), count(100 * month)
+
+    def fetched(row: dict, **shared: object) -> list[dict]:
+        return fetch(next(batch_ids), "A", [row], fetched_at=utc(f"2024-{month:02d}-20"), **shared)
+
+    cell = {"row_label": "Cash", "col_label": day, "value": value}
+    sheets = [*((kind, "quarterly") for kind in STATEMENT_KINDS), ("balance_sheet", "annual")]
+    profile = {"batch_id": next(batch_ids), "symbol": "A", "fetched_at": utc(day), "payload": '{"sector": "Energy"}'}
+    landing.add(
+        tables.BAR_FEED,
+        daily_fetch(next(batch_ids), "A", {day: value}),
+        daily_fetch(next(batch_ids), "MYR=X", {day: value}, "currency"),
+        fetched({"bar_time": f"{day} 10:00:00+00:00", "close": value}, dataset="minute_history"),
+    )
+    landing.add(tables.STATEMENT_FEED, *(fetched(cell, statement=kind, frequency=often) for kind, often in sheets))
+    landing.add(tables.RATING_FEED, fetched({"period": "0m", "buy": month}))
+    landing.add(tables.INFO_FEED, [profile])
+    landing.add(tables.NEWS_FEED, fetched(article(f"n{month}")))

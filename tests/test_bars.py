@@ -5,8 +5,7 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from marketlake.plans import bars, currencies, quality
-from marketlake.plans.bars import refresh
+from marketlake.plans import bars, currencies, fetches, quality
 from marketlake.sources import tables
 from tests.landing import ALL_COLUMNS, FETCHED_AT, daily_fetch, fetch, stored_file, utc, values
 
@@ -46,7 +45,7 @@ def test_a_refresh_merges_quarantines_and_records_coverage(market):
             ("B", None, None, None, None),
         ]
     files = market.files(tables.DAILY_BARS)
-    assert {path.parent.name for path in files} == {"shard=A", "shard=B"}
+    assert {path.parts[-3:-1] for path in files} == {("shard=A", "yyyy=2024"), ("shard=B", "yyyy=2024")}
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
@@ -64,7 +63,7 @@ def test_a_stop_between_data_and_state_is_made_good_by_a_restart(market, monkeyp
 
     market.add(tables.BAR_FEED, daily_fetch(1, "A", {"2024-03-05": 12.0}))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "record_state", stop)
+        patch.setattr(fetches, "stage_state", stop)
         market.run(bars.refresh_daily_bars)
     merged = closes(market)
     assert ("A", 5, 12.0) in merged

@@ -1,14 +1,20 @@
 """The physical plans that large tables depend on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketlake import reader
 from marketlake.jobs import JOBS
+from marketlake.operators import info, news
 from marketlake.plans import bars
+from marketlake.plans.bars.refresh import daily_state
+from marketlake.plans.quality import minutes
+from marketlake.session import checkpoint
 from marketlake.sources import tables
-from tests.landing import daily_fetch, utc
+from tests.landing import daily_fetch, frame, land_every_dataset, utc
 
 
 @pytest.fixture
@@ -66,3 +72,38 @@ def test_work_along_daily_series_shuffles_once(spark, small_dir, plan_of, job):
 
 def test_a_payload_is_parsed_once_however_many_fields_are_read(spark, small_dir, plan_of):
     assert plan_of(JOBS["news_field_census"](spark, small_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(("job", "module"), [("refresh_news", news), ("refresh_company_info", info)])
+def test_a_refresh_parses_its_payloads_in_one_place(landing, monkeypatch, job, module):
+    land_every_dataset(landing, month=1)
+    monkeypatch.setattr(module, "with_document", parse := Mock(wraps=module.with_document))
+    landing.run(JOBS[job])
+    assert parse.call_count == 1
+
+
+def test_an_audit_scans_the_minute_bars_once(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(minutes, "checkpoint", computed := Mock(wraps=checkpoint))
+    minutes.audit_minute_bars(spark, small_dir)
+    plans = "".join(plan_of(call.args[0].select("*")) for call in computed.call_args_list)
+    assert len(re.findall(r"Location: .*minute_bars", plans)) == 1
+
+
+def test_the_coverage_of_one_symbol_opens_one_shard(spark, landing, plan_of):
+    land_every_dataset(landing, month=1)
+    landing.run(bars.refresh_daily_bars)
+    plan = plan_of(daily_state(landing.lake(), frame(spark, "symbol string", [("A",)])))
+    assert re.search(r"PartitionFilters: .*shard#\d+ = A", plan)
+
+
+def test_stored_bars_are_shuffled_and_sorted_once_in_a_merge(spark, small_dir, plan_of, monkeypatch):
+    save, written = DataFrameWriter.save, {}
+
+    def remember(writer, path, *arguments):
+        written[path.split("/")[-2]] = writer._df
+        save(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", remember)
+    bars.refresh_minute_bars(spark, small_dir)
+    above_the_union = plan_of(written["minute_bars"]).partition("Union")[0]
+    assert (above_the_union.count("Exchange"), above_the_union.count("Sort")) == (1, 1)

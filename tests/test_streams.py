@@ -39,6 +39,7 @@ def run_until_first_publication(landing, job, monkeypatch) -> None:
     ("job", "sources", "unit"),
     [
         (streaming.stream_upsert_bars, [tables.BAR_FEED], WHOLE_FETCHES),
+        (streaming.stream_upsert_bars, [tables.BAR_FEED], SINGLE_ROWS),
         (streaming.stream_fx_extremes, [tables.BAR_FEED], WHOLE_FETCHES),
         (streaming.stream_five_minute_bars, [tables.BAR_FEED], SINGLE_ROWS),
         (streaming.stream_fetch_outcomes, [tables.BAR_FEED, tables.FETCH_LOG], SINGLE_ROWS),
@@ -46,6 +47,8 @@ def run_until_first_publication(landing, job, monkeypatch) -> None:
     ],
 )
 def test_increments_add_up_to_the_whole(landing, awkward_dir, monkeypatch, job, sources, unit):
+    for table in (tables.DAILY_BARS, tables.MINUTE_BARS):
+        land_part(landing, awkward_dir, table, unit, {0, 1, 2})
     for table in sources:
         land_part(landing, awkward_dir, table, unit, {0})
     landing.run(job)
