@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import with_computed
 from marketlake.llm.tasks import broadcast_if_small
 from marketlake.session import checkpoint
 
@@ -156,20 +157,21 @@ def _fill_slots(targets: DataFrame, settings: MixSettings) -> DataFrame:
     counts = draw_counts(targets, settings).withColumn("bucket", F.floor(F.sqrt("shard")))
     counts = _with_total_before(counts, "count", ["shard"]).join(targets, "pool")
     first, end = F.col("before"), F.least(F.col("before") + F.col("count"), F.col("quota"))
-    draws = counts.where(first < end).withColumn("draw", F.explode(F.sequence(first, end - 1)))
-    epoch, index = _div(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
-    # The short block comes last in each epoch, so that the words taken before a slot follow from its number.
-    full_blocks = _div(F.col("source_size"), settings.block_words)
-    shuffled = permute(index, full_blocks, F.xxhash64(F.lit(settings.seed), "pool", epoch))
-    interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(settings.seed), "pool", "draw"), "pool")
-    return draws.select(
-        "pool",
-        "shard",
-        (F.row_number().over(interleaved) - 1).alias("slot"),
-        epoch.alias("epoch"),
-        F.when(index < full_blocks, shuffled).otherwise(index).alias("block"),
-        (F.col("words") - epoch * F.col("source_size") - index * settings.block_words).alias("room"),
+    draws = counts.where(first < end).withColumn("draw", F.explode(F.sequence(first, end - 1))).repartition("shard")
+    epoch, index, full_blocks = F.col("epoch"), F.col("index"), F.col("full_blocks")
+    draws = draws.withColumn("epoch", _div(F.col("draw"), F.col("blocks"))).withColumns(
+        {
+            "index": F.col("draw") % F.col("blocks"),
+            "full_blocks": _div(F.col("source_size"), settings.block_words),
+            "key": F.xxhash64(F.lit(settings.seed), "pool", epoch),
+        }
     )
+    interleaved = Window.partitionBy("shard").orderBy(F.xxhash64("key", "draw"), "pool")
+    slots = draws.withColumn("slot", F.row_number().over(interleaved) - 1)
+    # The short block comes last in each epoch, so that the words taken before a slot follow from its number.
+    block = F.when(index < full_blocks, permute(index, full_blocks, F.col("key"))).otherwise(index)
+    room = F.col("words") - epoch * F.col("source_size") - index * settings.block_words
+    return with_computed(slots, "block", block).select("pool", "shard", "slot", "epoch", "block", room.alias("room"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
