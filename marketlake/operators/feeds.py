@@ -1,6 +1,5 @@
 """What all vendor feeds have in common. A *fetch* is the rows sharing `symbol` and `batch_id`."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

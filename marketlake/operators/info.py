@@ -32,7 +32,8 @@ def filled_profiles(feed: DataFrame) -> DataFrame:
 
 def inspect_profiles(feed: DataFrame) -> DataFrame:
     """Add whether each payload is a JSON object (`is_object`), and one with keys (`is_filled`)."""
-    return parse_profiles(feed).withColumns({"is_object": is_object(), "is_filled": is_filled_object()}).drop("document")
+    findings = {"is_object": is_object(), "is_filled": is_filled_object()}
+    return parse_profiles(feed).withColumns(findings).drop("document")
 
 
 def screen_profiles(inspected: DataFrame) -> Screened:

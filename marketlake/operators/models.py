@@ -129,7 +129,8 @@ def propose_sectors(companies: DataFrame) -> DataFrame:
     else:
         sectors = StringIndexer(inputCol="sector", outputCol="label").fit(training)
         counter = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-        model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(counter.transform(sectors.transform(training)))
+        examples = counter.transform(sectors.transform(training))
+        model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(examples)
         predicted = model.transform(counter.transform(texts))
         sector = F.lit(list(sectors.labels))[F.col("prediction").cast("int")]
     return predicted.select("symbol", "split", "sector", sector.alias("predicted_sector"))

@@ -28,13 +28,15 @@ def _figures_by_period(cells: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("statement") == kind, cell))["value"]
 
     has_income = F.bool_or(F.col("statement") == INCOME_STATEMENT).alias("has_income")
-    return cells.groupBy("symbol", "period_end").agg(has_income, *(newest(*LINE_ITEMS[name]).alias(name) for name in LINE_ITEMS))
+    figures = (newest(*line).alias(name) for name, line in LINE_ITEMS.items())
+    return cells.groupBy("symbol", "period_end").agg(has_income, *figures)
 
 
 def _trailing(flow: str) -> Column:
     """The sum of a flow over the `year` up to this period, if exactly four periods have it."""
     reported = F.filter("year", lambda other: (other["period_end"] <= F.col("period_end")) & other[flow].isNotNull())
-    return F.when(F.size(reported) == _QUARTERS, F.aggregate(reported[flow], F.lit(0.0), lambda total, value: total + value))
+    total = F.aggregate(reported[flow], F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.when(F.size(reported) == _QUARTERS, total)
 
 
 def _ratio(part: str, divisor: str) -> Column:

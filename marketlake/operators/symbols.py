@@ -98,7 +98,8 @@ def missing_state(state: DataFrame, symbols: DataFrame, as_of: datetime) -> Data
     claims = state.groupBy("symbol").agg(F.bool_or("delisted").alias("claimed"), F.collect_set("dataset").alias("has"))
     known = claims.join(symbols.select("symbol", "delisted"), "symbol", "full")
     lacking = F.array_except(F.lit(list(CADENCES)), F.coalesce("has", F.array()))
-    rows = known.select("symbol", F.explode(lacking).alias("dataset"), F.coalesce("claimed", "delisted").alias("delisted"))
+    delisted = F.coalesce("claimed", "delisted")
+    rows = known.select("symbol", F.explode(lacking).alias("dataset"), delisted.alias("delisted"))
     return rows.withColumn("next_update", F.when(~F.col("delisted") | (F.col("dataset") == NEWS), instant(as_of)))
 
 

@@ -36,7 +36,11 @@ def _rebuilt(lake: Lake, dataset: str, damaged: DataFrame) -> DataFrame:
 
 
 def recover_damaged_series(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, datasets: Sequence[str] = (HISTORY, MINUTE_HISTORY)
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    datasets: Sequence[str] = (HISTORY, MINUTE_HISTORY),
 ) -> DataFrame:
     """Find damaged files of the per-symbol store, and rebuild their series in the live tables from the feeds.
 

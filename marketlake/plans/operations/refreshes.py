@@ -65,7 +65,7 @@ def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame
     fetched, sharing = worklist.join(latest, list(STATE_KEY), "left"), {}
     for dataset in datasets:
         sharing.setdefault(REFRESHES[dataset].describe, []).append(dataset)
-    steps = (partial(describe, lake, fetched.where(F.col("dataset").isin(names))) for describe, names in sharing.items())
+    steps = (partial(step, lake, fetched.where(F.col("dataset").isin(names))) for step, names in sharing.items())
     return [change.drop("latest") for change in concurrently(lake.spark, *steps)]
 
 

@@ -52,7 +52,8 @@ def audit_minute_bars(
     lake = Lake(spark, data_dir, lake_dir)
 
     def audit() -> None:
-        expected = checkpoint(state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY).select(*STATE_KEY))
+        selected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
+        expected = checkpoint(selected.select(*STATE_KEY))
 
         def examine(sound_bars: DataFrame, damage: list[DamagedFile]) -> DataFrame:
             stored = narrow_to(sound_bars, expected)

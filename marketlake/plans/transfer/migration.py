@@ -171,6 +171,7 @@ def migrate_file_store(spark: SparkSession, data_dir: str, lake_dir: str | None
             "rejected_rows": extract.rejected,
         }
         marks = union_evolving(*(rows.select(F.lit(True).alias(name)) for name, rows in counted.items()))
-        return marks.agg(F.lit(migration.table.name).alias("table_name"), *(F.count(name).alias(name) for name in counted))
+        counts = (F.count(name).alias(name) for name in counted)
+        return marks.agg(F.lit(migration.table.name).alias("table_name"), *counts)
 
     return reduce(DataFrame.union, (report(*pair) for pair in found))

@@ -90,7 +90,9 @@ def may_be_in(damaged: list[DamagedFile]) -> Column:
 
 def damage_report(spark: SparkSession, damaged: list[DamagedFile], dataset: str) -> DataFrame:
     """Rows for the table `damaged_files`. `dataset` stands in where a file's folder names none."""
-    rows = [{"path": file.path, "dataset": file.partition("kind") or dataset, "reason": file.reason} for file in damaged]
+    rows = [
+        {"path": file.path, "dataset": file.partition("kind") or dataset, "reason": file.reason} for file in damaged
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("symbol", F.lit(None).cast("string"))
 
 

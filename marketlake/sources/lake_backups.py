@@ -67,11 +67,13 @@ class LakeBackups:
             holders = {folder: known.get(folder, run) for folder in lake.folders(table)}
             manifest[table.name] = {"schema": lake.schema(table), "folders": holders}
             changes[table] = [folder for folder in holders if folder not in known]
-        if last and all(entry == before.get(name) for name, entry in manifest.items() if name != tables.TASK_EVENTS.name):
+        changed = {name for name, entry in manifest.items() if entry != before.get(name)}
+        if last and changed <= {tables.TASK_EVENTS.name}:
             return last
         with self._folder.write_staged(run) as staging:
             copies = (partial(_copy_folders, lake, table, new, staging) for table, new in changes.items() if new)
-            concurrently(self._spark, *copies, partial(Folder(self._spark, staging).write_text, _MANIFEST, json.dumps(manifest)))
+            describe = partial(Folder(self._spark, staging).write_text, _MANIFEST, json.dumps(manifest))
+            concurrently(self._spark, *copies, describe)
         return last + 1
 
     def restore(self, lake: Lake, number: int | None = None) -> None:

@@ -14,12 +14,12 @@ from marketlake.sources.store_files import SYMBOL_EXPORTS, field, fits_header, s
 # Only this text means null, so that the ticker `NA` survives.
 NULL_MARKER = r"\N"
 
-# A dataset's state is in the columns `<dataset>_<field>`. Despite its name, `frequency` counts rows.
-STATE_FIELDS = ("record", "last_update", "first_day", "last_day", "frequency", "next_update", "last_check", "next_check")
-
 # The fields that were written as wall times of the exporting host.
 _HOST_TIMES = ("last_update", "next_update", "last_check", "next_check")
 
+# A dataset's state is in the columns `<dataset>_<field>`. Despite its name, `frequency` counts rows.
+STATE_FIELDS = ("record", "first_day", "last_day", "frequency", *_HOST_TIMES)
+
 
 def _value(name: str | Column) -> Column:
     return F.nullif(field(name), F.lit(NULL_MARKER))

@@ -100,8 +100,12 @@ def test_a_wide_statement_has_a_column_for_every_item(landing, tmp_path):
 
 
 def test_minute_json_keeps_microseconds_and_knows_the_short_zone_names(landing):
-    moment, hours = utc("2024-07-01 12:00:00.000001"), {"EST": "07", "GMT-0": "12", "HST": "02", "MST": "05", "ROC": "20"}
+    moment, hours = utc("2024-07-01 12:00:00.000001"), {
+        "EST": "07", "GMT-0": "12", "HST": "02", "MST": "05", "ROC": "20"
+    }
     landing.add(tables.SYMBOLS, [{"symbol": zone, "exchange_tz": zone} for zone in hours])
     landing.add(tables.MINUTE_BARS, [{"symbol": zone, "seq": 0, "ts": moment} for zone in hours])
     exported = landing.run(transfer.export_bars, dataset="minute_history")
-    assert values(exported, "symbol", "ts", "local_time") == [(z, moment, f"2024-07-01 {hours[z]}:00:00") for z in hours]
+    assert values(exported, "symbol", "ts", "local_time") == [
+        (z, moment, f"2024-07-01 {hours[z]}:00:00") for z in hours
+    ]

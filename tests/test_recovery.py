@@ -59,8 +59,12 @@ def test_a_failed_backup_leaves_nothing_and_the_next_one_is_whole(landing, tmp_p
         landing.run(operations.backup_lake, backup_dir=copies)
     assert list(Path(copies).glob("lake/*/*/*/*")) == []
     landing.run(operations.backup_lake, backup_dir=copies)
-    assert values(operations.restore_lake(landing.spark, landing.data_dir, backup_dir=copies)) == [("history", "A", 1, 9.0)]
-    assert values(landing.run(operations.run_ledger), "task_name", "status") == [("backup_lake", "failed"), ("backup_lake", "success")]
+    assert values(operations.restore_lake(landing.spark, landing.data_dir, backup_dir=copies)) == [
+        ("history", "A", 1, 9.0)
+    ]
+    assert values(landing.run(operations.run_ledger), "task_name", "status") == [
+        ("backup_lake", "failed"), ("backup_lake", "success")
+    ]
 
 
 def test_damaged_series_are_reported_requested_rebuilt_and_recorded(landing):
@@ -81,8 +85,12 @@ def test_damaged_series_are_reported_requested_rebuilt_and_recorded(landing):
             ("minute_history", "A", "rebuilt", 1, 1.0),
             ("recommendations", "A", "rebuilt", 1, None),
         ]
-    assert landing.stored(tables.DAMAGED_FILES, "reason") == [("empty",), *[("no time column",)] * 3, ("not readable Parquet",)]
-    assert landing.stored(tables.RELOAD_REQUESTS, "symbol", "dataset") == landing.stored(tables.DAMAGED_FILES, "symbol", "dataset")
+    assert landing.stored(tables.DAMAGED_FILES, "reason") == [
+        ("empty",), *[("no time column",)] * 3, ("not readable Parquet",)
+    ]
+    assert landing.stored(tables.RELOAD_REQUESTS, "symbol", "dataset") == landing.stored(
+        tables.DAMAGED_FILES, "symbol", "dataset"
+    )
     assert landing.stored(tables.DAILY_BARS, "symbol") == [("A",)]
     assert landing.stored(tables.SYNC_STATE, "symbol", "record") == [("A", True), ("LOST", False), ("OK", None)]
 

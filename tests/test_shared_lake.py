@@ -48,7 +48,8 @@ def test_one_new_bar_rewrites_one_initial_and_year_and_a_late_fetch_still_merges
     landing.run(bars.refresh_daily_bars)
     assert {path.parts[-3:-1] for path in before ^ set(landing.files(tables.DAILY_BARS))} == {("shard=A", "yyyy=2024")}
 
-    late = [row | {"fetched_at": AS_OF - timedelta(weeks=10)} for row in daily_fetch(1, "A", {"2024-01-04": 1.0, "2024-01-05": 1.0})]
+    long_ago = {"fetched_at": AS_OF - timedelta(weeks=10)}
+    late = [row | long_ago for row in daily_fetch(1, "A", {"2024-01-04": 1.0, "2024-01-05": 1.0})]
     for part, expected in ((late[:2], [(2.0,)]), (late[2:], [(1.0,), (2.0,)])):
         landing.add(tables.BAR_FEED, part)
         assert values(landing.run(bars.refresh_daily_bars).dropna(subset="close"), "close") == expected
@@ -59,7 +60,9 @@ def test_two_nights_store_the_rows_of_all_eight_datasets(landing, tmp_path):
     landing.run(state.complete_symbol_state, as_of=utc("2024-02-01"))
     for month in (1, 2):
         land_every_dataset(landing, month)
-        night = landing.run(operations.nightly_run, as_of=utc(f"2024-0{month + 1}-01"), backup_dir=str(tmp_path / "copies"))
+        night = landing.run(
+            operations.nightly_run, as_of=utc(f"2024-0{month + 1}-01"), backup_dir=str(tmp_path / "copies")
+        )
         assert values(night, "refreshed") == [(True,)] * 8
         lake = landing.lake()
         lake.replace(tables.SYNC_STATE, lake.read(tables.SYNC_STATE).drop("last_update"))
@@ -91,8 +94,11 @@ def test_a_night_promotes_news_by_the_minute_bars_that_it_merged(landing):
     later, listed = AS_OF + timedelta(days=9), {"delisted": False, "last_update": utc("2024-03-01")}
     for symbol, recorded in {"BUSY": 5, "QUIET": 20_000}.items():
         minutes = {"dataset": "minute_history", "minute_rows": recorded, "next_update": AS_OF}
-        landing.add(tables.SYNC_STATE, [listed | {"symbol": symbol} | row for row in (minutes, {"dataset": "news", "next_update": later})])
-    landing.add(tables.MINUTE_BARS, [{"symbol": "BUSY", "seq": n, "ts": AS_OF - timedelta(minutes=n)} for n in range(10_001)])
+        articles = {"dataset": "news", "next_update": later}
+        landing.add(tables.SYNC_STATE, [listed | {"symbol": symbol} | row for row in (minutes, articles)])
+    landing.add(
+        tables.MINUTE_BARS, [{"symbol": "BUSY", "seq": n, "ts": AS_OF - timedelta(minutes=n)} for n in range(10_001)]
+    )
     night = landing.run(operations.nightly_run, as_of=AS_OF)
     assert values(night.where("dataset = 'news'"), "symbol", "next_update") == [("BUSY", AS_OF), ("QUIET", later)]
 
@@ -146,7 +152,9 @@ def test_a_backlog_is_taken_in_bounded_increments_even_where_they_part_a_fetch(l
 @pytest.mark.parametrize("first_job", [bars.refresh_minute_bars, transfer.migrate_file_store])
 def test_stored_minutes_are_cleaned_whichever_job_publishes_them_first(landing, first_job):
     stored = [(None, 1.0), (AS_OF, 2.0), (AS_OF, NAN)]
-    landing.add(tables.MINUTE_BARS, [{"symbol": "A", "seq": n, "ts": ts, "close": c} for n, (ts, c) in enumerate(stored)])
+    landing.add(
+        tables.MINUTE_BARS, [{"symbol": "A", "seq": n, "ts": ts, "close": c} for n, (ts, c) in enumerate(stored)]
+    )
     landing.run(first_job)
     assert values(landing.run(bars.refresh_minute_bars), "ts", "close") == [(AS_OF, None)]
     assert landing.stored(tables.REJECTED_STORED_MINUTES, "close", "reason") == [(1.0, "no time")]
@@ -183,7 +191,9 @@ def test_a_drill_into_another_folder_leaves_no_hole_in_the_regular_backups(landi
 def test_a_second_snapshot_on_one_day_is_a_new_copy(landing):
     for count, symbol in enumerate("AB", start=1):
         landing.add(tables.SYMBOLS, [{"symbol": symbol}])
-        assert ("symbols", count) in values(landing.run(operations.snapshot_tables, as_of=AS_OF), "table_name", "row_count")
+        assert ("symbols", count) in values(
+            landing.run(operations.snapshot_tables, as_of=AS_OF), "table_name", "row_count"
+        )
     assert Backups(landing.spark, f"{landing.lake_dir}/backup").restore_table("symbols", AS_OF).count() == 2
     assert landing.spark.read.parquet(f"{landing.lake_dir}/backup/tables/2024/03/16/symbols").count() == 1
 

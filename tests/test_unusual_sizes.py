@@ -15,7 +15,9 @@ def nested(levels: int, bottom: str) -> str:
 @pytest.mark.parametrize("levels", [5_000, 40_000])
 def test_an_article_of_any_depth_is_stored_unless_it_is_broken_deep_down(landing, levels):
     bottoms = {"n1": r'"x]\"}"', "n2": "{oops}", "n3": "NaN"}
-    payloads = [f'{{"content": {{"deep": {nested(levels, bottom)}, "id": "{name}"}}}}' for name, bottom in bottoms.items()]
+    payloads = [
+        f'{{"content": {{"deep": {nested(levels, bottom)}, "id": "{name}"}}}}' for name, bottom in bottoms.items()
+    ]
     landing.add(tables.NEWS_FEED, fetch(1, "A", [{"payload": text} for text in [*payloads, payloads[0] + "}"]]))
     path = "deep" + "_d_0" * (levels // 2)
     assert values(landing.run(news.refresh_news)) == [("n1", path, 'x]"}'), ("n1", "id", "n1")]

@@ -24,7 +24,9 @@ def rows(columns: str, *tuples: tuple, **shared: object) -> list[dict]:
 
 
 def cells(batch_id: int, kind: str, *tuples: tuple, **shared: object) -> list[dict]:
-    return fetch(batch_id, "A", rows("row_label col_label value", *tuples), statement=kind, frequency="quarterly", **shared)
+    return fetch(
+        batch_id, "A", rows("row_label col_label value", *tuples), statement=kind, frequency="quarterly", **shared
+    )
 
 
 def test_a_price_is_carried_over_the_days_on_which_only_its_exchange_traded(landing):
@@ -40,7 +42,9 @@ def test_a_price_is_carried_over_the_days_on_which_only_its_exchange_traded(land
 
 
 def test_matching_the_high_is_no_new_high(landing):
-    landing.add(tables.DAILY_BARS, days("A", {1: 0.0, 4: 4.0, 5: 4.0, 6: 1.0, 7: INFINITY}), days("A", {8: 4.0}, high=8.0))
+    landing.add(
+        tables.DAILY_BARS, days("A", {1: 0.0, 4: 4.0, 5: 4.0, 6: 1.0, 7: INFINITY}), days("A", {8: 4.0}, high=8.0)
+    )
     assert values(landing.run(analytics.all_time_extremes).drop("symbol")) == [
         (march(1), None, None, False, None),
         (march(4), 4.0, 4.0, False, 0.0),
@@ -128,16 +132,24 @@ def test_only_a_dividend_below_the_previous_close_adjusts_earlier_ones(landing):
 
 def test_a_symbol_with_exactly_the_share_is_heavy(landing):
     sizes = {"BIG": 1_496, "EDGE": 3, "SMALL": 1}
-    landing.add(tables.BAR_FEED, *(fetch(size, symbol, [{}], dataset="history") * size for symbol, size in sizes.items()))
-    assert values(landing.run(quality.approx_heavy_symbols)) == [("history", "BIG", 1_500, 1_496), ("history", "EDGE", 1_500, 3)]
+    landing.add(
+        tables.BAR_FEED, *(fetch(size, symbol, [{}], dataset="history") * size for symbol, size in sizes.items())
+    )
+    assert values(landing.run(quality.approx_heavy_symbols)) == [
+        ("history", "BIG", 1_500, 1_496), ("history", "EDGE", 1_500, 3)
+    ]
 
 
 def test_each_kind_of_coverage_drift(landing):
     midnight = utc("2024-03-05")
     claims = [("A", True, midnight), ("AHEAD", True, AS_OF), ("EMPTY", True, None), ("OK", True, midnight)]
     landing.add(tables.SYMBOLS, [NEW_YORK])
-    landing.add(tables.SYNC_STATE, rows("symbol record last_day", *claims, ("UNSURE", None, midnight), dataset="history"))
-    landing.add(tables.DAILY_BARS, days("EMPTY", {5: NAN}), *(days(s, {5: 0.0}) for s in ("A", "AHEAD", "NEW", "OK", "UNSURE")))
+    landing.add(
+        tables.SYNC_STATE, rows("symbol record last_day", *claims, ("UNSURE", None, midnight), dataset="history")
+    )
+    landing.add(
+        tables.DAILY_BARS, days("EMPTY", {5: NAN}), *(days(s, {5: 0.0}) for s in ("A", "AHEAD", "NEW", "OK", "UNSURE"))
+    )
     assert values(landing.run(quality.coverage_drift)) == [
         ("A", "STATE BEHIND", march(4), march(5)),
         ("AHEAD", "STATE AHEAD", march(16), march(5)),
@@ -189,7 +201,9 @@ def test_copies_of_a_row_count_as_one_defect(landing):
     )
     whole = fetch(1, "A", landed, dataset="history")
     landing.add(tables.BAR_FEED, whole, whole[:1], whole[:1])
-    assert values(landing.run(quality.validate_bar_feed)) == [(1, "A", "history", 3, 2, 1, 1, 1, 1, 2, ["Open", "Volume"])]
+    assert values(landing.run(quality.validate_bar_feed)) == [
+        (1, "A", "history", 3, 2, 1, 1, 1, 1, 2, ["Open", "Volume"])
+    ]
 
 
 def test_only_the_newest_finished_version_revises_a_stored_value(landing):
@@ -209,7 +223,9 @@ def test_delays_round_down_and_their_mean_half_up(landing):
 
 
 def test_freshness_has_subtotals_and_one_group_for_unknown_exchanges(landing):
-    listed = [("A", None, True, utc("2024-03-15 12:00")), ("B", False, False, utc("2024-03-14")), ("C", False, None, None)]
+    listed = [
+        ("A", None, True, utc("2024-03-15 12:00")), ("B", False, False, utc("2024-03-14")), ("C", False, None, None)
+    ]
     columns = "symbol delisted record last_update"
     landing.add(tables.SYMBOLS, rows("symbol exchange", ("A", "X"), ("B", None)))
     landing.add(tables.SYNC_STATE, rows(columns, *listed, ("D", True, True, None), dataset="news", next_update=AS_OF))
@@ -230,7 +246,9 @@ def test_a_restart_takes_the_due_symbols_that_the_last_run_did_not_fetch(landing
     landing.add(tables.TASK_EVENTS, rows("task_id task_name", *starts, event_type="start", event_time=FETCHED_AT))
     landing.add(tables.TASK_EVENTS, rows("task_id", (1,), (3,), event_type="end", event_time=AS_OF, status="success"))
     landing.add(tables.FETCH_LOG, rows("batch_id attempt task_id symbol outcome", *tried, dataset="news"))
-    landing.add(tables.SYNC_STATE, rows("symbol dataset", *((s, "news") for s in "ABC"), ("A", "info"), next_update=AS_OF))
+    landing.add(
+        tables.SYNC_STATE, rows("symbol dataset", *((s, "news") for s in "ABC"), ("A", "info"), next_update=AS_OF)
+    )
     landing.add(tables.SYNC_STATE, [{"symbol": "NOT DUE", "dataset": "news"}])
     assert values(landing.run(state.resume_interrupted_runs, as_of=AS_OF)) == [
         ("news", "A", 2, "running", 0),
@@ -244,12 +262,15 @@ def test_only_empty_fetches_with_attempts_left_are_retried(landing):
     landing.add(tables.FETCH_LOG, rows("batch_id attempt symbol dataset outcome", *log))
     landing.add(tables.NEWS_FEED, fetch(1, "LANDED", [article("n1")]))
     landing.add(tables.SYNC_STATE, rows("dataset", ("news",), ("history",), symbol="GONE", delisted=True))
-    assert values(landing.run(state.retry_candidates)) == [("EMPTY", "news", 2, 3, "ok"), ("GONE", "history", 5, 2, None)]
+    assert values(landing.run(state.retry_candidates)) == [
+        ("EMPTY", "news", 2, 3, "ok"), ("GONE", "history", 5, 2, None)
+    ]
 
 
 def test_a_run_belongs_to_the_month_of_its_start_and_its_last_end_counts(landing):
     start = utc("2024-02-29 23:59:59")
-    ends = [(task, status, start + timedelta(seconds=s)) for task, status, s in [(1, "failed", 1), (1, "success", 4), (2, "failed", 7)]]
+    outcomes = [(1, "failed", 1), (1, "success", 4), (2, "failed", 7)]
+    ends = [(task, status, start + timedelta(seconds=took)) for task, status, took in outcomes]
     tried = [(1, 1, 1, "rate_limited"), (1, 1, 1, "rate_limited"), (1, 2, 1, "ok"), (2, 1, 2, "ok"), (3, 1, 9, "ok")]
     landing.add(tables.TASK_EVENTS, rows("task_id", (1,), (2,), (3,), event_type="start", event_time=start))
     landing.add(tables.TASK_EVENTS, rows("task_id status event_time", *ends, event_type="end"))
@@ -275,7 +296,9 @@ def test_a_currency_profile_takes_first_versions_and_lists_empty_series(landing)
 
 def test_a_price_takes_the_last_sound_rate_up_to_its_day(landing):
     landing.add(tables.SYMBOLS, rows("symbol currency", ("A", "MYR"), ("B", "USD")))
-    landing.add(tables.BAR_FEED, daily_fetch(1, "MYR=X", {"2024-03-04": 4.0, "2024-03-05": 0.0, "2024-03-06": 2.0}, "currency"))
+    landing.add(
+        tables.BAR_FEED, daily_fetch(1, "MYR=X", {"2024-03-04": 4.0, "2024-03-05": 0.0, "2024-03-06": 2.0}, "currency")
+    )
     landing.add(tables.DAILY_BARS, days("A", {1: 8.0, 5: 8.0, 6: NAN}), days("B", {1: 8.0}), days("C", {5: 8.0}))
     assert values(landing.run(currencies.prices_in_usd)) == [
         ("A", march(1), "MYR", None, None, None),
@@ -302,7 +325,9 @@ def test_a_currency_goes_stale_by_the_date_of_its_update_in_utc(landing):
 
 def test_a_return_to_earlier_values_is_a_new_version_of_a_profile(landing):
     sectors = enumerate(["Energy", 7, "Energy", "energy", "Energy"], start=1)
-    landed = rows("batch_id fetched_at payload", *((n, utc(f"2024-03-0{n}"), json.dumps({"sector": s})) for n, s in sectors))
+    landed = rows(
+        "batch_id fetched_at payload", *((n, utc(f"2024-03-0{n}"), json.dumps({"sector": s})) for n, s in sectors)
+    )
     landing.add(tables.INFO_FEED, [row | {"symbol": "A"} for row in landed + landed[:1]])
     assert values(landing.run(companies.info_change_history).drop("symbol", "long_name", "industry")) == [
         (1, "Energy", utc("2024-03-01"), utc("2024-03-04"), 2),
@@ -331,7 +356,9 @@ def test_a_typed_list_finds_delisted_symbols_but_no_lower_case_ones(landing):
 
 def test_the_census_counts_pruned_and_colliding_fields_of_all_versions(landing):
     landing.add(tables.NEWS_FEED, fetch(1, "A", [article("n1", isHosted=False, a={"0": "x"}, b="", a_0=0)]))
-    landing.add(tables.NEWS_FEED, fetch(2, "B", [article("n1", a=[1, "x"]), article("n2"), article("")], fetched_at=AS_OF))
+    landing.add(
+        tables.NEWS_FEED, fetch(2, "B", [article("n1", a=[1, "x"]), article("n2"), article("")], fetched_at=AS_OF)
+    )
     assert values(landing.run(news.news_field_census)) == [
         ("a_0", "number", 1, FETCHED_AT, AS_OF),
         ("a_0", "string", 1, FETCHED_AT, FETCHED_AT),
@@ -378,14 +405,20 @@ def test_a_consensus_moves_only_against_the_month_just_before(landing):
 
 def test_a_restatement_passes_over_empty_versions(landing):
     for batch_id, amounts in enumerate([[1.0], [5.0, 1.0], [7.0, NAN], [2.0], [1.0]], start=1):
-        landing.add(tables.STATEMENT_FEED, cells(batch_id, "cash_flow", *(("Cash", "2023-12-31", value) for value in amounts)))
+        landing.add(
+            tables.STATEMENT_FEED, cells(batch_id, "cash_flow", *(("Cash", "2023-12-31", value) for value in amounts))
+        )
     changes = landing.run(fundamentals.statement_restatements)
-    assert values(changes, "batch_id", "previous_batch_id", "old_value", "new_value") == [(4, 2, 1.0, 2.0), (5, 4, 2.0, 1.0)]
+    assert values(changes, "batch_id", "previous_batch_id", "old_value", "new_value") == [
+        (4, 2, 1.0, 2.0), (5, 4, 2.0, 1.0)
+    ]
 
 
 def test_trailing_figures_need_exactly_four_quarters_of_the_newest_fetches(landing):
     quarters = ["2023-03-31", "2023-06-30", "2023-09-30", "2023-12-30", "2023-12-31", "2024-03-31"]
-    income = [(item, quarter, value) for quarter in quarters for item, value in [("Total Revenue", 10.0), ("Net Income", 1.0)]]
+    income = [
+        (item, quarter, value) for quarter in quarters for item, value in [("Total Revenue", 10.0), ("Net Income", 1.0)]
+    ]
     balance = [("Stockholders Equity", quarters[3], 8.0), ("Total Debt", quarters[3], 2.0)]
     balance += [("Stockholders Equity", quarters[5], 0.0), ("Total Debt", quarters[5], 2.0)]
     landing.add(tables.STATEMENT_FEED, cells(1, "income_stmt", *income), cells(2, "balance_sheet", *balance))
