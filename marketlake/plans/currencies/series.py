@@ -13,7 +13,7 @@ from marketlake.operators import fx
 from marketlake.operators.extremes import extend_extremes, running_extremes
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.merge import keep_latest, replace_rows, upsert
-from marketlake.plans.fetches import landed_fetches, merge_new_fetches, stage_as_merged
+from marketlake.plans.fetches import catch_up, stage_as_merged
 from marketlake.plans.steps import bar_feed, stage_quarantine
 from marketlake.sources import tables
 from marketlake.sources.currency_files import scan_currency_lines, scan_currency_registry
@@ -42,9 +42,8 @@ def refresh_fx(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     recomputed, since a fetch may reach back before the stored dates. Returns the published series.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    feed = bar_feed(lake, CURRENCY)
-    fetches = landed_fetches(lake, feed)
-    if merge_new_fetches(lake, feed, fetches, tables.FX_SERIES, merge_fx_feed):
+    fetches = catch_up(lake, bar_feed(lake, CURRENCY), CURRENCY, tables.FX_SERIES, merge_fx_feed)
+    if fetches is not None:
         bars = lake.read(tables.FX_BARS).drop("batch_id", "seq")
         fetched = fx.distinct_currencies(fetches.where("is_new"))
         series = running_extremes(fx.min_length_gate(restrict_to_worklist(bars, fetched, ["currency"])), "currency")

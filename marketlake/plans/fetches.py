@@ -6,6 +6,7 @@ feed's key columns; values are read and parsed for the new fetches alone.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from marketlake.operators.feeds import FETCH, latest_fetch, list_fetches
 from marketlake.operators.joins import BROADCAST_KEYS, restrict_to_worklist
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.plans.steps import stage_state
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake, Staged
 from marketlake.sources.tables import Table
@@ -53,6 +54,18 @@ def merge_new_fetches(
     return True
 
 
+def catch_up(
+    lake: Lake, feed: DataFrame, dataset: str | Column, table: Table, merge: Callable[[Lake, DataFrame], None]
+) -> DataFrame | None:
+    """Merge what is new in a whole feed, and give its `landed_fetches`, or None if there was nothing to do."""
+    listing = partial(landed_fetches, lake, feed.withColumn("dataset", F.lit(dataset)))
+    if not lake.is_published(table):
+        # Everything is new, so the merge need not wait for the list.
+        return concurrently(lake.spark, partial(merge, lake, feed), listing)[1]
+    fetches = listing()
+    return fetches if merge_new_fetches(lake, feed, fetches, table, merge) else None
+
+
 def stage_as_merged(lake: Lake, fetches: DataFrame) -> Staged:
     """Record the new fetches. This is published after their rows, so a stop only repeats a merge."""
     return lake.stage_append(tables.MERGED_FETCHES, fetches.where("is_new").drop("is_new"))
@@ -60,8 +73,8 @@ def stage_as_merged(lake: Lake, fetches: DataFrame) -> Staged:
 
 def refresh_incrementally(lake: Lake, feed: DataFrame, dataset: str | Column, refresh: Refresh) -> None:
     """Merge a feed's new fetches, then record their symbols' state. Without any, nothing is written."""
-    fetches = landed_fetches(lake, feed.withColumn("dataset", F.lit(dataset)))
-    if merge_new_fetches(lake, feed, fetches, refresh.table, refresh.merge):
+    fetches = catch_up(lake, feed, dataset, refresh.table, refresh.merge)
+    if fetches is not None:
         figures = F.max("fetched_at").alias("last_update"), latest_fetch(), F.bool_or("is_new").alias("is_new")
         fetched = fetches.groupBy(*STATE_KEY).agg(*figures).where("is_new").drop("is_new")
         lake.publish_together(

@@ -59,7 +59,8 @@ def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
 def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime) -> None:
     """Record coverage and the planned times, and promote news by the minute bars as they now stand."""
     times = plan.select(*STATE_KEY, "last_update", "next_update")
-    state = checkpoint(update_state(lake.read(tables.SYNC_STATE), *describe_datasets(lake, CADENCES, due), times))
+    described = describe_datasets(lake, CADENCES, due)
+    state = checkpoint(update_state(lake.read(tables.SYNC_STATE), *described, times))
     record_state(lake, state, promote_active(state, [NEWS], as_of).select(*STATE_KEY, "next_update"))
 
 

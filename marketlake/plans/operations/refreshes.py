@@ -1,6 +1,6 @@
 """Refreshing any of the scheduled datasets for a work list of state keys."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
@@ -65,8 +65,11 @@ def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame
     fetched, sharing = worklist.join(latest, list(STATE_KEY), "left"), {}
     for dataset in datasets:
         sharing.setdefault(REFRESHES[dataset].describe, []).append(dataset)
-    steps = (partial(step, lake, fetched.where(F.col("dataset").isin(names))) for step, names in sharing.items())
-    return [change.drop("latest") for change in concurrently(lake.spark, *steps)]
+
+    def change(describe: Callable[[Lake, DataFrame], DataFrame]) -> DataFrame:
+        return checkpoint(describe(lake, fetched.where(F.col("dataset").isin(sharing[describe]))).drop("latest"))
+
+    return concurrently(lake.spark, *(partial(change, describe) for describe in sharing))
 
 
 def refresh_worklist(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> None:

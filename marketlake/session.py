@@ -46,6 +46,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # By default, listing a table takes a task for every folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
 
 

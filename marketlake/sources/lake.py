@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
-from marketlake.session import concurrently, fresh_folder, prepare
+from marketlake.session import checkpoint, concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
 from marketlake.sources.tables import Table
 
@@ -133,8 +133,11 @@ class Lake:
         Only the touched partitions are rewritten. Versions meet in the shuffle that lays out the
         files, so stored rows are shuffled and sorted once.
         """
-        stored, folders = self._touched_by(table, incoming)
         newest = keep_latest(union_evolving(empty_frame(self.spark, table.schema), incoming), table.order)
+        if self.is_published(table):
+            # These rows first name the partitions and then fill them, and should be parsed once.
+            newest = checkpoint(newest)
+        stored, folders = self._touched_by(table, newest)
         return self._write(table, union_evolving(clean(stored), newest), folders, newest_only=True)
 
     def stage_compaction(self, table: Table, most: int) -> Staged | None:
