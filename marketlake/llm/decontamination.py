@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.bm25 import Bm25Index
-from marketlake.llm.tasks import apply_to_text
+from marketlake.llm.tasks import apply_to_text, identity, match_identities
 from marketlake.llm.texts import ngrams, prose_words, rolling_hashes
+from marketlake.session import checkpoint
 
 INDEX_BYTES = 8 << 20
 
@@ -90,23 +91,33 @@ class _Matcher:
 
 def completion_items(benchmark: DataFrame, answer_share: float = 0.3) -> DataFrame:
     """Turn items that are one `text` into questions, with the last `answer_share` of the words as the answer."""
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
-    items = benchmark.select("item_id", words.alias("words"))
+    items = benchmark.select("item_id", F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
     answered = F.floor(F.size("words") * answer_share).cast("int")
     asked = F.size("words") - answered
-    question, answer = F.slice("words", 1, asked), F.slice("words", asked + 1, answered)
-    return items.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    parts = {"question": F.slice("words", 1, asked), "answer": F.slice("words", asked + 1, answered)}
+    return items.select("item_id", *(F.array_join(words, " ").alias(name) for name, words in parts.items()))
 
 
-def _leak_columns(items: DataFrame, rule: LeakRule, index_bytes: int) -> list[Column]:
-    """For each index of about `index_bytes` of the items' text, a column of the items that `text` leaks."""
+def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and dealt into one or more parts of about `index_bytes` of text."""
     parts = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     count = math.ceil(size / index_bytes)
+    return [items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == shard) for shard in range(count)]
+
+
+def _leaks(shard: DataFrame, rule: LeakRule) -> Column:
+    """The items of a shard that `text` leaks."""
     returns = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
-    shards = (items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == shard) for shard in range(count))
-    return [apply_to_text(items.sparkSession, _Matcher(shard.toArrow(), rule), returns, _CHUNK_BYTES) for shard in shards]
+    return F.array_sort(apply_to_text(shard.sparkSession, _Matcher(shard.toArrow(), rule), returns, _CHUNK_BYTES))
+
+
+def _leaks_in_passes(docs: DataFrame, shards: list[DataFrame], rule: LeakRule) -> DataFrame:
+    """The `leaks` of each `identity` that has any. Each shard gets its own pass, so one index is held at a time."""
+    passes = (docs.select(identity(docs), F.explode(_leaks(shard, rule)).alias("leak")) for shard in shards)
+    found = reduce(DataFrame.union, (checkpoint(hits.distinct()) for hits in passes))
+    return found.groupBy("identity").agg(F.array_sort(F.collect_list("leak")).alias("leaks"))
 
 
 def find_leaks(
@@ -114,20 +125,26 @@ def find_leaks(
 ) -> DataFrame:
     """Each row's `doc_id` and `leaks`: every item it leaks, by `item_id`, with the measures of its best passage.
 
-    `items` has `item_id`, `question` and `answer`. They are measured first, and broadcast as indexes of
-    about `index_bytes` of text each, so the corpus is never shuffled.
+    `items` has `item_id`, `question` and `answer`. Up to `index_bytes` of their text are broadcast as one
+    index, and the corpus is read once without a shuffle. More take a pass for each such index.
 
     A null or empty text leaks nothing, and passages cover a long one to its end. Repeated rows and rows
     with a null id each get a result; no rows give no rows. A repeated item counts once, and items that
     tie are all reported. An item with a null answer is judged by its question. Items without a question
     or of fewer than three words never match; with no items nothing does.
     """
-    leaks = F.array_sort(F.concat(*_leak_columns(items, rule, index_bytes)))
-    return docs.select("doc_id", leaks.alias("leaks"))
+    shards = _shards(items, index_bytes)
+    if len(shards) == 1:
+        return docs.select("doc_id", _leaks(*shards, rule).alias("leaks"))
+    joined = docs.select(identity(docs)).join(_leaks_in_passes(docs, shards, rule), "identity", "left")
+    return joined.select("identity.doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged and without a shuffle."""
-    return reduce(lambda kept, leaks: kept.where(F.size(leaks) == 0), _leak_columns(items, rule, index_bytes), docs)
+    """The rows in which `find_leaks` finds nothing, unchanged."""
+    shards = _shards(items, index_bytes)
+    if len(shards) == 1:
+        return docs.where(F.size(_leaks(*shards, rule)) == 0)
+    return match_identities(docs, _leaks_in_passes(docs, shards, rule), "left_anti")

@@ -139,3 +139,17 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
     score = F.coalesce(F.array_max("leaks.score"), F.lit(0.0))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), score.alias("score"), "leaks")
+
+
+JOBS = (
+    scan_secrets,
+    classify_quality,
+    grade_toxicity,
+    identify_languages,
+    group_near_duplicates,
+    find_benchmark_leaks,
+    find_nearest_neighbours,
+    mix_sources,
+    count_document_tokens,
+    export_token_ids,
+)

@@ -27,8 +27,15 @@ class ByteNetwork:
     """The network. All filters are columns of one matrix, in which narrow filters have their last taps at zero."""
 
     def __init__(
-        self, classes: int, random: np.random.Generator, widths: Sequence[int] = (2, 3, 4), filters: int = 16, depth: int = 8
+        self,
+        classes: int,
+        random: np.random.Generator,
+        widths: Sequence[int] = (2, 3, 4),
+        filters: int = 16,
+        depth: int = 8,
     ) -> None:
+        """Start with `filters` random filters of each width, over byte embeddings of `depth` numbers."""
+
         def noise(rows: int, columns: int, spread: float) -> np.ndarray:
             return random.normal(0, spread, (rows, columns)).astype(np.float32)
 

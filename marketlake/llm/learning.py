@@ -41,12 +41,13 @@ def labelled_sample(
         lot = lot * F.col("count")
     drawn = labels.select("doc_id", "label", lot.alias("lot")).orderBy("lot", "label").limit(size.rows).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = texts.select("lot", "label", readable_text().alias("text"))
-    examples = checkpoint(examples).where(F.octet_length("text") <= size.text_bytes)
+    examples = checkpoint(texts.select("lot", "label", readable_text().alias("text")))
 
-    lengths = examples.groupBy("lot").agg(F.sum(F.octet_length("text") + 1).alias("bytes")).toArrow().sort_by("lot")
-    fitting = lengths["lot"].to_numpy()[np.cumsum(lengths["bytes"].to_numpy()) <= size.text_bytes]
-    sample = examples.where(F.col("lot") <= float(fitting.max(initial=-1))).toArrow()
+    measured = examples.groupBy("lot").agg(F.sum(F.octet_length("text") + 1)).toArrow().sort_by("lot")
+    lots, lengths = (column.to_numpy() for column in measured.columns)
+    too_long = lengths > size.text_bytes
+    last = lots[np.cumsum(lengths * ~too_long) <= size.text_bytes].max(initial=-1)
+    sample = examples.where((F.col("lot") <= float(last)) & ~F.col("lot").isin(lots[too_long].tolist())).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import with_computed
-from marketlake.llm.tasks import broadcast_if_small
+from marketlake.llm.tasks import broadcast_if_small, one_row
 from marketlake.session import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,8 +118,8 @@ def _pack(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     placed = _with_total_before(filled, "size", [lot, "document"])
     pieces = placed.withColumn("block", F.explode(F.sequence(_div(start, length), _div(end - 1, length))))
     opening = F.col("block") * length
-    first = F.greatest(start, opening)
-    stretch = {"first_word": first - start, "offset": first - opening, "n_words": F.least(end, opening + length) - first}
+    first, stop = F.greatest(start, opening), F.least(end, opening + length)
+    stretch = {"first_word": first - start, "offset": first - opening, "n_words": stop - first}
     return pieces.withColumns(stretch).select("pool", "block", "document", *stretch)
 
 
@@ -134,9 +134,8 @@ def draw_counts(targets: DataFrame, settings: MixSettings) -> DataFrame:
     active = targets.where(quota > 0).select("pool", "first_ticket", "quota")
     holders = active.withColumn("range", F.explode(F.sequence(_div(first, width), _div(first + quota - 1, width))))
     ticket = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(max(slots, 1)))
-    draws = targets.sparkSession.range(slots).select(
-        _div(F.col("id"), settings.shard_blocks).alias("shard"), ticket.alias("ticket"), _div(ticket, width).alias("range")
-    )
+    drawn = {"shard": _div(F.col("id"), settings.shard_blocks), "ticket": ticket, "range": _div(ticket, width)}
+    draws = targets.sparkSession.range(slots).withColumns(drawn)
     won = draws.join(broadcast_if_small(holders), "range").where(F.col("ticket").between(first, first + quota - 1))
     closing = active.select("pool", F.lit(-(-slots // settings.shard_blocks)).alias("shard"), quota.alias("count"))
     return won.groupBy("pool", "shard").count().unionByName(closing)
@@ -210,8 +209,7 @@ def _with_spans(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each taken document's `row`, its `words` with the white space after them, and its `spans` in order."""
     span = F.struct("epoch", "first_word", "n_words", "shard", "slot", "offset")
     spans = mix.spans.groupBy("document").agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-    distinct = rows.groupBy("document").agg(F.min("row").alias("row"))
+    distinct = docs.groupBy(_document().alias("document")).agg(one_row())
     words = F.regexp_extract_all("row.text", F.lit(_SPACED_WORD), 0)
     return distinct.join(spans, "document").select("row", "spans", words.alias("words"))
 

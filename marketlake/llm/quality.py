@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.arrays import SparseRows, count_entries, scramble, stack, top_bits
+from marketlake.llm.arrays import SparseRows, count_entries, stack, top_bits
 from marketlake.llm.learning import SampleSize, labelled_sample, sigmoid
 from marketlake.llm.tasks import apply_to_text, chunks
 from marketlake.llm.texts import ngrams, prose_words

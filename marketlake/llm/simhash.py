@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlake.llm.arrays import batches, bounds_of, owners_of, ranges, run_starts, tally
-from marketlake.llm.tasks import apply_to_text, broadcast_if_small
+from marketlake.llm.tasks import apply_to_text, broadcast_if_small, identity, match_identities, one_row
 from marketlake.llm.texts import BLANK, LETTER, Texts, byte_kinds, split_runs
 from marketlake.operators.components import connected_components
 from marketlake.session import checkpoint
@@ -173,16 +173,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
     return ordered.mapInArrow(link, "left long, right long")
 
 
-def _identity(docs: DataFrame) -> Column:
-    """Tells documents apart even if ids repeat, and orders them by id with null last."""
-    doc_id, digest = docs["doc_id"], F.xxhash64(docs["text"])
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
-
-
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `identity` and `fingerprint`, with the least identity of its group as `leader`."""
     fingerprint = apply_to_text(docs.sparkSession, partial(_fingerprints, length=shingle_words), "long")
-    members = checkpoint(docs.select(_identity(docs).alias("identity"), fingerprint.alias("fingerprint")))
+    members = checkpoint(docs.select(identity(docs), fingerprint.alias("fingerprint")))
     classes = checkpoint(members.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     roots = connected_components(link_fingerprints(classes, max_distance)).toDF("fingerprint", "root")
     rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
@@ -213,17 +207,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of `group_near_duplicates`, the one row with the least id, unchanged.
 
-    If rows repeat that id and text, the least of them stays.
+    If rows repeat that id and text, one of them stays.
     """
     grouped = _group(docs, shingle_words, max_distance)
     counted = grouped.groupBy("identity").agg(F.count_if(F.col("identity") == F.col("leader")).alias("leading"))
     exceptions = checkpoint(counted.where(F.col("leading") != 1))
-
-    def match(listed: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_small(listed), _identity(docs) == listed["identity"], how)
-
-    kept, repeated = match(exceptions, "left_anti"), exceptions.where(F.col("leading") > 1)
+    kept, repeated = match_identities(docs, exceptions, "left_anti"), exceptions.where(F.col("leading") > 1)
     if repeated.isEmpty():
         return kept
-    least = match(repeated, "left_semi").groupBy(_identity(docs)).agg(F.min(F.struct("*")).alias("row"))
-    return kept.union(least.select("row.*"))
+    once = match_identities(docs, repeated, "left_semi").groupBy(identity(docs)).agg(one_row())
+    return kept.union(once.select("row.*"))

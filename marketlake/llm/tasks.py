@@ -76,3 +76,20 @@ def per_document(docs: DataFrame, findings: Column) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow, stored rows and have them broadcast if they are few. More are joined by shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def identity(docs: DataFrame) -> Column:
+    """Tells documents apart even if ids repeat, and orders them by id with null last."""
+    doc_id, digest = docs["doc_id"], F.xxhash64(docs["text"])
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest")).alias("identity")
+
+
+def match_identities(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The rows whose `identity` is listed (`left_semi`) or is not (`left_anti`)."""
+    listed = listed.select("identity")
+    return docs.join(broadcast_if_small(listed), identity(docs) == listed["identity"], how)
+
+
+def one_row() -> Column:
+    """An aggregate that picks one of the rows with a text, as the struct `row`, and always the same one."""
+    return F.min_by(F.struct("*"), F.to_json(F.struct("*").dropFields("text"))).alias("row")

@@ -51,7 +51,13 @@ _WORD_LEVEL = {
 _SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE, _OTHER = range(6)
 _KINDS = byte_kinds(
     _OTHER,
-    {string.whitespace: _SPACE, string.ascii_letters: _LETTER, string.digits: _DIGIT, string.punctuation: _MARK, "'": _APOSTROPHE},
+    {
+        string.whitespace: _SPACE,
+        string.ascii_letters: _LETTER,
+        string.digits: _DIGIT,
+        string.punctuation: _MARK,
+        "'": _APOSTROPHE,
+    },
 )
 _FIRST_COMBINING_BYTE = 0xCC
 

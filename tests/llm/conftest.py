@@ -1,5 +1,7 @@
 """Tables that the corpus tests share."""
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -8,6 +10,13 @@ from marketlake.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
+@pytest.fixture(autouse=True)
+def no_leftover_caches(spark) -> Iterator[None]:
+    """Spark compares every later plan with whatever is still cached."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark) -> DataFrame:
     return with_clashing_columns(documents(spark, ODD_ROWS))

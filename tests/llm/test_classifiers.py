@@ -95,8 +95,12 @@ def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
     fold = F.crc32(F.col("doc_id").cast("string"))
     lang = F.when(fold % 4 == 2, "xx").otherwise(F.col("lang"))
     quality = F.when(fold % 5 == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
-    jobs.read_table(spark, small_dir, "documents").withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
-    jobs.read_table(spark, small_dir, "labels").withColumn("quality", quality).write.parquet(f"{tmp_path}/labels.parquet")
+    jobs.read_table(spark, small_dir, "documents").withColumn("lang", lang).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    jobs.read_table(spark, small_dir, "labels").withColumn("quality", quality).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     for job in (jobs.classify_quality, jobs.identify_languages):
         assert values(job(spark, str(tmp_path))) == values(job(spark, small_dir))
 

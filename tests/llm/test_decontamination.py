@@ -27,7 +27,9 @@ def score_everything(items: list[list[int]], queries: list[list[int]]) -> dict[t
     for number, item in enumerate(items):
         damping = 1.2 * (0.25 + 0.75 * len(item) / mean)
         weights = {
-            term: math.log(1 + (len(items) - spread[term] + 0.5) / (spread[term] + 0.5)) * 2.2 * count / (count + damping)
+            term: math.log(
+                1 + (len(items) - spread[term] + 0.5) / (spread[term] + 0.5)
+            ) * 2.2 * count / (count + damping)
             for term, count in Counter(item).items()
         }
         for query, terms in enumerate(queries):
@@ -78,15 +80,22 @@ def test_an_item_is_found_whole_at_every_offset_however_the_items_are_indexed(sp
     rows = [(shift, f"{prose('before', shift)} {texts[shift % 4][1]} {prose('after', 9)}") for shift in range(320)]
     items = completion_items(frame(spark, "item_id long, text string", texts))
     found = find_leaks(documents(spark, rows), items, index_bytes=index_bytes).orderBy("doc_id").collect()
-    assert [[tuple(leak) for leak in row.leaks] for row in found] == [[(shift % 4 + 1, 1, 1, 1)] for shift in range(320)]
+    assert [[tuple(leak) for leak in row.leaks] for row in found] == [
+        [(shift % 4 + 1, 1, 1, 1)] for shift in range(320)
+    ]
 
 
-def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 300])
+def test_odd_rows_and_odd_items(spark, odd_docs, no_docs, index_bytes):
     twice = (1, prose("repeated", 30), None)
-    rows = [twice, twice, (2, *twice[1:]), (None, prose("no id", 30), ""), (3, None, None), (4, "two", "words"), (5, "!", "?")]
+    rows = [twice, twice, (2, *twice[1:]), (None, prose("no id", 30), "")]
+    rows += [(3, None, None), (4, "two", "words"), (5, "!", "?")]
     items = with_clashing_columns(frame(spark, ITEMS, rows))
     found = {prose("repeated", 30): [1, 2], prose("no id", 30): [None]}
-    assert leaked(odd_docs, items) == in_order([(doc_id, found.get(text, [])) for doc_id, text in ODD_ROWS])
+    expected = in_order([(doc_id, found.get(text, [])) for doc_id, text in ODD_ROWS])
+    assert leaked(odd_docs, items, index_bytes=index_bytes) == expected
+    kept = drop_contaminated(odd_docs, items, index_bytes=index_bytes)
+    assert values(kept) == [row for row in values(odd_docs) if row[1] not in found]
     assert values(drop_contaminated(odd_docs, frame(spark, ITEMS, []))) == values(odd_docs)
     assert leaked(no_docs, items) == []
 
@@ -97,7 +106,9 @@ def test_the_job_finds_the_documents_that_hold_an_item(spark, small_dir):
         return [(number, " ".join(["", *re.findall(r"\w+", text.lower()), ""])) for number, text in rows]
 
     items = plain("benchmark", "item_id")
-    held = [(doc_id, [number for number, item in items if item in text]) for doc_id, text in plain("documents", "doc_id")]
+    held = [
+        (doc_id, [number for number, item in items if item in text]) for doc_id, text in plain("documents", "doc_id")
+    ]
     assert any(numbers for _, numbers in held)
     found = values(jobs.find_benchmark_leaks(spark, small_dir), "doc_id", "leaks.item_id", "contaminated")
     assert found == [(doc_id, numbers, bool(numbers)) for doc_id, numbers in held]

@@ -100,7 +100,9 @@ def test_shard_counts_vary_like_multinomial_draws(spark):
 
 
 def test_indexes_are_permuted_for_any_size(spark):
-    indexes = frame(spark, "size long, index long", [(size, index) for size in (1, 2, 7, 1_000) for index in range(size)])
+    indexes = frame(
+        spark, "size long, index long", [(size, index) for size in (1, 2, 7, 1_000) for index in range(size)]
+    )
     keys = [mixing.permute(F.col("index"), F.col("size"), F.lit(key)).alias(key) for key in "ab"]
     permuted = indexes.select("*", *keys).cache()
     assert values(permuted, "size", "a") == values(permuted, "size", "b") == values(indexes)
@@ -125,4 +127,6 @@ def test_the_job_weighs_sources_in_turn_without_python(spark, small_dir, capsys)
     report.explain("formatted")
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
     assert values(report.cache(), "doc_id", "size") == [(doc_id, size_of(text)) for doc_id, text, _ in docs]
-    assert_mixed_to(report, {source: (5, 2, 1)[turn % 3] for turn, source in enumerate(sorted({row[2] for row in docs}))})
+    assert_mixed_to(
+        report, {source: (5, 2, 1)[turn % 3] for turn, source in enumerate(sorted({row[2] for row in docs}))}
+    )

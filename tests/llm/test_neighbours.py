@@ -55,7 +55,9 @@ def test_probing_everything_is_exact_with_a_crowd_of_copies_over_many_tiles(spar
 def test_odd_rows_and_no_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [-INFINITY, 1.0], [1.0, 2.0, 3.0]]
-    vectors = with_clashing_columns(frame(spark, VECTORS, [*usable, *enumerate(unusable, start=10), (None, [1.0, 0.0])]))
+    vectors = with_clashing_columns(
+        frame(spark, VECTORS, [*usable, *enumerate(unusable, start=10), (None, [1.0, 0.0])])
+    )
     queries = vectors.where("vec_id IS NULL OR vec_id = 1 OR vec_id >= 10")
     assert values(search(build_index(vectors), queries)) == [(1, 1, 0, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
     for few in (vectors.limit(0), vectors.where("vec_id = 1")):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlake.llm import jobs
+from marketlake.llm.__main__ import main
 from tests.landing import values
 from tests.llm.corpus import ODD_ROWS
 
@@ -26,7 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     assert ids(polite) == ids(jobs.grade_toxicity(spark, small_dir).where("NOT toxic")) < ids(docs)
     leaders = jobs.simhash.group_near_duplicates(polite).where("doc_id = component_id")
     assert ids(distinct) == ids(leaders) < ids(polite)
-    assert ids(clean) == ids(distinct) - ids(jobs.find_benchmark_leaks(spark, small_dir).where("contaminated")) < ids(distinct)
+    assert ids(clean) == ids(distinct) - ids(
+        jobs.find_benchmark_leaks(spark, small_dir).where("contaminated")
+    ) < ids(distinct)
     assert values(clean) == values(docs.join(clean, "doc_id", "left_semi"))
 
     words = F.sum(F.regexp_count("text", F.lit(r"\S+")))
@@ -68,3 +71,27 @@ def test_work_on_single_texts_is_one_pruned_pass_without_a_shuffle(spark, small_
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("from_text(") == 1
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"]
+
+
+def test_columns_that_cannot_be_ordered_pass_through(spark, small_dir, odd_docs):
+    docs = odd_docs.where("doc_id = 7").withColumn("tags", F.create_map(F.lit("kind"), F.lit("web")))
+    for name in ("near_duplicates", "mixing"):
+        assert {row.tags["kind"] for row in STAGES[name](spark, docs, small_dir).collect()} == {"web"}
+
+
+def test_bytes_that_are_not_utf8_stop_no_job(spark, small_dir, tmp_path):
+    # The broken bytes are made up for the test.
+    broken = F.concat("text", F.unhex(F.lit("C320FFE2")).cast("string"))
+    jobs.read_table(spark, small_dir, "documents").withColumn("text", broken).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    for table in ("labels", "benchmark"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_dir}/{table}.parquet")
+    expected = jobs.read_table(spark, small_dir, "documents").count()
+    for job in set(jobs.JOBS) - {jobs.find_nearest_neighbours}:
+        assert len(job(spark, str(tmp_path)).collect()) == expected
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["scan_secrets", small_dir, "--output", str(tmp_path / "found")])
+    assert values(spark.read.parquet(str(tmp_path / "found"))) == values(jobs.scan_secrets(spark, small_dir))

@@ -51,7 +51,9 @@ def test_the_query_derived_from_a_pattern(pattern, query):
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "abc", "Bca", "[ab]", "[^a]", "[a-c]", ".", "é", r"\b", "(?=a)"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({}){{2}}{}", "({})+{}"]), inner, inner),
+    lambda inner: st.builds(
+        str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({}){{2}}{}", "({})+{}"]), inner, inner
+    ),
     max_leaves=5,
 )
 

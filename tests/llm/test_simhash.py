@@ -39,11 +39,15 @@ def expected_groups(rows: list[tuple], length: int = 3) -> list[tuple]:
     least = {}
     for (doc_id, _), value in zip(rows, prints, strict=True):
         least.setdefault(groups[value], []).append((doc_id,))
-    return in_order([(i, value, *in_order(least[groups[value]])[0]) for (i, _), value in zip(rows, prints, strict=True)])
+    return in_order(
+        [(i, value, *in_order(least[groups[value]])[0]) for (i, _), value in zip(rows, prints, strict=True)]
+    )
 
 
 def found_groups(docs, *settings: int) -> list[tuple]:
-    return in_order([(i, value % 2**64, least) for i, value, least in values(simhash.group_near_duplicates(docs, *settings))])
+    return in_order(
+        [(i, value % 2**64, least) for i, value, least in values(simhash.group_near_duplicates(docs, *settings))]
+    )
 
 
 def scattered_fingerprints() -> list[int]:
@@ -62,7 +66,9 @@ def scattered_fingerprints() -> list[int]:
 def test_links_connect_what_all_close_pairs_do(spark, configure, distance, shard_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     nodes = scattered_fingerprints()
-    links = simhash.link_fingerprints(frame(spark, "fingerprint long", [(node,) for node in nodes]), distance, shard_rows)
+    links = simhash.link_fingerprints(
+        frame(spark, "fingerprint long", [(node,) for node in nodes]), distance, shard_rows
+    )
     assert classes(nodes, values(links)) == classes(nodes, all_close_pairs(nodes, distance))
 
 
