@@ -105,8 +105,8 @@ def backfill_watched_symbols(
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
-    stored = lake.read(tables.DAILY_BARS)
-    watched = scan_symbol_list(lake.read(tables.STORE_FILES), WATCH_LISTS)
+    watched = checkpoint(scan_symbol_list(lake.read(tables.STORE_FILES), WATCH_LISTS))
+    stored = narrow_to(lake.scan(tables.DAILY_BARS), watched)
     points = checkpoint(daily_resume_point(watched, stored))
     cleaned, rejected = clean_daily_feed(restrict_to_worklist(bar_feed(lake, HISTORY), points))
     bars = from_resume_point(cleaned, points)

@@ -1,4 +1,4 @@
-"""Serving stored data as files. Each job returns what it wrote, as read back.
+"""Serving stored data as files. Bar exports return what they wrote, as read back.
 
 `file_format` is `parquet` in any case; anything else gives JSON records. `target` is a folder that
 must not exist yet, by default a new one under the lake's `exports`.

@@ -149,6 +149,20 @@ def test_a_backlog_is_taken_in_bounded_increments_even_where_they_part_a_fetch(l
     assert set(untouched) <= set(landing.files(tables.DAILY_BARS))
 
 
+def test_a_corrected_minute_rewrites_the_five_minute_bars_of_its_day_only(landing):
+    def minutes(batch_id: int, times: list[str], close: float) -> list[dict]:
+        rows = [{"bar_time": f"2024-03-{time}:00+00:00"} for time in times]
+        return fetch(batch_id, "A", rows, dataset="minute_history", close=close)
+
+    landing.add(tables.BAR_FEED, minutes(1, ["12 10:00", "13 10:00", "13 10:05"], 1.0))
+    landing.run(streaming.stream_five_minute_bars)
+    before = set(landing.files(tables.FIVE_MINUTE_BARS))
+    landing.add(tables.BAR_FEED, minutes(2, ["13 10:00"], 2.0))
+    rolled_up = landing.run(streaming.stream_five_minute_bars)
+    assert [close for _, close in values(rolled_up, "window_start", "close")] == [1.0, 2.0, 1.0]
+    assert {path.parent.name for path in before & set(landing.files(tables.FIVE_MINUTE_BARS))} == {"day=2024-03-12"}
+
+
 @pytest.mark.parametrize("first_job", [bars.refresh_minute_bars, transfer.migrate_file_store])
 def test_stored_minutes_are_cleaned_whichever_job_publishes_them_first(landing, first_job):
     stored = [(None, 1.0), (AS_OF, 2.0), (AS_OF, NAN)]
