@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tasks import readable_text
+from marketlake.llm.tasks import broadcast_if_small, readable_text
 from marketlake.session import checkpoint
 
+_LOTS = 1 << 52
+
 
 @dataclass(frozen=True)
 class SampleSize:
@@ -25,6 +27,21 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def shortlist(labels: DataFrame, rows: int, *, balanced: bool = False) -> DataFrame:
+    """The labels with a chance to be among the `rows` lowest, each with its `lot`.
+
+    A lot is a hash of `doc_id`, scaled to the number of labels, or if `balanced` to the number of equal
+    ones. It is thus about the row's rank, and the list does not grow with the corpus. Sorting without it
+    would send `rows` rows from every partition to one task.
+    """
+    if balanced:
+        counted = labels.join(broadcast_if_small(checkpoint(labels.groupBy("label").count())), "label")
+    else:
+        counted = labels.withColumn("count", F.lit(labels.count()))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS * F.col("count")
+    return counted.select("doc_id", "label", lot.alias("lot")).where(F.col("lot") < 2 * rows + 50)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, size: SampleSize, *, balanced: bool = False
 ) -> tuple[pa.Array, np.ndarray]:
@@ -34,12 +51,8 @@ def labelled_sample(
     out, and so is a text that alone exceeds the size. A document with two labels is an example of each.
     A `balanced` sample takes about equally many rows of each label, as far as there are any.
     """
-    labels = labels.select("doc_id", "label").dropna()
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)).cast("double")
-    if balanced:
-        labels = labels.join(labels.groupBy("label").count(), "label")
-        lot = lot * F.col("count")
-    drawn = labels.select("doc_id", "label", lot.alias("lot")).orderBy("lot", "label").limit(size.rows).distinct()
+    likely = shortlist(labels.select("doc_id", "label").dropna(), size.rows, balanced=balanced)
+    drawn = likely.orderBy("lot", "label").limit(size.rows).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = checkpoint(texts.select("lot", "label", readable_text().alias("text")))
 

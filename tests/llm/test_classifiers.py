@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import jobs
 from marketlake.llm.arrays import SparseRows, count_entries
 from marketlake.llm.language import ByteNetwork, identify_language, train_language
-from marketlake.llm.learning import SampleSize, labelled_sample
+from marketlake.llm.learning import SampleSize, labelled_sample, shortlist
 from marketlake.llm.quality import Ftrl, score_quality, train_quality
 from marketlake.llm.toxicity import drop_toxic, fit_cumulative_link, rate_toxicity, train_toxicity
 from tests.landing import values
@@ -39,6 +39,13 @@ def test_a_balanced_sample_includes_rare_labels(spark):
     assert 8 <= labelled_sample(docs, marks, SampleSize(rows=30), balanced=True)[1].sum() <= 20
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+@pytest.mark.parametrize("count", [5_000, 500_000])
+def test_the_rows_sorted_for_a_sample_do_not_grow_with_the_corpus(spark, count, balanced):
+    marks = spark.range(count).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).alias("label"))
+    assert 100 <= shortlist(marks, 100, balanced=balanced).count() <= 600
+
+
 def test_ftrl_matches_the_update_rule_one_coordinate_at_a_time():
     chance, rule = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1.0, l1=1.5, l2=0.1, epochs=1)
     features = count_entries(np.repeat(np.arange(60), 3), chance.integers(12, size=180), 60)
