@@ -5,6 +5,7 @@ index's terms are pairs of neighbouring words, as single words are too common to
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -36,7 +37,8 @@ class LeakRule(NamedTuple):
             of three words that the passage holds too.
         min_question: it also leaks, whatever the answer, if this share of its question does.
         stride: passages start this many words apart, or as many as the longest item has, and are twice
-            as long. Any copy of an item thus lies whole in a passage.
+            as long. Any copy of an item thus lies whole in a passage. Overlap is measured in windows cut
+            likewise for that item alone, so a long item does not loosen the test of the others.
     """
 
     min_score: float = 0.25
@@ -59,14 +61,15 @@ class _Matcher:
         firsts, terms = ngrams(self._hashes, owners, _TERM_WORDS)
         self._index = Bm25Index(owners[firsts], terms)
 
-    def _overlaps(self, item: int, passage: np.ndarray) -> tuple[float, float]:
-        """The shares of an item's question and answer that the passage repeats; 0 for a part without words."""
-        runs = rolling_hashes(self._hashes[self._bounds[item] : self._bounds[item + 1]], _RUN_WORDS)
-        if not len(runs):
-            return 0.0, 0.0
-        covered = np.convolve(np.isin(runs, rolling_hashes(passage, _RUN_WORDS)), np.ones(_RUN_WORDS)) > 0
-        question, answer = np.split(covered, [self._question_words[item]])
-        return question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
+    def _overlaps(self, item: int, passage: np.ndarray) -> Iterator[tuple[float, float]]:
+        """The shares of an item's question and answer that each window repeats; 0 for a part without words."""
+        words = self._hashes[self._bounds[item] : self._bounds[item + 1]]
+        runs, held = rolling_hashes(words, _RUN_WORDS), rolling_hashes(passage, _RUN_WORDS)
+        stride = max(self._rule.stride, len(words))
+        for first in np.unique(np.flatnonzero(np.isin(held, runs)) // stride) * stride:
+            covered = np.convolve(np.isin(runs, held[first : first + 2 * stride]), np.ones(_RUN_WORDS)) > 0
+            question, answer = np.split(covered, [self._question_words[item]])
+            yield question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
 
     def __call__(self, column: pa.Array) -> pa.Array:
         words, rule = prose_words(column), self._rule
@@ -83,9 +86,9 @@ class _Matcher:
         for first, item, score in self._index.search(passages, np.tile(terms, 2), rule.min_score):
             row = owners[first]
             end = min(first + 2 * self._stride, words.bounds[row + 1])
-            question, answer = self._overlaps(item, hashes[first:end])
-            if question >= rule.min_question or min(question, answer) >= rule.min_both:
-                best[row][item] = max(best[row].get(item, ()), (round(score, 9), question, answer))
+            for question, answer in self._overlaps(item, hashes[first:end]):
+                if question >= rule.min_question or min(question, answer) >= rule.min_both:
+                    best[row][item] = max(best[row].get(item, ()), (round(score, 9), question, answer))
         return pa.array([[(self._item_ids[item], *found[item]) for item in found] for found in best], _LEAKS)
 
 

@@ -73,6 +73,14 @@ def test_what_counts_as_a_leak(spark):
     assert values(drop_contaminated(docs, items)) == values(docs.where(f"doc_id >= {len(leaks)}"))
 
 
+def test_a_long_item_does_not_make_scattered_phrases_a_leak_of_a_short_one(spark):
+    phrases = [prose(number, 3) for number in range(10)]
+    scattered = f" {prose('filler', 150)} ".join(phrases)
+    docs = documents(spark, [(0, scattered), (1, f"{scattered} {' '.join(phrases)}"), (2, prose("essay", 3_000))])
+    items = frame(spark, ITEMS, [(1, " ".join(phrases[:7]), " ".join(phrases[7:])), (2, prose("essay", 3_000), None)])
+    assert leaked(docs, items) == [(0, []), (1, [1]), (2, [2])]
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 700])
 def test_an_item_is_found_whole_at_every_offset_however_the_items_are_indexed(spark, index_bytes):
     lengths = {1: 4, 2: 64, 3: 150, 4: 30}
