@@ -4,7 +4,7 @@ The folder holds `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`do
 `benchmark` (`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`), each as `<table>.parquet`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
@@ -21,6 +21,7 @@ from marketlake.llm import (
 )
 from marketlake.llm.learning import in_fold
 from marketlake.llm.tokenizing import tokenizer_path
+from marketlake.operators.ordered import rank_within
 from marketlake.session import fresh_folder, prepare
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,9 +84,9 @@ def find_nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int
 
 def weighted_mix(docs: DataFrame) -> mixing.Mix:
     """The mix in which the sources, by name with null last, take SOURCE_WEIGHTS in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    weights = docs.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
-    return mixing.plan_mix(docs, weights, MIX)
+    sources = rank_within(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("position") - 1) % len(SOURCE_WEIGHTS)]
+    return mixing.plan_mix(docs, sources.select("source", weight.alias("weight")), MIX)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 _SWAP_ROUNDS = 48
 _TICKET_RANGES = 4_096
+_SOURCE_BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -72,41 +73,53 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _with_total_before(rows: DataFrame, value: str, order: list[Column | str]) -> DataFrame:
-    """Add `before`, the sum of `value` over the pool's rows of lower `bucket`, or of this one and earlier.
+def _with_total_before(rows: DataFrame, keys: list[str], value: str, order: list[Column | str]) -> DataFrame:
+    """Add `before`, the sum of `value` over the key's rows of lower `bucket`, or of this one and earlier.
 
-    Summing within buckets and then across them keeps a large source out of any one task.
+    Summing within buckets and then across them keeps a large group out of any one task.
     """
-    totals = rows.groupBy("pool", "bucket").agg(F.sum(value).alias("total"))
-    across = F.sum("total").over(Window.partitionBy("pool").orderBy("bucket")) - F.col("total")
-    within = Window.partitionBy("pool", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    bucket = [*keys, "bucket"]
+    totals = rows.groupBy(*bucket).agg(F.sum(value).alias("total"))
+    across = F.sum("total").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("total")
+    within = Window.partitionBy(*bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = rows.withColumn("within", F.sum(value).over(within) - F.col(value))
-    joined = summed.join(totals.select("pool", "bucket", across.alias("across")), ["pool", "bucket"])
+    joined = summed.join(totals.select(*bucket, across.alias("across")), bucket)
     return joined.withColumn("before", F.col("across") + F.col("within")).drop("across", "within", "bucket")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """One row for each source: its `target` in words, its `blocks`, and its `quota` of slots.
+def _level(sources: DataFrame, settings: MixSettings) -> float:
+    """The words per unit of weight at which no source has an excess left to reshare.
 
-    Resharing the excess of full sources ends at one level of words per weight. That is the highest of the
-    levels got by taking the first sources to fill up as full and sharing the rest among the others.
+    Each pass shares what the full sources leave among the others. These are Newton steps, so few are needed.
     """
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        full = size * settings.max_epochs <= weight * level
+        sums = F.sum(size), F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(~full, weight))
+        all_words, full_words, open_weight = sources.agg(*sums).first()
+        if not open_weight:
+            return level
+        raised = (settings.volume * all_words - settings.max_epochs * full_words) / float(open_weight)
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """One row for each source: its `target` in words, its `blocks`, its `quota` of slots and its `first_ticket`."""
     size, weight, length = F.col("source_size"), F.col("weight"), settings.block_words
-    weights = weights.groupBy(_pool(F.col("source"))).agg(F.max("weight").cast("double").alias("weight"))
+    # As decimals, weights add up to the same in any order.
+    weights = weights.groupBy(_pool(F.col("source"))).agg(F.max(weight.cast("decimal(38, 18)")).alias("weight"))
     sources = sizes.groupBy("pool").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = sources.join(weights.where(weight > 0), "pool", "left")
+    sources = checkpoint(sources.join(weights.where(weight > 0), "pool", "left"))
     cap = F.when(weight > 0, size * float(settings.max_epochs)).otherwise(0.0)
-    in_order = Window.orderBy(cap / weight, "pool")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unshared = F.sum(size).over(everything) * float(settings.volume) - (F.sum(cap).over(in_order) - cap)
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(in_order) + weight
-    levelled = sources.withColumn("level", F.try_divide(unshared, open_weight))
-    targets = levelled.withColumn("target", F.least(cap, weight * F.max("level").over(everything)))
+    targets = sources.withColumn("target", F.least(cap, weight * _level(sources, settings))).drop("weight")
 
     words, blocks, epoch = F.round("target").cast("long"), _div(size + length - 1, length), F.greatest(size, F.lit(1))
     quota = _div(words, epoch) * blocks + _div(words % epoch + length - 1, length)
-    targets = targets.withColumns({"words": words, "blocks": blocks, "quota": quota})
-    return targets.withColumn("first_ticket", F.sum("quota").over(in_order) - F.col("quota")).drop("level", "weight")
+    bucket = F.pmod(F.xxhash64("pool"), F.lit(_SOURCE_BUCKETS))
+    targets = targets.withColumns({"words": words, "blocks": blocks, "quota": quota, "bucket": bucket})
+    return _with_total_before(targets, [], "quota", ["pool"]).withColumnRenamed("before", "first_ticket")
 
 
 def _pack(sizes: DataFrame, settings: MixSettings) -> DataFrame:
@@ -115,7 +128,7 @@ def _pack(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     bucket = F.pmod(lot, F.ceil(F.sqrt("documents")))
     filled = sizes.where(F.col("size") > 0).select("pool", "document", "size", bucket.alias("bucket"))
     start, end = F.col("before"), F.col("before") + F.col("size")
-    placed = _with_total_before(filled, "size", [lot, "document"])
+    placed = _with_total_before(filled, ["pool"], "size", [lot, "document"])
     pieces = placed.withColumn("block", F.explode(F.sequence(_div(start, length), _div(end - 1, length))))
     opening = F.col("block") * length
     first, stop = F.greatest(start, opening), F.least(end, opening + length)
@@ -154,7 +167,7 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 def _fill_slots(targets: DataFrame, settings: MixSettings) -> DataFrame:
     """The `block` that each slot takes, and the `room` in words that its source's target still has."""
     counts = draw_counts(targets, settings).withColumn("bucket", F.floor(F.sqrt("shard")))
-    counts = _with_total_before(counts, "count", ["shard"]).join(targets, "pool")
+    counts = _with_total_before(counts, ["pool"], "count", ["shard"]).join(targets, "pool")
     first, end = F.col("before"), F.least(F.col("before") + F.col("count"), F.col("quota"))
     draws = counts.where(first < end).withColumn("draw", F.explode(F.sequence(first, end - 1))).repartition("shard")
     epoch, index, full_blocks = F.col("epoch"), F.col("index"), F.col("full_blocks")

@@ -121,6 +121,13 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     assert values(mixing.words_taken(jobs.weighted_mix(odd_docs.where("doc_id = 1")))) == [(1, 0, 0, 0.0, 0, None)]
 
 
+def test_thousands_of_sources_are_weighed_across_tasks(spark, many_tasks):
+    sources = [*(f"host{number:04d}" for number in range(2_000)), None]
+    docs = documents(spark, [(n, "word " * (n * n % 97), source) for n, source in enumerate(sources)])
+    weights = {source: jobs.SOURCE_WEIGHTS[turn % 3] for turn, source in enumerate(sources)}
+    assert_mixed_to(mixing.words_taken(jobs.weighted_mix(docs)).cache(), weights)
+
+
 def test_the_job_weighs_sources_in_turn_without_python(spark, small_dir, capsys):
     docs = values(jobs.read_table(spark, small_dir, "documents"), "doc_id", "text", "source")
     report = jobs.mix_sources(spark, small_dir)
