@@ -94,11 +94,22 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * np.repeat(row_weights, np.diff(self.bounds)), width)
 
 
+def _from_cells(cells: np.ndarray, values: np.ndarray, height: int) -> SparseRows:
+    """A matrix from ascending, distinct cells `row << 32 | column`."""
+    bounds = np.searchsorted(cells, np.arange(height + 1) << 32)
+    return SparseRows(bounds, cells.astype(np.int32), values.astype(np.float32))
+
+
 def count_entries(rows: np.ndarray, columns: np.ndarray, height: int) -> SparseRows:
     """A matrix of how often each pair of row and column is named."""
-    cells, counts = tally(rows << 32 | columns)
-    bounds = np.searchsorted(cells, np.arange(height + 1) << 32)
-    return SparseRows(bounds, cells.astype(np.int32), counts.astype(np.float32))
+    return _from_cells(*tally(rows << 32 | columns), height)
+
+
+def add(left: SparseRows, right: SparseRows) -> SparseRows:
+    """The sum of two matrices of one height."""
+    both = np.concatenate([owners_of(matrix.bounds) << 32 | matrix.columns for matrix in (left, right)])
+    cells, places = np.unique(both, return_inverse=True)
+    return _from_cells(cells, np.bincount(places, np.concatenate([left.values, right.values])), len(left.bounds) - 1)
 
 
 def stack(parts: Sequence[SparseRows]) -> SparseRows:

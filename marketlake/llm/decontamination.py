@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.arrays import owners_of
 from marketlake.llm.bm25 import Bm25Index
 from marketlake.llm.tasks import apply_to_text, identity, match_identities
-from marketlake.llm.texts import ngrams, prose_words, rolling_hashes
+from marketlake.llm.texts import ngrams, prose_words, rolling_hashes, stretches
 from marketlake.session import checkpoint
 
 INDEX_BYTES = 8 << 20
@@ -47,7 +48,7 @@ class LeakRule(NamedTuple):
     stride: int = 64
 
 
-class _Matcher:
+class Matcher:
     """Queries an index of items with every passage of a batch of texts."""
 
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
@@ -71,24 +72,30 @@ class _Matcher:
             question, answer = np.split(covered, [self._question_words[item]])
             yield question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
 
-    def __call__(self, column: pa.Array) -> pa.Array:
-        words, rule = prose_words(column), self._rule
-        hashes, owners = words.hashes(), words.owners()
+    def _verified(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
+        """The text, the item and the measures of each leak in the passages of these words."""
+        owners, rule = owners_of(bounds), self._rule
         firsts, pairs = ngrams(hashes, owners, _TERM_WORDS)
         known, terms = self._index.terms.find(pairs)
         # A passage is named by its first word. Each term is in the passage it follows and the one before.
         places = firsts[known]
-        text_starts = words.bounds[owners[places]]
+        text_starts = bounds[owners[places]]
         later = places - (places - text_starts) % self._stride
         passages = np.concatenate([later, np.maximum(later - self._stride, text_starts)])
-
-        best = [{} for _ in range(len(column))]
         for first, item, score in self._index.search(passages, np.tile(terms, 2), rule.min_score):
             row = owners[first]
-            end = min(first + 2 * self._stride, words.bounds[row + 1])
+            end = min(first + 2 * self._stride, bounds[row + 1])
             for question, answer in self._overlaps(item, hashes[first:end]):
                 if question >= rule.min_question or min(question, answer) >= rule.min_both:
-                    best[row][item] = max(best[row].get(item, ()), (round(score, 9), question, answer))
+                    yield row, item, (round(score, 9), question, answer)
+
+    def __call__(self, column: pa.Array) -> pa.Array:
+        best, unfinished = [{} for _ in range(len(column))], np.empty(0, np.uint64)
+        for words in map(prose_words, stretches(column)):
+            hashes, bounds = words.hashes_after(unfinished)
+            for row, item, measures in self._verified(hashes, bounds):
+                best[row][item] = max(best[row].get(item, ()), measures)
+            unfinished = hashes[max(len(hashes) // self._stride - 1, 0) * self._stride :]
         return pa.array([[(self._item_ids[item], *found[item]) for item in found] for found in best], _LEAKS)
 
 
@@ -113,7 +120,7 @@ def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
 def _leaks(shard: DataFrame, rule: LeakRule) -> Column:
     """The items of a shard that `text` leaks."""
     returns = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
-    return F.array_sort(apply_to_text(shard.sparkSession, _Matcher(shard.toArrow(), rule), returns, _CHUNK_BYTES))
+    return F.array_sort(apply_to_text(shard.sparkSession, Matcher(shard.toArrow(), rule), returns, _CHUNK_BYTES))
 
 
 def _leaks_in_passes(docs: DataFrame, shards: list[DataFrame], rule: LeakRule) -> DataFrame:

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.arrays import SparseRows, count_entries, stack, top_bits
+from marketlake.llm.arrays import SparseRows, add, count_entries, owners_of, stack, top_bits
 from marketlake.llm.learning import SampleSize, labelled_sample, sigmoid
 from marketlake.llm.tasks import apply_to_text, chunks
-from marketlake.llm.texts import ngrams, prose_words
+from marketlake.llm.texts import ngrams, prose_words, stretches
 
 HASH_BITS = 20
 
@@ -50,22 +50,32 @@ class Ftrl(NamedTuple):
         return self.weights(pull, squares)
 
 
+def _count_ngrams(column: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """How often each text holds each hashed unigram and bigram, and how many words it has."""
+    total, sizes, last = None, 0, np.empty(0, np.uint64)
+    for stretch in stretches(column):
+        words = prose_words(stretch, with_marks=True)
+        hashes, bounds = words.hashes_after(last)
+        owners = owners_of(bounds)
+        firsts, pairs = ngrams(hashes, owners, 2)
+        bigrams = np.where(hashes[firsts] == hashes[firsts + 1], _STUTTER, top_bits(pairs, HASH_BITS))
+        rows = np.concatenate([owners[len(last) :], owners[firsts]])
+        counts = count_entries(rows, np.concatenate([top_bits(hashes[len(last) :], HASH_BITS), bigrams]), len(column))
+        total = counts if total is None else add(total, counts)
+        sizes, last = sizes + np.diff(words.bounds), hashes[-1:]
+    return total, sizes
+
+
 def ngram_features(column: pa.Array) -> SparseRows:
     """The root of each unigram's and bigram's frequency, and a flag for the text's order of length.
 
     Runs of punctuation count as words. All bigrams of one word twice share a column, so that what is
     learned about repetition holds for unseen words too.
     """
-    words = prose_words(column, with_marks=True)
-    hashes, owners, sizes = words.hashes(), words.owners(), np.diff(words.bounds)
-    firsts, pairs = ngrams(hashes, owners, 2)
-    bigrams = np.where(hashes[firsts] == hashes[firsts + 1], _STUTTER, top_bits(pairs, HASH_BITS))
-    rows = np.concatenate([owners, owners[firsts], np.arange(len(column))])
-    columns = np.concatenate([top_bits(hashes, HASH_BITS), bigrams, _LENGTHS + np.frexp(sizes)[1]])
-    counts = count_entries(rows, columns, len(column))
-    values = np.sqrt(counts.values / np.repeat(np.maximum(sizes, 1).astype(np.float32), np.diff(counts.bounds)))
-    values[counts.bounds[1:] - 1] = 1
-    return counts._replace(values=values)
+    (bounds, columns, counts), sizes = _count_ngrams(column)
+    values = np.sqrt(counts / np.repeat(sizes.astype(np.float32), np.diff(bounds)))
+    columns = np.insert(columns, bounds[1:], _LENGTHS + np.frexp(sizes)[1])
+    return SparseRows(bounds + np.arange(len(bounds)), columns, np.insert(values, bounds[1:], 1))
 
 
 class QualityModel(NamedTuple):

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from marketlake.llm.arrays import batches, bounds_of, owners_of, ranges, run_starts, tally
 from marketlake.llm.tasks import apply_to_text, broadcast_if_small, identity, match_identities, one_row
-from marketlake.llm.texts import BLANK, LETTER, Texts, byte_kinds, split_runs
+from marketlake.llm.texts import BLANK, LETTER, Texts, byte_kinds, split_runs, stretches
 from marketlake.operators.components import connected_components
 from marketlake.session import checkpoint
 
@@ -59,14 +59,20 @@ def _shingle_hashes(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
     return hashes, counts
 
 
-def _fingerprints(column: pa.Array, length: int) -> pa.Array:
-    """The bits that are set in over half of each text's shingle hashes, as a signed number."""
+def _margins(column: pa.Array, length: int) -> np.ndarray:
+    """For each text and bit, the shingle hashes that have it set less those that do not."""
     hashes, counts = _shingle_hashes(column, length)
     cells = owners_of(bounds_of(counts)) * 256
     by_position = hashes.view(np.uint8).reshape(-1, _POSITIONS).T
     histograms = (np.bincount(cells + values, minlength=256 * len(column)) for values in by_position)
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
-    return pa.array(np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * votes - counts[:, None]
+
+
+def fingerprints_of(column: pa.Array, length: int) -> pa.Array:
+    """The bits that are set in over half of each text's shingle hashes, as a signed number."""
+    margins = sum(_margins(stretch, length) for stretch in stretches(column, overlap=length - 1))
+    return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
 
 
 def _first_masks(max_distance: int) -> list[int]:
@@ -175,7 +181,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `identity` and `fingerprint`, with the least identity of its group as `leader`."""
-    fingerprint = apply_to_text(docs.sparkSession, partial(_fingerprints, length=shingle_words), "long")
+    fingerprint = apply_to_text(docs.sparkSession, partial(fingerprints_of, length=shingle_words), "long")
     members = checkpoint(docs.select(identity(docs), fingerprint.alias("fingerprint")))
     classes = checkpoint(members.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     roots = connected_components(link_fingerprints(classes, max_distance)).toDF("fingerprint", "root")

@@ -1,6 +1,8 @@
 """Splitting and hashing many texts at once, without a Python object for each word."""
 
+import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from xxhash import xxh64_intdigest
 from marketlake.llm.arrays import bounds_of, owners_of, scramble
 
 BLANK, LETTER, MARK = range(3)
+STRETCH_BYTES = 1 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # How UTF-8 begins the Latin-1, general and CJK punctuation blocks, and the length of their characters.
@@ -25,6 +28,23 @@ def byte_kinds(default: int, kinds: dict[str, int]) -> bytes:
 _PROSE = byte_kinds(LETTER, {string.whitespace: BLANK, string.punctuation: MARK})
 
 
+def stretches(column: pa.Array, overlap: int = 0) -> Iterator[pa.Array]:
+    """A chunk as it is or, if it is one long text, that text in parts of about STRETCH_BYTES, one row each.
+
+    Arrays with an entry for each word take many times the room of the text, and this bounds them. Cuts
+    fall at ASCII white space. Each part has more than `overlap` words, and shares that many with the next.
+    """
+    if len(column) != 1 or pc.binary_length(column)[0].as_py() <= STRETCH_BYTES:
+        yield column
+        return
+    text, first = memoryview(column[0].as_buffer()), 0
+    shared_words = re.compile(rb"(?<=\S)(?:\s++\S++){%d}(?=\s++\S)" % overlap)
+    while shared := shared_words.search(text, first + STRETCH_BYTES):
+        yield pa.array([bytes(text[first : shared.end()])], column.type)
+        first = shared.start()
+    yield pa.array([bytes(text[first:])], column.type)
+
+
 class Texts:
     """The UTF-8 bytes of a column without nulls, end to end, with a line feed after each text."""
 
@@ -71,6 +91,10 @@ class Words:
         hashes[long] = np.fromiter(map(xxh64_intdigest, self.spell(long)), np.uint64, len(long))
         return hashes
 
+    def hashes_after(self, carried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' hashes and bounds, with those `carried` over from an earlier stretch opening the first text."""
+        return np.concatenate([carried, self.hashes()]), np.append(0, self.bounds[1:] + len(carried))
+
 
 def split_runs(texts: Texts, kinds: np.ndarray) -> Words:
     """Each run of bytes of one kind other than BLANK, as a word."""

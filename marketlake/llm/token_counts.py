@@ -51,16 +51,20 @@ class LengthTable:
         return self._lengths[slots].astype(np.int64), np.flatnonzero(missed)
 
 
-class _Counter:
+class TokenCounter:
+    """Counts the tokens of a chunk of texts: from the table where it can, and else through the tokenizer's cache."""
+
     def __init__(self, table: LengthTable, tokenizer: CachingTokenizer) -> None:
         self._table, self._tokenizer = table, tokenizer
 
-    def __call__(self, column: pa.Array) -> pa.Array:
-        words = self._tokenizer.pre_tokens(column)
+    def _count(self, words: Words) -> np.ndarray:
         lengths, missed = self._table.look_up(words)
         pieces, numbers = distinct_words(words, missed)
         lengths[missed] = self._tokenizer.look_up(pieces)[1][numbers]
-        return pa.array(np.diff(bounds_of(lengths)[words.bounds]))
+        return np.diff(bounds_of(lengths)[words.bounds])
+
+    def __call__(self, column: pa.Array) -> pa.Array:
+        return pa.array(sum(map(self._count, self._tokenizer.pre_token_stretches(column))))
 
 
 def count_tokens(
@@ -79,6 +83,6 @@ def count_tokens(
     """
     texts, _ = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), sample)
     table = LengthTable(texts, CachingTokenizer(tokenizer_file), table_bits)
-    n_tokens = apply_to_text(docs.sparkSession, _Counter(table, CachingTokenizer(tokenizer_file)), "long")
+    n_tokens = apply_to_text(docs.sparkSession, TokenCounter(table, CachingTokenizer(tokenizer_file)), "long")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))

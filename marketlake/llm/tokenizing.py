@@ -20,7 +20,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from marketlake.llm.arrays import bounds_of, ranges
-from marketlake.llm.texts import Texts, Words, byte_kinds
+from marketlake.llm.texts import Texts, Words, byte_kinds, stretches
 
 CACHE_ENTRIES = 500_000
 CACHED_BYTES = 48
@@ -106,7 +106,8 @@ class CachingTokenizer:
         settings = json.loads(self._definition)
         added = settings["added_tokens"]
         literal = not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        self._word_level = literal and all(settings[part] == known for part, known in _WORD_LEVEL.items())
+        unspaced = all(token["content"].split() == [token["content"]] for token in added)
+        self._word_level = literal and unspaced and all(settings[part] == known for part, known in _WORD_LEVEL.items())
         longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._cache: dict[bytes, bytes] = {}
@@ -146,6 +147,10 @@ class CachingTokenizer:
         filled = np.flatnonzero(kinds[edges] != _SPACE)
         return Words(folded.tobytes(), texts.offsets, edges[filled], edges[filled + 1])
 
+    def pre_token_stretches(self, column: pa.Array) -> Iterator[Words]:
+        """The `pre_tokens` of a chunk, those of one long text in several parts."""
+        return map(self.pre_tokens, stretches(column) if self._word_level else [column])
+
     def _ask_library(self, pieces: list[bytes]) -> Iterator[list[int]]:
         """The ids of each piece. Plain words skip the library's normalising and cutting, which cost the most."""
         library, model = self._library, self._library.model
@@ -170,10 +175,13 @@ class CachingTokenizer:
                 self._cache[pieces[place]] = packed[place]
         return np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text's ids."""
-        words = self.pre_tokens(column)
+    def _ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         pieces, numbers = distinct_words(words)
         ids, lengths = self.look_up(pieces)
         starts, lengths = bounds_of(lengths)[numbers], lengths[numbers]
         return ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text's ids."""
+        ids, bounds = zip(*map(self._ids_of, self.pre_token_stretches(column)), strict=True)
+        return np.concatenate(ids), sum(bounds)

@@ -5,6 +5,7 @@ One weight vector gives each text a score, and ascending thresholds turn the sco
 by length, so harmless text around an insult does not excuse it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from marketlake.llm.arrays import SparseRows, Vocabulary, count_entries, scramble, stack
 from marketlake.llm.learning import Adam, SampleSize, labelled_sample, sigmoid
 from marketlake.llm.tasks import apply_to_text, chunks, per_document, record
-from marketlake.llm.texts import prose_words
+from marketlake.llm.texts import prose_words, stretches
 
 STEM_BYTES = (4, 5, 6, 7)
 # A term is a cue if toxic texts hold it this many times as often as clean ones, and chance is ruled
@@ -24,15 +25,14 @@ L1_PENALTY = 0.5
 STEPS = 400
 
 
-def _terms(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and hashes of all words, then of their stems, which carry over to unseen inflections."""
-    words = prose_words(column)
-    owners, heads = words.owners(), words.eight_bytes()
-    terms = [(owners, words.hashes())]
-    for length in STEM_BYTES:
-        long_enough = np.flatnonzero(words.lengths >= length)
-        terms.append((owners[long_enough], scramble(heads[long_enough] << np.uint64(64 - 8 * length))))
-    return terms
+def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text numbers and hashes of all words, and of their stems, which carry over to unseen inflections."""
+    for words in map(prose_words, stretches(column)):
+        owners, heads = words.owners(), words.eight_bytes()
+        yield owners, words.hashes()
+        for length in STEM_BYTES:
+            long_enough = np.flatnonzero(words.lengths >= length)
+            yield owners[long_enough], scramble(heads[long_enough] << np.uint64(64 - 8 * length))
 
 
 def term_features(column: pa.Array, vocabulary: Vocabulary) -> SparseRows:
