@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         root = self._hadoop_path(str(location))
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = self._system.makeQualified(root).toString().rstrip("/")
@@ -28,8 +29,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match."""
-        matches = self._system.globStatus(self._entry(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(self.path("")) for match in matches)
+        matches = self._system.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # The names come from the JVM as one text, since a table may have thousands of folders.
+        found = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        paths = self._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
+        return sorted(path.removeprefix(self.path("")) for path in paths)
 
     def modified_at(self, name: str) -> datetime:
         """When an entry last changed."""
