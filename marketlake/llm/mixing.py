@@ -52,8 +52,8 @@ class Mix:
 
     Attributes:
         sizes: each `document` with its `size`, and its source's `source_size` and `target`.
-        spans: for each `shard` and `slot`, the stretches of a `document` that fill it: `n_words` from its
-            `first_word`, placed at `offset` in the `block` that the slot takes in this `epoch`.
+        spans: for each `shard` and `slot`, the stretches of a `document` of some `size` that fill it: `n_words`
+            from its `first_word`, placed at `offset` in the `block` that the slot takes in this `epoch`.
     """
 
     sizes: DataFrame
@@ -133,7 +133,7 @@ def _pack(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     opening = F.col("block") * length
     first, stop = F.greatest(start, opening), F.least(end, opening + length)
     stretch = {"first_word": first - start, "offset": first - opening, "n_words": stop - first}
-    return pieces.withColumns(stretch).select("pool", "block", "document", *stretch)
+    return pieces.withColumns(stretch).select("pool", "block", "document", "size", *stretch)
 
 
 def draw_counts(targets: DataFrame, settings: MixSettings) -> DataFrame:
@@ -218,29 +218,40 @@ def words_taken(mix: Mix) -> DataFrame:
     return counted.select("document.doc_id", "size", "source_size", "target", "taken", "document.source")
 
 
-def _with_spans(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each taken document's `row`, its `words` with the white space after them, and its `spans` in order."""
+def _with_spans(docs: DataFrame, mix: Mix, needs_words: Column) -> DataFrame:
+    """Each taken document's `row`, `size` and `spans` in order.
+
+    Only the texts for which `needs_words` holds are split into `words`, each with the white space after it.
+    """
     span = F.struct("epoch", "first_word", "n_words", "shard", "slot", "offset")
-    spans = mix.spans.groupBy("document").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    spans = mix.spans.groupBy("document").agg(
+        F.max("size").alias("size"), F.array_sort(F.collect_list(span)).alias("spans")
+    )
     distinct = docs.groupBy(_document().alias("document")).agg(one_row())
-    words = F.regexp_extract_all("row.text", F.lit(_SPACED_WORD), 0)
-    return distinct.join(spans, "document").select("row", "spans", words.alias("words"))
+    words = F.when(needs_words, F.regexp_extract_all("row.text", F.lit(_SPACED_WORD), 0))
+    return distinct.join(spans, "document").select("row", "size", "spans", words.alias("words"))
 
 
 def _wording(span: Column) -> Column:
     return F.array_join(F.slice("words", (span["first_word"] + 1).cast("int"), span["n_words"].cast("int")), "")
 
 
+def _words_in(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
+
+
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix in the columns of `docs`: a row for each document and epoch, with the part of `text` that is taken."""
 
-    def text_of(epoch: Column) -> Column:
+    def row_of(epoch: Column) -> Column:
         spans = F.filter("spans", lambda span: span["epoch"] == epoch)
-        taken = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
         in_part = F.array_join(F.transform(spans, _wording), "")
-        return F.col("row").withField("text", F.when(taken == F.size("words"), F.col("row.text")).otherwise(in_part))
+        text = F.when(_words_in(spans) == F.col("size"), F.col("row.text")).otherwise(in_part)
+        return F.col("row").withField("text", text)
 
-    return _with_spans(docs, mix).select(F.inline(F.transform(F.array_distinct("spans.epoch"), text_of)))
+    epochs = F.array_distinct("spans.epoch")
+    is_cut = _words_in(F.col("spans")) < F.col("size") * F.size(epochs)
+    return _with_spans(docs, mix, is_cut).select(F.inline(F.transform(epochs, row_of)))
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -251,6 +262,6 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
         place = (span[name].alias(name) for name in ("shard", "slot"))
         return F.struct(*place, F.col("row.source"), piece.alias("piece"))
 
-    pieces = _with_spans(docs, mix).select(F.inline(F.transform("spans", cut)))
+    pieces = _with_spans(docs, mix, F.lit(True)).select(F.inline(F.transform("spans", cut)))
     in_order = F.transform(F.array_sort(F.collect_list("piece")), lambda piece: piece.dropFields("offset"))
     return pieces.groupBy("shard", "slot", "source").agg(in_order.alias("pieces"))
