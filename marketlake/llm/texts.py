@@ -62,13 +62,17 @@ class Words:
     """Stretches `raw[start:end]` of a batch of texts. Those of text `i` are `bounds[i]:bounds[i + 1]`."""
 
     def __init__(self, raw: bytes, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        self.raw, self.starts, self.ends = raw, starts, ends
+        self.raw, self.offsets, self.starts, self.ends = raw, offsets, starts, ends
         self.lengths = ends - starts
         self.bounds = np.searchsorted(starts, offsets)
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    def pick(self, chosen: np.ndarray) -> "Words":
+        """The words at these ascending positions."""
+        return Words(self.raw, self.offsets, self.starts[chosen], self.ends[chosen])
+
     def owners(self) -> np.ndarray:
         """The number of each word's text."""
         return owners_of(self.bounds)

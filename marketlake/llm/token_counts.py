@@ -9,46 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import bounds_of, scramble, top_bits
+from marketlake.llm.arrays import bounds_of
 from marketlake.llm.learning import SampleSize, labelled_sample
+from marketlake.llm.pre_tokens import KEY_BYTES, Slots, distinct_words, keys_of
 from marketlake.llm.tasks import apply_to_text
 from marketlake.llm.texts import Words
-from marketlake.llm.tokenizing import CachingTokenizer, distinct_words
-
-_KEY_BYTES = 15
-
-
-def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers that spell a short pre-token exactly: its bytes, then its length. Longer ones end in 255."""
-    length = np.where(words.lengths <= _KEY_BYTES, words.lengths + 1, 255).view(np.uint64)
-    return words.eight_bytes(), words.eight_bytes(8) | length << np.uint64(56)
+from marketlake.llm.tokenizing import CachingTokenizer
 
 
 class LengthTable:
     """A hash table of `2 ** bits` slots of 17 bytes. Of the pre-tokens that want a slot, the most frequent gets it."""
 
     def __init__(self, sample: pa.Array, tokenizer: CachingTokenizer, bits: int) -> None:
-        self._bits = bits
-        self._heads, self._tails = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.uint64)
-        self._lengths = np.zeros(1 << bits, np.uint8)
         words = tokenizer.pre_tokens(sample)
-        short = np.flatnonzero(words.lengths <= _KEY_BYTES)
-        _, firsts, counts = np.unique(distinct_words(words, short)[1], return_index=True, return_counts=True)
-        by_frequency = short[firsts[np.argsort(-counts, kind="stable")]]
-        heads, tails = (key[by_frequency] for key in _keys(words))
-        slots, winners = np.unique(self._slots(heads, tails), return_index=True)
-        self._heads[slots], self._tails[slots] = heads[winners], tails[winners]
-        self._lengths[slots] = tokenizer.look_up(words.spell(by_frequency[winners]))[1]
-
-    def _slots(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
-        return top_bits(scramble(heads + tails * np.uint64(31)), self._bits)
+        short = words.pick(np.flatnonzero(words.lengths <= KEY_BYTES))
+        _, firsts, counts = np.unique(distinct_words(short)[1], return_index=True, return_counts=True)
+        distinct, by_frequency = short.pick(firsts), np.argsort(-counts, kind="stable")
+        self._slots, self._lengths = Slots(bits), np.zeros(1 << bits, np.uint8)
+        slots, winners = self._slots.claim(keys_of(distinct)[:, by_frequency])
+        self._lengths[slots] = tokenizer.look_up(distinct)[1][by_frequency[winners]]
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """A token count for each pre-token, and the positions of the misses, whose counts mean nothing."""
-        heads, tails = _keys(words)
-        slots = self._slots(heads, tails)
-        missed = (self._heads[slots] != heads) | (self._tails[slots] != tails)
-        return self._lengths[slots].astype(np.int64), np.flatnonzero(missed)
+        slots, missed = self._slots.find(keys_of(words))
+        return self._lengths[slots].astype(np.int64), missed
 
 
 class TokenCounter:
@@ -59,8 +43,7 @@ class TokenCounter:
 
     def _count(self, words: Words) -> np.ndarray:
         lengths, missed = self._table.look_up(words)
-        pieces, numbers = distinct_words(words, missed)
-        lengths[missed] = self._tokenizer.look_up(pieces)[1][numbers]
+        _, lengths[missed] = self._tokenizer.look_up(words.pick(missed))
         return np.diff(bounds_of(lengths)[words.bounds])
 
     def __call__(self, column: pa.Array) -> pa.Array:

@@ -26,7 +26,6 @@ STRIPE_BYTES = 16 << 20
 ROW_GROUP_ROWS = 1_000
 
 _ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
-_CHUNK_BYTES = 2 << 20
 
 
 def _encode(ordered: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -37,7 +36,7 @@ def _encode(ordered: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         written = 0
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            for chunk in chunks(batch["text"]):
                 ids, bounds = tokenizer.value.encode(chunk)
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -1,4 +1,4 @@
-"""Exact tokenization that sends each distinct pre-token through the tokenizer only once.
+"""Exact tokenization that seldom sends a pre-token through the tokenizer twice.
 
 A tokenizer first cuts a text into pre-tokens, roughly words, and then encodes each on its own. Most
 pre-tokens of a corpus are repeats. So the cuts are made here, on whole batches, and the `tokenizers`
@@ -9,21 +9,20 @@ import json
 import os
 import re
 import string
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from marketlake.llm.arrays import bounds_of, ranges
+from marketlake.llm.arrays import bounds_of
+from marketlake.llm.pre_tokens import IdCache
 from marketlake.llm.texts import Texts, Words, byte_kinds, stretches
 
-CACHE_ENTRIES = 500_000
-CACHED_BYTES = 48
+# A worker's cache has `2 ** CACHE_BITS` slots: 33 MB if ids fit in two bytes, and else 49 MB.
+CACHE_BITS = 20
 
 # The settings of word-level tokenizers that lower-case and drop white space, whose cuts are known here.
 _WORD_LEVEL = {
@@ -85,15 +84,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def distinct_words(words: Words, chosen: np.ndarray | slice = slice(None)) -> tuple[list[bytes], np.ndarray]:
-    """The distinct spellings of the chosen words, and each word's number among them."""
-    edges = np.append(np.stack([words.starts[chosen], words.ends[chosen]], axis=1), len(words.raw))
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.raw)]
-    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-    encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-
-
 class CachingTokenizer:
     """Gives the ids that a `tokenizers` JSON file defines, without added special tokens, truncation or padding.
 
@@ -110,7 +100,6 @@ class CachingTokenizer:
         self._word_level = literal and unspaced and all(settings[part] == known for part, known in _WORD_LEVEL.items())
         longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._cache: dict[bytes, bytes] = {}
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -119,6 +108,10 @@ class CachingTokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def _cache(self) -> IdCache:
+        return IdCache(self._ask_library, max(self._library.get_vocab().values()), CACHE_BITS)
+
     @cached_property
     def _byte_spelling(self) -> dict[int, str]:
         """How the tokenizer's model spells each of the small letters."""
@@ -160,26 +153,13 @@ class CachingTokenizer:
             else:
                 yield library.encode(piece, add_special_tokens=False).ids
 
-    def look_up(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct pre-tokens end to end, and how many each has.
-
-        A full cache forgets its newer half: frequent pre-tokens are met early, so they are in the older one.
-        """
-        if len(self._cache) > CACHE_ENTRIES:
-            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
-        packed = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._ask_library([pieces[place] for place in missing]), strict=True):
-            packed[place] = array("i", ids).tobytes()
-            if len(pieces[place]) <= CACHED_BYTES:
-                self._cache[pieces[place]] = packed[place]
-        return np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens end to end, and how many each has."""
+        return self._cache.look_up(words)
 
     def _ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        pieces, numbers = distinct_words(words)
-        ids, lengths = self.look_up(pieces)
-        starts, lengths = bounds_of(lengths)[numbers], lengths[numbers]
-        return ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+        ids, lengths = self.look_up(words)
+        return ids, bounds_of(lengths)[words.bounds]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
