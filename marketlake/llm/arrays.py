@@ -89,6 +89,12 @@ class SparseRows(NamedTuple):
         products = self.values * weights[self.columns]
         return np.bincount(owners_of(self.bounds), products, len(self.bounds) - 1).astype(np.float64)
 
+    def pick(self, rows: np.ndarray) -> "SparseRows":
+        """The matrix of these rows."""
+        lengths = np.diff(self.bounds)[rows]
+        cells = ranges(self.bounds[rows], lengths)
+        return SparseRows(bounds_of(lengths), self.columns[cells], self.values[cells])
+
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """The weighted sum of the rows."""
         return np.bincount(self.columns, self.values * np.repeat(row_weights, np.diff(self.bounds)), width)

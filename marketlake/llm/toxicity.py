@@ -1,8 +1,9 @@
 """Toxicity grades by cumulative-link ordinal regression (McCullagh, 1980).
 
-One weight vector gives each text a score, and ascending thresholds turn the score into
-`P(grade > k) = sigmoid(score - threshold[k])`. Weights are never negative and counts are not divided
-by length, so harmless text around an insult does not excuse it.
+One weight vector scores overlapping windows that cover a text, and ascending thresholds turn the highest
+score into `P(grade > k) = sigmoid(score - threshold[k])`. Weights are never negative, so harmless text
+around an insult does not excuse it. A cue that clean texts hold too counts only beyond what chance would
+put into one of that many windows, so length alone does not make a text toxic.
 """
 
 from collections.abc import Iterator
@@ -12,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from marketlake.llm.arrays import SparseRows, Vocabulary, count_entries, scramble, stack
+from marketlake.llm.arrays import SparseRows, Vocabulary, bounds_of, count_entries, owners_of, scramble, stack
 from marketlake.llm.learning import Adam, SampleSize, labelled_sample, sigmoid
 from marketlake.llm.tasks import apply_to_text, chunks, per_document, record
-from marketlake.llm.texts import prose_words, stretches
+from marketlake.llm.texts import Words, prose_words, stretches
 
 STEM_BYTES = (4, 5, 6, 7)
 # A term is a cue if toxic texts hold it this many times as often as clean ones, and chance is ruled
@@ -23,27 +24,93 @@ STEM_BYTES = (4, 5, 6, 7)
 CUE_LIFT, CUE_EVIDENCE = 4.0, 7.0
 L1_PENALTY = 0.5
 STEPS = 400
-
-
-def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text numbers and hashes of all words, and of their stems, which carry over to unseen inflections."""
+# Windows start this many words apart and are twice as long.
+WINDOW_STRIDE = 256
+# A cue belongs to a language or topic, where it may be this many times as common as in all clean text.
+CUE_CONCENTRATION = 10
+# A count is put down to chance if some window of a clean text reaches it with this probability.
+BY_CHANCE = 0.1
+# Each example is also fitted as a passage among this many clean words. Weight then goes to the cues that
+# still tell there, and not only to stems that they share with harmless words.
+SURROUNDING_WORDS = 100_000
+
+
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and hashes of all words, and of their stems, which carry over to unseen inflections."""
+    heads = words.eight_bytes()
+    yield np.arange(len(words)), words.hashes()
+    for length in STEM_BYTES:
+        long_enough = np.flatnonzero(words.lengths >= length)
+        yield long_enough, scramble(heads[long_enough] << np.uint64(64 - 8 * length))
+
+
+def _occurrences(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The text, word position and term of each occurrence as three rows, and each text's number of words."""
+    found, lengths = [], np.zeros(len(column), np.int64)
     for words in map(prose_words, stretches(column)):
-        owners, heads = words.owners(), words.eight_bytes()
-        yield owners, words.hashes()
-        for length in STEM_BYTES:
-            long_enough = np.flatnonzero(words.lengths >= length)
-            yield owners[long_enough], scramble(heads[long_enough] << np.uint64(64 - 8 * length))
+        owners, shifts = words.owners(), lengths - words.bounds[:-1]
+        for positions, hashes in _terms(words):
+            known, numbers = vocabulary.find(hashes)
+            rows = owners[positions[known]]
+            found.append(np.stack([rows, positions[known] + shifts[rows], numbers], dtype=np.int32))
+        lengths += np.diff(words.bounds)
+    return np.concatenate(found, axis=1), lengths
 
 
 def term_features(column: pa.Array, vocabulary: Vocabulary) -> SparseRows:
-    """The root of how often each text holds each term of the vocabulary."""
-    rows, columns = [], []
-    for owners, hashes in _terms(column):
-        places, numbers = vocabulary.find(hashes)
-        rows.append(owners[places])
-        columns.append(numbers)
-    counts = count_entries(np.concatenate(rows), np.concatenate(columns), len(column))
-    return counts._replace(values=np.sqrt(counts.values))
+    """How often each text holds each term of the vocabulary."""
+    (rows, _, columns), _ = _occurrences(column, vocabulary)
+    return count_entries(rows.astype(np.int64), columns, len(column))
+
+
+def _chance_peak(means: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """What the greatest of so many Poisson counts with these means reaches with the probability BY_CHANCE."""
+    peak, below, exactly = np.zeros(len(means)), np.zeros(len(means)), np.exp(-means)
+    for count in range(1, 2 * WINDOW_STRIDE + 1):
+        below += exactly
+        reached = 1 - below**windows >= BY_CHANCE
+        if not reached.any():
+            break
+        peak += reached
+        exactly *= means / count
+    return peak
+
+
+def window_features(
+    column: pa.Array, cues: Vocabulary, clean_rates: np.ndarray, surrounding: int = 0
+) -> tuple[SparseRows, np.ndarray]:
+    """The root of each window's cue counts beyond chance, and each text's number of windows: one or more.
+
+    Chance is the count in the fullest window of a text with `clean_rates` cues a word, that is as long as
+    this one and `surrounding` further words.
+    """
+    (rows, positions, columns), lengths = _occurrences(column, cues)
+    windows = np.maximum((lengths - 1) // WINDOW_STRIDE, 1)
+    bounds = bounds_of(windows)
+    # A word is in the window that starts last before it and in the one before that, if the text has them.
+    near = positions // WINDOW_STRIDE - np.arange(2)[:, None]
+    which, found = np.nonzero((near >= 0) & (near < windows[rows]))
+    counts = count_entries(bounds[rows[found]] + near[which, found], columns[found], bounds[-1])
+    owners = owners_of(bounds)[owners_of(counts.bounds)]
+    means = clean_rates[counts.columns] * np.minimum(lengths[owners] + surrounding, 2 * WINDOW_STRIDE)
+    excess = np.maximum(counts.values - _chance_peak(means, windows[owners] + surrounding // WINDOW_STRIDE), 0)
+    return counts._replace(values=np.sqrt(excess)), windows
+
+
+def _worst_windows(features: SparseRows, windows: np.ndarray, weights: np.ndarray) -> SparseRows:
+    """The features of each text's window with the highest score."""
+    bounds = bounds_of(windows)
+    return features.pick(np.lexsort((-features.dot(weights), owners_of(bounds)))[bounds[:-1]])
+
+
+def _clean_rates(clean: pa.Array, cues: Vocabulary) -> np.ndarray:
+    """How often a word of clean text may be each cue."""
+    counts, words = np.zeros(len(cues)), 0
+    for chunk in chunks(clean):
+        (_, _, columns), lengths = _occurrences(chunk, cues)
+        counts += np.bincount(columns, None, len(cues))
+        words += lengths.sum()
+    return np.minimum(CUE_CONCENTRATION * counts / max(words, 1), 1)
 
 
 def _holders(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
@@ -59,7 +126,8 @@ def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
 def _find_cues(texts: pa.Array, flagged: np.ndarray) -> Vocabulary:
     """The terms that flagged texts hold far more often than the others. Copies of a text count once."""
     toxic, clean = texts.filter(flagged).unique(), texts.filter(~flagged).unique()
-    seen = Vocabulary(np.concatenate([np.unique(hashes) for chunk in chunks(toxic) for _, hashes in _terms(chunk)]))
+    parts = (prose_words(stretch) for chunk in chunks(toxic) for stretch in stretches(chunk))
+    seen = Vocabulary(np.concatenate([np.unique(hashes) for words in parts for _, hashes in _terms(words)]))
     in_toxic, in_clean = _holders(toxic, seen), _holders(clean, seen)
     apart = _log_likelihood(in_toxic, len(toxic)) + _log_likelihood(in_clean, len(clean))
     evidence = apart - _log_likelihood(in_toxic + in_clean, len(toxic) + len(clean))
@@ -86,37 +154,44 @@ def fit_cumulative_link(features: SparseRows, ranks: np.ndarray, width: int) ->
 
 
 class ToxicityModel(NamedTuple):
-    """Cue terms with their weights, and the thresholds between the ascending `grades`.
+    """Cue terms with their rates in clean text and their weights, and the thresholds between the ascending `grades`.
 
     A text gets the highest grade that it reaches with the probability `confidence`. That is below a half,
     because a toxic text left in a corpus costs more than a clean one lost.
     """
 
     cues: Vocabulary
+    clean_rates: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
     confidence: float = 0.3
 
     def __call__(self, column: pa.Array) -> pa.Array:
-        scores = term_features(column, self.cues).dot(self.weights)
+        scores = _worst_windows(*window_features(column, self.cues, self.clean_rates), self.weights).dot(self.weights)
         exceeds = sigmoid(scores[:, None] - self.thresholds)
         grade = self.grades[(exceeds >= self.confidence).sum(axis=1)]
         severity = self.grades[0] + (exceeds * np.diff(self.grades)).sum(axis=1)
         return record(expected_severity=severity, grade=grade, toxic=grade > 0)
 
 
-def _features_of(texts: pa.Array, cues: Vocabulary) -> SparseRows:
-    return stack([term_features(chunk, cues) for chunk in chunks(texts)])
+def _fit_windows(
+    texts: pa.Array, ranks: np.ndarray, cues: Vocabulary, clean_rates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, thresholds and scores of a fit to each text's worst window, which a first fit picks."""
+    views = [(chunk, surrounding) for surrounding in (0, SURROUNDING_WORDS) for chunk in chunks(texts)]
+    parts, counts = zip(*(window_features(chunk, cues, clean_rates, words) for chunk, words in views), strict=True)
+    features, windows, weights = stack(parts), np.concatenate(counts), np.ones(len(cues))
+    for _ in range(2):
+        worst = _worst_windows(features, windows, weights)
+        weights, thresholds = fit_cumulative_link(worst, np.tile(ranks, 2), len(cues))
+    return weights, thresholds, _worst_windows(features, windows, weights).dot(weights)[: len(texts)]
 
 
-def _grade_flags(texts: pa.Array, flagged: np.ndarray, cues: Vocabulary, levels: int) -> tuple[np.ndarray, Vocabulary]:
-    """Cut the flagged texts into equal grades by the score of a two-grade fit; also give the cues that it used."""
-    features = _features_of(texts, cues)
-    weights, _ = fit_cumulative_link(features, flagged.astype(np.int64), len(cues))
-    scores = features.dot(weights)
+def _grade_flags(scores: np.ndarray, flagged: np.ndarray, levels: int) -> np.ndarray:
+    """Cut the flagged texts into equal grades by their scores."""
     limits = np.quantile(scores[flagged], np.arange(1, levels) / levels)
-    return np.where(flagged, 1 + np.searchsorted(limits, scores), 0), Vocabulary(cues.hashes[weights > 0])
+    return np.where(flagged, 1 + np.searchsorted(limits, scores), 0)
 
 
 def train_toxicity(
@@ -125,17 +200,20 @@ def train_toxicity(
     """Fit on at most `sample` of the documents that `labels` (`doc_id`, integer `label`, 0 for clean) grades.
 
     Where the labels only flag texts as toxic, `split_flags_into` derives that many grades of severity
-    from how much toxic wording each flagged text holds. Null labels are ignored. With one grade among the
-    labels every text gets that grade, and with none every text is clean.
+    from how much toxic wording each flagged text's worst window holds. Null labels are ignored. With one
+    grade among the labels every text gets that grade, and with none every text is clean.
     """
     texts, marks = labelled_sample(docs, labels, sample)
     flagged = marks > 0
     cues = _find_cues(texts, flagged)
+    rates = _clean_rates(texts.filter(~flagged).unique(), cues)
     if split_flags_into and flagged.any():
-        marks, cues = _grade_flags(texts, flagged, cues, split_flags_into)
+        weights, _, scores = _fit_windows(texts, flagged.astype(np.int64), cues, rates)
+        marks = _grade_flags(scores, flagged, split_flags_into)
+        cues, rates = Vocabulary(cues.hashes[weights > 0]), rates[weights > 0]
     grades, ranks = np.unique(marks, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(_features_of(texts, cues), ranks, len(cues))
-    return ToxicityModel(cues, weights, thresholds, np.array(grades if len(grades) else [0], np.int32))
+    weights, thresholds, _ = _fit_windows(texts, ranks, cues, rates)
+    return ToxicityModel(cues, rates, weights, thresholds, np.array(grades if len(grades) else [0], np.int32))
 
 
 def _rating(docs: DataFrame, model: ToxicityModel) -> Column:

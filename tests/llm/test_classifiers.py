@@ -151,6 +151,20 @@ def test_toxicity_on_held_out_documents(spark, large_dir):
     assert flagged[0] < 0.01 and flagged[1] > 0.9
 
 
+def test_long_clean_texts_stay_unless_they_hold_a_toxic_passage(spark, large_dir):
+    docs, flags = (jobs.read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    labelled, rows = values(docs.join(flags, "doc_id"), "doc_id", "lang", "toxic", "text"), []
+    for language in ("de", "es", "fr"):
+        texts = [(toxic, text.split()) for _, lang, toxic, text in labelled if lang == language]
+        clean = [word for toxic, words in texts if not toxic for word in words][:100_000]
+        passage = next(words for toxic, words in texts if toxic and 200 <= len(words) <= 400)
+        assert len(clean) == 100_000
+        rows += [(0, " ".join(clean * copies)) for copies in (1, 5)]
+        rows += [(1, " ".join(clean[:place] + passage + clean[place:])) for place in (0, 50_000, 100_000)]
+    kept = drop_toxic(documents(spark, rows), jobs.toxicity_model(spark, large_dir))
+    assert values(kept, "doc_id") == [(0,)] * 6
+
+
 def test_the_network_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     network, windows, classes = ByteNetwork(3, chance), chance.integers(0, 9, (4, 12), np.uint8), np.array([0, 1, 2, 0])

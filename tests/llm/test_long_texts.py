@@ -17,7 +17,7 @@ from marketlake.llm.quality import ngram_features
 from marketlake.llm.simhash import fingerprints_of
 from marketlake.llm.token_counts import LengthTable, TokenCounter
 from marketlake.llm.tokenizing import CachingTokenizer
-from marketlake.llm.toxicity import term_features
+from marketlake.llm.toxicity import term_features, window_features
 from tests.llm.corpus import prose
 
 QUESTION, ANSWER = prose("question", 6), prose("answer", 3)
@@ -52,6 +52,13 @@ def test_cuts_change_no_result(work, name, text, size):
         np.testing.assert_equal(work[name](column), whole)
 
 
+def test_cuts_move_no_toxicity_window(monkeypatch):
+    column, cues = pa.array([prose("windows", 3_000)]), Vocabulary(texts.prose_words(pa.array(["ba de"])).hashes())
+    whole = window_features(column, cues, np.array([0, 0.01]))
+    monkeypatch.setattr(texts, "STRETCH_BYTES", 700)
+    np.testing.assert_equal(window_features(column, cues, np.array([0, 0.01])), whole)
+
+
 @pytest.mark.parametrize("name", WORK)
 def test_working_memory_follows_the_stretch_and_not_the_text(work, name, monkeypatch):
     monkeypatch.setattr(texts, "STRETCH_BYTES", 1 << 13)
