@@ -58,6 +58,12 @@ class Bm25Index:
         enough = running - (running - bounds)[firsts][query] >= threshold - _ROUNDING
         return np.minimum.reduceat(np.where(enough, self._postings[cursors] & _END, _END), firsts)[query]
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """The score of one item for a query with these terms, however low it is."""
+        wanted = np.unique(terms) << 32 | item
+        places = np.searchsorted(self._postings, wanted)
+        return float(self._impacts[places[self._postings[places] == wanted]].sum())
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Every (query, item, score) with a score of at least `threshold`; query `queries[i]` has `terms[i]`."""
         asked, _ = tally(queries << 32 | terms)

@@ -2,6 +2,7 @@
 
 Words are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing. The
 index's terms are pairs of neighbouring words, as single words are too common to rule a passage out.
+An item is retrieved by its whole text, by its question alone, or by a long run of its words.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import owners_of
+from marketlake.llm.arrays import Vocabulary, owners_of, tally
 from marketlake.llm.bm25 import Bm25Index
 from marketlake.llm.tasks import apply_to_text, identity, match_identities
 from marketlake.llm.texts import ngrams, prose_words, rolling_hashes, stretches
@@ -33,61 +34,100 @@ class LeakRule(NamedTuple):
     """When a passage leaks an item.
 
     Attributes:
-        min_score: the share of an item's BM25 score against itself at which it is retrieved.
+        min_score: an item is retrieved at this share of its BM25 score against itself, or of its question's.
         min_both: an item leaks if this share of its question's words, and of its answer's, lies in runs
             of three words that the passage holds too.
         min_question: it also leaks, whatever the answer, if this share of its question does.
         stride: passages start this many words apart, or as many as the longest item has, and are twice
             as long. Any copy of an item thus lies whole in a passage. Overlap is measured in windows cut
             likewise for that item alone, so a long item does not loosen the test of the others.
+        min_run: an item leaks, whatever its score and shares, if a passage holds this many of its words in a row.
     """
 
     min_score: float = 0.25
     min_both: float = 0.5
     min_question: float = 0.8
     stride: int = 64
+    min_run: int = 13
 
 
-class Matcher:
-    """Queries an index of items with every passage of a batch of texts."""
+class _ItemWords:
+    """The words of a table of items, each question followed by its answer."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table) -> None:
         questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
         words = prose_words(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
-        self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        self._hashes, self._bounds = words.hashes(), words.bounds
-        self._question_words = np.diff(prose_words(questions).bounds)
-        self._stride = int(np.diff(words.bounds).max(initial=rule.stride))
-        owners = words.owners()
-        firsts, terms = ngrams(self._hashes, owners, _TERM_WORDS)
-        self._index = Bm25Index(owners[firsts], terms)
+        self.hashes, self.bounds = words.hashes(), words.bounds
+        self.question_words = np.diff(prose_words(questions).bounds)
+
+    def runs(self, length: int, questions_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the hash of every `length` consecutive words."""
+        owners = owners_of(self.bounds)
+        firsts, hashes = ngrams(self.hashes, owners, length)
+        ends = self.bounds[:-1] + self.question_words if questions_only else self.bounds[1:]
+        inside = firsts + length <= ends[owners[firsts]]
+        return owners[firsts[inside]], hashes[inside]
+
+
+class Matcher:
+    """Queries the indexes of some items with every passage of a batch of texts."""
+
+    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+        self._rule, self._item_ids, self._words = rule, items["item_id"].to_pylist(), _ItemWords(items)
+        self._stride = int(np.diff(self._words.bounds).max(initial=rule.stride))
+        self._indexes = [Bm25Index(*self._words.runs(_TERM_WORDS, questions_only)) for questions_only in (False, True)]
+        holders, runs = self._words.runs(rule.min_run)
+        self._runs = Vocabulary(runs)
+        self._run_postings, _ = tally(self._runs.find(runs)[1] << 32 | holders)
 
     def _overlaps(self, item: int, passage: np.ndarray) -> Iterator[tuple[float, float]]:
         """The shares of an item's question and answer that each window repeats; 0 for a part without words."""
-        words = self._hashes[self._bounds[item] : self._bounds[item + 1]]
+        words = self._words.hashes[self._words.bounds[item] : self._words.bounds[item + 1]]
         runs, held = rolling_hashes(words, _RUN_WORDS), rolling_hashes(passage, _RUN_WORDS)
         stride = max(self._rule.stride, len(words))
         for first in np.unique(np.flatnonzero(np.isin(held, runs)) // stride) * stride:
             covered = np.convolve(np.isin(runs, held[first : first + 2 * stride]), np.ones(_RUN_WORDS)) > 0
-            question, answer = np.split(covered, [self._question_words[item]])
+            question, answer = np.split(covered, [self._words.question_words[item]])
             yield question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
 
+    def _quoted(self, passages: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each passage with every item that holds one of its long runs."""
+        for pair in np.unique(passages << 32 | runs).tolist():
+            passage, run = divmod(pair, 1 << 32)
+            first, end = np.searchsorted(self._run_postings, [run << 32, (run + 1) << 32])
+            yield from ((passage, item) for item in (self._run_postings[first:end] - (run << 32)).tolist())
+
     def _verified(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
         """The text, the item and the measures of each leak in the passages of these words."""
         owners, rule = owners_of(bounds), self._rule
+
+        def passages_of(places: np.ndarray) -> np.ndarray:
+            # A passage is named by its first word. Each word is in the passage it follows and the one before.
+            text_starts = bounds[owners[places]]
+            later = places - (places - text_starts) % self._stride
+            return np.concatenate([later, np.maximum(later - self._stride, text_starts)])
+
+        firsts, runs = ngrams(hashes, owners, rule.min_run)
+        known, runs = self._runs.find(runs)
+        passages = passages_of(firsts[known])
+        whole = np.tile(firsts[known], 2) + rule.min_run <= passages + 2 * self._stride
+        quoted = set(self._quoted(passages[whole], np.tile(runs, 2)[whole]))
+
         firsts, pairs = ngrams(hashes, owners, _TERM_WORDS)
-        known, terms = self._index.terms.find(pairs)
-        # A passage is named by its first word. Each term is in the passage it follows and the one before.
-        places = firsts[known]
-        text_starts = bounds[owners[places]]
-        later = places - (places - text_starts) % self._stride
-        passages = np.concatenate([later, np.maximum(later - self._stride, text_starts)])
-        for first, item, score in self._index.search(passages, np.tile(terms, 2), rule.min_score):
+        retrieved = set(quoted)
+        for index in self._indexes:
+            known, terms = index.terms.find(pairs)
+            hits = index.search(passages_of(firsts[known]), np.tile(terms, 2), rule.min_score)
+            retrieved.update((first, item) for first, item, _ in hits)
+
+        index = self._indexes[0]
+        for first, item in sorted(retrieved):
             row = owners[first]
             end = min(first + 2 * self._stride, bounds[row + 1])
             for question, answer in self._overlaps(item, hashes[first:end]):
-                if question >= rule.min_question or min(question, answer) >= rule.min_both:
-                    yield row, item, (round(score, 9), question, answer)
+                if (first, item) in quoted or question >= rule.min_question or min(question, answer) >= rule.min_both:
+                    _, terms = index.terms.find(pairs[slice(*np.searchsorted(firsts, [first, end]))])
+                    yield row, item, (round(index.score(terms, item), 9), question, answer)
 
     def __call__(self, column: pa.Array) -> pa.Array:
         best, unfinished = [{} for _ in range(len(column))], np.empty(0, np.uint64)
@@ -140,8 +180,9 @@ def find_leaks(
 
     A null or empty text leaks nothing, and passages cover a long one to its end. Repeated rows and rows
     with a null id each get a result; no rows give no rows. A repeated item counts once, and items that
-    tie are all reported. An item with a null answer is judged by its question. Items without a question
-    or of fewer than three words never match; with no items nothing does.
+    tie are all reported. An item with a null answer is judged by its question. One without a question
+    matches only by a long run, and one of fewer than three words never; with no items nothing does. The
+    `score` is always that of the whole item.
     """
     shards = _shards(items, index_bytes)
     if len(shards) == 1:

@@ -73,6 +73,17 @@ def test_what_counts_as_a_leak(spark):
     assert values(drop_contaminated(docs, items)) == values(docs.where(f"doc_id >= {len(leaks)}"))
 
 
+def test_a_head_a_tail_a_question_or_a_long_run_alone_is_a_leak(spark):
+    words, essay, question = prose("item", 59).split(), prose("essay", 1_000).split(), prose("question", 20).split()
+    rows = [(1, " ".join(words[:42]), " ".join(words[42:])), (2, " ".join(question), prose("answer", 100))]
+    rows += [(3, prose("brief", 8), " ".join(essay))]
+    edited = [*question[:10], "changed", *question[11:]]
+    copies = [(words[:33], [1]), (words[-37:], [1]), (question, [2]), (edited, [2]), ([prose("brief", 8)], [3])]
+    copies += [(essay[500:512], []), *((["pad"] * shift + essay[500:513], [3]) for shift in range(985, 2_030, 7))]
+    docs = documents(spark, [(number, " ".join(["pad", *copy, "pad"])) for number, (copy, _) in enumerate(copies)])
+    assert leaked(docs, frame(spark, ITEMS, rows)) == [(number, found) for number, (_, found) in enumerate(copies)]
+
+
 def test_a_long_item_does_not_make_scattered_phrases_a_leak_of_a_short_one(spark):
     phrases = [prose(number, 3) for number in range(10)]
     scattered = f" {prose('filler', 150)} ".join(phrases)
