@@ -4,6 +4,8 @@ The method is from Ding and Suel, "Faster Top-k Document Retrieval Using Block-M
 All queries of a batch take their steps together, so that a step is a few array operations.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from marketlake.llm.arrays import Vocabulary, run_starts, tally
@@ -15,6 +17,17 @@ _END = (1 << 32) - 1
 _ROUNDING = 1e-7
 
 
+class Collection(NamedTuple):
+    """How many items have terms, how many terms they have in all, and how many items hold each indexed term.
+
+    `spread` is in the order of the terms' hashes.
+    """
+
+    items: int
+    occurrences: int
+    spread: np.ndarray
+
+
 class Bm25Index:
     """Posting lists of items by term, cut into blocks that know their greatest impact.
 
@@ -24,15 +37,17 @@ class Bm25Index:
     any cursor.
     """
 
-    def __init__(self, items: np.ndarray, hashes: np.ndarray, block_size: int = 16) -> None:
-        """Index the occurrences of the terms `hashes` in the numbered `items`."""
+    def __init__(
+        self, items: np.ndarray, hashes: np.ndarray, block_size: int = 16, collection: Collection | None = None
+    ) -> None:
+        """Index the occurrences of the terms `hashes` in the numbered `items`, which may be part of a `collection`."""
         self.terms = Vocabulary(hashes)
         postings, frequency = tally(self.terms.find(hashes)[1] << 32 | items)
         terms, holders = postings >> 32, postings & _END
         lengths, spread = np.bincount(items), np.bincount(terms)
-        count = max(np.count_nonzero(lengths), 1)
-        rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths * count / max(len(items), 1))
+        count, occurrences, held_by = collection or Collection(np.count_nonzero(lengths), len(items), spread)
+        rarity = np.log1p((count - held_by + 0.5) / (held_by + 0.5))
+        damping = K1 * (1 - B + B * lengths * count / max(occurrences, 1))
         weights = rarity[terms] * frequency * (K1 + 1) / (frequency + damping[holders])
 
         ends = np.cumsum(spread)

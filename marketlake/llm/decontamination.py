@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import Vocabulary, owners_of, tally
-from marketlake.llm.bm25 import Bm25Index
-from marketlake.llm.tasks import apply_to_text, identity, match_identities
+from marketlake.llm.bm25 import Bm25Index, Collection
+from marketlake.llm.tasks import apply_to_text, identity, limit_arrow_batches, match_identities
 from marketlake.llm.texts import ngrams, prose_words, rolling_hashes, stretches
 from marketlake.session import checkpoint
 
@@ -69,13 +69,23 @@ class _ItemWords:
         return owners[firsts[inside]], hashes[inside]
 
 
+class _Benchmark(NamedTuple):
+    """What a shard must know of all items: the words of the longest, and statistics of items and of questions."""
+
+    longest: int = 0
+    collections: tuple[Collection | None, ...] = (None, None)
+
+
 class Matcher:
     """Queries the indexes of some items with every passage of a batch of texts."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, rule: LeakRule, benchmark: _Benchmark = _Benchmark()) -> None:
         self._rule, self._item_ids, self._words = rule, items["item_id"].to_pylist(), _ItemWords(items)
-        self._stride = int(np.diff(self._words.bounds).max(initial=rule.stride))
-        self._indexes = [Bm25Index(*self._words.runs(_TERM_WORDS, questions_only)) for questions_only in (False, True)]
+        self._stride = int(np.diff(self._words.bounds).max(initial=max(rule.stride, benchmark.longest)))
+        self._indexes = [
+            Bm25Index(*self._words.runs(_TERM_WORDS, questions_only), collection=collection)
+            for questions_only, collection in zip((False, True), benchmark.collections, strict=True)
+        ]
         holders, runs = self._words.runs(rule.min_run)
         self._runs = Vocabulary(runs)
         self._run_postings, _ = tally(self._runs.find(runs)[1] << 32 | holders)
@@ -157,15 +167,48 @@ def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == shard) for shard in range(count)]
 
 
-def _leaks(shard: DataFrame, rule: LeakRule) -> Column:
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two rows for each item, with its number of words: one with all its terms, and one with its question's."""
+    for batch in batches:
+        words = _ItemWords(pa.Table.from_batches([batch]))
+        for questions_only in (False, True):
+            owners, hashes = words.runs(_TERM_WORDS, questions_only)
+            terms = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), hashes.view(np.int64))
+            columns = [batch["shard"], np.diff(words.bounds), np.full(len(batch), questions_only), terms]
+            yield pa.record_batch(columns, ["shard", "words", "questions_only", "terms"])
+
+
+def _benchmarks(shards: list[DataFrame]) -> Iterator[_Benchmark]:
+    """The statistics of all items, computed once. Each shard gets those of its own terms only."""
+    limit_arrow_batches(shards[0].sparkSession)
+    items = reduce(DataFrame.union, (shard.withColumn("shard", F.lit(number)) for number, shard in enumerate(shards)))
+    schema = "shard int, words long, questions_only boolean, terms array<long>"
+    parts = checkpoint(items.mapInArrow(_item_terms, schema))
+    sizes = (F.max("words"), F.count_if(F.size("terms") > 0), F.sum(F.size("terms")))
+    totals = sorted(parts.groupBy("questions_only").agg(*sizes).collect())
+    held = parts.select("shard", "questions_only", F.explode(F.array_distinct("terms")).alias("term"))
+    counted = (F.count("*").alias("spread"), F.collect_set("shard").alias("shards"))
+    spreads = checkpoint(held.groupBy("questions_only", "term").agg(*counted))
+    for number in range(len(shards)):
+        own, collections = spreads.where(F.array_contains("shards", number)).drop("shards").toArrow(), []
+        for questions_only, _, count, occurrences in totals:
+            terms = own.filter(pc.equal(own["questions_only"], questions_only))
+            by_hash = np.argsort(terms["term"].to_numpy().view(np.uint64))
+            collections.append(Collection(count, occurrences, terms["spread"].to_numpy()[by_hash]))
+        yield _Benchmark(totals[0][1], tuple(collections))
+
+
+def _leaks(shard: DataFrame, rule: LeakRule, benchmark: _Benchmark = _Benchmark()) -> Column:
     """The items of a shard that `text` leaks."""
     returns = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
-    return F.array_sort(apply_to_text(shard.sparkSession, Matcher(shard.toArrow(), rule), returns, _CHUNK_BYTES))
+    matcher = Matcher(shard.toArrow(), rule, benchmark)
+    return F.array_sort(apply_to_text(shard.sparkSession, matcher, returns, _CHUNK_BYTES))
 
 
 def _leaks_in_passes(docs: DataFrame, shards: list[DataFrame], rule: LeakRule) -> DataFrame:
     """The `leaks` of each `identity` that has any. Each shard gets its own pass, so one index is held at a time."""
-    passes = (docs.select(identity(docs), F.explode(_leaks(shard, rule)).alias("leak")) for shard in shards)
+    leaks = (_leaks(shard, rule, benchmark) for shard, benchmark in zip(shards, _benchmarks(shards), strict=True))
+    passes = (docs.select(identity(docs), F.explode(column).alias("leak")) for column in leaks)
     found = reduce(DataFrame.union, (checkpoint(hits.distinct()) for hits in passes))
     return found.groupBy("identity").agg(F.array_sort(F.collect_list("leak")).alias("leaks"))
 
@@ -176,7 +219,8 @@ def find_leaks(
     """Each row's `doc_id` and `leaks`: every item it leaks, by `item_id`, with the measures of its best passage.
 
     `items` has `item_id`, `question` and `answer`. Up to `index_bytes` of their text are broadcast as one
-    index, and the corpus is read once without a shuffle. More take a pass for each such index.
+    index, and the corpus is read once without a shuffle. More take a pass for each such index, with the
+    statistics of all items, so `index_bytes` changes no result.
 
     A null or empty text leaks nothing, and passages cover a long one to its end. Repeated rows and rows
     with a null id each get a result; no rows give no rows. A repeated item counts once, and items that

@@ -104,6 +104,20 @@ def test_an_item_is_found_whole_at_every_offset_however_the_items_are_indexed(sp
     ]
 
 
+def test_edited_and_partial_copies_score_the_same_however_the_items_are_indexed(spark):
+    texts = [(number, f"{prose('opening', 8)} {prose(number, 20 + 30 * number)}") for number in range(6)]
+    rows = []
+    for number, text in texts:
+        words = text.split()
+        rows.append((number, " ".join("changed" if place % 9 == 4 else word for place, word in enumerate(words))))
+        rows.append((10 + number, " ".join([*words[:20], prose("aside", 170), *words[20:]])))
+    docs, items = documents(spark, rows), completion_items(frame(spark, "item_id long, text string", texts))
+    expected = find_leaks(docs, items).orderBy("doc_id").collect()
+    assert all(0 < row.leaks[0].score < 1 for row in expected[:6])
+    for index_bytes in (3_000, 1_000):
+        assert find_leaks(docs, items, index_bytes=index_bytes).orderBy("doc_id").collect() == expected
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 300])
 def test_odd_rows_and_odd_items(spark, odd_docs, no_docs, index_bytes):
     twice = (1, prose("repeated", 30), None)
