@@ -17,12 +17,17 @@ KEY_BYTES = 15
 SLOT_IDS = 8
 
 
-def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
-    """The distinct spellings of the words, and each word's number among them."""
+def spellings(words: Words) -> pa.Array:
+    """The bytes of each word."""
     edges = np.append(np.stack([words.starts, words.ends], axis=1), len(words.raw))
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.raw)]
     with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-    encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
+def distinct_words(words: Words) -> tuple[list[bytes], np.ndarray]:
+    """The distinct spellings of the words, and each word's number among them."""
+    encoded = spellings(words).dictionary_encode()
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 

@@ -1,29 +1,80 @@
-"""Exact token counts from a two-tier lookup of pre-token lengths, without any shuffle.
+"""Exact token counts from a two-tier lookup of pre-token lengths, without shuffling texts or pre-tokens.
 
-The first tier is a small hash table of the most frequent pre-tokens, built once and broadcast. The
-second is each worker's own cache in front of the tokenizer. The tiers decide speed, never results.
+The first tier is a small hash table of the corpus's most frequent pre-tokens, built once from mergeable
+Misra-Gries summaries (Agarwal et al., 2012) and broadcast. The second is each worker's own cache in
+front of the tokenizer. The tiers decide speed, never results.
 """
 
+import math
+import pickle
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import bounds_of
-from marketlake.llm.learning import SampleSize, labelled_sample
-from marketlake.llm.pre_tokens import KEY_BYTES, Slots, distinct_words, keys_of
-from marketlake.llm.tasks import apply_to_text
+from marketlake.llm.pre_tokens import KEY_BYTES, Slots, distinct_words, keys_of, spellings
+from marketlake.llm.tasks import apply_to_text, chunks, limit_arrow_batches, readable_text, share
 from marketlake.llm.texts import Words
 from marketlake.llm.tokenizing import CachingTokenizer
 
+_SUMMARY = pa.schema([("piece", pa.string()), ("count", pa.int64())])
+_SUMMARIES_PER_MERGE = 8
+
+
+def _merge(*summaries: pa.Table, size: int) -> pa.Table:
+    """One summary of at most `size` pre-tokens. All counts are lowered by the highest one that does not fit."""
+    summed = pa.concat_tables(summaries).group_by("piece", use_threads=False).aggregate([("count", "sum")])
+    counts = summed["count_sum"].to_numpy()
+    if len(counts) > size:
+        counts = counts - np.partition(counts, -size - 1)[-size - 1]
+    return pa.table([summed["piece"], counts], schema=_SUMMARY).filter(counts > 0)
+
+
+def _tally(words: Words) -> pa.Table:
+    """The exact counts of the pre-tokens that are short enough for the table."""
+    counted = pc.value_counts(spellings(words.pick(np.flatnonzero(words.lengths <= KEY_BYTES))))
+    return pa.table(counted.flatten(), schema=_SUMMARY)
+
+
+def frequent_pre_tokens(docs: DataFrame, tokenizer: CachingTokenizer, size: int) -> pa.Table:
+    """At most `size` short pre-tokens of all documents, each as `piece` with a lower bound of its `count`.
+
+    Among `n` pre-tokens no count is short by more than `n / (size + 1)`, so any that is more frequent is
+    listed. Each partition hands on one summary, and these are merged in a tree.
+    """
+    limit_arrow_batches(docs.sparkSession)
+    shared, merge = share(docs.sparkSession, tokenizer), partial(_merge, size=size)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = [_SUMMARY.empty_table()]
+        for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
+            for words in shared.value.pre_token_stretches(chunk):
+                pending.append(_tally(words))
+                if sum(map(len, pending)) > 2 * size or len(pending) > 64:
+                    pending = [merge(*pending)]
+        yield pa.record_batch({"summary": [pickle.dumps(merge(*pending))]})
+
+    summaries = docs.select(readable_text().alias("text")).mapInArrow(summarise, "summary binary").rdd
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _SUMMARIES_PER_MERGE))
+    tables = summaries.map(lambda row: pickle.loads(row.summary))
+    return tables.treeAggregate(_SUMMARY.empty_table(), merge, merge, depth)
+
 
 class LengthTable:
     """A hash table of `2 ** bits` slots of 17 bytes. Of the pre-tokens that want a slot, the most frequent gets it."""
 
-    def __init__(self, sample: pa.Array, tokenizer: CachingTokenizer, bits: int) -> None:
-        words = tokenizer.pre_tokens(sample)
+    def __init__(self, texts: pa.Array, tokenizer: CachingTokenizer, bits: int, repeats: np.ndarray | int = 1) -> None:
+        """Take the pre-tokens of `texts`, each of which counts as often as its `repeats` say."""
+        words = tokenizer.pre_tokens(texts)
         short = words.pick(np.flatnonzero(words.lengths <= KEY_BYTES))
-        _, firsts, counts = np.unique(distinct_words(short)[1], return_index=True, return_counts=True)
+        _, numbers = distinct_words(short)
+        _, firsts = np.unique(numbers, return_index=True)
+        counts = np.bincount(numbers, np.broadcast_to(repeats, len(texts))[short.owners()])
         distinct, by_frequency = short.pick(firsts), np.argsort(-counts, kind="stable")
         self._slots, self._lengths = Slots(bits), np.zeros(1 << bits, np.uint8)
         slots, winners = self._slots.claim(keys_of(distinct)[:, by_frequency])
@@ -50,22 +101,18 @@ class TokenCounter:
         return pa.array(sum(map(self._count, self._tokenizer.pre_token_stretches(column))))
 
 
-def count_tokens(
-    docs: DataFrame,
-    tokenizer_file: str,
-    sample: SampleSize = SampleSize(rows=2_000, text_bytes=4 << 20),
-    table_bits: int = 18,
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, table_bits: int = 18) -> DataFrame:
     """Each row's `doc_id`, `n_bytes` in UTF-8 and `n_tokens`, as the tokenizer counts without special tokens.
 
-    The frequent pre-tokens are taken from at most `sample` of the documents; the broadcast table has
+    A first pass finds the frequent pre-tokens of all documents; the broadcast table has
     `17 * 2 ** table_bits` bytes however large the corpus is.
 
     A null or empty text has 0 of both, and a long one is counted whole. Repeated rows and rows with a
     null id are each counted; no rows give no rows.
     """
-    texts, _ = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), sample)
-    table = LengthTable(texts, CachingTokenizer(tokenizer_file), table_bits)
+    frequent = frequent_pre_tokens(docs, CachingTokenizer(tokenizer_file), 1 << table_bits)
+    pieces, counts = frequent["piece"].combine_chunks(), frequent["count"].to_numpy()
+    table = LengthTable(pieces, CachingTokenizer(tokenizer_file), table_bits, counts)
     n_tokens = apply_to_text(docs.sparkSession, TokenCounter(table, CachingTokenizer(tokenizer_file)), "long")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
