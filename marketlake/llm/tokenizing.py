@@ -81,7 +81,10 @@ _CUTS = bytes(_always_cut(*divmod(pair, 16)) for pair in range(256))
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder of {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
 
 
 class CachingTokenizer:
@@ -108,9 +111,14 @@ class CachingTokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def highest_id(self) -> int:
+        """The greatest id of the vocabulary."""
+        return max(self._library.get_vocab().values())
+
     @cached_property
     def _cache(self) -> IdCache:
-        return IdCache(self._ask_library, max(self._library.get_vocab().values()), CACHE_BITS)
+        return IdCache(self._ask_library, self.highest_id, CACHE_BITS)
 
     @cached_property
     def _byte_spelling(self) -> dict[int, str]:

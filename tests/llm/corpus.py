@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
     "label lot score findings spans leaks toxic grade identity fingerprint leader leading row document size pool "
-    "words part offset ids start n_tokens count weight"
+    "words part offset ids start n_tokens count weight pieces length group digest position key tile leaf proof"
 ).split()
 
 
