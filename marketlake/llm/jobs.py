@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with the settings used in production.
 
 The folder holds `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_id`, `quality`, `toxic`),
-`benchmark` (`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`), each as `<table>.parquet`.
+`benchmark` (`item_id`, `text`) and `embeddings` (`vec_id`, `embedding`, `label`), each as `<table>.parquet`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from marketlake.llm import (
     decontamination,
     language,
+    merkle,
     mixing,
+    negatives,
     neighbours,
+    packing,
     quality,
     secrets,
     simhash,
@@ -27,6 +30,8 @@ from marketlake.session import fresh_folder, prepare
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 CONTEXT_TOKENS = 2_048
+SEQUENCE_TOKENS = 4_096
+SEPARATOR_ID = 1
 QUALITY_THRESHOLD = 0.3
 SEVERITY_GRADES = 3
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -142,6 +147,30 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), score.alias("score"), "leaks")
 
 
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into as few sequences of 4,096 token ids as possible."""
+    docs, tokenizer_file = read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER, tokenizer_dir)
+    return packing.pack_documents(docs, tokenizer_file, SEPARATOR_ID, SEQUENCE_TOKENS)
+
+
+def list_packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and list where each piece lies, with a checksum of the ids that are found there."""
+    pieces = packing.pieces_of(pack_sequences(spark, data_dir, tokenizer_dir))
+    checksum = packing.packed_crc32(F.col("ids"), F.col("length")).alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def list_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its leaf, the root of the whole corpus, and the proof that leads from one to the other."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents")).proofs()
+
+
+def mine_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triples among all embeddings, for each one whose id is a multiple of `anchor_every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % anchor_every == 0))
+
+
 JOBS = (
     scan_secrets,
     classify_quality,
@@ -153,4 +182,8 @@ JOBS = (
     mix_sources,
     count_document_tokens,
     export_token_ids,
+    pack_sequences,
+    list_packed_pieces,
+    list_manifest,
+    mine_negatives,
 )

@@ -18,7 +18,15 @@ def lose_executors(spark: SparkSession) -> None:
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.group_near_duplicates, jobs.mix_sources, jobs.export_token_ids, jobs.find_nearest_neighbours]
+    "job",
+    [
+        jobs.group_near_duplicates,
+        jobs.mix_sources,
+        jobs.export_token_ids,
+        jobs.find_nearest_neighbours,
+        jobs.list_manifest,
+        jobs.mine_negatives,
+    ],
 )
 def test_a_loss_after_every_checkpoint_changes_no_row(spark, small_dir, monkeypatch, job: Callable[..., DataFrame]):
     undisturbed = job(spark, small_dir)

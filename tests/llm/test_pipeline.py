@@ -88,8 +88,10 @@ def test_bytes_that_are_not_utf8_stop_no_job(spark, small_dir, tmp_path):
     for table in ("labels", "benchmark"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{small_dir}/{table}.parquet")
     expected = jobs.read_table(spark, small_dir, "documents").count()
-    for job in set(jobs.JOBS) - {jobs.find_nearest_neighbours}:
+    other_rows = {jobs.find_nearest_neighbours, jobs.mine_negatives, jobs.pack_sequences, jobs.list_packed_pieces}
+    for job in set(jobs.JOBS) - other_rows:
         assert len(job(spark, str(tmp_path)).collect()) == expected
+    assert jobs.list_packed_pieces(spark, str(tmp_path)).where("piece = 0").count() == expected
 
 
 def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
