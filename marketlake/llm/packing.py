@@ -120,7 +120,7 @@ def _weight() -> Column:
 
 
 def _search_pools(sequences: DataFrame, pools: int | None, capacity: int, pool_sequences: int) -> DataFrame:
-    """One pass, stored in the shared folder. Without a number of `pools`, Spark sizes the tasks."""
+    """One pass, stored in the shared folder. Without a number of `pools`, the session's shuffle sizes the tasks."""
 
     def repack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in _pools(batches, capacity * pool_sequences):
@@ -128,7 +128,11 @@ def _search_pools(sequences: DataFrame, pools: int | None, capacity: int, pool_s
 
     # A task's rows and their order follow from their content, so a retry packs them as the lost attempt did.
     drawn = sequences.withColumns({"lot": F.xxhash64("pieces", "ids"), "weight": _weight()})
-    dealt = drawn.withColumn("pool", F.pmod("lot", F.lit(pools)) if pools else F.col("lot")).hint("rebalance", "pool")
+    if pools:
+        dealt = drawn.repartition(pools, F.pmod("lot", F.lit(pools)))
+    else:
+        # The number of the task that read them spreads rows that are equal even in their id.
+        dealt = drawn.withColumn("reader", F.spark_partition_id()).repartition("lot", "reader")
     packed = dealt.sortWithinPartitions("lot").mapInArrow(repack_part, f"{_SEQUENCE}, is_open boolean")
     numbered = packed.withColumn("number", F.monotonically_increasing_id())
     path = fresh_folder(sequences.sparkSession, "packed")
