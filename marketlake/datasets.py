@@ -12,6 +12,9 @@ INFO = "info"
 RECOMMENDATIONS = "recommendations"
 NEWS = "news"
 
+# Annual balance sheets land in the statement feed, and have no state rows of their own.
+ANNUAL_SHEETS = "annual_balance_sheets"
+
 BAR_DATASETS = (HISTORY, MINUTE_HISTORY, CURRENCY)
 STATEMENT_KINDS = (BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT)
 ALL_DATASETS = (*BAR_DATASETS, *STATEMENT_KINDS, INFO, RECOMMENDATIONS, NEWS)

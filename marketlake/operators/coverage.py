@@ -1,5 +1,7 @@
 """How much history each symbol has, and whether the state table agrees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def extent(time_key: str, values: tuple[str, ...]) -> list[Column]:
     return [F.min(filled_time).alias("first_day"), F.max(filled_time).alias("last_day")]
 
 
+def _with_spans(wanted: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return wanted.join(spans, list(keys), "left").select(
+        *wanted.columns,
+        F.col("rows").isNotNull().alias("record"),
+        F.col("first_day").cast("timestamp"),
+        F.col("last_day").cast("timestamp"),
+        F.coalesce("rows", F.lit(0)).alias("row_count"),
+    )
+
+
 def coverage(
     wanted: DataFrame,
     series: DataFrame,
@@ -29,20 +41,25 @@ def coverage(
     A date is given as its midnight in UTC.
     """
     spans = without_nans(series).groupBy(*keys).agg(*extent(time_key, values), F.count("*").alias("rows"))
-    return wanted.join(spans, list(keys), "left").select(
-        *wanted.columns,
-        F.col("rows").isNotNull().alias("record"),
-        F.col("first_day").cast("timestamp"),
-        F.col("last_day").cast("timestamp"),
-        F.coalesce("rows", F.lit(0)).alias("row_count"),
-    )
+    return _with_spans(wanted, spans, keys)
+
+
+def tallied_coverage(wanted: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The `coverage` of each wanted symbol and dataset, from the `extent` and `row_count` of parts of its series."""
+    keys, rows = ("symbol", "dataset"), F.sum("row_count").alias("rows")
+    spans = tallies.groupBy(*keys).agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), rows)
+    return _with_spans(wanted, spans, keys)
+
+
+def from_local_midnight(covered: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Have the first and last day of a coverage start at midnight on the symbol's exchange."""
+    midnights = {name: from_local(name) for name in ("first_day", "last_day")}
+    return with_zone(covered, symbols).withColumns(midnights).drop("zone")
 
 
 def daily_coverage(wanted: DataFrame, daily_bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """`coverage` of daily bars, each of which starts at midnight on its exchange."""
-    covered = with_zone(coverage(wanted, daily_bars, "bar_date", BAR_VALUES), symbols)
-    midnights = {name: from_local(name) for name in ("first_day", "last_day")}
-    return covered.withColumns(midnights).drop("zone")
+    return from_local_midnight(coverage(wanted, daily_bars, "bar_date", BAR_VALUES), symbols)
 
 
 def minute_coverage(wanted: DataFrame, minute_bars: DataFrame) -> DataFrame:

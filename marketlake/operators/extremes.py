@@ -1,6 +1,6 @@
 """All-time highs and lows along daily series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true
@@ -8,19 +8,23 @@ from marketlake.functions.numbers import is_positive
 from marketlake.functions.prices import OHLC
 from marketlake.functions.windows import by_date, up_to_each_day
 
+KNOWN_EXTREMES = ("known_high", "known_low")
+
+
+def outermost(bars: DataFrame) -> tuple[Column, Column]:
+    """Each bar's highest and lowest price. A `known_high` and `known_low` stand in for bars that are gone."""
+    highs, lows = ([*OHLC, *{known} & set(bars.columns)] for known in KNOWN_EXTREMES)
+    return F.greatest(*highs), F.least(*lows)
+
 
 def running_extremes(bars: DataFrame, key: str) -> DataFrame:
     """Add `running_high` and `running_low` over each series so far. Nulls are skipped.
 
     The bars hold no NaN and have one row per `key` and `bar_date`.
     """
-    so_far = up_to_each_day(key)
-    return bars.withColumns(
-        {
-            "running_high": F.max(F.greatest(*OHLC)).over(so_far),
-            "running_low": F.min(F.least(*OHLC)).over(so_far),
-        }
-    )
+    so_far, (highest, lowest) = up_to_each_day(key), outermost(bars)
+    running = {"running_high": F.max(highest).over(so_far), "running_low": F.min(lowest).over(so_far)}
+    return bars.withColumns(running).drop(*KNOWN_EXTREMES)
 
 
 def extend_extremes(last_stored: DataFrame, bars: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true
-from marketlake.functions.numbers import bit_in_word, word_number
 from marketlake.operators.merge import ARRIVAL
 
 FETCH = ("symbol", "batch_id")
@@ -35,18 +34,6 @@ def fetch_times(feed: DataFrame, *keys: str | Column) -> DataFrame:
     return feed.groupBy(*keys).agg(F.max("fetched_at").alias("last_update"))
 
 
-def list_fetches(feed: DataFrame) -> DataFrame:
-    """Each `dataset`'s fetches, with their `row_count` without copies, their `last_seq` and their time."""
-    position = F.coalesce("seq", F.lit(0)) if "seq" in feed.columns else F.lit(0).cast("bigint")
-    fetched_at = F.max("fetched_at").alias("fetched_at")
-    words = feed.groupBy("dataset", *FETCH, word_number(position)).agg(
-        F.bit_or(bit_in_word(position)).alias("bits"), F.max(position).alias("last_seq"), fetched_at
-    )
-    return words.groupBy("dataset", *FETCH).agg(
-        F.sum(F.bit_count("bits")).alias("row_count"), F.max("last_seq").alias("last_seq"), fetched_at
-    )
-
-
 def latest_fetch() -> Column:
-    """An aggregate over `list_fetches`: the `batch_id` and `row_count` of the newest one, as `latest`."""
+    """An aggregate over fetches: the `batch_id` and `row_count` of the newest one, as `latest`."""
     return F.max(F.struct("batch_id", "row_count")).alias("latest")

@@ -13,9 +13,10 @@ from marketlake.functions.times import instant
 from marketlake.operators.asof import asof_join
 from marketlake.operators.bars import drop_last_bar, screen_by_date
 from marketlake.operators.coverage import extent
+from marketlake.operators.extremes import outermost
 from marketlake.operators.feeds import Screened, fetch_times
 from marketlake.operators.joins import restrict_to_worklist
-from marketlake.operators.merge import ARRIVAL, keep_first
+from marketlake.operators.merge import ARRIVAL, keep_first, union_evolving
 
 FX_KEY = ("currency", "bar_date")
 BASE_CURRENCY = "USD"
@@ -35,8 +36,8 @@ def clean_fx_feed(feed: DataFrame) -> Screened:
 
 
 def append_fx(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add the dates that are new. For a date on both sides, the bar fetched first stays."""
-    return keep_first(stored.unionByName(incoming), FX_KEY)
+    """Add the dates that are new. For a date on both sides, the bar without an origin or fetched first stays."""
+    return keep_first(union_evolving(stored, incoming), FX_KEY)
 
 
 def distinct_currencies(feed: DataFrame) -> DataFrame:
@@ -65,11 +66,12 @@ def min_length_gate(bars: DataFrame) -> DataFrame:
 
 def overall_extremes(bars: DataFrame) -> DataFrame:
     """Per currency: its number of bars, its last date, and its all-time high and low."""
+    highest, lowest = outermost(bars)
     return bars.groupBy("currency").agg(
         F.count("*").alias("bars"),
         F.max("bar_date").alias("last_date"),
-        F.max(F.greatest(*OHLC)).alias("running_high"),
-        F.min(F.least(*OHLC)).alias("running_low"),
+        F.max(highest).alias("running_high"),
+        F.min(lowest).alias("running_low"),
     )
 
 

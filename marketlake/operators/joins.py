@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_KEYS = 500_000
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Have `count` rows of short keys broadcast if that is safe; more are left to a shuffle."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that a hot key of `rows` is split over many tasks. Key types must agree.
 

@@ -46,8 +46,8 @@ def article_links(articles: DataFrame) -> DataFrame:
 
 
 def changed_links(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming `article_links` that are new, or that were fetched earlier than is stored."""
-    known = stored.select(*LINK_KEY, F.col("first_fetched_at").alias("known_since"))
+    """The incoming `article_links` that are new or were fetched earlier, with the stored link's further columns."""
+    known = stored.withColumnRenamed("first_fetched_at", "known_since")
     is_known = is_true(F.col("known_since") <= F.col("first_fetched_at"))
     return incoming.join(known, list(LINK_KEY), "left").where(~is_known).drop("known_since")
 

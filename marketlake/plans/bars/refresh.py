@@ -1,8 +1,6 @@
 """Merging landed daily and minute bars into the stored series."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +9,24 @@ from marketlake.clock import now
 from marketlake.datasets import HISTORY, MINUTE_HISTORY
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.functions.times import instant
-from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed, timed_bars
-from marketlake.operators.coverage import daily_coverage, minute_coverage
+from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY, clean_daily_feed, clean_minute_feed
+from marketlake.operators.coverage import from_local_midnight, tallied_coverage
 from marketlake.operators.feeds import Screened
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.requests import daily_resume_point, from_resume_point
+from marketlake.plans.bars.upserts import DAILY, MINUTES
 from marketlake.plans.fetches import Refresh, refresh_incrementally
 from marketlake.plans.steps import bar_feed, narrow_to, record_state, stage_quarantine
 from marketlake.session import checkpoint
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake, Staged
+from marketlake.sources.lake import Lake
 from marketlake.sources.store_files import WATCH_LISTS, scan_symbol_list
-
-
-def stage_daily_bars(lake: Lake, bars: DataFrame) -> Staged:
-    """Upsert daily bars: the newest version of each wins whole."""
-    return lake.stage_upsert(tables.DAILY_BARS, bars, partial(timed_bars, time_key="bar_date"))
-
-
-def minute_stagers(lake: Lake, bars: DataFrame) -> list[Callable[[], Staged]]:
-    """The steps that upsert minute bars. The first merge also quarantines the stored bars without a time."""
-    stagers = [partial(lake.stage_upsert, tables.MINUTE_BARS, bars, partial(timed_bars, time_key="ts"))]
-    if not lake.is_published(tables.MINUTE_BARS):
-        timeless = lake.read(tables.MINUTE_BARS).where(F.col("ts").isNull()).withColumn("reason", F.lit("no time"))
-        stagers.append(partial(lake.stage, tables.REJECTED_STORED_MINUTES, timeless))
-    return stagers
+from marketlake.sources.tallies import tallies_of, update_tallies
 
 
 def _store_daily_bars(lake: Lake, bars: Screened) -> None:
     lake.publish_together(
-        lambda: stage_daily_bars(lake, bars.accepted),
+        lambda: DAILY.stage(lake, bars.accepted),
         lambda: stage_quarantine(lake, tables.REJECTED_DAILY_BARS, bars.rejected),
     )
 
@@ -53,24 +39,24 @@ def merge_daily_feed(lake: Lake, feed: DataFrame) -> None:
 def merge_minute_feed(lake: Lake, feed: DataFrame) -> None:
     """Clean whole fetches of minute bars, upsert them, and quarantine the unreadable rows."""
     bars, rejected = clean_minute_feed(feed)
-    quarantine = partial(stage_quarantine, lake, tables.REJECTED_MINUTE_BARS, rejected)
-    lake.publish_together(*minute_stagers(lake, bars), quarantine)
+    lake.publish_together(
+        lambda: MINUTES.stage(lake, bars), lambda: stage_quarantine(lake, tables.REJECTED_MINUTE_BARS, rejected)
+    )
 
 
 def daily_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys what the stored daily bars cover."""
-    bars = narrow_to(lake.scan(tables.DAILY_BARS), fetched)
-    return daily_coverage(fetched, bars, lake.read(tables.SYMBOLS)).drop("row_count")
+    covered = tallied_coverage(fetched, tallies_of(lake, tables.DAILY_BARS))
+    return from_local_midnight(covered, lake.read(tables.SYMBOLS)).drop("row_count")
 
 
 def minute_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys what the stored minute bars cover."""
-    covered = minute_coverage(fetched, narrow_to(lake.scan(tables.MINUTE_BARS), fetched))
-    return covered.withColumnRenamed("row_count", "minute_rows")
+    return tallied_coverage(fetched, tallies_of(lake, tables.MINUTE_BARS)).withColumnRenamed("row_count", "minute_rows")
 
 
-DAILY_REFRESH = Refresh(tables.DAILY_BARS, merge_daily_feed, daily_state)
-MINUTE_REFRESH = Refresh(tables.MINUTE_BARS, merge_minute_feed, minute_state)
+DAILY_REFRESH = Refresh(DAILY.confirmations, merge_daily_feed, daily_state)
+MINUTE_REFRESH = Refresh(MINUTES.confirmations, merge_minute_feed, minute_state)
 
 
 def refresh_daily_bars(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -80,7 +66,7 @@ def refresh_daily_bars(spark: SparkSession, data_dir: str, lake_dir: str | None
     stored bar whole. Returns the merged table.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, bar_feed(lake, HISTORY), HISTORY, DAILY_REFRESH)
+    refresh_incrementally(lake, [HISTORY], DAILY_REFRESH)
     return lake.read(tables.DAILY_BARS).select(*DAILY_KEY, *BAR_VALUES)
 
 
@@ -91,7 +77,7 @@ def refresh_minute_bars(spark: SparkSession, data_dir: str, lake_dir: str | None
     replaces the stored bar whole. Returns the merged table.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, bar_feed(lake, MINUTE_HISTORY), MINUTE_HISTORY, MINUTE_REFRESH)
+    refresh_incrementally(lake, [MINUTE_HISTORY], MINUTE_REFRESH)
     return lake.read(tables.MINUTE_BARS).select(*MINUTE_KEY, *BAR_VALUES)
 
 
@@ -111,6 +97,7 @@ def backfill_watched_symbols(
     cleaned, rejected = clean_daily_feed(restrict_to_worklist(bar_feed(lake, HISTORY), points))
     bars = from_resume_point(cleaned, points)
     _store_daily_bars(lake, Screened(bars, rejected))
+    update_tallies(lake, [HISTORY])
     fetched = points.select("symbol", F.lit(HISTORY).alias("dataset"), instant(as_of).alias("last_update"))
     record_state(lake, daily_state(lake, fetched))
 

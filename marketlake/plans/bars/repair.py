@@ -13,6 +13,7 @@ from marketlake.plans.steps import bar_feed
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import update_tallies
 
 
 def repair_zero_close(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -33,6 +34,7 @@ def repair_zero_close(spark: SparkSession, data_dir: str, lake_dir: str | None =
         lambda: lake.stage_partitions(tables.DAILY_BARS, replacements, swap),
         lambda: lake.stage(tables.ZERO_CLOSE_REQUESTS, requests),
     )
+    update_tallies(lake, [HISTORY])
     return repaired.select(*DAILY_KEY, "replaced", *BAR_VALUES)
 
 

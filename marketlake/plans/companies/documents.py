@@ -17,6 +17,7 @@ from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
 from marketlake.sources.store_files import scan_info_files
+from marketlake.sources.tallies import tallies_of
 
 DEFAULT_REQUESTS = MappingProxyType({"exact": (2023, 6), "latest": (2022, None)})
 
@@ -33,7 +34,7 @@ def merge_info_feed(lake: Lake, feed: DataFrame) -> None:
 
 def info_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys whether their latest fetch held a profile, and so was archived."""
-    archived = lake.read(tables.COMPANY_INFO).groupBy("symbol").agg(F.max("batch_id").alias("archived"))
+    archived = tallies_of(lake, tables.COMPANY_INFO).groupBy("symbol").agg(F.max("last_batch").alias("archived"))
     held = is_true(F.col("archived") >= F.col("latest.batch_id"))
     return fetched.join(archived, "symbol", "left").withColumn("record", held).drop("archived")
 
@@ -47,7 +48,7 @@ def refresh_company_info(spark: SparkSession, data_dir: str, lake_dir: str | Non
     A later fetch replaces that month's profile unless it came back empty. Returns the archive.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, lake.read(tables.INFO_FEED), INFO, INFO_REFRESH)
+    refresh_incrementally(lake, [INFO], INFO_REFRESH)
     return lake.read(tables.COMPANY_INFO)
 
 

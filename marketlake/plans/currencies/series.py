@@ -13,11 +13,13 @@ from marketlake.operators import fx
 from marketlake.operators.extremes import extend_extremes, running_extremes
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.merge import keep_latest, replace_rows, upsert
-from marketlake.plans.fetches import catch_up, stage_as_merged
+from marketlake.plans.fetches import catch_up
 from marketlake.plans.steps import bar_feed, stage_quarantine
+from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.currency_files import scan_currency_lines, scan_currency_registry
-from marketlake.sources.lake import Lake
+from marketlake.sources.feeds import stage_caught_up
+from marketlake.sources.lake import Lake, Staged
 
 
 def merge_fx_feed(lake: Lake, feed: DataFrame) -> None:
@@ -35,6 +37,20 @@ def _quoted_bars(lake: Lake) -> DataFrame:
     return fx.clean_fx_feed(feed).accepted
 
 
+def stage_fx_series(lake: Lake, changed: DataFrame) -> list[Staged]:
+    """Derive the series and the registry anew for each `currency` whose bars changed, given its `last_update`."""
+    bars = lake.read(tables.FX_BARS).drop("batch_id", "seq")
+    series = running_extremes(fx.min_length_gate(restrict_to_worklist(bars, changed, ["currency"])), "currency")
+    known = lake.read(tables.FX_REGISTRY).select("currency", "last_update")
+    currencies = upsert(known, changed, ["currency"], ["last_update"])
+    renew = partial(replace_rows, replacements=series, keys=["currency"])
+    return concurrently(
+        lake.spark,
+        lambda: lake.stage_partitions(tables.FX_SERIES, changed, renew),
+        lambda: lake.stage(tables.FX_REGISTRY, fx.profile_currencies(currencies, bars)),
+    )
+
+
 def refresh_fx(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append landed currency bars, and publish the long series with their all-time highs and lows.
 
@@ -42,19 +58,10 @@ def refresh_fx(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     recomputed, since a fetch may reach back before the stored dates. Returns the published series.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    fetches = catch_up(lake, bar_feed(lake, CURRENCY), CURRENCY, tables.FX_SERIES, merge_fx_feed)
-    if fetches is not None:
-        bars = lake.read(tables.FX_BARS).drop("batch_id", "seq")
-        fetched = fx.distinct_currencies(fetches.where("is_new"))
-        series = running_extremes(fx.min_length_gate(restrict_to_worklist(bars, fetched, ["currency"])), "currency")
-        known = lake.read(tables.FX_REGISTRY).select("currency", "last_update")
-        currencies = upsert(known, fetched, ["currency"], ["last_update"])
-        renew = partial(replace_rows, replacements=series, keys=["currency"])
-        lake.publish_together(
-            lambda: lake.stage_partitions(tables.FX_SERIES, fetched, renew),
-            lambda: lake.stage(tables.FX_REGISTRY, fx.profile_currencies(currencies, bars)),
-            lambda: stage_as_merged(lake, fetches),
-        )
+    waited = catch_up(lake, [CURRENCY], tables.FX_SERIES, merge_fx_feed)
+    if waited is not None:
+        fetched = fx.distinct_currencies(waited.withColumnRenamed("last_update", "fetched_at"))
+        lake.publish_together(lambda: stage_fx_series(lake, fetched), lambda: stage_caught_up(lake, [CURRENCY]))
     return lake.read(tables.FX_SERIES)
 
 

@@ -1,83 +1,96 @@
-"""Merging only the fetches that are new, or that have grown since they were merged.
+"""The course of every refresh: take in new files, set damaged ones aside, merge what waits, record the state."""
 
-Rows land up to weeks late, so no time or batch id marks what is done. Instead the table
-`merged_fetches` holds the size that each fetch had when it was merged. Comparing sizes reads only the
-feed's key columns; values are read and parsed for the new fetches alone.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marketlake.operators.feeds import FETCH, latest_fetch, list_fetches
-from marketlake.operators.joins import BROADCAST_KEYS, restrict_to_worklist
+from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.scheduling import STATE_KEY
+from marketlake.plans.mending import inspect_datasets, set_aside
 from marketlake.plans.steps import stage_state
-from marketlake.session import checkpoint, concurrently
-from marketlake.sources import tables
-from marketlake.sources.lake import Lake, Staged
+from marketlake.session import concurrently
+from marketlake.sources.damage import is_read_failure
+from marketlake.sources.feeds import Backlog, Feeds, stage_caught_up, waiting_symbols
+from marketlake.sources.lake import Lake
 from marketlake.sources.tables import Table
+from marketlake.sources.tallies import update_tallies
 
-_VERSION = ["dataset", *FETCH, "row_count", "last_seq"]
+Merge = Callable[[Lake, DataFrame], None]
 
 
 class Refresh(NamedTuple):
-    """How landed rows are merged into a table, and how the result is described for the state.
+    """How landed rows are merged, and how the result is described for the state.
 
-    `describe` adds state columns to rows of state keys, which also carry their `latest` fetch.
+    `witness` is a table that the first merge publishes, even one of no rows. `describe` adds state columns
+    to rows of state keys, which also carry their `latest` fetch.
     """
 
-    table: Table
-    merge: Callable[[Lake, DataFrame], None]
+    witness: Table
+    merge: Merge
     describe: Callable[[Lake, DataFrame], DataFrame]
 
 
-def landed_fetches(lake: Lake, feed: DataFrame) -> DataFrame:
-    """The fetches of a feed with a `dataset` column; `is_new` marks those that have unmerged rows."""
-    merged = lake.read(tables.MERGED_FETCHES).select(*_VERSION, F.lit(False).alias("is_new"))
-    return checkpoint(list_fetches(feed).join(merged, _VERSION, "left").fillna({"is_new": True}))
+def take_stock(feeds: Feeds) -> bool:
+    """Take in the new feed files, and set aside stored files that are lost or cut off. Says whether any were."""
+    inspect = partial(inspect_datasets, feeds.lake, feeds.datasets, thorough=False)
+    found, _ = concurrently(feeds.lake.spark, inspect, feeds.take_in)
+    for damage in found:
+        set_aside(damage, feeds.datasets)
+    return bool(found)
+
 
+def merge_backlog(backlog: Backlog, datasets: Collection[str], witness: Table, merge: Merge) -> bool:
+    """Merge the waiting fetches of datasets that share a table, and say whether there was anything to do.
 
-def merge_new_fetches(
-    lake: Lake, feed: DataFrame, fetches: DataFrame, table: Table, merge: Callable[[Lake, DataFrame], None]
-) -> bool:
-    """Merge the rows of the new ones among `landed_fetches`, and say whether there was anything to do."""
-    new = fetches.where("is_new")
-    count, oldest = new.agg(F.count("*"), F.min("batch_id")).first()
-    if not count and lake.is_published(table):
-        return False
-    listed = F.broadcast(new) if count <= BROADCAST_KEYS else new
-    merge(lake, restrict_to_worklist(feed.where(F.col("batch_id") >= oldest), listed, FETCH))
-    return True
+    If the merge runs into a damaged stored file, that is set aside and its series are merged in full.
+    """
+    lake = backlog.feeds.lake
+
+    def attempt(waiting: Backlog) -> bool:
+        rows = waiting.rows(datasets)
+        if rows is None and lake.is_published(witness):
+            return False
+        merge(lake, waiting.feeds.rows(datasets).limit(0) if rows is None else rows)
+        return True
+
+    try:
+        return attempt(backlog)
+    except Exception as error:
+        found = inspect_datasets(lake, datasets, thorough=True) if is_read_failure(error) else []
+        if not found:
+            raise
+    for damage in found:
+        set_aside(damage, datasets)
+    return attempt(Backlog(backlog.feeds, backlog.worklist))
 
 
 def catch_up(
-    lake: Lake, feed: DataFrame, dataset: str | Column, table: Table, merge: Callable[[Lake, DataFrame], None]
+    lake: Lake, datasets: Collection[str], witness: Table, merge: Merge, worklist: DataFrame | None = None
 ) -> DataFrame | None:
-    """Merge what is new in a whole feed, and give its `landed_fetches`, or None if there was nothing to do."""
-    listing = partial(landed_fetches, lake, feed.withColumn("dataset", F.lit(dataset)))
-    if not lake.is_published(table):
-        # Everything is new, so the merge need not wait for the list.
-        return concurrently(lake.spark, partial(merge, lake, feed), listing)[1]
-    fetches = listing()
-    return fetches if merge_new_fetches(lake, feed, fetches, table, merge) else None
-
-
-def stage_as_merged(lake: Lake, fetches: DataFrame) -> Staged:
-    """Record the new fetches. This is published after their rows, so a stop only repeats a merge."""
-    return lake.stage_append(tables.MERGED_FETCHES, fetches.where("is_new").drop("is_new"))
-
-
-def refresh_incrementally(lake: Lake, feed: DataFrame, dataset: str | Column, refresh: Refresh) -> None:
-    """Merge a feed's new fetches, then record their symbols' state. Without any, nothing is written."""
-    fetches = catch_up(lake, feed, dataset, refresh.table, refresh.merge)
-    if fetches is not None:
-        figures = F.max("fetched_at").alias("last_update"), latest_fetch(), F.bool_or("is_new").alias("is_new")
-        fetched = fetches.groupBy(*STATE_KEY).agg(*figures).where("is_new").drop("is_new")
+    """Merge what waits for all symbols or a work list. Gives their progress, or None if there was nothing to do."""
+    feeds = Feeds(lake, datasets)
+    if lake.is_published(witness):
+        was_damaged = take_stock(feeds)
+        if not (merge_backlog(Backlog(feeds, worklist), datasets, witness, merge) or was_damaged):
+            return None
+    else:
+        # Everything is new, so the merge need not wait for the intake.
+        rows = feeds.rows(datasets) if worklist is None else restrict_to_worklist(feeds.rows(datasets), worklist)
+        concurrently(lake.spark, partial(merge, lake, rows), feeds.take_in)
+    update_tallies(lake, datasets)
+    return waiting_symbols(lake, datasets, worklist)
+
+
+def refresh_incrementally(
+    lake: Lake, datasets: Collection[str], refresh: Refresh, worklist: DataFrame | None = None
+) -> None:
+    """`catch_up`, then record the state of the symbols that had waited, and end their wait in the same change."""
+    waited = catch_up(lake, datasets, refresh.witness, refresh.merge, worklist)
+    if waited is not None:
+        fetched = waited.select(*STATE_KEY, "last_update", "latest")
         lake.publish_together(
             lambda: stage_state(lake, refresh.describe(lake, fetched).drop("latest")),
-            lambda: stage_as_merged(lake, fetches),
+            lambda: stage_caught_up(lake, datasets, worklist),
         )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.datasets import RECOMMENDATIONS
-from marketlake.operators.coverage import coverage
+from marketlake.operators.coverage import tallied_coverage
 from marketlake.operators.merge import keep_latest
-from marketlake.operators.ratings import RATING_KEY, RATINGS, clean_rating_feed, consensus, upsert_recommendations
+from marketlake.operators.ratings import RATING_KEY, clean_rating_feed, consensus, upsert_recommendations
 from marketlake.plans.fetches import Refresh, refresh_incrementally
-from marketlake.plans.steps import narrow_to, stage_quarantine
+from marketlake.plans.steps import stage_quarantine
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import tallies_of
 
 
 def merge_rating_feed(lake: Lake, feed: DataFrame) -> None:
@@ -23,8 +24,7 @@ def merge_rating_feed(lake: Lake, feed: DataFrame) -> None:
 
 def rating_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys which months are stored for them."""
-    months = narrow_to(lake.scan(tables.RECOMMENDATIONS), fetched)
-    return coverage(fetched, months, "month", RATINGS).drop("row_count")
+    return tallied_coverage(fetched, tallies_of(lake, tables.RECOMMENDATIONS)).drop("row_count")
 
 
 RATING_REFRESH = Refresh(tables.RECOMMENDATIONS, merge_rating_feed, rating_state)
@@ -36,7 +36,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, lake_dir: str |
     The vendor only reports the last few months, so older ones survive only here.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, lake.read(tables.RATING_FEED), RECOMMENDATIONS, RATING_REFRESH)
+    refresh_incrementally(lake, [RECOMMENDATIONS], RATING_REFRESH)
     return lake.read(tables.RECOMMENDATIONS).drop("seq")
 
 

@@ -5,11 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import BALANCE_SHEET, INCOME_STATEMENT, STATEMENT_KINDS
-from marketlake.operators.coverage import coverage
-from marketlake.operators.joins import restrict_to_worklist
+from marketlake.datasets import ANNUAL_SHEETS, BALANCE_SHEET, INCOME_STATEMENT, STATEMENT_KINDS
+from marketlake.operators.coverage import tallied_coverage
 from marketlake.operators.ratios import trailing_ratios
-from marketlake.operators.scheduling import STATE_KEY
 from marketlake.operators.statements import (
     QUARTER,
     known_before_each_day,
@@ -19,9 +17,10 @@ from marketlake.operators.statements import (
     upsert_statements,
 )
 from marketlake.plans.fetches import Refresh, refresh_incrementally
-from marketlake.plans.steps import narrow_to, stage_quarantine, state_of
+from marketlake.plans.steps import stage_quarantine, state_of
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import tallies_of
 
 
 def statement_feed(lake: Lake, *kinds: str, frequency: str = "quarterly") -> DataFrame:
@@ -41,8 +40,7 @@ def merge_statement_feed(lake: Lake, feed: DataFrame) -> None:
 
 def statement_state(lake: Lake, fetched: DataFrame) -> DataFrame:
     """Add to the fetched symbols' state keys which quarters are stored for them."""
-    cells = narrow_to(lake.scan(tables.STATEMENTS), fetched).withColumnRenamed("statement", "dataset")
-    return coverage(fetched, cells, "period_end", ("value",), STATE_KEY).drop("row_count")
+    return tallied_coverage(fetched, tallies_of(lake, tables.STATEMENTS)).drop("row_count")
 
 
 def _merge_annual_feed(lake: Lake, feed: DataFrame) -> None:
@@ -68,7 +66,7 @@ def refresh_statements(spark: SparkSession, data_dir: str, lake_dir: str | None
     stay. Each kind has a folder of its own. Returns the merged cells.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, statement_feed(lake, *STATEMENT_KINDS), F.col("statement"), STATEMENT_REFRESH)
+    refresh_incrementally(lake, STATEMENT_KINDS, STATEMENT_REFRESH)
     return lake.read(tables.STATEMENTS).drop("seq")
 
 
@@ -78,9 +76,8 @@ def refresh_annual_balance_sheets(spark: SparkSession, data_dir: str, lake_dir:
     The newest fetch replaces the symbol's whole sheet. Returns all stored sheets.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    recorded = state_of(lake, BALANCE_SHEET).where("record")
-    feed = restrict_to_worklist(statement_feed(lake, BALANCE_SHEET, frequency="annual"), recorded)
-    refresh_incrementally(lake, feed, tables.ANNUAL_BALANCE_SHEETS.name, _ANNUAL_REFRESH)
+    recorded = state_of(lake, BALANCE_SHEET).where("record").withColumn("dataset", F.lit(ANNUAL_SHEETS))
+    refresh_incrementally(lake, [ANNUAL_SHEETS], _ANNUAL_REFRESH, recorded)
     return lake.read(tables.ANNUAL_BALANCE_SHEETS).drop("seq")
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from marketlake.datasets import NEWS
 from marketlake.operators import news
+from marketlake.operators.bloom import probably_among
 from marketlake.operators.feeds import FETCH, latest_fetch
 from marketlake.operators.returns import usable_prices
 from marketlake.plans.fetches import Refresh, refresh_incrementally
-from marketlake.plans.steps import stage_quarantine, stage_replacements
+from marketlake.plans.steps import stage_quarantine, stage_revision
 from marketlake.session import cached, checkpoint
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, Staged
 from marketlake.sources.store_files import scan_news_lists
 
 
@@ -20,15 +21,30 @@ def landed_articles(lake: Lake) -> DataFrame:
     return news.screen_articles(news.parse_articles(lake.read(tables.NEWS_FEED))).accepted
 
 
+def stage_links(lake: Lake, links: DataFrame) -> list[Staged]:
+    """Merge `article_links`. Stored ones pass a Bloom filter of these before they are shuffled for the exact join."""
+    folders = lake.folders(tables.NEWS_LINKS)
+    if not folders:
+        return [lake.stage_append(tables.NEWS_LINKS, links)]
+    links, stored = checkpoint(links), lake.read_folders(tables.NEWS_LINKS, folders, located=True)
+    changed = news.changed_links(probably_among(stored, links, news.LINK_KEY, links.count()), links)
+    return stage_revision(lake, tables.NEWS_LINKS, checkpoint(changed), news.LINK_KEY)
+
+
+def _stage_articles(lake: Lake, articles: DataFrame) -> Staged:
+    stored = lake.read(tables.NEWS_ARTICLES)
+    if lake.folders(tables.NEWS_ARTICLES):
+        stored = probably_among(stored, articles, ["id"], articles.count())
+    return lake.stage_append(tables.NEWS_ARTICLES, news.insert_news(stored, articles))
+
+
 def merge_news_feed(lake: Lake, feed: DataFrame) -> None:
     """Append unseen articles, merge the links of all versions, and quarantine rows without an id."""
     with cached(news.parse_articles(feed).drop("published_at")) as parsed:
         articles, rejected = news.screen_articles(parsed)
-        new_articles = news.insert_news(lake.read(tables.NEWS_ARTICLES), articles)
-        links = news.changed_links(lake.read(tables.NEWS_LINKS), news.article_links(articles))
         lake.publish_together(
-            lambda: lake.stage_append(tables.NEWS_ARTICLES, new_articles),
-            lambda: stage_replacements(lake, tables.NEWS_LINKS, links, news.LINK_KEY),
+            lambda: _stage_articles(lake, articles),
+            lambda: stage_links(lake, news.article_links(articles)),
             lambda: stage_quarantine(lake, tables.REJECTED_NEWS, rejected),
         )
 
@@ -50,7 +66,7 @@ def refresh_news(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     Returns one row per stored article and field.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    refresh_incrementally(lake, lake.read(tables.NEWS_FEED), NEWS, NEWS_REFRESH)
+    refresh_incrementally(lake, [NEWS], NEWS_REFRESH)
     return lake.read(tables.NEWS_ARTICLES).select("id", F.explode("fields").alias("field", "value"))
 
 

@@ -3,20 +3,20 @@
 import uuid
 from datetime import datetime
 from functools import partial, reduce
+from itertools import filterfalse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.clock import now
-from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS
-from marketlake.functions.numbers import finite_or_null
 from marketlake.plans import bars, companies, currencies, fundamentals, news
-from marketlake.plans.bars.refresh import minute_stagers, stage_daily_bars
+from marketlake.plans.bars.upserts import BAR_STORES
+from marketlake.plans.operations.contents import stored_contents
 from marketlake.plans.run_log import run_logged
 from marketlake.session import concurrently
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake, empty_frame
-from marketlake.sources.lake_backups import LakeBackups
+from marketlake.sources.lake import Lake
+from marketlake.sources.lake_backups import LakeBackups, Landed
 from marketlake.sources.tables import Table
 
 LAKE_BACKUP_TASK = "backup_lake"
@@ -32,49 +32,26 @@ _FEED_REFRESHES = (
 )
 
 
-def _take_over_landed_tables(lake: Lake) -> None:
-    """Publish the stored tables that are still read from the data folder, so that a backup holds them."""
-    no_days, no_minutes = (empty_frame(lake.spark, table.schema) for table in (tables.DAILY_BARS, tables.MINUTE_BARS))
-    stagers = {
-        tables.DAILY_BARS: [partial(stage_daily_bars, lake, no_days)],
-        tables.MINUTE_BARS: minute_stagers(lake, no_minutes),
-        **{table: [partial(lake.stage, table, lake.read(table))] for table in (tables.SYMBOLS, tables.SYNC_STATE)},
-    }
-    pending = [stager for table in stagers if not lake.is_published(table) for stager in stagers[table]]
-    if pending:
-        lake.publish_together(*pending)
+def _landed_tables(lake: Lake) -> dict[Table, Landed]:
+    """The stored tables that are still read from the data folder. Bars are cleaned for the copy only."""
+    stores, found = {store.bars: store for store in BAR_STORES.values()}, {}
+    for table in filterfalse(lake.is_published, (*stores, tables.SYMBOLS, tables.SYNC_STATE)):
+        files = lake.spark.read.load(lake.landed_paths(table), "binaryFile")
+        version = f"landed={files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+        copies = stores[table].cleaned(lake.read(table)) if table in stores else {table: lake.read(table)}
+        found |= {target: Landed(rows, version) for target, rows in copies.items()}
+    return found
 
 
 def copy_changes(lake: Lake, backup_dir: str, as_of: datetime) -> int:
     """Back up every live table as far as it changed, and return the backup's number."""
-    _take_over_landed_tables(lake)
-    return LakeBackups(lake.spark, backup_dir).back_up(lake, as_of)
+    return LakeBackups(lake.spark, backup_dir).back_up(lake, as_of, _landed_tables(lake))
 
 
 def _logged_backup(lake: Lake, backup_dir: str, as_of: datetime) -> int:
     return run_logged(lake, as_of, {LAKE_BACKUP_TASK: partial(copy_changes, lake, backup_dir, as_of)})[LAKE_BACKUP_TASK]
 
 
-def _contents(lake: Lake) -> DataFrame:
-    """The number of rows, and the total of one telling value, for each dataset and symbol."""
-
-    def listed(table: Table, dataset: str | Column, value: str | None = None, symbol: str = "symbol") -> DataFrame:
-        amount = finite_or_null((F.col(value) if value else F.lit(None)).cast("double"))
-        return lake.read(table).select(F.lit(dataset), symbol, amount).toDF("dataset", "symbol", "amount")
-
-    datasets = (
-        listed(tables.DAILY_BARS, HISTORY, "close"),
-        listed(tables.MINUTE_BARS, MINUTE_HISTORY, "close"),
-        listed(tables.FX_SERIES, CURRENCY, "close", "currency"),
-        listed(tables.STATEMENTS, F.col("statement"), "value"),
-        listed(tables.RECOMMENDATIONS, RECOMMENDATIONS, "buy"),
-        listed(tables.COMPANY_INFO, INFO),
-        listed(tables.NEWS_LINKS, NEWS),
-    )
-    rows = reduce(DataFrame.union, datasets).groupBy("dataset", "symbol")
-    return rows.agg(F.count("*").alias("row_count"), F.sum("amount").alias("value_sum"))
-
-
 def backup_lake(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, backup_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
@@ -95,7 +72,7 @@ def restore_lake(
     """
     lake = Lake(spark, data_dir, lake_dir)
     LakeBackups(spark, backup_dir).restore(lake, backup_no)
-    return _contents(lake)
+    return stored_contents(lake)
 
 
 def backup_and_restore_tables(

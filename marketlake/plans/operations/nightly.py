@@ -12,16 +12,20 @@ from marketlake.datasets import CADENCES, NEWS
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
 from marketlake.operators.scheduling import STATE_KEY, plan_night, promote_active, update_state
+from marketlake.plans.fetches import take_stock
 from marketlake.plans.operations import backup, lake_backup
-from marketlake.plans.operations.refreshes import describe_datasets, fetches_for, merge_dataset
+from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset
 from marketlake.plans.run_log import run_logged
 from marketlake.plans.steps import record_state
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups
+from marketlake.sources.feeds import Backlog, Feeds, progress_of, stage_caught_up
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import update_tallies
 
 PLAN_TASK = "processor_plan"
+INTAKE_TASK = "processor_intake"
 STATE_TASK = "processor_reschedule"
 
 # Starts the `log_id` of the night's own tasks, which manual runs share their names with.
@@ -56,6 +60,12 @@ def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
         raise OSError(f"could not snapshot {', '.join(failed)}")
 
 
+def _refresh(backlog: Backlog, dataset: str) -> None:
+    """Merge a dataset and end its wait at once: the stored plan, not the wait, is what gets the state recorded."""
+    merge_dataset(backlog, dataset)
+    backlog.feeds.lake.publish(stage_caught_up(backlog.feeds.lake, [dataset], backlog.worklist))
+
+
 def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime) -> None:
     """Record coverage and the planned times, and promote news by the minute bars as they now stand."""
     times = plan.select(*STATE_KEY, "last_update", "next_update")
@@ -65,12 +75,17 @@ def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime)
 
 
 def _compact(lake: Lake) -> None:
-    lake.publish(*filter(None, (lake.stage_compaction(table, MOST_FOLDERS) for table in tables.BY_NAME.values())))
+    superseding = (tables.DAILY_CONFIRMATIONS, tables.MINUTE_CONFIRMATIONS)
+    for table in tables.BY_NAME.values():
+        if compacted := lake.stage_compaction(table, MOST_FOLDERS, newest_only=table in superseding):
+            lake.publish(compacted)
+    update_tallies(lake, CADENCES)
 
 
-def _report(lake: Lake, plan: DataFrame, fetches: DataFrame) -> DataFrame:
-    landed = fetches.groupBy(*STATE_KEY).agg(F.sum("row_count").alias("rows_landed"))
-    counted = plan.select(*STATE_KEY, "refreshed").join(landed, list(STATE_KEY), "left").fillna(0)
+def _report(lake: Lake, plan: DataFrame) -> DataFrame:
+    landed = plan.select(*STATE_KEY, "refreshed").join(progress_of(lake, CADENCES), list(STATE_KEY), "left")
+    rows_landed = F.when(F.col("refreshed"), F.col("rows_landed")).alias("rows_landed")
+    counted = landed.select(*STATE_KEY, "refreshed", rows_landed).fillna(0)
     times = lake.read(tables.SYNC_STATE).select(*STATE_KEY, "last_update", "next_update")
     return counted.join(times, list(STATE_KEY))
 
@@ -85,6 +100,9 @@ def nightly_run(
 ) -> DataFrame:
     """Refresh eight datasets for the symbols that are due, reschedule them, and back up.
 
+    Only what is not merged yet is read, and rows of symbols that are not due wait for a later night.
+    A lost or damaged stored file is reported, and its series are loaded again in full as they fall due.
+
     Every task is logged in the run ledger. Unreadable rows are quarantined, and a dataset that
     fails does not stop the other refreshes, but the state and backups wait until all succeed.
     Running again with the same `as_of` does the unfinished tasks and gives the same tables. With a
@@ -101,11 +119,12 @@ def nightly_run(
         if remaining:
             run_logged(lake, as_of, remaining, NIGHTLY_TAG)
 
-    run({PLAN_TASK: partial(_store_plan, lake, as_of)})
+    feeds = Feeds(lake, CADENCES)
+    run({PLAN_TASK: partial(_store_plan, lake, as_of), INTAKE_TASK: partial(take_stock, feeds)})
     plan = lake.read(tables.NIGHTLY_PLAN)
     due = plan.where("refreshed").select(*STATE_KEY)
-    fetches = fetches_for(lake, CADENCES, due)
-    run({REFRESH_TASK_PREFIX + dataset: partial(merge_dataset, lake, dataset, fetches) for dataset in CADENCES})
+    backlog = Backlog(feeds, due)
+    run({REFRESH_TASK_PREFIX + dataset: partial(_refresh, backlog, dataset) for dataset in CADENCES})
     run({STATE_TASK: partial(_record_night, lake, plan, due, as_of)})
     _compact(lake)
 
@@ -114,4 +133,4 @@ def nightly_run(
     run({backup.FILE_BACKUP_TASK: copy_files, backup.TABLE_BACKUP_TASK: partial(_snapshot, lake, backups, as_of)})
     if backup_dir:
         run({lake_backup.LAKE_BACKUP_TASK: partial(lake_backup.copy_changes, lake, backup_dir, as_of)})
-    return _report(lake, plan, fetches)
+    return _report(lake, plan)

@@ -1,36 +1,37 @@
 """Rebuilding series whose stored file is damaged, from the landed vendor data."""
 
-import posixpath
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import HISTORY, MINUTE_HISTORY, RECOMMENDATIONS, STATEMENT_KINDS
-from marketlake.operators.merge import union_evolving, unseen
+from marketlake.datasets import CADENCES, HISTORY, MINUTE_HISTORY, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.operators.merge import union_evolving
 from marketlake.operators.requests import full_reload_requests
 from marketlake.operators.scheduling import STATE_KEY
-from marketlake.plans.operations.refreshes import REFRESHES, refresh_worklist
+from marketlake.plans.bars.upserts import BAR_STORES
+from marketlake.plans.mending import inspect_datasets, set_aside
+from marketlake.plans.operations.refreshes import refresh_worklist
 from marketlake.plans.steps import narrow_to, older_store, stage_findings
 from marketlake.session import checkpoint
 from marketlake.sources import tables
-from marketlake.sources.damage import damage_report, inspect_table, may_be_in
 from marketlake.sources.lake import Lake, empty_frame
 from marketlake.sources.parquet_files import inspect_series_files
-from marketlake.sources.tables import Table
+from marketlake.sources.tallies import TALLIED, tables_of
 
 RECOVERABLE = (HISTORY, MINUTE_HISTORY, *STATEMENT_KINDS, RECOMMENDATIONS)
 
 
 def _rebuilt(lake: Lake, dataset: str, damaged: DataFrame) -> DataFrame:
     """Per damaged series, how many of its stored rows came from the feed, and the last of their closes."""
-    table, own = REFRESHES[dataset].table, damaged.where(F.col("dataset") == dataset)
-    rows = narrow_to(lake.scan(table), own).where(F.col("batch_id").isNotNull())
+    (table,), own = tables_of([dataset]), damaged.where(F.col("dataset") == dataset)
+    rows = narrow_to(lake.scan(table), own)
     if dataset in STATEMENT_KINDS:
         rows = rows.where(F.col("kind") == dataset)
+    if dataset in BAR_STORES:
+        rows = BAR_STORES[dataset].with_origins(lake, rows.drop(*table.partitions))
     last_close = F.max_by("close", table.order[1]) if "close" in rows.columns else F.lit(None).cast("double")
-    return rows.groupBy("symbol").agg(
+    return rows.dropna(subset="batch_id").groupBy("symbol").agg(
         F.lit(dataset).alias("dataset"), F.count("*").alias("rebuilt_rows"), last_close.alias("last_close")
     )
 
@@ -73,34 +74,17 @@ def recover_damaged_series(
     )
 
 
-def _mend(lake: Lake, table: Table) -> DataFrame | None:
-    """Take a table's damaged files out of use and merge their symbols again; give the affected state keys."""
-    sound, damaged = inspect_table(lake, table)
-    if not damaged:
-        return None
-    datasets = [dataset for dataset, refresh in REFRESHES.items() if refresh.table is table]
-    merged = lake.read(tables.MERGED_FETCHES)
-    known = lake.read(tables.SYNC_STATE).select(*STATE_KEY).union(merged.select(*STATE_KEY))
-    affected = checkpoint(known.where(F.col("dataset").isin(datasets) & may_be_in(damaged)).distinct())
-    folders = sorted({posixpath.dirname(file.name) for file in damaged})
-    # Their fetches are forgotten in the same change, so after a stop any refresh merges them again.
-    lake.publish_together(
-        lambda: lake.stage_instead_of(table, folders, [name for name in sound if posixpath.dirname(name) in folders]),
-        lambda: lake.stage(tables.MERGED_FETCHES, unseen(merged, affected, STATE_KEY)),
-        lambda: stage_findings(lake, tables.DAMAGED_FILES, damage_report(lake.spark, damaged, datasets[0])),
-        lambda: stage_findings(lake, tables.RELOAD_REQUESTS, full_reload_requests(affected)),
-    )
-    refresh_worklist(lake, datasets, affected)
-    return affected
-
-
 def recover_live_tables(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Find damaged files in the lake's own tables, keep the sound files' rows, and rebuild the rest from the feeds.
+    """Find lost and damaged files in the lake's own tables, keep the sound ones' rows, and rebuild the rest.
 
-    Returns the symbols and datasets that the damaged files may have held. Each gets a full-reload request
-    and its new coverage, and the files are listed in `damaged_files`.
+    Every file is decoded, which also finds damage that no merge has run into. Returns the symbols and
+    datasets that the files held. Each gets a full-reload request and its new coverage, and the files are
+    listed in `damaged_files`.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    mended = map(partial(_mend, lake), dict.fromkeys(refresh.table for refresh in REFRESHES.values()))
+    found = inspect_datasets(lake, CADENCES, thorough=True)
     nothing = empty_frame(spark, "symbol string, dataset string")
-    return reduce(DataFrame.union, (affected for affected in mended if affected is not None), nothing)
+    affected = union_evolving(nothing, *(set_aside(damage, CADENCES) for damage in found)).distinct()
+    if found:
+        refresh_worklist(lake, {dataset for damage in found for dataset in TALLIED[damage.table].datasets}, affected)
+    return affected

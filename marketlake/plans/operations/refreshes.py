@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 from marketlake.clock import now
 from marketlake.datasets import HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.times import instant
-from marketlake.operators.feeds import latest_fetch, row_identity
-from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX
-from marketlake.operators.merge import union_evolving
 from marketlake.operators.scheduling import STATE_KEY, limit_worklist
 from marketlake.plans.bars.refresh import DAILY_REFRESH, MINUTE_REFRESH
 from marketlake.plans.companies.documents import INFO_REFRESH
-from marketlake.plans.fetches import landed_fetches, merge_new_fetches, stage_as_merged
+from marketlake.plans.fetches import merge_backlog, take_stock
 from marketlake.plans.fundamentals.ratings import RATING_REFRESH
-from marketlake.plans.fundamentals.statements import STATEMENT_REFRESH, statement_feed
+from marketlake.plans.fundamentals.statements import STATEMENT_REFRESH
 from marketlake.plans.news.articles import NEWS_REFRESH
 from marketlake.plans.run_log import run_logged
-from marketlake.plans.steps import bar_feed, record_state, state_by_rule
+from marketlake.plans.steps import stage_state, state_by_rule
 from marketlake.session import checkpoint, concurrently
 from marketlake.sources import tables
+from marketlake.sources.feeds import Backlog, Feeds, progress_of, stage_caught_up
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import update_tallies
 
 REFRESHES = {
     HISTORY: DAILY_REFRESH,
@@ -35,33 +34,17 @@ REFRESHES = {
     INFO: INFO_REFRESH,
     NEWS: NEWS_REFRESH,
 }
-_OWN_FEEDS = {RECOMMENDATIONS: tables.RATING_FEED, INFO: tables.INFO_FEED, NEWS: tables.NEWS_FEED}
 
 
-def feed_of(lake: Lake, dataset: str) -> DataFrame:
-    """The landed rows of a dataset."""
-    if dataset in _OWN_FEEDS:
-        return lake.read(_OWN_FEEDS[dataset])
-    return statement_feed(lake, dataset) if dataset in STATEMENT_KINDS else bar_feed(lake, dataset)
-
-
-def fetches_for(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> DataFrame:
-    """The `landed_fetches` of these datasets for the state keys in a work list."""
-    feeds = (feed_of(lake, name).withColumn("dataset", F.lit(name)) for name in datasets)
-    rows = union_evolving(*(feed.select(*STATE_KEY, "fetched_at", *row_identity(feed)) for feed in feeds))
-    return landed_fetches(lake, restrict_to_worklist(rows, worklist, STATE_KEY))
-
-
-def merge_dataset(lake: Lake, dataset: str, fetches: DataFrame) -> None:
-    """Merge the new ones among a dataset's fetches, and record them as merged."""
-    refresh, own = REFRESHES[dataset], fetches.where(F.col("dataset") == dataset)
-    if merge_new_fetches(lake, feed_of(lake, dataset), own, refresh.table, refresh.merge):
-        lake.publish(stage_as_merged(lake, own))
+def merge_dataset(backlog: Backlog, dataset: str) -> None:
+    """Merge a dataset's waiting fetches."""
+    merge_backlog(backlog, [dataset], REFRESHES[dataset].witness, REFRESHES[dataset].merge)
 
 
 def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> list[DataFrame]:
-    """The state changes for a merged work list. Datasets that share a table share one pass over it."""
-    latest = lake.read(tables.MERGED_FETCHES).groupBy(*STATE_KEY).agg(latest_fetch())
+    """Tally what was merged for a work list, and give its state changes: one frame for each table."""
+    update_tallies(lake, datasets)
+    latest = progress_of(lake, datasets).select(*STATE_KEY, "latest")
     fetched, sharing = worklist.join(latest, list(STATE_KEY), "left"), {}
     for dataset in datasets:
         sharing.setdefault(REFRESHES[dataset].describe, []).append(dataset)
@@ -73,10 +56,18 @@ def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame
 
 
 def refresh_worklist(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> None:
-    """Merge what is new for a work list, then record its coverage and any further state columns that it has."""
-    fetches = fetches_for(lake, datasets, worklist)
-    concurrently(lake.spark, *(partial(merge_dataset, lake, dataset, fetches) for dataset in datasets))
-    record_state(lake, *describe_datasets(lake, datasets, worklist))
+    """Merge what waits for a work list, then record its coverage and any further state columns that it has.
+
+    The wait ends only if those include `last_update`. Otherwise the next refresh still has that to record.
+    """
+    feeds = Feeds(lake, datasets)
+    take_stock(feeds)
+    backlog = Backlog(feeds, worklist)
+    concurrently(lake.spark, *(partial(merge_dataset, backlog, dataset) for dataset in datasets))
+    stagers = [partial(stage_state, lake, *describe_datasets(lake, datasets, worklist))]
+    if "last_update" in worklist.columns:
+        stagers.append(partial(stage_caught_up, lake, datasets, worklist))
+    lake.publish_together(*stagers)
 
 
 def refresh_selected_symbols(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.clock import now
 from marketlake.datasets import MINUTE_HISTORY
 from marketlake.functions.prices import OHLCV
+from marketlake.functions.text import shard_folder
 from marketlake.functions.times import instant
 from marketlake.operators.bars import current_minutes
 from marketlake.operators.gaps import (
@@ -20,14 +21,14 @@ from marketlake.operators.gaps import (
 )
 from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status, daily_findings
 from marketlake.operators.resample import compare_with_daily
-from marketlake.operators.scheduling import STATE_KEY
+from marketlake.operators.scheduling import STATE_KEY, update_state
 from marketlake.operators.sketches import volume_quantiles
 from marketlake.operators.symbols import with_zone
 from marketlake.plans.run_log import run_logged
 from marketlake.plans.steps import narrow_to, stage_findings, stage_state, state_by_rule
 from marketlake.session import checkpoint
 from marketlake.sources import tables
-from marketlake.sources.damage import DamagedFile, damage_report, despite_damage, may_be_in
+from marketlake.sources.damage import Damage, despite_damage
 from marketlake.sources.lake import Lake
 
 
@@ -45,8 +46,8 @@ def audit_minute_bars(
 
     A `rule` such as `ready for check` narrows the audit. Nights and weekends count as missing unless
     `sessions_only` is set. The `minute_audit` table also gets each series' first missing times, and
-    the run is logged. An unreadable file is listed in `damaged_files`, and the symbols that it may have
-    held are `DAMAGED`; `recover_live_tables` mends them.
+    the run is logged. A lost or unreadable file is listed in `damaged_files`, and the symbols that it
+    held are `DAMAGED`; `recover_live_tables` mends them. Only the selected symbols' shards are looked at.
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
@@ -54,19 +55,24 @@ def audit_minute_bars(
     def audit() -> None:
         selected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
         expected = checkpoint(selected.select(*STATE_KEY))
+        shards = expected.agg(F.collect_set(shard_folder("symbol"))).first()[0]
+        folders = lake.folders_where(tables.MINUTE_BARS, "shard", shards)
 
-        def examine(sound_bars: DataFrame, damage: list[DamagedFile]) -> DataFrame:
-            stored = narrow_to(sound_bars, expected)
+        def examine(damage: Damage) -> DataFrame:
+            is_published = lake.is_published(tables.MINUTE_BARS)
+            stored = narrow_to(damage.scan_sound(folders) if is_published else lake.scan(tables.MINUTE_BARS), expected)
             days = checkpoint(daily_findings(stored, required_columns))
             if sessions_only:
                 gaps = first_session_gaps(with_zone(stored, lake.read(tables.SYMBOLS)))
             else:
                 gaps = first_gaps(days)
-            if damage:
-                lake.publish(stage_findings(lake, tables.DAMAGED_FILES, damage_report(spark, damage, MINUTE_HISTORY)))
-            return checkpoint(audit_status(expected.withColumn("in_damaged_file", may_be_in(damage)), days, gaps))
+            marked = expected.withColumn("in_damaged_file", F.lit(False))
+            if damage.files:
+                lake.publish(stage_findings(lake, tables.DAMAGED_FILES, damage.report()))
+                marked = update_state(marked, damage.affected(expected).withColumn("in_damaged_file", F.lit(True)))
+            return checkpoint(audit_status(marked, days, gaps))
 
-        report = despite_damage(lake, tables.MINUTE_BARS, examine)
+        report = despite_damage(lake, tables.MINUTE_BARS, folders, examine)
         checked = report.select(
             "symbol",
             F.lit(MINUTE_HISTORY).alias("dataset"),

@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import shard_folder
 from marketlake.operators.feeds import row_identity
-from marketlake.operators.joins import BROADCAST_KEYS, restrict_to_worklist
-from marketlake.operators.merge import replace_rows, unseen
+from marketlake.operators.joins import BROADCAST_KEYS, broadcast_if_few, restrict_to_worklist
+from marketlake.operators.merge import replace_rows, union_evolving, unseen
 from marketlake.operators.scheduling import update_state
 from marketlake.operators.selection import filter_by_rule
-from marketlake.session import cached
+from marketlake.session import cached, concurrently
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake, Staged
+from marketlake.sources.lake import FOLDER, Lake, Staged
 from marketlake.sources.tables import Table
 
 
@@ -66,6 +67,20 @@ def stage_replacements(
         return lake.stage_partitions(table, touching, lambda stored: replace_rows(stored, rows, keys))
 
 
+def stage_revision(lake: Lake, table: Table, revised: DataFrame, keys: Sequence[str]) -> list[Staged]:
+    """Add rows in folders of their own, and rewrite only the folders that hold a row that they replace.
+
+    `revised` is read more than once. Each of its rows has the FOLDER of its stored version, or null.
+    """
+    counts, rows = dict(revised.groupBy(FOLDER).count().collect()), revised.drop(FOLDER)
+    stagers = [partial(lake.stage_append, table, rows)] if counts else []
+    if outdated := sorted(filter(None, counts)):
+        replaced = broadcast_if_few(revised.dropna(subset=FOLDER), sum(map(counts.get, outdated)))
+        kept = union_evolving(unseen(lake.read_folders(table, outdated), replaced, keys), rows.limit(0))
+        stagers.append(partial(lake.stage_instead_of, table, outdated, kept))
+    return concurrently(lake.spark, *stagers)
+
+
 def stage_quarantine(lake: Lake, table: Table, rejected: DataFrame) -> Staged:
     """Add rejected feed rows to a quarantine table, each once however often it is seen."""
     return lake.stage_append(table, unseen(rejected.distinct(), lake.read(table), row_identity(rejected)))

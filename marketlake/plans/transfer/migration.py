@@ -7,19 +7,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS
-from marketlake.functions.documents import is_filled_object, is_object
+from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
 from marketlake.functions.prices import BAR_VALUES, OHLC, encode_adj_close
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY
-from marketlake.operators.fx import FX_KEY
-from marketlake.operators.info import ARCHIVE_KEY, parse_profiles
+from marketlake.operators.extremes import KNOWN_EXTREMES
+from marketlake.operators.fx import FX_KEY, append_fx
+from marketlake.operators.info import ARCHIVE_KEY, inspect_profiles
 from marketlake.operators.merge import union_evolving, unseen
 from marketlake.operators.news import LINK_KEY, article_links
 from marketlake.operators.ratings import RATING_KEY, RATINGS
 from marketlake.operators.requests import full_reload_requests
 from marketlake.operators.statements import QUARTER, reshape_statement
-from marketlake.plans.bars.refresh import minute_stagers, stage_daily_bars
-from marketlake.plans.steps import older_store, stage_findings
+from marketlake.plans.bars.upserts import DAILY, MINUTES
+from marketlake.plans.currencies.series import stage_fx_series
+from marketlake.plans.news.articles import stage_links
+from marketlake.plans.operations.refreshes import describe_datasets
+from marketlake.plans.steps import older_store, stage_findings, stage_state
 from marketlake.plans.transfer.files import currency_file_bars, damaged_currency_files, history_file_bars, last_in_files
 from marketlake.session import checkpoint, concurrently
 from marketlake.sources import store_files, tables
@@ -28,6 +31,7 @@ from marketlake.sources.lake import Lake, Staged, empty_frame
 from marketlake.sources.parquet_files import scan_series_files, scan_statement_files
 from marketlake.sources.store_files import NEWS_LISTS
 from marketlake.sources.tables import Table
+from marketlake.sources.tallies import update_tallies
 
 
 class Extract(NamedTuple):
@@ -78,8 +82,9 @@ def _ratings(lake: Lake) -> Extract:
 def _currency_bars(lake: Lake) -> Extract:
     files = older_store(lake)
     lines = checkpoint(scan_currency_lines(files))
+    bars = currency_file_bars(lines).select(*FX_KEY, *OHLC, "running_high", "running_low")
     return Extract(
-        currency_file_bars(lines).select(*FX_KEY, *OHLC),
+        bars.toDF(*FX_KEY, *OHLC, *KNOWN_EXTREMES),
         _damaged(damaged_currency_files(files, lines), CURRENCY, "no usable line"),
         _rejected(lines, "line_number", F.col("line"), F.col("reason")),
     )
@@ -96,10 +101,10 @@ def _statements(lake: Lake) -> Extract:
 
 
 def _profiles(lake: Lake) -> Extract:
-    documents = parse_profiles(store_files.scan_info_files(older_store(lake)))
+    documents = checkpoint(inspect_profiles(store_files.scan_info_files(older_store(lake))))
     return Extract(
-        documents.where(is_filled_object()).select(*ARCHIVE_KEY, "payload"),
-        _damaged(documents.where(~is_object()), INFO, "not a JSON object"),
+        documents.where("is_filled").select(*ARCHIVE_KEY, "payload"),
+        _damaged(documents.where("NOT is_object"), INFO, "not a JSON object"),
         empty_frame(lake.spark, tables.REJECTED_FILE_ROWS.schema),
     )
 
@@ -134,22 +139,44 @@ MIGRATIONS = (
 )
 
 
-def _stagers(lake: Lake, migration: Migration, rows: DataFrame) -> list[Callable[[], Staged]]:
-    """Bars go through their merge, which cleans the stored ones when their table is first published."""
-    new = unseen(rows, lake.read(migration.table), migration.key)
-    if migration.table is tables.MINUTE_BARS:
-        return minute_stagers(lake, new)
-    if migration.table is tables.DAILY_BARS:
-        return [partial(stage_daily_bars, lake, new)]
-    return [partial(lake.stage_append, migration.table, new)]
+def _stage(lake: Lake, migration: Migration, rows: DataFrame) -> Staged | list[Staged]:
+    """Merge rows as if they had been stored before any fetch, so that it does not matter which job ran first."""
+    table = migration.table
+    if table is tables.FX_BARS:
+        return lake.stage_merge(table, rows, append_fx)
+    if table is tables.NEWS_LINKS:
+        return stage_links(lake, rows)
+    new, stores = unseen(rows, lake.read(table), migration.key), {DAILY.bars: DAILY, MINUTES.bars: MINUTES}
+    return stores[table].stage(lake, new) if table in stores else lake.stage_append(table, new)
+
+
+def _publish_derived(lake: Lake, rows: dict[Table, DataFrame]) -> None:
+    """Bring the currency series, their registry and the migrated symbols' coverage in line with the tables."""
+    datasets = {
+        tables.DAILY_BARS: F.lit(HISTORY),
+        tables.MINUTE_BARS: F.lit(MINUTE_HISTORY),
+        tables.STATEMENTS: F.col("statement"),
+        tables.RECOMMENDATIONS: F.lit(RECOMMENDATIONS),
+    }
+
+    def stage_coverage() -> Staged:
+        keys = union_evolving(*(rows[table].select("symbol", own.alias("dataset")) for table, own in datasets.items()))
+        series = [HISTORY, MINUTE_HISTORY, *STATEMENT_KINDS, RECOMMENDATIONS]
+        update_tallies(lake, [*series, INFO, NEWS])
+        return stage_state(lake, *describe_datasets(lake, series, checkpoint(keys.distinct())))
+
+    currencies = rows[tables.FX_BARS].select("currency").distinct()
+    lake.publish_together(stage_coverage, partial(stage_fx_series, lake, currencies))
 
 
 def migrate_file_store(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Add what the per-symbol files of all nine datasets hold to the live tables, in one change.
 
-    Rows that a table has already stay as they are. A damaged file is listed in `damaged_files` and gets
-    a full-reload request; unusable rows of other files go to `rejected_file_rows`. Returns each table's
-    size before and after, and how many files and rows could not be taken over.
+    Rows that a table has already stay as they are, except that a file's currency bar, like any first
+    version, outranks fetched ones. It keeps its all-time extremes, which older bars set. Currency series
+    and coverage are published next. A damaged file is listed in `damaged_files` and gets a full-reload
+    request; unusable rows of other files go to `rejected_file_rows`. Returns each table's size before and
+    after, and how many files and rows could not be taken over.
     """
     lake = Lake(spark, data_dir, lake_dir)
     extracts = concurrently(spark, *(partial(migration.extract, lake) for migration in MIGRATIONS))
@@ -157,11 +184,12 @@ def migrate_file_store(spark: SparkSession, data_dir: str, lake_dir: str | None
     before = {migration.table: lake.read(migration.table) for migration in MIGRATIONS}
     damaged = checkpoint(union_evolving(*(extract.damaged for extract in extracts)))
     lake.publish_together(
-        *(stager for migration, extract in found for stager in _stagers(lake, migration, extract.rows)),
+        *(partial(_stage, lake, migration, extract.rows) for migration, extract in found),
         lambda: stage_findings(lake, tables.DAMAGED_FILES, damaged),
         lambda: stage_findings(lake, tables.RELOAD_REQUESTS, full_reload_requests(damaged)),
         lambda: lake.stage(tables.REJECTED_FILE_ROWS, union_evolving(*(extract.rejected for extract in extracts))),
     )
+    _publish_derived(lake, {migration.table: extract.rows for migration, extract in found})
 
     def report(migration: Migration, extract: Extract) -> DataFrame:
         counted = {

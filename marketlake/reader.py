@@ -62,6 +62,10 @@ def scan_daily(
     """
     start, end = parse_bound(start), parse_bound(end)
     bars = only_symbols(lake.scan(tables.DAILY_BARS), symbols, "daily bars")
+    if start:
+        bars = bars.where(F.col("yyyy") >= f"{in_utc(start).year:04d}")
+    if end:
+        bars = bars.where(F.col("yyyy") <= f"{in_utc(end).year:04d}")
     if fill_adj_close:
         bars = bars.withColumn("adj_close", decode_adj_close())
     ranged = filter_time_range(bars, "bar_date", start, end).select(*DAILY_KEY, *BAR_VALUES)

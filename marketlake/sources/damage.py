@@ -1,114 +1,133 @@
-"""Finding the unreadable files of a published table, and the symbols that they may have held."""
+"""Finding the lost and unreadable files of a published table, and the symbols that they held."""
 
 import posixpath
 from collections.abc import Callable
-from functools import reduce
-from itertools import groupby
-from operator import and_, or_
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import is_true
 from marketlake.functions.text import shard_folder
-from marketlake.sources.lake import Lake
+from marketlake.operators.merge import union_evolving
+from marketlake.operators.scheduling import STATE_KEY
+from marketlake.sources.lake import Lake, empty_frame, levels_of, write_of
 from marketlake.sources.tables import Table
+from marketlake.sources.tallies import TALLIED, name_in, stored_tallies, untallied
 
 T = TypeVar("T")
 
+LOST, RESIZED, UNREADABLE = "lost or empty", "cut off or overwritten", "unreadable data"
 
-class DamagedFile(NamedTuple):
-    """A file by its `name` in its table and its whole `path`, and the symbols of the sound files around it.
 
-    A write's files are cut from one sorted run, so the file held no symbol outside these bounds.
-    """
+def _existing(lake: Lake, table: Table, folders: list[str]) -> list[str]:
+    if not folders:
+        return []
+    home, writes = f"tables/{table.name}/", ",".join(set(map(write_of, folders)))
+    found = set(lake.folder.glob(f"{home}{{{writes}}}" + "/*" * len(table.partitions)))
+    return [folder for folder in folders if home + folder in found]
+
+
+class Damage(NamedTuple):
+    """The damaged `files` of a table: the reason for each, by its name in the table."""
+
+    lake: Lake
+    table: Table
+    files: dict[str, str]
+
+    def folders(self) -> list[str]:
+        """The folders that the files lie in."""
+        return sorted(set(map(posixpath.dirname, self.files)))
+
+    def scan_sound(self, folders: list[str]) -> DataFrame:
+        """The rows of the other files in some of the table's folders, with their partition columns."""
+        rows = self.lake.scan_entries(self.table, _existing(self.lake, self.table, folders))
+        if self.files and rows.inputFiles():
+            rows = rows.where(~name_in(self.table, "_metadata.file_path").isin(*self.files))
+        return rows.drop("write")
 
-    name: str
-    path: str
-    reason: str
-    lowest: str | None
-    highest: str | None
+    def report(self) -> DataFrame:
+        """Each file's `path`, `dataset` and `reason`, with its name as `file` and its `shard` if it has one."""
+        listed = {
+            "file": list(self.files),
+            "path": [self.lake.folder.path(f"tables/{self.table.name}/{name}") for name in self.files],
+            "dataset": [levels_of(name).get("kind", TALLIED[self.table].datasets[0]) for name in self.files],
+            "shard": [levels_of(name).get("shard") for name in self.files],
+            "reason": list(self.files.values()),
+        }
+        rows = self.lake.spark.createDataFrame(pa.table(listed, pa.schema((name, pa.string()) for name in listed)))
+        return rows.withColumn("symbol", F.lit(None).cast("string"))
 
-    def partition(self, level: str) -> str | None:
-        """The value of one of the file's partition folders, if it has that level."""
-        return dict(part.split("=", 1) for part in self.name.split("/")[:-1]).get(level)
+    def affected(self, known: DataFrame) -> DataFrame:
+        """The state keys that the files held. Where no tally tells, these are all `known` ones that fit the folder."""
+        tallies = stored_tallies(self.lake, self.table, self.folders()).select("file", "symbol")
+        held = self.report().drop("symbol").join(tallies, "file", "left")
+        untold = held.where(F.col("symbol").isNull()).select("dataset", "shard").distinct()
+        levels = ["dataset", "shard"] if "shard" in self.table.partitions else ["dataset"]
+        fitting = known.select(*STATE_KEY, shard_folder("symbol").alias("shard")).join(untold, levels, "left_semi")
+        return held.select(*STATE_KEY).dropna().union(fitting.select(*STATE_KEY)).distinct()
 
 
-class Inspection(NamedTuple):
-    """The names of a table's sound files, and its damaged ones."""
+def _rows_per_file(table: Table, rows: DataFrame, counted: Column) -> DataFrame:
+    counts = rows.groupBy("_metadata.file_path").agg(F.count_if(counted).alias("row_count"))
+    return counts.select(name_in(table, "file_path"), "row_count")
 
-    sound: list[str]
-    damaged: list[DamagedFile]
 
+def _promised(table: Table, rows: DataFrame) -> DataFrame:
+    """The files of a scan, empty ones too, with the `row_count` in their footer if that can be read."""
+    paths = rows.sparkSession.createDataFrame(pa.table({"path": pa.array(rows.inputFiles(), pa.string())}))
+    return paths.select(name_in(table, "path")).join(_rows_per_file(table, rows, F.lit(True)), "file", "left")
 
-def inspect_table(lake: Lake, table: Table, *, thorough: bool = True) -> Inspection:
-    """Check that each file of a Parquet table sorted by symbol gives as many rows as its footer promises.
 
-    Unless the inspection is `thorough`, only the symbol column is decoded.
+def _decoded(table: Table, rows: DataFrame) -> DataFrame:
+    """How many rows of each file can be `decoded` in all columns."""
+    values = (F.map_entries(name) if data_type.startswith("map") else name for name, data_type in rows.dtypes)
+    return _rows_per_file(table, rows, F.xxhash64(*values) >= -(2**63)).withColumnRenamed("row_count", "decoded")
+
+
+def find_damage(lake: Lake, table: Table, folders: list[str], *, thorough: bool) -> Damage:
+    """Check some folders of a tallied table.
+
+    The tallied files must be there and have their size, which takes a listing and opens none of them. A
+    `thorough` check decodes them too. Files that have no tally yet are always decoded.
     """
-    if not lake.folders(table):
-        return Inspection([], [])
-    home = f"tables/{table.name}/"
-    rows = lake.scan_entries(table, lake.folders(table), ignoreCorruptFiles="true")
-
-    def by_file(*figures: Column) -> dict[str, Row]:
-        found = rows.groupBy("_metadata.file_path").agg(F.count("*").alias("rows"), *figures).collect()
-        return {file.file_path.rpartition(home)[2]: file for file in found}
-
-    digest = F.bit_xor(F.xxhash64(*(rows.columns if thorough else ["symbol"])))
-    promised, decoded = by_file(), by_file(F.min("symbol").alias("first"), F.max("symbol").alias("last"), digest)
-    sound = {name: file for name, file in decoded.items() if file.rows == promised[name].rows}
-    damaged = []
-    for _, names in groupby(sorted(path.rpartition(home)[2] for path in rows.inputFiles()), posixpath.dirname):
-        names = list(names)
-        for name in (name for name in names if name not in sound):
-            lowest = max((sound[other].last for other in names if other < name and other in sound), default=None)
-            highest = min((sound[other].first for other in names if other > name and other in sound), default=None)
-            reason = "unreadable data" if name in promised else "empty, cut off or not Parquet"
-            damaged.append(DamagedFile(name, lake.folder.path(home + name), reason, lowest, highest))
-    return Inspection(sorted(sound), damaged)
-
-
-def may_be_in(damaged: list[DamagedFile]) -> Column:
-    """Whether one of the files may have held rows of a `symbol` and `dataset`."""
-
-    def fits(file: DamagedFile) -> Column:
-        shard, kind = file.partition("shard"), file.partition("kind")
-        tests = (
-            (shard, shard_folder("symbol") == shard),
-            (kind, F.col("dataset") == kind),
-            (file.lowest, F.col("symbol") >= file.lowest),
-            (file.highest, F.col("symbol") <= file.highest),
-        )
-        return reduce(and_, (test for known, test in tests if known is not None), F.lit(True))
-
-    return reduce(or_, map(fits, damaged), F.lit(False))
-
-
-def damage_report(spark: SparkSession, damaged: list[DamagedFile], dataset: str) -> DataFrame:
-    """Rows for the table `damaged_files`. `dataset` stands in where a file's folder names none."""
-    rows = [
-        {"path": file.path, "dataset": file.partition("kind") or dataset, "reason": file.reason} for file in damaged
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("symbol", F.lit(None).cast("string"))
-
-
-def despite_damage(lake: Lake, table: Table, work: Callable[[DataFrame, list[DamagedFile]], T]) -> T:
-    """Run `work` on a scan of the table's sound files, telling it about the others.
+    if not folders:
+        return Damage(lake, table, {})
+    present, home = _existing(lake, table, folders), lake.folder.path(f"tables/{table.name}")
+    new = untallied(lake, table, present)
+    figures = F.max("size").alias("size"), F.sum("row_count").alias("row_count")
+    files = stored_tallies(lake, table, folders).groupBy("file").agg(*figures)
+    listed, reason = empty_frame(lake.spark, "file string, length bigint"), F.when(F.col("length").isNull(), LOST)
+    if present:
+        listing = lake.spark.read.load([f"{home}/{folder}" for folder in present], "binaryFile")
+        listed = listing.select(name_in(table, "path"), "length")
+    if new:
+        files = union_evolving(files, _promised(table, lake.scan_entries(table, new, ignoreCorruptFiles="true")))
+    files, reason = files.join(listed, "file", "left"), reason.when(F.col("length") != F.col("size"), RESIZED)
+    if opened := present if thorough else new:
+        files = files.join(_decoded(table, lake.scan_entries(table, opened, ignoreCorruptFiles="true")), "file", "left")
+        was_opened = F.lit(thorough) | F.col("size").isNull()
+        reason = reason.when(was_opened & ~is_true(F.col("decoded") == F.col("row_count")), UNREADABLE)
+    gone = {f"{folder}/": LOST for folder in set(untallied(lake, table, folders)) - set(new)}
+    return Damage(lake, table, dict(files.select("file", reason).dropna().collect()) | gone)
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a Spark job failed because it could not read a file."""
+    return isinstance(error, PySparkException | Py4JJavaError) and "FAILED_READ_FILE" in str(error)
+
+
+def despite_damage(lake: Lake, table: Table, folders: list[str], work: Callable[[Damage], T]) -> T:
+    """Run `work`, telling it the damage in some folders.
 
     Damage deep inside a file is only looked for once `work` has run into it.
     """
-
-    def attempt(thorough: bool) -> T:
-        sound, damaged = inspect_table(lake, table, thorough=thorough)
-        return work(lake.scan_entries(table, sound) if damaged else lake.scan(table), damaged)
-
     try:
-        return attempt(thorough=False)
-    except (PySparkException, Py4JJavaError) as error:
-        if "FAILED_READ_FILE" not in str(error):
+        return work(find_damage(lake, table, folders, thorough=False))
+    except Exception as error:
+        if not is_read_failure(error):
             raise
-    return attempt(thorough=True)
+    return work(find_damage(lake, table, folders, thorough=True))

@@ -14,7 +14,7 @@ import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,14 +23,20 @@ from pyspark.sql import functions as F
 from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
 from marketlake.session import checkpoint, concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
-from marketlake.sources.tables import Table
+from marketlake.sources.tables import FEEDS, Table
 
 # A stream takes about this much of its backlog in one increment.
 INCREMENT_BYTES = 4 << 30
 
+# The column that says which folder a stored row lies in.
+FOLDER = "lake_folder"
+
 # Matches one level of partition folders.
 _PARTITION = "/*=*"
 
+# Spark's name for the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # CSV that reads back exactly: padding and line breaks stay, and "" is empty text, not null.
 _CSV = {
     "header": "true",
@@ -60,21 +66,12 @@ class Lake:
         data_dir: folder of landed input, one `<table>.parquet` file or folder each. Never written.
         lake_dir: folder of the tables that jobs publish. Left out, the job gets a new one inside
             the session's shared folder, which makes it a trial run.
-        start_empty: ignore the landed copies of stored tables when merging into them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        lake_dir: str | None = None,
-        *,
-        start_empty: bool = False,
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> None:
         self.spark = prepare(spark)
         self.data_dir = data_dir
         self.folder = Folder(spark, lake_dir or fresh_folder(spark, "lake"))
-        self._start_empty = start_empty
         self._lock = threading.RLock()
         self._scans: dict[Table, DataFrame] = {}
         newest = max(self.folder.glob("current/*.json"), default=None)
@@ -100,8 +97,30 @@ class Lake:
                 self._scans[table] = self._open(table)
             return self._scans[table]
 
+    def inbox(self, feed: Table) -> str:
+        """A second folder in which a feed's files may land, for clients that cannot write to the data folder."""
+        return self.folder.path(f"inbox/{feed.name}")
+
+    def landed_paths(self, table: Table) -> list[str]:
+        """Where a table's landed files are."""
+        has_inbox = table in FEEDS and self.folder.exists(f"inbox/{table.name}")
+        return [f"{self.data_dir}/{table.name}.parquet", *[self.inbox(table)] * has_inbox]
+
+    def read_landed(self, table: Table) -> DataFrame:
+        """A table's landed rows, even if a job has published its own."""
+        reader = self.spark.read.schema(table.schema)
+        return union_evolving(*map(reader.parquet, self.landed_paths(table)))
+
+    def read_folders(self, table: Table, folders: list[str], *, located: bool = False) -> DataFrame:
+        """The rows of some of a table's folders. If they are `located`, each has its own as FOLDER."""
+        rows, levels = self.scan_entries(table, folders), ["write", *table.partitions]
+        if located:
+            names = (F.concat(F.lit(f"{level}="), F.coalesce(level, F.lit(_NULL_PARTITION))) for level in levels)
+            rows = rows.withColumn(FOLDER, F.concat_ws("/", *names))
+        return rows.drop(*levels)
+
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """A landed table as a stream of its files: `max_files` in one increment, or else INCREMENT_BYTES."""
+        """A table of the data folder as a stream of files: `max_files` in one increment, or else INCREMENT_BYTES."""
         limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": INCREMENT_BYTES}
         reader = self.spark.readStream.schema(table.schema).options(**limit)
         # A file stream refuses a path to a single file but accepts a pattern that matches it.
@@ -127,28 +146,35 @@ class Lake:
         stored, folders = self._touched_by(table, touching)
         return self._write(table, rebuild(stored), folders)
 
-    def stage_upsert(self, table: Table, incoming: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> Staged:
+    def stage_upsert(
+        self, table: Table, incoming: DataFrame, clean: Callable[[DataFrame], DataFrame], *, whole: bool = False
+    ) -> Staged:
         """Keep the newest arrival for each value of `table.order`, among `incoming` and `clean(stored)`.
 
-        Only the touched partitions are rewritten. Versions meet in the shuffle that lays out the
-        files, so stored rows are shuffled and sorted once.
+        The touched partitions are rewritten, or else the `whole` table. Versions meet in the shuffle that
+        lays out the files, so stored rows are shuffled and sorted once.
         """
         newest = keep_latest(union_evolving(empty_frame(self.spark, table.schema), incoming), table.order)
-        if self.is_published(table):
+        if self.is_published(table) and not whole:
             # These rows first name the partitions and then fill them, and should be parsed once.
             newest = checkpoint(newest)
-        stored, folders = self._touched_by(table, newest)
+        stored, folders = self._touched_by(table, None if whole else newest)
         return self._write(table, union_evolving(clean(stored), newest), folders, newest_only=True)
 
-    def stage_compaction(self, table: Table, most: int) -> Staged | None:
-        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any."""
+    def stage_compaction(self, table: Table, most: int, *, newest_only: bool = False) -> Staged | None:
+        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any.
+
+        With `newest_only`, only the newest arrival for each value of `table.order` is kept.
+        """
         counts = Counter(folder.partition("/")[2] for folder in self.folders(table))
         folders = self.folders(table, {partition for partition, count in counts.items() if count > most})
-        return self.stage_instead_of(table, folders, folders) if folders else None
+        if not folders:
+            return None
+        return self._write(table, self.read_folders(table, folders), folders, newest_only=newest_only)
 
-    def stage_instead_of(self, table: Table, folders: list[str], kept: list[str]) -> Staged:
-        """Replace some of a table's folders by the rows of the folders or files in `kept`."""
-        return self._write(table, self._load(table, kept).drop(*table.partitions), folders)
+    def stage_instead_of(self, table: Table, folders: list[str], rows: DataFrame) -> Staged:
+        """Write `rows` in place of some of a table's folders."""
+        return self._write(table, rows, folders)
 
     def stage_merge(
         self, table: Table, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -158,7 +184,7 @@ class Lake:
 
     def read_staged(self, change: Staged) -> DataFrame:
         """The rows that a change wrote, for deriving a table that is published along with it."""
-        return self._load(change.table, change.added).drop(*change.table.partitions)
+        return self.read_folders(change.table, change.added)
 
     def publish(self, *changes: Staged) -> None:
         """Make all the staged changes visible at once."""
@@ -176,9 +202,10 @@ class Lake:
                 self.folder.write_text(f"current/{version:08d}.json", pointer)
                 self._version, self._tables = version, tables
 
-    def publish_together(self, *stagers: Callable[[], Staged]) -> None:
-        """Stage several tables side by side, then publish all of them or none."""
-        self.publish(*concurrently(self.spark, *stagers))
+    def publish_together(self, *stagers: Callable[[], Staged | list[Staged]]) -> None:
+        """Stage several changes side by side, then publish all of them or none."""
+        staged = concurrently(self.spark, *stagers)
+        self.publish(*(change for some in staged for change in ([some] if isinstance(some, Staged) else some)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table, and return them as read back."""
@@ -204,13 +231,23 @@ class Lake:
         """The table's current columns, which may be more than were declared."""
         return self._tables.get(table.name, {}).get("schema", table.schema)
 
-    def folders(self, table: Table, partitions: set[str] | None = None) -> list[str]:
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The current folders of a table or of some partitions, such as `write=<id>/shard=A`."""
         folders = self._tables.get(table.name, {}).get("folders", [])
         if partitions is None:
             return folders
         return [folder for folder in folders if folder.partition("/")[2] in partitions]
 
+    def folders_where(self, table: Table, level: str, values: Collection[str]) -> list[str]:
+        """The current folders of a table that have one of these values at one partition level."""
+        return [folder for folder in self.folders(table) if levels_of(folder)[level] in values]
+
+    @staticmethod
+    def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall into each partition: a short list, bounded by shards times months."""
+        counts = rows.groupBy(*table.partition_values().values()).count().collect()
+        return {"/".join(map("{}={}".format, table.partitions, values)): count for *values, count in counts}
+
     def scan_entries(self, table: Table, entries: list[str], **options: str) -> DataFrame:
         """The rows of some of a table's folders or files, with their partition columns and `write` id."""
         schema = ", ".join([self.schema(table), *(f"{name} string" for name in (*table.partitions, "write"))])
@@ -220,34 +257,23 @@ class Lake:
         reader = self.spark.read.options(basePath=home, **_READ_OPTIONS[table.file_format], **options)
         return reader.load([f"{home}/{entry}" for entry in entries], table.file_format, schema)
 
-    def _touched_by(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The stored rows that a merge of `rows` must rewrite, and exactly the folders that they come from."""
+    def _touched_by(self, table: Table, rows: DataFrame | None) -> tuple[DataFrame, list[str]]:
+        """The stored rows that a merge of `rows` must rewrite, or all, and exactly the folders that they come from."""
         with self._lock:
-            if not (table.partitions and self.is_published(table)):
+            if rows is None or not (table.partitions and self.is_published(table)):
                 return self.read(table), self.folders(table)
-        folders = self.folders(table, self._partitions_of(table, rows))
-        return self._load(table, folders).drop(*table.partitions), folders
-
-    @staticmethod
-    def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-        """The partition folders of `rows`: a short list, bounded by shards times months."""
-        values = [value.alias(name) for name, value in table.partition_values().items()]
-        return {
-            "/".join(f"{name}={value}" for name, value in partition.asDict().items())
-            for partition in rows.select(*values).distinct().collect()
-        }
+        folders = self.folders(table, self.rows_per_partition(table, rows))
+        return self.read_folders(table, folders), folders
 
     def _open(self, table: Table) -> DataFrame:
-        if self.is_published(table) or self._start_empty or not table.landed:
-            return self._load(table, self.folders(table))
-        landed = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-        return landed.withColumns(table.partition_values())
-
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.scan_entries(table, folders).drop("write")
+        if self.is_published(table) or not table.landed:
+            return self.scan_entries(table, self.folders(table)).drop("write")
+        return self.read_landed(table).withColumns(table.partition_values())
 
     def _write(self, table: Table, rows: DataFrame, replaced: list[str], *, newest_only: bool = False) -> Staged:
-        rows = empty_frame(self.spark, table.schema).unionByName(rows, allowMissingColumns=True)
+        # Columns that were added to the table stay as long as any folder does that may have them.
+        columns = table.schema if set(replaced) >= set(self.folders(table)) else self.schema(table)
+        rows = empty_frame(self.spark, columns).unionByName(rows, allowMissingColumns=True)
         schema = rows.schema.toNullable().toDDL()
         rows = rows.withColumns(table.partition_values())
         if table.order:
@@ -266,6 +292,16 @@ class Lake:
         return Staged(table, schema, [folder.removeprefix(home) for folder in written], replaced)
 
 
+def write_of(folder: str) -> str:
+    """The write that a table's folder belongs to, as `write=<id>`."""
+    return folder.partition("/")[0]
+
+
+def levels_of(entry: str) -> dict[str, str]:
+    """The value of each level in the name of a table's folder or file."""
+    return dict(level.split("=", 1) for level in entry.split("/") if "=" in level)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan that uses it."""
     return spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS empty) LIMIT 0")

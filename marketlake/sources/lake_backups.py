@@ -11,8 +11,10 @@ The newest manifest is the mark. It appears together with its data, by renaming
 
 import json
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +24,24 @@ from marketlake.operators.merge import union_evolving
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.folders import Folder
-from marketlake.sources.lake import Lake, Staged, empty_frame
+from marketlake.sources.lake import FOLDER, Lake, Staged, empty_frame
 from marketlake.sources.tables import Table
 
 _MANIFEST = "manifest.json"
-_ORIGIN = "lake_folder"
 
-# Spark's name for the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+class Landed(NamedTuple):
+    """The `rows` of a table that the lake still reads from its data folder, and a `version` that changes with them."""
 
-def _copy_folders(lake: Lake, table: Table, folders: list[str], target: str) -> None:
-    levels = ["write", *table.partitions]
-    names = (F.concat(F.lit(f"{level}="), F.coalesce(level, F.lit(_NULL_PARTITION))) for level in levels)
-    rows = lake.scan_entries(table, folders).withColumn(_ORIGIN, F.concat_ws("/", *names)).drop(*levels)
+    rows: DataFrame
+    version: str
+
+
+def _copy_folders(lake: Lake, table: Table, folders: list[str], landed: Landed | None, target: str) -> None:
+    if landed:
+        rows = landed.rows.withColumn(FOLDER, F.lit(landed.version))
+    else:
+        rows = lake.read_folders(table, folders, located=True)
     rows.write.parquet(f"{target}/{table.name}", compression="zstd")
 
 
@@ -52,26 +58,29 @@ class LakeBackups:
     def _manifest(self, run: str) -> dict[str, dict]:
         return json.loads(self._folder.read_text(f"{run}/{_MANIFEST}"))
 
-    def back_up(self, lake: Lake, as_of: datetime) -> int:
+    def back_up(self, lake: Lake, as_of: datetime, landed: Mapping[Table, Landed]) -> int:
         """Copy what changed since the last backup, and return the number of the backup that holds the lake.
 
         A change to the ledger alone waits for the next backup, since logging a backup is such a change.
+        Tallies are left out, as they describe files that a restored lake does not have.
         """
         runs = self._runs()
         last = max(runs, default=0)
         before = self._manifest(runs[last]) if last else {}
         run = f"lake/{date_parts(as_of)}/{last + 1:06d}"
         manifest, changes = {}, {}
-        for table in filter(lake.is_published, tables.BY_NAME.values()):
+        for table in {*filter(lake.is_published, tables.BY_NAME.values()), *landed} - {tables.SERIES_TALLIES}:
             known = before.get(table.name, {}).get("folders", {})
-            holders = {folder: known.get(folder, run) for folder in lake.folders(table)}
+            folders = [landed[table].version] if table in landed else lake.folders(table)
+            holders = {folder: known.get(folder, run) for folder in folders}
             manifest[table.name] = {"schema": lake.schema(table), "folders": holders}
             changes[table] = [folder for folder in holders if folder not in known]
         changed = {name for name, entry in manifest.items() if entry != before.get(name)}
         if last and changed <= {tables.TASK_EVENTS.name}:
             return last
         with self._folder.write_staged(run) as staging:
-            copies = (partial(_copy_folders, lake, table, new, staging) for table, new in changes.items() if new)
+            copy = partial(_copy_folders, lake)
+            copies = (partial(copy, table, new, landed.get(table), staging) for table, new in changes.items() if new)
             describe = partial(Folder(self._spark, staging).write_text, _MANIFEST, json.dumps(manifest))
             concurrently(self._spark, *copies, describe)
         return last + 1
@@ -94,9 +103,9 @@ class LakeBackups:
         folders = defaultdict(list)
         for folder, run in holders.items():
             folders[run].append(folder)
-        reader = self._spark.read.schema(f"{schema}, {_ORIGIN} string")
+        reader = self._spark.read.schema(f"{schema}, {FOLDER} string")
         parts = (
-            reader.parquet(self._folder.path(f"{run}/{name}")).where(F.col(_ORIGIN).isin(live)).drop(_ORIGIN)
+            reader.parquet(self._folder.path(f"{run}/{name}")).where(F.col(FOLDER).isin(live)).drop(FOLDER)
             for run, live in folders.items()
         )
         return union_evolving(empty_frame(self._spark, schema), *parts)

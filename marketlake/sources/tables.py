@@ -49,6 +49,10 @@ def _by_year(moment: str) -> Partitioning:
     return {"yyyy": lambda: F.date_format(moment, "yyyy")}
 
 
+def _by_dataset() -> Partitioning:
+    return {"kind": lambda: F.col("dataset")}
+
+
 def _quarantine_of(feed: Table, name: str) -> Table:
     return Table(name, f"{feed.schema}, reason string", _by_month("fetched_at"))
 
@@ -181,7 +185,7 @@ NEWS_LINKS = Table(
 NEWS_LISTS = Table("news_lists", "symbol string, id string", _by_shard(), ("symbol", "id"), "csv")
 FX_BARS = Table(
     "fx_bars",
-    f"currency string, bar_date date, {_OHLC}, {_ORIGIN}",
+    f"currency string, bar_date date, {_OHLC}, {_ORIGIN}, known_high double, known_low double",
     _by_year("bar_date"),
     ("currency", "bar_date"),
 )
@@ -219,10 +223,39 @@ NIGHTLY_PLAN = Table(
     "nightly_plan",
     "symbol string, dataset string, refreshed boolean, last_update timestamp, next_update timestamp, as_of timestamp",
 )
-MERGED_FETCHES = Table(
-    "merged_fetches",
-    "dataset string, symbol string, batch_id bigint, row_count bigint, last_seq bigint, fetched_at timestamp",
-    {"kind": lambda: F.col("dataset")},
+
+# What lets a refresh do only the work that is new.
+
+FEED_FILES = Table("feed_files", "feed string, file string, size bigint, modified_at timestamp, intake bigint")
+FETCH_PARTS = Table(
+    "fetch_parts",
+    "dataset string, symbol string, batch_id bigint, word bigint, file string, bits bigint, "
+    "fetched_at timestamp, intake bigint",
+    _by_dataset(),
+)
+FEED_PROGRESS = Table(
+    "feed_progress",
+    "symbol string, dataset string, rows_landed bigint, last_update timestamp, "
+    "latest struct<batch_id: bigint, row_count: bigint>, waiting_since bigint",
+    _by_dataset(),
+)
+DAILY_CONFIRMATIONS = Table(
+    "daily_confirmations",
+    f"symbol string, bar_date date, digest bigint, {_ORIGIN}",
+    _by_year("bar_date"),
+    DAILY_BARS.order,
+)
+MINUTE_CONFIRMATIONS = Table(
+    "minute_confirmations",
+    f"symbol string, ts timestamp, digest bigint, {_ORIGIN}",
+    _by_month("ts"),
+    MINUTE_BARS.order,
+)
+SERIES_TALLIES = Table(
+    "series_tallies",
+    "table_name string, file string, size bigint, dataset string, symbol string, row_count bigint, "
+    "first_day timestamp, last_day timestamp, last_batch bigint",
+    {"source": lambda: F.concat_ws("-", "table_name", F.regexp_extract("file", "^write=([^/]+)", 1))},
 )
 
 # Tables kept current by streams.

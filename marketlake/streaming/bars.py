@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from marketlake.operators.joins import restrict_to_worklist, within_span_of
 from marketlake.operators.merge import ARRIVAL, keep_latest, replace_rows, upsert
 from marketlake.operators.resample import bucket_start, ohlcv
 from marketlake.plans.bars.refresh import merge_daily_feed, merge_minute_feed
+from marketlake.plans.bars.upserts import BAR_STORES, BarStore
 from marketlake.plans.currencies.series import merge_fx_feed
 from marketlake.plans.steps import stage_replacements
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import update_tallies
 from marketlake.streaming.increments import consume
 
 
@@ -42,33 +45,28 @@ def _merge_fetch_parts(lake: Lake, merges: Mapping[str, Callable[[Lake, DataFram
         *(partial(merge, lake, _of_dataset(feed, dataset)) for dataset, merge in merges.items()),
         lambda: lake.publish(lake.stage_merge(tables.FETCH_ENDS, ends, partial(upsert, keys=[*fetch, "seq"]))),
     )
+    update_tallies(lake, merges)
 
 
 def stream_upsert_bars(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    *,
-    max_files: int | None = None,
-    start_empty: bool = False,
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, max_files: int | None = None
 ) -> DataFrame:
     """Keep the daily and minute bar tables current from a stream of fetches.
 
     A correction of any age replaces the stored bar, and a late older fetch never overwrites a
-    newer one. A new lake begins with the bars in the data folder, as in the batch refreshes, unless
-    `start_empty` leaves them out of that lake for good. Returns both tables as one.
+    newer one. A new lake begins with the bars in the data folder, as in the batch refreshes. Returns
+    both tables as one, each bar with the newest fetch that brought it.
     """
-    lake = Lake(spark, data_dir, lake_dir, start_empty=start_empty)
+    lake = Lake(spark, data_dir, lake_dir)
     merges = {HISTORY: merge_daily_feed, MINUTE_HISTORY: merge_minute_feed}
     stream = _of_dataset(lake.stream(tables.BAR_FEED, max_files), *merges)
     consume(lake, "upsert_bars", stream, partial(_merge_fetch_parts, lake, merges))
 
-    def listed(table: tables.Table, dataset: str, time_key: str) -> DataFrame:
-        moment = F.col(time_key).cast("timestamp").alias("ts")
-        return lake.read(table).select("symbol", F.lit(dataset).alias("dataset"), moment, "batch_id", *OHLCV)
+    def listed(dataset: str, store: BarStore) -> DataFrame:
+        bars, moment = store.with_origins(lake, lake.read(store.bars)), F.col(store.bars.order[1]).cast("timestamp")
+        return bars.select("symbol", F.lit(dataset).alias("dataset"), moment.alias("ts"), "batch_id", *OHLCV)
 
-    daily = listed(tables.DAILY_BARS, HISTORY, "bar_date")
-    return daily.union(listed(tables.MINUTE_BARS, MINUTE_HISTORY, "ts"))
+    return DataFrame.union(*starmap(listed, BAR_STORES.items()))
 
 
 def stream_five_minute_bars(
