@@ -17,6 +17,7 @@ ANNUAL_SHEETS = "annual_balance_sheets"
 
 BAR_DATASETS = (HISTORY, MINUTE_HISTORY, CURRENCY)
 STATEMENT_KINDS = (BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT)
+SERIES_DATASETS = (HISTORY, MINUTE_HISTORY, *STATEMENT_KINDS, RECOMMENDATIONS)
 ALL_DATASETS = (*BAR_DATASETS, *STATEMENT_KINDS, INFO, RECOMMENDATIONS, NEWS)
 
 

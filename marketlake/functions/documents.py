@@ -1,65 +1,77 @@
-"""Validating and reading free-form JSON payloads as Spark variants."""
+"""Validating free-form JSON payloads, and reading values from them.
 
+The JVM's variant parser comes first. It limits depth and the length of keys, strings and numbers, so
+whatever it refuses gets a second hearing in Python, which has no limits. Only those payloads go there.
+"""
+
+from collections.abc import Sequence
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from marketlake.functions.columns import ColumnOrName, as_column, with_computed
+from marketlake.functions.columns import with_computed
+from marketlake.functions.numbers import finite_or_null
+from marketlake.functions.plain_json import encodable, load
+from marketlake.session import ship_with_tasks
 
-# From the previous match on: whole strings and other tokens (group 1), then a bare NaN or Infinity.
-_UP_TO_NON_FINITE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?!I))*+)(?:NaN|-?Infinity)'
+ship_with_tasks(__name__)
 
-# One bracket, or everything up to the next one outside a string.
-_BRACKET_OR_REST = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++'
+_VALUE = pa.struct({"text": pa.string(), "number": pa.float64()})
 
-# The variant parser refuses JSON that is nested a little deeper than this.
-_PARSER_DEPTH = 990
-READABLE_LEVELS = 2
 
+def _variant_value(path: str) -> Column:
+    value = F.try_variant_get("_enclosed", f"$[0].{path}", "variant")
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", value.cast("string"))
+    number = F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.cast("double"))
+    return F.when(value.isNotNull(), F.struct(text.alias("text"), number.alias("number"))).alias(path)
 
-def _with_checksum(opening: str, text: Column, middle: str, closing: str) -> Column:
-    return F.concat(F.lit(opening), text, F.lit(middle), F.xxhash64("payload").cast("string"), F.lit(closing))
 
+def _plain_value(value: object, path: str) -> dict[str, object] | None:
+    for key in path.split("."):
+        members = dict(value) if isinstance(value, tuple) else {}
+        if key not in members:
+            return None
+        value = members[key]
+    if isinstance(value, str):
+        return {"text": encodable(value)}
+    return {"number": float(value)} if isinstance(value, Decimal | float) else {}
 
-def _within_parser_depth(text: Column) -> Column:
-    """JSON text that the variant parser can take: as it is, or else only its top levels if it is valid.
 
-    That parser is recursive. `from_json` is not where it skips a value, so it can check any depth.
-    """
-    brackets = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(bracket))) for bracket in "[{")
-    strict = {"maxNestingDepth": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    skipped = F.from_json(_with_checksum('{"value":', text, ',"checksum":', "}"), "checksum bigint", strict)
+def _read_in_python(payload: Column, paths: Sequence[str], allow_non_finite: bool) -> Column:
+    document_type = pa.struct({"$": pa.bool_(), **dict.fromkeys(paths, _VALUE)})
+
+    def read(content: bytes) -> dict[str, object] | None:
+        try:
+            whole = load(content.decode(errors="replace"), allow_non_finite=allow_non_finite)
+        except ValueError:
+            return None
+        return {"$": True, **{path: _plain_value(whole, path) for path in paths}}
 
-    def keep_if_shallow(seen: Column, piece: Column) -> Column:
-        level = seen["level"] - piece.isin("]", "}").cast("int")
-        kept = F.when(level <= READABLE_LEVELS, F.concat(seen["kept"], piece)).otherwise(seen["kept"])
-        return F.struct((level + piece.isin("[", "{").cast("int")).alias("level"), kept.alias("kept"))
+    @F.arrow_udf(from_arrow_type(document_type))
+    def read_refused(payloads: pa.Array) -> pa.Array:
+        return pa.array([read(content) if content else None for content in payloads.to_pylist()], document_type)
 
-    nothing = F.struct(F.lit(0).alias("level"), F.lit("").alias("kept"))
-    top = F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), nothing, keep_if_shallow)["kept"]
-    return F.when(brackets < _PARSER_DEPTH, text).when(skipped["checksum"] == F.xxhash64("payload"), top)
+    return read_refused(payload.cast("binary"))
 
 
-def with_document(rows: DataFrame, *, allow_non_finite: bool = False) -> DataFrame:
-    """Add `document`: the parsed `payload`, or null unless the whole payload is one JSON value.
+def with_document(rows: DataFrame, *paths: str, allow_non_finite: bool = False) -> DataFrame:
+    """Add `document`: what `payload` has at some dotted paths, or null unless it is one JSON value as a whole.
 
     Spark's parser stops after the first value and ignores the rest. So the payload is parsed
     inside a list that ends with its own checksum, which is reached only if nothing lies between.
-    With `allow_non_finite`, bare `NaN` and `Infinity` are read as null. A payload may be nested to
-    any depth; `document` serves paths of up to READABLE_LEVELS keys.
+    With `allow_non_finite`, bare `NaN` and `Infinity` are values too.
     """
-    payload = F.col("payload")
-
-    def parse_enclosed(text: Column) -> Column:
-        return F.try_parse_json(_with_checksum("[", _within_parser_depth(text), ",", "]"))
-
-    enclosed = parse_enclosed(payload)
-    if allow_non_finite:
-        finite_only = F.regexp_replace(payload, _UP_TO_NON_FINITE, "$1 null ")
-        enclosed = F.coalesce(enclosed, parse_enclosed(finite_only))
-    is_whole = F.try_variant_get("_enclosed", "$[1]", "bigint") == F.xxhash64(payload)
-    document = F.when(is_whole, F.try_variant_get("_enclosed", "$[0]", "variant"))
-    parsed = with_computed(rows, "_enclosed", enclosed)
-    return with_computed(parsed, "document", document).drop("_enclosed")
+    checksum = F.xxhash64("payload")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), checksum.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("_enclosed", "$[1]", "bigint") == checksum
+    values = F.struct(F.lit(True).alias("$"), *map(_variant_value, paths))
+    parsed = with_computed(with_computed(rows, "_enclosed", enclosed), "_parsed", F.when(is_whole, values))
+    second_hearing = _read_in_python(F.when(F.isnull("_parsed"), F.col("payload")), paths, allow_non_finite)
+    return with_computed(parsed, "document", F.coalesce("_parsed", second_hearing)).drop("_enclosed", "_parsed")
 
 
 def is_object() -> Column:
@@ -72,12 +84,16 @@ def is_filled_object() -> Column:
     return F.col("document").isNotNull() & F.col("payload").rlike(r'^\s*\{\s*"')
 
 
-def has_key(path: str, document: ColumnOrName = "document") -> Column:
-    """Whether the dotted path exists, even with a JSON null as its value."""
-    return F.try_variant_get(as_column(document), f"$.{path}", "variant").isNotNull()
+def has_key(path: str) -> Column:
+    """Whether one of the document's paths exists, even with a JSON null as its value."""
+    return F.col("document")[path].isNotNull()
+
+
+def string_at(path: str) -> Column:
+    """The decoded string at one of the document's paths; null if it is absent or of another type."""
+    return F.col("document")[path]["text"]
 
 
-def string_at(path: str, document: ColumnOrName = "document") -> Column:
-    """The decoded string at a dotted path; null if it is absent or of another type."""
-    value = F.try_variant_get(as_column(document), f"$.{path}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def number_at(path: str) -> Column:
+    """The finite number at one of the document's paths; null if it is absent or anything else."""
+    return finite_or_null(F.col("document")[path]["number"])

@@ -4,8 +4,6 @@ This runs in Python, on Arrow batches, because the later of two colliding paths
 Spark's variant type does not keep the order of keys.
 """
 
-import json
-import re
 from collections.abc import Collection, Iterator
 from decimal import Decimal
 
@@ -13,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.functions.plain_json import encodable, load
 from marketlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,33 +31,14 @@ PRUNED_PATHS = frozenset(
     }
 )
 
-_TYPE_NAMES = {str: "string", bool: "boolean", int: "number", float: "number"}
+_TYPE_NAMES = {str: "string", bool: "boolean", Decimal: "number", float: "number"}
 
-_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:"\[\]{}]+')
-
-Leaf = str | bool | int | float
-
-
-def _load(payload: str) -> object:
-    """Valid JSON of any depth. Objects are tuples of pairs, which keeps their order and any repeated keys."""
-    try:
-        return json.loads(payload, object_pairs_hook=tuple)
-    except RecursionError:
-        unclosed = [[]]
-    for token in _TOKEN.findall(payload):
-        if token in ("[", "{"):
-            unclosed.append([])
-        elif token in ("]", "}"):
-            members = unclosed.pop()
-            unclosed[-1].append(members if token == "]" else tuple(zip(members[::2], members[1::2], strict=True)))
-        else:
-            unclosed[-1].append(json.loads(token))
-    return unclosed[0][0]
+Leaf = str | bool | Decimal | float
 
 
 def _leaves(payload: str, pruned: Collection[str] = ()) -> Iterator[tuple[str, Leaf]]:
     """The paths and values of the payload's `content`, last in the text first."""
-    pending = list(dict(_load(payload))["content"])
+    pending = list(dict(load(payload))["content"])
     while pending:
         path, value = pending.pop()
         if value is None or value == "" or path in pruned:
@@ -68,20 +48,15 @@ def _leaves(payload: str, pruned: Collection[str] = ()) -> Iterator[tuple[str, L
         elif isinstance(value, list):
             pending.extend((f"{path}_0", child) for child in value[:1])
         else:
-            yield _encodable(path), value
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+            yield encodable(path), value
 
 
 def _as_text(value: Leaf) -> str:
     if isinstance(value, str):
-        return _encodable(value)
+        return encodable(value)
     if isinstance(value, float):
         return format(Decimal(repr(value)).normalize(), "f")
-    return str(value).lower()
+    return str(value).lower() if isinstance(value, bool) else str(value or 0)
 
 
 def _flatten_batch(payloads: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from marketlake.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, floor
 from marketlake.operators.joins import join_lookup
 
 
-def _gaps_in(slots: Column) -> Column:
+def gaps_in(slots: Column) -> Column:
     """The first and last number of each stretch that a sorted list of numbers skips."""
 
     def between(this: Column, following: Column) -> Column:
@@ -66,7 +66,7 @@ def missing_timestamps(days: DataFrame) -> DataFrame:
     first, last = F.col("gap_first"), F.col("gap_last")
     return (
         _grid_days(days)
-        .select("symbol", "first_ts", F.inline(_gaps_in(F.col("slots"))))
+        .select("symbol", "first_ts", F.inline(gaps_in(F.col("slots"))))
         .select(
             "symbol",
             _slot_time(first).alias("gap_start"),
@@ -87,7 +87,7 @@ def first_gaps(days: DataFrame, shown: int = 5) -> DataFrame:
     missing = F.element_at(slots, -1) - slots[0] + 1 - F.size(slots)
     days_with_gaps = F.count_if(missing > 0).over(Window.partitionBy("symbol").orderBy("day"))
     is_early = (missing > 0) & (F.col("days_with_gaps") <= shown)
-    candidates = F.when(is_early, F.flatten(F.transform(F.slice(_gaps_in(slots), 1, shown), earliest_slots)))
+    candidates = F.when(is_early, F.flatten(F.transform(F.slice(gaps_in(slots), 1, shown), earliest_slots)))
     earliest = F.slice(F.sort_array(F.flatten(F.collect_list(candidates))), 1, shown)
     return (
         _grid_days(days)
@@ -105,7 +105,7 @@ def gaps_within_sessions(zoned_bars: DataFrame) -> DataFrame:
         zoned_bars.where(F.col("ts").isNotNull())
         .groupBy("symbol", local_date("ts").alias("session_date"))
         .agg(F.sort_array(F.collect_set(minute)).alias("minutes"))
-        .select("symbol", "session_date", F.inline(_gaps_in(F.col("minutes"))))
+        .select("symbol", "session_date", F.inline(gaps_in(F.col("minutes"))))
         .select(
             "symbol",
             "session_date",
@@ -116,9 +116,8 @@ def gaps_within_sessions(zoned_bars: DataFrame) -> DataFrame:
     )
 
 
-def first_session_gaps(zoned_bars: DataFrame, shown: int = 5) -> DataFrame:
-    """Like `first_gaps`, but counting only the minutes that are missing inside trading days."""
-    gaps = gaps_within_sessions(zoned_bars)
+def first_session_gaps(days: DataFrame, gaps: DataFrame, shown: int = 5) -> DataFrame:
+    """Like `first_gaps`, but counting only the minutes of the listed stretches, such as `gaps_within_sessions`."""
     totals = gaps.groupBy("symbol").agg(F.sum("missing_minutes").alias("missing_count"))
     # Spark applies the rank limit before the shuffle too, so a symbol's group stays short.
     place = F.row_number().over(Window.partitionBy("symbol").orderBy("gap_start"))
@@ -129,7 +128,7 @@ def first_session_gaps(zoned_bars: DataFrame, shown: int = 5) -> DataFrame:
         .groupBy("symbol")
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list(minutes))), 1, shown).alias("first_missing"))
     )
-    timed_symbols = zoned_bars.where(F.col("ts").isNotNull()).select("symbol").distinct()
+    timed_symbols = days.where(F.col("day").isNotNull()).select("symbol").distinct()
     return timed_symbols.join(totals.join(earliest, "symbol"), "symbol", "left").select(
         "symbol",
         F.coalesce("missing_count", F.lit(0)).alias("missing_count"),

@@ -20,14 +20,14 @@ NO_DOCUMENT_TEXT = "未找到该股票 %s 的公司描述。"
 TRACKED_KEYS = {"long_name": "longName", "sector": "sector", "industry": "industry"}
 
 
-def parse_profiles(feed: DataFrame) -> DataFrame:
-    """Add the parsed `document`. Ratios in profiles are sometimes a bare NaN or Infinity."""
-    return with_document(feed, allow_non_finite=True)
+def parse_profiles(feed: DataFrame, *keys: str) -> DataFrame:
+    """Add the `document` of these keys. Ratios in profiles are sometimes a bare NaN or Infinity."""
+    return with_document(feed, *keys, allow_non_finite=True)
 
 
-def filled_profiles(feed: DataFrame) -> DataFrame:
-    """The feed rows that hold a profile: a JSON object with at least one key."""
-    return parse_profiles(feed).where(is_filled_object())
+def filled_profiles(feed: DataFrame, *keys: str) -> DataFrame:
+    """The rows of `parse_profiles` that hold a profile: a JSON object with at least one key."""
+    return parse_profiles(feed, *keys).where(is_filled_object())
 
 
 def inspect_profiles(feed: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def select_info_month(archive: DataFrame, year: int | None, month: int | None) -
     return archive.where((F.col("year") == int(year)) & (F.col("month") == int(month)))
 
 
-def from_newest_profile(feed: DataFrame, *values: Column) -> DataFrame:
-    """Values read from each symbol's newest profile. Only they are shuffled, not the documents."""
-    read = filled_profiles(feed).select("symbol", "batch_id", *values)
+def from_newest_profile(feed: DataFrame, key: str, *values: Column) -> DataFrame:
+    """Values read from a key of each symbol's newest profile. Only they are shuffled, not the documents."""
+    read = filled_profiles(feed, key).select("symbol", "batch_id", *values)
     return keep_latest(read, ["symbol"], ["batch_id"]).drop("batch_id")
 
 
@@ -72,6 +72,7 @@ def describe_companies(symbols: DataFrame, feed: DataFrame) -> DataFrame:
     """Each symbol's business summary from its newest profile, or a message saying what is missing."""
     newest = from_newest_profile(
         feed,
+        SUMMARY_KEY,
         F.date_format("fetched_at", "yyyy-MM").alias("info_month"),
         has_key(SUMMARY_KEY).alias("has_summary"),
         string_at(SUMMARY_KEY).alias("summary"),
@@ -89,7 +90,7 @@ def describe_companies(symbols: DataFrame, feed: DataFrame) -> DataFrame:
 
 def newest_summaries(feed: DataFrame) -> DataFrame:
     """Each symbol's newest non-empty business summary, as `description`."""
-    read = with_computed(parse_profiles(feed), "description", string_at(SUMMARY_KEY))
+    read = with_computed(parse_profiles(feed, SUMMARY_KEY), "description", string_at(SUMMARY_KEY))
     written = read.where(F.col("description") != "").select("symbol", "batch_id", "description")
     return keep_latest(written, ["symbol"], ["batch_id"]).drop("batch_id")
 
@@ -98,7 +99,7 @@ def profile_versions(feed: DataFrame) -> DataFrame:
     """The periods during which a symbol's name, sector and industry stayed the same."""
     tracked = F.struct(*(string_at(key).alias(name) for name, key in TRACKED_KEYS.items()))
     documents = (
-        with_computed(parse_profiles(feed), "profile", tracked)
+        with_computed(parse_profiles(feed, *TRACKED_KEYS.values()), "profile", tracked)
         .where(any_present(f"profile.{name}" for name in TRACKED_KEYS))
         .select("symbol", "batch_id", "fetched_at", "profile")
         .distinct()

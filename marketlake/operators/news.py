@@ -24,7 +24,8 @@ def parse_articles(feed: DataFrame) -> DataFrame:
         "title": string_at("content.title"),
         "published_at": parse_utc_instant(string_at("content.pubDate")),
     }
-    return with_computed(with_document(feed), "id", content_id).withColumns(details).drop("document")
+    documents = with_document(feed, "content.id", "content.title", "content.pubDate")
+    return with_computed(documents, "id", content_id).withColumns(details).drop("document")
 
 
 def screen_articles(parsed: DataFrame) -> Screened:

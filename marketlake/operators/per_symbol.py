@@ -1,7 +1,7 @@
 """Running a user's own calculation on each symbol's daily series."""
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice, pairwise, starmap
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pandas as pd
@@ -37,8 +37,8 @@ def smoothed_close(bars: pd.DataFrame) -> float | None:
     return level
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
-    """Regroup batches that are sorted by symbol into one table per symbol."""
+def streamed_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Regroup batches that are sorted by symbol: each symbol with its own, which are read as they are asked for."""
 
     def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
@@ -48,7 +48,7 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.T
                 yield symbol, batch[start:end]
 
     for symbol, own in groupby(pieces(), key=itemgetter(0)):
-        yield symbol, pa.Table.from_batches(piece for _, piece in own)
+        yield symbol, (piece for _, piece in own)
 
 
 def calculate_per_symbol(
@@ -74,7 +74,7 @@ def calculate_per_symbol(
         return {"symbol": symbol, "bars": len(bars), **result}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = starmap(outcome, _whole_series(batches))
+        outcomes = (outcome(symbol, pa.Table.from_batches(own)) for symbol, own in streamed_series(batches))
         while some := list(islice(outcomes, _RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 

@@ -16,10 +16,15 @@ RATINGS = ("strong_buy", "buy", "hold", "sell", "strong_sell")
 RATING_KEY = ("symbol", "month")
 
 
-def clean_rating_feed(feed: DataFrame) -> Screened:
+def dated_ratings(feed: DataFrame) -> Screened:
     """Pin each row's relative period to a calendar `month`."""
     dated = with_computed(feed, "month", period_to_month("period", "fetched_at"))
-    accepted, rejected = screen(dated, feed, F.col("month").isNotNull(), "unreadable period")
+    return screen(dated, feed, F.col("month").isNotNull(), "unreadable period")
+
+
+def clean_rating_feed(feed: DataFrame) -> Screened:
+    """The `dated_ratings` in the form in which they are stored."""
+    accepted, rejected = dated_ratings(feed)
     return Screened(accepted.select(*RATING_KEY, *RATINGS, *ARRIVAL), rejected)
 
 

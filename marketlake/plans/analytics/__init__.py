@@ -15,6 +15,7 @@ from marketlake.plans.analytics.prices import (
     sector_leaders,
     symbol_correlations,
 )
+from marketlake.plans.analytics.research import daily_factor_table, sector_indices
 
 __all__ = [
     "aligned_price_panel",
@@ -23,9 +24,11 @@ __all__ = [
     "backtest_momentum",
     "classify_sectors",
     "cluster_symbols",
+    "daily_factor_table",
     "forecast_daily_range",
     "predict_next_move",
     "rolling_return_stats",
+    "sector_indices",
     "sector_leaders",
     "symbol_correlations",
 ]

@@ -69,7 +69,7 @@ def load_info_month(
         info.select_info_month(archive, year, month).withColumn("request", F.lit(name))
         for name, (year, month) in requests.items()
     ]
-    return info.parse_profiles(reduce(DataFrame.unionByName, answers)).select(
+    return info.parse_profiles(reduce(DataFrame.unionByName, answers), "longName").select(
         "request",
         *info.ARCHIVE_KEY,
         is_object().alias("readable"),

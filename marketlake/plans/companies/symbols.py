@@ -103,7 +103,8 @@ def update_sectors_from_info(spark: SparkSession, data_dir: str, lake_dir: str |
     """Set each symbol's sector to that of its newest profile, even where the profile names none."""
     lake = Lake(spark, data_dir, lake_dir)
     symbols = lake.read(tables.SYMBOLS)
-    sectors = checkpoint(from_newest_profile(lake.read(tables.INFO_FEED), string_at("sector").alias("sector")))
+    sector = string_at("sector").alias("sector")
+    sectors = checkpoint(from_newest_profile(lake.read(tables.INFO_FEED), "sector", sector))
     updated = bulk_update(symbols.withColumn("old_sector", F.col("sector")), sectors, ["symbol"])
     lake.replace(tables.SYMBOLS, updated.drop("old_sector", MATCHED))
     changed = ~F.col("sector").eqNullSafe(F.col("old_sector"))

@@ -94,9 +94,13 @@ def stale_currencies(
     return fx.stale_fx(scan_currency_registry(files), as_of)
 
 
-def prices_in_usd(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Convert every daily close to US dollars at the latest rate on or before its date."""
-    lake = Lake(spark, data_dir, lake_dir)
+def closes_in_usd(lake: Lake) -> DataFrame:
+    """Every stored daily close with its rate, and in US dollars."""
     currencies = lake.read(tables.SYMBOLS).select("symbol", "currency")
     priced = lake.read(tables.DAILY_BARS).join(currencies, "symbol", "left")
     return fx.convert_to_usd(priced, _quoted_bars(lake))
+
+
+def prices_in_usd(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Convert every daily close to US dollars at the latest rate on or before its date."""
+    return closes_in_usd(Lake(spark, data_dir, lake_dir))

@@ -102,17 +102,20 @@ def statement_restatements(spark: SparkSession, data_dir: str, lake_dir: str | N
     return restatements(reshape_statement(feed).accepted)
 
 
+def net_income_reports(lake: Lake) -> DataFrame:
+    """Every landed cell of quarterly net income."""
+    item, feed = F.lit("Net Income"), statement_feed(lake, INCOME_STATEMENT)
+    return reshape_statement(feed.where((F.col("row_label") == item) | (F.col("col_label") == item))).accepted
+
+
 def point_in_time_fundamentals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Attach to each daily bar the latest quarterly net income that was known before that day.
 
     A restatement applies only from the day after it was fetched, so a backtest cannot look ahead.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    item = F.lit("Net Income")
-    feed = statement_feed(lake, INCOME_STATEMENT)
-    reports = reshape_statement(feed.where((F.col("row_label") == item) | (F.col("col_label") == item)))
     days = lake.read(tables.DAILY_BARS).select("symbol", "bar_date")
-    return known_before_each_day(days, reports.accepted).select(
+    return known_before_each_day(days, net_income_reports(lake)).select(
         *days.columns,
         "report.period_end",
         F.col("report.value").alias("net_income"),

@@ -15,6 +15,7 @@ from marketlake.clock import now
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import FAILED, SUCCESS, successful_starts
 from marketlake.plans.run_log import run_logged
+from marketlake.plans.steps import distinct_store_files
 from marketlake.session import concurrently
 from marketlake.sources import tables
 from marketlake.sources.backups import Backups, changed_files
@@ -94,14 +95,14 @@ def full_backup(
     as_of: datetime | None = None,
     backup_dir: str | None = None,
 ) -> DataFrame:
-    """Back up every file whatever the mark says, as a new backup folder needs, and try a restore.
+    """Back up all nine datasets' files whatever the mark says, as a new backup folder needs, and try a restore.
 
     The mark stays where it is, so a drill into another folder leaves no hole in the regular backups.
     Returns per dataset how many files there are, and how many of them restore to the same bytes.
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
-    backups, files = open_backups(lake, backup_dir), changed_files(lake.read(tables.STORE_FILES), None)
+    backups, files = open_backups(lake, backup_dir), changed_files(distinct_store_files(lake), None)
     run_logged(lake, as_of, {FULL_BACKUP_TASK: partial(backups.incremental_backup, files, as_of)})
     digest = F.sha2("content", 256)
     restored = backups.restore_files(as_of).select("path", digest.alias("restored"))

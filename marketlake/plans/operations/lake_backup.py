@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from marketlake.clock import now
 from marketlake.plans import bars, companies, currencies, fundamentals, news
-from marketlake.plans.bars.upserts import BAR_STORES
+from marketlake.plans.bars.upserts import DAILY, MINUTES, BarStore
 from marketlake.plans.operations.contents import stored_contents
 from marketlake.plans.run_log import run_logged
 from marketlake.session import concurrently
 from marketlake.sources import tables
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, empty_frame
 from marketlake.sources.lake_backups import LakeBackups, Landed
 from marketlake.sources.tables import Table
 
@@ -32,19 +32,26 @@ _FEED_REFRESHES = (
 )
 
 
+def _take_over(lake: Lake, *stores: BarStore) -> None:
+    """Give bars their folders in the lake by a merge of nothing, so that later backups copy only what changes."""
+    pending = [store for store in stores if not lake.is_published(store.bars)]
+    lake.publish_together(*(partial(own.stage, lake, empty_frame(lake.spark, own.bars.schema)) for own in pending))
+
+
 def _landed_tables(lake: Lake) -> dict[Table, Landed]:
-    """The stored tables that are still read from the data folder. Bars are cleaned for the copy only."""
-    stores, found = {store.bars: store for store in BAR_STORES.values()}, {}
-    for table in filterfalse(lake.is_published, (*stores, tables.SYMBOLS, tables.SYNC_STATE)):
+    """The tables that are still read from the data folder. Minute bars are cleaned in the copy only."""
+    found = {}
+    for table in filterfalse(lake.is_published, (tables.MINUTE_BARS, tables.SYMBOLS, tables.SYNC_STATE)):
         files = lake.spark.read.load(lake.landed_paths(table), "binaryFile")
         version = f"landed={files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
-        copies = stores[table].cleaned(lake.read(table)) if table in stores else {table: lake.read(table)}
+        copies = MINUTES.cleaned(lake.read(table)) if table is MINUTES.bars else {table: lake.read(table)}
         found |= {target: Landed(rows, version) for target, rows in copies.items()}
     return found
 
 
 def copy_changes(lake: Lake, backup_dir: str, as_of: datetime) -> int:
-    """Back up every live table as far as it changed, and return the backup's number."""
+    """Back up every live table as far as it changed, and return the backup's number. No table loses a row by it."""
+    _take_over(lake, DAILY)
     return LakeBackups(lake.spark, backup_dir).back_up(lake, as_of, _landed_tables(lake))
 
 
@@ -89,6 +96,7 @@ def backup_and_restore_tables(
     """
     as_of, lake = as_of or now(), Lake(spark, data_dir, lake_dir)
     lake_dir, backup_dir = lake.folder.location, backup_dir or lake.folder.path("backup")
+    _take_over(lake, DAILY, MINUTES)
     before = _logged_backup(lake, backup_dir, as_of)
     for refresh in _FEED_REFRESHES:
         refresh(spark, data_dir, lake_dir)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import CADENCES, HISTORY, MINUTE_HISTORY, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.datasets import CADENCES, HISTORY, MINUTE_HISTORY, SERIES_DATASETS, STATEMENT_KINDS
 from marketlake.operators.merge import union_evolving
 from marketlake.operators.requests import full_reload_requests
 from marketlake.operators.scheduling import STATE_KEY
@@ -19,8 +19,6 @@ from marketlake.sources.lake import Lake, empty_frame
 from marketlake.sources.parquet_files import inspect_series_files
 from marketlake.sources.tallies import TALLIED, tables_of
 
-RECOVERABLE = (HISTORY, MINUTE_HISTORY, *STATEMENT_KINDS, RECOMMENDATIONS)
-
 
 def _rebuilt(lake: Lake, dataset: str, damaged: DataFrame) -> DataFrame:
     """Per damaged series, how many of its stored rows came from the feed, and the last of their closes."""
@@ -49,8 +47,8 @@ def recover_damaged_series(
     only part of the series. `datasets` may also name statements and recommendations. Returns every file
     as `intact`, `rebuilt` or `lost`.
     """
-    if not datasets or not set(datasets) <= set(RECOVERABLE):
-        raise ValueError(f"cannot recover {list(datasets)}; choose from {', '.join(RECOVERABLE)}")
+    if not datasets or not set(datasets) <= set(SERIES_DATASETS):
+        raise ValueError(f"cannot recover {list(datasets)}; choose from {', '.join(SERIES_DATASETS)}")
     lake, datasets = Lake(spark, data_dir, lake_dir), sorted(set(datasets))
     files = checkpoint(union_evolving(*(inspect_series_files(older_store(lake), dataset) for dataset in datasets)))
     report = files.where(F.col("damage").isNotNull()).withColumnRenamed("damage", "reason")

@@ -1,5 +1,6 @@
 """Checks on stored and landed bars."""
 
+from marketlake.plans.quality.calendar import audit_trading_sessions, missing_session_stretches
 from marketlake.plans.quality.feed import (
     approx_feed_redundancy,
     approx_heavy_symbols,
@@ -21,10 +22,12 @@ __all__ = [
     "approx_heavy_symbols",
     "approx_volume_quantiles",
     "audit_minute_bars",
+    "audit_trading_sessions",
     "coverage_drift",
     "daily_history_profile",
     "minute_grid_gaps",
     "missing_minutes",
+    "missing_session_stretches",
     "reconcile_minute_to_daily",
     "session_gaps",
     "validate_bar_feed",

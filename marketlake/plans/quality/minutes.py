@@ -22,6 +22,7 @@ from marketlake.operators.gaps import (
 from marketlake.operators.quality import REQUIRED_COLUMNS, audit_status, daily_findings
 from marketlake.operators.resample import compare_with_daily
 from marketlake.operators.scheduling import STATE_KEY, update_state
+from marketlake.operators.sessions import listings, minute_words, missing_stretches, trading_days
 from marketlake.operators.sketches import volume_quantiles
 from marketlake.operators.symbols import with_zone
 from marketlake.plans.run_log import run_logged
@@ -40,17 +41,22 @@ def audit_minute_bars(
     as_of: datetime | None = None,
     rule: str = "*",
     sessions_only: bool = False,
+    by_calendar: bool = False,
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """Give each minute series the status of its first failing check, and store it in the state.
 
-    A `rule` such as `ready for check` narrows the audit. Nights and weekends count as missing unless
-    `sessions_only` is set. The `minute_audit` table also gets each series' first missing times, and
-    the run is logged. A lost or unreadable file is listed in `damaged_files`, and the symbols that it
-    held are `DAMAGED`; `recover_live_tables` mends them. Only the selected symbols' shards are looked at.
+    A `rule` such as `ready for check` narrows the audit to its symbols' shards. Nights and weekends count
+    as missing unless `sessions_only` is set, which looks between each day's first and last bar, or
+    `by_calendar`, which expects the sessions that `audit_trading_sessions` published.
+
+    The `minute_audit` table also gets each series' first missing times, and the run is logged. A lost or
+    unreadable file is listed in `damaged_files`, and the symbols that it held are `DAMAGED`.
     """
     as_of = as_of or now()
     lake = Lake(spark, data_dir, lake_dir)
+    if by_calendar and not lake.is_published(tables.EXCHANGE_SESSIONS):
+        raise LookupError("the lake has no calendar; run audit_trading_sessions first")
 
     def audit() -> None:
         selected = state_by_rule(lake, rule, as_of).where(F.col("dataset") == MINUTE_HISTORY)
@@ -62,8 +68,11 @@ def audit_minute_bars(
             is_published = lake.is_published(tables.MINUTE_BARS)
             stored = narrow_to(damage.scan_sound(folders) if is_published else lake.scan(tables.MINUTE_BARS), expected)
             days = checkpoint(daily_findings(stored, required_columns))
-            if sessions_only:
-                gaps = first_session_gaps(with_zone(stored, lake.read(tables.SYMBOLS)))
+            if by_calendar:
+                traded = trading_days(minute_words(stored), listings(lake.read(tables.SYMBOLS)))
+                gaps = first_session_gaps(days, missing_stretches(traded, lake.read(tables.EXCHANGE_SESSIONS)))
+            elif sessions_only:
+                gaps = first_session_gaps(days, gaps_within_sessions(with_zone(stored, lake.read(tables.SYMBOLS))))
             else:
                 gaps = first_gaps(days)
             marked = expected.withColumn("in_damaged_file", F.lit(False))

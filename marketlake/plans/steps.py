@@ -29,6 +29,12 @@ def older_store(lake: Lake) -> DataFrame:
     return lake.read(tables.STORE_FILES).unionByName(lake.read(tables.SERIES_FILES))
 
 
+def distinct_store_files(lake: Lake) -> DataFrame:
+    """The `older_store` as one folder: of a path that both its parts have, that of `store_files`."""
+    first = lake.read(tables.STORE_FILES)
+    return first.unionByName(unseen(lake.read(tables.SERIES_FILES), first, ["path"]))
+
+
 def state_of(lake: Lake, *datasets: str) -> DataFrame:
     """The state rows of some datasets."""
     return lake.read(tables.SYNC_STATE).where(F.col("dataset").isin(*datasets))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, SERIES_DATASETS
 from marketlake.functions.prices import BAR_VALUES, OHLC, encode_adj_close
 from marketlake.operators.bars import DAILY_KEY, MINUTE_KEY
 from marketlake.operators.extremes import KNOWN_EXTREMES
@@ -161,9 +161,8 @@ def _publish_derived(lake: Lake, rows: dict[Table, DataFrame]) -> None:
 
     def stage_coverage() -> Staged:
         keys = union_evolving(*(rows[table].select("symbol", own.alias("dataset")) for table, own in datasets.items()))
-        series = [HISTORY, MINUTE_HISTORY, *STATEMENT_KINDS, RECOMMENDATIONS]
-        update_tallies(lake, [*series, INFO, NEWS])
-        return stage_state(lake, *describe_datasets(lake, series, checkpoint(keys.distinct())))
+        update_tallies(lake, [*SERIES_DATASETS, INFO, NEWS])
+        return stage_state(lake, *describe_datasets(lake, SERIES_DATASETS, checkpoint(keys.distinct())))
 
     currencies = rows[tables.FX_BARS].select("currency").distinct()
     lake.publish_together(stage_coverage, partial(stage_fx_series, lake, currencies))

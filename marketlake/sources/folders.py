@@ -4,7 +4,6 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -37,10 +36,6 @@ class Folder:
         paths = self._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
         return sorted(path.removeprefix(self.path("")) for path in paths)
 
-    def modified_at(self, name: str) -> datetime:
-        """When an entry last changed."""
-        return datetime.fromtimestamp(self._system.getFileStatus(self._entry(name)).getModificationTime() / 1000, UTC)
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._entry(name))

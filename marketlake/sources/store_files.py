@@ -3,15 +3,13 @@
 import re
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import with_computed
 from marketlake.functions.text import normalize_symbol
-from marketlake.sources.folders import Folder
+from marketlake.sources.real_files import read_folder
 
 # The relative paths of each kind of file. Groups capture what only the path tells.
 CURRENCY_FILES = r"currency/[^/]+/([^/]+)\.csv"
@@ -30,19 +28,7 @@ def parquet_files_of(*datasets: str) -> str:
 
 def scan_store_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under a real folder, in the same form."""
-    folder = Folder(spark, root)
-    files = spark.read.load(folder.location, "binaryFile", recursiveFileLookup=True)
-    filled = files.select(
-        F.regexp_replace("path", "^" + re.escape(folder.path("")), "").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    # Spark lists empty files but gives no row for them.
-    prefix = urlsplit(folder.path("")).path
-    listed = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in files.inputFiles()], pa.string())
-    unread = spark.createDataFrame(pa.table({"path": listed})).join(filled, "path", "left_anti").collect()
-    empty = [{"path": file.path, "modified_at": folder.modified_at(file.path), "content": b""} for file in unread]
-    return filled.union(spark.createDataFrame(pa.Table.from_pylist(empty))) if empty else filled
+    return read_folder(spark, root).drop("dataset")
 
 
 def files_matching(files: DataFrame, pattern: str) -> DataFrame:

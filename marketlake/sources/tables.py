@@ -322,6 +322,11 @@ MINUTE_AUDIT = Table(
 DAMAGED_FILES = Table("damaged_files", "path string, dataset string, symbol string, reason string")
 UNREPAIRABLE_SHEETS = Table("unrepairable_sheets", "symbol string, batch_id bigint, reason string")
 SYMBOL_RESULTS = Table("symbol_results", "symbol string, status string, bars bigint")
+SCRIPT_RESULTS = Table("script_results", "symbol string, dataset string, status string, error string")
+EXCHANGE_SESSIONS = Table(
+    "exchange_sessions", "exchange string, session_date date, session_open timestamp, session_close timestamp"
+)
+SYMBOLS_WITHOUT_EXCHANGE = Table("symbols_without_exchange", "symbol string, minutes bigint")
 _DUE_DATE_REPORT = (
     "dataset string, earliest_due date, latest_due date, mean_delay double, urgent_count bigint"
 )

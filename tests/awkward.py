@@ -174,6 +174,8 @@ class AwkwardMarket:
             "trailingPE": [1.5, NAN, float("inf"), float("-inf")],
         }
         profile = {name: self._pick(choices[name]) for name in self._some(list(choices), 0.85)}
+        amounts = [100, 2.5e9, 10**30, 7, 0, -5, "12", True, None, NAN, [1]]
+        profile |= dict.fromkeys(["marketCap", "sharesOutstanding"], amounts[len(self._fetches) % len(amounts)])
         return self._mostly(json.dumps(profile, indent=self._pick([None, 1])), BAD_PAYLOADS)
 
     def _info_fetch(self) -> list[dict]:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -82,6 +83,13 @@ def parquet_bytes(**columns: object) -> bytes:
     return buffer.getvalue()
 
 
+def scramble(path: Path) -> None:
+    """Make a file unreadable, but keep its size and time, so that only opening it shows the damage."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Landing:
     """A data folder in which every table starts empty, and a lake beside it."""
 

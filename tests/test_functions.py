@@ -94,7 +94,7 @@ def test_only_a_whole_json_value_is_a_document(spark):
     }
     payloads = frame(spark, "payload string", [(payload,) for payload in expected])
     for position, lenient in enumerate([False, True]):
-        parsed = documents.with_document(payloads, allow_non_finite=lenient)
+        parsed = documents.with_document(payloads, "a", allow_non_finite=lenient)
         found = dict(values(parsed.select("payload", documents.string_at("a").eqNullSafe("x"))))
         assert found == {payload: verdicts[position] for payload, verdicts in expected.items()}
 
@@ -102,7 +102,7 @@ def test_only_a_whole_json_value_is_a_document(spark):
 def test_text_that_mentions_nan_survives_in_a_long_document(spark):
     summary = 'Said \\"NaN\\", not Infinity. ' * 20_000
     payloads = frame(spark, "payload string", [(f'{{"summary": "{summary}", "ratio": NaN}}',)])
-    parsed = documents.with_document(payloads, allow_non_finite=True)
+    parsed = documents.with_document(payloads, "summary", allow_non_finite=True)
     assert parsed.select(documents.string_at("summary")).first()[0] == summary.replace("\\", "")
 
 

@@ -82,7 +82,7 @@ def test_a_night_that_fails_halfway_is_finished_by_restarts(night, monkeypatch):
         assert backup_folders(night, "tables/2024/03/16/*") == ["news_articles", "symbols", "sync_state", "task_events"]
     logged = outcomes(night)
     assert [task for task, status in logged if status != "success"] == ["processor_reschedule", "spider_news"]
-    assert len(logged) == len(set(logged)) == 14
+    assert len(logged) == len(set(logged)) == 15
 
 
 def test_a_manual_run_refreshes_what_its_rule_selects(night):

@@ -30,7 +30,7 @@ def test_a_daily_range_is_a_pruned_scan_without_a_shuffle(landing, plan_of):
     landing.add(tables.BAR_FEED, daily_fetch(1, "A", {"2024-03-01": 1.0}), daily_fetch(2, "B", {"2024-03-01": 1.0}))
     landing.run(bars.refresh_daily_bars)
     plan = plan_of(reader.scan_daily(landing.lake(), "a", start="2024-03-01", columns="close"))
-    assert re.search(r"PartitionFilters: .*shard#\d+ = A", plan)
+    assert re.search(r"PartitionFilters: .*shard#\d+ = A.*yyyy#\d+ >= 2024", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(symbol,A\).*GreaterThanOrEqual\(bar_date,2024-03-01\)", plan)
     assert "ReadSchema: struct<symbol:string,bar_date:date,close:double>" in plan
     assert "Exchange" not in plan
@@ -48,7 +48,6 @@ def test_a_local_time_range_still_prunes_months_and_row_groups(landing, plan_of)
     "job",
     [
         "approx_heavy_symbols",
-        "company_descriptions",
         "fx_profile",
         "resample_minute_bars",
         "retry_candidates",
@@ -70,6 +69,15 @@ def test_work_along_daily_series_shuffles_once(spark, small_dir, plan_of, job):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[job](spark, small_dir)))) == 1
 
 
+def test_profiles_are_reduced_before_the_shuffle_and_only_refused_ones_reach_python(
+    spark, small_dir, many_tasks, plan_of
+):
+    plan = plan_of(JOBS["company_descriptions"](spark, small_dir))
+    assert "partial_" in plan and not re.search("Window|BatchEvalPython|Cartesian|Broadcast", plan)
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+    assert re.search(r"read_refused\(.*CASE WHEN isnull\(_parsed", plan)
+
+
 def test_a_payload_is_parsed_once_however_many_fields_are_read(spark, small_dir, plan_of):
     assert plan_of(JOBS["news_field_census"](spark, small_dir)).count("parseJson") == 1
 
@@ -89,11 +97,11 @@ def test_an_audit_scans_the_minute_bars_once(spark, small_dir, plan_of, monkeypa
     assert len(re.findall(r"Location: .*minute_bars", plans)) == 1
 
 
-def test_the_coverage_of_one_symbol_opens_one_shard(spark, landing, plan_of):
+def test_coverage_is_summed_from_tallies_without_opening_a_bar_file(spark, landing):
     land_every_dataset(landing, month=1)
     landing.run(bars.refresh_daily_bars)
-    plan = plan_of(daily_state(landing.lake(), frame(spark, "symbol string", [("A",)])))
-    assert re.search(r"PartitionFilters: .*shard#\d+ = A", plan)
+    covered = daily_state(landing.lake(), frame(spark, "symbol string, dataset string", [("A", "history")]))
+    assert covered.first().record and not any("tables/daily_bars/" in path for path in covered.inputFiles())
 
 
 def test_stored_bars_are_shuffled_and_sorted_once_in_a_merge(spark, small_dir, plan_of, monkeypatch):

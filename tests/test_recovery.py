@@ -1,5 +1,6 @@
 """Backing up and restoring a lake, and getting over damaged files. All damage is made up."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,18 +9,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake.definitions import definition_sql
-from marketlake.plans import bars, operations, quality
+from marketlake.plans import bars, news, operations, quality
 from marketlake.sources import lake_backups, tables
 from marketlake.sources.lake import Lake
 from tests.comparing import connect
-from tests.landing import ALL_COLUMNS, daily_fetch, fetch, land_every_dataset, parquet_bytes, stored_file, utc, values
+from tests.landing import (
+    ALL_COLUMNS,
+    daily_fetch,
+    fetch,
+    land_every_dataset,
+    parquet_bytes,
+    scramble,
+    stored_file,
+    utc,
+    values,
+)
 
 AS_OF = utc("2024-03-16")
 
 
 def contents(lake: Lake) -> dict[str, list[str]]:
-    live = (table for table in tables.BY_NAME.values() if lake.is_published(table) and table is not tables.TASK_EVENTS)
-    return {table.name: sorted(map(repr, lake.read(table).collect())) for table in live}
+    backed_up = set(filter(lake.is_published, tables.BY_NAME.values())) - {tables.TASK_EVENTS, tables.SERIES_TALLIES}
+    return {table.name: rows for table in backed_up if (rows := sorted(map(repr, lake.read(table).collect())))}
 
 
 def test_each_restore_equals_the_lake_at_its_backup_and_only_changes_are_copied(spark, landing, tmp_path):
@@ -132,8 +143,7 @@ def test_an_audit_marks_and_a_recovery_mends_the_symbols_of_a_damaged_live_file(
     broken.write_bytes(damage(broken))
     broken.with_name(f".{broken.name}.crc").unlink()
 
-    # The file held AC, but only its neighbours can still tell where it began and ended.
-    suspects = ["AB", "AC", "AD"]
+    suspects = ["AC"]
     audited = values(landing.run(quality.audit_minute_bars), "symbol", "status")
     assert audited == [(symbol, "DAMAGED" if symbol in suspects else "GOOD") for symbol in symbols]
     assert [Path(path).name for (path,) in landing.stored(tables.DAMAGED_FILES, "path")] == [broken.name]
@@ -143,3 +153,46 @@ def test_an_audit_marks_and_a_recovery_mends_the_symbols_of_a_damaged_live_file(
     assert landing.stored(tables.RELOAD_REQUESTS, "symbol", "dataset") == affected
     assert values(landing.run(bars.refresh_minute_bars)) == before
     assert landing.run(operations.recover_live_tables).isEmpty()
+
+
+def test_an_audit_finishes_with_very_many_damaged_files_and_an_absent_one(landing, configure):
+    symbols = [f"A{number:04d}" for number in range(1_502)]
+    landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "minute_history"} for symbol in symbols])
+    bar = {"seq": 0, "ts": AS_OF, "source_columns": ALL_COLUMNS}
+    landing.add(tables.MINUTE_BARS, [bar | {"symbol": symbol} for symbol in symbols])
+    configure("spark.sql.files.maxRecordsPerFile", "1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    landing.run(bars.refresh_minute_bars)
+    _, absent, *others = landing.files(tables.MINUTE_BARS)
+    absent.unlink()
+    for path in others:
+        path.write_bytes(b"cut off")
+    audited = values(landing.run(quality.audit_minute_bars), "symbol", "status")
+    assert audited == [(symbols[0], "GOOD"), *((symbol, "DAMAGED") for symbol in symbols[1:])]
+
+
+def test_an_audit_of_one_symbol_opens_one_shard_and_judges_untallied_files_by_theirs(landing):
+    symbols = ["A", "B", "BB", "C"]
+    landing.add(tables.SYNC_STATE, [{"symbol": symbol, "dataset": "minute_history"} for symbol in symbols])
+    bar = {"seq": 0, "ts": AS_OF, "source_columns": ALL_COLUMNS}
+    landing.add(tables.MINUTE_BARS, [bar | {"symbol": symbol} for symbol in symbols])
+    lake = landing.lake()
+    lake.replace(tables.MINUTE_BARS, lake.read(tables.MINUTE_BARS))
+    _, scrambled, emptied = landing.files(tables.MINUTE_BARS)
+    scramble(scrambled)
+    emptied.write_bytes(b"")
+    assert values(landing.run(quality.audit_minute_bars, rule="symbol = 'A'"), "status") == [("GOOD",)]
+    assert landing.stored(tables.DAMAGED_FILES) == []
+    assert values(landing.run(quality.audit_minute_bars).where("status = 'DAMAGED'"), "symbol") == [*zip(symbols[1:])]
+    assert landing.stored(tables.DAMAGED_FILES, "reason") == [("lost or empty",), ("unreadable data",)]
+
+
+def test_a_cut_off_file_of_articles_and_a_lost_folder_of_links_are_named_and_rebuilt(landing):
+    land_every_dataset(landing, month=1)
+    before = values(landing.run(news.refresh_news))
+    (articles,), (links,) = map(landing.files, (tables.NEWS_ARTICLES, tables.NEWS_LINKS))
+    articles.write_bytes(articles.read_bytes()[:-30])
+    shutil.rmtree(links.parent)
+    assert values(landing.run(operations.recover_live_tables)) == [("A", "news")]
+    assert landing.stored(tables.DAMAGED_FILES, "path") == [(f"file:{articles}",), (f"file:{links}",)]
+    assert landing.stored(tables.NEWS_LINKS, "id") == [("n1",)] and values(landing.run(news.refresh_news)) == before

@@ -29,13 +29,20 @@ FEED_REFRESHES = [
 
 
 @pytest.mark.parametrize("job", FEED_REFRESHES)
-def test_a_refresh_without_new_rows_writes_nothing(landing, job):
+def test_a_refresh_only_notes_files_of_copies_and_without_new_files_writes_nothing(landing, job):
+    def data_folders() -> list[list[str]]:
+        bookkeeping, lake = (tables.FEED_FILES, tables.FEED_PROGRESS), landing.lake()
+        return [lake.folders(table) for table in tables.BY_NAME.values() if table not in bookkeeping]
+
     landing.add(tables.SYNC_STATE, [{"symbol": "A", "dataset": dataset, "record": True} for dataset in CADENCES])
     land_every_dataset(landing, month=1)
     landing.run(job)
-    written = set(Path(landing.lake_dir).rglob("*"))
+    merged = data_folders()
     land_every_dataset(landing, month=1)
     landing.run(job)
+    assert data_folders() == merged
+    written = set(Path(landing.lake_dir).rglob("*"))
+    landing.run(job)
     assert set(Path(landing.lake_dir).rglob("*")) == written
 
 

@@ -1,8 +1,13 @@
 """Valid input is taken whole, however deep or wide it is."""
 
+from contextlib import suppress
+
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from marketlake.functions import plain_json
 from marketlake.plans import companies, news, transfer
 from marketlake.sources import tables
 from tests.landing import FETCHED_AT, fetch, stored_file, values
@@ -33,6 +38,32 @@ def test_a_profile_of_any_depth_is_read(landing):
     assert values(landing.run(companies.company_descriptions), "description") == [("Digs [deep].",)]
 
 
+def test_keys_numbers_and_strings_of_any_length_are_stored(landing):
+    key, digits, text = "k" * 50_001, "9" * 5_000, "s" * 21_000_000
+    members = [f'"{key}": 1', f'"count": {digits}', f'"longBusinessSummary": "{text}"']
+    articles = [f'{{"content": {{"id": "n{number}", {member}}}}}' for number, member in enumerate(members)]
+    landing.add(tables.NEWS_FEED, fetch(1, "A", [{"payload": payload} for payload in articles]))
+    fields = values(landing.run(news.refresh_news).where("field <> 'id'"))
+    assert fields == [("n0", key, "1"), ("n1", "count", digits), ("n2", "longBusinessSummary", text)]
+
+    for number, member in enumerate(members):
+        row = {"symbol": f"S{number}"}
+        landing.add(tables.SYMBOLS, [row])
+        landing.add(tables.INFO_FEED, [row | {"batch_id": number, "fetched_at": FETCHED_AT, "payload": f"{{{member}}}"}])
+    described = values(landing.run(companies.company_descriptions), "symbol", "source", "description")
+    assert [source for _, source, _ in described] == ["no_key", "no_key", "document"] and described[2][2] == text
+
+
+@settings(max_examples=2_000, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from([*'[]{},:" 1', "[]", "{}", '"a":', '"]"', "NaN"]), max_size=9))
+def test_reading_level_by_level_agrees_with_reading_at_once(pieces):
+    def outcome(read) -> object:
+        with suppress(ValueError):
+            return read(f"[{''.join(pieces)}]")
+
+    assert outcome(lambda text: plain_json._load_level_by_level(text, plain_json.load)) == outcome(plain_json.load)
+
+
 def test_a_statement_with_over_ten_thousand_line_items_is_exported(landing, tmp_path):
     items = ["Net Income", *(f"Item {number}" for number in range(10_000))]
     cells = [{"row_label": item, "col_label": "2023-12-31", "value": 1.0} for item in items]
