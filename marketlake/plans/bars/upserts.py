@@ -1,22 +1,25 @@
 """Upserting bars at a cost that follows what they change.
 
 New bars are written as folders of their own, and equal ones only as confirmations. A stored folder is
-rewritten only if one of its bars gets other values. Corrections mostly concern recent bars, and those
-lie in the small folders of recent merges.
+rewritten only if one of its bars gets other values. Corrections mostly concern recent bars, so every
+write keeps those in other folders than the settled ones.
 """
 
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.clock import now
 from marketlake.datasets import HISTORY, MINUTE_HISTORY
+from marketlake.functions.times import instant
 from marketlake.operators.bars import timed_bars
 from marketlake.operators.bloom import probably_among
 from marketlake.operators.changes import compare_versions, with_confirmed_origins
 from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
-from marketlake.plans.steps import stage_revision
+from marketlake.plans.steps import stage_revision, stagers_apart
 from marketlake.session import checkpoint, concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import FOLDER, Lake, Staged, empty_frame
@@ -24,10 +27,18 @@ from marketlake.sources.tables import Table
 
 
 class BarStore(NamedTuple):
-    """A table of bars, that of its confirmations, and that for stored bars without a time if there can be any."""
+    """How one kind of bars is kept.
+
+    Attributes:
+        bars: their table.
+        confirmations: the table of the refetches that changed nothing.
+        unsettled: how far back most corrections reach. This only shapes the folders, never the rows.
+        timeless: the table for stored bars without a time, if there can be any.
+    """
 
     bars: Table
     confirmations: Table
+    unsettled: timedelta
     timeless: Table | None = None
 
     def is_merged(self, lake: Lake) -> bool:
@@ -49,17 +60,21 @@ class BarStore(NamedTuple):
 
     def stage(self, lake: Lake, incoming: DataFrame) -> list[Staged]:
         """Upsert bars: the newest version of each wins whole. The first merge also cleans the whole table."""
+        newest = keep_latest(union_evolving(empty_frame(lake.spark, self.bars.schema), incoming), self.bars.order)
         if self.is_merged(lake):
-            return self._stage_changes(lake, incoming)
-        clean = partial(timed_bars, time_key=self.bars.order[1])
-        stagers = [partial(lake.stage_upsert, self.bars, incoming, clean, whole=True)]
+            return self._stage_changes(lake, checkpoint(newest))
+        stored, folders = lake.read(self.bars), lake.folders(self.bars)
+        versions = union_evolving(timed_bars(stored, self.bars.order[1]), newest)
+        stagers = stagers_apart(lake, self.bars, folders, versions, self._is_recent(), newest_only=True)
         if self.timeless:
-            stagers.append(partial(lake.stage_append, self.timeless, self.cleaned(lake.read(self.bars))[self.timeless]))
+            stagers.append(partial(lake.stage_append, self.timeless, self.cleaned(stored)[self.timeless]))
         return [*concurrently(lake.spark, *stagers), Staged(self.confirmations, self.confirmations.schema, [], [])]
 
-    def _stage_changes(self, lake: Lake, incoming: DataFrame) -> list[Staged]:
+    def _is_recent(self) -> Column:
+        return F.col(self.bars.order[1]) >= instant(now() - self.unsettled)
+
+    def _stage_changes(self, lake: Lake, newest: DataFrame) -> list[Staged]:
         keys = self.bars.order
-        newest = checkpoint(keep_latest(union_evolving(empty_frame(lake.spark, self.bars.schema), incoming), keys))
         counts = lake.rows_per_partition(self.bars, newest)
         if not counts:
             return []
@@ -74,10 +89,11 @@ class BarStore(NamedTuple):
             return [] if equal.isEmpty() else [lake.stage_append(self.confirmations, equal)]
 
         changed = compared.where("NOT is_equal").drop("is_equal", "digest")
-        revised, noted = concurrently(lake.spark, partial(stage_revision, lake, self.bars, changed, keys), confirm)
+        revise = partial(stage_revision, lake, self.bars, changed, keys, self._is_recent())
+        revised, noted = concurrently(lake.spark, revise, confirm)
         return revised + noted
 
 
-DAILY = BarStore(tables.DAILY_BARS, tables.DAILY_CONFIRMATIONS)
-MINUTES = BarStore(tables.MINUTE_BARS, tables.MINUTE_CONFIRMATIONS, tables.REJECTED_STORED_MINUTES)
+DAILY = BarStore(tables.DAILY_BARS, tables.DAILY_CONFIRMATIONS, timedelta(days=21))
+MINUTES = BarStore(tables.MINUTE_BARS, tables.MINUTE_CONFIRMATIONS, timedelta(days=9), tables.REJECTED_STORED_MINUTES)
 BAR_STORES = {HISTORY: DAILY, MINUTE_HISTORY: MINUTES}

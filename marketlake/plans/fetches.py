@@ -71,15 +71,19 @@ def catch_up(
 ) -> DataFrame | None:
     """Merge what waits for all symbols or a work list. Gives their progress, or None if there was nothing to do."""
     feeds = Feeds(lake, datasets)
+
+    def merge_everything() -> None:
+        merge(lake, feeds.rows(datasets) if worklist is None else restrict_to_worklist(feeds.rows(datasets), worklist))
+        update_tallies(lake, datasets)
+
     if lake.is_published(witness):
         was_damaged = take_stock(feeds)
         if not (merge_backlog(Backlog(feeds, worklist), datasets, witness, merge) or was_damaged):
             return None
+        update_tallies(lake, datasets)
     else:
         # Everything is new, so the merge need not wait for the intake.
-        rows = feeds.rows(datasets) if worklist is None else restrict_to_worklist(feeds.rows(datasets), worklist)
-        concurrently(lake.spark, partial(merge, lake, rows), feeds.take_in)
-    update_tallies(lake, datasets)
+        concurrently(lake.spark, merge_everything, feeds.take_in)
     return waiting_symbols(lake, datasets, worklist)
 
 

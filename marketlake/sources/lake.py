@@ -146,35 +146,35 @@ class Lake:
         stored, folders = self._touched_by(table, touching)
         return self._write(table, rebuild(stored), folders)
 
-    def stage_upsert(
-        self, table: Table, incoming: DataFrame, clean: Callable[[DataFrame], DataFrame], *, whole: bool = False
-    ) -> Staged:
+    def stage_upsert(self, table: Table, incoming: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> Staged:
         """Keep the newest arrival for each value of `table.order`, among `incoming` and `clean(stored)`.
 
-        The touched partitions are rewritten, or else the `whole` table. Versions meet in the shuffle that
-        lays out the files, so stored rows are shuffled and sorted once.
+        Only the touched partitions are rewritten.
         """
         newest = keep_latest(union_evolving(empty_frame(self.spark, table.schema), incoming), table.order)
-        if self.is_published(table) and not whole:
+        if self.is_published(table):
             # These rows first name the partitions and then fill them, and should be parsed once.
             newest = checkpoint(newest)
-        stored, folders = self._touched_by(table, None if whole else newest)
+        stored, folders = self._touched_by(table, newest)
         return self._write(table, union_evolving(clean(stored), newest), folders, newest_only=True)
 
     def stage_compaction(self, table: Table, most: int, *, newest_only: bool = False) -> Staged | None:
-        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any.
-
-        With `newest_only`, only the newest arrival for each value of `table.order` is kept.
-        """
+        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any."""
         counts = Counter(folder.partition("/")[2] for folder in self.folders(table))
         folders = self.folders(table, {partition for partition, count in counts.items() if count > most})
         if not folders:
             return None
-        return self._write(table, self.read_folders(table, folders), folders, newest_only=newest_only)
+        return self.stage_instead_of(table, folders, self.read_folders(table, folders), newest_only=newest_only)
 
-    def stage_instead_of(self, table: Table, folders: list[str], rows: DataFrame) -> Staged:
-        """Write `rows` in place of some of a table's folders."""
-        return self._write(table, rows, folders)
+    def stage_instead_of(
+        self, table: Table, folders: list[str], rows: DataFrame, *, newest_only: bool = False
+    ) -> Staged:
+        """Write `rows` in place of some of a table's folders.
+
+        With `newest_only`, only the newest arrival for each value of `table.order` is kept. Versions then meet
+        in the shuffle that lays out the files, so rows are shuffled and sorted once.
+        """
+        return self._write(table, rows, folders, newest_only=newest_only)
 
     def stage_merge(
         self, table: Table, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -257,10 +257,10 @@ class Lake:
         reader = self.spark.read.options(basePath=home, **_READ_OPTIONS[table.file_format], **options)
         return reader.load([f"{home}/{entry}" for entry in entries], table.file_format, schema)
 
-    def _touched_by(self, table: Table, rows: DataFrame | None) -> tuple[DataFrame, list[str]]:
-        """The stored rows that a merge of `rows` must rewrite, or all, and exactly the folders that they come from."""
+    def _touched_by(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The stored rows that a merge of `rows` must rewrite, and exactly the folders that they come from."""
         with self._lock:
-            if rows is None or not (table.partitions and self.is_published(table)):
+            if not (table.partitions and self.is_published(table)):
                 return self.read(table), self.folders(table)
         folders = self.folders(table, self.rows_per_partition(table, rows))
         return self.read_folders(table, folders), folders

@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,15 +59,19 @@ def test_an_equal_refetch_rewrites_no_bar_and_still_beats_a_late_older_fetch(lan
     assert values(landing.run(job), "close") == [(None,)]
 
 
-def test_new_bars_rewrite_nothing_and_a_correction_only_its_own_folder(landing):
-    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": date(2024, 1, day), "close": 1.0} for day in (2, 3)])
+def test_new_bars_rewrite_nothing_and_recent_corrections_spare_the_settled_bars(landing):
+    stored = [date(2024, 1, 2), date(2024, 1, 3), date(2024, 3, 4)]
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": day, "close": 1.0} for day in stored])
     landing.run(bars.refresh_daily_bars)
-    history = set(landing.files(tables.DAILY_BARS))
-    for batch_id, days in enumerate([{"2024-01-03": 1.0, "2024-03-04": 2.0, "2024-03-05": 3.0}, {"2024-03-05": 4.0}]):
-        landing.add(tables.BAR_FEED, daily_fetch(batch_id, "A", days))
-        landing.run(bars.refresh_daily_bars)
-        assert history < set(landing.files(tables.DAILY_BARS))
-    assert closes(landing) == [1.0, 1.0, 2.0, 4.0]
+    files = set(landing.files(tables.DAILY_BARS))
+    landing.add(tables.BAR_FEED, daily_fetch(1, "A", {"2024-01-03": 1.0, "2024-01-04": 2.0, "2024-03-05": 3.0}))
+    landing.run(bars.refresh_daily_bars)
+    assert files < set(landing.files(tables.DAILY_BARS))
+    landing.add(tables.BAR_FEED, daily_fetch(2, "A", {"2024-03-04": 4.0, "2024-03-05": 5.0}))
+    landing.run(bars.refresh_daily_bars)
+    (spared,) = files & set(landing.files(tables.DAILY_BARS))
+    assert pq.ParquetFile(spared).read()["bar_date"].to_pylist() == stored[:2]
+    assert closes(landing) == [1.0, 1.0, 2.0, 4.0, 5.0]
 
 
 def test_a_digest_tells_apart_where_a_null_stands_and_ignores_new_empty_columns(spark):
@@ -182,7 +187,7 @@ def test_rows_of_a_symbol_that_is_not_due_wait_for_its_night(landing, nights, mo
 @pytest.mark.parametrize(("damage", "reason"), [(Path.unlink, "lost or empty"), (scramble, "unreadable data")])
 def test_a_night_reports_a_damaged_file_and_reloads_its_series(landing, nights, damage, reason):
     landing.add(tables.DAILY_BARS, [{"symbol": "DUE", "bar_date": date(2024, 1, day), "close": 1.0} for day in (2, 3)])
-    landing.add(tables.BAR_FEED, daily_fetch(1, "DUE", {"2024-01-03": 2.0, "2024-03-01": 3.0}))
+    landing.add(tables.BAR_FEED, daily_fetch(1, "DUE", {"2024-01-03": 2.0, "2024-02-01": 3.0}))
     nights(1)
     (file,) = landing.files(tables.DAILY_BARS)
     damage(file)
