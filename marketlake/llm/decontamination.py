@@ -1,10 +1,12 @@
 """Finding test items in training text: BM25 retrieves items for every passage, and word overlap verifies them.
 
-Words are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing. The
-index's terms are pairs of neighbouring words, as single words are too common to rule a passage out.
-An item is retrieved by its whole text, by its question alone, or by a long run of its words.
+Words are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing. In scripts
+without spaces, each character is a word. The index's terms are pairs of neighbouring words, as single words
+are too common to rule a passage out. An item is retrieved by its whole text, by its question alone, or by a
+long run of words that no other item has.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -16,14 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Vocabulary, owners_of, tally
+from marketlake.llm.arrays import Vocabulary, owners_of, scramble, tally
 from marketlake.llm.bm25 import Bm25Index, Collection
 from marketlake.llm.tasks import apply_to_text, identity, limit_arrow_batches, match_identities
 from marketlake.llm.texts import ngrams, prose_words, rolling_hashes, stretches
 from marketlake.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 INDEX_BYTES = 8 << 20
 
+# The scripts that are written without spaces (group 1), and the full-width punctuation that goes with them.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}])|[！-／：-＠［-｀｛-･]"
+
 _TERM_WORDS, _RUN_WORDS = 2, 3
 _CHUNK_BYTES = 2 << 20
 _MEASURES = ("score", "question_overlap", "answer_overlap")
@@ -42,6 +49,7 @@ class LeakRule(NamedTuple):
             as long. Any copy of an item thus lies whole in a passage. Overlap is measured in windows cut
             likewise for that item alone, so a long item does not loosen the test of the others.
         min_run: an item leaks, whatever its score and shares, if a passage holds this many of its words in a row.
+            A run that items of different wording share, such as a common instruction, does not count.
     """
 
     min_score: float = 0.25
@@ -51,11 +59,15 @@ class LeakRule(NamedTuple):
     min_run: int = 13
 
 
+def _spaced(column: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(column, _UNSPACED, r" \1 ")
+
+
 class _ItemWords:
     """The words of a table of items, each question followed by its answer."""
 
     def __init__(self, items: pa.Table) -> None:
-        questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
+        questions, answers = (_spaced(items[name].combine_chunks()) for name in ("question", "answer"))
         words = prose_words(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
         self.hashes, self.bounds = words.hashes(), words.bounds
         self.question_words = np.diff(prose_words(questions).bounds)
@@ -68,12 +80,26 @@ class _ItemWords:
         inside = firsts + length <= ends[owners[firsts]]
         return owners[firsts[inside]], hashes[inside]
 
+    def wordings(self) -> np.ndarray:
+        """A hash of each item's words in their order."""
+        places = np.arange(len(self.hashes)) - self.bounds[owners_of(self.bounds)]
+        sums = np.insert(np.cumsum(scramble(self.hashes + places.astype(np.uint64))), 0, 0)
+        return np.diff(sums[self.bounds])
+
+    def shared_runs(self, length: int) -> np.ndarray:
+        """The hashes of the runs that items of different wording hold."""
+        holders, hashes = self.runs(length)
+        order = np.argsort(hashes)
+        hashes, wordings = hashes[order], self.wordings()[holders[order]]
+        return hashes[1:][(hashes[1:] == hashes[:-1]) & (wordings[1:] != wordings[:-1])]
+
 
 class _Benchmark(NamedTuple):
-    """What a shard must know of all items: the words of the longest, and statistics of items and of questions."""
+    """What a shard must know of all items: the longest's words, statistics of items and questions, and shared runs."""
 
     longest: int = 0
     collections: tuple[Collection | None, ...] = (None, None)
+    shared_runs: np.ndarray | None = None
 
 
 class Matcher:
@@ -87,9 +113,16 @@ class Matcher:
             for questions_only, collection in zip((False, True), benchmark.collections, strict=True)
         ]
         holders, runs = self._words.runs(rule.min_run)
+        shared = self._words.shared_runs(rule.min_run) if benchmark.shared_runs is None else benchmark.shared_runs
+        telling = ~np.isin(runs, shared)
+        holders, runs = holders[telling], runs[telling]
         self._runs = Vocabulary(runs)
         self._run_postings, _ = tally(self._runs.find(runs)[1] << 32 | holders)
 
+    def too_short(self) -> list[int | None]:
+        """The ids of the items that have too few words to match any text."""
+        return [self._item_ids[item] for item in np.flatnonzero(np.diff(self._words.bounds) < _RUN_WORDS)]
+
     def _overlaps(self, item: int, passage: np.ndarray) -> Iterator[tuple[float, float]]:
         """The shares of an item's question and answer that each window repeats; 0 for a part without words."""
         words = self._words.hashes[self._words.bounds[item] : self._words.bounds[item + 1]]
@@ -141,7 +174,7 @@ class Matcher:
 
     def __call__(self, column: pa.Array) -> pa.Array:
         best, unfinished = [{} for _ in range(len(column))], np.empty(0, np.uint64)
-        for words in map(prose_words, stretches(column)):
+        for words in map(prose_words, stretches(_spaced(column))):
             hashes, bounds = words.hashes_after(unfinished)
             for row, item, measures in self._verified(hashes, bounds):
                 best[row][item] = max(best[row].get(item, ()), measures)
@@ -167,47 +200,55 @@ def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == shard) for shard in range(count)]
 
 
-def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two rows for each item, with its number of words: one with all its terms, and one with its question's."""
+def _item_terms(batches: Iterator[pa.RecordBatch], min_run: int) -> Iterator[pa.RecordBatch]:
+    """Two rows for each item, with its number of words and wording: its terms and long runs, and its question's."""
     for batch in batches:
         words = _ItemWords(pa.Table.from_batches([batch]))
+        item = {"shard": batch["shard"], "words": np.diff(words.bounds), "wording": words.wordings().view(np.int64)}
         for questions_only in (False, True):
-            owners, hashes = words.runs(_TERM_WORDS, questions_only)
-            terms = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), hashes.view(np.int64))
-            columns = [batch["shard"], np.diff(words.bounds), np.full(len(batch), questions_only), terms]
-            yield pa.record_batch(columns, ["shard", "words", "questions_only", "terms"])
+            item["questions_only"] = np.full(len(batch), questions_only)
+            for name, length in {"terms": _TERM_WORDS, "runs": min_run}.items():
+                owners, hashes = words.runs(length, questions_only)
+                bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
+                item[name] = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+            yield pa.record_batch(item)
 
 
-def _benchmarks(shards: list[DataFrame]) -> Iterator[_Benchmark]:
+def _benchmarks(shards: list[DataFrame], rule: LeakRule) -> Iterator[_Benchmark]:
     """The statistics of all items, computed once. Each shard gets those of its own terms only."""
     limit_arrow_batches(shards[0].sparkSession)
     items = reduce(DataFrame.union, (shard.withColumn("shard", F.lit(number)) for number, shard in enumerate(shards)))
-    schema = "shard int, words long, questions_only boolean, terms array<long>"
-    parts = checkpoint(items.mapInArrow(_item_terms, schema))
+    schema = "shard int, words long, wording long, questions_only boolean, terms array<long>, runs array<long>"
+    parts = checkpoint(items.mapInArrow(lambda batches: _item_terms(batches, rule.min_run), schema))
+    runs = parts.where("NOT questions_only").select("shard", "wording", F.explode("runs").alias("run"))
+    is_shared, holders = F.min("wording") != F.max("wording"), F.collect_set("shard").alias("shards")
+    shared = checkpoint(runs.groupBy("run").agg(is_shared.alias("is_shared"), holders).where("is_shared"))
     sizes = (F.max("words"), F.count_if(F.size("terms") > 0), F.sum(F.size("terms")))
     totals = sorted(parts.groupBy("questions_only").agg(*sizes).collect())
     held = parts.select("shard", "questions_only", F.explode(F.array_distinct("terms")).alias("term"))
-    counted = (F.count("*").alias("spread"), F.collect_set("shard").alias("shards"))
-    spreads = checkpoint(held.groupBy("questions_only", "term").agg(*counted))
+    spreads = checkpoint(held.groupBy("questions_only", "term").agg(F.count("*").alias("spread"), holders))
     for number in range(len(shards)):
         own, collections = spreads.where(F.array_contains("shards", number)).drop("shards").toArrow(), []
         for questions_only, _, count, occurrences in totals:
             terms = own.filter(pc.equal(own["questions_only"], questions_only))
             by_hash = np.argsort(terms["term"].to_numpy().view(np.uint64))
             collections.append(Collection(count, occurrences, terms["spread"].to_numpy()[by_hash]))
-        yield _Benchmark(totals[0][1], tuple(collections))
+        own_runs = shared.where(F.array_contains("shards", number)).select("run").toArrow()["run"]
+        yield _Benchmark(totals[0][1], tuple(collections), own_runs.to_numpy().view(np.uint64))
 
 
 def _leaks(shard: DataFrame, rule: LeakRule, benchmark: _Benchmark = _Benchmark()) -> Column:
     """The items of a shard that `text` leaks."""
     returns = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
     matcher = Matcher(shard.toArrow(), rule, benchmark)
+    if item_ids := matcher.too_short():
+        logger.warning("items of under %d words cannot be found in any text: %s", _RUN_WORDS, item_ids)
     return F.array_sort(apply_to_text(shard.sparkSession, matcher, returns, _CHUNK_BYTES))
 
 
 def _leaks_in_passes(docs: DataFrame, shards: list[DataFrame], rule: LeakRule) -> DataFrame:
     """The `leaks` of each `identity` that has any. Each shard gets its own pass, so one index is held at a time."""
-    leaks = (_leaks(shard, rule, benchmark) for shard, benchmark in zip(shards, _benchmarks(shards), strict=True))
+    leaks = (_leaks(shard, rule, known) for shard, known in zip(shards, _benchmarks(shards, rule), strict=True))
     passes = (docs.select(identity(docs), F.explode(column).alias("leak")) for column in leaks)
     found = reduce(DataFrame.union, (checkpoint(hits.distinct()) for hits in passes))
     return found.groupBy("identity").agg(F.array_sort(F.collect_list("leak")).alias("leaks"))
@@ -225,8 +266,8 @@ def find_leaks(
     A null or empty text leaks nothing, and passages cover a long one to its end. Repeated rows and rows
     with a null id each get a result; no rows give no rows. A repeated item counts once, and items that
     tie are all reported. An item with a null answer is judged by its question. One without a question
-    matches only by a long run, and one of fewer than three words never; with no items nothing does. The
-    `score` is always that of the whole item.
+    matches only by a long run, and one of fewer than three words never, which is logged as a warning with
+    its id. With no items nothing matches. The `score` is always that of the whole item.
     """
     shards = _shards(items, index_bytes)
     if len(shards) == 1:

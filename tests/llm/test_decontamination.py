@@ -1,16 +1,19 @@
 """Retrieving and verifying leaked test items. Questions and answers are made up for the test."""
 
 import math
+import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import jobs
 from marketlake.llm.arrays import scramble
 from marketlake.llm.bm25 import Bm25Index
-from marketlake.llm.decontamination import completion_items, drop_contaminated, find_leaks
+from marketlake.llm.decontamination import LeakRule, Matcher, completion_items, drop_contaminated, find_leaks
 from tests.landing import frame, values
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 
@@ -84,6 +87,49 @@ def test_a_head_a_tail_a_question_or_a_long_run_alone_is_a_leak(spark):
     assert leaked(docs, frame(spark, ITEMS, rows)) == [(number, found) for number, (_, found) in enumerate(copies)]
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 400])
+def test_only_a_run_that_tells_items_apart_is_a_leak_by_itself(spark, index_bytes):
+    opening, own = prose("instruction", 15), [prose(number, 90) for number in range(3)]
+    rows = [(number, f"{opening} {text}", "yes") for number, text in enumerate([*own, own[2].upper()])]
+    copies = [(opening, []), (" ".join(own[0].split()[40:53]), [0]), (" ".join(own[2].split()[:13]), [2, 3])]
+    docs = documents(spark, [(number, f"pad {copy} pad") for number, (copy, _) in enumerate(copies)])
+    expected = [(number, found) for number, (_, found) in enumerate(copies)]
+    assert leaked(docs, frame(spark, ITEMS, rows), index_bytes=index_bytes) == expected
+
+
+def test_an_opening_that_thousands_of_items_share_has_none_of_them_verified():
+    opening, numbers = prose("instruction", 15), range(8_000)
+    questions = [f"{opening} {prose(number, 12)}" for number in numbers]
+    matcher = Matcher(pa.table({"item_id": numbers, "question": questions, "answer": ["yes"] * 8_000}), LeakRule())
+    with patch.object(matcher, "_overlaps", wraps=matcher._overlaps) as verified:
+        clean, copy = matcher(pa.array([f"{opening} {'pad ' * 200}", questions[77]])).to_pylist()
+    assert clean == [] and [leak["item_id"] for leak in copy] == [77] and verified.call_count == 1
+
+
+def test_overlaps_match_marking_the_words_of_each_shared_run():
+    chance, rule = random.Random(5), LeakRule(min_score=1e-6, min_run=99)
+    words = [f"w{number}" for number in range(20)]
+    item = pa.table({"item_id": [1], "question": [" ".join(words[:10])], "answer": [" ".join(words[10:])]})
+    matcher = Matcher(item, rule)
+    texts, expected = [[word for word in words if chance.random() < 0.75] for _ in range(300)], []
+    for text in texts:
+        held = [first for first in range(18) if all(word in text for word in words[first : first + 3])]
+        covered = {first + step for first in held for step in range(3)}
+        question, answer = (len(covered & set(part)) / 10 for part in (range(10), range(10, 20)))
+        expected.append([(question, answer)] * (question >= 0.8 or min(question, answer) >= 0.5))
+    found = matcher(pa.array(map(" ".join, texts))).to_pylist()
+    assert [[(leak["question_overlap"], leak["answer_overlap"]) for leak in leaks] for leaks in found] == expected
+    assert [] in expected and [(0.5, 0.7)] in expected
+
+
+def test_items_in_scripts_without_spaces_are_found_and_short_ones_reported(spark, caplog):
+    rows = [(1, "地球上最长的河流是哪一条？", "尼罗河最长"), (2, "แม่น้ำสายใดยาวที่สุดในโลก", None), (3, "two", "words")]
+    texts = ["他问道：地球上最长的河流是哪一条? 尼罗河最长。", "เขาถามว่าแม่น้ำสายใดยาวที่สุดในโลกนะ", "今天的河流很长。two words"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert leaked(docs, frame(spark, ITEMS, rows)) == [(0, [1]), (1, [2]), (2, [])]
+    assert "cannot be found in any text: [3]" in caplog.text
+
+
 def test_a_long_item_does_not_make_scattered_phrases_a_leak_of_a_short_one(spark):
     phrases = [prose(number, 3) for number in range(10)]
     scattered = f" {prose('filler', 150)} ".join(phrases)
