@@ -6,6 +6,7 @@ the columns `vec_id` and `embedding`; any others are ignored.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """All usable `vectors` with their partition `part`, the `sizes` of the partitions, and the router."""
+class Space:
+    """The usable `vectors` of one length with their partition `part`, the `sizes` of the partitions, and the router."""
 
     vectors: DataFrame
     sizes: np.ndarray
@@ -36,6 +37,9 @@ class VectorIndex:
     dimensions: int
 
 
+VectorIndex = dict[int, Space]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -54,39 +58,43 @@ def _part_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
 def build_index(
     vectors: DataFrame, neighbours: int = 10, recall: float = 0.96, sample_rows: int = SAMPLE_ROWS
 ) -> VectorIndex:
-    """Learn partitions from at most `sample_rows` vectors, and store every vector under its partition.
+    """For each length of vector, learn partitions from at most `sample_rows`, and store every vector under its own.
 
     There are about half the root of the row count in partitions, as far as the sample has 32 rows for
     each. The number of probes is set so that the sample finds the share `recall` of its `neighbours`.
 
-    Rows take no part if the id is null, or the vector is null, zero, holds a null or non-finite
-    component, or has another length than most have.
+    Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite component.
     """
-    spark, usable = vectors.sparkSession, _usable(vectors)
-    limit_arrow_batches(spark)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
+    usable, length = _usable(vectors), F.size("embedding")
+    limit_arrow_batches(vectors.sparkSession)
+    return {
+        dimensions: _build_space(usable.where(length == dimensions), dimensions, count, neighbours, recall, sample_rows)
+        for dimensions, count in usable.groupBy(length).count().collect() or [(1, 0)]
+    }
+
 
+def _build_space(
+    usable: DataFrame, dimensions: int, count: int, neighbours: int, recall: float, sample_rows: int
+) -> Space:
     lot = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52))
     likely = usable.where(lot / (1 << 52) * count <= 2 * sample_rows)
     drawn = likely.orderBy(lot, "embedding").limit(sample_rows).toArrow()
     sample = _matrix(drawn["embedding"], dimensions) if len(drawn) else np.zeros((1, dimensions))
     partitions = int(max(min(count**0.5 / 2, len(sample) / _SAMPLE_ROWS_PER_PARTITION), 1))
     router = Router(sample, partitions.bit_length() - 1, neighbours, recall)
-    shared = share(spark, router)
+    shared = share(usable.sparkSession, router)
 
     @F.arrow_udf("long")
     def assign(lists: pa.Array) -> pa.Array:
         return pa.array(shared.value.assign(_matrix(lists, dimensions)))
 
     stored = checkpoint(usable.withColumn("part", assign("embedding")))
-    return VectorIndex(stored, _part_sizes(stored, router.partitions), router, dimensions)
+    return Space(stored, _part_sizes(stored, router.partitions), router, dimensions)
 
 
-def _route(index: VectorIndex, queries: DataFrame, neighbours: int, probes: int) -> DataFrame:
+def _route(space: Space, queries: DataFrame, neighbours: int, probes: int) -> DataFrame:
     """A row for each query and partition to visit: `probes` of them, or more until they hold enough vectors."""
-    router, sizes, dimensions = share(queries.sparkSession, index.router), index.sizes, index.dimensions
+    router, sizes, dimensions = share(queries.sparkSession, space.router), space.sizes, space.dimensions
 
     @F.arrow_udf("array<long>")
     def visits(lists: pa.Array) -> pa.Array:
@@ -142,11 +150,16 @@ def search(
     is spread over many tasks.
 
     A query never finds its own id, and ties go to the smaller `vec_id`. With fewer candidates than
-    `neighbours`, all are returned. An id that repeats is returned once, at its least distance. Queries
-    that the index would not take get no rows, and neither does any query of an empty index.
+    `neighbours`, all are returned. An id that repeats is returned once, at its least distance. A query
+    only meets vectors of its own length, and gets no rows if there are none or the index would not take it.
     """
-    routed = _route(index, queries, neighbours, probes or index.router.probes)
-    dimensions = index.dimensions
+    found = (_search_space(space, queries, neighbours, probes, tile_rows) for space in index.values())
+    return reduce(DataFrame.union, found)
+
+
+def _search_space(space: Space, queries: DataFrame, neighbours: int, probes: int | None, tile_rows: int) -> DataFrame:
+    routed = _route(space, queries, neighbours, probes or space.router.probes)
+    dimensions = space.dimensions
 
     def blocks(sizes: np.ndarray) -> Column:
         return F.lit((sizes // tile_rows + 1).tolist())[F.col("part")].cast("long")
@@ -158,9 +171,9 @@ def search(
     def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _rerank(asking, stored, dimensions, neighbours)
 
-    counts = {"query_block": blocks(_part_sizes(routed, len(index.sizes))), "vector_block": blocks(index.sizes)}
+    counts = {"query_block": blocks(_part_sizes(routed, len(space.sizes))), "vector_block": blocks(space.sizes)}
     asking = tiles(routed, "query_id", "query_block", "vector_block").groupBy("part", *counts)
-    stored = tiles(index.vectors, "vec_id", "vector_block", "query_block").groupBy("part", *counts)
+    stored = tiles(space.vectors, "vec_id", "vector_block", "query_block").groupBy("part", *counts)
     found = asking.cogroup(stored).applyInArrow(rerank, "query_id long, vec_id long, score double")
 
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -171,7 +184,8 @@ def search(
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> float:
     """The share of the queries' exact nearest neighbours that `search` finds; 1 if there are none."""
-    exact = search(index, queries, neighbours, probes=index.router.partitions).select("query_id", "vec_id")
+    everywhere = max(space.router.partitions for space in index.values())
+    exact = search(index, queries, neighbours, probes=everywhere).select("query_id", "vec_id")
     compared = exact.join(search(index, queries, neighbours), ["query_id", "vec_id"], "left")
     found, wanted = compared.agg(F.count("rank"), F.count("*")).first()
     return found / wanted if wanted else 1.0

@@ -38,7 +38,7 @@ def test_the_graph_is_cut_into_equal_parts_that_keep_most_edges():
 def test_few_probes_reach_the_recall_for_vectors_outside_the_sample(spark):
     vectors = frame(spark, VECTORS, list(enumerate(clustered(8_000).tolist())))
     index = build_index(vectors, sample_rows=2_000)
-    assert index.sizes.sum() == 8_000 and index.router.probes <= index.router.partitions / 4
+    assert index[12].sizes.sum() == 8_000 and index[12].router.probes <= index[12].router.partitions / 4
     assert measure_recall(index, vectors.where("vec_id % 50 = 0")) >= 0.9
 
 
@@ -48,10 +48,18 @@ def test_probing_everything_is_exact_with_a_crowd_of_copies_over_many_tiles(spar
     rows = list(enumerate(points.tolist()))
     vectors = frame(spark, VECTORS, rows)
     index = build_index(vectors)
-    found = search(index, vectors.where("vec_id % 10 = 0"), probes=index.router.partitions, tile_rows=40)
+    found = search(index, vectors.where("vec_id % 10 = 0"), probes=index[12].router.partitions, tile_rows=40)
     assert np.array(values(found)) == pytest.approx(np.array(nearest(rows, range(0, 600, 10))), rel=1e-12)
 
 
+def test_queries_of_every_length_are_answered_among_their_own(spark):
+    points = clustered(60).tolist()
+    long, short = list(enumerate(points[:35])), [(35 + number, point[:4]) for number, point in enumerate(points[35:])]
+    vectors = frame(spark, VECTORS, long + short)
+    found = values(search(build_index(vectors), vectors.where("vec_id % 20 = 0")))
+    assert np.array(found) == pytest.approx(np.array(nearest(long, [0, 20]) + nearest(short, [40])), rel=1e-12)
+
+
 def test_odd_rows_and_no_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [-INFINITY, 1.0], [1.0, 2.0, 3.0]]
