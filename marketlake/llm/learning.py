@@ -51,7 +51,8 @@ def labelled_sample(
     out, and so is a text that alone exceeds the size. A document with two labels is an example of each.
     A `balanced` sample takes about equally many rows of each label, as far as there are any.
     """
-    likely = shortlist(labels.select("doc_id", "label").dropna(), size.rows, balanced=balanced)
+    usable = checkpoint(labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi"))
+    likely = shortlist(usable, size.rows, balanced=balanced)
     drawn = likely.orderBy("lot", "label").limit(size.rows).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = checkpoint(texts.select("lot", "label", readable_text().alias("text")))

@@ -1,19 +1,25 @@
 """The quality, toxicity and language models. Texts, insults and languages are made up for the test."""
 
 import math
+import random
+import re
 import zlib
+from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import jobs
-from marketlake.llm.arrays import SparseRows, count_entries
-from marketlake.llm.language import ByteNetwork, identify_language, train_language
+from marketlake.llm.arrays import SparseRows, Vocabulary, count_entries
+from marketlake.llm.language import ByteNetwork, LanguageModel, identify_language, train_language
 from marketlake.llm.learning import SampleSize, labelled_sample, shortlist
-from marketlake.llm.quality import Ftrl, score_quality, train_quality
-from marketlake.llm.toxicity import drop_toxic, fit_cumulative_link, rate_toxicity, train_toxicity
-from tests.landing import values
+from marketlake.llm.quality import HASH_BITS, Ftrl, QualityModel, score_quality, train_quality
+from marketlake.llm.texts import prose_words, rolling_hashes
+from marketlake.llm.toxicity import ToxicityModel, drop_toxic, fit_cumulative_link, rate_toxicity, train_toxicity
+from tests.landing import frame, values
 from tests.llm.corpus import ODD_ROWS, documents, in_order, labels, prose, with_clashing_columns
 
 ODD_IDS = in_order([(doc_id,) for doc_id, _ in ODD_ROWS])
@@ -33,6 +39,12 @@ def test_a_sample_keeps_to_its_size_and_ignores_partitioning(spark):
     assert len(labelled_sample(docs, marks, SampleSize(rows=10))[0]) == 10
 
 
+def test_labels_of_absent_documents_take_no_room_in_a_sample(spark):
+    docs = documents(spark, [(number, "text") for number in range(1_000)])
+    marks = spark.range(500_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    assert len(labelled_sample(docs, marks, SampleSize())[0]) == 1_000
+
+
 def test_a_balanced_sample_includes_rare_labels(spark):
     docs = documents(spark, [(number, "text") for number in range(2_000)])
     marks = labels(spark, [(number, int(number < 20)) for number in range(2_000)])
@@ -70,6 +82,26 @@ def test_ftrl_matches_the_update_rule_one_coordinate_at_a_time():
     assert 0 < np.count_nonzero(fitted) < 12
 
 
+def test_quality_scores_match_a_plain_sum_over_ngrams():
+    def column_of(*words: str) -> int:
+        hashes = rolling_hashes(prose_words(pa.array([" ".join(words)]), with_marks=True).hashes(), len(words))
+        return 1 << HASH_BITS if len(set(words)) < len(words) else int(hashes[0]) >> 64 - HASH_BITS
+
+    weights = np.random.default_rng(0).normal(size=(1 << HASH_BITS) + 33)
+    texts, expected = ["", "One", "so so SO, it goes... on", prose("plain", 300)], []
+    for words in (re.findall(r"\w+|[^\w\s]+", text.lower()) for text in texts):
+        counts = Counter([*map(column_of, words), *map(column_of, words, words[1:])])
+        total = sum(weights[column] * math.sqrt(count / len(words)) for column, count in counts.items())
+        expected.append(1 / (1 + math.exp(-total - weights[(1 << HASH_BITS) + 1 + len(words).bit_length()])))
+    assert QualityModel(weights)(pa.array(texts)).to_pylist() == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_score_on_the_threshold_predicts_good_quality(spark, small_dir, monkeypatch):
+    scores = frame(spark, "doc_id long, score double", [(1, math.nextafter(0.3, 0)), (2, 0.3)])
+    monkeypatch.setattr(jobs, "quality", Mock(score_quality=Mock(return_value=scores)))
+    assert values(jobs.classify_quality(spark, small_dir), "doc_id", "predicted") == [(1, 0), (2, 1)]
+
+
 def test_quality_carries_over_to_unseen_words_and_reads_long_texts_to_the_end(spark):
     def stuttered(seed: object, words: int, syllables: str = "ba de ki") -> str:
         return " ".join(word for word in prose(seed, words, syllables).split() for _ in range(10))
@@ -121,6 +153,23 @@ def test_the_cumulative_link_recovers_the_model_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.12)
 
 
+def test_severity_matches_a_plain_loop_over_windows_and_a_border_takes_the_higher_grade():
+    cue_weights, thresholds, chance = {"zax": 1.0, "qop": 0.5}, [0.0, 2.0], random.Random(0)
+    hashes = prose_words(pa.array([" ".join(cue_weights)])).hashes()
+    weights = np.array(list(cue_weights.values()))[np.argsort(hashes)]
+    model = ToxicityModel(Vocabulary(hashes), np.zeros(2), weights, np.array(thresholds), np.array([0, 1, 4]), 0.5)
+    texts = [chance.choices(["pad", *cue_weights], [200, 1, 1], k=size) for size in (0, 200, 512, 513, 769, 3_000)]
+    expected = []
+    for words in texts:
+        windows = [words[first : first + 512] for first in range(0, max(len(words) - 256, 1), 256)]
+        score = max(sum(weight * own.count(cue) ** 0.5 for cue, weight in cue_weights.items()) for own in windows)
+        mild, severe = (1 / (1 + math.exp(threshold - score)) for threshold in thresholds)
+        expected.append(1 * (mild - severe) + 4 * severe)
+    rated = model(pa.array(map(" ".join, texts)))
+    assert rated.field("expected_severity").to_pylist() == pytest.approx(expected)
+    assert rated.field("grade")[0].as_py() == 1
+
+
 def test_severity_follows_the_grades_and_an_insult_at_the_end_counts(spark):
     insults = {0: "", 1: "grumblewort " * 2, 2: "snarkfang " * 2, 5: "vexatrox " * 2}
     grades = [list(insults)[number % 8] if number % 8 < 4 else 0 for number in range(400)]
@@ -180,6 +229,20 @@ def test_the_network_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3, abs=1e-13)
 
 
+def test_the_network_matches_plain_loops_and_a_tie_goes_to_the_first_language():
+    chance = np.random.default_rng(1)
+    network, window = ByteNetwork(3, chance), chance.integers(0, 256, 20, np.uint8)
+    pooled = []
+    for number, width in enumerate(np.repeat([2, 3, 4], 16)):
+        taps = network.kernels[:, number].reshape(4, 8)
+        responses = [sum(network.embedding[window[at + tap]] @ taps[tap] for tap in range(width)) for at in range(17)]
+        pooled.append(max(*responses, 0))
+    odds = np.exp(np.array(pooled) @ network.output)
+    assert network.predict(window[None])[0] == pytest.approx(odds / odds.sum(), rel=1e-4)
+    network.output[:] = 0
+    assert LanguageModel(network, ["de", "en", "fr"])(pa.array(["text"]))[0]["lang_pred"].as_py() == "de"
+
+
 def test_languages_are_learned_and_long_texts_read_to_the_end(spark):
     names = list(SYLLABLES) * 30
     docs = documents(spark, [(number, prose(number, 50, SYLLABLES[name])) for number, name in enumerate(names)])
