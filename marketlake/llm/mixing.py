@@ -20,6 +20,7 @@ from marketlake.llm.tasks import broadcast_if_small, one_row
 from marketlake.session import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
+PLACE = ("shard", "slot", "offset")
 
 _SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 _SWAP_ROUNDS = 48
@@ -240,22 +241,43 @@ def _words_in(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix in the columns of `docs`: a row for each document and epoch, with the part of `text` that is taken."""
+def _unbroken(stretches: Column, span: Column) -> Column:
+    """Add a span to a list of stretches, as part of the last one if it goes on where that ends."""
+    last = F.try_element_at(stretches, F.lit(-1))
+    goes_on = (last["epoch"] == span["epoch"]) & (last["first_word"] + last["n_words"] == span["first_word"])
+    longer = last.withField("n_words", last["n_words"] + span["n_words"])
+    joined = F.array_append(F.slice(stretches, 1, F.size(stretches) - 1), longer)
+    return F.when(goes_on, joined).otherwise(F.array_append(stretches, span))
+
+
+def mixed_rows(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each of the `mixed_documents` as the struct `row`, with the PLACE at which it begins in the mix."""
+
+    def placed(stretch: Column) -> Column:
+        text = F.when(stretch["n_words"] == F.col("size"), F.col("row.text")).otherwise(_wording(stretch))
+        row = F.col("row").withField("text", text).alias("row")
+        return F.struct(row, *(stretch[name].alias(name) for name in PLACE))
+
+    is_cut = _words_in(F.col("spans")) < F.col("size") * F.size(F.array_distinct("spans.epoch"))
+    stretches = F.aggregate("spans", F.slice("spans", 1, 0), _unbroken)
+    return _with_spans(docs, mix, is_cut).select(F.inline(F.transform(stretches, placed)))
 
-    def row_of(epoch: Column) -> Column:
-        spans = F.filter("spans", lambda span: span["epoch"] == epoch)
-        in_part = F.array_join(F.transform(spans, _wording), "")
-        text = F.when(_words_in(spans) == F.col("size"), F.col("row.text")).otherwise(in_part)
-        return F.col("row").withField("text", text)
 
-    epochs = F.array_distinct("spans.epoch")
-    is_cut = _words_in(F.col("spans")) < F.col("size") * F.size(epochs)
-    return _with_spans(docs, mix, is_cut).select(F.inline(F.transform(epochs, row_of)))
+def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mix in the columns of `docs`: a row for each unbroken stretch that an epoch takes of a `text`.
+
+    So no row joins words that were apart. A text that is taken whole, however long, keeps its white space.
+    Texts without words get no row, repeated rows count as one document, and no rows give no rows.
+    """
+    return mixed_rows(docs, mix).select("row.*")
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mix as training sequences: `shard`, `slot`, `source`, and the `pieces` (`doc_id`, `text`) of its block."""
+    """The mix as training sequences: `shard`, `slot`, `source`, and the `pieces` (`doc_id`, `text`) of its block.
+
+    A long text spans blocks, texts without words are in none, repeated rows count as one document, and no
+    rows give no blocks.
+    """
 
     def cut(span: Column) -> Column:
         piece = F.struct(span["offset"].alias("offset"), F.col("row.doc_id"), _wording(span).alias("text"))

@@ -81,6 +81,14 @@ def test_blocks_documents_and_counts_tell_the_same_mix(numbered, mix):
     assert by_document == Counter(dict(values(mixing.words_taken(mix), "doc_id", "taken")))
 
 
+def test_no_row_joins_words_that_were_apart(spark):
+    docs = documents(spark, [(doc_id, " ".join(map(str, range(200)))) for doc_id in range(5)])
+    planned = mixing.plan_mix(docs, frame(spark, WEIGHTS, [(None, 1.0)]), SMALL)
+    rows = [list(map(int, text.split())) for (text,) in values(mixing.mixed_documents(docs, planned), "text")]
+    assert all(words == list(range(words[0], words[-1] + 1)) for words in rows)
+    assert sum(map(len, rows)) == 1_500 and sum(len(words) == 200 for words in rows) == 5
+
+
 def test_only_the_seed_changes_a_mix(spark, numbered, mix, many_tasks):
     weights = frame(spark, WEIGHTS, list(SHARES.items()))
 

@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlake.llm import jobs
+from marketlake.llm import jobs, mixing
 from marketlake.llm.__main__ import main
+from marketlake.llm.training_order import read_in_training_order
 from tests.landing import values
 from tests.llm.corpus import ODD_ROWS
 
@@ -18,7 +20,7 @@ def ids(rows) -> set[int]:
     return {doc_id for (doc_id,) in values(rows, "doc_id")}
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tokenizer_file, tmp_path):
     stored = corpus_pipeline.run(spark, small_dir, str(tmp_path))
     docs = jobs.read_table(spark, small_dir, "documents")
     polite, distinct, clean, mixed = (spark.read.parquet(str(tmp_path / name)) for name in list(STAGES)[:-1])
@@ -39,6 +41,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     places = values(stored, "start", "n_tokens")
     assert [start for start, _ in places] == [0, *(start + count for start, count in places[:-1])]
 
+    library = Tokenizer.from_file(tokenizer_file)
+    planned = values(mixing.mixed_rows(clean, jobs.weighted_mix(clean)), *mixing.PLACE, "row.text")
+    ordered = read_in_training_order(spark, f"{tmp_path}/tokens", f"{tmp_path}/order", range(planned[-1][0] + 1))
+    assert [row.ids for row in ordered.collect()] == [
+        [*library.encode(text, add_special_tokens=False).ids, jobs.END_ID] for *_, text in planned
+    ]
+
 
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_dir, odd_docs, no_docs, name):
