@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import decontamination, jobs, mixing, simhash, toxicity
+from marketlake.llm.training_order import write_training_order
 from marketlake.session import fresh_folder
 
 
@@ -30,16 +31,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the sources, null among them, to their weights.
 
-    A document keeps its id and gets a row for each epoch that takes some of it, with that part as its
-    text. Texts without words get none, and repeated rows count as one document.
+    A document keeps its id and gets a row for each unbroken stretch that an epoch takes of it, with that
+    stretch as its text. Texts without words get none, and repeated rows count as one document.
     """
     mixed = mixing.mixed_documents(docs, jobs.weighted_mix(docs))
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row, repeats too, in token files in the shared folder, and list what the files hold."""
-    return jobs.store_token_ids(docs)
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every row, repeats too, in token files, by default in the shared folder, and list what they hold."""
+    return jobs.store_token_ids(docs, output_dir)
 
 
 STAGES = [
@@ -55,11 +56,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is written as Parquet under `work_dir`, by default a new folder in the shared one, and
-    read back. A lost executor thus costs only tasks of the running stage.
+    read back. A lost executor thus costs only tasks of the running stage. The token files go to its folder
+    `tokens`. A `work_dir` of your own also gets `order`, with each of their rows' shard and slot in the mix.
     """
-    docs, work_dir = jobs.read_table(spark, sf_dir, "documents"), work_dir or fresh_folder(spark, "corpus")
+    folder, results = work_dir or fresh_folder(spark, "corpus"), {}
+    docs, token_dir = jobs.read_table(spark, sf_dir, "documents"), f"{folder}/tokens"
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), f"{work_dir}/{name}"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        result = stage(spark, docs, sf_dir, token_dir) if stage is write_token_ids else stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = results[name] = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    if work_dir:
+        clean = results["decontamination"]
+        write_training_order(clean, jobs.weighted_mix(clean), token_dir, f"{folder}/order")
     return docs
