@@ -129,7 +129,7 @@ def _search_pools(sequences: DataFrame, pools: int | None, capacity: int, pool_s
     # A task's rows and their order follow from their content, so a retry packs them as the lost attempt did.
     drawn = sequences.withColumns({"lot": F.xxhash64("pieces", "ids"), "weight": _weight()})
     if pools:
-        dealt = drawn.repartition(pools, F.pmod("lot", F.lit(pools)))
+        dealt = drawn.repartition(pools, "lot") if pools > 1 else drawn.coalesce(1)
     else:
         # The number of the task that read them spreads rows that are equal even in their id.
         dealt = drawn.withColumn("reader", F.spark_partition_id()).repartition("lot", "reader")
