@@ -5,14 +5,12 @@ Misra-Gries summaries (Agarwal et al., 2012) and broadcast. The second is each w
 front of the tokenizer. The tiers decide speed, never results.
 """
 
-import math
-import pickle
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import AccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,9 @@ from marketlake.llm.texts import Words
 from marketlake.llm.tokenizing import CachingTokenizer
 
 _SUMMARY = pa.schema([("piece", pa.string()), ("count", pa.int64())])
-_SUMMARIES_PER_MERGE = 8
+
+# All tasks together report about this many times the table's size, but each at least its commonest few.
+_REPORTED_TABLES, _LEAST_REPORTED = 4, 256
 
 
 def _merge(*summaries: pa.Table, size: int) -> pa.Table:
@@ -41,28 +41,43 @@ def _tally(words: Words) -> pa.Table:
     return pa.table(counted.flatten(), schema=_SUMMARY)
 
 
+class _Summaries(AccumulatorParam):
+    """Gathers the tasks' summaries as they finish, and merges them whenever they outgrow twice `size`."""
+
+    def __init__(self, size: int) -> None:
+        self._size = size
+
+    def zero(self, value: list[pa.Table]) -> list[pa.Table]:
+        return []
+
+    def addInPlace(self, value1: list[pa.Table], value2: list[pa.Table]) -> list[pa.Table]:
+        pending = value1 + value2
+        is_full = sum(map(len, pending)) > 2 * self._size or len(pending) > 64
+        return [_merge(*pending, size=self._size)] if is_full else pending
+
+
 def frequent_pre_tokens(docs: DataFrame, tokenizer: CachingTokenizer, size: int) -> pa.Table:
     """At most `size` short pre-tokens of all documents, each as `piece` with a lower bound of its `count`.
 
-    Among `n` pre-tokens no count is short by more than `n / (size + 1)`, so any that is more frequent is
-    listed. Each partition hands on one summary, and these are merged in a tree.
+    Each task adds one summary to an accumulator, so nothing is shuffled. The more tasks there are, the
+    fewer entries each reports. With k entries and n pre-tokens, no count is short by more than n / (k + 1).
     """
     limit_arrow_batches(docs.sparkSession)
-    shared, merge = share(docs.sparkSession, tokenizer), partial(_merge, size=size)
+    texts = docs.select(readable_text().alias("text"))
+    reported = min(size, max(_REPORTED_TABLES * size // (texts.rdd.getNumPartitions() or 1), _LEAST_REPORTED))
+    shared, gather = share(docs.sparkSession, tokenizer), _Summaries(size)
+    summaries = docs.sparkSession.sparkContext.accumulator([_SUMMARY.empty_table()], gather)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = [_SUMMARY.empty_table()]
         for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
             for words in shared.value.pre_token_stretches(chunk):
-                pending.append(_tally(words))
-                if sum(map(len, pending)) > 2 * size or len(pending) > 64:
-                    pending = [merge(*pending)]
-        yield pa.record_batch({"summary": [pickle.dumps(merge(*pending))]})
-
-    summaries = docs.select(readable_text().alias("text")).mapInArrow(summarise, "summary binary").rdd
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _SUMMARIES_PER_MERGE))
-    tables = summaries.map(lambda row: pickle.loads(row.summary))
-    return tables.treeAggregate(_SUMMARY.empty_table(), merge, merge, depth)
+                pending = gather.addInPlace(pending, [_tally(words)])
+        summaries.add([_merge(*pending, size=reported)])
+        yield from ()
+
+    texts.mapInArrow(summarise, "nothing int").collect()
+    return _merge(*summaries.value, size=size)
 
 
 class LengthTable:
