@@ -1,4 +1,4 @@
-"""The nightly run, the run ledger, backups and recovery."""
+"""The nightly run, the run ledger, scripts, backups and recovery."""
 
 from marketlake.plans.operations.backup import backup_changed_files, full_backup, snapshot_tables
 from marketlake.plans.operations.folder_backup import backup_folder, restore_folder
