@@ -25,6 +25,12 @@ def is_true(condition: ColumnOrName) -> Column:
     return as_column(condition).eqNullSafe(True)
 
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """`isin` for thousands of texts, which reach the JVM in one call instead of one each."""
+    quoted = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in sorted(texts))
+    return F.expr(f"{name} IN ({', '.join(quoted) or 'NULL'})")
+
+
 def any_present(values: Iterable[ColumnOrName]) -> Column:
     """Whether at least one of the values is not null."""
     return reduce(or_, (as_column(value).isNotNull() for value in values))

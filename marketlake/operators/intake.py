@@ -25,12 +25,15 @@ def list_parts(rows: DataFrame) -> DataFrame:
     return words.agg(F.bit_or(bit_in_word(position)).alias("bits"), F.max("fetched_at").alias("fetched_at"))
 
 
-def parts_of_grown_fetches(parts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The parts that bring a new row, with the `earlier` ones of their fetches: all that it takes to merge those."""
+def parts_to_note(parts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new parts, and once more the `earlier` ones of each fetch that has grown, since that is merged whole.
+
+    Parts of nothing but copies are noted too: they stand in if the first file is moved or compacted away.
+    """
     known = earlier.groupBy(*_WORD).agg(F.bit_or("bits").alias("known"))
     only_copies = is_true(F.col("bits").bitwiseOR(F.col("known")) == F.col("known"))
-    new = parts.join(known, _WORD, "left").where(~only_copies).select(*parts.columns)
-    return new.union(restrict_to_worklist(earlier.select(*parts.columns), new, _FETCH).distinct())
+    growing = parts.join(known, _WORD, "left").where(~only_copies)
+    return parts.union(restrict_to_worklist(earlier.select(*parts.columns), growing, _FETCH).distinct())
 
 
 def advance_progress(progress: DataFrame, parts: DataFrame, earlier: DataFrame, intake: int) -> DataFrame:
@@ -50,8 +53,14 @@ def advance_progress(progress: DataFrame, parts: DataFrame, earlier: DataFrame,
     return symbols.agg(*(total(name).alias(name) for name, total in totals.items()))
 
 
-def waiting_fetches(parts: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The fetches that have grown since their symbol's `waiting_since`, once for each `file` that they need."""
+def waiting_parts(parts: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The parts that have been noted since their symbol's `waiting_since`."""
     recent = parts.where(F.col("intake") >= waiting.agg(F.min("waiting_since")).scalar())
     dated = join_lookup(recent, waiting.select(*STATE_KEY, "waiting_since"), STATE_KEY)
-    return dated.where(F.col("intake") >= F.col("waiting_since")).select(*_FETCH, "file").distinct()
+    return dated.where(F.col("intake") >= F.col("waiting_since")).select(*_WORD, "file", "bits")
+
+
+def lost_parts(parts: DataFrame) -> DataFrame:
+    """The parts whose file `is_gone` with a row that no other file holds."""
+    left = parts.groupBy(*_WORD).agg(F.bit_or(F.when(F.col("is_gone"), 0).otherwise(F.col("bits"))).alias("left"))
+    return parts.where("is_gone").join(left, _WORD).where(F.col("bits").bitwiseOR(F.col("left")) != F.col("left"))

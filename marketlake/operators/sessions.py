@@ -26,7 +26,7 @@ def _time_of(minute: ColumnOrName) -> Column:
 
 
 def listings(symbols: DataFrame) -> DataFrame:
-    """Each symbol that has an `exchange`, with that one's `zone`: its commonest valid one, the least of a tie, or UTC."""
+    """Each symbol with an `exchange`, and that one's `zone`: its commonest valid one, the least of a tie, or UTC."""
     listed = symbols.where(F.col("exchange").isNotNull())
     votes = listed.groupBy("exchange", "exchange_tz").count().where(valid_zone("exchange_tz").isNotNull())
     commonest = F.min_by(valid_zone("exchange_tz"), F.struct(-F.col("count"), "exchange_tz"))

@@ -5,12 +5,15 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.operators.joins import restrict_to_worklist
+from marketlake.operators.requests import full_reload_requests
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.plans.mending import inspect_datasets, set_aside
-from marketlake.plans.steps import stage_state
+from marketlake.plans.steps import stage_findings, stage_state
 from marketlake.session import concurrently
+from marketlake.sources import tables
 from marketlake.sources.damage import is_read_failure
 from marketlake.sources.feeds import Backlog, Feeds, stage_caught_up, waiting_symbols
 from marketlake.sources.lake import Lake
@@ -41,6 +44,18 @@ def take_stock(feeds: Feeds) -> bool:
     return bool(found)
 
 
+def open_backlog(feeds: Feeds, worklist: DataFrame | None = None) -> Backlog:
+    """What waits. If a feed file was removed before its rows were merged, it is reported and reloads are requested."""
+    lake, backlog = feeds.lake, Backlog(feeds, worklist)
+    if (lost := backlog.lost()) is not None:
+        report = lost.withColumn("reason", F.lit("gone before its merge"))
+        lake.publish_together(
+            lambda: stage_findings(lake, tables.DAMAGED_FILES, report),
+            lambda: stage_findings(lake, tables.RELOAD_REQUESTS, full_reload_requests(lost)),
+        )
+    return backlog
+
+
 def merge_backlog(backlog: Backlog, datasets: Collection[str], witness: Table, merge: Merge) -> bool:
     """Merge the waiting fetches of datasets that share a table, and say whether there was anything to do.
 
@@ -78,7 +93,7 @@ def catch_up(
 
     if lake.is_published(witness):
         was_damaged = take_stock(feeds)
-        if not (merge_backlog(Backlog(feeds, worklist), datasets, witness, merge) or was_damaged):
+        if not (merge_backlog(open_backlog(feeds, worklist), datasets, witness, merge) or was_damaged):
             return None
         update_tallies(lake, datasets)
     else:

@@ -12,7 +12,7 @@ from marketlake.datasets import CADENCES, NEWS
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
 from marketlake.operators.scheduling import STATE_KEY, plan_night, promote_active, update_state
-from marketlake.plans.fetches import take_stock
+from marketlake.plans.fetches import open_backlog, take_stock
 from marketlake.plans.operations import backup, lake_backup
 from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset
 from marketlake.plans.run_log import run_logged
@@ -62,8 +62,8 @@ def _snapshot(lake: Lake, backups: Backups, as_of: datetime) -> None:
 
 def _refresh(backlog: Backlog, dataset: str) -> None:
     """Merge a dataset and end its wait at once: the stored plan, not the wait, is what gets the state recorded."""
-    merge_dataset(backlog, dataset)
-    backlog.feeds.lake.publish(stage_caught_up(backlog.feeds.lake, [dataset], backlog.worklist))
+    if merge_dataset(backlog, dataset):
+        backlog.feeds.lake.publish(stage_caught_up(backlog.feeds.lake, [dataset], backlog.worklist))
 
 
 def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime) -> None:
@@ -123,7 +123,7 @@ def nightly_run(
     run({PLAN_TASK: partial(_store_plan, lake, as_of), INTAKE_TASK: partial(take_stock, feeds)})
     plan = lake.read(tables.NIGHTLY_PLAN)
     due = plan.where("refreshed").select(*STATE_KEY)
-    backlog = Backlog(feeds, due)
+    backlog = open_backlog(feeds, due)
     run({REFRESH_TASK_PREFIX + dataset: partial(_refresh, backlog, dataset) for dataset in CADENCES})
     run({STATE_TASK: partial(_record_night, lake, plan, due, as_of)})
     _compact(lake)

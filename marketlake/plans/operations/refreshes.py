@@ -14,7 +14,7 @@ from marketlake.operators.ledger import REFRESH_TASK_PREFIX
 from marketlake.operators.scheduling import STATE_KEY, limit_worklist
 from marketlake.plans.bars.refresh import DAILY_REFRESH, MINUTE_REFRESH
 from marketlake.plans.companies.documents import INFO_REFRESH
-from marketlake.plans.fetches import merge_backlog, take_stock
+from marketlake.plans.fetches import merge_backlog, open_backlog, take_stock
 from marketlake.plans.fundamentals.ratings import RATING_REFRESH
 from marketlake.plans.fundamentals.statements import STATEMENT_REFRESH
 from marketlake.plans.news.articles import NEWS_REFRESH
@@ -36,9 +36,9 @@ REFRESHES = {
 }
 
 
-def merge_dataset(backlog: Backlog, dataset: str) -> None:
-    """Merge a dataset's waiting fetches."""
-    merge_backlog(backlog, [dataset], REFRESHES[dataset].witness, REFRESHES[dataset].merge)
+def merge_dataset(backlog: Backlog, dataset: str) -> bool:
+    """Merge a dataset's waiting fetches, and say whether there was anything to do."""
+    return merge_backlog(backlog, [dataset], REFRESHES[dataset].witness, REFRESHES[dataset].merge)
 
 
 def describe_datasets(lake: Lake, datasets: Collection[str], worklist: DataFrame) -> list[DataFrame]:
@@ -62,7 +62,7 @@ def refresh_worklist(lake: Lake, datasets: Collection[str], worklist: DataFrame)
     """
     feeds = Feeds(lake, datasets)
     take_stock(feeds)
-    backlog = Backlog(feeds, worklist)
+    backlog = open_backlog(feeds, worklist)
     concurrently(lake.spark, *(partial(merge_dataset, backlog, dataset) for dataset in datasets))
     stagers = [partial(stage_state, lake, *describe_datasets(lake, datasets, worklist))]
     if "last_update" in worklist.columns:

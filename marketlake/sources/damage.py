@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_true
+from marketlake.functions.columns import is_among, is_true
 from marketlake.functions.text import shard_folder
 from marketlake.operators.merge import union_evolving
 from marketlake.operators.scheduling import STATE_KEY
@@ -44,10 +44,11 @@ class Damage(NamedTuple):
 
     def scan_sound(self, folders: list[str]) -> DataFrame:
         """The rows of the other files in some of the table's folders, with their partition columns."""
-        rows = self.lake.scan_entries(self.table, _existing(self.lake, self.table, folders))
-        if self.files and rows.inputFiles():
-            rows = rows.where(~name_in(self.table, "_metadata.file_path").isin(*self.files))
-        return rows.drop("write")
+        present = _existing(self.lake, self.table, folders)
+        rows = self.lake.scan_entries(self.table, present)
+        if self.files and present:
+            rows = rows.select("*", name_in(self.table, "_metadata.file_path")).where(~is_among("file", self.files))
+        return rows.drop("write", "file")
 
     def report(self) -> DataFrame:
         """Each file's `path`, `dataset` and `reason`, with its name as `file` and its `shard` if it has one."""
@@ -116,8 +117,9 @@ def find_damage(lake: Lake, table: Table, folders: list[str], *, thorough: bool)
 
 
 def is_read_failure(error: Exception) -> bool:
-    """Whether a Spark job failed because it could not read a file."""
-    return isinstance(error, PySparkException | Py4JJavaError) and "FAILED_READ_FILE" in str(error)
+    """Whether a Spark job failed because it could not read a file or find a folder."""
+    conditions = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
+    return isinstance(error, PySparkException | Py4JJavaError) and any(name in str(error) for name in conditions)
 
 
 def despite_damage(lake: Lake, table: Table, folders: list[str], work: Callable[[Damage], T]) -> T:

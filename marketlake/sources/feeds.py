@@ -2,7 +2,7 @@
 
 Rows land up to weeks late, so no time or batch id marks what is done; the order of landing does. An
 *intake* lists the feeds' files, reads the key columns of those that `feed_files` does not know, and notes
-in `fetch_parts` where each fetch lies that has grown. `feed_progress` says since which intake a symbol's
+in `fetch_parts` which rows of which fetch they hold. `feed_progress` says since which intake a symbol's
 rows wait. So a symbol that is not due for weeks costs nothing until then, and then only its own files.
 """
 
@@ -10,15 +10,15 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.datasets import ANNUAL_SHEETS, BALANCE_SHEET, BAR_DATASETS, INFO, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.functions.columns import is_among
 from marketlake.operators.bloom import probably_among
 from marketlake.operators.feeds import FETCH, row_identity
-from marketlake.operators.intake import advance_progress, list_parts, parts_of_grown_fetches, waiting_fetches
-from marketlake.operators.joins import broadcast_if_few, restrict_to_worklist
+from marketlake.operators.intake import advance_progress, list_parts, lost_parts, parts_to_note, waiting_parts
+from marketlake.operators.joins import broadcast_if_few, join_lookup, restrict_to_worklist
 from marketlake.operators.merge import union_evolving, unseen
 from marketlake.operators.scheduling import STATE_KEY, update_state
 from marketlake.session import checkpoint
@@ -85,20 +85,21 @@ class Feeds:
     """The feed files of some datasets, as one job sees them."""
 
     def __init__(self, lake: Lake, datasets: Collection[str]) -> None:
-        self.lake, self.datasets, self._listings, self._scans = lake, list(datasets), [], {}
+        self.lake, self.datasets, self._scans, listed = lake, list(datasets), {}, []
         details = [f"_metadata.file_{name}" for name in ("path", "size", "modification_time")]
         for feed in dict.fromkeys(map(FEED_OF.get, datasets)):
             paths, no_rows = lake.landed_paths(feed), empty_frame(lake.spark, feed.schema)
             # The listing opens no file. It comes first, so every file that it names is one that the scan has.
             listings = [lake.spark.read.load(path, "binaryFile") for path in paths]
-            self._listings += [files.select(F.lit(feed.name), *details).toDF(*_FILE) for files in listings]
+            listed += [files.select(F.lit(feed.name), *details).toDF(*_FILE) for files in listings]
             scans = (lake.spark.read.schema(feed.schema).parquet(path) for path in paths)
             columns = *no_rows.columns, F.col("_metadata.file_path").alias("file")
             self._scans[feed] = union_evolving(*(scan.select(*columns) for scan in scans))
+        self.files = union_evolving(*listed)
 
     def _in_files(self, feed: Table, files: Collection[str] | None) -> DataFrame:
         """Spark applies a filter on the file's path while it plans the scan, so other files are not opened."""
-        return self._scans[feed] if files is None else self._scans[feed].where(F.col("file").isin(sorted(files)))
+        return self._scans[feed] if files is None else self._scans[feed].where(is_among("file", files))
 
     def rows(self, datasets: Collection[str], files: Collection[str] | None = None) -> DataFrame:
         """The rows of datasets that share a feed, in all of its files or in some."""
@@ -123,7 +124,7 @@ class Feeds:
         lake, taken = self.lake, self.lake.read(tables.FEED_FILES)
         number = F.zeroifnull(taken.agg(F.max("intake")).scalar()) + 1
         # Spark lists a scan's files on the driver anyway, and these are only the new ones.
-        files = unseen(union_evolving(*self._listings), taken, _FILE).withColumn("intake", number).toArrow()
+        files = unseen(self.files, taken, _FILE).withColumn("intake", number).toArrow()
         if not len(files):
             return
         intake, is_first, keys = files["intake"][0].as_py(), not lake.is_published(tables.FEED_FILES), []
@@ -131,17 +132,14 @@ class Feeds:
             keys.append(self._keys(tables.BY_NAME[own["feed"]], None if is_first else own["file_list"]))
         parts = checkpoint(list_parts(union_evolving(*keys)))
         earlier = self._earlier_parts(parts)
-        grown = parts_of_grown_fetches(parts, earlier).withColumn("intake", F.lit(intake))
+        noted = parts_to_note(parts, earlier).withColumn("intake", F.lit(intake))
         progress = advance_progress(lake.read(tables.FEED_PROGRESS), parts, earlier, intake)
         lake.publish_together(
-            lambda: self._stage_taken(files),
-            lambda: lake.stage_append(tables.FETCH_PARTS, grown),
+            lambda: lake.stage_append(tables.FEED_FILES, lake.spark.createDataFrame(files).coalesce(1)),
+            lambda: lake.stage_append(tables.FETCH_PARTS, noted),
             lambda: lake.stage(tables.FEED_PROGRESS, progress),
         )
 
-    def _stage_taken(self, files: pa.Table) -> Staged:
-        return self.lake.stage_append(tables.FEED_FILES, self.lake.spark.createDataFrame(files).coalesce(1))
-
 
 class Backlog:
     """The fetches that wait, as of the last intake, for all symbols or for a work list of state keys."""
@@ -149,9 +147,17 @@ class Backlog:
     def __init__(self, feeds: Feeds, worklist: DataFrame | None = None) -> None:
         lake, self.feeds, self.worklist = feeds.lake, feeds, worklist
         parts = lake.read_folders(tables.FETCH_PARTS, _folders(lake, tables.FETCH_PARTS, feeds.datasets))
-        self._fetches = checkpoint(waiting_fetches(parts, waiting_symbols(lake, feeds.datasets, worklist)))
-        figures = F.count("*").alias("fetches"), F.min("batch_id").alias("oldest")
-        self._files = self._fetches.groupBy("dataset", "file").agg(*figures).collect()
+        waiting = waiting_parts(parts, waiting_symbols(lake, feeds.datasets, worklist))
+        present = feeds.files.select("file", F.lit(False).alias("is_gone"))
+        self._parts = checkpoint(join_lookup(waiting, present, ["file"], "left").fillna({"is_gone": True}))
+        figures = F.count("*").alias("parts"), F.min("batch_id").alias("oldest")
+        self._files = self._parts.groupBy("dataset", "file", "is_gone").agg(*figures).collect()
+
+    def lost(self) -> DataFrame | None:
+        """The `path` of each feed file that is gone, with the state keys that lost rows by it; None if none is gone."""
+        if not any(file.is_gone for file in self._files):
+            return None
+        return lost_parts(self._parts).select(F.col("file").alias("path"), *STATE_KEY)
 
     def rows(self, datasets: Collection[str]) -> DataFrame | None:
         """The whole waiting fetches of datasets that share a feed, read from their files alone; None without any."""
@@ -160,5 +166,5 @@ class Backlog:
             return None
         rows = self.feeds.rows(datasets, {file.file for file in needed})
         recent = rows.where(F.col("batch_id") >= min(file.oldest for file in needed))
-        own = self._fetches.where(F.col("dataset").isin(*datasets))
-        return restrict_to_worklist(recent, broadcast_if_few(own, sum(file.fetches for file in needed)), FETCH)
+        own = self._parts.where(F.col("dataset").isin(*datasets))
+        return restrict_to_worklist(recent, broadcast_if_few(own, sum(file.parts for file in needed)), FETCH)

@@ -97,7 +97,8 @@ class LakeBackups:
         def stage(name: str, entry: dict) -> Staged:
             return lake.stage(tables.BY_NAME[name], self._rows(name, entry["schema"], entry["folders"]))
 
-        lake.publish_together(*(partial(stage, *listed) for listed in self._manifest(runs[number]).items()))
+        manifest = self._manifest(runs[number])
+        lake.publish_together(*(partial(stage, name, manifest[name]) for name in manifest if name in tables.BY_NAME))
 
     def _rows(self, name: str, schema: str, holders: dict[str, str]) -> DataFrame:
         folders = defaultdict(list)

@@ -81,7 +81,8 @@ class _Reader(source.DataSourceReader):
             return sorted(entry.path for entry in system.get_file_info(fs.FileSelector(folder)) if _is_folder(entry))
 
         datasets = [name for name in below("") if all(name in wanted for wanted in self._dataset_lists)]
-        folders = [(name, False) for name in ["", *datasets]] + [(name, True) for top in datasets for name in below(top)]
+        folders = [(name, False) for name in ["", *datasets]]
+        folders += [(name, True) for dataset in datasets for name in below(dataset)]
         stripes = max(STRIPES, self._tasks // len(folders))
         work = [(*folder, stripe) for folder in folders for stripe in range(stripes)]
         return [_Share(work[task :: self._tasks], stripes) for task in range(min(self._tasks, len(work)))]
@@ -120,23 +121,25 @@ def put_file(root: Path, scratch: Path, path: str, modified_micros: int, content
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
     unfinished, target = scratch / uuid.uuid4().hex, root / path
-    for folder in (scratch, target.parent):
-        folder.mkdir(parents=True, exist_ok=True)
     unfinished.write_bytes(content)
     os.utime(unfinished, ns=(modified_micros * 1_000,) * 2)
+    target.parent.mkdir(parents=True, exist_ok=True)
     unfinished.replace(target)
 
 
 class _Writer(source.DataSourceArrowWriter):
-    """Tasks build the tree beside the target, where a retry writes the same files again. The commit moves it in."""
+    """Tasks build the tree in `staging`, where a retry writes the same files again. The commit moves it to the target.
 
-    def __init__(self, target: Path) -> None:
-        self._target, self._staging = target, target.with_name(f"_staging-{uuid.uuid4().hex}")
+    Both commit and abort remove `staging`, so a task that outlives them fails at its next file.
+    """
+
+    def __init__(self, target: Path, staging: Path) -> None:
+        self._target, self._staging = target, staging
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> source.WriterCommitMessage:
         for batch in iterator:
             for file in zip(batch["path"], batch["modified_at"].cast(pa.int64()), batch["content"], strict=True):
-                put_file(self._staging / "tree", self._staging / "unfinished", *(value.as_py() for value in file))
+                put_file(self._staging / "tree", self._staging, *(value.as_py() for value in file))
         return source.WriterCommitMessage()
 
     def commit(self, messages: list[source.WriterCommitMessage]) -> None:
@@ -173,7 +176,7 @@ class RealFiles(source.DataSource):
         return _Reader(self.options["path"], int(self.options["tasks"]))
 
     def writer(self, schema: object, overwrite: bool) -> _Writer:
-        return _Writer(Path(self.options["path"]))
+        return _Writer(Path(self.options["path"]), Path(self.options["staging"]))
 
 
 def _register(spark: SparkSession) -> str:
@@ -201,5 +204,11 @@ def write_folder(files: DataFrame, location: str) -> None:
     if target is None:
         raise ValueError(f"{location} is not a mounted folder")
     _require_empty(Path(target))
-    rows = files.select("path", "modified_at", "content")
-    rows.write.format(_register(files.sparkSession)).mode("append").save(target)
+    writer = files.select("path", "modified_at", "content").write.format(_register(files.sparkSession))
+    staging = Path(target).with_name(f"_staging-{uuid.uuid4().hex}")
+    staging.mkdir(parents=True)
+    try:
+        writer.mode("append").save(target, staging=str(staging))
+    finally:
+        # Spark calls no abort for a job that fails before its tasks start.
+        shutil.rmtree(staging, ignore_errors=True)

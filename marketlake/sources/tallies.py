@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.datasets import HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS, STATEMENT_KINDS
+from marketlake.functions.columns import is_among
 from marketlake.functions.numbers import without_nans
 from marketlake.functions.prices import BAR_VALUES
 from marketlake.operators.coverage import extent
@@ -82,8 +83,7 @@ def stored_tallies(lake: Lake, table: Table, folders: list[str]) -> DataFrame:
     writes = set(map(write_of, folders))
     holders = [holder for write, holder in _tally_folders(lake, table).items() if write in writes]
     tallies = lake.read_folders(SERIES_TALLIES, holders).withColumn("folder", _folder_of_file(table))
-    # As one text, a list of thousands of folders takes a single call to the JVM.
-    return tallies.where(f"folder IN ({', '.join(map(repr, folders or ['']))})")
+    return tallies.where(is_among("folder", folders))
 
 
 def _folder_of_file(table: Table) -> Column:

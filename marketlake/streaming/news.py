@@ -1,13 +1,13 @@
 """The stream of landed news."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.datasets import NEWS
 from marketlake.plans.news.articles import merge_news_feed
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
+from marketlake.sources.tallies import update_tallies
 from marketlake.streaming.increments import consume
 
 
@@ -20,7 +20,12 @@ def stream_news_dedupe(
     article with its first sighting and its number of symbols.
     """
     lake = Lake(spark, data_dir, lake_dir)
-    consume(lake, "news_dedupe", lake.stream(tables.NEWS_FEED, max_files), partial(merge_news_feed, lake))
+
+    def merge(increment: DataFrame) -> None:
+        merge_news_feed(lake, increment)
+        update_tallies(lake, [NEWS])
+
+    consume(lake, "news_dedupe", lake.stream(tables.NEWS_FEED, max_files), merge)
     reach = (
         lake.read(tables.NEWS_LINKS)
         .groupBy("id")

@@ -33,8 +33,8 @@ def test_each_restore_equals_the_folder_at_its_backup(landing, tmp_path):
     store, copies = tmp_path / "old store", tmp_path / "copies"
 
     def back_up(as_of, **options) -> list[str]:
-        copied = landing.run(operations.backup_folder, folder=str(store), backup_dir=str(copies), as_of=as_of, **options)
-        return [path for (path,) in values(copied, "path")]
+        options |= {"folder": str(store), "backup_dir": str(copies), "as_of": as_of}
+        return [path for (path,) in values(landing.run(operations.backup_folder, **options), "path")]
 
     odd = ["history/^/^É 1%[x]*.parquet", "history/a/a.parquet", "info/2023/06/A/A.gz", "news/_/.hidden", "news/loose"]
     paths = sorted([*odd, *(f"{dataset}/A/A.parquet" for dataset in ALL_DATASETS)])
@@ -94,7 +94,9 @@ def test_a_retried_task_leaves_no_partial_or_extra_file(tmp_path, monkeypatch):
             raise InterruptedError
 
     rows = pa.record_batch({"path": ["news/a", "news/b"], "modified_at": [NOON] * 2, "content": [b"first", b"second"]})
-    writer, write_bytes = RealFiles({"path": str(tmp_path / "target")}).writer(None, False), Path.write_bytes
+    (tmp_path / "staging").mkdir()
+    options, write_bytes = {"path": f"{tmp_path}/target", "staging": f"{tmp_path}/staging"}, Path.write_bytes
+    writer = RealFiles(options).writer(None, False)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Path, "write_bytes", write_half)
         writer.write(iter([rows]))

@@ -84,7 +84,7 @@ def test_a_digest_tells_apart_where_a_null_stands_and_ignores_new_empty_columns(
 
 
 def test_only_new_files_and_those_of_grown_fetches_are_opened(spark, tmp_path):
-    landing = Landing(spark, tmp_path / "odd name é")
+    landing = Landing(spark, tmp_path / "it's an odd name é")
     long_ago = {"fetched_at": AS_OF - timedelta(weeks=10)}
     early, late = daily_fetch(1, "A", {"2024-01-04": 1.0})
     landing.add(tables.BAR_FEED, daily_fetch(500, "A", {"2024-03-01": 2.0}))
@@ -100,6 +100,20 @@ def test_only_new_files_and_those_of_grown_fetches_are_opened(spark, tmp_path):
     assert closes(landing) == [1.0, 2.0, 3.0]
 
 
+def test_waiting_rows_follow_a_moved_file_and_a_removed_one_is_reported(landing):
+    for batch_id, symbol in enumerate(["MOVED", "REMOVED"]):
+        landing.add(tables.BAR_FEED, daily_fetch(batch_id, symbol, {"2024-03-01": 1.0}))
+    landing.run(operations.refresh_selected_symbols)
+    *_, moved, removed = feed_files(landing)
+    inbox = Path(landing.lake().inbox(tables.BAR_FEED).removeprefix("file:"))
+    inbox.mkdir(parents=True)
+    moved.rename(inbox / moved.name)
+    removed.unlink()
+    assert values(landing.run(bars.refresh_daily_bars), "symbol") == [("MOVED",)]
+    assert landing.stored(tables.DAMAGED_FILES) == [(f"file:{removed}", "history", "REMOVED", "gone before its merge")]
+    assert landing.stored(tables.RELOAD_REQUESTS, "symbol") == [("REMOVED",)]
+
+
 @pytest.mark.parametrize(
     ("job", "feed"),
     [

@@ -1,7 +1,7 @@
 """The physical plans that large tables depend on."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,6 +14,7 @@ from marketlake.plans.bars.refresh import daily_state
 from marketlake.plans.quality import minutes
 from marketlake.session import checkpoint
 from marketlake.sources import tables
+from marketlake.sources.lake import Lake
 from tests.landing import daily_fetch, frame, land_every_dataset, utc
 
 
@@ -90,11 +91,18 @@ def test_a_refresh_parses_its_payloads_in_one_place(landing, monkeypatch, job, m
     assert parse.call_count == 1
 
 
-def test_an_audit_scans_the_minute_bars_once(spark, small_dir, plan_of, monkeypatch):
+@pytest.mark.parametrize("is_published", [False, True])
+def test_an_audit_scans_the_minute_bars_once(landing, plan_of, monkeypatch, is_published):
+    landing.add(tables.SYNC_STATE, [{"symbol": "A", "dataset": "minute_history"}])
+    landing.add(tables.MINUTE_BARS, [{"symbol": "A", "seq": 0, "ts": utc("2024-03-12 15:00")}])
+    if is_published:
+        landing.run(bars.refresh_minute_bars)
     monkeypatch.setattr(minutes, "checkpoint", computed := Mock(wraps=checkpoint))
-    minutes.audit_minute_bars(spark, small_dir)
+    with patch.object(Lake, "scan_entries", autospec=True, side_effect=Lake.scan_entries) as opened:
+        landing.run(minutes.audit_minute_bars)
     plans = "".join(plan_of(call.args[0].select("*")) for call in computed.call_args_list)
-    assert len(re.findall(r"Location: .*minute_bars", plans)) == 1
+    assert len(re.findall(r"ReadSchema: .*\bts:", plans)) == 1
+    assert sum(call.args[1] is tables.MINUTE_BARS for call in opened.call_args_list) == is_published
 
 
 def test_coverage_is_summed_from_tallies_without_opening_a_bar_file(spark, landing):

@@ -72,7 +72,9 @@ def test_a_failing_symbol_keeps_its_rows_and_the_run_succeeds(landing):
     untouched = landing.files(tables.DAILY_BARS)[-1]
     options = {"dataset": "history", "rule": "exist AND symbol < :last", "params": {"last": "U"}, "script": script}
     assert values(landing.run(operations.rewrite_series, **options).groupBy("symbol", "status").sum("close")) == [
-        ("DOUBLED", "rewritten", 4.0), *((name, "failed", 2.0) for name in symbols[2:-1]), ("UNSELECTED", "skipped", 2.0)
+        ("DOUBLED", "rewritten", 4.0),
+        *((name, "failed", 2.0) for name in symbols[2:-1]),
+        ("UNSELECTED", "skipped", 2.0),
     ]
     errors = [error and error.split(":")[0] for _, error in landing.stored(tables.SCRIPT_RESULTS, "symbol", "error")]
     assert errors == [None, None, "ValueError", "ZeroDivisionError", "KeyError", "null or repeated bar_date"]

@@ -23,7 +23,7 @@ TRADED = {
 @pytest.fixture
 def market(landing):
     zones = {"FULL": "America/New_York", "LOST": "Pacific/Auckland", "NEW": "Mars/Olympus", "SHORT": "Mars/Olympus"}
-    landing.add(tables.SYMBOLS, [{"symbol": name, "exchange": "X", "exchange_tz": zone} for name, zone in zones.items()])
+    landing.add(tables.SYMBOLS, [{"symbol": name, "exchange": "X", "exchange_tz": zones[name]} for name in zones])
     landing.add(tables.SYNC_STATE, [{"symbol": name, "dataset": "minute_history"} for name in zones])
     for symbol, days in TRADED.items():
         times = [OPENS[day] + timedelta(minutes=minute) for day in days for minute in days[day]]

@@ -31,7 +31,7 @@ FEED_REFRESHES = [
 @pytest.mark.parametrize("job", FEED_REFRESHES)
 def test_a_refresh_only_notes_files_of_copies_and_without_new_files_writes_nothing(landing, job):
     def data_folders() -> list[list[str]]:
-        bookkeeping, lake = (tables.FEED_FILES, tables.FEED_PROGRESS), landing.lake()
+        bookkeeping, lake = (tables.FEED_FILES, tables.FETCH_PARTS, tables.FEED_PROGRESS), landing.lake()
         return [lake.folders(table) for table in tables.BY_NAME.values() if table not in bookkeeping]
 
     landing.add(tables.SYNC_STATE, [{"symbol": "A", "dataset": dataset, "record": True} for dataset in CADENCES])

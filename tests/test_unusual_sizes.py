@@ -49,7 +49,8 @@ def test_keys_numbers_and_strings_of_any_length_are_stored(landing):
     for number, member in enumerate(members):
         row = {"symbol": f"S{number}"}
         landing.add(tables.SYMBOLS, [row])
-        landing.add(tables.INFO_FEED, [row | {"batch_id": number, "fetched_at": FETCHED_AT, "payload": f"{{{member}}}"}])
+        row |= {"batch_id": number, "fetched_at": FETCHED_AT, "payload": f"{{{member}}}"}
+        landing.add(tables.INFO_FEED, [row])
     described = values(landing.run(companies.company_descriptions), "symbol", "source", "description")
     assert [source for _, source, _ in described] == ["no_key", "no_key", "document"] and described[2][2] == text
 
