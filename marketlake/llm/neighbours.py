@@ -5,24 +5,30 @@ most probable partitions, where all vectors are ranked by their exact distance.
 the columns `vec_id` and `embedding`; any others are ignored.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import bounds_of, run_starts
-from marketlake.llm.routing import Router
+from marketlake.llm.routing import Router, TwoLevelRouter
 from marketlake.llm.tasks import limit_arrow_batches, share
 from marketlake.session import checkpoint
 
 SAMPLE_ROWS = 16_384
 TILE_ROWS = 4_096
 
+# All routers of one length of vector have at most this many weights, which bounds their broadcast at 64 MB.
+ROUTER_WEIGHTS = 1 << 24
+
 _SAMPLE_ROWS_PER_PARTITION = 32
+_TRIAL_QUERIES = 128
 _QUERIES_AT_ONCE = 128
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -33,7 +39,7 @@ class Space:
 
     vectors: DataFrame
     sizes: np.ndarray
-    router: Router
+    router: Router | TwoLevelRouter
     dimensions: int
 
 
@@ -55,54 +61,99 @@ def _part_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(partitions)])
 
 
-def build_index(
-    vectors: DataFrame, neighbours: int = 10, recall: float = 0.96, sample_rows: int = SAMPLE_ROWS
-) -> VectorIndex:
-    """For each length of vector, learn partitions from at most `sample_rows`, and store every vector under its own.
+def _lot() -> Column:
+    """A pseudorandom number from 0 to 1 for each id."""
+    return F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52)
 
-    There are about half the root of the row count in partitions, as far as the sample has 32 rows for
-    each. The number of probes is set so that the sample finds the share `recall` of its `neighbours`.
 
-    Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite component.
-    """
-    usable, length = _usable(vectors), F.size("embedding")
-    limit_arrow_batches(vectors.sparkSession)
-    return {
-        dimensions: _build_space(usable.where(length == dimensions), dimensions, count, neighbours, recall, sample_rows)
-        for dimensions, count in usable.groupBy(length).count().collect() or [(1, 0)]
-    }
-
-
-def _build_space(
-    usable: DataFrame, dimensions: int, count: int, neighbours: int, recall: float, sample_rows: int
-) -> Space:
-    lot = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52))
-    likely = usable.where(lot / (1 << 52) * count <= 2 * sample_rows)
-    drawn = likely.orderBy(lot, "embedding").limit(sample_rows).toArrow()
-    sample = _matrix(drawn["embedding"], dimensions) if len(drawn) else np.zeros((1, dimensions))
-    partitions = int(max(min(count**0.5 / 2, len(sample) / _SAMPLE_ROWS_PER_PARTITION), 1))
-    router = Router(sample, partitions.bit_length() - 1, neighbours, recall)
-    shared = share(usable.sparkSession, router)
+def _fit(lists: pa.ChunkedArray, partitions: float, dimensions: int, neighbours: int, recall: float) -> Router:
+    """A router with up to so many partitions, as far as the sample has rows for them."""
+    sample = _matrix(lists, dimensions) if len(lists) else np.zeros((1, dimensions))
+    possible = int(max(min(partitions, len(sample) / _SAMPLE_ROWS_PER_PARTITION), 1))
+    return Router(sample, possible.bit_length() - 1, neighbours, recall)
+
+
+def _store(vectors: DataFrame, router: Router | TwoLevelRouter, dimensions: int) -> Space:
+    shared = share(vectors.sparkSession, router)
 
     @F.arrow_udf("long")
     def assign(lists: pa.Array) -> pa.Array:
         return pa.array(shared.value.assign(_matrix(lists, dimensions)))
 
-    stored = checkpoint(usable.withColumn("part", assign("embedding")))
+    stored = checkpoint(vectors.withColumn("part", assign("embedding")))
     return Space(stored, _part_sizes(stored, router.partitions), router, dimensions)
 
 
+def _cut_again(space: Space, partitions: float, fit: Callable[..., Router], sample_rows: int) -> Space:
+    """Give every partition a router of its own, fitted by a task on a sample of that partition."""
+    shares = space.sizes / space.sizes.sum()
+
+    def fit_branch(rows: pa.Table) -> pa.Table:
+        router = fit(rows.sort_by("place")["embedding"], partitions * shares[rows["part"][0].as_py()])
+        return pa.table({"part": rows["part"][:1], "router": [cloudpickle.dumps(router)]})
+
+    likely = space.vectors.where(_lot() * F.lit(space.sizes.tolist())[F.col("part")] <= 2 * sample_rows)
+    place = F.row_number().over(Window.partitionBy("part").orderBy(_lot(), "embedding"))
+    drawn = likely.withColumn("place", place).where(F.col("place") <= sample_rows)
+    fitted = dict(drawn.groupBy("part").applyInArrow(fit_branch, "part long, router binary").collect())
+    branches = [cloudpickle.loads(fitted[part]) if part in fitted else fit([], 1) for part in range(len(shares))]
+    return _store(space.vectors, TwoLevelRouter(space.router, branches), space.dimensions)
+
+
+def _probes_needed(space: Space, trial: pa.Table, neighbours: int, recall: float) -> int:
+    """How many partitions some queries must visit to meet the share `recall` of their exact neighbours."""
+    queries = space.vectors.sparkSession.createDataFrame(trial)
+    exact = F.broadcast(_search_space(space, queries, neighbours, space.router.partitions, TILE_ROWS))
+    held = space.vectors.select("vec_id", "part").join(exact, "vec_id").select("query_id", "vec_id", "part").distinct()
+    ranked = space.router.rank(_matrix(trial["embedding"], space.dimensions))
+    turns = dict(zip(trial["vec_id"].to_pylist(), np.argsort(ranked, axis=1), strict=True))
+    return int(np.quantile([turns[query][part] for query, _, part in held.collect()] or 0, recall, method="higher")) + 1
+
+
+def build_index(
+    vectors: DataFrame,
+    neighbours: int = 10,
+    recall: float = 0.96,
+    sample_rows: int = SAMPLE_ROWS,
+    partitions: int | None = None,
+) -> VectorIndex:
+    """For each length of vector, learn partitions, and store every vector under its own.
+
+    There are up to so many `partitions`, by default half the root of the row count. A router is fitted on at
+    most `sample_rows` vectors and needs 32 for each partition; where that is too few, a second level of
+    routers is fitted on executors. The number of probes is set to find the share `recall` of the `neighbours`.
+
+    Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite component.
+    """
+    usable, length, index = _usable(vectors), F.size("embedding"), {}
+    limit_arrow_batches(vectors.sparkSession)
+    for dimensions, count in usable.groupBy(length).count().collect() or [(1, 0)]:
+        own, wanted = usable.where(length == dimensions), min(partitions or count**0.5 / 2, ROUTER_WEIGHTS / dimensions)
+        drawn = own.where(_lot() * count <= 2 * sample_rows).orderBy(_lot(), "embedding").limit(sample_rows).toArrow()
+        fit = partial(_fit, dimensions=dimensions, neighbours=neighbours, recall=recall)
+        space = _store(own, fit(drawn["embedding"], wanted), dimensions)
+        if count > len(drawn) > 0 and wanted >= 2 * space.router.partitions:
+            space = _cut_again(space, wanted, fit, sample_rows)
+            space.router.probes = _probes_needed(space, drawn[:_TRIAL_QUERIES], neighbours, recall)
+        index[dimensions] = space
+    return index
+
+
 def _route(space: Space, queries: DataFrame, neighbours: int, probes: int) -> DataFrame:
     """A row for each query and partition to visit: `probes` of them, or more until they hold enough vectors."""
     router, sizes, dimensions = share(queries.sparkSession, space.router), space.sizes, space.dimensions
 
-    @F.arrow_udf("array<long>")
-    def visits(lists: pa.Array) -> pa.Array:
+    def visits_of(lists: pa.Array) -> pa.Array:
         ranked = router.value.rank(_matrix(lists, dimensions))
         held = sizes[ranked]
         wanted = ((np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= neighbours)) & (held > 0)
         return pa.ListArray.from_arrays(bounds_of(wanted.sum(axis=1)).astype(np.int32), ranked[wanted])
 
+    @F.arrow_udf("array<long>")
+    def visits(lists: pa.Array) -> pa.Array:
+        firsts = range(0, len(lists) or 1, _QUERIES_AT_ONCE)
+        return pa.concat_arrays([visits_of(lists.slice(first, _QUERIES_AT_ONCE)) for first in firsts])
+
     usable = _usable(queries).where(F.size("embedding") == dimensions).distinct()
     routed = checkpoint(usable.withColumn("parts", visits("embedding")))
     return routed.select(F.col("vec_id").alias("query_id"), "embedding", F.explode("parts").alias("part"))

@@ -2,9 +2,11 @@
 
 As in Dong et al., "Learning Space Partitions for Nearest Neighbor Search" (2020), the sample's
 neighbour graph is cut into equal parts that sever few edges, and a classifier extends the cut to all
-other vectors.
+other vectors. One sample only fills so many parts, so a large table's parts are cut again in the same way.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from marketlake.llm.arrays import bounds_of
@@ -88,6 +90,11 @@ class Router:
     def _logits(self, vectors: np.ndarray) -> np.ndarray:
         return self._standardize(vectors).astype(np.float64) @ self._weights + self._bias
 
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """The logarithm of each partition's probability for each vector."""
+        logits = self._logits(vectors)
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's most probable partition."""
         return self._logits(vectors).argmax(axis=1)
@@ -95,3 +102,26 @@ class Router:
     def rank(self, vectors: np.ndarray) -> np.ndarray:
         """All partitions for each vector, the most probable first."""
         return np.argsort(-self._logits(vectors), axis=1, kind="stable")
+
+
+class TwoLevelRouter:
+    """A `Router` whose every partition is cut again by one of its own. It probes them all until told fewer."""
+
+    def __init__(self, root: Router, branches: Sequence[Router]) -> None:
+        self._root, self._branches = root, branches
+        self._firsts = bounds_of([branch.partitions for branch in branches])
+        self.partitions = self.probes = int(self._firsts[-1])
+
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition in its most probable branch."""
+        chosen = self._root.assign(vectors)
+        parts = self._firsts[chosen]
+        for branch in np.unique(chosen):
+            parts[chosen == branch] += self._branches[branch].assign(vectors[chosen == branch])
+        return parts
+
+    def rank(self, vectors: np.ndarray) -> np.ndarray:
+        """All partitions for each vector, by the product of their two probabilities."""
+        above = self._root.log_probabilities(vectors)
+        joint = [above[:, [number]] + branch.log_probabilities(vectors) for number, branch in enumerate(self._branches)]
+        return np.argsort(-np.hstack(joint), axis=1, kind="stable")

@@ -42,6 +42,15 @@ def test_few_probes_reach_the_recall_for_vectors_outside_the_sample(spark):
     assert measure_recall(index, vectors.where("vec_id % 50 = 0")) >= 0.9
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_fills(spark):
+    vectors = frame(spark, VECTORS, list(enumerate(clustered(40_000).tolist())))
+    index = build_index(vectors, sample_rows=1_024, partitions=2_048)
+    space = index[12]
+    assert space.sizes.sum() == 40_000 and np.count_nonzero(space.sizes) > 512
+    assert space.router.probes <= space.router.partitions / 8
+    assert measure_recall(index, vectors.where("vec_id % 400 = 0")) >= 0.9
+
+
 def test_probing_everything_is_exact_with_a_crowd_of_copies_over_many_tiles(spark, many_tasks):
     points = clustered(600) + 1_000
     points[::3] = points[0]
