@@ -4,12 +4,14 @@ A symbol's own bars cannot tell a lost day from a holiday, or a late open from a
 its exchange can. Times are whole minutes since 1970, so a change of daylight saving needs no care.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName, as_column
 from marketlake.functions.numbers import bit_in_word, word_number
-from marketlake.functions.times import MICROS_PER_MINUTE, floor_div, local_date, valid_zone
+from marketlake.functions.times import MICROS_PER_MINUTE, floor_div, instant, local_date, valid_zone
 from marketlake.operators.gaps import gaps_in
 from marketlake.operators.joins import join_lookup
 
@@ -93,8 +95,11 @@ def audit_sessions(days: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def missing_stretches(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """What is left of each session when a symbol's minutes are taken away, as stretches with both ends included."""
+def missing_stretches(days: DataFrame, calendar: DataFrame, *carried: str) -> DataFrame:
+    """What is left of each session when a symbol's minutes are taken away, as stretches with both ends included.
+
+    They keep the `carried` columns of the calendar.
+    """
     opening, closing, traded = _minute_of("session_open"), _minute_of("session_close"), F.col("traded")
     inside = F.when(traded, F.filter("minutes", lambda minute: minute.between(opening, closing))).otherwise(F.array())
     fenced = F.concat(F.array(opening - 1), inside, F.array(closing + 1))
@@ -108,4 +113,36 @@ def missing_stretches(days: DataFrame, calendar: DataFrame) -> DataFrame:
         _time_of(last).alias("gap_end"),
         (last - first + 1).alias("missing_minutes"),
         kind.alias("kind"),
+        *carried,
+    )
+
+
+def sessions_between(calendar: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The calendar cut down to the minutes that lie wholly between two moments."""
+    first, last = -floor_div(-F.unix_micros(instant(start)), MICROS_PER_MINUTE), _minute_of(instant(end)) - 1
+    opening, closing = F.greatest("session_open", _time_of(first)), F.least("session_close", _time_of(last))
+    return calendar.where(opening <= closing).withColumns({"session_open": opening, "session_close": closing})
+
+
+def covering_ranges(days: DataFrame, calendar: DataFrame, most: int) -> DataFrame:
+    """At most `most` ranges per symbol that hold all its missing minutes, and as few stored ones as possible.
+
+    Nights cost nothing, so time is counted in session minutes. The ranges part at the longest runs of stored
+    minutes, the earliest of a tie. A `range_end` is excluded. The calendar bounds each symbol's window.
+    """
+    if most < 1:
+        raise ValueError("a symbol needs at least one request")
+    opening, size = _minute_of("session_open"), F.col("missing_minutes")
+    length = _minute_of("session_close") - opening + 1
+    traded_before = F.sum(length).over(Window.partitionBy("exchange").orderBy("session_date")) - length
+    stretches = missing_stretches(days, calendar.withColumn("closed", opening - traded_before), "closed")
+    place, by_time = _minute_of("gap_start") - F.col("closed"), Window.partitionBy("symbol").orderBy("gap_start")
+    spaced = stretches.withColumn("stored", F.coalesce(place - F.lag(place + size).over(by_time), F.lit(0)))
+    longest = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("stored"), "gap_start"))
+    cut = spaced.withColumn("opens", (F.col("stored") > 0) & (longest < most))
+    return cut.withColumn("request_no", F.count_if("opens").over(by_time) + 1).groupBy("symbol", "request_no").agg(
+        F.min("gap_start").alias("range_start"),
+        _time_of(_minute_of(F.max("gap_end")) + 1).alias("range_end"),
+        F.sum(size).alias("missing_minutes"),
+        F.sum(F.when(F.col("opens"), 0).otherwise(F.col("stored"))).alias("refetched_minutes"),
     )

@@ -1,6 +1,12 @@
 """Checks on stored and landed bars."""
 
-from marketlake.plans.quality.calendar import audit_trading_sessions, missing_session_stretches
+from marketlake.plans.quality.calendar import (
+    audit_trading_sessions,
+    infer_trading_days,
+    lost_trading_days,
+    missing_session_stretches,
+    plan_gap_refetches,
+)
 from marketlake.plans.quality.feed import (
     approx_feed_redundancy,
     approx_heavy_symbols,
@@ -25,9 +31,12 @@ __all__ = [
     "audit_trading_sessions",
     "coverage_drift",
     "daily_history_profile",
+    "infer_trading_days",
+    "lost_trading_days",
     "minute_grid_gaps",
     "missing_minutes",
     "missing_session_stretches",
+    "plan_gap_refetches",
     "reconcile_minute_to_daily",
     "session_gaps",
     "validate_bar_feed",

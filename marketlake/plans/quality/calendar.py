@@ -1,12 +1,18 @@
-"""Holding the minute bars against the trading sessions of their exchanges."""
+"""Holding daily and minute bars against the calendars of their exchanges, and asking for what they lack."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.datasets import MINUTE_HISTORY
-from marketlake.operators import sessions
+from marketlake.clock import now
+from marketlake.datasets import HISTORY, MINUTE_HISTORY
+from marketlake.functions.times import from_local
+from marketlake.operators import holidays, sessions
 from marketlake.operators.bars import MINUTE_KEY, clean_minute_feed
 from marketlake.operators.merge import unseen
+from marketlake.operators.requests import MINUTE_LOOKBACK_DAYS, as_requests
+from marketlake.operators.symbols import with_zone
 from marketlake.plans.bars.upserts import MINUTES
 from marketlake.session import checkpoint
 from marketlake.sources import tables
@@ -53,3 +59,60 @@ def missing_session_stretches(spark: SparkSession, data_dir: str, lake_dir: str
     The calendar is inferred and published as in `audit_trading_sessions`.
     """
     return sessions.missing_stretches(*_days_and_calendar(Lake(spark, data_dir, lake_dir)))
+
+
+def plan_gap_refetches(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    most_requests: int = 3,
+) -> DataFrame:
+    """Ask for all missing minutes that the vendor still serves, in at most `most_requests` calls for a symbol.
+
+    A sparse series lacks hundreds of stretches, and a call for each would use up the quota. So stretches share
+    a request, chosen to fetch as few stored minutes again as possible. The requests go to `gap_requests`.
+    Returns each with its number of `missing_minutes` and `refetched_minutes`.
+    """
+    as_of, lake = as_of or now(), Lake(spark, data_dir, lake_dir)
+    days, calendar = _days_and_calendar(lake)
+    served = sessions.sessions_between(calendar, as_of - timedelta(days=MINUTE_LOOKBACK_DAYS), as_of)
+    ranges = checkpoint(sessions.covering_ranges(days, served, most_requests))
+    lake.replace(tables.GAP_REQUESTS, as_requests(ranges, MINUTE_HISTORY, F.col("range_start"), F.col("range_end")))
+    return ranges
+
+
+def _day_lists(lake: Lake) -> DataFrame:
+    return holidays.day_lists(lake.read(tables.DAILY_BARS), lake.read(tables.SYMBOLS))
+
+
+def infer_trading_days(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, quorum: float = 0.5
+) -> DataFrame:
+    """Tell each exchange's trading days from the holidays on which only a few of its symbols have a daily bar.
+
+    A date is a session if over `quorum` of the symbols whose history spans it have a bar with any value.
+    Publishes and returns `exchange_days`, which has every date with such a bar.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    return lake.replace(tables.EXCHANGE_DAYS, holidays.vote_on_days(_day_lists(lake), quorum))
+
+
+def lost_trading_days(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, quorum: float = 0.5
+) -> DataFrame:
+    """Find the runs of trading days missing inside each daily history, sparing holidays, and ask for them again.
+
+    A refresh only fetches from a symbol's resume point on, so an older hole never closes by itself. The calendar
+    of `infer_trading_days` is published together with a request for each run, in `lost_day_requests`. A bar
+    without any value counts as lost, and symbols without an exchange are not checked.
+    """
+    lake = Lake(spark, data_dir, lake_dir)
+    lists = checkpoint(_day_lists(lake))
+    calendar = lake.stage(tables.EXCHANGE_DAYS, holidays.vote_on_days(lists, quorum))
+    lost = checkpoint(holidays.lost_stretches(lists, lake.read_staged(calendar)))
+    bounds = from_local("first_lost"), from_local(F.date_add("last_lost", 1))
+    requests = as_requests(with_zone(lost, lake.read(tables.SYMBOLS)), HISTORY, *bounds)
+    lake.publish(calendar, lake.stage(tables.LOST_DAY_REQUESTS, requests))
+    return lost

@@ -304,6 +304,8 @@ _REQUEST = "symbol string, dataset string, range_start timestamp, range_end time
 DAILY_REQUESTS = Table("daily_requests", _REQUEST)
 MINUTE_REQUESTS = Table("minute_requests", _REQUEST)
 ZERO_CLOSE_REQUESTS = Table("zero_close_requests", _REQUEST)
+GAP_REQUESTS = Table("gap_requests", _REQUEST)
+LOST_DAY_REQUESTS = Table("lost_day_requests", _REQUEST)
 HISTORY_RELOAD_REQUESTS = Table("history_reload_requests", _REQUEST)
 FX_RELOAD_REQUESTS = Table("fx_reload_requests", _REQUEST)
 RELOAD_REQUESTS = Table("reload_requests", _REQUEST)
@@ -326,6 +328,9 @@ SCRIPT_RESULTS = Table("script_results", "symbol string, dataset string, status
 EXCHANGE_SESSIONS = Table(
     "exchange_sessions", "exchange string, session_date date, session_open timestamp, session_close timestamp"
 )
+EXCHANGE_DAYS = Table(
+    "exchange_days", "exchange string, bar_date date, traded bigint, expected bigint, is_session boolean"
+)
 SYMBOLS_WITHOUT_EXCHANGE = Table("symbols_without_exchange", "symbol string, minutes bigint")
 _DUE_DATE_REPORT = (
     "dataset string, earliest_due date, latest_due date, mean_delay double, urgent_count bigint"

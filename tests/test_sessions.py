@@ -1,6 +1,8 @@
 """Trading sessions inferred from a small market, across a holiday and the start of daylight saving."""
 
+import random
 from datetime import date, timedelta
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -64,3 +66,36 @@ def test_bars_that_wait_for_a_refresh_close_their_stretch(market):
     assert values(stretches, "gap_start", "missing_minutes", "kind") == [
         (OPENS[8], 1, "LATE OPEN"), (OPENS[8] + timedelta(minutes=3), 2, "EARLY END")
     ]
+
+
+def test_refetches_cover_only_the_minutes_that_the_vendor_serves(market):
+    def at(day: int, minute: int):
+        return OPENS[day] + timedelta(minutes=minute)
+
+    assert values(market.run(quality.plan_gap_refetches)) == [
+        ("LOST", 1, at(8, 0), at(8, 5), 5, 0),
+        ("SHORT", 1, at(8, 1), at(8, 4), 3, 0),
+        ("SHORT", 2, at(12, 1), at(12, 5), 4, 0),
+    ]
+    late = market.run(quality.plan_gap_refetches, as_of=utc("2024-03-16 14:31:30"), most_requests=1)
+    assert values(late) == [("LOST", 1, at(8, 2), at(8, 5), 3, 0), ("SHORT", 1, at(8, 2), at(12, 5), 6, 2)]
+    market.run(quality.plan_gap_refetches, as_of=utc("2024-03-07 14:31:30"))
+    assert market.stored(tables.GAP_REQUESTS) == [("SHORT", "minute_history", at(7, 0), at(7, 1))]
+    with pytest.raises(ValueError):
+        market.run(quality.plan_gap_refetches, most_requests=0)
+
+
+def test_no_other_choice_of_requests_fetches_fewer_stored_minutes_again(landing):
+    chance, grid = random.Random(3), [OPENS[day] + timedelta(minutes=minute) for day in OPENS for minute in range(6)]
+    lacking = {f"S{number}": sorted(chance.sample(range(1, 17), number % 14)) for number in range(40)}
+    landing.add(tables.SYMBOLS, [{"symbol": symbol, "exchange": "X"} for symbol in lacking])
+    held = ((symbol, seq) for symbol in lacking for seq in range(len(grid)) if seq not in lacking[symbol])
+    landing.add(tables.MINUTE_BARS, [{"symbol": symbol, "seq": seq, "ts": grid[seq]} for symbol, seq in held])
+    planned = values(landing.run(quality.plan_gap_refetches, as_of=utc("2024-03-13")))
+    for symbol, places in lacking.items():
+        own = [row[2:] for row in planned if row[0] == symbol]
+        asked = {seq for seq, ts in enumerate(grid) if any(start <= ts < end for start, end, *_ in own)}
+        cuts = (cut for count in range(3) for cut in combinations(range(1, len(places)), count) if places)
+        sizes = (sum(places[b - 1] - places[a] + 1 for a, b in pairwise([0, *cut, len(places)])) for cut in cuts)
+        assert len(own) <= 3 and asked >= set(places) and len(asked) == min(sizes, default=0)
+        assert sum(refetched for *_, refetched in own) == len(asked) - len(places)
