@@ -70,6 +70,14 @@ class BarStore(NamedTuple):
             stagers.append(partial(lake.stage_append, self.timeless, self.cleaned(stored)[self.timeless]))
         return [*concurrently(lake.spark, *stagers), Staged(self.confirmations, self.confirmations.schema, [], [])]
 
+    def stage_compaction(self, lake: Lake, most: int) -> list[Staged]:
+        """Merge the table's `Lake.fragments`, keeping recent bars apart from settled ones."""
+        folders = lake.fragments(self.bars, most)
+        if not folders:
+            return []
+        rows = lake.read_folders(self.bars, folders)
+        return concurrently(lake.spark, *stagers_apart(lake, self.bars, folders, rows, self._is_recent()))
+
     def _is_recent(self) -> Column:
         return F.col(self.bars.order[1]) >= instant(now() - self.unsettled)
 

@@ -12,6 +12,7 @@ from marketlake.datasets import CADENCES, NEWS
 from marketlake.functions.times import instant
 from marketlake.operators.ledger import REFRESH_TASK_PREFIX, SUCCESS, pair_events
 from marketlake.operators.scheduling import STATE_KEY, plan_night, promote_active, update_state
+from marketlake.plans.bars.upserts import BAR_STORES
 from marketlake.plans.fetches import open_backlog, take_stock
 from marketlake.plans.operations import backup, lake_backup
 from marketlake.plans.operations.refreshes import describe_datasets, merge_dataset
@@ -31,7 +32,7 @@ STATE_TASK = "processor_reschedule"
 # Starts the `log_id` of the night's own tasks, which manual runs share their names with.
 NIGHTLY_TAG = "nightly-"
 
-# A partition that appends have spread over more folders than this is rewritten as one.
+# A partition that appends have spread over more folders than this has its small ones merged.
 MOST_FOLDERS = 24
 
 NIGHTLY_SNAPSHOTS = (tables.SYMBOLS, tables.SYNC_STATE, tables.NEWS_ARTICLES, tables.TASK_EVENTS)
@@ -75,9 +76,12 @@ def _record_night(lake: Lake, plan: DataFrame, due: DataFrame, as_of: datetime)
 
 
 def _compact(lake: Lake) -> None:
-    superseding = (tables.DAILY_CONFIRMATIONS, tables.MINUTE_CONFIRMATIONS)
+    stores = {store.bars: store for store in BAR_STORES.values()}
+    superseding = [store.confirmations for store in stores.values()]
     for table in tables.BY_NAME.values():
-        if compacted := lake.stage_compaction(table, MOST_FOLDERS, newest_only=table in superseding):
+        if table in stores:
+            lake.publish(*stores[table].stage_compaction(lake, MOST_FOLDERS))
+        elif compacted := lake.stage_compaction(table, MOST_FOLDERS, newest_only=table in superseding):
             lake.publish(compacted)
     update_tallies(lake, CADENCES)
 

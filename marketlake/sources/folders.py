@@ -36,6 +36,10 @@ class Folder:
         paths = self._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0")
         return sorted(path.removeprefix(self.path("")) for path in paths)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._entry(name))

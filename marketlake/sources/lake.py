@@ -159,9 +159,8 @@ class Lake:
         return self._write(table, union_evolving(clean(stored), newest), folders, newest_only=True)
 
     def stage_compaction(self, table: Table, most: int, *, newest_only: bool = False) -> Staged | None:
-        """Rewrite the partitions that appends have spread over more than `most` folders, if there are any."""
-        counts = Counter(folder.partition("/")[2] for folder in self.folders(table))
-        folders = self.folders(table, {partition for partition, count in counts.items() if count > most})
+        """Merge a table's `fragments`, if it has any."""
+        folders = self.fragments(table, most)
         if not folders:
             return None
         return self.stage_instead_of(table, folders, self.read_folders(table, folders), newest_only=newest_only)
@@ -242,6 +241,21 @@ class Lake:
         """The current folders of a table that have one of these values at one partition level."""
         return [folder for folder in self.folders(table) if levels_of(folder)[level] in values]
 
+    def fragments(self, table: Table, most: int) -> list[str]:
+        """The folders worth merging, in the partitions that appends have spread over more than `most`.
+
+        A folder that outweighs all smaller ones together is left alone, so history is not rewritten for the
+        sake of a few nights' rows. Fewer than half of `most` are left so.
+        """
+        counts, found = Counter(folder.partition("/")[2] for folder in self.folders(table)), []
+        for partition in (partition for partition, count in counts.items() if count > most):
+            sizes = {name: self.folder.size(f"tables/{table.name}/{name}") for name in self.folders(table, {partition})}
+            small = sorted(sizes, key=sizes.get)
+            while len(sizes) - len(small) < (most - 1) // 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+                small.pop()
+            found += small
+        return found
+
     @staticmethod
     def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
         """How many of the rows fall into each partition: a short list, bounded by shards times months."""

@@ -14,6 +14,7 @@ from marketlake.operators import bloom
 from marketlake.operators import news as news_operators
 from marketlake.operators.changes import row_digest
 from marketlake.plans import bars, companies, currencies, fundamentals, news, operations, state
+from marketlake.plans.bars.upserts import DAILY
 from marketlake.plans.operations import nightly
 from marketlake.plans.operations.contents import report_night
 from marketlake.sources import tables
@@ -74,6 +75,24 @@ def test_new_bars_rewrite_nothing_and_recent_corrections_spare_the_settled_bars(
     assert closes(landing) == [1.0, 1.0, 2.0, 4.0, 5.0]
 
 
+def test_compaction_leaves_the_history_alone_and_keeps_recent_bars_apart(spark, landing):
+    def append(day: date, count: int) -> None:
+        close = F.rand(1).alias("close")
+        rows = spark.range(count).select(F.format_string("A%d", "id").alias("symbol"), close)
+        lake.publish(lake.stage_append(tables.DAILY_BARS, rows.withColumn("bar_date", F.lit(day))))
+
+    lake, late, recent = landing.lake(), [date(2024, 1, 3), date(2024, 1, 4)], [date(2024, 3, 4), date(2024, 3, 5)]
+    append(date(2024, 1, 2), 5_000)
+    (history,) = landing.files(tables.DAILY_BARS)
+    for day in late + recent:
+        append(day, 1)
+    before = landing.stored(tables.DAILY_BARS)
+    lake.publish(*DAILY.stage_compaction(lake, most=4))
+    merged = set(landing.files(tables.DAILY_BARS)) ^ {history}
+    assert sorted(pq.ParquetFile(file).read()["bar_date"].to_pylist() for file in merged) == [late, recent]
+    assert landing.stored(tables.DAILY_BARS) == before and DAILY.stage_compaction(lake, most=4) == []
+
+
 def test_a_digest_tells_apart_where_a_null_stands_and_ignores_new_empty_columns(spark):
     lists = [None, [], [None], ["a", None], [None, "a"], ["a"]]
     rows = [(high, low, names) for high, low in ((None, 1.0), (1.0, None), (None, None)) for names in lists]
