@@ -75,7 +75,8 @@ def restore_lake(
 ) -> DataFrame:
     """Fill a new lake with all tables as of one backup, by default the newest, so that jobs can go on with it.
 
-    Returns the restored rows of each dataset and symbol, counted and totalled.
+    If a backup has lost rows that are needed, nothing is restored. Returns the restored rows of each dataset
+    and symbol, counted and totalled.
     """
     lake = Lake(spark, data_dir, lake_dir)
     LakeBackups(spark, backup_dir).restore(lake, backup_no)

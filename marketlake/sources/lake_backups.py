@@ -4,14 +4,16 @@ A published folder never changes, so a backup copies the rows of those folders t
 it does not know. Its manifest says, for every folder of every table, which backup holds the rows:
 
     <backup>/lake/2024/03/16/000002/manifest.json
+    <backup>/lake/2024/03/16/000002/row_counts.json
     <backup>/lake/2024/03/16/000002/daily_bars/part-*.parquet
 
-The newest manifest is the mark. It appears together with its data, by renaming one folder.
+The newest manifest is the mark. It appears together with its data, by renaming one folder. The rows are
+counted when they are copied and again before a restore, as a lost Parquet file would go unnoticed otherwise.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +29,7 @@ from marketlake.sources.folders import Folder
 from marketlake.sources.lake import FOLDER, Lake, Staged, empty_frame
 from marketlake.sources.tables import Table
 
-_MANIFEST = "manifest.json"
+_MANIFEST, _ROW_COUNTS = "manifest.json", "row_counts.json"
 
 
 class Landed(NamedTuple):
@@ -45,6 +47,15 @@ def _copy_folders(lake: Lake, table: Table, folders: list[str], landed: Landed |
     rows.write.parquet(f"{target}/{table.name}", compression="zstd")
 
 
+def _row_counts(spark: SparkSession, backup: str, names: Collection[str]) -> dict[str, int]:
+    """How many readable rows a backup holds of some tables, by `<table>/<folder>`."""
+    if not names:
+        return {}
+    reader = spark.read.schema(f"{FOLDER} string").options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+    origin = F.concat_ws("/", F.element_at(F.split("_metadata.file_path", "/"), -2), FOLDER)
+    return dict(reader.parquet(*(f"{backup}/{name}" for name in names)).groupBy(origin).count().collect())
+
+
 class LakeBackups:
     """The backups of a lake in one folder, numbered from 1."""
 
@@ -83,6 +94,8 @@ class LakeBackups:
             copies = (partial(copy, table, new, landed.get(table), staging) for table, new in changes.items() if new)
             describe = partial(Folder(self._spark, staging).write_text, _MANIFEST, json.dumps(manifest))
             concurrently(self._spark, *copies, describe)
+            counts = _row_counts(self._spark, staging, [table.name for table, new in changes.items() if new])
+            Folder(self._spark, staging).write_text(_ROW_COUNTS, json.dumps(counts))
         return last + 1
 
     def restore(self, lake: Lake, number: int | None = None) -> None:
@@ -98,8 +111,21 @@ class LakeBackups:
             return lake.stage(tables.BY_NAME[name], self._rows(name, entry["schema"], entry["folders"]))
 
         manifest = self._manifest(runs[number])
+        self._require_whole(manifest)
         lake.publish_together(*(partial(stage, name, manifest[name]) for name in manifest if name in tables.BY_NAME))
 
+    def _require_whole(self, manifest: dict[str, dict]) -> None:
+        needed = defaultdict(dict)
+        for name, entry in manifest.items():
+            for folder, run in entry["folders"].items():
+                needed[run][f"{name}/{folder}"] = name
+        for run, origins in needed.items():
+            if self._folder.exists(f"{run}/{_ROW_COUNTS}"):
+                copied = json.loads(self._folder.read_text(f"{run}/{_ROW_COUNTS}"))
+                found = _row_counts(self._spark, self._folder.path(run), set(origins.values()))
+                if damaged := {name for origin, name in origins.items() if found.get(origin) != copied.get(origin)}:
+                    raise OSError(f"{self._folder.path(run)} no longer holds its rows of {', '.join(sorted(damaged))}")
+
     def _rows(self, name: str, schema: str, holders: dict[str, str]) -> DataFrame:
         folders = defaultdict(list)
         for folder, run in holders.items():

@@ -78,6 +78,17 @@ def test_a_failed_backup_leaves_nothing_and_the_next_one_is_whole(landing, tmp_p
     ]
 
 
+def test_a_backup_that_has_lost_a_file_restores_nothing(spark, landing, tmp_path):
+    copies, target = tmp_path / "copies", str(tmp_path / "restored")
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": date(2024, 1, 10), "close": 9.0}])
+    landing.run(operations.backup_lake, backup_dir=str(copies))
+    (file,) = copies.glob("lake/*/*/*/*/daily_bars/*.parquet")
+    file.unlink()
+    with pytest.raises(OSError, match="no longer holds its rows of daily_bars"):
+        operations.restore_lake(spark, landing.data_dir, target, backup_dir=str(copies))
+    assert contents(Lake(spark, landing.data_dir, target)) == {}
+
+
 def test_damaged_series_are_reported_requested_rebuilt_and_recorded(landing):
     sound = parquet_bytes(Date=pa.array([None, AS_OF]))
     land_every_dataset(landing, month=1)
