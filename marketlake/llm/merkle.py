@@ -9,22 +9,27 @@ slot array is reduced through several levels inside one row. So one shuffle clim
 large a group is, and proofs are only spelled out after the last shuffle.
 """
 
+import json
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_true, named
 from marketlake.llm.bitmap_rank import build_bitmaps, with_positions
+from marketlake.llm.tasks import broadcast_if_small
 from marketlake.operators.joins import join_lookup
 from marketlake.operators.ordered import rank_within
 from marketlake.session import checkpoint
+from marketlake.sources.folders import Folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TILE_SLOTS = 1_024
 
+_SUMMARY = "manifest.json"
 _PROOF = "array<struct<left: string, right: string>>"
 
 
@@ -55,7 +60,7 @@ class _Trees:
     def __init__(self, fanout: int, tile_slots: int) -> None:
         if not 2 <= fanout <= tile_slots:
             raise ValueError("fanout must be from 2 to tile_slots")
-        self._fanout = fanout
+        self._fanout, self.shape = fanout, {"fanout": fanout, "tile_slots": tile_slots}
         # How many slots lie under one node, at each level of a tile.
         *self._spans, self._slots = takewhile(lambda span: span <= tile_slots, (fanout**level for level in count()))
 
@@ -176,6 +181,31 @@ class Manifest:
         found = copy.select("doc_id", F.unhex(leaf_digest(self.fields)).alias("digest"))
         return join_lookup(found, self.leaves.select("digest").distinct(), ["digest"], "left_anti").select("doc_id")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each `doc_id` whose rows differ from an earlier manifest's, as the `change` added, removed or changed.
+
+        No text is needed, and groups with equal subroots are not compared leaf by leaf. Repeated rows are
+        counted, so one more copy is an addition. Null ids count as one id, and equal datasets give no rows.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("the manifests digest different fields")
+        subroots = self.tiles.unionByName(earlier.tiles).where("tile = 0").groupBy("group", F.col("roots")[0]).count()
+        differing = broadcast_if_small(checkpoint(subroots.where("count = 1").select("group")))
+        signed = self.leaves.withColumn("sign", F.lit(1)).unionByName(earlier.leaves.withColumn("sign", F.lit(-1)))
+        versions = join_lookup(signed, differing, ["group"], "left_semi").groupBy("doc_id", "digest")
+        unmatched = versions.agg(F.sum("sign").alias("gain")).where("gain <> 0")
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
+        return unmatched.groupBy("doc_id").agg(change.alias("change"))
+
+    def write(self, path: str) -> None:
+        """Store the manifest in a new folder, whole or not at all, for `read_manifest` in a later session."""
+        spark, (parent, name) = self.leaves.sparkSession, posixpath.split(path.rstrip("/"))
+        summary = {"root": self.root(), "leaves": self.leaves.count(), "fields": self.fields, "shape": self.trees.shape}
+        with Folder(spark, parent or ".").write_staged(name) as staging:
+            self.leaves.write.parquet(f"{staging}/leaves", compression="zstd")
+            self.tiles.write.parquet(f"{staging}/tiles", compression="zstd")
+            Folder(spark, staging).write_text(_SUMMARY, json.dumps(summary))
+
     def _proven(self, leaves: DataFrame, *further: Column) -> DataFrame:
         subroot, root = F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root")
         proven = self.trees.prove(leaves.drop("group_size"), self.tiles)
@@ -211,3 +241,19 @@ def build_manifest(
     leaves = checkpoint(with_positions(digests, bitmaps, ["digest", "row"]).drop("row"))
     largest = bitmaps.agg(F.max("group_size")).first()[0] or 0
     return Manifest(fields, leaves, trees.grow(leaves, largest, trees.join_under_one_root), trees)
+
+
+def read_manifest(spark: SparkSession, path: str, root: str | None = None) -> Manifest:
+    """A manifest that was written to `path`. It must name `root`, which is best kept apart from it, or else its own.
+
+    One that has lost a file is refused, as it would pass over documents in silence.
+    """
+    folder = Folder(spark, path)
+    summary = json.loads(folder.read_text(_SUMMARY))
+    leaves, tiles = (spark.read.parquet(folder.path(name)) for name in ("leaves", "tiles"))
+    if root not in (None, summary["root"]):
+        raise ValueError(f"the manifest in {path} has the root {summary['root']}")
+    rooted = tiles.where(F.element_at("roots", -1) == summary["root"])
+    if {leaves.count(), rooted.agg(F.sum(F.size(F.col("levels")[0]))).first()[0] or 0} != {summary["leaves"]}:
+        raise OSError(f"the manifest in {path} no longer holds its {summary['leaves']} leaves")
+    return Manifest(summary["fields"], leaves, tiles, _Trees(**summary["shape"]))

@@ -88,6 +88,34 @@ def test_a_copy_shows_its_changed_lost_and_added_documents(spark):
     assert values(manifest.unlisted(copy)) == [(2,), (3,), (5,), (6,)]
 
 
+def test_a_stored_manifest_proves_the_same_and_is_refused_once_it_is_not_whole(spark, odd_docs, tmp_path):
+    manifest, path = merkle.build_manifest(odd_docs, fanout=2, tile_slots=4), str(tmp_path / "manifest")
+    manifest.write(path)
+    stored = merkle.read_manifest(spark, path, manifest.root())
+    assert set(map(repr, stored.verify(odd_docs).collect())) == set(map(repr, manifest.verify(odd_docs).collect()))
+    with pytest.raises(FileExistsError):
+        manifest.write(path)
+    with pytest.raises(ValueError, match="has the root"):
+        merkle.read_manifest(spark, path, digest("another"))
+    max(tmp_path.glob("manifest/leaves/*.parquet"), key=lambda file: file.stat().st_size).unlink()
+    manifest.leaves.limit(0).write.mode("append").parquet(f"{path}/leaves")
+    with pytest.raises(OSError, match="no longer holds"):
+        merkle.read_manifest(spark, path)
+
+
+def test_two_manifests_tell_what_changed_between_them(spark, no_docs, tmp_path):
+    kept = [(1, "a", "same"), (None, None, "same"), (2, "b", "x"), (3, "c")]
+    old = merkle.build_manifest(documents(spark, [*kept, (4, "", "x"), (5, "e", "gone"), (6, "moved", "x")]))
+    new = merkle.build_manifest(documents(spark, [*kept, (4, None, "x"), (3, "c"), (6, "moved", "y"), (None, "f")]))
+    assert values(new.changes_since(old)) == [
+        (3, "added"), (4, "changed"), (5, "removed"), (6, "changed"), (None, "added")
+    ]
+    assert new.changes_since(new).isEmpty()
+    merkle.build_manifest(no_docs).write(str(tmp_path / "empty"))
+    empty = merkle.read_manifest(spark, str(tmp_path / "empty"))
+    assert values(empty.changes_since(old), "change") == [("removed",)] * 7
+
+
 def test_ranks_of_dense_sparse_and_extreme_ids_need_no_sort(spark, capsys):
     chance = random.Random(3)
     edges = {sign * (1 << bits) + step for sign in (1, -1) for bits in (6, 12, 30, 48) for step in (-1, 0)}
