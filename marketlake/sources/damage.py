@@ -16,12 +16,14 @@ from marketlake.operators.merge import union_evolving
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.sources.lake import Lake, empty_frame, levels_of, write_of
 from marketlake.sources.tables import Table
-from marketlake.sources.tallies import TALLIED, name_in, stored_tallies, untallied
+from marketlake.sources.tallies import TALLIED, forget_tallies, name_in, stored_tallies, untallied
 
 T = TypeVar("T")
 
 LOST, RESIZED, UNREADABLE = "lost or empty", "cut off or overwritten", "unreadable data"
 
+_TALLY_LOST = "tally lost"
+
 
 def _existing(lake: Lake, table: Table, folders: list[str]) -> list[str]:
     if not folders:
@@ -83,37 +85,50 @@ def _promised(table: Table, rows: DataFrame) -> DataFrame:
     return paths.select(name_in(table, "path")).join(_rows_per_file(table, rows, F.lit(True)), "file", "left")
 
 
+def _decodes(rows: DataFrame) -> Column:
+    """True for every row, but only after reading all its columns."""
+    values = (F.map_entries(name) if data_type.startswith("map") else name for name, data_type in rows.dtypes)
+    return F.xxhash64(*values) >= -(2**63)
+
+
 def _decoded(table: Table, rows: DataFrame) -> DataFrame:
     """How many rows of each file can be `decoded` in all columns."""
-    values = (F.map_entries(name) if data_type.startswith("map") else name for name, data_type in rows.dtypes)
-    return _rows_per_file(table, rows, F.xxhash64(*values) >= -(2**63)).withColumnRenamed("row_count", "decoded")
+    return _rows_per_file(table, rows, _decodes(rows)).withColumnRenamed("row_count", "decoded")
 
 
 def find_damage(lake: Lake, table: Table, folders: list[str], *, thorough: bool) -> Damage:
     """Check some folders of a tallied table.
 
     The tallied files must be there and have their size, which takes a listing and opens none of them. A
-    `thorough` check decodes them too. Files that have no tally yet are always decoded.
+    `thorough` check decodes them too. Files that have no tally yet are always decoded. Tallies that are
+    damaged themselves are dropped, since the files give them again.
     """
     if not folders:
         return Damage(lake, table, {})
     present, home = _existing(lake, table, folders), lake.folder.path(f"tables/{table.name}")
     new = untallied(lake, table, present)
     figures = F.max("size").alias("size"), F.sum("row_count").alias("row_count")
-    files = stored_tallies(lake, table, folders).groupBy("file").agg(*figures)
+    tallies = stored_tallies(lake, table, folders, tolerant=True)
+    files = (tallies.where(_decodes(tallies)) if thorough else tallies).groupBy("file").agg(*figures)
     listed, reason = empty_frame(lake.spark, "file string, length bigint"), F.when(F.col("length").isNull(), LOST)
     if present:
         listing = lake.spark.read.load([f"{home}/{folder}" for folder in present], "binaryFile")
         listed = listing.select(name_in(table, "path"), "length")
     if new:
         files = union_evolving(files, _promised(table, lake.scan_entries(table, new, ignoreCorruptFiles="true")))
-    files, reason = files.join(listed, "file", "left"), reason.when(F.col("length") != F.col("size"), RESIZED)
+    files = files.withColumn("is_known", F.lit(True)).join(listed, "file", "full")
+    reason = reason.when(F.isnull("is_known"), _TALLY_LOST).when(F.col("length") != F.col("size"), RESIZED)
     if opened := present if thorough else new:
         files = files.join(_decoded(table, lake.scan_entries(table, opened, ignoreCorruptFiles="true")), "file", "left")
         was_opened = F.lit(thorough) | F.col("size").isNull()
+        reason = reason.when(F.col("decoded") > F.col("row_count"), _TALLY_LOST)
         reason = reason.when(was_opened & ~is_true(F.col("decoded") == F.col("row_count")), UNREADABLE)
     gone = {f"{folder}/": LOST for folder in set(untallied(lake, table, folders)) - set(new)}
-    return Damage(lake, table, dict(files.select("file", reason).dropna().collect()) | gone)
+    found = dict(files.select("file", reason).dropna().collect())
+    damaged = {name: reason for name, reason in found.items() if reason != _TALLY_LOST} | gone
+    if forget_tallies(lake, table, found.keys() - damaged.keys()):
+        damaged |= find_damage(lake, table, folders, thorough=thorough).files
+    return Damage(lake, table, damaged)
 
 
 def is_read_failure(error: Exception) -> bool:

@@ -78,12 +78,25 @@ def untallied(lake: Lake, table: Table, folders: list[str]) -> list[str]:
     return [folder for folder in folders if write_of(folder) not in tallied]
 
 
-def stored_tallies(lake: Lake, table: Table, folders: list[str]) -> DataFrame:
-    """The tallies that some of a table's folders have, each with its `folder`."""
-    writes = set(map(write_of, folders))
-    holders = [holder for write, holder in _tally_folders(lake, table).items() if write in writes]
-    tallies = lake.read_folders(SERIES_TALLIES, holders).withColumn("folder", _folder_of_file(table))
-    return tallies.where(is_among("folder", folders))
+def _holders(lake: Lake, table: Table, entries: Collection[str]) -> list[str]:
+    writes = set(map(write_of, entries))
+    return [holder for write, holder in _tally_folders(lake, table).items() if write in writes]
+
+
+def stored_tallies(lake: Lake, table: Table, folders: list[str], *, tolerant: bool = False) -> DataFrame:
+    """The tallies that some of a table's folders have, each with its `folder`; if `tolerant`, the readable ones."""
+    holders = _holders(lake, table, folders)
+    if tolerant:
+        holders = [holder for holder in holders if lake.folder.exists(f"tables/{SERIES_TALLIES.name}/{holder}")]
+    tallies = lake.scan_entries(SERIES_TALLIES, holders, ignoreCorruptFiles=str(tolerant)).drop("write", "source")
+    return tallies.withColumn("folder", _folder_of_file(table)).where(is_among("folder", folders))
+
+
+def forget_tallies(lake: Lake, table: Table, files: Collection[str]) -> bool:
+    """Have the writes that some files belong to tallied anew. Says whether any of them had tallies."""
+    if holders := _holders(lake, table, files):
+        lake.publish(Staged(SERIES_TALLIES, lake.schema(SERIES_TALLIES), [], holders))
+    return bool(holders)
 
 
 def _folder_of_file(table: Table) -> Column:
@@ -109,7 +122,8 @@ def _stage_tallies(lake: Lake, table: Table) -> Staged:
     folders = lake.folders(table)
     live, new = set(map(write_of, folders)), untallied(lake, table, folders)
     outdated = [holder for write, holder in _tally_folders(lake, table).items() if write not in live]
-    return lake.stage_instead_of(SERIES_TALLIES, outdated, _tally(lake, table, new))
+    # A file's tallies are stored together, so that losing some leaves it with none, which a listing shows.
+    return lake.stage_instead_of(SERIES_TALLIES, outdated, _tally(lake, table, new).repartition("file"))
 
 
 def update_tallies(lake: Lake, datasets: Collection[str]) -> None:

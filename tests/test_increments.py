@@ -1,6 +1,7 @@
 """A refresh costs what its input brings, and ends as one merge of everything would. All damage is made up."""
 
 import random
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -185,6 +186,18 @@ def test_the_coverage_after_one_new_bar_reads_no_other_partition(landing):
     assert landing.stored(tables.SYNC_STATE, *COVERAGE[3:]) == [(utc("2024-01-03 10:00"), utc("2024-03-01 10:00"), 4)]
 
 
+@pytest.mark.parametrize("damage", [Path.unlink, scramble, lambda file: shutil.rmtree(file.parent)])
+def test_damaged_tallies_are_made_again_and_no_bar_file_is_blamed(landing, damage):
+    landing.add(tables.SYNC_STATE, [{"symbol": "A", "dataset": "minute_history"}])
+    landing.add(tables.BAR_FEED, minute_fetch(1, "A", {"2024-01-03": 1.0, "2024-02-01": 1.0}))
+    landing.run(bars.refresh_minute_bars)
+    damage(*landing.files(tables.SERIES_TALLIES))
+    landing.add(tables.BAR_FEED, minute_fetch(2, "A", {"2024-03-01": 2.0}))
+    landing.run(bars.refresh_minute_bars)
+    assert landing.stored(tables.DAMAGED_FILES) == []
+    assert landing.stored(tables.SYNC_STATE, *COVERAGE[3:]) == [(utc("2024-01-03 10:00"), utc("2024-03-01 10:00"), 3)]
+
+
 @pytest.fixture
 def nights(landing):
     """DUE is refreshed every night, and LATE from the third on."""
