@@ -26,5 +26,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # These have nothing to work on in a data folder alone: they need a lake, a backup or a folder of files.
 MAINTENANCE_JOBS = frozenset(
-    {"backup_folder", "backup_lake", "import_store_folder", "recover_live_tables", "restore_folder", "restore_lake"}
+    {
+        "backup_folder",
+        "backup_lake",
+        "import_store_folder",
+        "recover_live_tables",
+        "restore_folder",
+        "restore_lake",
+        "verify_folder_backup",
+    }
 )

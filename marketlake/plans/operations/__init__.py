@@ -1,7 +1,7 @@
 """The nightly run, the run ledger, scripts, backups and recovery."""
 
 from marketlake.plans.operations.backup import backup_changed_files, full_backup, snapshot_tables
-from marketlake.plans.operations.folder_backup import backup_folder, restore_folder
+from marketlake.plans.operations.folder_backup import backup_folder, restore_folder, verify_folder_backup
 from marketlake.plans.operations.lake_backup import backup_and_restore_tables, backup_lake, restore_lake
 from marketlake.plans.operations.ledger import run_health, run_ledger
 from marketlake.plans.operations.nightly import nightly_run
@@ -25,4 +25,5 @@ __all__ = [
     "run_health",
     "run_ledger",
     "snapshot_tables",
+    "verify_folder_backup",
 ]

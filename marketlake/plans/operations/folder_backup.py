@@ -27,19 +27,42 @@ def backup_folder(
     backup_dir: str,
     as_of: datetime | None = None,
     datasets: Sequence[str] = ALL_DATASETS,
+    thorough: bool = False,
 ) -> DataFrame:
     """Back up the files of a real folder that changed since their dataset's last backup, and log the run.
 
     `datasets` names the top-level folders to back up. Empty files count, and unchanged ones are not opened.
+    A `thorough` backup opens all, and so also copies those that `verify_folder_backup` finds `MISSED`.
     Returns each copied file's `path` and `modified_at`, with the backup's number as `copied_in`.
     """
     if not datasets:
         raise ValueError("name at least one dataset")
     as_of, lake, backups = as_of or now(), Lake(spark, data_dir, lake_dir), FolderBackups(spark, backup_dir)
-    done = run_logged(lake, as_of, {FOLDER_BACKUP_TASK: partial(backups.back_up, folder, datasets, as_of)})
+    copy = partial(backups.back_up, folder, datasets, as_of, thorough=thorough)
+    done = run_logged(lake, as_of, {FOLDER_BACKUP_TASK: copy})
     return backups.copies([done[FOLDER_BACKUP_TASK]]).drop("content")
 
 
+def verify_folder_backup(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    folder: str,
+    backup_dir: str,
+    datasets: Sequence[str] = ALL_DATASETS,
+) -> DataFrame:
+    """Compare a real folder with its backups by content, and find the files that no backup by time would copy.
+
+    A file is the `SAME` as its last copy, `PENDING` for the next backup, `DELETED` since it was copied, or
+    `MISSED`: new or different, but with a time before the mark, as after a move or silent damage. Nothing is
+    written, and a backup that has lost files is an error.
+    """
+    if not datasets:
+        raise ValueError("name at least one dataset")
+    return FolderBackups(prepare(spark), backup_dir).compare(folder, datasets)
+
+
 def restore_folder(
     spark: SparkSession,
     data_dir: str,
@@ -51,9 +74,9 @@ def restore_folder(
 ) -> DataFrame:
     """Rebuild a real folder as of one backup, by default the newest, byte for byte and with its modification times.
 
-    Only the backups are read. `folder` must be new or empty, and stays so if the restore fails. A file that
-    was deleted after it had been backed up comes back too. Returns the size and digest of each file as
-    found in the folder afterwards, with the backup that it was `copied_in`.
+    Only the backups are read. `folder` must be new or empty, and stays so if the restore fails or a backup
+    has lost files. A file that was deleted after it had been backed up comes back too. Returns the size and
+    digest of each file as found in the folder afterwards, with the backup that it was `copied_in`.
     """
     origins = FolderBackups(prepare(spark), backup_dir).restore(folder, backup_no)
     measures = F.length("content").cast("bigint").alias("size_bytes"), F.sha2("content", 256).alias("sha256")

@@ -2,9 +2,10 @@
 
     <backup>/folder/2024/03/16/000002/dataset=history/part-*.parquet
     <backup>/folder/2024/03/16/000002/_marks.json
+    <backup>/folder/2024/03/16/000002/_file_count
 
-A backup holds the files that changed after their dataset's mark, and the marks for the next one. Both
-appear by renaming one folder, so a mark moves only with a backup that is complete.
+A backup holds the files that changed after their dataset's mark, their number, and the marks for the next
+one. All appear by renaming one folder, so a mark moves only with a backup that is complete.
 """
 
 import json
@@ -19,10 +20,14 @@ from marketlake.functions.times import date_parts, in_utc, instant
 from marketlake.operators.joins import broadcast_if_few
 from marketlake.session import checkpoint
 from marketlake.sources.folders import Folder
+from marketlake.sources.lake import empty_frame
 from marketlake.sources.real_files import read_folder, write_folder
 from marketlake.sources.tables import STORE_FILES
 
-_MARKS = "_marks.json"
+SAME, PENDING, MISSED, DELETED = "SAME", "PENDING", "MISSED", "DELETED"
+
+_MARKS, _FILE_COUNT = "_marks.json", "_file_count"
+_COPIES = f"{STORE_FILES.schema}, copied_in int"
 
 
 class FolderBackups:
@@ -41,30 +46,74 @@ class FolderBackups:
         written = json.loads(self._folder.read_text(f"{runs[max(runs)]}/{_MARKS}")) if runs else {}
         return {dataset: datetime.fromisoformat(mark) for dataset, mark in written.items()}
 
-    def back_up(self, folder: str, datasets: Sequence[str], started_at: datetime) -> int:
-        """Copy the datasets' files that changed strictly after their mark, and return the backup's number."""
+    def back_up(self, folder: str, datasets: Sequence[str], started_at: datetime, *, thorough: bool = False) -> int:
+        """Copy the datasets' files that changed strictly after their mark, and return the backup's number.
+
+        A `thorough` backup instead copies those that differ from their last copy, whatever their time says.
+        """
         marks, number = self.marks(), max(self._runs(), default=0) + 1
 
         def changed_after(mark: datetime | None) -> DataFrame:
-            sharing = [dataset for dataset in datasets if marks.get(dataset) == mark]
-            files = read_folder(self._spark, folder).where(F.col("dataset").isin(sharing))
+            files = self._files(folder, [dataset for dataset in datasets if marks.get(dataset) == mark])
             return files if mark is None else files.where(F.col("modified_at") > instant(mark))
 
-        changed = reduce(DataFrame.union, map(changed_after, set(map(marks.get, datasets))))
+        if thorough:
+            paths = checkpoint(self.compare(folder, datasets).where(F.col("status") != SAME).select("path"))
+            changed = self._files(folder, datasets).join(broadcast_if_few(paths, paths.count()), "path", "left_semi")
+        else:
+            changed = reduce(DataFrame.union, map(changed_after, set(map(marks.get, datasets))))
         moved = json.dumps(marks | dict.fromkeys(datasets, in_utc(started_at)), default=datetime.isoformat)
         with self._folder.write_staged(f"folder/{date_parts(started_at)}/{number:06d}") as staging:
             numbered = changed.withColumn("copied_in", F.lit(number))
             numbered.write.partitionBy("dataset").parquet(staging, compression="zstd")
-            Folder(self._spark, staging).write_text(_MARKS, moved)
+            staged = Folder(self._spark, staging)
+            staged.write_text(_FILE_COUNT, str(self._read(list(map(staged.path, staged.glob("dataset=*")))).count()))
+            staged.write_text(_MARKS, moved)
         return number
 
+    def _files(self, folder: str, datasets: Sequence[str]) -> DataFrame:
+        return read_folder(self._spark, folder).where(F.col("dataset").isin(*datasets))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self._spark, _COPIES)
+        return self._spark.read.schema(_COPIES).parquet(*paths, recursiveFileLookup=True)
+
     def copies(self, numbers: Sequence[int]) -> DataFrame:
-        """The files that some backups hold, each with the number of the one that it was `copied_in`."""
+        """The files that some backups hold, each with the number of the one that it was `copied_in`.
+
+        They are counted first, since a backup that has lost a Parquet file would just read as a smaller one.
+        """
         runs = self._runs()
         if missing := set(numbers) - runs.keys():
             raise LookupError(f"no backup {max(missing)} in {self._folder.location}")
-        reader = self._spark.read.schema(f"{STORE_FILES.schema}, copied_in int")
-        return reader.parquet(*(self._folder.path(runs[number]) for number in numbers), recursiveFileLookup=True)
+        copies = self._read([self._folder.path(runs[number]) for number in numbers])
+        found = dict(copies.groupBy("copied_in").count().collect())
+        for number in numbers:
+            noted, held = f"{runs[number]}/{_FILE_COUNT}", found.get(number, 0)
+            if self._folder.exists(noted) and held != (copied := int(self._folder.read_text(noted))):
+                raise OSError(f"{self._folder.path(runs[number])} holds {held} of its {copied} files")
+        return copies
+
+    def compare(self, folder: str, datasets: Sequence[str]) -> DataFrame:
+        """Each `path` of the datasets that the folder or a backup has, with its `status` and last `copied_in`.
+
+        Both sides are read whole, and only their times and digests are shuffled.
+        """
+        version, marks = F.struct("modified_at", F.sha2("content", 256).alias("sha256")), self.marks()
+        dataset = F.substring_index("path", "/", 1)
+        copies = self.copies(range(1, max(self._runs(), default=0) + 1)).where(dataset.isin(*datasets))
+        held = copies.select("path", F.struct("copied_in", version.alias("version")).alias("held"))
+        found, is_before_mark = self._files(folder, datasets).select("path", version.alias("found")), F.lit(False)
+        for name, mark in marks.items():
+            is_before_mark |= (dataset == name) & (F.col("found.modified_at") <= instant(mark))
+        status = F.when(F.isnull("found"), DELETED).when(F.col("found") == F.col("held.version"), SAME)
+        return found.join(held.groupBy("path").agg(F.max("held").alias("held")), "path", "full").select(
+            "path",
+            dataset.alias("dataset"),
+            status.when(is_before_mark, MISSED).otherwise(PENDING).alias("status"),
+            "held.copied_in",
+        )
 
     def restore(self, folder: str, number: int | None = None) -> DataFrame:
         """Fill a new or empty folder as of a backup, by default the newest. Gives each `path` and its `copied_in`.

@@ -1,15 +1,20 @@
 """Backing up a real folder and rebuilding it. All contents and failures are made up."""
 
 import os
+import time
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from marketlake.datasets import ALL_DATASETS
 from marketlake.plans import operations
+from marketlake.session import build_session
 from marketlake.sources import tables
 from marketlake.sources.folder_backups import FolderBackups
 from marketlake.sources.real_files import RealFiles, read_folder, write_folder
@@ -63,6 +68,42 @@ def test_each_restore_equals_the_folder_at_its_backup(landing, tmp_path):
         landing.run(operations.restore_folder, folder=str(tmp_path / "next"), backup_dir=str(copies), backup_no=4)
 
 
+def test_files_that_change_behind_the_mark_are_found_and_copied_by_a_thorough_backup(landing, tmp_path):
+    store, old = tmp_path / "store", "2024-03-01 10:00"
+    places = {"folder": str(store), "backup_dir": str(tmp_path / "copies")}
+    for name in ("kept", "edited", "garbled", "dropped"):
+        put(store, f"news/A/{name}", b"first", old)
+    assert values(landing.run(operations.verify_folder_backup, **places), "status") == [("PENDING",)] * 4
+    landing.run(operations.backup_folder, **places, as_of=MORNING)
+    put(store, "news/A/edited", b"other", "2024-03-16 07:00")
+    put(store, "news/A/garbled", b"f?rst", old)
+    put(store, "news/A/moved in", b"", "2024-03-16 06:00")
+    (store / "news/A/dropped").unlink()
+    assert values(landing.run(operations.verify_folder_backup, **places).drop("dataset")) == [
+        ("news/A/dropped", "DELETED", 1),
+        ("news/A/edited", "PENDING", 1),
+        ("news/A/garbled", "MISSED", 1),
+        ("news/A/kept", "SAME", 1),
+        ("news/A/moved in", "MISSED", None),
+    ]
+    assert landing.run(operations.backup_folder, **places, as_of=NOON, thorough=True).count() == 3
+    assert values(landing.run(operations.verify_folder_backup, **places), "status", "copied_in") == [
+        ("DELETED", 1), ("SAME", 1), *[("SAME", 2)] * 3
+    ]
+
+
+def test_a_backup_that_has_lost_a_part_restores_nothing(landing, tmp_path):
+    store, copies, target = tmp_path / "store", tmp_path / "copies", tmp_path / "restored"
+    for path in ("history/A/A.parquet", "news/A/A.csv"):
+        put(store, path, b"x", "2024-03-01 10:00")
+    landing.run(operations.backup_folder, folder=str(store), backup_dir=str(copies))
+    (part,) = copies.glob("folder/*/*/*/*/dataset=news/*.parquet")
+    part.unlink()
+    with pytest.raises(OSError, match="holds 1 of its 2 files"):
+        landing.run(operations.restore_folder, folder=str(target), backup_dir=str(copies))
+    assert not target.exists()
+
+
 def test_filters_reach_the_listing_so_that_other_files_are_not_read(spark, tmp_path):
     for path, modified_at in {"history/A/old": "06:00", "history/A/new": "06:01", "watch/A/new": "06:01"}.items():
         put(tmp_path, path, b"x", f"2024-03-16 {modified_at}")
@@ -106,6 +147,31 @@ def test_a_retried_task_leaves_no_partial_or_extra_file(tmp_path, monkeypatch):
     assert contents == {"target/news/a": b"first", "target/news/b": b"second"}
 
 
+def write_with_a_failing_first_attempt(root: Path, count: int) -> None:
+    def fail_midway(batches):
+        for number, batch in enumerate(batches):
+            if number > count // 2 and TaskContext.get().attemptNumber() == 0:
+                if any(root.glob("_staging-*/tree/news/*")):
+                    (root / "failed").touch()
+                    raise InterruptedError
+                time.sleep(0.5)
+            yield batch
+
+    settings = {"spark.master": "local[1,2]", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    with build_session({**settings, "spark.log.level": "OFF"}) as spark:
+        columns = "concat('news/', id)", "timestamp_seconds(id)", "binary(repeat(string(id), 100000))"
+        files = spark.range(0, count, 1, 1).selectExpr(*columns).toDF("path", "modified_at", "content")
+        write_folder(files.mapInArrow(fail_midway, files.schema), str(root / "target"))
+
+
+def test_spark_retries_a_task_that_has_written_some_files(tmp_path):
+    # The shared session retries no task, so this needs a process of its own.
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        pool.submit(write_with_a_failing_first_attempt, tmp_path, 100).result()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["failed", "target"]
+    assert tree(tmp_path / "target") == {Path(f"news/{n}"): (b"%d" % n * 100_000, n * 10**9) for n in range(100)}
+
+
 def test_a_full_backup_covers_both_parts_of_the_store(landing):
     landing.add(tables.STORE_FILES, [stored_file("history/A/A.parquet", "x")])
     landing.add(tables.SERIES_FILES, [stored_file(f"{dataset}/A/A.parquet", "yy") for dataset in ALL_DATASETS])
