@@ -19,7 +19,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 
 def scan_plainly(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -84,7 +84,12 @@ def test_edge_cases_match_a_plain_scan(spark):
     ]
     found = spans_of(spark, texts, BASE_RULES)
     assert found == [scan_plainly(text) for text in texts]
-    assert found[:4] == [[("assign", 16, 34), ("hex", 16, 34)], [], [("assign", 7, 25), ("access", 7, 25)], []]
+    assert found[:4] == [[("assign", 3, 34), ("hex", 16, 34)], [], [("assign", 0, 25), ("access", 7, 25)], []]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_is_measured(spark):
+    texts = ["my token = 'ZZZZZZZZZZZZ'", "my password = ZZZZZZZZZZZ", "db://user:madeup@example.invalid"]
+    assert spans_of(spark, texts) == [[("assign", 3, 24)], [], [("url_password", 10, 16)]]
 
 
 def test_each_published_format_is_found(spark):
