@@ -1,5 +1,6 @@
 """Session settings, the shared work folder, and helpers for reusing and overlapping work."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# So many rows of a feed or of bars take some tens of megabytes in a cache, a sort or an aggregation.
+ROWS_PER_TASK = 200_000
+
 REQUIRED_SETTINGS = {
     # Dates and wall times are cut from instants in UTC unless an exchange's zone is given.
     "spark.sql.session.timeZone": "UTC",
@@ -76,6 +80,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep every core busy and leave each about ROWS_PER_TASK rows at most.
+
+    Spark sizes tasks by compressed bytes, and bars take ten to twenty times as much room in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block that reads them several times.

@@ -8,16 +8,32 @@ were taken. An increment that is replayed after a stop does no harm, as every me
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.session import cached
+from marketlake import session
 from marketlake.sources.lake import Lake
 
+_STRETCHES_PER_TASK = 100
+
+
+def _in_even_parts(increment: DataFrame) -> DataFrame:
+    """Deal a large increment into parts of bounded size, however its rows lie in the landed files.
+
+    Stretches of neighbouring rows stay together, so a fetch still shrinks to a few rows before a later shuffle.
+    A file is always read in the same order, so a retried task cuts the same stretches.
+    """
+    count = increment.count()
+    if count <= session.ROWS_PER_TASK:
+        return increment
+    stretch = F.floor(F.monotonically_increasing_id() / (session.ROWS_PER_TASK / _STRETCHES_PER_TASK))
+    return increment.repartition(session.tasks_for(increment.sparkSession, count), stretch)
+
 
 def consume(lake: Lake, name: str, stream: DataFrame, merge: Callable[[DataFrame], None]) -> None:
     """Call `merge` on everything that landed since the stream called `name` last ran on this lake."""
 
     def merge_increment(increment: DataFrame, _number: int) -> None:
-        with cached(increment) as rows:
+        with session.cached(_in_even_parts(increment)) as rows:
             merge(rows)
 
     query = (
