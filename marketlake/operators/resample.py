@@ -10,6 +10,7 @@ from marketlake.functions.numbers import nan_to_null, without_nans
 from marketlake.functions.prices import OHLCV
 from marketlake.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, local_date, local_time
 from marketlake.functions.windows import by_date, up_to_each_day
+from marketlake.session import tasks_for
 
 # Intraday intervals and their minutes. Each divides a day, so every day has the same bucket edges.
 MINUTE_INTERVALS = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90}
@@ -55,9 +56,16 @@ def _one_row_per_interval(bars: DataFrame, starts: dict[str, Column], name: str)
     return bars.select("*", F.inline(F.array(*buckets)))
 
 
-def resample_minutes(minutes: DataFrame, intervals: Sequence[str], session_open: time) -> DataFrame:
-    """Roll distinct minute bars with a `zone` up to every interval, in local wall time."""
+def resample_minutes(
+    minutes: DataFrame, intervals: Sequence[str], session_open: time, most_bars: int | None = None
+) -> DataFrame:
+    """Roll distinct minute bars with a `zone` up to every interval, in local wall time.
+
+    A task holds all its buckets in memory, so the number of tasks follows that of the bars. They are counted
+    unless `most_bars` gives an upper bound.
+    """
     _require_known(intervals, MINUTE_INTERVALS)
+    tasks = tasks_for(minutes.sparkSession, minutes.count() if most_bars is None else most_bars)
     wall_time = F.col("wall_time")
     starts = {
         name: bucket_start(wall_time, MINUTE_INTERVALS[name], session_open).cast("timestamp_ntz")
@@ -67,7 +75,7 @@ def resample_minutes(minutes: DataFrame, intervals: Sequence[str], session_open:
     sessions = (
         minutes.withColumn("wall_time", local_time("ts"))
         .withColumn("session", bucket_start(wall_time, MINUTES_PER_DAY, session_open))
-        .repartition("symbol", "session")
+        .repartition(tasks, "symbol", "session")
     )
     return (
         _one_row_per_interval(sessions, starts, "bucket_start")

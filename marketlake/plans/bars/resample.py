@@ -23,9 +23,9 @@ def resample_minute_bars(
 ) -> DataFrame:
     """Roll minute bars up to intraday intervals, with a bucket edge at the local session open."""
     lake = Lake(spark, data_dir, lake_dir)
-    minutes = current_minutes(lake.read(tables.MINUTE_BARS), OHLCV)
-    zoned = with_zone(minutes, lake.read(tables.SYMBOLS))
-    return resample_minutes(zoned, intervals, time.fromisoformat(session_open))
+    stored = lake.read(tables.MINUTE_BARS)
+    zoned = with_zone(current_minutes(stored, OHLCV), lake.read(tables.SYMBOLS))
+    return resample_minutes(zoned, intervals, time.fromisoformat(session_open), stored.count())
 
 
 def resample_daily_bars(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import session
+from marketlake.plans import bars
 from marketlake.sources import tables
 from marketlake.streaming.increments import consume
 from tests.landing import fetch, utc, values
@@ -35,3 +36,11 @@ def test_an_increment_of_one_file_is_merged_in_small_parts(landing):
     consume(lake, "sizes", lake.stream(tables.BAR_FEED), lambda rows: seen.append((rows.count(), largest_task(rows))))
     ((count, largest),) = seen
     assert count == ROWS and largest < 3 * ROWS_PER_TASK
+
+
+def test_minute_bars_are_rolled_up_in_small_tasks(landing):
+    stored = [{"symbol": f"S{number}", "seq": 0, "ts": utc("2024-03-12 15:00"), "volume": 1} for number in range(ROWS)]
+    landing.add(tables.MINUTE_BARS, stored)
+    rolled_up = landing.run(bars.resample_minute_bars, intervals=["5m"])
+    assert values(rolled_up, "volume") == [(1,)] * ROWS
+    assert largest_task(session.checkpoint(rolled_up)) < 3 * ROWS_PER_TASK
