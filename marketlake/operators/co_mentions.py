@@ -114,6 +114,8 @@ def _page_rank(shared: DataFrame, total: int, steps: int) -> tuple[DataFrame, fl
 
     A step sends scores to the articles and the articles' sums back to their members. That hands
     each node its own part back, which one private article with a negative weight cancels.
+
+    Both joins of a step are shuffled: broadcasts would take all scores and sums through the driver in every step.
     """
     nodes = shared.groupBy("node").agg(
         F.count("*").alias("articles"), (1 / F.sum(F.col("width") - 1)).alias("gives")
@@ -128,9 +130,9 @@ def _page_rank(shared: DataFrame, total: int, steps: int) -> tuple[DataFrame, fl
     for step in range(1, steps + 1):
         lone_score = (1 - DAMPING + DAMPING * alone * lone_score) / max(total, 1)
         given = F.sum(F.col("score") * F.col("gives"))
-        pooled = join_lookup(flows, scores, ["node"]).groupBy("id").agg(given.alias("pool"))
+        pooled = join_lookup(flows, scores.hint("shuffle_hash"), ["node"]).groupBy("id").agg(given.alias("pool"))
         score = lone_score + DAMPING * F.sum(F.col("pool") * F.col("takes"))
-        scores = join_lookup(flows, pooled, ["id"]).groupBy("node").agg(score.alias("score"))
+        scores = join_lookup(flows, pooled.hint("shuffle_hash"), ["id"]).groupBy("node").agg(score.alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores, lone_score

@@ -8,9 +8,11 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from marketlake.operators import co_mentions
 from marketlake.operators.co_mentions import centrality, tied_groups
 from marketlake.operators.components import connected_components
 from marketlake.operators.correlation import most_correlated_peers
+from marketlake.session import checkpoint
 from tests.landing import frame, values
 
 
@@ -53,6 +55,19 @@ def test_centrality_matches_the_full_weight_matrix(spark, links):
     assert [row[2] for row in found] == pytest.approx(scores, rel=1e-10)
 
 
+def test_no_step_of_the_rank_sends_scores_through_the_driver(spark, links, monkeypatch, capsys):
+    def explained(rows):
+        computed = checkpoint(rows)
+        if "score" in rows.columns:
+            rows.explain()
+        return computed
+
+    monkeypatch.setattr(co_mentions, "checkpoint", explained)
+    centrality(frame(spark, "symbol string, id string", links), steps=5)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_a_long_chain_is_one_component(spark, many_tasks):
     nodes = random.Random(5).sample(range(300), 300)
     pairs = frame(spark, "one int, other int", [*zip(nodes, nodes[1:], strict=False), (900, 901), (950, 950)])
