@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake import session
+from marketlake import session, streaming
 from marketlake.plans import bars
 from marketlake.sources import tables
 from marketlake.streaming.increments import consume
@@ -44,3 +44,17 @@ def test_minute_bars_are_rolled_up_in_small_tasks(landing):
     rolled_up = landing.run(bars.resample_minute_bars, intervals=["5m"])
     assert values(rolled_up, "volume") == [(1,)] * ROWS
     assert largest_task(session.checkpoint(rolled_up)) < 3 * ROWS_PER_TASK
+
+
+def test_currency_bars_that_land_in_one_file_are_merged_in_small_parts(landing, monkeypatch):
+    merge, sizes = streaming.bars.merge_fx_feed, []
+
+    def measured_merge(lake, feed):
+        sizes.append(largest_task(feed))
+        merge(lake, feed)
+
+    monkeypatch.setattr(streaming.bars, "merge_fx_feed", measured_merge)
+    landing.add(tables.BAR_FEED, long_fetch("MYR=X", "currency"))
+    extremes = landing.run(streaming.stream_fx_extremes)
+    assert values(extremes, "bars", "running_high", "running_low") == [(ROWS - 1, ROWS - 2.0, 0.0)]
+    assert max(sizes) < 3 * ROWS_PER_TASK
