@@ -108,7 +108,7 @@ def profile_versions(feed: DataFrame) -> DataFrame:
     numbered = number_runs(sliced, F.col("profile"), lambda old, new: ~old.eqNullSafe(new))
     start_time = F.when(F.col("starts_run"), F.col("fetched_at"))
     return (
-        with_neighbours(numbered, following={"valid_to": start_time})
+        with_neighbours(numbered, following={"valid_to": start_time}, is_dealt=True)
         .groupBy("symbol", F.col("run").cast("int").alias("version"), "profile", "valid_to")
         .agg(F.max(start_time).alias("valid_from"), F.count("*").alias("documents"))
         .select("symbol", "version", "profile.*", "valid_from", "valid_to", "documents")

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName, any_present
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, tasks_for
 
 _BOOKKEEPING = ("_group", "_slice", "_row")
 
+# A slice has at most 2 ** 16 rows, however many Spark puts into one range.
+_SLICE_BITS = 16
+
 
 def slice_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -25,8 +28,8 @@ def slice_in_order(
     The cuts come from a sample, so they are checkpointed: a retried task must see the same ones.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(ordered.withColumns(places)).withColumn("_group", F.struct(*keys))
+    numbered = checkpoint(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    return numbered.withColumns({"_slice": F.shiftright("_row", _SLICE_BITS), "_group": F.struct(*keys)})
 
 
 def _before(partition: Sequence[str], order: Column) -> WindowSpec:
@@ -74,6 +77,7 @@ def with_neighbours(
     count_before: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    is_dealt: bool = False,
 ) -> DataFrame:
     """Add named columns that look along each group of `slice_in_order`, leaving out the row itself.
 
@@ -81,6 +85,7 @@ def with_neighbours(
         count_before: how many earlier rows meet each condition.
         previous: the nearest earlier non-null value of each expression.
         following: the nearest later non-null value of each expression.
+        is_dealt: whether the rows come from an earlier call, which has dealt them to tasks of bounded size.
     """
     summaries, carried, results = [], {}, {}
     for name, condition in (count_before or {}).items():
@@ -104,6 +109,8 @@ def with_neighbours(
         .select("_group", "_slice", *(value.alias(name) for name, value in carried.items()))
         .where(any_present(carried))
     )
+    if not is_dealt:
+        sliced = sliced.repartition(tasks_for(sliced.sparkSession, sliced.count()), "_group", "_slice")
     joined = sliced.join(F.broadcast(across_cuts), ["_group", "_slice"], "left")
     return joined.withColumns(results).drop(*carried)
 
@@ -120,6 +127,6 @@ def number_runs(
     marked = with_neighbours(sliced, previous={"_previous": value}).withColumn(
         "starts_run", before.isNull() | breaks(before, value)
     )
-    counted = with_neighbours(marked, count_before={"_started": F.col("starts_run")})
+    counted = with_neighbours(marked, count_before={"_started": F.col("starts_run")}, is_dealt=True)
     run = F.col("_started") + F.col("starts_run").cast("int")
     return counted.withColumn("run", run).drop("_previous", "_started")

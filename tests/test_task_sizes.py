@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import session, streaming
+from marketlake.operators.ordered import slice_in_order, with_neighbours
 from marketlake.plans import bars
 from marketlake.sources import tables
 from marketlake.streaming.increments import consume
@@ -58,3 +59,20 @@ def test_currency_bars_that_land_in_one_file_are_merged_in_small_parts(landing,
     extremes = landing.run(streaming.stream_fx_extremes)
     assert values(extremes, "bars", "running_high", "running_low") == [(ROWS - 1, ROWS - 2.0, 0.0)]
     assert max(sizes) < 3 * ROWS_PER_TASK
+
+
+def test_neighbours_are_found_in_small_tasks(spark):
+    rows = spark.range(ROWS).withColumn("key", F.shiftright("id", 1))
+    paired = with_neighbours(slice_in_order(rows, ["key"], ["id"]), previous={"before": F.col("id")})
+    assert values(paired, "id", "before") == [(number, number - 1 if number % 2 else None) for number in range(ROWS)]
+    assert largest_task(session.checkpoint(paired)) < 3 * ROWS_PER_TASK
+
+
+def test_one_long_range_is_cut_into_slices(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100_000)
+    own = session.prepare(spark.newSession())
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    sliced = slice_in_order(own.range(140_000).withColumn("key", F.lit("hot")), ["key"], ["id"])
+    assert max(size for _, size in values(sliced.groupBy("_slice").count())) < 70_000
+    placed = with_neighbours(sliced, count_before={"seen": F.lit(True)}, following={"after": F.col("id")})
+    assert placed.where("seen = id AND coalesce(after, 140000) = id + 1").count() == 140_000
