@@ -19,7 +19,7 @@ from marketlake.operators.bars import timed_bars
 from marketlake.operators.bloom import probably_among
 from marketlake.operators.changes import compare_versions, with_confirmed_origins
 from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
-from marketlake.plans.steps import stage_revision, stagers_apart
+from marketlake.plans.steps import stage_revision
 from marketlake.session import checkpoint, concurrently
 from marketlake.sources import tables
 from marketlake.sources.lake import FOLDER, Lake, Staged, empty_frame
@@ -60,12 +60,13 @@ class BarStore(NamedTuple):
 
     def stage(self, lake: Lake, incoming: DataFrame) -> list[Staged]:
         """Upsert bars: the newest version of each wins whole. The first merge also cleans the whole table."""
-        newest = keep_latest(union_evolving(empty_frame(lake.spark, self.bars.schema), incoming), self.bars.order)
+        incoming = union_evolving(empty_frame(lake.spark, self.bars.schema), incoming)
         if self.is_merged(lake):
-            return self._stage_changes(lake, checkpoint(newest))
+            return self._stage_changes(lake, checkpoint(keep_latest(incoming, self.bars.order)))
         stored, folders = lake.read(self.bars), lake.folders(self.bars)
-        versions = union_evolving(timed_bars(stored, self.bars.order[1]), newest)
-        stagers = stagers_apart(lake, self.bars, folders, versions, self._is_recent(), newest_only=True)
+        versions = union_evolving(timed_bars(stored, self.bars.order[1]), keep_latest(incoming, self.bars.order))
+        write = partial(lake.stage_instead_of, self.bars, folders, versions, newest_only=True, apart=self._is_recent())
+        stagers = [write]
         if self.timeless:
             stagers.append(partial(lake.stage_append, self.timeless, self.cleaned(stored)[self.timeless]))
         return [*concurrently(lake.spark, *stagers), Staged(self.confirmations, self.confirmations.schema, [], [])]
@@ -76,7 +77,7 @@ class BarStore(NamedTuple):
         if not folders:
             return []
         rows = lake.read_folders(self.bars, folders)
-        return concurrently(lake.spark, *stagers_apart(lake, self.bars, folders, rows, self._is_recent()))
+        return [lake.stage_instead_of(self.bars, folders, rows, apart=self._is_recent())]
 
     def _is_recent(self) -> Column:
         return F.col(self.bars.order[1]) >= instant(now() - self.unsettled)

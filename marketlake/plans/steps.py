@@ -1,20 +1,18 @@
 """Steps that many jobs share: picking a feed, quarantining rows and recording state."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import is_true
 from marketlake.functions.text import shard_folder
 from marketlake.operators.feeds import row_identity
 from marketlake.operators.joins import BROADCAST_KEYS, broadcast_if_few, restrict_to_worklist
 from marketlake.operators.merge import replace_rows, union_evolving, unseen
 from marketlake.operators.scheduling import update_state
 from marketlake.operators.selection import filter_by_rule
-from marketlake.session import cached, concurrently
+from marketlake.session import cached
 from marketlake.sources import tables
 from marketlake.sources.lake import FOLDER, Lake, Staged
 from marketlake.sources.tables import Table
@@ -74,14 +72,6 @@ def stage_replacements(
         return lake.stage_partitions(table, touching, lambda stored: replace_rows(stored, rows, keys))
 
 
-def stagers_apart(
-    lake: Lake, table: Table, folders: list[str], rows: DataFrame, apart: Column | None, **options: bool
-) -> list[Callable[[], Staged]]:
-    """The steps that write `rows` instead of some folders. Rows for which `apart` holds get folders of their own."""
-    parts = [(folders, rows)] if apart is None else [(folders, rows.where(~is_true(apart))), ([], rows.where(apart))]
-    return [partial(lake.stage_instead_of, table, *part, **options) for part in parts]
-
-
 def stage_revision(
     lake: Lake, table: Table, revised: DataFrame, keys: Sequence[str], apart: Column | None = None
 ) -> list[Staged]:
@@ -93,7 +83,7 @@ def stage_revision(
     if outdated := sorted(filter(None, counts)):
         replaced = broadcast_if_few(revised.dropna(subset=FOLDER), sum(map(counts.get, outdated)))
         rows = union_evolving(unseen(lake.read_folders(table, outdated), replaced, keys), rows)
-    return concurrently(lake.spark, *stagers_apart(lake, table, outdated, rows, apart)) if counts else []
+    return [lake.stage_instead_of(table, outdated, rows, apart=apart)] if counts else []
 
 
 def stage_quarantine(lake: Lake, table: Table, rejected: DataFrame) -> Staged:

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -67,13 +67,31 @@ class Folder:
         staging = posixpath.join(posixpath.dirname(name), f"_staging-{uuid.uuid4().hex}")
         try:
             yield self.path(staging)
-            self._require_absent(name)
-            if not self._system.rename(self._entry(staging), self._entry(name)):
-                raise OSError(f"could not publish {self.path(name)}")
+            self._rename(staging, name)
         except Exception:
             self._system.delete(self._entry(staging), True)
             raise
 
+    @contextmanager
+    def write_split(self, parent: str, names: Mapping[str, str]) -> Iterator[str]:
+        """Give the block a hidden path in `parent`, and move each entry that it writes there to its place in `names`.
+
+        An existing entry is never replaced, and only the hidden path is removed.
+        """
+        staging = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
+        try:
+            yield self.path(staging)
+            for part, name in names.items():
+                if self.exists(f"{staging}/{part}"):
+                    self._rename(f"{staging}/{part}", name)
+        finally:
+            self._system.delete(self._entry(staging), True)
+
+    def _rename(self, staged: str, name: str) -> None:
+        self._require_absent(name)
+        if not self._system.rename(self._entry(staged), self._entry(name)):
+            raise OSError(f"could not publish {self.path(name)}")
+
     def _require_absent(self, name: str) -> None:
         if self.exists(name):
             raise FileExistsError(self.path(name))

@@ -17,9 +17,10 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import is_true
 from marketlake.operators.merge import ARRIVAL, keep_latest, union_evolving
 from marketlake.session import checkpoint, concurrently, fresh_folder, prepare
 from marketlake.sources.folders import Folder
@@ -31,6 +32,9 @@ INCREMENT_BYTES = 4 << 30
 # The column that says which folder a stored row lies in.
 FOLDER = "lake_folder"
 
+# The folder level by which one Spark write is split into two writes of a table.
+_APART = "kept_apart"
+
 # Matches one level of partition folders.
 _PARTITION = "/*=*"
 
@@ -166,14 +170,20 @@ class Lake:
         return self.stage_instead_of(table, folders, self.read_folders(table, folders), newest_only=newest_only)
 
     def stage_instead_of(
-        self, table: Table, folders: list[str], rows: DataFrame, *, newest_only: bool = False
+        self,
+        table: Table,
+        folders: list[str],
+        rows: DataFrame,
+        *,
+        newest_only: bool = False,
+        apart: Column | None = None,
     ) -> Staged:
-        """Write `rows` in place of some of a table's folders.
+        """Write `rows` in place of some of a table's folders. Keys for which `apart` holds get folders of their own.
 
         With `newest_only`, only the newest arrival for each value of `table.order` is kept. Versions then meet
         in the shuffle that lays out the files, so rows are shuffled and sorted once.
         """
-        return self._write(table, rows, folders, newest_only=newest_only)
+        return self._write(table, rows, folders, newest_only=newest_only, apart=apart)
 
     def stage_merge(
         self, table: Table, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -284,25 +294,39 @@ class Lake:
             return self.scan_entries(table, self.folders(table)).drop("write")
         return self.read_landed(table).withColumns(table.partition_values())
 
-    def _write(self, table: Table, rows: DataFrame, replaced: list[str], *, newest_only: bool = False) -> Staged:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: list[str],
+        *,
+        newest_only: bool = False,
+        apart: Column | None = None,
+    ) -> Staged:
         # Columns that were added to the table stay as long as any folder does that may have them.
         columns = table.schema if set(replaced) >= set(self.folders(table)) else self.schema(table)
         rows = empty_frame(self.spark, columns).unionByName(rows, allowMissingColumns=True)
         schema = rows.schema.toNullable().toDDL()
-        rows = rows.withColumns(table.partition_values())
+        levels = ({} if apart is None else {_APART: is_true(apart)}) | table.partition_values()
+        rows = rows.withColumns(levels)
         if table.order:
             # Ranges give even files however large one shard or symbol is.
-            layout = [*table.partitions, *table.order]
+            layout = [*levels, *table.order]
             rows = rows.repartitionByRange(*layout)
             if newest_only:
                 age = F.row_number().over(Window.partitionBy(*layout).orderBy(*map(F.desc, ARRIVAL)))
                 rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
             rows = rows.sortWithinPartitions(*layout)
         home = f"tables/{table.name}/"
-        target = f"{home}write={uuid.uuid4().hex}"
-        writer = rows.write.options(**_WRITE_OPTIONS[table.file_format])
-        writer.partitionBy(*table.partitions).save(self.folder.path(target), table.file_format)
-        written = self.folder.glob(target + _PARTITION * len(table.partitions))
+        targets = [f"{home}write={uuid.uuid4().hex}" for _ in range(1 if apart is None else 2)]
+        writer = rows.write.options(**_WRITE_OPTIONS[table.file_format]).partitionBy(*levels)
+        if apart is None:
+            writer.save(self.folder.path(targets[0]), table.file_format)
+        else:
+            with self.folder.write_split(home, {f"{_APART}=false": targets[0], f"{_APART}=true": targets[1]}) as path:
+                writer.save(path, table.file_format)
+        partitions = _PARTITION * len(table.partitions)
+        written = [folder for target in targets for folder in self.folder.glob(target + partitions)]
         return Staged(table, schema, [folder.removeprefix(home) for folder in written], replaced)
 
 

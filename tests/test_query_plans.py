@@ -1,6 +1,7 @@
 """The physical plans that large tables depend on."""
 
 import re
+from datetime import date
 from unittest.mock import Mock, patch
 
 import pytest
@@ -15,7 +16,7 @@ from marketlake.plans.quality import minutes
 from marketlake.session import checkpoint
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
-from tests.landing import daily_fetch, frame, land_every_dataset, utc
+from tests.landing import daily_fetch, frame, land_every_dataset, utc, values
 
 
 @pytest.fixture
@@ -123,3 +124,25 @@ def test_stored_bars_are_shuffled_and_sorted_once_in_a_merge(spark, small_dir, p
     bars.refresh_minute_bars(spark, small_dir)
     above_the_union = plan_of(written["minute_bars"]).partition("Union")[0]
     assert (above_the_union.count("Exchange"), above_the_union.count("Sort")) == (1, 1)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple]:
+    """The table and the rows of every write."""
+    save, written = DataFrameWriter.save, []
+
+    def remember(writer, path, *arguments):
+        written.append((path.split("/")[-2], writer._df))
+        save(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", remember)
+    return written
+
+
+def test_recent_and_settled_bars_get_their_own_folders_from_one_write(landing, writes):
+    days = [date(2024, 1, 2), date(2024, 3, 4)]
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": day, "close": 1.0} for day in days])
+    assert values(landing.run(bars.refresh_daily_bars), "bar_date") == [(day,) for day in days]
+    assert [table for table, _ in writes].count("daily_bars") == 1
+    settled, recent = (file.parents[2] for file in landing.files(tables.DAILY_BARS))
+    assert settled != recent and set(settled.parent.iterdir()) == {settled, recent}
