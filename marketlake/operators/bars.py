@@ -7,9 +7,11 @@ from marketlake.functions.columns import with_computed
 from marketlake.functions.numbers import clean_dividends, coerce_numeric, without_nans
 from marketlake.functions.prices import BAR_VALUES, encode_adj_close
 from marketlake.functions.times import parse_date, parse_instant, written_date
+from marketlake.operators.bloom import without_keys
 from marketlake.operators.feeds import FETCH, Screened, screen
 from marketlake.operators.joins import restrict_to_worklist
 from marketlake.operators.merge import ARRIVAL, MATCHED, keep_latest, update_from
+from marketlake.session import checkpoint
 
 DAILY_KEY = ("symbol", "bar_date")
 MINUTE_KEY = ("symbol", "ts")
@@ -17,26 +19,27 @@ MINUTE_KEY = ("symbol", "ts")
 _UNREADABLE_TIME = "unreadable bar_time"
 
 
-def _drop_fetch_ends(feed: DataFrame, is_unfinished: Column) -> DataFrame:
+def _drop_fetch_ends(feed: DataFrame, is_unfinished: Column, eager: bool) -> DataFrame:
     """Remove the last row of each fetch where it is unfinished.
 
-    The join is on a row's own identity, so the rows of one huge fetch stay spread out.
+    The join is on a row's own identity, so the rows of one huge fetch stay spread out. If `eager`, the last
+    rows are found and counted at once, which spares the others a shuffle.
     """
-    ends = feed.groupBy(*FETCH).agg(F.max("seq").alias("_end_seq"))
-    ends = ends.select(F.col("batch_id").alias("_end_batch"), "_end_seq")
-    is_end = (F.col("batch_id") == F.col("_end_batch")) & (F.col("seq") == F.col("_end_seq"))
-    return feed.join(ends, is_end & is_unfinished, "left_anti")
+    ends = feed.groupBy(*FETCH).agg(F.max("seq").alias("seq")).select(*ARRIVAL)
+    if eager:
+        ends = checkpoint(ends)
+    return without_keys(feed, ends, ARRIVAL, ends.count() if eager else None, is_unfinished)
 
 
-def drop_last_bar(feed: DataFrame) -> DataFrame:
+def drop_last_bar(feed: DataFrame, *, eager: bool = False) -> DataFrame:
     """Drop each fetch's last row and its copies: a daily bar that was still trading."""
-    return _drop_fetch_ends(feed, F.lit(True))
+    return _drop_fetch_ends(feed, F.lit(True), eager)
 
 
-def drop_open_minute(feed: DataFrame) -> DataFrame:
+def drop_open_minute(feed: DataFrame, *, eager: bool = False) -> DataFrame:
     """Drop each fetch's last minute bar, unless it is dated before the day of the fetch."""
     bar_date = parse_date(F.substring("bar_time", 1, 10))
-    return _drop_fetch_ends(feed, bar_date >= F.to_date("fetched_at"))
+    return _drop_fetch_ends(feed, bar_date >= F.to_date("fetched_at"), eager)
 
 
 def screen_by_date(feed: DataFrame) -> Screened:
@@ -62,15 +65,15 @@ def to_daily_bars(dated: DataFrame) -> DataFrame:
     return bars.select(*DAILY_KEY, *BAR_VALUES, *ARRIVAL)
 
 
-def clean_daily_feed(feed: DataFrame) -> Screened:
-    """The finished, readable bars of a daily feed, ready to merge."""
-    finished = screen_by_date(drop_last_bar(feed)).accepted
+def clean_daily_feed(feed: DataFrame, *, eager: bool = False) -> Screened:
+    """The finished, readable bars of a daily feed, ready to merge. If `eager`, fetch ends are found at once."""
+    finished = screen_by_date(drop_last_bar(feed, eager=eager)).accepted
     return Screened(to_daily_bars(finished), screen_by_date(feed).rejected)
 
 
-def clean_minute_feed(feed: DataFrame) -> Screened:
-    """The finished, readable bars of a minute feed, ready to merge."""
-    finished = screen_by_instant(drop_open_minute(feed)).accepted
+def clean_minute_feed(feed: DataFrame, *, eager: bool = False) -> Screened:
+    """The finished, readable bars of a minute feed, ready to merge. If `eager`, fetch ends are found at once."""
+    finished = screen_by_instant(drop_open_minute(feed, eager=eager)).accepted
     bars = _with_numbers(finished).select(*MINUTE_KEY, *BAR_VALUES, "source_columns", *ARRIVAL)
     return Screened(bars, screen_by_instant(feed).rejected)
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import bit_in_word
+from marketlake.operators.joins import BROADCAST_KEYS
 
 # At 16 bits for a key, about one other key in a thousand passes.
 BLOCK_WORDS, KEYS_PER_BLOCK = 8, 32
@@ -19,11 +20,35 @@ BLOCK_WORDS, KEYS_PER_BLOCK = 8, 32
 MOST_BLOCKS = 1 << 19
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """All rows whose key is among the `count` or fewer of `wanted`, and a few others. Key types must agree."""
+def _filter_of(wanted: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, Column]:
+    """The blocks of a filter, and the join condition under which a row passes it."""
     digest = F.xxhash64(*keys)
     block = F.pmod(F.xxhash64(digest), F.lit(min(count // KEYS_PER_BLOCK + 1, MOST_BLOCKS)))
     bits = {f"_word_{number}": bit_in_word(F.shiftright(digest, 6 * number)) for number in range(BLOCK_WORDS)}
     blocks = wanted.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
-    return rows.join(F.broadcast(blocks), (block == F.col("_block")) & all_set, "left_semi")
+    return F.broadcast(blocks), (block == F.col("_block")) & all_set
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """All rows whose key is among the `count` or fewer of `wanted`, and a few others. Key types must agree."""
+    return rows.join(*_filter_of(wanted, keys, count), "left_semi")
+
+
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], count: int | None, only_where: Column | bool = True
+) -> DataFrame:
+    """The rows less exactly those that have an `unwanted` key and meet `only_where`. Key types must agree.
+
+    Given the `count` of the keys, the other rows stay where they are: few keys are broadcast, and with many only
+    the rows that pass their filter are shuffled. Without it, Spark sizes the join.
+    """
+    listed = unwanted.select(*(F.col(key).alias(f"_unwanted_{key}") for key in keys))
+    is_listed = reduce(and_, (F.col(key) == F.col(f"_unwanted_{key}") for key in keys)) & F.lit(only_where)
+    if count is None:
+        return rows.join(listed, is_listed, "left_anti")
+    if count <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), is_listed, "left_anti")
+    blocks, passes = _filter_of(unwanted, keys, count)
+    cleared = rows.join(blocks, passes, "left_semi").join(listed, is_listed, "left_anti")
+    return rows.join(blocks, passes, "left_anti").unionByName(cleared)

@@ -33,12 +33,12 @@ def _store_daily_bars(lake: Lake, bars: Screened) -> None:
 
 def merge_daily_feed(lake: Lake, feed: DataFrame) -> None:
     """Clean whole fetches of daily bars, upsert them, and quarantine the unreadable rows."""
-    _store_daily_bars(lake, clean_daily_feed(feed))
+    _store_daily_bars(lake, clean_daily_feed(feed, eager=True))
 
 
 def merge_minute_feed(lake: Lake, feed: DataFrame) -> None:
     """Clean whole fetches of minute bars, upsert them, and quarantine the unreadable rows."""
-    bars, rejected = clean_minute_feed(feed)
+    bars, rejected = clean_minute_feed(feed, eager=True)
     lake.publish_together(
         lambda: MINUTES.stage(lake, bars), lambda: stage_quarantine(lake, tables.REJECTED_MINUTE_BARS, rejected)
     )

@@ -64,7 +64,7 @@ class BarStore(NamedTuple):
         if self.is_merged(lake):
             return self._stage_changes(lake, checkpoint(keep_latest(incoming, self.bars.order)))
         stored, folders = lake.read(self.bars), lake.folders(self.bars)
-        versions = union_evolving(timed_bars(stored, self.bars.order[1]), keep_latest(incoming, self.bars.order))
+        versions = union_evolving(timed_bars(stored, self.bars.order[1]), incoming)
         write = partial(lake.stage_instead_of, self.bars, folders, versions, newest_only=True, apart=self._is_recent())
         stagers = [write]
         if self.timeless:

@@ -146,3 +146,9 @@ def test_recent_and_settled_bars_get_their_own_folders_from_one_write(landing, w
     assert [table for table, _ in writes].count("daily_bars") == 1
     settled, recent = (file.parents[2] for file in landing.files(tables.DAILY_BARS))
     assert settled != recent and set(settled.parent.iterdir()) == {settled, recent}
+
+
+def test_a_first_merge_shuffles_fetched_bars_only_to_lay_out_their_files(landing, many_tasks, writes, plan_of):
+    landing.add(tables.BAR_FEED, daily_fetch(1, "A", {"2024-03-01": 1.0}), daily_fetch(2, "A", {"2024-03-01": 2.0}))
+    assert values(landing.run(bars.refresh_daily_bars), "close") == [(2.0,)]
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(dict(writes)["daily_bars"]))) == 1
