@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.datasets import CURRENCY, HISTORY, INFO, MINUTE_HISTORY, NEWS, RECOMMENDATIONS
 from marketlake.functions.numbers import finite_or_null, without_nans
 from marketlake.functions.prices import OHLCV
+from marketlake.operators.bloom import KEYS_PER_BLOCK, MOST_BLOCKS, probably_among
+from marketlake.operators.changes import row_digest
 from marketlake.operators.scheduling import STATE_KEY
 from marketlake.sources import tables
 from marketlake.sources.lake import Lake
@@ -15,6 +17,10 @@ from marketlake.sources.tables import Table
 
 _BAR_TABLES = {HISTORY: tables.DAILY_BARS, MINUTE_HISTORY: tables.MINUTE_BARS}
 
+# A series is compared by stretches of this length before any of its bars are.
+_STRETCHES = {HISTORY: "quarter", MINUTE_HISTORY: "day"}
+_STRETCH = ["symbol", "stretch"]
+
 
 def stored_contents(lake: Lake) -> DataFrame:
     """The number of rows, and the total of one telling value, for each dataset and symbol."""
@@ -36,14 +42,26 @@ def stored_contents(lake: Lake) -> DataFrame:
 
 
 def _changed_bars(before: Lake, after: Lake, dataset: str) -> DataFrame:
-    """How many of each symbol's bars have other prices or volume now. Folders that both have are not read."""
+    """How many of each symbol's bars have other prices or volume now.
+
+    Folders that both have are not read. Most bars of a rewritten folder are as they were, so each stretch of a
+    series travels as one digest, and bars are shuffled only where those differ.
+    """
     table = _BAR_TABLES[dataset]
+    stretch = F.date_trunc(_STRETCHES[dataset], table.order[1]).alias("stretch")
 
     def only_in(lake: Lake, other: Lake, name: str) -> DataFrame:
         bars = lake.read_folders(table, sorted(set(lake.folders(table)) - set(other.folders(table))))
-        return without_nans(bars).select(*table.order, F.struct(*OHLCV).alias(name))
+        bars = without_nans(bars.select(*table.order, *OHLCV))
+        return bars.select(*table.order, stretch, row_digest(bars, []).alias("digest"), F.struct(*OHLCV).alias(name))
 
-    changed = only_in(before, after, "old").join(only_in(after, before, "new"), list(table.order)).where("old <> new")
+    sides = {"old": only_in(before, after, "old"), "new": only_in(after, before, "new")}
+    earlier, later = (bars.groupBy(_STRETCH).agg(F.bit_xor("digest").alias(name)) for name, bars in sides.items())
+    differing = earlier.join(later, _STRETCH).where("old <> new").select(_STRETCH)
+    # A filter holds only the blocks that get a key, so the widest one serves and nothing is read to size it.
+    count = MOST_BLOCKS * KEYS_PER_BLOCK
+    old, new = (probably_among(bars, differing, _STRETCH, count).drop("stretch", "digest") for bars in sides.values())
+    changed = old.join(new, list(table.order)).where("old <> new")
     return changed.groupBy("symbol").agg(F.lit(dataset).alias("dataset"), F.count("*").alias("bars_changed"))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import shard_folder
+from marketlake.operators.bloom import without_keys
 from marketlake.operators.feeds import row_identity
-from marketlake.operators.joins import BROADCAST_KEYS, broadcast_if_few, restrict_to_worklist
+from marketlake.operators.joins import BROADCAST_KEYS, restrict_to_worklist
 from marketlake.operators.merge import replace_rows, union_evolving, unseen
 from marketlake.operators.scheduling import update_state
 from marketlake.operators.selection import filter_by_rule
@@ -81,8 +82,8 @@ def stage_revision(
     """
     counts, rows = dict(revised.groupBy(FOLDER).count().collect()), revised.drop(FOLDER)
     if outdated := sorted(filter(None, counts)):
-        replaced = broadcast_if_few(revised.dropna(subset=FOLDER), sum(map(counts.get, outdated)))
-        rows = union_evolving(unseen(lake.read_folders(table, outdated), replaced, keys), rows)
+        stored, replaced = lake.read_folders(table, outdated), revised.dropna(subset=FOLDER)
+        rows = union_evolving(without_keys(stored, replaced, keys, sum(map(counts.get, outdated))), rows)
     return [lake.stage_instead_of(table, outdated, rows, apart=apart)] if counts else []
 
 

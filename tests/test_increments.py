@@ -16,7 +16,7 @@ from marketlake.operators import news as news_operators
 from marketlake.operators.changes import row_digest
 from marketlake.plans import bars, companies, currencies, fundamentals, news, operations, state
 from marketlake.plans.bars.upserts import DAILY
-from marketlake.plans.operations import nightly
+from marketlake.plans.operations import contents, nightly
 from marketlake.plans.operations.contents import report_night
 from marketlake.sources import tables
 from tests.comparing import assert_matches_sql
@@ -269,3 +269,30 @@ def test_a_news_increment_joins_only_its_own_share_of_the_store(landing, many_ta
     assert len(joined) == 2 and max(joined) < 10 and files < set(landing.files(tables.NEWS_LINKS))
     assert landing.stored(tables.NEWS_ARTICLES, "title") == [("first",)] * 3_001
     assert len(landing.stored(tables.NEWS_LINKS)) == 3_001
+
+
+@pytest.mark.parametrize("count", [None, 0, 1_000])
+def test_exactly_the_unwanted_keys_are_dropped_however_many_others_pass_their_filter(spark, monkeypatch, count):
+    monkeypatch.setattr(bloom, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", 8)
+    numbers = [*range(3_000), None]
+    rows = frame(spark, "id bigint", [(number,) for number in numbers])
+    kept = bloom.without_keys(rows, rows.where("id % 3 = 0 OR id IS NULL"), ["id"], count, F.col("id") % 2 == 0)
+    assert values(kept) == [(number,) for number in numbers if number is None or number % 6]
+
+
+def test_only_stretches_that_differ_are_compared_bar_by_bar(landing, monkeypatch):
+    days = [date(2023, 1, 1) + timedelta(days=number) for number in range(365)]
+    landing.add(tables.DAILY_BARS, [{"symbol": "A", "bar_date": day, "close": 1.0} for day in days])
+    landing.run(bars.refresh_daily_bars)
+    before, compared = landing.lake(), []
+    landing.add(tables.BAR_FEED, daily_fetch(1, "A", {"2023-02-01": 2.0, "2023-02-02": None, "2023-08-01": 1.0}))
+    landing.run(bars.refresh_daily_bars)
+
+    def narrowed(*arguments):
+        compared.append(bloom.probably_among(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(contents, "probably_among", narrowed)
+    assert values(contents._changed_bars(before, landing.lake(), "history")) == [("A", "history", 2)]
+    assert [rows.count() for rows in compared] == [90, 90]
